@@ -1,0 +1,112 @@
+"""Brings the derived tables up to date for the athletes that a change touched.
+
+An athlete's sessions are always derived again from their raw rows, never patched, which is why
+any order of updates ends in the state of a full rebuild.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from paceline.functions.numbers import sum_or_zero
+from paceline.operators.fitness import CARRIED
+from paceline.operators.results import cohort_of, daily_metrics, ramp_of, weekly_metrics
+from paceline.operators.timeline import by_athlete
+from paceline.operators.volume import daily_summaries, tally
+from paceline.session import run_together
+from paceline.settings import Settings
+from paceline.store import layout
+from paceline.store.layout import Athletes, starts_before, still_kept, union_of
+from paceline.store.seams import clean_from_seams, not_used_up, reaching_back, seams_of
+from paceline.store.tables import Draft
+
+# Running totals in the daily table, and what each adds up. Retention carries them by these names.
+SEASON_TOTALS = {"season_load": "load", "season_min": "duration_min"}
+
+
+def refresh_sessions(draft: Draft, touched: Athletes, raw: DataFrame, settings: Settings) -> DataFrame:
+    """Replace the touched athletes' sessions from their live ``raw`` rows, and return them.
+
+    In a compacted store, the archive is read and summaries are redone only for the athletes whose
+    rows reach back over the cutoff. All others go on from their seams.
+    """
+    expired_before = draft.facts.get(layout.EXPIRED_BEFORE)
+    expired_seams = touched.read(layout.EXPIRED_SEAMS)
+    cutoff = draft.facts.get(layout.COMPACTED_BEFORE)
+    if cutoff is None:
+        rows = not_used_up(raw, expired_seams)
+        sessions = clean_from_seams(rows, expired_seams, expired_before, settings)
+        return touched.replace(layout.SESSIONS, sessions)
+
+    compacted_seams = touched.read(layout.COMPACTED_SEAMS)
+    reopened = Athletes(draft, reaching_back(raw, compacted_seams, cutoff, settings))
+    rows = not_used_up(union_of([raw, reopened.read(layout.ARCHIVE)]), expired_seams)
+    seams = union_of([compacted_seams.join(reopened.ids, "athlete_id", "anti"), expired_seams])
+    earliest = cutoff if expired_before is None else expired_before
+    sessions = draft.scratch(clean_from_seams(rows, seams, earliest, settings))
+    old = sessions.where(starts_before(cutoff))
+    live, *_ = run_together(
+        draft.spark,
+        [
+            lambda: touched.replace(layout.SESSIONS, sessions.where(~starts_before(cutoff))),
+            lambda: reopened.replace(layout.SUMMARIES, compacted(daily_summaries(old, settings))),
+            lambda: reopened.replace(layout.COMPACTED_SEAMS, seams_of(old, settings)),
+        ],
+    )
+    return live
+
+
+def compacted(summaries: DataFrame) -> DataFrame:
+    """Mark daily summaries, so that no reader takes one for a recorded session."""
+    return summaries.withColumn("source", F.lit("compacted"))
+
+
+def refresh_metrics(draft: Draft, touched: Athletes, sessions: DataFrame, settings: Settings) -> None:
+    """Replace the touched athletes' daily and weekly metrics, then the club-wide ones.
+
+    They come from the live ``sessions`` and whatever compaction and retention left of older ones.
+    """
+    older = [touched.read(layout.SUMMARIES), touched.read(layout.CARRIED_DAYS)]
+    tallies = union_of([tally(sessions, settings.zones), *older])
+
+    def refresh_weeks() -> None:
+        weeks = weekly_metrics(tallies, settings)
+        touched.replace(layout.WEEKLY, still_kept(weeks, draft.facts, settings))
+
+    def refresh_days() -> None:
+        days = daily_metrics(_training_days(tallies), settings)
+        touched.replace(layout.DAILY, still_kept(days, draft.facts, settings))
+        _refresh_club_wide(draft)
+
+    run_together(draft.spark, [refresh_days, refresh_weeks])
+
+
+def record_row_counts(draft: Draft) -> None:
+    """Note the number of live raw rows and sessions among the facts."""
+    names = [name for name in (layout.RAW, layout.SESSIONS) if draft.has(name)]
+    draft.facts[layout.ROW_COUNTS] = {name: draft.read(name).count() for name in names}
+
+
+def _refresh_club_wide(draft: Draft) -> None:
+    daily = draft.read(layout.DAILY)
+    run_together(
+        draft.spark,
+        [
+            lambda: draft.overwrite(layout.COHORT_Z, cohort_of(daily)),
+            lambda: draft.overwrite(layout.RAMP, ramp_of(daily)),
+        ],
+    )
+
+
+def _training_days(tallies: DataFrame) -> DataFrame:
+    carried = [name for name in (*CARRIED.values(), *SEASON_TOTALS) if name in tallies.columns]
+    days = tallies.groupBy("athlete_id", "date").agg(
+        F.sum("sessions").alias("sessions"),
+        *(sum_or_zero(name).alias(name) for name in ("load", "duration_min", *carried)),
+    )
+    totals = {}
+    for name, amount in SEASON_TOTALS.items():
+        added = F.col(amount) + F.col(name) if name in carried else F.col(amount)
+        totals[name] = F.sum(added).over(by_athlete("date"))
+    return days.withColumns(totals).drop("duration_min")

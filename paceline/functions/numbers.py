@@ -26,11 +26,6 @@ def last_known(name: str, order: Column) -> Column:
     return F.max_by(name, F.when(F.col(name).isNotNull(), order))
 
 
-def array_sum(values: Column) -> Column:
-    """The sum of an array of doubles from left to right; null if any of them is."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def exceeds(value: Column, limit: Column | float) -> Column:
     """Whether the rounded value lies above ``limit``; false for null.
 

@@ -41,24 +41,36 @@ def parse_date(text: Column) -> Column:
 
 def names_offset(text: Column) -> Column:
     """Whether a readable time ends in ``Z`` or an offset from UTC."""
-    return text.endswith("Z") | _ends_in_offset(text)
+    return text.endswith("Z") | F.substring(text, -len("+HH:MM"), 1).isin("+", "-")
 
 
 def parse_instant(text: Column) -> Column:
-    """``YYYY-MM-DD HH:MM:SS`` with optional ``T``, fraction and offset. Bare text is UTC."""
-    in_utc_unless_stated = F.when(names_offset(text), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(_DATE_TIME), in_utc_unless_stated.try_cast("timestamp"))
+    """``YYYY-MM-DD HH:MM:SS`` with optional ``T``, fraction and offset. Bare text is UTC.
 
+    Whole seconds in UTC, which nearly all rows have, are read without the cost of a zone lookup.
+    """
+    width = len("YYYY-MM-DD HH:MM:SS")
+    is_plain = F.substring(text, width + 1, width).isin("", "Z", "+00:00")
+    plain = F.unix_timestamp(F.substring(text, 1, width).try_cast("timestamp_ntz"))
+    zoned = F.when(names_offset(text), text).otherwise(F.concat(text, F.lit("Z")))
+    instant = F.when(is_plain, F.timestamp_seconds(plain)).otherwise(zoned.try_cast("timestamp"))
+    return F.when(text.rlike(_DATE_TIME), instant)
+
+
+def one_of(text: Column, words: Sequence[str]) -> Column:
+    """Which of ``words``, all in one case, the text spells in any case; null if none.
 
-def known_sport(text: Column, sports: Sequence[str]) -> Column:
-    """The lower-cased label if it is one of ``sports``, else null."""
-    label = F.lower(text)
-    return F.when(label.isin(*sports), label)
+    Only the letters of the words are folded. Spark's own ``lower`` would first load Unicode case
+    tables, which takes seconds on every executor.
+    """
+    letters = "".join(sorted({c for c in "".join(words) if len(c.swapcase()) == 1}))
+    folded = F.translate(text, letters.swapcase(), letters)
+    return F.when(text.isin(*words), text).when(folded.isin(*words), folded)
 
 
 def parse_sport(text: Column, sports: Sequence[str]) -> Column:
     """The lower-cased label, with missing and unknown sports filed under ``other``."""
-    return F.coalesce(known_sport(text, sports), F.lit(OTHER_SPORT))
+    return F.coalesce(one_of(text, sports), F.lit(OTHER_SPORT))
 
 
 def csv_fields(line: Column) -> Column:
@@ -73,7 +85,3 @@ def csv_fields(line: Column) -> Column:
 def _unquoted(field: Column) -> Column:
     body = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     return F.when(field.rlike(_QUOTED_FIELD), body).otherwise(field)
-
-
-def _ends_in_offset(text: Column) -> Column:
-    return F.substring(text, -len("+HH:MM"), 1).isin("+", "-")

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.parsing import known_sport
+from paceline.functions.parsing import one_of
 from paceline.models.learning import feature_vector, fit_and_apply, in_test_period, log_of
 from paceline.operators.loading import load_activities
 from paceline.session import checkpoint
@@ -67,7 +67,7 @@ def suggest_sport(exports: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     the share of that sport among the training rows in the same leaf.
     """
     sports = F.lit(list(settings.sports))
-    labelled = exports.withColumn("stated_sport", known_sport(F.col("sport"), settings.sports))
+    labelled = exports.withColumn("stated_sport", one_of(F.col("sport"), settings.sports))
     rate = F.try_divide("load", "duration_min")
     features = {
         "log_minutes": log_of(F.col("duration_min")),

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import SECOND_US
-from paceline.functions.numbers import array_sum, exceeds, sum_or_zero, z_score
+from paceline.functions.numbers import exceeds, sum_or_zero, z_score
 from paceline.operators.dedup import COPY_GROUP, collapse_copies, label_copies
-from paceline.operators.stitch import gather_pieces
+from paceline.operators.stitch import join_pieces
 from paceline.operators.volume import weekly_load
 from paceline.scale.crowding import Ordering, along_timelines, split_crowded
 from paceline.scale.medians import exact_medians
@@ -67,19 +67,17 @@ def _trace_rows(activities: DataFrame, settings: Settings) -> DataFrame:
     def work(rows: DataFrame, ordering: Ordering) -> DataFrame:
         labelled = label_copies(rows, settings.dedup.overlap_tolerance_s, ordering)
         survivors = collapse_copies(labelled).select(
-            *COPY_GROUP, "start_time", "row_id", "duration_min", "load"
+            *COPY_GROUP, "start_time", "row_id", "duration_min", "load", "hr_mean"
         )
-        sessions = gather_pieces(survivors, settings.stitch.max_gap_min, ordering).withColumns(
-            {
-                "session_row_id": F.col("parts")[0]["row_id"],
-                "session_start": F.col("parts")[0]["start_time"],
-                "session_load": array_sum(F.col("parts.load")),
-            }
+        pieces = join_pieces(survivors, settings.stitch.max_gap_min, ordering).selectExpr(
+            "athlete_id",
+            "sport",
+            "inline(arrays_zip(parts.copy_group, parts.row_id)) AS (copy_group, kept_row_id)",
+            "row_id AS session_row_id",
+            "start_time AS session_start",
+            "load AS session_load",
         )
         session = ["session_row_id", "session_start", "session_load"]
-        pieces = sessions.select("athlete_id", *session, F.inline("parts")).select(
-            *COPY_GROUP, F.col("row_id").alias("kept_row_id"), *session
-        )
         role = (
             F.when(F.col("row_id") != F.col("kept_row_id"), "copy")
             .when(F.col("row_id") == F.col("session_row_id"), "head")

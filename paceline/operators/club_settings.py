@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.dates import utc_day, week_start
 from paceline.functions.numbers import sum_or_zero
+from paceline.functions.parsing import one_of
 from paceline.functions.zones import has_heart_rate, heart_rate_ratio, zone_number
 from paceline.operators.cleaning import clean_timelines
 from paceline.operators.fitness import with_fitness
@@ -71,7 +72,8 @@ def configured_zones(
     """Sessions and minutes per athlete, week and zone, by each club's own zones and weeks."""
     edges, labels = _stated_zones(settings)
     is_usable = _zone_problem(edges, labels).isNull()
-    anchor = F.array_position(F.lit(list(WEEKDAYS)), F.upper("week_anchor")).cast("int") - 1
+    weekday = one_of(F.col("week_anchor"), WEEKDAYS)
+    anchor = F.array_position(F.lit(list(WEEKDAYS)), weekday).cast("int") - 1
     usual_anchor = WEEKDAYS.index(settings.week_anchor.upper())
     own = {
         "edges": F.when(is_usable, edges).otherwise(F.lit(list(settings.zones.edges_pct_lthr))),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.dates import utc_day
 from paceline.functions.numbers import COMPARE_DECIMALS, exceeds, sum_or_zero, z_score
-from paceline.operators.timeline import by_athlete, latest_day, training_days
+from paceline.operators.timeline import by_athlete, latest_day, trailing_days, training_days
 from paceline.scale.ranking import with_place
 
 TREND_DAYS = 28
@@ -16,16 +16,21 @@ OUTLIER_Z = 1.5
 RAMP_DAYS = 14
 
 
-def with_trend(days: DataFrame, window_days: int = TREND_DAYS) -> DataFrame:
+def with_trend(days: DataFrame, window_days: int = TREND_DAYS, *, unbroken: bool = False) -> DataFrame:
     """Add ``load_trend``: the mean daily load of the trailing calendar days.
 
-    Rest days count as 0 whether or not they have a row; days before the first row do not count.
+    Rest days count as 0, and days before the first row do not count. If the timeline is
+    ``unbroken``, the window can count rows and share its sort with the other daily figures.
     """
-    along = by_athlete(F.unix_date("date"))
-    day_number = F.datediff("date", F.first("date").over(along)) + 1
-    recent_load = F.sum("load").over(along.rangeBetween(1 - window_days, 0))
-    trend = recent_load / F.least(day_number, F.lit(window_days))
-    return days.withColumn("load_trend", F.when(day_number >= MIN_TREND_DAYS, trend))
+    along = by_athlete("date" if unbroken else F.unix_date("date"))
+    recent = trailing_days(window_days) if unbroken else along.rangeBetween(1 - window_days, 0)
+    sums = days.withColumns(
+        {"_first_date": F.first("date").over(along), "_recent_load": F.sum("load").over(recent)}
+    )
+    day_number = F.datediff("date", "_first_date") + 1
+    trend = F.col("_recent_load") / F.least(day_number, F.lit(window_days))
+    known = F.when(day_number >= MIN_TREND_DAYS, trend)
+    return sums.withColumn("load_trend", known).drop("_first_date", "_recent_load")
 
 
 def load_trend(sessions: DataFrame, window_days: int = TREND_DAYS) -> DataFrame:
@@ -39,17 +44,27 @@ def load_trend(sessions: DataFrame, window_days: int = TREND_DAYS) -> DataFrame:
 
 def cohort_zscores(sessions: DataFrame) -> DataFrame:
     """Each training day's trend against that of all athletes who trained the same day."""
-    return score_against_cohort(with_trend(training_days(sessions)))
+    trends = with_trend(training_days(sessions))
+    return score_against_cohort(trends, cohort_statistics(trends, "date"))
+
+
+def cohort_statistics(trends: DataFrame, *keys: str) -> DataFrame:
+    """Size, mean and standard deviation of the training days' trends per cohort."""
+    return trends.groupBy(*keys).agg(
+        F.count("load_trend").alias("cohort_size"),
+        F.avg("load_trend").alias("cohort_mean"),
+        F.stddev_samp("load_trend").alias("cohort_sd"),
+    )
 
 
-def score_against_cohort(trends: DataFrame) -> DataFrame:
-    """``cohort_zscores`` from training days that have their trend.
+def score_against_cohort(trends: DataFrame, by_date: DataFrame) -> DataFrame:
+    """``cohort_zscores`` from training days with their trend, and the statistics of each date.
 
-    A window by date would put a whole day into one task. The statistics are aggregated instead,
-    and broadcast back: they have one row per calendar date at any club size.
+    A window by date would put a whole day into one task. The statistics are broadcast instead:
+    they have one row per calendar date at any club size.
     """
     trends = trends.select("athlete_id", "date", "load", "load_trend")
-    return _with_scores(trends.join(F.broadcast(_cohorts(trends, "date")), "date", "left")).select(
+    return _with_scores(trends.join(F.broadcast(by_date), "date", "left")).select(
         *trends.columns, "cohort_size", "cohort_mean", "cohort_sd", "load_z", "outlier"
     )
 
@@ -58,7 +73,8 @@ def per_club_zscores(sessions: DataFrame, athletes: DataFrame) -> DataFrame:
     """The cohort comparison for many clubs at once, each athlete against their own club."""
     members = athletes.where(F.col("club_id").isNotNull()).select("athlete_id", "club_id")
     trends = with_trend(training_days(sessions)).join(members, "athlete_id")
-    scored = _with_scores(trends.join(_cohorts(trends, "club_id", "date"), ["club_id", "date"]))
+    cohort = ["club_id", "date"]
+    scored = _with_scores(trends.join(cohort_statistics(trends, *cohort), cohort))
     return scored.select(
         "athlete_id", "date", "club_id", "load_trend", "cohort_size", "load_z", "outlier"
     )
@@ -89,14 +105,6 @@ def rank_by_ramp(loads: DataFrame, last_day: Column) -> DataFrame:
     return with_place(ramps, steepest_first)
 
 
-def _cohorts(trends: DataFrame, *keys: str) -> DataFrame:
-    return trends.groupBy(*keys).agg(
-        F.count("load_trend").alias("cohort_size"),
-        F.avg("load_trend").alias("cohort_mean"),
-        F.stddev_samp("load_trend").alias("cohort_sd"),
-    )
-
-
 def _with_scores(rows: DataFrame) -> DataFrame:
     scored = rows.withColumn("load_z", z_score("load_trend", "cohort_mean", "cohort_sd"))
     return scored.withColumn("outlier", exceeds(F.col("load_z"), OUTLIER_Z))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import month_start, utc_day
-from paceline.functions.parsing import known_sport, non_empty, parse_number
+from paceline.functions.parsing import non_empty, one_of, parse_number
 from paceline.functions.shards import shard_of
 from paceline.operators.loading import (
     has_athlete,
@@ -37,7 +37,7 @@ def quality_profile(exports: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         F.count("*").alias("row_count"),
         F.count_if(~(has_athlete() & has_readable_start())).alias("rejected_rows"),
         F.sum(blanked_cells).alias("bad_numbers"),
-        F.count_if(known_sport(F.col("sport"), settings.sports).isNull()).alias("unknown_sports"),
+        F.count_if(one_of(F.col("sport"), settings.sports).isNull()).alias("unknown_sports"),
         F.count_if("has_hr_mean").alias("with_hr"),
         F.count_if("has_ftp").alias("with_ftp"),
         F.count_if("has_lthr").alias("with_lthr"),

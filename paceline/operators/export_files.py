@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.parsing import BYTE_ORDER_MARK, csv_fields, non_empty
+from paceline.operators.loading import load_activities
 from paceline.schema import EXPORT_COLUMNS, REQUIRED_COLUMNS
+from paceline.settings import DEFAULTS, Settings
 
 _LINE_END = r"\r?\n"
 _FIRST_LINE = rf"^{BYTE_ORDER_MARK}?+(?:{_LINE_END})*+([^\n]*?)(?:{_LINE_END}|\z)"
@@ -61,6 +63,12 @@ def file_records(files: DataFrame) -> DataFrame:
     )
 
 
+def load_files(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The typed activities in all valid files, with file and record number as their ``row_id``."""
+    records = file_records(files).withColumn("row_id", F.struct("file_id", "record_no"))
+    return load_activities(records, settings)
+
+
 def file_verdicts(facts: DataFrame) -> DataFrame:
     """Add ``first_file_id``, the first file with the same content, and ``status``.
 

@@ -11,8 +11,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paceline.functions.arrays import running_fold
 from paceline.functions.numbers import sum_or_zero, z_score
-from paceline.operators.timeline import by_athlete, trailing_days, training_days, with_rest_days
+from paceline.operators.timeline import (
+    spread_by_athlete,
+    trailing_days,
+    training_days,
+    with_rest_days,
+)
 from paceline.settings import DEFAULTS, FitnessSpans, Settings
 
 READINESS_DAYS = 21
@@ -21,9 +27,6 @@ MIN_READINESS_DAYS = 5
 # Optional columns of a day: what a history that is no longer there leaves on each curve that day.
 CARRIED = {"ctl": "carried_ctl", "atl": "carried_atl"}
 
-# Over this many spans a load's weight falls by 47 to 87 orders of magnitude.
-_SPANS_PER_BLOCK = 100
-
 
 def curve_spans(spans: FitnessSpans) -> dict[str, Column | int]:
     """The span of each curve by the curve's column name."""
@@ -44,37 +47,59 @@ def impulse(days: DataFrame, curve: str, span: Column | int) -> Column:
 def with_curves(days: DataFrame, spans: Mapping[str, Column | int]) -> DataFrame:
     """Add a curve per span to rows of ``date`` and ``load``, which need not include rest days.
 
-    The recursion is a weighted sum, so it runs as a window sum of impulses scaled to a common
-    origin. The origin moves every hundred spans, which keeps the scale factors from overflowing.
-    Blocks before the previous one weigh far less than a double can tell.
+    The recursion runs through each athlete's training days, of which there is at most one per
+    calendar day. ``eve_<curve>`` is the curve on the day before, and ``next_date`` the next row's.
     """
-    days = days.withColumn("_day", F.datediff("date", F.first("date").over(by_athlete("date"))))
-    so_far = Window.partitionBy("athlete_id", "_block").orderBy("date")
-    previous_block = by_athlete("_block").rangeBetween(-1, -1)
-    for curve, span in spans.items():
-        block_days = F.lit(span - 1).cast("long") * _SPANS_PER_BLOCK + 1
-        offset = F.col("_day") % block_days
-        scaled = faded(impulse(days, curve, span), span, -offset)
-        brought_in = faded(F.zeroifnull(F.sum("_scaled").over(previous_block)), span, block_days)
-        days = (
-            days.withColumns({"_block": F.floor(F.col("_day") / block_days), "_scaled": scaled})
-            .withColumn(curve, F.sum("_scaled").over(so_far))
-            .withColumn(curve, faded(F.col(curve) + brought_in, span, offset))
-        )
-    return days.drop("_day", "_block", "_scaled")
+    columns = ["date", *(name for name in days.columns if name not in ("athlete_id", "date"))]
+    weights = {curve: F.lit(2 / (span + 1)).alias(f"weight_{curve}") for curve, span in spans.items()}
+    histories = (
+        spread_by_athlete(days)
+        .groupBy("athlete_id", *weights.values())
+        .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("history"))
+    )
+
+    history = F.col("history")
+
+    def step(before: Column, position: Column) -> Column:
+        day = history[position]
+        rest_days = F.datediff(day["date"], before["date"]) - 1
+        fields = [day["date"].alias("date")]
+        for curve in spans:
+            weight = F.col(f"weight_{curve}")
+            eve = before[curve] * F.pow(1 - weight, rest_days)
+            level = F.coalesce(eve * (1 - weight), F.lit(0.0)) + day["load"] * weight
+            if CARRIED.get(curve) in columns:
+                level += F.coalesce(day[CARRIED[curve]], F.lit(0.0))
+            fields += [level.alias(curve), eve.alias(f"eve_{curve}")]
+        return F.struct(*fields)
+
+    levels = [name for curve in spans for name in (curve, f"eve_{curve}")]
+    nothing_yet = F.lit(None).cast(f"struct<date: date, {': double, '.join(levels)}: double>")
+    zipped = F.arrays_zip(
+        history.alias("day"),
+        running_fold(F.size(history), nothing_yet, step).alias("levels"),
+        F.slice(history["date"], 2, F.size(history)).alias("next_date"),
+    )
+    return histories.select("athlete_id", F.inline(zipped)).select(
+        "athlete_id", "day.*", *(f"levels.{name}" for name in levels), "next_date"
+    )
 
 
 def with_fitness(days: DataFrame, spans: FitnessSpans) -> DataFrame:
     """Spread training days to an unbroken timeline with ``ctl``, ``atl`` and ``tsb``.
 
-    The curves are summed on training days only; across rest days they merely fade.
+    The curves are worked out on training days only; across rest days they merely fade.
     """
-    curves = curve_spans(spans)
-    timeline = with_rest_days(with_curves(days, curves)).withColumns(
-        {curve: faded(F.col(curve), span, F.col("idle_days")) for curve, span in curves.items()}
-    )
-    form = F.lag(F.col("ctl") - F.col("atl")).over(by_athlete("date"))
-    return timeline.withColumn("tsb", form).drop(*CARRIED.values())
+    curves, idle_days = curve_spans(spans), F.col("idle_days")
+    timeline = with_rest_days(with_curves(days, curves), F.col("next_date"))
+    eves, levels = {}, {}
+    for curve, span in curves.items():
+        eve = F.when(idle_days > 0, faded(F.col(curve), span, idle_days - 1))
+        eves[f"eve_{curve}"] = eve.otherwise(F.col(f"eve_{curve}"))
+        level = F.when(idle_days > 0, faded(F.col(f"eve_{curve}"), span, 1))
+        levels[curve] = level.otherwise(F.col(curve))
+    levels["tsb"] = F.col("eve_ctl") - F.col("eve_atl")
+    return timeline.withColumns(eves).withColumns(levels).drop("next_date", *eves, *CARRIED.values())
 
 
 def fitness_curves(sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -111,14 +136,22 @@ def latest_fitness(days: DataFrame, spans: FitnessSpans, *extra: Column) -> Data
 def with_readiness(curves: DataFrame) -> DataFrame:
     """Add ``readiness``: today's form against the athlete's own last three weeks."""
     recent = trailing_days(READINESS_DAYS)
-    has_baseline = F.count("tsb").over(recent) >= MIN_READINESS_DAYS
-    baselines = curves.withColumns(
+    moments = curves.withColumns(
+        {
+            "_days": F.count("tsb").over(recent),
+            "tsb_baseline": F.sum("tsb").over(recent),
+            "tsb_spread": F.stddev_samp("tsb").over(recent),
+        }
+    )
+    has_baseline = F.col("_days") >= MIN_READINESS_DAYS
+    baselines = moments.withColumns(
         {
-            "tsb_baseline": F.when(has_baseline, F.avg("tsb").over(recent)),
-            "tsb_spread": F.when(has_baseline, F.stddev_samp("tsb").over(recent)),
+            "tsb_baseline": F.when(has_baseline, F.try_divide("tsb_baseline", "_days")),
+            "tsb_spread": F.when(has_baseline, F.col("tsb_spread")),
         }
     )
-    return baselines.withColumn("readiness", z_score("tsb", "tsb_baseline", "tsb_spread"))
+    readiness = z_score("tsb", "tsb_baseline", "tsb_spread")
+    return baselines.withColumn("readiness", readiness).drop("_days")
 
 
 def readiness_scores(sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -34,14 +34,14 @@ def load_activities(
     Unreadable numbers become null and unknown sports ``other``. Of further columns, only those in
     ``keep`` are passed on. With ``strict``, an unreadable start fails the job instead.
     """
-    exports = with_optional_columns(exports)
-    placed = has_readable_start()
+    rows = _with_written_time(with_optional_columns(exports).where(has_athlete()))
+    written = F.col("_written")
+    is_placed = written.isNotNull() & ~_has_misplaced_offset()
     if strict:
         message = F.concat_ws(" ", F.lit("unreadable start_time:"), "start_time")
-        placed = F.when(placed, True).otherwise(F.raise_error(message))
-    written = parse_instant(F.col("start_time"))
+        is_placed = F.when(is_placed, True).otherwise(F.raise_error(message))
     start = F.when(_is_wall_clock(), F.to_utc_timestamp(written, settings.watch_zone))
-    return exports.where(F.when(has_athlete(), placed) if strict else has_athlete() & placed).select(
+    return rows.where(is_placed).select(
         *keep,
         "athlete_id",
         start.otherwise(written).alias("start_time"),
@@ -120,6 +120,15 @@ def home_zone_times(
     )
 
 
+def _with_written_time(exports: DataFrame) -> DataFrame:
+    """Add ``_written``, the start as written.
+
+    It comes out of a one-element generator, so that Spark does not repeat the parsing in every
+    filter on the start.
+    """
+    return exports.withColumn("_written", F.explode(F.array(parse_instant(F.col("start_time")))))
+
+
 def _is_wall_clock() -> Column:
     return F.col("source").eqNullSafe(WALL_CLOCK_SOURCE)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.zones import zone_columns
 from paceline.operators.club import FITNESS_DECIMALS
-from paceline.operators.cohort import rank_by_ramp, score_against_cohort, with_trend
+from paceline.operators.cohort import with_trend
 from paceline.operators.fitness import with_readiness
 from paceline.operators.volume import volume_columns, weekly_totals
 from paceline.operators.workload import WORKLOAD_COLUMNS, load_model
@@ -28,14 +28,11 @@ RESULT_KEYS = {
     "ramp": ("athlete_id",),
     "readiness": _DAY,
 }
-CLUB_WIDE_RESULTS = ("cohort_z", "ramp")
 
 
 def daily_metrics(days: DataFrame, settings: Settings) -> DataFrame:
     """From training days, every per-day figure of each athlete's unbroken timeline."""
-    timeline = with_readiness(load_model(with_trend(days), settings))
-    on_training_days = F.when(F.col("sessions") > 0, F.col("load_trend"))
-    return timeline.withColumn("load_trend", on_training_days).drop("idle_days")
+    return with_trend(with_readiness(load_model(days, settings)), unbroken=True).drop("idle_days")
 
 
 def weekly_metrics(tallies: DataFrame, settings: Settings) -> DataFrame:
@@ -46,16 +43,6 @@ def weekly_metrics(tallies: DataFrame, settings: Settings) -> DataFrame:
     return weekly_totals(tallies, settings).withColumn("has_zones", F.coalesce(within, F.lit(False)))
 
 
-def cohort_of(daily: DataFrame) -> DataFrame:
-    """Cohort z-scores from the daily metrics of the whole club."""
-    return score_against_cohort(daily.where(F.col("sessions") > 0))
-
-
-def ramp_of(daily: DataFrame) -> DataFrame:
-    """The ramp ranking from the daily metrics of the whole club."""
-    return rank_by_ramp(daily, daily.select(F.max("date")).scalar())
-
-
 def athlete_results(
     sessions: DataFrame, daily: DataFrame, weekly: DataFrame, settings: Settings
 ) -> Results:

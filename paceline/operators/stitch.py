@@ -2,8 +2,9 @@
 
 A row joins the open session if it has the same sport and starts within the allowed gap after the
 session's end. That end is the first piece's start plus all durations, so pauses add up, and each
-decision depends on those before it. Scans first find the rows that open a session whatever came
-before; only the short runs between those rows are walked through piece by piece.
+decision depends on those before it. The rows are therefore walked through in order, in runs that
+no session crosses. An ordinary account, whose size has been checked, is a single run. A crowded
+one is cut wherever a row opens a session whatever came before.
 """
 
 from __future__ import annotations
@@ -11,108 +12,104 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.numbers import array_sum
+from paceline.functions.arrays import running_fold
 from paceline.scale.crowding import Ordering, along_timelines
-from paceline.scale.ordered import previous_row, running_min, running_sum
+from paceline.scale.ordered import SlicedRows, previous_row, running_min, running_sum
 from paceline.schema import SESSION_COLUMNS, TIMELINE_ORDER
 from paceline.settings import DEFAULTS, Settings
 
 _MINUTE_MS = 60_000.0
+_COMBINED = {
+    "duration_min": "aggregate(parts.duration_min, 0D, (total, own) -> total + own)",
+    "load": "aggregate(parts.load, 0D, (total, own) -> total + own)",
+    "hr_mean": "aggregate(parts.hr_mean, parts[0].hr_mean, (mean, own) -> nvl((mean + own) / 2, mean))",
+}
 
 
 def stitch_sessions(activities: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per session, with the number of its ``pieces``."""
-
-    def work(rows: DataFrame, ordering: Ordering) -> DataFrame:
-        return merge_pieces(gather_pieces(rows, settings.stitch.max_gap_min, ordering))
-
     columns = ["row_id", *SESSION_COLUMNS]
-    return along_timelines(activities.select(*columns), work).select(*columns, "pieces")
-
-
-def gather_pieces(rows: DataFrame, max_gap_min: float, ordering: Ordering) -> DataFrame:
-    """One row per session: ``athlete_id``, and ``parts``, the array of its rows in time order."""
-    max_gap_ms = max_gap_min * _MINUTE_MS
-    others = [name for name in rows.columns if name not in ("athlete_id", *TIMELINE_ORDER)]
-    runs = (
-        _label_runs(rows, max_gap_ms, ordering)
-        .groupBy("athlete_id", "_breaks", "_overlap_ms")
-        .agg(F.sort_array(F.collect_list(F.struct(*TIMELINE_ORDER, *others))).alias("run"))
+    stitched = along_timelines(
+        activities.select(*columns),
+        lambda rows, ordering: join_pieces(rows, settings.stitch.max_gap_min, ordering),
     )
-    run = F.col("run")
-    sessions = F.when(F.size(run) == 1, F.array(run)).otherwise(_split_run(run, max_gap_ms))
-    return runs.select("athlete_id", F.explode(sessions).alias("parts"))
+    return stitched.select(*columns, "pieces")
 
 
-def merge_pieces(gathered: DataFrame) -> DataFrame:
-    """Add the columns of each session to its ``parts``.
+def join_pieces(rows: DataFrame, max_gap_min: float, ordering: Ordering) -> DataFrame:
+    """One row per session, adding ``pieces`` and ``parts``, the array of its rows in time order.
 
     Duration and load are sums, and null if any piece's is. Each joining piece pulls a known heart
-    rate halfway towards its own. All else comes from the first piece.
+    rate halfway towards its own. All other columns come from the first piece.
     """
-    parts = F.col("parts")
-    heart_rate = F.aggregate(
-        parts["hr_mean"], parts[0]["hr_mean"], lambda mean, own: F.coalesce((mean + own) / 2, mean)
+    max_gap_ms = max_gap_min * _MINUTE_MS
+    others = [name for name in rows.columns if name not in ("athlete_id", *TIMELINE_ORDER)]
+    columns = [*TIMELINE_ORDER, *others]
+    if ordering is SlicedRows:
+        groups = _label_runs(rows, max_gap_ms).groupBy("athlete_id", "_run")
+    else:
+        groups = rows.groupBy("athlete_id")
+    runs = groups.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("run"))
+    sessions = runs.select("athlete_id", F.explode(_cut(F.col("run"), max_gap_ms)).alias("parts"))
+    return sessions.selectExpr(
+        "*",
+        "bigint(size(parts)) AS pieces",
+        *(f"parts[0].{name} AS {name}" for name in columns if name not in _COMBINED),
+        *(
+            f"if(size(parts) = 1, parts[0].{name}, {combined}) AS {name}"
+            for name, combined in _COMBINED.items()
+        ),
     )
-    combined = {
-        "duration_min": array_sum(parts["duration_min"]),
-        "load": array_sum(parts["load"]),
-        "hr_mean": heart_rate,
-    }
-    names = gathered.schema["parts"].dataType.elementType.names
-    columns = {name: parts[0][name] for name in names}
-    for name, value in combined.items():
-        columns[name] = F.when(F.size(parts) == 1, columns[name]).otherwise(value)
-    return gathered.withColumns({**columns, "pieces": F.size(parts).cast("long")})
 
 
 def _gap_ms(earlier_start: Column, minutes: Column, later_start: Column) -> Column:
     return (F.unix_micros(later_start) - F.unix_micros(earlier_start)) / 1000 - minutes * _MINUTE_MS
 
 
-def _label_runs(rows: DataFrame, max_gap_ms: float, ordering: Ordering) -> DataFrame:
-    """Add ``_breaks`` and ``_overlap_ms``, which change only on rows sure to open a session.
+def _cut(run: Column, max_gap_ms: float) -> Column:
+    """Walk through a run and cut it into sessions, each an array of its rows."""
+
+    def session(first: Column, last: Column, minutes: Column) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"), minutes.alias("minutes"))
+
+    def step(current: Column, position: Column) -> Column:
+        head, row, minutes = run[current["first"]], run[position], current["minutes"]
+        pause_ms = _gap_ms(head["start_time"], minutes, row["start_time"])
+        # The pause, rounded to whole milliseconds, lies between 0 and the limit.
+        fits = F.abs(pause_ms - max_gap_ms / 2) < max_gap_ms / 2 + 0.5
+        return F.when(
+            fits & (head["sport"] == row["sport"]),
+            session(current["first"], position, minutes + row["duration_min"]),
+        ).otherwise(session(position, position, row["duration_min"]))
+
+    def rows_of_finished(states: Column) -> Column:
+        finished = F.filter(
+            states, lambda state, at: ~state["first"].eqNullSafe(F.get(states, at + 1)["first"])
+        )
+        return F.transform(
+            finished, lambda ends: F.transform(F.sequence(ends["first"], ends["last"]), lambda at: run[at])
+        )
+
+    none_open = session(F.lit(0), F.lit(0), F.lit(None).cast("double"))
+    return F.transform(F.array(running_fold(F.size(run), none_open, step)), rows_of_finished)[0]
+
 
-    A session's pause is the sum of the gaps between neighbouring pieces, and must stay between 0
-    and the limit. So a row opens a session if its own gap is wider than the limit in either
-    direction, or if it takes the summed gaps to a new low. By the second rule the pieces of a run
-    fit end to end in the time it spans, so a crowd of overlapping rows never forms a long run.
+def _label_runs(rows: DataFrame, max_gap_ms: float) -> DataFrame:
+    """Add ``_run``, which changes only on rows that are sure to open a session.
+
+    A session's pause is the sum of the gaps between neighbouring pieces, and is never negative.
+    So a row that takes the sum of all gaps so far to a new low opens a session. A row that cannot
+    follow its neighbour at all counts as a steep drop. Overlapping rows keep setting new lows:
+    the rows of a run fit end to end in the time it spans, so the clock bounds their number.
     """
     previous = F.col("_previous")
     gap = _gap_ms(previous["start_time"], previous["duration_min"], F.col("start_time"))
     may_join = (previous["sport"] == F.col("sport")) & (F.abs(gap) <= max_gap_ms + 1)
+    steep_drop = -2 * (int(max_gap_ms) + 1)
     return (
-        ordering.of(rows, ["athlete_id"], TIMELINE_ORDER)
+        SlicedRows.of(rows, ["athlete_id"], TIMELINE_ORDER)
         .scan(_previous=previous_row("start_time", "sport", "duration_min"))
-        .derive(_gap_ms=F.when(may_join, F.ceil(gap)))
-        .scan(
-            _breaks=running_sum(F.col("_gap_ms").isNull().cast("int")),
-            _pause_ms=running_sum(F.zeroifnull("_gap_ms")),
-        )
-        .scan(_low=running_min(F.struct(-F.col("_breaks"), "_pause_ms")))
-        .rows.withColumn("_overlap_ms", -F.col("_low._pause_ms"))
+        .scan(_level=running_sum(F.when(may_join, F.ceil(gap)).otherwise(steep_drop)))
+        .scan(_run=running_min(F.col("_level")))
+        .rows
     )
-
-
-def _split_run(run: Column, max_gap_ms: float) -> Column:
-    """Walk through a run of at least two rows and cut it into an array of sessions."""
-
-    def walk(heads: Column, minutes: Column) -> Column:
-        return F.struct(heads.alias("heads"), minutes.alias("minutes"))
-
-    def step(state: Column, index: Column) -> Column:
-        head, row = run[F.element_at(state["heads"], -1)], run[index]
-        pause = F.round(_gap_ms(head["start_time"], state["minutes"], row["start_time"]))
-        joined = walk(state["heads"], state["minutes"] + row["duration_min"])
-        opened = walk(F.array_append(state["heads"], index), row["duration_min"])
-        return F.when(pause.between(0, max_gap_ms), joined).otherwise(opened)
-
-    def cut(state: Column) -> Column:
-        def session(head: Column, number: Column) -> Column:
-            next_head = F.coalesce(F.get(state["heads"], number + 1), F.size(run))
-            return F.slice(run, head + 1, next_head - head)
-
-        return F.transform(state["heads"], session)
-
-    start = walk(F.array(F.lit(0)), run[0]["duration_min"])
-    return F.aggregate(F.sequence(F.lit(1), F.size(run) - 1), start, step, cut)

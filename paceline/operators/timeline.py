@@ -26,21 +26,41 @@ def training_days(sessions: DataFrame, *extra: Column) -> DataFrame:
 
 def daily_load(sessions: DataFrame) -> DataFrame:
     """One row per athlete and day from their first session to their last, rest days being 0."""
-    return with_rest_days(training_days(sessions)).drop("idle_days")
+    return with_rest_days(spread_by_athlete(training_days(sessions))).drop("idle_days")
 
 
-def with_rest_days(days: DataFrame) -> DataFrame:
+def spread_by_athlete(days: DataFrame) -> DataFrame:
+    """Partition by athlete ahead of the timeline's work.
+
+    The partition count is explicit so that Spark does not merge partitions by the size of this
+    narrow input, which is many times smaller than what they will produce.
+    """
+    conf = days.sparkSession.conf
+    count = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return days.repartition(int(count or conf.get("spark.sql.shuffle.partitions")), "athlete_id")
+
+
+def with_rest_days(days: DataFrame, next_date: Column | None = None) -> DataFrame:
     """Add a row without sessions or load for every day between an athlete's training days."""
-    return fill_gaps(days, "date", 1, ["sessions", "load"])
+    return fill_gaps(days, "date", 1, ["sessions", "load"], next_date)
 
 
-def fill_gaps(rows: DataFrame, period: str, step_days: int, zeroed: Sequence[str]) -> DataFrame:
+def fill_gaps(
+    rows: DataFrame,
+    period: str,
+    step_days: int,
+    zeroed: Sequence[str],
+    next_period: Column | None = None,
+) -> DataFrame:
     """Add the periods that are missing between an athlete's rows.
 
     An added row has 0 in the ``zeroed`` columns and repeats the others from the row before it.
-    ``idle_days`` counts the days since that row, and is 0 on the given rows.
+    ``idle_days`` counts the days since that row, and is 0 on the given rows. Passing
+    ``next_period``, where the rows already hold it, saves a sort.
     """
-    days_to_next = F.datediff(F.lead(period).over(by_athlete(period)), period)
+    if next_period is None:
+        next_period = F.lead(period).over(by_athlete(period))
+    days_to_next = F.datediff(next_period, period)
     spread = rows.withColumn("_reach", F.coalesce(days_to_next - 1, F.lit(0))).withColumn(
         "idle_days", F.explode(F.sequence(F.lit(0), "_reach", F.lit(step_days)))
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paceline.functions.arrays import array_sum
 from paceline.functions.dates import utc_day, week_start
-from paceline.functions.numbers import array_sum, percent, sum_or_zero
+from paceline.functions.numbers import percent, sum_or_zero
 from paceline.functions.parsing import parse_date
 from paceline.operators.fitness import CARRIED, curve_spans, faded, impulse, with_fitness
 from paceline.operators.loading import has_athlete

@@ -44,7 +44,7 @@ timed AS (
         regexp_extract(start_time, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') AS suffix,
         CASE WHEN start_time NOT LIKE '0000%' AND regexp_full_match(start_time,
             '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'
-            || '([.][0-9]{{1,6}})?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?')
+            || '([.][0-9]{{1,6}})?(Z|[+-]((0[0-9]|1[0-7]):[0-5][0-9]|18:00))?')
         THEN try_cast(left(start_time, length(start_time) - length(suffix)) AS TIMESTAMP)
         END AS clock
     FROM lines

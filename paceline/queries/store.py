@@ -85,12 +85,12 @@ def safe_store_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def production_night(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every athlete's status after adding the latest night's exports to the processed history."""
-    exports, folder = read_table(spark, data_dir, "export_rows"), work_folder(spark, "store")
+    exports = read_table(spark, data_dir, "export_rows")
+    folder = _existing_store(spark, data_dir, Depth.RAW).path
     tonight = instant_at(exports.select(F.unix_micros(F.max("received_at"))).first()[0])
-    history = TrainingStore(spark, folder)
-    history.add_activities(read_table(spark, data_dir, "stored_activities"))
-    history.add_exports(exports.where(F.col("received_at") < tonight))
-    return nightly.production_night(folder, exports.where(F.col("received_at") == tonight), DEFAULT_SHARDS)
+    is_tonight = F.col("received_at") == tonight
+    TrainingStore(spark, folder, depth=Depth.METRICS).add_exports(exports.where(~is_tonight))
+    return nightly.production_night(folder, exports.where(is_tonight), DEFAULT_SHARDS)
 
 
 def production_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +150,8 @@ def _existing_store(spark: SparkSession, data_dir: str, depth: Depth) -> Trainin
 
 
 def _updated_store(spark: SparkSession, data_dir: str) -> TrainingStore:
-    store = _existing_store(spark, data_dir, Depth.METRICS)
+    folder = _existing_store(spark, data_dir, Depth.RAW).path
+    store = TrainingStore(spark, folder, depth=Depth.METRICS)
     for exports in nightly_waves(read_table(spark, data_dir, "export_rows"), UPDATES):
         store.add_exports(exports)
     return store

@@ -82,6 +82,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.week_anchor.upper() not in WEEKDAYS:
             raise ValueError(f"week_anchor must be one of {', '.join(WEEKDAYS)}")
+        if not all(sport.isidentifier() and sport.islower() for sport in self.sports):
+            raise ValueError("sports name columns, so they must be lower-case words")
         spans = (self.pmc.ctl_days, self.pmc.atl_days, self.acwr.acute_days, self.acwr.chronic_days)
         if min(spans) < 1:
             raise ValueError("spans and windows must be at least one day long")

@@ -25,7 +25,7 @@ EXPIRED_ON_ARRIVAL = "expired_on_arrival"
 SESSIONS = "sessions"
 DAILY = "daily"
 WEEKLY = "weekly"
-COHORT_Z = "cohort_z"
+COHORTS = "cohorts"
 RAMP = "ramp"
 
 # What compaction leaves of the time before its cutoff.
@@ -38,6 +38,8 @@ CARRIED_DAYS = "carried_days"
 EXPIRED_SEAMS = "expired_seams"
 
 # Facts. Instants are in microseconds since 1970 UTC.
+SETTINGS = "settings"
+DEPTH = "depth"
 SHARDS = "shards"
 WATERMARK = "watermark_us"
 ROW_COUNTS = "row_counts"

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.numbers import sum_or_zero
+from paceline.operators.cohort import cohort_statistics, rank_by_ramp
 from paceline.operators.fitness import CARRIED
-from paceline.operators.results import cohort_of, daily_metrics, ramp_of, weekly_metrics
+from paceline.operators.results import daily_metrics, weekly_metrics
 from paceline.operators.timeline import by_athlete
 from paceline.operators.volume import daily_summaries, tally
 from paceline.session import run_together
@@ -19,18 +20,19 @@ from paceline.settings import Settings
 from paceline.store import layout
 from paceline.store.layout import Athletes, starts_before, still_kept, union_of
 from paceline.store.seams import clean_from_seams, not_used_up, reaching_back, seams_of
-from paceline.store.tables import Draft
+from paceline.store.tables import Draft, Snapshot
 
 # Running totals in the daily table, and what each adds up. Retention carries them by these names.
 SEASON_TOTALS = {"season_load": "load", "season_min": "duration_min"}
 
 
-def refresh_sessions(draft: Draft, touched: Athletes, raw: DataFrame, settings: Settings) -> DataFrame:
-    """Replace the touched athletes' sessions from their live ``raw`` rows, and return them.
+def refresh_sessions(draft: Draft, touched: Athletes, settings: Settings) -> DataFrame:
+    """Replace the touched athletes' sessions from their live raw rows, and return them.
 
     In a compacted store, the archive is read and summaries are redone only for the athletes whose
     rows reach back over the cutoff. All others go on from their seams.
     """
+    raw = touched.read(layout.RAW)
     expired_before = draft.facts.get(layout.EXPIRED_BEFORE)
     expired_seams = touched.read(layout.EXPIRED_SEAMS)
     cutoff = draft.facts.get(layout.COMPACTED_BEFORE)
@@ -88,13 +90,20 @@ def record_row_counts(draft: Draft) -> None:
     draft.facts[layout.ROW_COUNTS] = {name: draft.read(name).count() for name in names}
 
 
+def saved_training_days(snapshot: Snapshot) -> DataFrame:
+    """The rows of the daily table on which the athlete trained."""
+    return snapshot.read(layout.DAILY).where(F.col("sessions") > 0)
+
+
 def _refresh_club_wide(draft: Draft) -> None:
-    daily = draft.read(layout.DAILY)
+    """Save the cohort statistics per date, from which z-scores follow on reading, and the ramps."""
+    days = saved_training_days(draft)
+    last_day = days.select(F.max("date")).scalar()
     run_together(
         draft.spark,
         [
-            lambda: draft.overwrite(layout.COHORT_Z, cohort_of(daily)),
-            lambda: draft.overwrite(layout.RAMP, ramp_of(daily)),
+            lambda: draft.overwrite(layout.COHORTS, cohort_statistics(days, "date")),
+            lambda: draft.overwrite(layout.RAMP, rank_by_ramp(days, last_day)),
         ],
     )
 

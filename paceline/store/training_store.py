@@ -11,18 +11,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import DAY_US
-from paceline.operators.club import latest_start
+from paceline.operators.cohort import score_against_cohort
 from paceline.operators.export_files import file_records, file_verdicts, with_file_facts
 from paceline.operators.loading import load_activities, rejected_rows, with_optional_columns
-from paceline.operators.repeats import as_submissions, merge_repeats
 from paceline.operators.results import RESULT_KEYS, Results, athlete_results
 from paceline.operators.volume import daily_summaries
 from paceline.schema import EXPORT_COLUMNS, SESSION_COLUMNS
 from paceline.session import run_together
 from paceline.settings import DEFAULTS, Settings
 from paceline.store import compaction, layout, ledger, retention
-from paceline.store.layout import Athletes, laid_out, starts_before, union_of
-from paceline.store.refresh import compacted, record_row_counts, refresh_metrics, refresh_sessions
+from paceline.store.layout import Athletes, laid_out
+from paceline.store.raw import merge_raw, record_watermark
+from paceline.store.refresh import (
+    compacted,
+    record_row_counts,
+    refresh_metrics,
+    refresh_sessions,
+    saved_training_days,
+)
 from paceline.store.tables import Draft, TableSet
 
 DEFAULT_SHARDS = 4
@@ -46,9 +52,9 @@ class TrainingStore:
     """The store in a folder, created by its first update.
 
     Every method that changes the store is one atomic commit, may be repeated without effect, and
-    may overlap with other runs. Settings and depth are fixed when the store is created. Another
-    shard count takes effect with the next change. ``on_step`` is called with the name of each
-    table of an update once that table is written; an error from it abandons the update.
+    may overlap with other runs. Settings are fixed when the store is created. Another shard count
+    or a greater depth takes effect with the next update. ``on_step`` is told when an update has
+    written its raw rows and its sessions; an error from it abandons the update.
     """
 
     def __init__(
@@ -61,10 +67,11 @@ class TrainingStore:
         depth: Depth | None = None,
         on_step: Callable[[str], None] = lambda step: None,
     ) -> None:
+        self.path = path
         self.tables = TableSet(spark, path)
         facts = self.tables.snapshot().facts
-        self.settings = settings or DEFAULTS.merged(facts.get("settings", {}))
-        self.depth = depth or Depth[facts.get("depth", Depth.METRICS.name)]
+        self.settings = settings or DEFAULTS.merged(facts.get(layout.SETTINGS, {}))
+        self.depth = depth or Depth(facts.get(layout.DEPTH, Depth.METRICS))
         self._shards = shards
         self._on_step = on_step
 
@@ -150,24 +157,30 @@ class TrainingStore:
     def results(self) -> Results:
         """The eight named results, all from one version."""
         self._require(Depth.METRICS)
-        read = self.tables.snapshot().read
-        tables = map(read, (layout.SESSIONS, layout.DAILY, layout.WEEKLY))
-        results = athlete_results(*tables, self.settings)
-        results |= {"cohort_z": read(layout.COHORT_Z), "ramp": read(layout.RAMP)}
+        saved = self.tables.snapshot()
+        tables = map(saved.read, (layout.SESSIONS, layout.DAILY, layout.WEEKLY))
+        results = athlete_results(*tables, self.settings) | {
+            "cohort_z": score_against_cohort(saved_training_days(saved), saved.read(layout.COHORTS)),
+            "ramp": saved.read(layout.RAMP),
+        }
         return {name: results[name] for name in RESULT_KEYS}
 
     def _require(self, depth: Depth) -> None:
-        if self.depth < depth:
-            raise ValueError(f"this needs a store of depth {depth.name}, not {self.depth.name}")
+        saved = Depth(self.tables.snapshot().facts.get(layout.DEPTH, self.depth))
+        if saved < depth:
+            raise ValueError(f"this needs a store of depth {depth.name}, not {saved.name}")
 
     def _change(self, edit: Callable[[Draft], None]) -> None:
         def checked_edit(draft: Draft) -> None:
-            own = {"settings": json.loads(json.dumps(asdict(self.settings))), "depth": self.depth.name}
-            for fact, value in own.items():
-                if draft.facts.setdefault(fact, value) != value:
-                    raise ValueError(f"the store was created with other {fact}: {draft.facts[fact]}")
+            settings = json.loads(json.dumps(asdict(self.settings)))
+            if draft.facts.setdefault(layout.SETTINGS, settings) != settings:
+                raise ValueError(f"the store has other settings: {draft.facts[layout.SETTINGS]}")
+            if draft.facts.setdefault(layout.DEPTH, self.depth) > self.depth:
+                raise ValueError("the store is deeper than that; its other tables would go stale")
             self._resize(draft)
             edit(draft)
+            if draft.facts[layout.DEPTH] < self.depth and draft.has(layout.RAW):
+                self._derive(draft, draft.read(layout.RAW))
 
         self.tables.change(checked_edit)
 
@@ -198,24 +211,24 @@ class TrainingStore:
         )
 
     def _absorb(self, draft: Draft, rows: DataFrame, keep_repeats: bool = False) -> None:
-        if (expired_before := draft.facts.get(layout.EXPIRED_BEFORE)) is not None:
-            draft.append(layout.EXPIRED_ON_ARRIVAL, rows.where(starts_before(expired_before)))
-            rows = rows.where(~starts_before(expired_before))
-        touched = Athletes(draft, rows)
-        raw = union_of([touched.read(layout.RAW), as_submissions(rows)])
-        raw = touched.replace(layout.RAW, raw if keep_repeats else merge_repeats(raw))
+        changed = merge_raw(draft, rows, keep_repeats)
         self._on_step(layout.RAW)
+        run_together(
+            draft.spark,
+            [lambda: self._derive(draft, changed), lambda: record_watermark(draft, changed)],
+        )
 
-        def record_watermark() -> None:
-            marks = {draft.facts.get(layout.WATERMARK), latest_start(raw)} - {None}
-            draft.facts[layout.WATERMARK] = max(marks, default=None)
-
-        last_steps = [record_watermark, lambda: record_row_counts(draft)]
+    def _derive(self, draft: Draft, changed: DataFrame) -> None:
+        """Refresh what follows from the ``changed`` raw rows, or from all if the store deepens."""
+        if draft.facts[layout.DEPTH] < self.depth:
+            draft.facts[layout.DEPTH], changed = self.depth, draft.read(layout.RAW)
+        last_steps = [lambda: record_row_counts(draft)]
         if self.depth >= Depth.SESSIONS:
-            sessions = refresh_sessions(draft, touched, raw, self.settings)
+            touched = Athletes(draft, changed)
+            sessions = refresh_sessions(draft, touched, self.settings)
             self._on_step(layout.SESSIONS)
-        if self.depth >= Depth.METRICS:
-            last_steps.append(lambda: refresh_metrics(draft, touched, sessions, self.settings))
+            if self.depth >= Depth.METRICS:
+                last_steps.append(lambda: refresh_metrics(draft, touched, sessions, self.settings))
         run_together(draft.spark, last_steps)
 
 

@@ -32,7 +32,7 @@ def cluster_athletes(
         .where(F.col("sessions") >= MIN_WORKOUTS)
         .select("athlete_id", *shares, feature_vector({name: F.col(name) for name in shares}))
     )
-    if mixes.isEmpty():
+    if len(mixes.select(*shares).distinct().take(2)) < 2:
         return mixes.withColumn("group_no", F.lit(0)).drop("features")
     starts = [
         KMeans(k=groups, seed=seed, maxIter=50, predictionCol="group_no") for seed in range(_STARTS)

@@ -51,8 +51,9 @@ def threshold_history(activities: DataFrame) -> DataFrame:
 
 
 def _runs_of_equal_stamps(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    by_attribute = F.map_from_arrays(F.lit(list(THRESHOLDS)), F.array(*THRESHOLDS))
     stamps = (
-        rows.unpivot(["athlete_id", "start_time", "row_id"], list(THRESHOLDS), "attribute", "stamp")
+        rows.select("*", F.explode(by_attribute).alias("attribute", "stamp"))
         .where(F.col("stamp").isNotNull())
         .groupBy("athlete_id", "attribute", "start_time")
         .agg(F.max_by("stamp", "row_id").alias("threshold"))

@@ -147,7 +147,8 @@ def safe_load_schedule(
     """The most load each athlete can take on each coming day without passing the flag threshold.
 
     Covers athletes with a full chronic window behind them and a session in it. Each day assumes
-    that the allowances before it were used.
+    that the allowances before it were used. Where old load leaves the window, even an allowance
+    of 0 can put ``acwr`` above the threshold.
     """
     rule = settings.acwr
     scale = rule.chronic_days / rule.acute_days

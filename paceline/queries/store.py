@@ -20,7 +20,7 @@ from paceline.sources.inbox import read_inbox
 from paceline.sources.replay import deliver_files, nightly_waves, waves
 from paceline.sources.tables import read_table, save_table
 from paceline.store import layout
-from paceline.store.training_store import DEFAULT_SHARDS, TYPED_FEED, Depth, TrainingStore
+from paceline.store.training_store import DEFAULT_SHARDS, Depth, TrainingStore
 
 UPDATES = 2
 SEASON_RUNS = 3
@@ -32,7 +32,7 @@ def store_raw_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TrainingStore(spark, work_folder(spark, "store"), depth=Depth.RAW)
     store.add_activities(read_table(spark, data_dir, "stored_activities"))
     store.add_exports(read_table(spark, data_dir, "export_rows"))
-    origin = F.when(F.col("row_id.feed") == TYPED_FEED, "store").otherwise("export")
+    origin = F.when(F.col("row_id.feed") == layout.TYPED_FEED, "store").otherwise("export")
     return store.read(layout.RAW).select(
         origin.alias("origin"), F.col("row_id.line").alias("row_id"), *SESSION_COLUMNS, "submissions"
     )

@@ -26,11 +26,11 @@ def compact(draft: Draft, cutoff_us: int, settings: Settings) -> None:
         return
     is_old = starts_before(cutoff_us)
     raw, sessions = draft.read(layout.RAW), draft.read(layout.SESSIONS)
-    summaries, seams = compacted(daily_summaries(sessions.where(is_old), settings)), None
+    seams = seams_of(sessions.where(is_old), settings, draft.read_if_there(layout.COMPACTED_SEAMS))
+    summaries = compacted(daily_summaries(sessions.where(is_old), settings))
     if draft.has(layout.SUMMARIES):
-        summaries = _merge_summaries(draft.read(layout.SUMMARIES).drop("shard"), summaries, settings)
-        seams = draft.read(layout.COMPACTED_SEAMS)
-    seams = seams_of(sessions.where(is_old), settings, seams)
+        older = draft.read(layout.SUMMARIES).drop("shard")
+        summaries = _merge_summaries(older, summaries, settings)
     run_together(
         draft.spark,
         [

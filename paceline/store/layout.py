@@ -36,6 +36,7 @@ COMPACTED_SEAMS = "compacted_seams"
 # What retention leaves of the time before its cutoff.
 CARRIED_DAYS = "carried_days"
 EXPIRED_SEAMS = "expired_seams"
+EXPIRED_COPIES = "expired_copies"
 
 # Facts. Instants are in microseconds since 1970 UTC.
 SETTINGS = "settings"
@@ -49,6 +50,12 @@ EXPIRED_BEFORE = "expired_before_us"
 # Updates look athletes up in these tables, so they have a folder per shard.
 SHARDED_TABLES = (RAW, ARCHIVE, SUMMARIES)
 
+# Rows arrive in feeds. A file is a feed of its own, numbered by its id. Where the order of arrival
+# decides, typed rows come first, then export tables, then files.
+TYPED_FEED = -(2**63)
+EXPORT_FEED = TYPED_FEED + 1
+LAST_FEED = 2**63 - 1
+
 
 class Athletes:
     """Some athletes whose rows a change reads and replaces."""
@@ -85,6 +92,11 @@ def laid_out(draft: Draft, name: str, rows: DataFrame) -> tuple[DataFrame, list[
     return rows.withColumn("shard", shard_of("athlete_id", draft.facts[SHARDS])), ["shard"]
 
 
+def row_id(feed: Column, line: Column) -> Column:
+    """The ``row_id`` of a saved raw row: its feed, and its line in that feed."""
+    return F.struct(feed.cast("long").alias("feed"), line.cast("long").alias("line")).alias("row_id")
+
+
 def starts_before(cutoff_us: int) -> Column:
     """Whether a row or session starts before an instant."""
     return F.col("start_time") < instant_at(cutoff_us)

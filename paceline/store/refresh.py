@@ -32,7 +32,7 @@ def refresh_sessions(draft: Draft, touched: Athletes, settings: Settings) -> Dat
     In a compacted store, the archive is read and summaries are redone only for the athletes whose
     rows reach back over the cutoff. All others go on from their seams.
     """
-    raw = touched.read(layout.RAW)
+    raw = union_of([touched.read(layout.RAW), touched.read(layout.EXPIRED_COPIES)])
     expired_before = draft.facts.get(layout.EXPIRED_BEFORE)
     expired_seams = touched.read(layout.EXPIRED_SEAMS)
     cutoff = draft.facts.get(layout.COMPACTED_BEFORE)

@@ -18,7 +18,7 @@ from paceline.settings import Settings
 from paceline.store import layout
 from paceline.store.layout import laid_out, starts_before, union_of
 from paceline.store.refresh import SEASON_TOTALS, compacted
-from paceline.store.seams import clean_from_seams, not_used_up, seams_of
+from paceline.store.seams import clean_from_seams, not_used_up, seams_of, stand_in_copies
 from paceline.store.tables import Draft
 
 # Raw rows are kept for at least this many fitness spans, plus a margin in days.
@@ -39,14 +39,19 @@ def expire(draft: Draft, cutoff_us: int, settings: Settings) -> None:
     """
     is_expired = starts_before(cutoff_us)
     compacted_before = draft.facts.get(layout.COMPACTED_BEFORE)
-    seams = draft.read(layout.EXPIRED_SEAMS) if draft.has(layout.EXPIRED_SEAMS) else None
-    carried = draft.read(layout.CARRIED_DAYS) if draft.has(layout.CARRIED_DAYS) else None
-    sessions = _sessions_in_full(draft, seams, settings)
+    seams = draft.read_if_there(layout.EXPIRED_SEAMS)
+    raw = union_of(map(draft.read_if_there, (layout.RAW, layout.ARCHIVE, layout.EXPIRED_COPIES)))
+    sessions = draft.read(layout.SESSIONS)
+    if compacted_before is not None:
+        earlier_cutoff = draft.facts.get(layout.EXPIRED_BEFORE)
+        in_full = clean_from_seams(not_used_up(raw, seams), seams, earlier_cutoff, settings)
+        sessions = draft.scratch(in_full)
     expired = sessions.where(is_expired)
-    tallies = union_of([tally(expired, settings.zones), carried])
+    tallies = union_of([tally(expired, settings.zones), draft.read_if_there(layout.CARRIED_DAYS)])
     kept = {
         layout.CARRIED_DAYS: _carried_days(tallies, cutoff_us, settings),
         layout.EXPIRED_SEAMS: seams_of(expired, settings, seams),
+        layout.EXPIRED_COPIES: stand_in_copies(raw, sessions, cutoff_us, settings),
         layout.RAW: draft.read(layout.RAW).where(~is_expired),
         layout.SESSIONS: draft.read(layout.SESSIONS).where(~is_expired),
     }
@@ -62,15 +67,6 @@ def expire(draft: Draft, cutoff_us: int, settings: Settings) -> None:
     draft.facts[layout.EXPIRED_BEFORE] = cutoff_us
 
 
-def _sessions_in_full(draft: Draft, expired_seams: DataFrame | None, settings: Settings) -> DataFrame:
-    """All sessions that have not expired, with compacted ones derived again from the archive."""
-    if not draft.has(layout.ARCHIVE):
-        return draft.read(layout.SESSIONS)
-    rows = not_used_up(union_of([draft.read(layout.RAW), draft.read(layout.ARCHIVE)]), expired_seams)
-    expired_before = draft.facts.get(layout.EXPIRED_BEFORE)
-    return draft.scratch(clean_from_seams(rows, expired_seams, expired_before, settings))
-
-
 def _carried_days(tallies: DataFrame, cutoff_us: int, settings: Settings) -> DataFrame:
     """A fixed number of rows per athlete that stand for all their expired sessions.
 

@@ -14,7 +14,7 @@ from paceline.functions.dates import MINUTE_US, SECOND_US, instant_at
 from paceline.operators.cleaning import traced_sessions
 from paceline.schema import THRESHOLDS
 from paceline.settings import Settings
-from paceline.store.layout import union_of
+from paceline.store.layout import LAST_FEED, row_id, starts_before, union_of
 
 _SEAM_KEY = ("athlete_id", "sport")
 # No loaded row has this sport, so a row with it is neither a copy nor a piece of any.
@@ -63,6 +63,26 @@ def reaching_back(raw: DataFrame, seams: DataFrame, cutoff_us: int, settings: Se
     return live.join(old, "athlete_id", "left").where(reaches).select("athlete_id")
 
 
+def stand_in_copies(raw: DataFrame, sessions: DataFrame, cutoff_us: int, settings: Settings) -> DataFrame:
+    """Raw rows that take the place of copies which lie before the cutoff while their session stays.
+
+    Such copies may have lent the session a threshold. The stand-in is one more copy of it, which
+    loses to any other and has nothing but the session's stamps.
+    """
+    within_reach = ~starts_before(cutoff_us - settings.dedup.overlap_tolerance_s * SECOND_US)
+    just_before = raw.where(starts_before(cutoff_us) & within_reach)
+    return (
+        sessions.where(~starts_before(cutoff_us))
+        .groupBy(*_SEAM_KEY)
+        .agg(
+            F.min("start_time").alias("start_time"),
+            *(F.min_by(F.col("stamps")[name], "start_time").alias(name) for name in THRESHOLDS),
+        )
+        .join(just_before, list(_SEAM_KEY), "semi")
+        .select("*", row_id(F.lit(LAST_FEED), F.lit(0)))
+    )
+
+
 def not_used_up(raw: DataFrame, seams: DataFrame | None) -> DataFrame:
     """``raw`` without the copies and pieces of the sessions behind ``seams``."""
     if seams is None:

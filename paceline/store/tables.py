@@ -76,6 +76,10 @@ class Snapshot:
             rows = rows.join(keys, [*same_key, keys["version"] > rows["version"]], "anti")
         return rows.select(*table.columns)
 
+    def read_if_there(self, name: str) -> DataFrame | None:
+        """The current rows of a table, or ``None`` if there is no such table."""
+        return self.read(name) if self.has(name) else None
+
     def parts(self) -> set[str]:
         """The folders that this version reads."""
         return {part for table in self._tables.values() for part in table.parts + table.replaced}

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import asdict
 from enum import IntEnum
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import DAY_US
@@ -20,7 +20,7 @@ from paceline.schema import EXPORT_COLUMNS, SESSION_COLUMNS
 from paceline.session import run_together
 from paceline.settings import DEFAULTS, Settings
 from paceline.store import compaction, layout, ledger, retention
-from paceline.store.layout import Athletes, laid_out
+from paceline.store.layout import Athletes, laid_out, row_id
 from paceline.store.raw import merge_raw, record_watermark
 from paceline.store.refresh import (
     compacted,
@@ -34,11 +34,6 @@ from paceline.store.tables import Draft, TableSet
 DEFAULT_SHARDS = 4
 COMPACTION_AGE_DAYS = 120
 
-# A raw row's ``row_id`` is its feed and its line in that feed. A file is a feed of its own,
-# numbered by its id. Where arrival decides, typed rows come first, then export tables, then files.
-TYPED_FEED = -(2**63)
-EXPORT_FEED = TYPED_FEED + 1
-
 
 class Depth(IntEnum):
     """How much a store derives from its raw rows. Each depth includes those before it."""
@@ -77,12 +72,14 @@ class TrainingStore:
 
     def add_activities(self, activities: DataFrame, *, keep_repeats: bool = False) -> None:
         """Add typed raw rows. With ``keep_repeats`` they are taken over as they are."""
-        rows = activities.select(_row_id(TYPED_FEED, "row_id"), *SESSION_COLUMNS)
+        arrival = row_id(F.lit(layout.TYPED_FEED), F.col("row_id"))
+        rows = activities.select(arrival, *SESSION_COLUMNS)
         self._apply_once(rows, lambda draft: self._absorb(draft, rows, keep_repeats))
 
     def add_exports(self, exports: DataFrame) -> None:
         """Add export rows that are still text. Unreadable ones go to the quarantine table."""
-        rows = with_optional_columns(exports).select(_row_id(EXPORT_FEED, "row_id"), *EXPORT_COLUMNS)
+        arrival = row_id(F.lit(layout.EXPORT_FEED), F.col("row_id"))
+        rows = with_optional_columns(exports).select(arrival, *EXPORT_COLUMNS)
         self._apply_once(rows, lambda draft: self._absorb_text(draft, rows))
 
     def add_files(self, files: DataFrame) -> None:
@@ -95,7 +92,8 @@ class TrainingStore:
             verdicts = file_verdicts(unseen)
             applied = verdicts.where(F.col("status") == "applied")
             rejected = verdicts.where(F.col("status") == "rejected").drop("status")
-            records = file_records(applied).select(_row_id("file_id", "record_no"), *EXPORT_COLUMNS)
+            arrival = row_id(F.col("file_id"), F.col("record_no"))
+            records = file_records(applied).select(arrival, *EXPORT_COLUMNS)
             run_together(
                 draft.spark,
                 [
@@ -230,8 +228,3 @@ class TrainingStore:
             if self.depth >= Depth.METRICS:
                 last_steps.append(lambda: refresh_metrics(draft, touched, sessions, self.settings))
         run_together(draft.spark, last_steps)
-
-
-def _row_id(feed: int | str, line: str) -> Column:
-    number = F.col(feed) if isinstance(feed, str) else F.lit(feed)
-    return F.struct(number.alias("feed"), F.col(line).cast("long").alias("line")).alias("row_id")

@@ -77,7 +77,7 @@ def recent_form(workouts: DataFrame, path: str) -> DataStreamWriter:
 
     def edit(draft: Draft, batch: DataFrame) -> None:
         now_us = max({draft.facts.get("now_us"), club.latest_start(batch)} - {None}, default=None)
-        earlier = draft.read("in_window") if draft.has("in_window") else None
+        earlier = draft.read_if_there("in_window")
         candidates = union_of([earlier, batch.select("athlete_id", "start_time", "load")])
         in_window = candidates.where(club.starts_within(2 * club.FORM_DAYS, now_us))
         draft.overwrite(PUBLISHED, club.recent_form(draft.overwrite("in_window", in_window), now_us))

@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.ui.showConsoleProgress": "false",
             CHECKPOINT_DIR_KEY: str(tmp_path_factory.mktemp("shared")),

@@ -70,7 +70,7 @@ def test_curves_follow_the_recursion_over_thousands_of_days(spark, ctl_days, atl
 
 def test_flags_need_a_ratio_above_the_threshold_and_a_baseline(spark):
     histories = {
-        "early spike": [50.0] * 14 + [400.0],
+        "early spike": [50.0] * 14 + [700.0],
         "exactly 1.5": [5.0] * 21 + [9.0] * 7,
         "low baseline": [0.1] * 27 + [9.0],
         "baseline of 10": [1.0] + [0] * 26 + [39.0],
@@ -118,14 +118,16 @@ def test_breaks_need_fourteen_idle_days(spark):
     assert (found["last_date"], found["return_date"], found["idle_days"]) == (on(14), on(29), 14)
 
 
-def test_training_by_the_safe_schedule_stays_on_the_threshold_without_a_flag(spark):
+def test_using_up_each_allowance_lands_on_the_threshold_without_a_flag(spark):
     history = daily("a", [60.0, 0, 40.0] * 10)
-    schedule = training_plan.safe_load_schedule(activities(spark, history))
-    followed = daily("a", column(schedule, "allowance", "date"), first_day=30)
+    schedule = records(training_plan.safe_load_schedule(activities(spark, history)), "date")
+    followed = daily("a", [day["allowance"] for day in schedule], first_day=30)
 
     days = records(workload.acwr_flags(activities(spark, history + followed)), "date")[30:]
-    assert [day["acwr"] for day in days] == pytest.approx([1.5] * 14)
-    assert not any(day["flag"] for day in days)
+    for planned, actual in zip(schedule, days, strict=True):
+        assert planned["acwr"] == pytest.approx(actual["acwr"])
+        if planned["allowance"] > 0:
+            assert (actual["acwr"], actual["flag"]) == (pytest.approx(1.5), False)
 
 
 def test_a_clubs_settings_act_like_a_settings_file(spark):

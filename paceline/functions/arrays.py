@@ -2,45 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Step = Callable[[Column, Column], Column]
-
 
 def array_sum(values: Column) -> Column:
     """The sum of an array of doubles from left to right; null if any of them is."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def running_fold(count: Column, start: Column, step: Step) -> Column:
-    """The state after each of the positions 0 to ``count`` - 1, by ``step(state, position)``.
+def running_fold(items: str, start: str, step: str) -> str:
+    """SQL for the array of states after each element of the non-empty array column ``items``.
+
+    ``step`` is the SQL for the next state, in terms of ``state`` and the element's index ``i``.
 
     Spark copies a fold's accumulator at every step, so gathering all states in one would be
-    quadratic. A first pass keeps only the state at the start of each short chunk; a second fills
-    in the chunks.
+    quadratic. A first pass keeps only the state on entering each short chunk; a second fills in
+    the chunks.
     """
-    width = F.ceil(F.cbrt(count * 2)).cast("int")
-    firsts = F.sequence(F.lit(0), count - 1, width)
-
-    def chunk(first: Column) -> Column:
-        return F.sequence(first, F.least(first + width, count) - 1)
-
-    entries = _states(firsts, start, lambda state, first: F.aggregate(chunk(first), state, step))
-    chunks = F.zip_with(
-        firsts,
-        F.slice(entries, 1, F.size(firsts)),
-        lambda first, entry: F.slice(_states(chunk(first), entry, step), 2, width),
-    )
-    return F.flatten(chunks)
-
-
-def _states(items: Column, start: Column, step: Step) -> Column:
-    """``start``, followed by the state after each of a few items."""
-    return F.aggregate(
-        items,
-        F.array(start),
-        lambda states, item: F.concat(states, F.array(step(F.element_at(states, -1), item))),
-    )
+    width = f"int(ceil(cbrt(2 * size({items}))))"
+    chunk_starts = f"sequence(0, size({items}) - 1, {width})"
+    chunk = f"sequence(chunk_start, least(chunk_start + {width}, size({items})) - 1)"
+    entries = f"""
+        aggregate({chunk_starts}, array({start}), (entries, chunk_start) ->
+            entries || array(aggregate({chunk}, element_at(entries, -1), (state, i) -> {step})))"""
+    states = f"""
+        aggregate({chunk}, array(entry), (states, i) ->
+            states || transform(array(element_at(states, -1)), state -> {step}))"""
+    return f"""
+        flatten(zip_with({chunk_starts}, slice({entries}, 1, size({chunk_starts})),
+            (chunk_start, entry) -> slice({states}, 2, {width})))"""

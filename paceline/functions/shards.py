@@ -9,17 +9,17 @@ _MD5_HEX_DIGITS = 32
 _LIMB_HEX_DIGITS = 8
 
 
-def shard_of(athlete_id: Column | str, shards: int) -> Column:
-    """The MD5 digest of the id, read as one 128-bit number, modulo ``shards``.
+def shard_of(athlete_id: str, shards: int) -> Column:
+    """The MD5 digest of the id column, read as one 128-bit number, modulo ``shards``.
 
     It depends on the id alone, so that any tool on any night finds an athlete in the same shard.
     The remainder is taken 32 bits at a time to stay within 64-bit arithmetic.
     """
     if not 0 < shards < 2**31:
         raise ValueError("the shard count must be a positive 32-bit integer")
-    digest = F.md5(athlete_id)
-    remainder = F.lit(0).cast("long")
+    remainder = "0L"
     for first_digit in range(1, _MD5_HEX_DIGITS, _LIMB_HEX_DIGITS):
-        limb = F.conv(F.substring(digest, first_digit, _LIMB_HEX_DIGITS), 16, 10).cast("long")
-        remainder = (remainder * 16**_LIMB_HEX_DIGITS + limb) % shards
-    return remainder.cast("int")
+        limb = f"substring(md5({athlete_id}), {first_digit}, {_LIMB_HEX_DIGITS})"
+        shifted = f"{remainder} * {16**_LIMB_HEX_DIGITS}"
+        remainder = f"(({shifted} + bigint(conv({limb}, 16, 10))) % {shards})"
+    return F.expr(f"int({remainder})")

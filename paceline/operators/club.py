@@ -66,9 +66,15 @@ def season_loads(sessions: DataFrame) -> DataFrame:
     return sessions.groupBy("athlete_id").agg(sum_or_zero("load").alias("season_load"))
 
 
+def with_percentile(totals: DataFrame, group: Column) -> DataFrame:
+    """Add the standing and ``percentile`` of each ``season_load`` within its group."""
+    ranked = with_standing(totals, group, F.round("season_load", SEASON_LOAD_DECIMALS))
+    return ranked.withColumn("percentile", percent("at_or_below", "group_size"))
+
+
 def percentiles(sessions: DataFrame) -> DataFrame:
     """Each athlete's exact percentile of season load. Equal loads share the higher one."""
-    ranked = _with_load_standing(checkpoint(season_loads(sessions)), F.lit(0))
+    ranked = with_percentile(checkpoint(season_loads(sessions)), F.lit(0))
     return ranked.select("athlete_id", "season_load", "percentile")
 
 
@@ -80,7 +86,7 @@ def club_standings(sessions: DataFrame, athletes: DataFrame) -> DataFrame:
         .select("athlete_id", "club_id", F.zeroifnull("season_load").alias("season_load"))
     )
     totals = members.groupBy("club_id").agg(F.sum("season_load").alias("club_load"))
-    ranked = _with_load_standing(members, F.col("club_id")).join(totals, "club_id")
+    ranked = with_percentile(members, F.col("club_id")).join(totals, "club_id")
     return ranked.select(
         *members.columns,
         F.col("group_size").alias("club_size"),
@@ -192,8 +198,3 @@ def volume_rollup(sessions: DataFrame, athletes: DataFrame) -> DataFrame:
 
 def _fittest_first() -> Column:
     return -F.round("ctl", FITNESS_DECIMALS)
-
-
-def _with_load_standing(totals: DataFrame, group: Column) -> DataFrame:
-    ranked = with_standing(totals, group, F.round("season_load", SEASON_LOAD_DECIMALS))
-    return ranked.withColumn("percentile", percent("at_or_below", "group_size"))

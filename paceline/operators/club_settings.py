@@ -7,7 +7,7 @@ Every setting falls back on its own to the run's value where a club gives none t
 from __future__ import annotations
 
 from dataclasses import asdict, fields
-from typing import Any, TypeVar
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from paceline.operators.cleaning import clean_timelines
 from paceline.operators.fitness import with_fitness
 from paceline.operators.timeline import training_days
 from paceline.operators.workload import WORKLOAD_COLUMNS, with_workload
-from paceline.scale.crowding import Ordering, along_timelines
+from paceline.scale.crowding import Ordering, along_timelines, look_up_athletes
 from paceline.schema import SESSION_COLUMNS
 from paceline.settings import (
     DEFAULTS,
@@ -40,10 +40,11 @@ def configured_cleaning(
 ) -> DataFrame:
     """Clean sessions by each club's own copy tolerance and default thresholds."""
     own = _merged_numbers(settings, "dedup") | _merged_numbers(settings, "athlete_defaults")
+    values = _ClubValues(athletes, clubs, own)
 
     def work(rows: DataFrame, ordering: Ordering) -> DataFrame:
         return clean_timelines(
-            _with_settings(rows, athletes, clubs, own),
+            values.add_to(rows),
             ordering,
             tolerance_s=_as_columns(CopyRule).overlap_tolerance_s,
             max_gap_min=settings.stitch.max_gap_min,
@@ -61,7 +62,7 @@ def configured_load_model(
     own = _merged_numbers(settings, "pmc") | _merged_numbers(
         settings, "acwr", may_be_zero=("flag_threshold", "min_chronic_load")
     )
-    days = _with_settings(training_days(sessions), athletes, clubs, own)
+    days = _ClubValues(athletes, clubs, own).add_to(training_days(sessions))
     model = with_workload(with_fitness(days, _as_columns(FitnessSpans)), _as_columns(WorkloadRule))
     return model.select("athlete_id", "date", "ctl", "atl", "tsb", *WORKLOAD_COLUMNS)
 
@@ -80,18 +81,19 @@ def configured_zones(
         "labels": F.when(is_usable, labels).otherwise(F.lit(list(settings.zones.labels))),
         "anchor": F.when(anchor >= 0, anchor).otherwise(usual_anchor),
     }
-    zoned = (
-        _with_settings(sessions.where(has_heart_rate()), athletes, clubs, own)
+    return (
+        _ClubValues(athletes, clubs, own)
+        .add_to(sessions.where(has_heart_rate()), salted=True)
         .withColumn("zone_no", zone_number(heart_rate_ratio(), _setting("edges")))
+        .where(F.col("zone_no").isNotNull())
         .groupBy(
             "athlete_id",
             week_start(utc_day("start_time"), _setting("anchor")).alias("week_start"),
             "zone_no",
             F.get(_setting("labels"), F.col("zone_no") - 1).alias("zone_label"),
         )
+        .agg(F.count("*").alias("sessions"), sum_or_zero("duration_min").alias("minutes"))
     )
-    weeks = zoned.agg(F.count("zone_no").alias("sessions"), sum_or_zero("duration_min").alias("minutes"))
-    return weeks.where(F.col("sessions") > 0)
 
 
 def unusable_zone_settings(clubs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -100,22 +102,31 @@ def unusable_zone_settings(clubs: DataFrame, settings: Settings = DEFAULTS) -> D
     return clubs.select("club_id", "club_name", problem).where(F.col("problem").isNotNull())
 
 
-def _with_settings(
-    rows: DataFrame, athletes: DataFrame, clubs: DataFrame, own: dict[str, Column]
-) -> DataFrame:
-    """Add a column per entry of ``own``, an expression over the settings of the athlete's club.
-
-    The expressions are evaluated once per club. Athletes without a listed club get their values
-    for a club that sets nothing.
-    """
-    values = F.struct(*(value.alias(name) for name, value in own.items())).alias("_own")
-    blank = rows.sparkSession.range(1).select(
-        *(F.lit(None).cast(field.dataType).alias(field.name) for field in clubs.schema)
-    )
-    members = athletes.join(clubs.select("club_id", values), "club_id").select("athlete_id", "_own")
-    joined = rows.join(members, "athlete_id", "left")
-    resolved = joined.withColumn("_own", F.coalesce("_own", blank.select(values).scalar()))
-    return resolved.withColumns({f"club_{name}": F.col("_own")[name] for name in own}).drop("_own")
+class _ClubValues:
+    """Expressions over a club's settings, evaluated once per club and handed to its athletes."""
+
+    def __init__(self, athletes: DataFrame, clubs: DataFrame, values: dict[str, Column]) -> None:
+        own = F.struct(*(value.alias(name) for name, value in values.items())).alias("_own")
+        blank_club = clubs.sparkSession.range(1).select(
+            *(F.lit(None).cast(field.dataType).alias(field.name) for field in clubs.schema)
+        )
+        members = athletes.join(clubs.select("club_id", own), "club_id")
+        self._members = members.select("athlete_id", "_own")
+        self._without_club = blank_club.select(own).scalar()
+        self._names = list(values)
+
+    def add_to(self, rows: DataFrame, *, salted: bool = False) -> DataFrame:
+        """Add a column per value. Athletes without a listed club count as in one that sets nothing.
+
+        Use ``salted`` for rows in which a crowded account is neither summed up nor split off yet.
+        """
+        if salted:
+            joined = look_up_athletes(rows, self._members)
+        else:
+            joined = rows.join(self._members, "athlete_id", "left")
+        resolved = joined.withColumn("_own", F.coalesce("_own", self._without_club))
+        columns = {f"club_{name}": F.col("_own")[name] for name in self._names}
+        return resolved.withColumns(columns).drop("_own")
 
 
 def _setting(name: str) -> Column:
@@ -123,7 +134,7 @@ def _setting(name: str) -> Column:
 
 
 def _as_columns(section: type[Section]) -> Section:
-    """A settings section whose values are the columns that ``_with_settings`` adds."""
+    """A settings section whose values are the columns that ``_ClubValues`` adds."""
     return section(**{field.name: _setting(field.name) for field in fields(section)})
 
 
@@ -131,11 +142,11 @@ def _merged_numbers(
     settings: Settings, section: str, may_be_zero: tuple[str, ...] = ()
 ) -> dict[str, Column]:
     """For each number in a section, the club's value if it is usable, else the run's."""
-    usual: dict[str, Any] = asdict(getattr(settings, section))
     merged = {}
-    for name, fallback in usual.items():
+    for name, usual in asdict(getattr(settings, section)).items():
         given = F.col(section)[name]
-        merged[name] = F.when(given >= 0 if name in may_be_zero else given > 0, given).otherwise(fallback)
+        is_usable = given >= 0 if name in may_be_zero else given > 0
+        merged[name] = F.when(is_usable, given).otherwise(usual)
     return merged
 
 

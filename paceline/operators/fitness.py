@@ -51,38 +51,27 @@ def with_curves(days: DataFrame, spans: Mapping[str, Column | int]) -> DataFrame
     calendar day. ``eve_<curve>`` is the curve on the day before, and ``next_date`` the next row's.
     """
     columns = ["date", *(name for name in days.columns if name not in ("athlete_id", "date"))]
-    weights = {curve: F.lit(2 / (span + 1)).alias(f"weight_{curve}") for curve, span in spans.items()}
+    weights = [F.lit(2 / (span + 1)).alias(f"weight_{curve}") for curve, span in spans.items()]
     histories = (
         spread_by_athlete(days)
-        .groupBy("athlete_id", *weights.values())
-        .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("history"))
+        .groupBy("athlete_id", *weights)
+        .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("days"))
     )
-
-    history = F.col("history")
-
-    def step(before: Column, position: Column) -> Column:
-        day = history[position]
-        rest_days = F.datediff(day["date"], before["date"]) - 1
-        fields = [day["date"].alias("date")]
-        for curve in spans:
-            weight = F.col(f"weight_{curve}")
-            eve = before[curve] * F.pow(1 - weight, rest_days)
-            level = F.coalesce(eve * (1 - weight), F.lit(0.0)) + day["load"] * weight
-            if CARRIED.get(curve) in columns:
-                level += F.coalesce(day[CARRIED[curve]], F.lit(0.0))
-            fields += [level.alias(curve), eve.alias(f"eve_{curve}")]
-        return F.struct(*fields)
-
-    levels = [name for curve in spans for name in (curve, f"eve_{curve}")]
-    nothing_yet = F.lit(None).cast(f"struct<date: date, {': double, '.join(levels)}: double>")
-    zipped = F.arrays_zip(
-        history.alias("day"),
-        running_fold(F.size(history), nothing_yet, step).alias("levels"),
-        F.slice(history["date"], 2, F.size(history)).alias("next_date"),
-    )
-    return histories.select("athlete_id", F.inline(zipped)).select(
-        "athlete_id", "day.*", *(f"levels.{name}" for name in levels), "next_date"
+    levels = {}
+    for curve in spans:
+        keep = f"(1 - weight_{curve})"
+        eve = f"state.{curve} * pow({keep}, datediff(days[i].date, state.date) - 1)"
+        carried = f" + nvl(days[i].{CARRIED[curve]}, 0)" if CARRIED.get(curve) in columns else ""
+        levels[curve] = f"nvl({eve} * {keep}, 0) + days[i].load * weight_{curve}{carried}"
+        levels[f"eve_{curve}"] = eve
+    unknown = ", ".join(f"double(NULL) AS {name}" for name in levels)
+    updated = ", ".join(f"{level} AS {name}" for name, level in levels.items())
+    states = running_fold(
+        "days", f"struct(date(NULL) AS date, {unknown})", f"struct(days[i].date AS date, {updated})"
     )
+    zipped = f"arrays_zip(days, {states}, slice(days.date, 2, size(days)))"
+    rows = histories.selectExpr("athlete_id", f"inline({zipped}) AS (day, state, next_date)")
+    return rows.selectExpr("athlete_id", "day.*", *(f"state.{name}" for name in levels), "next_date")
 
 
 def with_fitness(days: DataFrame, spans: FitnessSpans) -> DataFrame:

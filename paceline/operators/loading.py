@@ -15,6 +15,7 @@ from paceline.functions.parsing import (
     parse_number,
     parse_sport,
 )
+from paceline.scale.crowding import look_up_athletes
 from paceline.schema import NUMBER_COLUMNS, REQUIRED_COLUMNS, require_columns
 from paceline.settings import DEFAULTS, Settings
 
@@ -90,10 +91,12 @@ def home_zone_times(
     ``load_activities`` puts it.
     """
     homes = athletes.where(_is_zone_name(F.col("home_tz"))).select("athlete_id", "home_tz")
+    from_watches = exports.where((F.col("source") == WALL_CLOCK_SOURCE) & has_athlete())
+    at_home = look_up_athletes(from_watches.select("row_id", "athlete_id", "start_time"), homes)
     readings = (
-        exports.where((F.col("source") == WALL_CLOCK_SOURCE) & has_athlete() & has_readable_start())
-        .select("row_id", "athlete_id", parse_instant(F.col("start_time")).alias("clock"))
-        .join(homes, "athlete_id", "left")
+        _with_written_time(at_home)
+        .withColumnRenamed("_written", "clock")
+        .where(F.col("clock").isNotNull() & ~names_offset(F.col("start_time")))
         .withColumn("zone_name", F.coalesce("home_tz", F.lit(settings.watch_zone)))
         .withColumn("start_time", F.to_utc_timestamp("clock", F.col("zone_name")))
     )

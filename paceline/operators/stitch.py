@@ -18,11 +18,13 @@ from paceline.scale.ordered import SlicedRows, previous_row, running_min, runnin
 from paceline.schema import SESSION_COLUMNS, TIMELINE_ORDER
 from paceline.settings import DEFAULTS, Settings
 
-_MINUTE_MS = 60_000.0
+_MINUTE_MS = 60_000
+
+# The columns of a session that all its pieces contribute to.
 _COMBINED = {
     "duration_min": "aggregate(parts.duration_min, 0D, (total, own) -> total + own)",
     "load": "aggregate(parts.load, 0D, (total, own) -> total + own)",
-    "hr_mean": "aggregate(parts.hr_mean, parts[0].hr_mean, (mean, own) -> nvl((mean + own) / 2, mean))",
+    "hr_mean": "aggregate(parts.hr_mean, parts[0].hr_mean, (hr, own) -> nvl((hr + own) / 2, hr))",
 }
 
 
@@ -42,7 +44,7 @@ def join_pieces(rows: DataFrame, max_gap_min: float, ordering: Ordering) -> Data
     Duration and load are sums, and null if any piece's is. Each joining piece pulls a known heart
     rate halfway towards its own. All other columns come from the first piece.
     """
-    max_gap_ms = max_gap_min * _MINUTE_MS
+    max_gap_ms = round(max_gap_min * _MINUTE_MS)
     others = [name for name in rows.columns if name not in ("athlete_id", *TIMELINE_ORDER)]
     columns = [*TIMELINE_ORDER, *others]
     if ordering is SlicedRows:
@@ -50,7 +52,7 @@ def join_pieces(rows: DataFrame, max_gap_min: float, ordering: Ordering) -> Data
     else:
         groups = rows.groupBy("athlete_id")
     runs = groups.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("run"))
-    sessions = runs.select("athlete_id", F.explode(_cut(F.col("run"), max_gap_ms)).alias("parts"))
+    sessions = runs.select("athlete_id", F.explode(_sessions_of_run(max_gap_ms)).alias("parts"))
     return sessions.selectExpr(
         "*",
         "bigint(size(parts)) AS pieces",
@@ -62,39 +64,31 @@ def join_pieces(rows: DataFrame, max_gap_min: float, ordering: Ordering) -> Data
     )
 
 
-def _gap_ms(earlier_start: Column, minutes: Column, later_start: Column) -> Column:
-    return (F.unix_micros(later_start) - F.unix_micros(earlier_start)) / 1000 - minutes * _MINUTE_MS
-
-
-def _cut(run: Column, max_gap_ms: float) -> Column:
-    """Walk through a run and cut it into sessions, each an array of its rows."""
-
-    def session(first: Column, last: Column, minutes: Column) -> Column:
-        return F.struct(first.alias("first"), last.alias("last"), minutes.alias("minutes"))
+def _gap_ms(earlier_start: str, minutes: str, later_start: str) -> str:
+    apart_us = f"unix_micros({later_start}) - unix_micros({earlier_start})"
+    return f"(({apart_us}) / 1000 - {minutes} * {_MINUTE_MS})"
 
-    def step(current: Column, position: Column) -> Column:
-        head, row, minutes = run[current["first"]], run[position], current["minutes"]
-        pause_ms = _gap_ms(head["start_time"], minutes, row["start_time"])
-        # The pause, rounded to whole milliseconds, lies between 0 and the limit.
-        fits = F.abs(pause_ms - max_gap_ms / 2) < max_gap_ms / 2 + 0.5
-        return F.when(
-            fits & (head["sport"] == row["sport"]),
-            session(current["first"], position, minutes + row["duration_min"]),
-        ).otherwise(session(position, position, row["duration_min"]))
 
-    def rows_of_finished(states: Column) -> Column:
-        finished = F.filter(
-            states, lambda state, at: ~state["first"].eqNullSafe(F.get(states, at + 1)["first"])
-        )
-        return F.transform(
-            finished, lambda ends: F.transform(F.sequence(ends["first"], ends["last"]), lambda at: run[at])
-        )
+def _sessions_of_run(max_gap_ms: int) -> Column:
+    """Walk through the array ``run`` and cut it into sessions, each an array of its rows.
 
-    none_open = session(F.lit(0), F.lit(0), F.lit(None).cast("double"))
-    return F.transform(F.array(running_fold(F.size(run), none_open, step)), rows_of_finished)[0]
-
-
-def _label_runs(rows: DataFrame, max_gap_ms: float) -> DataFrame:
+    The state is the open session: the indices of its first and last row, and its minutes so far.
+    Pauses count in whole milliseconds, hence the half of one on either side of the allowed range.
+    """
+    pause_ms = _gap_ms("run[state.head].start_time", "state.minutes", "run[i].start_time")
+    step = f"""
+        CASE WHEN abs({pause_ms} - {max_gap_ms} / 2) < ({max_gap_ms} + 1) / 2
+              AND run[state.head].sport = run[i].sport
+            THEN struct(state.head AS head, i AS tail, state.minutes + run[i].duration_min AS minutes)
+            ELSE struct(i AS head, i AS tail, run[i].duration_min AS minutes)
+        END"""
+    walk = running_fold("run", "struct(0 AS head, 0 AS tail, double(NULL) AS minutes)", step)
+    finished = "filter(walk, (session, i) -> session.head IS DISTINCT FROM get(walk, i + 1).head)"
+    own_rows = "transform(sequence(session.head, session.tail), i -> run[i])"
+    return F.expr(f"transform(array({walk}), walk -> transform({finished}, session -> {own_rows}))[0]")
+
+
+def _label_runs(rows: DataFrame, max_gap_ms: int) -> DataFrame:
     """Add ``_run``, which changes only on rows that are sure to open a session.
 
     A session's pause is the sum of the gaps between neighbouring pieces, and is never negative.
@@ -102,10 +96,9 @@ def _label_runs(rows: DataFrame, max_gap_ms: float) -> DataFrame:
     follow its neighbour at all counts as a steep drop. Overlapping rows keep setting new lows:
     the rows of a run fit end to end in the time it spans, so the clock bounds their number.
     """
-    previous = F.col("_previous")
-    gap = _gap_ms(previous["start_time"], previous["duration_min"], F.col("start_time"))
-    may_join = (previous["sport"] == F.col("sport")) & (F.abs(gap) <= max_gap_ms + 1)
-    steep_drop = -2 * (int(max_gap_ms) + 1)
+    gap = F.expr(_gap_ms("_previous.start_time", "_previous.duration_min", "start_time"))
+    may_join = (F.col("_previous.sport") == F.col("sport")) & (F.abs(gap) <= max_gap_ms + 1)
+    steep_drop = -2 * (max_gap_ms + 1)
     return (
         SlicedRows.of(rows, ["athlete_id"], TIMELINE_ORDER)
         .scan(_previous=previous_row("start_time", "sport", "duration_min"))

@@ -64,8 +64,7 @@ def fill_gaps(
     spread = rows.withColumn("_reach", F.coalesce(days_to_next - 1, F.lit(0))).withColumn(
         "idle_days", F.explode(F.sequence(F.lit(0), "_reach", F.lit(step_days)))
     )
-    is_given = F.col("idle_days") == 0
-    columns = {name: F.when(is_given, F.col(name)).otherwise(0) for name in zeroed}
+    columns = {name: F.expr(f"if(idle_days = 0, `{name}`, 0)") for name in zeroed}
     return spread.withColumns({period: F.date_add(period, "idle_days"), **columns}).drop("_reach")
 
 

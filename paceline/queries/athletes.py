@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.operators import club_settings, cohort, fitness, timeline, training_plan, volume, workload
+from paceline.operators import (
+    club_settings,
+    cohort,
+    fitness,
+    migration,
+    timeline,
+    training_plan,
+    volume,
+    workload,
+)
 from paceline.operators import readiness_grid as grids
 from paceline.session import work_folder
 from paceline.sources.tables import read_table, save_table
@@ -15,11 +24,21 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.daily_load(read_table(spark, data_dir, "workouts"))
 
 
+def training_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each athlete's load on the days they trained, without the rest days between."""
+    return timeline.training_days(read_table(spark, data_dir, "workouts"))
+
+
 def weekly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly minutes and load per athlete, split by sport."""
     return volume.weekly_volume(read_table(spark, data_dir, "workouts"))
 
 
+def volume_by_week_ending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly volume in weeks that end on Monday, to line up with reports labelled that way."""
+    return migration.volume_by_week_ending(read_table(spark, data_dir, "workouts"))
+
+
 def session_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training zone of each workout with a heart rate."""
     zoned = volume.session_zones(read_table(spark, data_dir, "workouts"))

@@ -21,8 +21,17 @@ from paceline.queries.common_sql import (
 
 DAILY_LOAD = statement(WORKOUTS, DAYS, "SELECT athlete_id, date, sessions, load FROM days")
 
+TRAINING_DAY_LOAD = statement(WORKOUTS, DAYS, "SELECT * EXCLUDE (minutes) FROM active_days")
+
 WEEKLY_VOLUME = statement(WORKOUTS, WEEKS, "SELECT * FROM volume")
 
+# Six days later, a workout lies in the week that starts on the Monday that ends its own.
+VOLUME_BY_WEEK_ENDING = statement(
+    "sessions AS (SELECT * REPLACE (start_time + to_hours(6 * 24) AS start_time) FROM workouts)",
+    WEEKS,
+    "SELECT * RENAME (week_start AS week_end) FROM volume",
+)
+
 SESSION_ZONES = statement(
     WORKOUTS,
     ZONED,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.operators import audit, cleaning, club_settings, dedup, stitch, thresholds
+from paceline.operators import audit, cleaning, club_settings, dedup, migration, stitch, thresholds
 from paceline.schema import THRESHOLDS
 from paceline.sources.tables import read_table
 
@@ -19,6 +19,11 @@ def dedup_sessions_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.dedup_sessions_on_grid(read_table(spark, data_dir, "stored_activities"))
 
 
+def migration_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each athlete's figures move when a club gives up the grid and bucketed percentiles."""
+    return migration.migration_impact(read_table(spark, data_dir, "stored_activities"))
+
+
 def stitch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of workouts that a watch cut into several rows, joined."""
     return stitch.stitch_sessions(read_table(spark, data_dir, "stored_activities"))

@@ -45,6 +45,21 @@ FILL_ATTRIBUTES = statement(
 
 CLEAN_ACTIVITIES = statement(RAW_STORED, CLEANING, "SELECT * FROM sessions")
 
+_TOTALS = "SELECT athlete_id, count(*) AS sessions, coalesce(sum(load), 0) AS season_load"
+_NEW_TOTALS = statement(RAW_STORED, CLEANING, f"{_TOTALS} FROM filled GROUP BY ALL")
+_OLD_TOTALS = statement(
+    f"survivors AS ({DEDUP_SESSIONS_GRID})", STITCH, f"{_TOTALS} FROM stitched GROUP BY ALL"
+)
+MIGRATION_IMPACT = f"""
+SELECT new.*, 100 * cume_dist() OVER (ORDER BY round(new.season_load, 4)) AS percentile,
+    old.sessions AS old_sessions, old.season_load AS old_season_load,
+    100 * cume_dist() OVER (ORDER BY floor(above_lowest / nullif(spread, 0) * 99)) AS old_percentile
+FROM ({_NEW_TOTALS}) new
+JOIN (
+    SELECT *, season_load - min(season_load) OVER () AS above_lowest,
+        max(season_load) OVER () - min(season_load) OVER () AS spread
+    FROM ({_OLD_TOTALS})) old USING (athlete_id)"""
+
 CONFIGURED_CLEANING = statement(
     RAW_STORED,
     """cleaning_rules AS (

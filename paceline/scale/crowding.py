@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.scale.ordered import OrderedRows, SlicedRows
+from paceline.session import checkpoint
 
 # Session setting: an account with more rows than this is spread over several tasks.
 CROWDED_ROWS_KEY = "spark.paceline.crowdedRows"
 CROWDED_ROWS = 200_000
 
-# At most this many ids are fetched. Any further account holds under a thousandth of the rows,
-# and gets the same exact result on the ordinary path.
-_MAX_CROWDED_ACCOUNTS = 1_000
+# Up to this many crowded accounts become a filter on the scan. More are found by a join.
+MAX_LISTED_ACCOUNTS = 1_000
+_SALTS = 2**16
 
 Ordering = type[OrderedRows]
 
@@ -23,14 +24,18 @@ Ordering = type[OrderedRows]
 def split_crowded(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary accounts, and those of crowded accounts if there are any.
 
-    Runs one count by ``athlete_id``.
+    Runs one count by ``athlete_id``. Rows without an athlete are in neither part.
     """
+    rows = rows.where("athlete_id IS NOT NULL")
     limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_KEY, str(CROWDED_ROWS)))
-    sizes = rows.groupBy("athlete_id").count().where(F.col("count") > limit)
-    crowded = [row.athlete_id for row in sizes.orderBy(F.desc("count")).take(_MAX_CROWDED_ACCOUNTS)]
-    if not crowded:
+    crowded = rows.groupBy("athlete_id").count().where(F.col("count") > limit).drop("count")
+    listed = [athlete_id for (athlete_id,) in crowded.take(MAX_LISTED_ACCOUNTS + 1)]
+    if not listed:
         return rows, None
-    is_crowded = F.col("athlete_id").isin(crowded)
+    if len(listed) > MAX_LISTED_ACCOUNTS:
+        crowded = checkpoint(crowded)
+        return rows.join(crowded, "athlete_id", "anti"), rows.join(crowded, "athlete_id", "semi")
+    is_crowded = F.col("athlete_id").isin(listed)
     return rows.where(~is_crowded), rows.where(is_crowded)
 
 
@@ -40,6 +45,18 @@ def along_timelines(rows: DataFrame, work: Callable[[DataFrame, Ordering], DataF
     Ordinary accounts are shuffled once, and all windows and aggregates in ``work`` reuse that
     partitioning. Crowded accounts run the same logic on slices.
     """
-    ordinary, crowded = split_crowded(rows.where(F.col("athlete_id").isNotNull()))
+    ordinary, crowded = split_crowded(rows)
     result = work(ordinary.repartition("athlete_id"), OrderedRows)
     return result if crowded is None else result.unionByName(work(crowded, SlicedRows))
+
+
+def look_up_athletes(rows: DataFrame, per_athlete: DataFrame) -> DataFrame:
+    """Left-join a table with one row per athlete, salting the rows of crowded accounts."""
+    ordinary, crowded = split_crowded(rows)
+    joined = ordinary.join(per_athlete, "athlete_id", "left")
+    if crowded is None:
+        return joined
+    key = ["athlete_id", "_salt"]
+    salted = crowded.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+    per_salt = salted.select(*key).distinct().join(per_athlete, "athlete_id")
+    return joined.unionByName(salted.join(per_salt, key, "left").drop("_salt"))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.parsing import BYTE_ORDER_MARK, csv_fields, parse_number
@@ -70,37 +69,37 @@ def _read_by_header(
     required: Sequence[str],
     multiline: bool,
 ) -> DataFrame:
-    """Read ``columns`` as text, with one declared schema for each distinct header."""
-    layouts = _files_by_header(spark, paths)
-    parts = []
-    for header, files in layouts:
-        require_columns(header, required, files[0])
-        schema = ", ".join(f"field_{place} string" for place in range(len(header)))
-        reader = spark.read.schema(schema).options(**_DIALECT, multiLine=multiline)
-        fields = reader.csv(list(paths) if len(layouts) == 1 else [_literal(f) for f in files])
-        parts.append(
-            fields.selectExpr(*(f"field_{header.index(c)} AS {c}" for c in columns if c in header))
-        )
-    declared = spark.range(1).select(*(F.lit(None).cast("string").alias(c) for c in columns))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, declared.limit(0))
-
-
-def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> list[tuple[list[str], list[str]]]:
-    """Each distinct header with its files. Only names are fetched, as in any file listing."""
+    """Read ``columns`` as text in one scan, picking them from each file by its own header."""
+    files = _headers(spark, paths)
+    layouts = files.groupBy("header").agg(F.min("file_path").alias("example")).collect()
+    for header, example in layouts:
+        require_columns(header, required, unquote(example))
+    headers = [layout.header for layout in layouts] or [list(columns)]
+    fields = [f"field_{place}" for place in range(max(map(len, headers)))]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in fields))
+    rows = reader.options(**_DIALECT, multiLine=multiline).csv(list(paths))
+    if len(headers) == 1:
+        rows = rows.withColumn("header", F.lit(headers[0]))
+    else:
+        rows = rows.select("*", "_metadata.file_path").join(files, "file_path")
+
+    def named(name: str) -> Column:
+        place = F.array_position("header", name)
+        known = {header.index(name) for header in headers if name in header}
+        choices = (F.when(place == index + 1, F.col(fields[index])) for index in sorted(known))
+        return F.coalesce(*choices, F.lit(None).cast("string")).alias(name)
+
+    return rows.select(*map(named, columns))
+
+
+def _headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each file's path and the names in its first line that is not empty."""
     line = F.regexp_replace(F.min_by("value", "position"), f"^{BYTE_ORDER_MARK}", "")
-    headers = (
+    return (
         spark.read.text(list(paths))
         .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
         .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("position"))
         .groupBy("file_path")
         .agg(line.alias("line"))
-        .groupBy("line")
-        .agg(F.collect_list("file_path").alias("files"))
-        .select(csv_fields(F.col("line")), "files")
+        .select("file_path", csv_fields(F.col("line")).alias("header"))
     )
-    return [(header, sorted(map(unquote, files))) for header, files in headers.collect()]
-
-
-def _literal(path: str) -> str:
-    """Escape what Spark would read as a wildcard."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -38,8 +38,9 @@ def unseen_files(snapshot: Snapshot, files: DataFrame) -> DataFrame:
 
 def batch_entry(rows: DataFrame) -> DataFrame:
     """The ledger entry for a batch of rows. Their order and partitioning play no part in it."""
-    digest = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
-    count, total = rows.select(F.count("*"), F.sum(digest.cast("decimal(38, 0)"))).first()
+    cells = ", ".join(f"{name}, isnull({name})" for name in rows.columns)
+    digests = f"sum(CAST(xxhash64({cells}) AS decimal(38, 0)))"
+    count, total = rows.selectExpr("count(*)", digests).first()
     fingerprint = hashlib.sha256(f"{count} rows, {total}".encode()).hexdigest()
     return rows.sparkSession.range(0, 1, numPartitions=1).select(
         F.lit(fingerprint).alias("fingerprint"),

@@ -22,7 +22,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.session import run_together, work_folder
+from paceline.session import always_split_skewed_joins, run_together, work_folder
 from paceline.sources.filesystem import Folder
 
 SCHEMA_VERSION = 1
@@ -31,6 +31,7 @@ _MAX_ATTEMPTS = 20
 _MIN_LAYERS_TO_FOLD = 3
 _MAX_LAYERS = 30
 _KEYS = "replaced_keys"
+_FOLDER_COLUMNS = {"version": "int", "part": "string"}
 
 
 @dataclass
@@ -74,7 +75,7 @@ class Snapshot:
             keys = self._scan(table.replaced, {name: table.columns[name] for name in table.key})
             same_key = [rows[name] == keys[name] for name in table.key]
             rows = rows.join(keys, [*same_key, keys["version"] > rows["version"]], "anti")
-        return rows.select(*table.columns)
+        return rows.drop(*_FOLDER_COLUMNS)
 
     def read_if_there(self, name: str) -> DataFrame | None:
         """The current rows of a table, or ``None`` if there is no such table."""
@@ -85,7 +86,7 @@ class Snapshot:
         return {part for table in self._tables.values() for part in table.parts + table.replaced}
 
     def _scan(self, parts: Sequence[str], columns: dict[str, str]) -> DataFrame:
-        types = {**columns, "version": "int", "part": "string"}
+        types = columns | _FOLDER_COLUMNS
         reader = self.spark.read.schema(", ".join(f"`{c}` {kind}" for c, kind in types.items()))
         base = self._folder.join(parts[0].partition("/")[0])
         return reader.option("basePath", base).parquet(*map(self._folder.join, parts))
@@ -111,10 +112,12 @@ class Draft(Snapshot):
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table, which is created if need be."""
         table = self._tables.get(name) or Table(dict(rows.dtypes), list(partition_by))
-        part = self._write(name, rows.select(*table.columns), table.partition_by)
+        if set(rows.columns) != set(table.columns):
+            raise ValueError(f"{name} has the columns {list(table.columns)}, not {rows.columns}")
+        part = self._write(name, rows, table.partition_by)
         table.parts.append(part)
         self._tables[name] = table
-        return self._scan([part], table.columns).select(*table.columns)
+        return self._scan([part], table.columns).drop(*_FOLDER_COLUMNS)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Put ``rows``, one per key, in place of the rows of earlier versions with their keys."""
@@ -137,7 +140,7 @@ class Draft(Snapshot):
     def save_keys(self, keys: DataFrame) -> Keys:
         """Save the distinct rows of ``keys`` for use with ``replace``."""
         part = self._write(_KEYS, keys.distinct(), ())
-        return Keys(self._scan([part], dict(keys.dtypes)).select(*keys.columns), part)
+        return Keys(self._scan([part], dict(keys.dtypes)).drop(*_FOLDER_COLUMNS), part)
 
     def scratch(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into working files that last until this change ends."""
@@ -203,6 +206,7 @@ class TableSet:
     """The versioned tables in one folder."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        always_split_skewed_joins(spark)
         self._spark = spark
         self._folder = Folder(spark, path)
         self._own_parts: set[str] = set()

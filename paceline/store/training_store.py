@@ -119,7 +119,8 @@ class TrainingStore:
         """Drop what lies more than the horizon before the latest start. Later metrics stay exact.
 
         A horizon that is too short is raised. Rows that arrive for the dropped time afterwards
-        cannot be told from copies any more, and are set aside.
+        cannot be told from copies any more, and are set aside. Expired files that earlier runs
+        wrote are not deleted here; ``tables.unused_folders`` lists them.
         """
         self._require(Depth.SESSIONS)
         horizon_us = retention.safe_horizon(horizon_days, self.settings) * DAY_US
@@ -136,6 +137,7 @@ class TrainingStore:
             record_row_counts(draft)
 
         self._change(edit)
+        self.tables.tidy()
 
     def read(self, name: str) -> DataFrame:
         """The current rows of one of the tables in ``paceline.store.layout``."""

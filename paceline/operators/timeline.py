@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.dates import utc_day
 from paceline.functions.numbers import sum_or_zero
+from paceline.session import shuffle_partitions
 
 _WINDOW_UNITS = 2**32
 
@@ -35,9 +36,7 @@ def spread_by_athlete(days: DataFrame) -> DataFrame:
     The partition count is explicit so that Spark does not merge partitions by the size of this
     narrow input, which is many times smaller than what they will produce.
     """
-    conf = days.sparkSession.conf
-    count = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return days.repartition(int(count or conf.get("spark.sql.shuffle.partitions")), "athlete_id")
+    return days.repartition(shuffle_partitions(days.sparkSession), "athlete_id")
 
 
 def with_rest_days(days: DataFrame, next_date: Column | None = None) -> DataFrame:

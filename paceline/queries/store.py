@@ -32,10 +32,9 @@ def store_raw_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TrainingStore(spark, work_folder(spark, "store"), depth=Depth.RAW)
     store.add_activities(read_table(spark, data_dir, "stored_activities"))
     store.add_exports(read_table(spark, data_dir, "export_rows"))
-    origin = F.when(F.col("row_id.feed") == layout.TYPED_FEED, "store").otherwise("export")
-    return store.read(layout.RAW).select(
-        origin.alias("origin"), F.col("row_id.line").alias("row_id"), *SESSION_COLUMNS, "submissions"
-    )
+    origin = F.when(F.col("feed") == layout.TYPED_FEED, "store").otherwise("export")
+    rows = store.raw_rows().withColumn("feed", origin)
+    return rows.withColumnsRenamed({"feed": "origin", "line": "row_id"})
 
 
 def store_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +129,7 @@ def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that a store keeps after retention."""
     store = _existing_store(spark, data_dir, Depth.SESSIONS)
     store.apply_retention(RETENTION_DAYS)
-    return store.read(layout.RAW).select(F.col("row_id.line").alias("row_id"), *SESSION_COLUMNS)
+    return store.raw_rows().select(F.col("line").alias("row_id"), *SESSION_COLUMNS)
 
 
 def fitness_after_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from paceline.queries.athletes import workouts_and_plan
-from paceline.schema import SESSION_COLUMNS
 from paceline.session import checkpoint, work_folder
 from paceline.sources.inbox import stream_inbox
 from paceline.sources.replay import deliver_files, nightly_waves, waves
 from paceline.sources.tables import read_table
-from paceline.store import layout
 from paceline.store.training_store import Depth, TrainingStore
 from paceline.streaming import ingest, metrics
 from paceline.streaming.publishing import catch_up, read_published
@@ -34,8 +32,8 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     for files in waves(read_table(spark, data_dir, "export_files"), "file_id", BATCHES):
         deliver_files(files, f"{folder}/inbox")
         catch_up(ingest.ingest_files(stream_inbox(spark, f"{folder}/inbox"), folder, store))
-    origin = ["row_id.feed AS file_id", "row_id.line AS record_no"]
-    return store.read(layout.RAW).selectExpr(*origin, *SESSION_COLUMNS)
+    rows = store.raw_rows().withColumnsRenamed({"feed": "file_id", "line": "record_no"})
+    return rows.drop("submissions")
 
 
 def stream_clean_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from paceline.scale.ordered import OrderedRows, SlicedRows
 from paceline.session import checkpoint
 
-# Session setting: an account with more rows than this is spread over several tasks.
+# Session setting: an account with more rows than this is spread over several tasks. The default
+# is about the size that Spark aims at for a whole partition.
 CROWDED_ROWS_KEY = "spark.paceline.crowdedRows"
-CROWDED_ROWS = 200_000
+CROWDED_ROWS = 400_000
 
 # Up to this many crowded accounts become a filter on the scan. More are found by a join.
 MAX_LISTED_ACCOUNTS = 1_000

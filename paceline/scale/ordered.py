@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from paceline.session import checkpoint
+from paceline.session import checkpoint, shuffle_partitions
 
 _SLICE = "_slice"
 
@@ -158,25 +158,28 @@ class SlicedRows(OrderedRows):
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
         """Cut ``rows`` into slices. The checkpoint pins the sampled borders for all readers."""
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(checkpoint(sliced), keys, order)
+        tasks = shuffle_partitions(rows.sparkSession)
+        return cls(checkpoint(sliced).repartitionById(tasks, _SLICE), keys, order)
 
     def scan(self, **scans: Scan) -> OrderedRows:
         """Add one column per scan: its value within the slice, joined with the other slices'."""
-        within_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        within_slice = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
         columns = {}
         for name, scan in scans.items():
-            outside = F.col("_outside")[name]
-            if scan.reach is Reach.ALL_ROWS:
-                columns[name] = outside
-            else:
-                columns[name] = scan.reducer.combine(scan.over(within_slice), outside)
-        joined = self.frame.join(self._from_other_slices(scans), [*self.keys, _SLICE], "left")
+            own, outside = scan.over(within_slice), F.col("_outside")[name]
+            is_whole = scan.reach is Reach.ALL_ROWS
+            columns[name] = F.coalesce(outside, own) if is_whole else scan.reducer.combine(own, outside)
+        corrections = F.broadcast(checkpoint(self._from_other_slices(scans)))
+        joined = self.frame.join(corrections, [*self.keys, _SLICE], "left")
         return replace(self, frame=joined.withColumns(columns).drop("_outside"))
 
     def _from_other_slices(self, scans: dict[str, Scan]) -> DataFrame:
-        """Per group and slice, what each scan sees beyond the slice's own rows."""
+        """What each scan sees beyond a slice's own rows, for the groups that span several slices.
+
+        Only a slice's first and last group can, so there are at most two rows per slice.
+        """
         order = F.struct(*self.order)
-        summaries = self.frame.groupBy(*self.keys, _SLICE).agg(
+        summaries = self.frame.groupBy(_SLICE, *self.keys).agg(
             *(scan.reducer.in_group(scan.value, order).alias(name) for name, scan in scans.items())
         )
         along_slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
@@ -184,4 +187,6 @@ class SlicedRows(OrderedRows):
         for name, scan in scans.items():
             reach = Reach.EARLIER_ROWS if scan.reach is Reach.ROWS_SO_FAR else scan.reach
             outside.append(Scan(F.col(name), scan.reducer, reach).over(along_slices).alias(name))
-        return summaries.select(*self.keys, _SLICE, F.struct(*outside).alias("_outside"))
+        slices = group_total(F.lit(1)).over(along_slices).alias("_slices")
+        corrections = summaries.select(*self.keys, _SLICE, F.struct(*outside).alias("_outside"), slices)
+        return corrections.where("_slices > 1").drop("_slices")

@@ -42,6 +42,12 @@ def always_split_skewed_joins(spark: SparkSession) -> None:
         spark.conf.set(_SPLIT_SKEWED_JOINS_KEY, "true")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before Spark merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -55,6 +55,7 @@ def deliver_files(files: DataFrame, folder: str) -> None:
 
     target, root = FileSystem.from_uri(uri)
     target.create_dir(root)
-    safe_name = F.left(F.replace(F.url_encode("file_name"), F.lit("*")), F.lit(_MAX_NAME_LENGTH))
-    name = F.concat_ws(ID_SEPARATOR, "file_id", safe_name)
+    # URL encoding lets through two characters that Spark's file listing gives a meaning to.
+    encoded = F.expr("replace(replace(url_encode(file_name), '*', '%2A'), '_', '%5F')")
+    name = F.concat_ws(ID_SEPARATOR, "file_id", F.substring(encoded, 1, _MAX_NAME_LENGTH))
     files.select(name, F.col("csv_text").cast("binary")).foreachPartition(write)

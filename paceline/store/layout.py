@@ -6,11 +6,12 @@ from collections.abc import Iterable, Mapping
 from functools import cached_property, partial, reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import instant_at, utc_day, week_start
 from paceline.functions.shards import shard_of
+from paceline.schema import NUMBER_COLUMNS, SESSION_COLUMNS
 from paceline.settings import Settings
 from paceline.store.tables import Draft
 
@@ -97,6 +98,14 @@ def row_id(feed: Column, line: Column) -> Column:
     return F.struct(feed.cast("long").alias("feed"), line.cast("long").alias("line")).alias("row_id")
 
 
+def no_activities(spark: SparkSession) -> DataFrame:
+    """The raw rows of a store that has not been given any."""
+    kinds = dict.fromkeys(SESSION_COLUMNS, "string") | dict.fromkeys(NUMBER_COLUMNS, "double")
+    kinds |= {"start_time": "timestamp", "submissions": "long"}
+    columns = (F.lit(None).cast(kind).alias(name) for name, kind in kinds.items())
+    return spark.range(0).select(row_id(F.col("id"), F.col("id")), *columns)
+
+
 def starts_before(cutoff_us: int) -> Column:
     """Whether a row or session starts before an instant."""
     return F.col("start_time") < instant_at(cutoff_us)

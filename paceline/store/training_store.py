@@ -143,10 +143,14 @@ class TrainingStore:
         """The current rows of one of the tables in ``paceline.store.layout``."""
         return self.tables.snapshot().read(name)
 
+    def raw_rows(self) -> DataFrame:
+        """The live raw rows, each with the ``feed`` and ``line`` in which it first arrived."""
+        return self._activities(layout.RAW).select("row_id.*", *SESSION_COLUMNS, "submissions")
+
     def sessions(self) -> DataFrame:
         """The clean sessions that are neither compacted nor expired."""
         self._require(Depth.SESSIONS)
-        return self.read(layout.SESSIONS).select(*SESSION_COLUMNS)
+        return self._activities(layout.SESSIONS).select(*SESSION_COLUMNS)
 
     def summaries(self) -> DataFrame:
         """The daily summaries of the compacted sessions; none before the first compaction."""
@@ -165,6 +169,10 @@ class TrainingStore:
         }
         return {name: results[name] for name in RESULT_KEYS}
 
+    def _activities(self, name: str) -> DataFrame:
+        saved = self.tables.snapshot()
+        return saved.read(name) if saved.has(name) else layout.no_activities(saved.spark)
+
     def _require(self, depth: Depth) -> None:
         saved = Depth(self.tables.snapshot().facts.get(layout.DEPTH, self.depth))
         if saved < depth:

@@ -12,8 +12,9 @@ from paceline.operators.results import run_summary
 from paceline.plans import nightly, rebuild, reconcile, reports
 from paceline.session import build_session
 from paceline.settings import Settings, load_settings
-from paceline.sources.csv_files import export_results, read_exports, write_csv
+from paceline.sources.csv_files import read_exports
 from paceline.sources.inbox import read_inbox, stream_inbox
+from paceline.sources.output import Output
 from paceline.store.training_store import COMPACTION_AGE_DAYS, TrainingStore
 from paceline.streaming.ingest import ingest_files
 from paceline.streaming.publishing import catch_up
@@ -72,17 +73,17 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
-    """Write the five panels of the club dashboard as CSV."""
-    exports, settings = read_exports(spark, options.activities), load_settings(options.settings)
-    rebuilt = rebuild.full_rebuild(exports, f"{options.out}/quarantine", settings)
-    export_results(spark, reports.club_dashboard(rebuilt), options.out)
+    """Write the five panels of the club dashboard as Parquet tables."""
+    exports, output = read_exports(spark, options.activities), Output(spark, options.out)
+    rebuilt = rebuild.full_rebuild(exports, output, load_settings(options.settings))
+    reports.club_dashboard(rebuilt, output)
 
 
 def _weekly_report(spark: SparkSession, options: Namespace) -> None:
     """Write each athlete's weeks against the plan as CSV."""
-    exports = read_exports(spark, options.activities)
-    plan = reports.read_training_plan(spark, options.plan, f"{options.out}/plan_quarantine")
-    reports.coach_weekly_report(exports, plan, options.out, load_settings(options.settings))
+    exports, output = read_exports(spark, options.activities), Output(spark, options.out)
+    plan = reports.read_training_plan(spark, options.plan, output)
+    reports.coach_weekly_report(exports, plan, output, load_settings(options.settings))
 
 
 def _update(spark: SparkSession, options: Namespace) -> None:
@@ -102,7 +103,7 @@ def _night(spark: SparkSession, options: Namespace) -> None:
     """Add one night's exports to a store and write every athlete's status as CSV."""
     exports, settings = read_exports(spark, options.activities), _given_settings(options)
     status = nightly.production_night(options.store, exports, options.shards, settings)
-    write_csv(status, f"{options.out}/status")
+    Output(spark, options.out).write_csv("status", status)
 
 
 def _season(spark: SparkSession, options: Namespace) -> None:
@@ -123,7 +124,7 @@ def _retain(spark: SparkSession, options: Namespace) -> None:
 
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Write a store's eight results as CSV."""
-    export_results(spark, TrainingStore(spark, options.store).results(), options.out)
+    Output(spark, options.out).export(TrainingStore(spark, options.store).results())
 
 
 def _drift(spark: SparkSession, options: Namespace) -> int:
@@ -131,7 +132,7 @@ def _drift(spark: SparkSession, options: Namespace) -> int:
     store = TrainingStore(spark, options.store)
     history = load_files(read_inbox(spark, options.inbox), store.settings)
     report = reconcile.check_drift(store, history)
-    write_csv(report.drifting_keys, f"{options.out}/drifting_keys")
+    Output(spark, options.out).write_csv("drifting_keys", report.drifting_keys)
     report.summary.show()
     return 0 if report.drifting_keys.isEmpty() else 1
 

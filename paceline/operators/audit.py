@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paceline.functions.dates import SECOND_US
 from paceline.functions.numbers import exceeds, sum_or_zero, z_score
 from paceline.operators.dedup import COPY_GROUP, collapse_copies, label_copies
-from paceline.operators.stitch import join_pieces
+from paceline.operators.stitch import as_pieces, join_pieces
 from paceline.operators.volume import weekly_load
 from paceline.scale.crowding import Ordering, along_timelines, split_crowded
 from paceline.scale.medians import exact_medians
@@ -69,7 +69,8 @@ def _trace_rows(activities: DataFrame, settings: Settings) -> DataFrame:
         survivors = collapse_copies(labelled).select(
             *COPY_GROUP, "start_time", "row_id", "duration_min", "load", "hr_mean"
         )
-        pieces = join_pieces(survivors, settings.stitch.max_gap_min, ordering).selectExpr(
+        sessions = join_pieces(as_pieces(survivors), settings.stitch.max_gap_min, ordering)
+        pieces = sessions.selectExpr(
             "athlete_id",
             "sport",
             "inline(arrays_zip(parts.copy_group, parts.row_id)) AS (copy_group, kept_row_id)",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paceline.operators.dedup import collapse_copies, label_copies
 from paceline.operators.repeats import STAMPED_BY
-from paceline.operators.stitch import join_pieces
+from paceline.operators.stitch import as_pieces, join_pieces
 from paceline.operators.thresholds import fill_thresholds
 from paceline.scale.crowding import Ordering, along_timelines
 from paceline.schema import SESSION_COLUMNS, THRESHOLDS
@@ -49,10 +49,10 @@ def clean_timelines(
 ) -> DataFrame:
     """The three steps in turn. Tolerance and defaults may be columns that differ by athlete."""
     survivors = collapse_copies(label_copies(rows, tolerance_s, ordering))
-    joined = join_pieces(survivors.drop("copy_group", "copies"), max_gap_min, ordering)
+    joined = join_pieces(as_pieces(survivors.drop("copy_group", "copies")), max_gap_min, ordering)
     traces = {
         "stamps": F.struct(*THRESHOLDS),
         "last_row_start": F.element_at("parts", -1)["last_row_start"],
     }
-    stitched = joined.withColumns(traces).drop("parts", "pieces")
+    stitched = joined.withColumns(traces).drop("parts", "pieces", "hr_pull")
     return fill_thresholds(stitched, defaults, ordering).select(*SESSION_COLUMNS, *traces)

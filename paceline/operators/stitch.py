@@ -13,36 +13,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.arrays import running_fold
-from paceline.scale.crowding import Ordering, along_timelines
-from paceline.scale.ordered import SlicedRows, previous_row, running_min, running_sum
+from paceline.scale.crowding import Ordering, along_timelines, crowded_limit
+from paceline.scale.ordered import SlicedRows, group_total, previous_row, running_min, running_sum
 from paceline.schema import SESSION_COLUMNS, TIMELINE_ORDER
 from paceline.settings import DEFAULTS, Settings
 
 _MINUTE_MS = 60_000
+# Rows without duration at one instant are merged early from this share of a crowded account on.
+_PILE_SHARE = 0.001
 
 # The columns of a session that all its pieces contribute to.
 _COMBINED = {
     "duration_min": "aggregate(parts.duration_min, 0D, (total, own) -> total + own)",
     "load": "aggregate(parts.load, 0D, (total, own) -> total + own)",
-    "hr_mean": "aggregate(parts.hr_mean, parts[0].hr_mean, (hr, own) -> nvl((hr + own) / 2, hr))",
+    "pieces": "aggregate(parts.pieces, 0L, (total, own) -> total + own)",
+    "hr_mean": """aggregate(parts, parts[0].hr_mean, (mean, part) ->
+        nvl(mean * (1 - part.hr_pull) + part.hr_mean * part.hr_pull, mean))""",
 }
 
 
 def stitch_sessions(activities: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per session, with the number of its ``pieces``."""
+
+    def work(rows: DataFrame, ordering: Ordering) -> DataFrame:
+        pieces = as_pieces(rows)
+        if ordering is SlicedRows:
+            pieces = _merge_simultaneous(pieces)
+        return join_pieces(pieces, settings.stitch.max_gap_min, ordering)
+
     columns = ["row_id", *SESSION_COLUMNS]
-    stitched = along_timelines(
-        activities.select(*columns),
-        lambda rows, ordering: join_pieces(rows, settings.stitch.max_gap_min, ordering),
-    )
-    return stitched.select(*columns, "pieces")
+    return along_timelines(activities.select(*columns), work).select(*columns, "pieces")
+
+
+def as_pieces(rows: DataFrame) -> DataFrame:
+    """Mark each row as one piece, which pulls a session's heart rate halfway towards its own."""
+    return rows.selectExpr("*", "1L AS pieces", "0.5D AS hr_pull")
 
 
 def join_pieces(rows: DataFrame, max_gap_min: float, ordering: Ordering) -> DataFrame:
-    """One row per session, adding ``pieces`` and ``parts``, the array of its rows in time order.
+    """From rows ``as_pieces``, one row per session, adding ``parts``, its rows in time order.
 
-    Duration and load are sums, and null if any piece's is. Each joining piece pulls a known heart
-    rate halfway towards its own. All other columns come from the first piece.
+    Duration and load are sums, and null if any piece's is. A heart rate changes only where both
+    the session and the piece have one. All other columns come from the first piece.
     """
     max_gap_ms = round(max_gap_min * _MINUTE_MS)
     others = [name for name in rows.columns if name not in ("athlete_id", *TIMELINE_ORDER)]
@@ -55,7 +67,6 @@ def join_pieces(rows: DataFrame, max_gap_min: float, ordering: Ordering) -> Data
     sessions = runs.select("athlete_id", F.explode(_sessions_of_run(max_gap_ms)).alias("parts"))
     return sessions.selectExpr(
         "*",
-        "bigint(size(parts)) AS pieces",
         *(f"parts[0].{name} AS {name}" for name in columns if name not in _COMBINED),
         *(
             f"if(size(parts) = 1, parts[0].{name}, {combined}) AS {name}"
@@ -79,13 +90,14 @@ def _sessions_of_run(max_gap_ms: int) -> Column:
     step = f"""
         CASE WHEN abs({pause_ms} - {max_gap_ms} / 2) < ({max_gap_ms} + 1) / 2
               AND run[state.head].sport = run[i].sport
-            THEN struct(state.head AS head, i AS tail, state.minutes + run[i].duration_min AS minutes)
-            ELSE struct(i AS head, i AS tail, run[i].duration_min AS minutes)
+        THEN struct(state.head AS head, i AS tail, state.minutes + run[i].duration_min AS minutes)
+        ELSE struct(i AS head, i AS tail, run[i].duration_min AS minutes)
         END"""
     walk = running_fold("run", "struct(0 AS head, 0 AS tail, double(NULL) AS minutes)", step)
     finished = "filter(walk, (session, i) -> session.head IS DISTINCT FROM get(walk, i + 1).head)"
     own_rows = "transform(sequence(session.head, session.tail), i -> run[i])"
-    return F.expr(f"transform(array({walk}), walk -> transform({finished}, session -> {own_rows}))[0]")
+    sessions = f"transform({finished}, session -> {own_rows})"
+    return F.expr(f"transform(array({walk}), walk -> {sessions})[0]")
 
 
 def _label_runs(rows: DataFrame, max_gap_ms: int) -> DataFrame:
@@ -106,3 +118,40 @@ def _label_runs(rows: DataFrame, max_gap_ms: int) -> DataFrame:
         .scan(_run=running_min(F.col("_level")))
         .rows
     )
+
+
+def _merge_simultaneous(pieces: DataFrame) -> DataFrame:
+    """Merge the rows that directly follow rows without duration at the same instant.
+
+    Such rows take no time, so the clock does not bound their number. But each is sure to join the
+    session before it, so a whole series acts like one piece with their combined pull.
+    """
+    instant = ["athlete_id", "start_time", "sport"]
+    is_pile = F.col("count") > crowded_limit(pieces.sparkSession) * _PILE_SHARE
+    piles = pieces.where("duration_min = 0").groupBy(*instant).count().where(is_pile)
+    if piles.isEmpty():
+        return pieces
+    is_led = F.expr("_previous.duration_min <=> 0")
+    series = (
+        SlicedRows.of(pieces.join(piles, instant, "semi"), instant, ["row_id"])
+        .scan(_previous=previous_row("duration_min"))
+        .scan(_series=running_sum(F.when(is_led, 0).otherwise(1)))
+        .rows.withColumn("_is_led", is_led)
+    )
+    group, has_pulse = [*instant, "_series", "_is_led"], F.col("hr_mean").isNotNull().cast("int")
+    weighed = SlicedRows.of(series, group, ["row_id"]).scan(
+        _so_far=running_sum(has_pulse), _all=group_total(has_pulse)
+    )
+    pull = has_pulse * F.pow(0.5, F.col("_all") - F.col("_so_far") + 1)
+    combined = {
+        "duration_min": F.max_by("duration_min", "row_id"),
+        "load": F.when(F.count("load") == F.count("*"), F.sum("load")),
+        "pieces": F.count("*"),
+        "hr_mean": F.try_divide(F.sum(pull * F.col("hr_mean")), F.sum(pull)),
+        "hr_pull": F.sum(pull),
+    }
+    others = [name for name in pieces.columns if name not in instant]
+    merged = weighed.rows.groupBy(*group).agg(
+        *(combined.get(name, F.min_by(name, "row_id")).alias(name) for name in others)
+    )
+    return pieces.join(piles, instant, "anti").unionByName(merged.select(*pieces.columns))

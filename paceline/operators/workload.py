@@ -12,6 +12,7 @@ from paceline.operators.timeline import (
     by_athlete,
     daily_load,
     fill_gaps,
+    spread_by_athlete,
     trailing_days,
     training_days,
 )
@@ -109,7 +110,8 @@ def late_flag_revisions(workouts: DataFrame, settings: Settings = DEFAULTS) -> D
         sum_or_zero("load").alias("load"),
         sum_or_zero(F.when(~is_late, F.col("load"))).alias("prompt_load"),
     )
-    final = with_workload(fill_gaps(days, "date", 1, ["load", "prompt_load"]), rule)
+    timeline = fill_gaps(spread_by_athlete(days), "date", 1, ["load", "prompt_load"])
+    final = with_workload(timeline, rule)
     joined = final.withColumnsRenamed({"acwr": "final_acwr", "flag": "final_flag"}).withColumns(
         {
             "prompt_acute": F.sum("prompt_load").over(trailing_days(rule.acute_days)),
@@ -138,7 +140,14 @@ def late_flag_revisions(workouts: DataFrame, settings: Settings = DEFAULTS) -> D
 def _late_load(late: DataFrame, rule: WorkloadRule) -> DataFrame:
     """For each date that missed a workout, the late load that had arrived and what had not."""
     ages = F.sequence(F.lit(0), F.lit(max(rule.acute_days, rule.chronic_days) - 1))
-    spread = late.withColumn("age", F.explode(ages)).withColumn("date", F.date_add("date", "age"))
+    deliveries = late.groupBy("athlete_id", "date", "known_from").agg(
+        F.count("*").alias("sessions"), F.sum("load").alias("load")
+    )
+    spread = (
+        spread_by_athlete(deliveries)
+        .withColumn("age", F.explode(ages))
+        .withColumn("date", F.date_add("date", "age"))
+    )
     has_arrived = F.col("known_from") <= F.col("date")
 
     def arrived_within(days: int) -> Column:
@@ -147,7 +156,7 @@ def _late_load(late: DataFrame, rule: WorkloadRule) -> DataFrame:
     dates = spread.groupBy("athlete_id", "date").agg(
         arrived_within(rule.acute_days).alias("late_acute"),
         arrived_within(rule.chronic_days).alias("late_chronic"),
-        F.count_if(~has_arrived).alias("missing_sessions"),
+        F.sum(F.when(~has_arrived, F.col("sessions"))).alias("missing_sessions"),
     )
     return dates.where(F.col("missing_sessions") > 0)
 

@@ -15,8 +15,8 @@ from paceline.operators import (
     workload,
 )
 from paceline.operators import readiness_grid as grids
-from paceline.session import work_folder
-from paceline.sources.tables import read_table, save_table
+from paceline.sources.output import Output
+from paceline.sources.tables import read_table
 
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def time_in_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def configured_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly zone minutes by each club's own zones, with a saved report of unusable ones."""
     workouts, athletes, clubs = _with_club_settings(spark, data_dir)
-    save_table(club_settings.unusable_zone_settings(clubs), work_folder(spark, "unusable-zones"))
+    unusable = club_settings.unusable_zone_settings(clubs)
+    Output.fresh(spark, "zones").write_table("unusable_settings", unusable)
     return club_settings.configured_zones(workouts, athletes, clubs)
 
 
@@ -95,7 +96,7 @@ def readiness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def readiness_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the grid of athletes by the club's latest dates, and return its cells."""
     grid = grids.readiness_grid(read_table(spark, data_dir, "workouts"))
-    return grids.grid_cells(save_table(grid, work_folder(spark, "readiness-grid")))
+    return grids.grid_cells(Output.fresh(spark, "readiness").write_table("grid", grid))
 
 
 def overreach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from paceline.operators import deliveries, export_files, loading
 from paceline.plans.reports import read_training_plan
 from paceline.session import work_folder
-from paceline.sources.csv_files import write_csv
 from paceline.sources.inbox import read_inbox
+from paceline.sources.output import Output
 from paceline.sources.replay import deliver_files
-from paceline.sources.tables import read_table, save_table
+from paceline.sources.tables import read_table
 from paceline.store.ledger import review_files
 from paceline.store.tables import TableSet
 
@@ -25,7 +25,7 @@ def load_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the export rows that cannot be placed on a timeline, with the reason."""
     rejected = loading.rejected_rows(read_table(spark, data_dir, "export_rows"))
-    saved = save_table(rejected, work_folder(spark, "quarantine"))
+    saved = Output.fresh(spark, "exports").write_table("quarantine", rejected)
     return saved.select("row_id", "received_at", "athlete_id", "source", "start_time", "reason")
 
 
@@ -34,7 +34,8 @@ def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "exports")
     deliver_files(read_table(spark, data_dir, "export_files"), f"{folder}/inbox")
     files = read_inbox(spark, f"{folder}/inbox")
-    save_table(export_files.invalid_files(files).hint("rebalance"), f"{folder}/invalid_files")
+    invalid = export_files.invalid_files(files).hint("rebalance")
+    Output(spark, folder).write_table("invalid_files", invalid)
     return export_files.file_records(files)
 
 
@@ -55,9 +56,9 @@ def export_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_training_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the coaches' plan from CSV into one planned load per athlete and week."""
-    folder = work_folder(spark, "plan")
-    write_csv(read_table(spark, data_dir, "training_plans"), f"{folder}/files")
-    return read_training_plan(spark, f"{folder}/files", f"{folder}/quarantine", multiline=True)
+    output = Output.fresh(spark, "plan")
+    files = output.write_csv("plan", read_table(spark, data_dir, "training_plans"))
+    return read_training_plan(spark, files, output, multiline=True)
 
 
 def home_zone_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,9 @@ from paceline.plans import nightly, reconcile
 from paceline.schema import SESSION_COLUMNS
 from paceline.session import work_folder
 from paceline.sources.inbox import read_inbox
+from paceline.sources.output import Output
 from paceline.sources.replay import deliver_files, nightly_waves, waves
-from paceline.sources.tables import read_table, save_table
+from paceline.sources.tables import read_table
 from paceline.store import layout
 from paceline.store.training_store import DEFAULT_SHARDS, Depth, TrainingStore
 
@@ -45,7 +46,7 @@ def store_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any drift between an updated store and a full rebuild, with a saved list of drifting keys."""
     report = reconcile.check_drift(_updated_store(spark, data_dir), _whole_history(spark, data_dir))
-    save_table(report.drifting_keys, work_folder(spark, "drifting-keys"))
+    Output.fresh(spark, "drift").write_table("drifting_keys", report.drifting_keys)
     return report.summary
 
 

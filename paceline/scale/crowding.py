@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.scale.ordered import OrderedRows, SlicedRows
@@ -22,13 +22,18 @@ _SALTS = 2**16
 Ordering = type[OrderedRows]
 
 
+def crowded_limit(spark: SparkSession) -> int:
+    """The most rows that an ordinary account has."""
+    return int(spark.conf.get(CROWDED_ROWS_KEY, str(CROWDED_ROWS)))
+
+
 def split_crowded(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary accounts, and those of crowded accounts if there are any.
 
     Runs one count by ``athlete_id``. Rows without an athlete are in neither part.
     """
     rows = rows.where("athlete_id IS NOT NULL")
-    limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_KEY, str(CROWDED_ROWS)))
+    limit = crowded_limit(rows.sparkSession)
     crowded = rows.groupBy("athlete_id").count().where(F.col("count") > limit).drop("count")
     listed = [athlete_id for (athlete_id,) in crowded.take(MAX_LISTED_ACCOUNTS + 1)]
     if not listed:

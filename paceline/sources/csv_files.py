@@ -1,9 +1,8 @@
-"""Bulk CSV in and out. Large files are split over tasks; types are never inferred."""
+"""Reads bulk CSV. Large files are split over tasks; types are never inferred."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +10,9 @@ from pyspark.sql import functions as F
 
 from paceline.functions.parsing import BYTE_ORDER_MARK, csv_fields, parse_number
 from paceline.schema import EXPORT_COLUMNS, PLAN_COLUMNS, REQUIRED_COLUMNS, require_columns
-from paceline.session import run_together
-from paceline.sources.filesystem import Folder
 
 # RFC 4180 with a header: inner quotes are doubled, and white space is part of the field.
-_DIALECT = {
+CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -43,25 +40,6 @@ def read_plan_lines(spark: SparkSession, *paths: str, multiline: bool = False) -
     return lines.withColumn("planned_load", parse_number(F.col("planned_load")))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as CSV files with headers, in place of any earlier output."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
-
-
-def export_results(spark: SparkSession, results: Mapping[str, DataFrame], path: str) -> None:
-    """Write each result as CSV to a folder of its name.
-
-    An empty result gets no folder, unless an earlier run left one whose rows would mislead.
-    """
-    folder = Folder(spark, path)
-
-    def export(name: str) -> None:
-        if folder.exists(name) or not results[name].isEmpty():
-            write_csv(results[name], folder.join(name))
-
-    run_together(spark, [partial(export, name) for name in results])
-
-
 def _read_by_header(
     spark: SparkSession,
     paths: Sequence[str],
@@ -77,7 +55,7 @@ def _read_by_header(
     headers = [layout.header for layout in layouts] or [list(columns)]
     fields = [f"field_{place}" for place in range(max(map(len, headers)))]
     reader = spark.read.schema(", ".join(f"{name} string" for name in fields))
-    rows = reader.options(**_DIALECT, multiLine=multiline).csv(list(paths))
+    rows = reader.options(**CSV_DIALECT, multiLine=multiline).csv(list(paths))
     if len(headers) == 1:
         rows = rows.withColumn("header", F.lit(headers[0]))
     else:

@@ -8,11 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, be it one file or a folder of them."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write ``rows`` in place of any earlier output, and return them as read back from there."""
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -19,8 +19,9 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paceline.session import always_split_skewed_joins, run_together, work_folder
 from paceline.sources.filesystem import Folder
@@ -224,6 +225,10 @@ class TableSet:
                 draft.fold_layers()
                 if draft.commit():
                     return
+            except (PySparkException, Py4JJavaError):
+                # The run that got in first may have tidied away files that this one was reading.
+                if self.snapshot().version < draft.version:
+                    raise
             finally:
                 self._own_parts.update(draft.written)
                 draft.clear_scratch()

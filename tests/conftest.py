@@ -14,12 +14,11 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session whose time zone is far from UTC, so that any dependence on it shows."""
-    # Tests are over before the JVM's optimising compiler pays off.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "3g")
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.session.timeZone": "Pacific/Auckland",

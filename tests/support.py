@@ -128,6 +128,10 @@ def column(frame: DataFrame, name: str, *order: str) -> list[Any]:
     return [row[name] for row in records(frame, *order)]
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:

@@ -88,7 +88,7 @@ def test_pauses_add_up_within_a_session(spark):
 def test_long_runs_of_pieces_and_copies_are_stitched_exactly(spark, conf):
     steps = {"endless": (1.0, 1.0), "pairs": (5.0, 1.0), "copies": (0.0, 2.0), "empty": (0.0, 0.0)}
     rows = numbered(
-        activity(name, at(minutes=n * apart), duration_min=minutes, hr_mean=100.0 + n % 7 or None)
+        activity(name, at(minutes=n * apart), duration_min=minutes, hr_mean=n % 7 * 30.0 or None)
         for name, (apart, minutes) in steps.items()
         for n in range(2_000)
     )

@@ -9,8 +9,9 @@ import pytest
 
 from paceline.operators.export_files import file_records, invalid_files
 from paceline.schema import EXPORT_COLUMNS, REQUIRED_COLUMNS, MissingColumnsError
-from paceline.sources.csv_files import export_results, read_exports, write_csv
+from paceline.sources.csv_files import read_exports
 from paceline.sources.inbox import read_inbox
+from paceline.sources.output import Output
 from paceline.sources.replay import deliver_files, waves
 from paceline.store import layout
 from paceline.store.ledger import review_files
@@ -86,8 +87,8 @@ def test_waves_hold_every_row_once_and_in_order(spark):
 def test_bulk_csv_comes_back_as_it_was_written(spark, tmp_path):
     rows = exports(spark, [export(athlete_id=text) for text in (*AWKWARD_FIELDS, "two\nlines", None)])
 
-    write_csv(rows, str(tmp_path / "exports"))
-    read = read_exports(spark, str(tmp_path / "exports"), multiline=True)
+    files = Output(spark, str(tmp_path)).write_csv("exports", rows)
+    read = read_exports(spark, files, multiline=True)
     assert_same_rows(read, rows.select("row_id", *EXPORT_COLUMNS))
 
 
@@ -103,8 +104,17 @@ def test_bulk_csv_checks_the_header_of_every_file(spark, tmp_path):
 
 
 def test_an_empty_result_writes_nothing_but_leaves_no_stale_rows(spark, tmp_path):
-    export_results(spark, {"first": spark.range(3), "second": spark.range(0)}, str(tmp_path))
-    assert [path.name for path in tmp_path.iterdir()] == ["first"]
+    Output(spark, str(tmp_path)).export({"first": spark.range(3), "second": spark.range(0)})
+    assert [path.name for path in tmp_path.glob("[a-z]*")] == ["first"]
 
-    export_results(spark, {"first": spark.range(0)}, str(tmp_path))
+    Output(spark, str(tmp_path)).export({"first": spark.range(0)})
     assert spark.read.csv(str(tmp_path / "first"), header=True).isEmpty()
+
+
+def test_a_folder_that_is_no_earlier_result_is_never_written_over(spark, tmp_path):
+    (tmp_path / "activities").mkdir()
+    (tmp_path / "activities" / "export.csv").write_text(HEADER)
+
+    with pytest.raises(FileExistsError):
+        Output(spark, str(tmp_path)).write_csv("activities", spark.range(1))
+    assert (tmp_path / "activities" / "export.csv").exists()

@@ -6,6 +6,7 @@ from paceline.cli import main
 from paceline.operators.results import RESULT_KEYS
 from paceline.plans.rebuild import full_rebuild, sharded_rebuild
 from paceline.schema import REQUIRED_COLUMNS, MissingColumnsError
+from paceline.sources.output import Output
 from tests.support import as_export, assert_same_rows, column, exports, records, tangled_history
 
 EXPORT = f"""{",".join(REQUIRED_COLUMNS)}
@@ -32,7 +33,7 @@ def test_the_report_writes_every_result_that_has_rows(spark, inbox, tmp_path, ca
     settings.write_text('{"athlete_defaults": {"ftp": 199}}')
 
     assert run("report", activities=inbox, out=out, settings=settings) == 0
-    assert {path.name for path in out.iterdir()} == {*RESULT_KEYS, "quarantine"} - {"zones"}
+    assert {path.name for path in out.glob("[a-z]*")} == {*RESULT_KEYS, "quarantine"} - {"zones"}
     assert column(spark.read.csv(str(out / "activities"), header=True), "ftp") == ["199.0"] * 2
     assert column(spark.read.parquet(str(out / "quarantine")), "reason") == ["bad_time"]
     assert "peak_athlete_id" in capsys.readouterr().out
@@ -60,8 +61,8 @@ def test_drift_is_reported_until_the_store_has_seen_the_whole_inbox(inbox, tmp_p
 
 def test_shards_add_up_to_the_whole_club(spark, tmp_path):
     rows = exports(spark, map(as_export, tangled_history(seed=4, athletes=6, rows_each=60)))
-    whole = full_rebuild(rows, str(tmp_path / "quarantine")).results()
-    sharded = sharded_rebuild(rows, 3, str(tmp_path / "quarantine"))
+    whole = full_rebuild(rows, Output(spark, str(tmp_path))).results()
+    sharded = sharded_rebuild(rows, 3, Output(spark, str(tmp_path)))
 
     curves = [records(sharded.shard_results(shard)["pmc"]) for shard in range(3)]
     assert sum(map(bool, curves)) > 1

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from paceline.queries import athletes, cleaning, club, loading
 from paceline.scale import ordered
 from paceline.scale.components import connected_components
+from paceline.scale.crowding import MAX_LISTED_ACCOUNTS, look_up_athletes, split_crowded
 from paceline.scale.medians import exact_medians
 from paceline.scale.ranking import with_standing
-from tests.support import CROWDED, assert_same_rows, column, configured, records
+from tests.support import CROWDED, assert_same_rows, column, configured, plan_of, records
 
 
 @pytest.fixture
@@ -21,10 +22,6 @@ def many_slices(spark):
         yield
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.usefixtures("many_slices")
 def test_scans_on_slices_equal_plain_windows(spark):
     rows = spark.range(500).selectExpr(
@@ -59,6 +56,16 @@ def test_standings_count_ties_of_any_size(spark):
         assert row["at_or_below"] == sum(load <= row["load"] for load in loads)
 
 
+@pytest.mark.usefixtures("many_slices")
+@pytest.mark.parametrize("crowded_accounts", [2, MAX_LISTED_ACCOUNTS + 1])
+def test_crowded_accounts_are_split_off_and_still_find_their_roster_row(spark, crowded_accounts):
+    rows = spark.range(crowded_accounts * 4 + 3).selectExpr("id", "string(id DIV 4) AS athlete_id")
+    roster = spark.range(1, 2_000).selectExpr("string(id) AS athlete_id", "id % 7 AS club_id")
+
+    assert [part.count() for part in split_crowded(rows)] == [3, crowded_accounts * 4]
+    assert_same_rows(look_up_athletes(rows, roster), rows.join(roster, "athlete_id", "left"))
+
+
 def test_medians_are_exact_with_and_without_a_bracket(spark):
     draw = random.Random(0)
     groups = {f"{size} values": [draw.expovariate(1) for _ in range(size)] for size in (1, 2, 10_000, 40_001)}

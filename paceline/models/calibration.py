@@ -22,7 +22,9 @@ def calibrate_source_load(activities: DataFrame, settings: Settings = DEFAULTS)
         return F.min_by("load", F.when(counts, F.struct(*copy_preference(), "row_id")))
 
     def pair_up(rows: DataFrame, ordering: Ordering) -> DataFrame:
-        groups = label_copies(rows, settings.dedup.overlap_tolerance_s, ordering).groupBy(*COPY_GROUP)
+        groups = label_copies(
+            rows, settings.dedup.overlap_tolerance_s, ordering
+        ).groupBy(*COPY_GROUP)
         return groups.agg(first_load_of(watch).alias("x"), first_load_of(preferred).alias("y"))
 
     def varies(name: str) -> Column:

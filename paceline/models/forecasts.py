@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import week_start
@@ -42,7 +42,8 @@ def forecast_weekly_load(
     def plan_kept_over(weeks: int) -> Column:
         past = along.rowsBetween(-weeks, -1)
         done = F.sum(F.when(planned.isNotNull(), load)).over(past)
-        return planned * _clipped(F.coalesce(F.try_divide(done, F.sum(planned).over(past)), F.lit(1)))
+        share_done = F.try_divide(done, F.sum(planned).over(past))
+        return planned * _clipped(F.coalesce(share_done, F.lit(1)))
 
     history = {f"mean_of_{weeks}": mean_of_last(weeks) for weeks in (1, 2, 4, 12, 26)}
     history["four_weeks_ago"] = F.lag(load, 4).over(along)
@@ -72,14 +73,16 @@ def forecast_weekly_load(
     cases = checkpoint(weeks.where(F.col("week_no") > MIN_HISTORY_WEEKS))
     scored = fit_and_apply(
         LinearRegression(
-            labelCol="actual_load", weightCol="weight", solver="normal", regParam=1e-3, fitIntercept=False
+            labelCol="actual_load", weightCol="weight", solver="normal", regParam=1e-3
         ),
         cases.where(F.col("weeks_ago") > TEST_WEEKS),
         cases.where(F.col("weeks_ago").between(1, TEST_WEEKS)),
         prediction=F.col("previous_load"),
     )
     forecast = F.greatest(F.nanvl("prediction", "previous_load"), F.lit(0.0))
-    return scored.select(*ATHLETE_WEEK, "actual_load", "previous_load", forecast.alias("predicted_load"))
+    return scored.select(
+        *ATHLETE_WEEK, "actual_load", "previous_load", forecast.alias("predicted_load")
+    )
 
 
 def predict_overreach(sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -100,7 +103,7 @@ def predict_overreach(sessions: DataFrame, settings: Settings = DEFAULTS) -> Dat
         **{f"share_of_last_{days}": share_of_last(days) for days in (1, 2, 4, 7, 14, 21, 24)},
         "acwr_squared": _clipped(F.col("acwr")) ** 2,
         "unevenness": _clipped(unevenness),
-        "flag_rate": F.avg(F.col("flag").cast("int")).over(along.rowsBetween(Window.unboundedPreceding, 0)),
+        "flag_rate": F.avg(F.col("flag").cast("int")).over(along),
     }
     days = with_workload(daily_load(sessions), rule).withColumns(
         {

@@ -79,7 +79,9 @@ def suggest_sport(exports: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         "has_swim_pace": F.col("css_pace_s_per_100m").isNotNull(),
     }
     loaded = load_activities(labelled, settings, keep=("row_id", "stated_sport"))
-    cases = checkpoint(loaded.select("row_id", "start_time", "stated_sport", feature_vector(features)))
+    cases = checkpoint(
+        loaded.select("row_id", "start_time", "stated_sport", feature_vector(features))
+    )
     subset = (
         F.when(F.col("stated_sport").isNull(), "unknown")
         .when(in_test_period(cases), "test")

@@ -29,7 +29,9 @@ def fit_fitness_span(sessions: DataFrame, spans: Sequence[int] = FITNESS_SPANS)
 
     def candidate(span: int) -> Column:
         curve = F.col(_curve(span))
-        correlation = F.try_divide(curve["with_power"], F.sqrt(curve["variance"] * F.col("variance")))
+        correlation = F.try_divide(
+            curve["with_power"], F.sqrt(curve["variance"] * F.col("variance"))
+        )
         slope = F.try_divide(curve["with_power"], curve["variance"])
         fit = F.struct(
             -F.round(correlation, COMPARE_DECIMALS),
@@ -83,8 +85,9 @@ def fit_fitness_fatigue(
         F.log(F.try_divide(down, up) * F.col("impulse_ratio")),
         1 / F.col("fatigue_days") - 1 / F.col("fitness_days"),
     )
+    baseline = F.col("mean") - up * F.col("fitness.mean") + down * F.col("fatigue.mean")
     fit = F.struct(
-        (F.col("mean") - up * F.col("fitness.mean") + down * F.col("fatigue.mean")).alias("baseline"),
+        baseline.alias("baseline"),
         up,
         down,
         "fitness_days",
@@ -111,7 +114,8 @@ def _gains() -> Column:
     determinant = F.when(are_distinct, spreads - shared**2)
 
     def beside(curve: Column, other: Column) -> Column:
-        return (curve["with_power"] * other["variance"] - other["with_power"] * shared) / determinant
+        own_part = curve["with_power"] * other["variance"] - other["with_power"] * shared
+        return own_part / determinant
 
     def alone(curve: Column) -> Column:
         return F.when(curve["is_usable"], F.try_divide(curve["with_power"], curve["variance"]))
@@ -123,7 +127,9 @@ def _gains() -> Column:
         (zero, -alone(fatigue)),
         (zero, zero),
     ]
-    return F.array(*(F.struct(a.alias("fitness_gain"), b.alias("fatigue_gain")) for a, b in options))
+    return F.array(
+        *(F.struct(a.alias("fitness_gain"), b.alias("fatigue_gain")) for a, b in options)
+    )
 
 
 def _moments(sessions: DataFrame, spans: Sequence[int], *extra: Column) -> DataFrame:

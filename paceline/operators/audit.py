@@ -100,7 +100,9 @@ def overlapping_sessions(workouts: DataFrame) -> DataFrame:
     seconds = F.round(F.least(F.col("duration_min") * 60, F.lit(_LONGEST_SECONDS))).cast("long")
     start = F.unix_micros("start_time")
     timed = workouts.where(F.col("duration_min") > 0).select(
-        "athlete_id", "workout_id", "start_time", "sport", (start + seconds * SECOND_US).alias("end")
+        "athlete_id", "workout_id", "start_time", "sport", (
+            start + seconds * SECOND_US
+        ).alias("end")
     )
 
     def work(rows: DataFrame, ordering: Ordering) -> DataFrame:
@@ -124,7 +126,9 @@ def odd_sessions(workouts: DataFrame) -> DataFrame:
     ``usual`` is the exact median, and ``spread`` the exact median distance from it.
     """
     rates = workouts.where((F.col("duration_min") > 0) & (F.col("load") > 0)).select(
-        "workout_id", "athlete_id", "sport", F.try_divide("load", "duration_min").alias("load_per_min")
+        "workout_id", "athlete_id", "sport", F.try_divide("load", "duration_min").alias(
+            "load_per_min"
+        )
     )
     ordinary, crowded = split_crowded(rates)
     normed = _with_norms(ordinary)

@@ -28,7 +28,8 @@ def leaderboard(
     latest = latest_fitness(training_days(sessions), settings.pmc)
     columns = ["athlete_id", "last_date", "ctl", "atl", "tsb"]
     entries = latest.select(F.struct(_fittest_first(), *columns).alias("entry"))
-    board = entries.orderBy("entry").limit(size).agg(F.sort_array(F.collect_list("entry")).alias("all"))
+    best = entries.orderBy("entry").limit(size)
+    board = best.agg(F.sort_array(F.collect_list("entry")).alias("all"))
     return board.select(F.posexplode("all").alias("position", "entry")).select(
         (F.col("position") + 1).cast("long").alias("place"), *(f"entry.{name}" for name in columns)
     )

@@ -16,7 +16,9 @@ OUTLIER_Z = 1.5
 RAMP_DAYS = 14
 
 
-def with_trend(days: DataFrame, window_days: int = TREND_DAYS, *, unbroken: bool = False) -> DataFrame:
+def with_trend(
+    days: DataFrame, window_days: int = TREND_DAYS, *, unbroken: bool = False
+) -> DataFrame:
     """Add ``load_trend``: the mean daily load of the trailing calendar days.
 
     Rest days count as 0, and days before the first row do not count. If the timeline is

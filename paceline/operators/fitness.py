@@ -71,7 +71,9 @@ def with_curves(days: DataFrame, spans: Mapping[str, Column | int]) -> DataFrame
     )
     zipped = f"arrays_zip(days, {states}, slice(days.date, 2, size(days)))"
     rows = histories.selectExpr("athlete_id", f"inline({zipped}) AS (day, state, next_date)")
-    return rows.selectExpr("athlete_id", "day.*", *(f"state.{name}" for name in levels), "next_date")
+    return rows.selectExpr(
+        "athlete_id", "day.*", *(f"state.{name}" for name in levels), "next_date"
+    )
 
 
 def with_fitness(days: DataFrame, spans: FitnessSpans) -> DataFrame:
@@ -88,7 +90,8 @@ def with_fitness(days: DataFrame, spans: FitnessSpans) -> DataFrame:
         level = F.when(idle_days > 0, faded(F.col(f"eve_{curve}"), span, 1))
         levels[curve] = level.otherwise(F.col(curve))
     levels["tsb"] = F.col("eve_ctl") - F.col("eve_atl")
-    return timeline.withColumns(eves).withColumns(levels).drop("next_date", *eves, *CARRIED.values())
+    spent = ["next_date", *eves, *CARRIED.values()]
+    return timeline.withColumns(eves).withColumns(levels).drop(*spent)
 
 
 def fitness_curves(sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -107,7 +110,9 @@ def latest_fitness(days: DataFrame, spans: FitnessSpans, *extra: Column) -> Data
     curves = curve_spans(spans)
     age = F.datediff("last_date", "date")
     on_the_eve = [
-        F.sum(F.when(age > 0, faded(impulse(days, curve, span), span, age - 1))).alias(CARRIED[curve])
+        F.sum(F.when(age > 0, faded(impulse(days, curve, span), span, age - 1))).alias(
+            CARRIED[curve]
+        )
         for curve, span in curves.items()
     ]
     state = (

@@ -19,7 +19,9 @@ DISTINCT_SKETCH_BITS = 14
 
 def approx_percentiles(sessions: DataFrame) -> DataFrame:
     """Season-load percentiles to within a point, read off a fixed number of sketched quantiles."""
-    totals = season_loads(sessions).withColumn("level", F.round("season_load", SEASON_LOAD_DECIMALS))
+    totals = season_loads(sessions).withColumn(
+        "level", F.round("season_load", SEASON_LOAD_DECIMALS)
+    )
     shares = [step / PERCENTILE_STEPS for step in range(1, PERCENTILE_STEPS + 1)]
     ladder = totals.select(F.percentile_approx("level", shares, QUANTILE_ACCURACY)).scalar()
     steps_reached = F.size(F.filter("ladder", lambda step: step <= F.col("level")))

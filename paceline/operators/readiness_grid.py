@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import utc_day
-from paceline.operators.fitness import readiness_scores
+from paceline.operators.fitness import READINESS_DAYS, fitness_curves, with_readiness
 from paceline.settings import DEFAULTS, Settings
 
 GRID_DAYS = 21
@@ -21,13 +21,13 @@ def readiness_grid(
 
     Athletes run down and dates across, so the grid's width does not grow with the club.
     """
-    cells = [
-        F.max(F.when(F.col("date") == date, F.col("readiness"))).alias(date.isoformat())
-        for date in _latest_dates(sessions, days)
-    ]
-    if not cells:
+    dates = _latest_dates(sessions, days)
+    if not dates:
         return sessions.select("athlete_id")
-    return readiness_scores(sessions, settings).groupBy("athlete_id").agg(*cells)
+    # Older days bear on no cell. Each athlete's first, which has no form, stays to keep their row.
+    matters = (F.col("date") > F.date_sub(F.lit(dates[0]), READINESS_DAYS)) | F.col("tsb").isNull()
+    scores = with_readiness(fitness_curves(sessions, settings).where(matters))
+    return scores.groupBy("athlete_id").pivot("date", dates).max("readiness")
 
 
 def grid_cells(grid: DataFrame) -> DataFrame:
@@ -49,6 +49,8 @@ def _latest_dates(sessions: DataFrame, days: int) -> list[datetime.date]:
         utc_day(F.min("start_time")).alias("first_date"),
         utc_day(F.max("start_time")).alias("last_date"),
     )
-    own_latest = F.sequence(F.greatest("first_date", F.date_sub("last_date", days - 1)), "last_date")
+    own_latest = F.sequence(
+        F.greatest("first_date", F.date_sub("last_date", days - 1)), "last_date"
+    )
     dates = spans.select(F.explode(own_latest).alias("date")).distinct()
     return sorted(row.date for row in dates.orderBy(F.desc("date")).take(days))

@@ -36,11 +36,15 @@ def daily_metrics(days: DataFrame, settings: Settings) -> DataFrame:
 
 
 def weekly_metrics(tallies: DataFrame, settings: Settings) -> DataFrame:
-    """Every per-week figure. ``has_zones`` marks the weeks from the first heart rate to the last."""
+    """Every per-week figure. ``has_zones`` holds from the first heart rate to the last."""
     athlete = Window.partitionBy("athlete_id")
     measured = F.when(F.col("hr_sessions") > 0, F.col("week_start"))
-    within = F.col("week_start").between(F.min(measured).over(athlete), F.max(measured).over(athlete))
-    return weekly_totals(tallies, settings).withColumn("has_zones", F.coalesce(within, F.lit(False)))
+    within = F.col("week_start").between(
+        F.min(measured).over(athlete), F.max(measured).over(athlete)
+    )
+    return weekly_totals(tallies, settings).withColumn(
+        "has_zones", F.coalesce(within, F.lit(False))
+    )
 
 
 def athlete_results(
@@ -61,14 +65,20 @@ def run_summary(results: Results) -> DataFrame:
     """One row for the coach: how much was processed, the peak fitness, and the flags raised."""
     peak = F.struct(-F.round("ctl", FITNESS_DECIMALS), "athlete_id", "date", "ctl")
     figures = {
-        "activities": [F.count("*").alias("rows"), F.count_distinct("athlete_id").alias("athletes")],
+        "activities": [
+            F.count("*").alias("rows"),
+            F.count_distinct("athlete_id").alias("athletes"),
+        ],
         "volume": [F.count("*").alias("rows"), F.avg("load_total").alias("mean_load")],
         "pmc": [F.min(peak).alias("peak")],
         "acwr": [F.count_if("flag").alias("flags")],
     }
     one_row = results["activities"].sparkSession.range(1)
     totals = one_row.select(
-        *(results[name].select(F.struct(*parts)).scalar().alias(name) for name, parts in figures.items())
+        *(
+            results[name].select(F.struct(*parts)).scalar().alias(name)
+            for name, parts in figures.items()
+        )
     )
     return totals.selectExpr(
         "activities.rows AS activities",

@@ -24,7 +24,9 @@ def fill_attributes(activities: DataFrame, settings: Settings = DEFAULTS) -> Dat
     Rows before the first stamp take that stamp, and athletes without any take the defaults.
     """
     return along_timelines(
-        activities, lambda rows, ordering: fill_thresholds(rows, settings.athlete_defaults, ordering)
+        activities, lambda rows, ordering: fill_thresholds(
+            rows, settings.athlete_defaults, ordering
+        )
     )
 
 

@@ -54,13 +54,17 @@ def against_plan(weeks: DataFrame, plan: DataFrame) -> DataFrame:
     return planned.withColumn("pct_of_plan", percent("actual_load", "planned_load"))
 
 
-def plan_vs_actual(sessions: DataFrame, plan: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def plan_vs_actual(
+    sessions: DataFrame, plan: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each week in which an athlete trained, against the plan for it."""
     weeks = weekly_load(sessions, settings).withColumnRenamed("load", "actual_load")
     return against_plan(weeks, plan)
 
 
-def plan_adherence(sessions: DataFrame, plan: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def plan_adherence(
+    sessions: DataFrame, plan: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How each athlete followed the plan so far, including planned weeks they skipped."""
     due = plan.where(
         (F.col("week_start") == week_start("week_start", settings.week_anchor))
@@ -82,7 +86,9 @@ def plan_adherence(sessions: DataFrame, plan: DataFrame, settings: Settings = DE
     )
 
 
-def planned_workouts(workouts: DataFrame, plan: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def planned_workouts(
+    workouts: DataFrame, plan: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The load at each start time that falls in a week with a positive plan, with that plan."""
     starts = workouts.groupBy("athlete_id", session_week(settings), "start_time")
     targets = plan.where(F.col("planned_load") > 0).select(*PLAN_COLUMNS)

@@ -73,8 +73,8 @@ FROM workouts GROUP BY 1, 2, 3"""
 
 SEASON_OVER_SEASON = statement(
     f"""weeks AS (
-        SELECT athlete_id, isoyear({START_DAY})::INT AS iso_year, week({START_DAY})::INT AS iso_week,
-            coalesce(sum(load), 0) AS load
+        SELECT athlete_id, isoyear({START_DAY})::INT AS iso_year,
+            week({START_DAY})::INT AS iso_week, coalesce(sum(load), 0) AS load
         FROM workouts GROUP BY ALL
     )""",
     """SELECT athlete_id, own.iso_year, own.iso_week, own.load,
@@ -236,14 +236,16 @@ PLAN_ADHERENCE = statement(
 
 FITNESS_PROJECTION = statement(
     PLAN,
-    f"""actual AS (SELECT athlete_id, {START_DAY} AS date, sum(load) AS load FROM workouts GROUP BY ALL),
+    f"""actual AS (
+        SELECT athlete_id, {START_DAY} AS date, sum(load) AS load FROM workouts GROUP BY ALL
+    ),
     days AS (
         SELECT athlete_id, date, coalesce(if(date > {_LAST_DAY}, planned_load / 7, load), 0) AS load
         FROM (
             SELECT *, {monday("date")} AS week_start
             FROM (
-                SELECT athlete_id,
-                    unnest(generate_series(min(date), {_LAST_DAY} + 28, INTERVAL 1 DAY))::DATE AS date
+                SELECT athlete_id, unnest(
+                    generate_series(min(date), {_LAST_DAY} + 28, INTERVAL 1 DAY))::DATE AS date
                 FROM actual GROUP BY athlete_id))
         LEFT JOIN actual USING (athlete_id, date) LEFT JOIN plan USING (athlete_id, week_start)
     )""",
@@ -273,5 +275,6 @@ SAFE_LOAD_SCHEDULE = statement(
             SELECT *, greatest(0, 0.6 * list_sum(loads) - 1.6 * list_sum(loads[1:6])) AS room
             FROM schedule WHERE ahead < 14)
     )""",
-    f"SELECT athlete_id, {_LAST_DAY} + ahead AS date, allowance, acwr FROM schedule WHERE ahead > 0",
+    f"""SELECT athlete_id, {_LAST_DAY} + ahead AS date, allowance, acwr
+    FROM schedule WHERE ahead > 0""",
 )

@@ -115,5 +115,6 @@ LINKED_ACCOUNTS = statement(
     """SELECT athlete_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size,
         coalesce(partners, 0) AS direct_links
     FROM (SELECT athlete_id, min(reached) AS group_id FROM reach GROUP BY ALL)
-    LEFT JOIN (SELECT athlete_id, count(*) AS partners FROM links GROUP BY ALL) USING (athlete_id)""",
+    LEFT JOIN (SELECT athlete_id, count(*) AS partners FROM links GROUP BY ALL)
+        USING (athlete_id)""",
 )

@@ -80,7 +80,8 @@ LOADED_EXPORTS = f"lines AS (FROM export_rows), {LOADING}"
 
 _FIELDS = """list_transform(
     regexp_extract_all(',' || line, ',("(?:[^"]|"")*"?|[^,]*)', 1),
-    lambda f: nullif(if(f LIKE '"%', replace(regexp_extract(f, '^"((?:[^"]|"")*)', 1), '""', '"'), f), ''))"""
+    lambda f: nullif(
+        if(f LIKE '"%', replace(regexp_extract(f, '^"((?:[^"]|"")*)', 1), '""', '"'), f), ''))"""
 
 # From export_files to each file's `headers` and the `records` of the valid ones.
 FILE_RECORDS = f"""
@@ -245,7 +246,8 @@ days AS MATERIALIZED (
         coalesce(load, 0) AS load, coalesce(minutes, 0) AS minutes,
         row_number() OVER (PARTITION BY athlete_id ORDER BY date) AS day_no
     FROM (
-        SELECT athlete_id, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+        SELECT athlete_id,
+            unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
         FROM active_days GROUP BY athlete_id)
     LEFT JOIN active_days USING (athlete_id, date)
 )"""
@@ -335,7 +337,8 @@ zoned AS (
     FROM sessions
 )"""
 ZONE_MINUTES = ", ".join(
-    f"coalesce(sum(duration_min) FILTER (zone_no = {zone}), 0) AS z{zone}_min" for zone in range(1, 6)
+    f"coalesce(sum(duration_min) FILTER (zone_no = {zone}), 0) AS z{zone}_min"
+    for zone in range(1, 6)
 )
 
 _SPORT_TOTALS = ", ".join(
@@ -393,6 +396,7 @@ FORM = """
 form AS (
     SELECT athlete_id, coalesce(sum(load) FILTER (age_us < 7 * 86400e6), 0) AS last7,
         coalesce(sum(load) FILTER (age_us >= 7 * 86400e6), 0) AS prior7, last7 - prior7 AS delta
-    FROM (SELECT *, max(epoch_us(start_time)) OVER () - epoch_us(start_time) AS age_us FROM sessions)
+    FROM (
+        SELECT *, max(epoch_us(start_time)) OVER () - epoch_us(start_time) AS age_us FROM sessions)
     WHERE age_us < 14 * 86400e6 GROUP BY athlete_id
 )"""

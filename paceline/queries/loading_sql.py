@@ -83,12 +83,13 @@ INGEST_WATERMARKS = statement(
 )
 
 _SHARDS = ", ".join(
-    f"list_reduce(digits, lambda rest, digit: (rest * 16 + digit) % {count}, 0)::INT AS shard_{count}"
+    f"list_reduce(digits, lambda rest, hex: (rest * 16 + hex) % {count}, 0)::INT AS shard_{count}"
     for count in (4, 7, 32)
 )
 SHARD_ASSIGNMENT = f"""
 SELECT athlete_id, {_SHARDS}, row_count
 FROM (
     SELECT athlete_id, count(*) AS row_count,
-        list_transform(string_split(md5(athlete_id), ''), lambda digit: ('0x' || digit)::INT) AS digits
+        list_transform(string_split(md5(athlete_id), ''), lambda hex: ('0x' || hex)::INT)
+            AS digits
     FROM export_rows WHERE athlete_id <> '' GROUP BY athlete_id)"""

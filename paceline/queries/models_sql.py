@@ -1,11 +1,17 @@
-"""The results of ``paceline.queries.models`` that have a closed form, stated in DuckDB SQL."""
+"""The results of ``paceline.queries.models``, stated in DuckDB SQL.
+
+For a learned model, only the cases that it must answer can be stated.
+"""
 
 from paceline.queries.common_sql import (
     DAYS,
     DEDUP,
+    LOADED_EXPORTS,
     RAW_STORED,
     START_DAY,
     USUAL_CLEANING_RULES,
+    WEEKS,
+    WORKLOAD,
     WORKOUTS,
     curve,
     statement,
@@ -49,3 +55,46 @@ FIT_FITNESS_SPAN = statement(
     """SELECT * FROM fits QUALIFY row_number() OVER (
         PARTITION BY athlete_id ORDER BY round(correlation, 9) DESC, span_days) = 1""",
 )
+
+MISSING_LOAD_CASES = f"""
+SELECT workout_id, if(load IS NULL, 'missing', 'test') AS subset, load
+FROM (SELECT *, max({START_DAY}) OVER () - {START_DAY} AS age FROM workouts)
+WHERE duration_min > 0 AND (load IS NULL OR load > 0 AND age < 90)"""
+
+SPORT_LABEL_CASES = statement(
+    LOADED_EXPORTS,
+    f"""aged AS (SELECT row_id, max({START_DAY}) OVER () - {START_DAY} AS age FROM loaded),
+    stated AS (
+        SELECT row_id, lower(sport) AS sport
+        FROM export_rows WHERE lower(sport) IN ('run', 'ride', 'swim', 'other')
+    )""",
+    """SELECT row_id, if(sport IS NULL, 'unknown', 'test') AS subset, sport
+    FROM aged LEFT JOIN stated USING (row_id) WHERE sport IS NULL OR age < 90""",
+)
+
+WEEKLY_FORECAST_CASES = statement(
+    WORKOUTS,
+    WEEKS,
+    """SELECT athlete_id, week_start, load_total AS actual_load,
+        lag(load_total) OVER weeks AS previous_load
+    FROM volume WINDOW weeks AS (PARTITION BY athlete_id ORDER BY week_start)
+    QUALIFY row_number() OVER weeks > 4
+        AND max(week_start) OVER () - week_start BETWEEN 7 AND 84""",
+)
+
+OVERREACH_CASES = statement(
+    WORKOUTS,
+    DAYS,
+    WORKLOAD,
+    """SELECT athlete_id, date, bool_or(flag) OVER (
+        PARTITION BY athlete_id ORDER BY date ROWS BETWEEN 1 FOLLOWING AND 7 FOLLOWING)
+        AS flagged_soon
+    FROM workload
+    QUALIFY NOT flag AND round(chronic, 9) >= 10 AND date > max(date) OVER () - 90
+        AND date + 7 <= max(date) OVER (PARTITION BY athlete_id)""",
+)
+
+SPORT_MIXES = """
+SELECT athlete_id, avg((sport = 'run')::INT) AS run_share, avg((sport = 'ride')::INT) AS ride_share,
+    avg((sport = 'swim')::INT) AS swim_share, 1 - run_share - ride_share - swim_share AS other_share
+FROM workouts GROUP BY athlete_id HAVING count(*) >= 20"""

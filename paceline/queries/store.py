@@ -107,7 +107,9 @@ def production_season(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current metrics of a store after a season of updates with periodic compaction."""
     store = TrainingStore(spark, work_folder(spark, "store"))
-    nightly.run_season(store, nightly_waves(read_table(spark, data_dir, "export_rows"), SEASON_RUNS))
+    nightly.run_season(
+        store, nightly_waves(read_table(spark, data_dir, "export_rows"), SEASON_RUNS)
+    )
     return nightly.current_season(store)
 
 
@@ -172,4 +174,6 @@ def _whole_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _summaries(store: TrainingStore) -> DataFrame:
     amounts = ["duration_min", "load", "hr_mean", *zone_columns(store.settings.zones)]
-    return store.summaries().select("athlete_id", "sport", "date", "sessions", *amounts, "ftp", "lthr")
+    return store.summaries().select(
+        "athlete_id", "sport", "date", "sessions", *amounts, "ftp", "lthr"
+    )

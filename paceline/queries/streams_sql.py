@@ -46,7 +46,8 @@ STREAM_FITNESS_STATE = statement(
     CURVES,
     """SELECT athlete_id, min(date) OVER athlete AS first_date, date AS last_date,
         (sum(curves.sessions) OVER athlete)::BIGINT AS sessions, ctl, atl, tsb
-    FROM curves WINDOW athlete AS (PARTITION BY athlete_id) QUALIFY date = max(date) OVER athlete""",
+    FROM curves WINDOW athlete AS (PARTITION BY athlete_id)
+    QUALIFY date = max(date) OVER athlete""",
 )
 
 STREAM_OVERREACH_ALERTS = statement(

@@ -167,8 +167,10 @@ class SlicedRows(OrderedRows):
         columns = {}
         for name, scan in scans.items():
             own, outside = scan.over(within_slice), F.col("_outside")[name]
-            is_whole = scan.reach is Reach.ALL_ROWS
-            columns[name] = F.coalesce(outside, own) if is_whole else scan.reducer.combine(own, outside)
+            if scan.reach is Reach.ALL_ROWS:
+                columns[name] = F.coalesce(outside, own)
+            else:
+                columns[name] = scan.reducer.combine(own, outside)
         corrections = F.broadcast(checkpoint(self._from_other_slices(scans)))
         joined = self.frame.join(corrections, [*self.keys, _SLICE], "left")
         return replace(self, frame=joined.withColumns(columns).drop("_outside"))
@@ -188,5 +190,7 @@ class SlicedRows(OrderedRows):
             reach = Reach.EARLIER_ROWS if scan.reach is Reach.ROWS_SO_FAR else scan.reach
             outside.append(Scan(F.col(name), scan.reducer, reach).over(along_slices).alias(name))
         slices = group_total(F.lit(1)).over(along_slices).alias("_slices")
-        corrections = summaries.select(*self.keys, _SLICE, F.struct(*outside).alias("_outside"), slices)
+        corrections = summaries.select(
+            *self.keys, _SLICE, F.struct(*outside).alias("_outside"), slices
+        )
         return corrections.where("_slices > 1").drop("_slices")

@@ -9,7 +9,7 @@ from paceline.operators.volume import daily_summaries, tally_sums
 from paceline.session import run_together
 from paceline.settings import Settings
 from paceline.store import layout
-from paceline.store.layout import laid_out, starts_before
+from paceline.store.layout import Athletes, starts_before
 from paceline.store.refresh import compacted, record_row_counts
 from paceline.store.seams import seams_of
 from paceline.store.tables import Draft
@@ -37,7 +37,7 @@ def compact(draft: Draft, cutoff_us: int, settings: Settings) -> None:
             lambda: draft.append(layout.ARCHIVE, raw.where(is_old), ["shard"]),
             lambda: draft.overwrite(layout.RAW, raw.where(~is_old), ["shard"]),
             lambda: draft.overwrite(layout.SESSIONS, sessions.where(~is_old)),
-            lambda: draft.overwrite(layout.SUMMARIES, *laid_out(draft, layout.SUMMARIES, summaries)),
+            lambda: Athletes(draft).replace(layout.SUMMARIES, summaries),
             lambda: draft.overwrite(layout.COMPACTED_SEAMS, seams),
         ],
     )

@@ -59,15 +59,29 @@ LAST_FEED = 2**63 - 1
 
 
 class Athletes:
-    """Some athletes whose rows a change reads and replaces."""
+    """The athletes whose rows a change reads and replaces: here, all of them."""
 
-    def __init__(self, draft: Draft, rows: DataFrame) -> None:
+    def __init__(self, draft: Draft) -> None:
         self._draft = draft
+
+    def read(self, name: str) -> DataFrame | None:
+        """Their rows in a table; ``None`` if there is no such table."""
+        return self._draft.read(name).drop("shard") if self._draft.has(name) else None
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` all their rows in a table, and return them as saved."""
+        return self._draft.overwrite(name, *laid_out(self._draft, name, rows)).drop("shard")
+
+
+class SomeAthletes(Athletes):
+    """The athletes that occur in some rows. Only their shards are read, and their rows written."""
+
+    def __init__(self, draft: Draft, rows: DataFrame) -> None:
+        super().__init__(draft)
         self._keys = draft.save_keys(rows.select("athlete_id"))
         self.ids = self._keys.frame
 
     def read(self, name: str) -> DataFrame | None:
-        """Their rows in a table, from their shards only; ``None`` if there is no such table."""
         if not self._draft.has(name):
             return None
         rows = self._draft.read(name)
@@ -76,7 +90,6 @@ class Athletes:
         return rows.join(self.ids, "athlete_id", "semi")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` all their rows in a table, and return them as saved."""
         sharded, partition_by = laid_out(self._draft, name, rows)
         return self._draft.replace(name, sharded, self._keys, partition_by).drop("shard")
 
@@ -95,7 +108,7 @@ def laid_out(draft: Draft, name: str, rows: DataFrame) -> tuple[DataFrame, list[
 
 def row_id(feed: Column, line: Column) -> Column:
     """The ``row_id`` of a saved raw row: its feed, and its line in that feed."""
-    return F.struct(feed.cast("long").alias("feed"), line.cast("long").alias("line")).alias("row_id")
+    return F.struct(feed, line).cast("struct<feed: long, line: long>").alias("row_id")
 
 
 def no_activities(spark: SparkSession) -> DataFrame:

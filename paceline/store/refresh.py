@@ -18,7 +18,7 @@ from paceline.operators.volume import daily_summaries, tally
 from paceline.session import run_together
 from paceline.settings import Settings
 from paceline.store import layout
-from paceline.store.layout import Athletes, starts_before, still_kept, union_of
+from paceline.store.layout import Athletes, SomeAthletes, starts_before, still_kept, union_of
 from paceline.store.seams import clean_from_seams, not_used_up, reaching_back, seams_of
 from paceline.store.tables import Draft, Snapshot
 
@@ -42,7 +42,7 @@ def refresh_sessions(draft: Draft, touched: Athletes, settings: Settings) -> Dat
         return touched.replace(layout.SESSIONS, sessions)
 
     compacted_seams = touched.read(layout.COMPACTED_SEAMS)
-    reopened = Athletes(draft, reaching_back(raw, compacted_seams, cutoff, settings))
+    reopened = SomeAthletes(draft, reaching_back(raw, compacted_seams, cutoff, settings))
     rows = not_used_up(union_of([raw, reopened.read(layout.ARCHIVE)]), expired_seams)
     seams = union_of([compacted_seams.join(reopened.ids, "athlete_id", "anti"), expired_seams])
     earliest = cutoff if expired_before is None else expired_before
@@ -64,7 +64,9 @@ def compacted(summaries: DataFrame) -> DataFrame:
     return summaries.withColumn("source", F.lit("compacted"))
 
 
-def refresh_metrics(draft: Draft, touched: Athletes, sessions: DataFrame, settings: Settings) -> None:
+def refresh_metrics(
+    draft: Draft, touched: Athletes, sessions: DataFrame, settings: Settings
+) -> None:
     """Replace the touched athletes' daily and weekly metrics, then the club-wide ones.
 
     They come from the live ``sessions`` and whatever compaction and retention left of older ones.

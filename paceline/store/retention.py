@@ -16,7 +16,7 @@ from paceline.operators.volume import daily_summaries, tally, tally_sums
 from paceline.session import run_together
 from paceline.settings import Settings
 from paceline.store import layout
-from paceline.store.layout import laid_out, starts_before, union_of
+from paceline.store.layout import Athletes, starts_before, union_of
 from paceline.store.refresh import SEASON_TOTALS, compacted
 from paceline.store.seams import clean_from_seams, not_used_up, seams_of, stand_in_copies
 from paceline.store.tables import Draft
@@ -60,10 +60,8 @@ def expire(draft: Draft, cutoff_us: int, settings: Settings) -> None:
         kept[layout.ARCHIVE] = draft.read(layout.ARCHIVE).where(~is_expired)
         kept[layout.SUMMARIES] = compacted(daily_summaries(old, settings))
         kept[layout.COMPACTED_SEAMS] = seams_of(old, settings)
-    run_together(
-        draft.spark,
-        [partial(draft.overwrite, name, *laid_out(draft, name, rows)) for name, rows in kept.items()],
-    )
+    replace = Athletes(draft).replace
+    run_together(draft.spark, [partial(replace, name, rows) for name, rows in kept.items()])
     draft.facts[layout.EXPIRED_BEFORE] = cutoff_us
 
 
@@ -79,12 +77,16 @@ def _carried_days(tallies: DataFrame, cutoff_us: int, settings: Settings) -> Dat
     is_folded = F.col("date") <= edge
     carried = [*CARRIED.values(), *SEASON_TOTALS]
     amounts = ["duration_min", "load", *zone_columns(settings.zones)]
-    days = tallies.withColumns({name: F.lit(0.0) for name in carried if name not in tallies.columns})
+    days = tallies.withColumns(
+        {name: F.lit(0.0) for name in carried if name not in tallies.columns}
+    )
     days = days.fillna(0.0, [*carried, *amounts])
 
     left_over = {name: F.col(name) + F.col(amount) for name, amount in SEASON_TOTALS.items()}
     for curve, span in curve_spans(settings.pmc).items():
-        left_over[CARRIED[curve]] = faded(impulse(days, curve, span), span, F.datediff(edge, "date"))
+        left_over[CARRIED[curve]] = faded(
+            impulse(days, curve, span), span, F.datediff(edge, "date")
+        )
     folded = days.select(
         "athlete_id",
         F.when(~is_folded, F.col("sport")).alias("sport"),

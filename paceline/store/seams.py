@@ -23,7 +23,9 @@ _SEED_SPORT = "<seed>"
 _SUMMARISED_THRESHOLDS = ("ftp", "lthr")
 
 
-def seams_of(sessions: DataFrame, settings: Settings, earlier: DataFrame | None = None) -> DataFrame:
+def seams_of(
+    sessions: DataFrame, settings: Settings, earlier: DataFrame | None = None
+) -> DataFrame:
     """The seams behind some traced sessions, taking in the ``earlier`` seams if given."""
     minutes = F.greatest("duration_min", F.lit(0.0)) + settings.stitch.max_gap_min
     last_piece = F.unix_micros("start_time") + minutes * MINUTE_US + SECOND_US
@@ -42,7 +44,9 @@ def seams_of(sessions: DataFrame, settings: Settings, earlier: DataFrame | None
     return union_of([own, earlier]).groupBy(*_SEAM_KEY).agg(*latest)
 
 
-def reaching_back(raw: DataFrame, seams: DataFrame, cutoff_us: int, settings: Settings) -> DataFrame:
+def reaching_back(
+    raw: DataFrame, seams: DataFrame, cutoff_us: int, settings: Settings
+) -> DataFrame:
     """The athletes whose live raw rows could bear on their sessions before the cutoff.
 
     That takes a row that starts before or just after the cutoff, or within reach of an old
@@ -63,7 +67,9 @@ def reaching_back(raw: DataFrame, seams: DataFrame, cutoff_us: int, settings: Se
     return live.join(old, "athlete_id", "left").where(reaches).select("athlete_id")
 
 
-def stand_in_copies(raw: DataFrame, sessions: DataFrame, cutoff_us: int, settings: Settings) -> DataFrame:
+def stand_in_copies(
+    raw: DataFrame, sessions: DataFrame, cutoff_us: int, settings: Settings
+) -> DataFrame:
     """Raw rows that take the place of copies which lie before the cutoff while their session stays.
 
     Such copies may have lent the session a threshold. The stand-in is one more copy of it, which

@@ -150,13 +150,17 @@ class Draft(Snapshot):
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def fold_layers(self) -> None:
-        """Write afresh the tables that upserts have made slow to read."""
+        """Write afresh the tables that their layers have made slow to read."""
 
         def is_due(table: Table) -> bool:
-            if len(table.replaced) < _MIN_LAYERS_TO_FOLD or table.parts[-1] not in self.written:
+            if table.parts[-1] not in self.written:
+                return False
+            if len(table.parts) > _MAX_LAYERS:
+                return True
+            if len(table.replaced) < _MIN_LAYERS_TO_FOLD:
                 return False
             base, *layers = map(self._folder.size, table.parts)
-            return sum(layers) >= base or len(layers) >= _MAX_LAYERS
+            return sum(layers) >= base
 
         def fold(name: str) -> None:
             self.overwrite(name, self.read(name), self._tables[name].partition_by)

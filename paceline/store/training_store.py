@@ -20,7 +20,7 @@ from paceline.schema import EXPORT_COLUMNS, SESSION_COLUMNS
 from paceline.session import run_together
 from paceline.settings import DEFAULTS, Settings
 from paceline.store import compaction, layout, ledger, retention
-from paceline.store.layout import Athletes, laid_out, row_id
+from paceline.store.layout import Athletes, SomeAthletes, row_id
 from paceline.store.raw import merge_raw, record_watermark
 from paceline.store.refresh import (
     compacted,
@@ -132,8 +132,7 @@ class TrainingStore:
                 return
             retention.expire(draft, watermark - horizon_us, self.settings)
             if self.depth >= Depth.METRICS:
-                cut = Athletes(draft, draft.read(layout.CARRIED_DAYS))
-                refresh_metrics(draft, cut, cut.read(layout.SESSIONS), self.settings)
+                refresh_metrics(draft, Athletes(draft), draft.read(layout.SESSIONS), self.settings)
             record_row_counts(draft)
 
         self._change(edit)
@@ -164,7 +163,9 @@ class TrainingStore:
         saved = self.tables.snapshot()
         tables = map(saved.read, (layout.SESSIONS, layout.DAILY, layout.WEEKLY))
         results = athlete_results(*tables, self.settings) | {
-            "cohort_z": score_against_cohort(saved_training_days(saved), saved.read(layout.COHORTS)),
+            "cohort_z": score_against_cohort(
+                saved_training_days(saved), saved.read(layout.COHORTS)
+            ),
             "ramp": saved.read(layout.RAMP),
         }
         return {name: results[name] for name in RESULT_KEYS}
@@ -197,7 +198,7 @@ class TrainingStore:
         if self._shards not in (None, current):
             draft.facts[layout.SHARDS] = self._shards
             for name in filter(draft.has, layout.SHARDED_TABLES):
-                draft.overwrite(name, *laid_out(draft, name, draft.read(name)))
+                Athletes(draft).replace(name, draft.read(name))
 
     def _apply_once(self, rows: DataFrame, absorb: Callable[[Draft], None]) -> None:
         entry = ledger.batch_entry(rows)
@@ -227,12 +228,12 @@ class TrainingStore:
         )
 
     def _derive(self, draft: Draft, changed: DataFrame) -> None:
-        """Refresh what follows from the ``changed`` raw rows, or from all if the store deepens."""
-        if draft.facts[layout.DEPTH] < self.depth:
-            draft.facts[layout.DEPTH], changed = self.depth, draft.read(layout.RAW)
+        """Refresh what follows from the ``changed`` raw rows, or from all on a first derivation."""
+        is_first = draft.facts[layout.DEPTH] < self.depth or not draft.has(layout.SESSIONS)
+        draft.facts[layout.DEPTH] = self.depth
         last_steps = [lambda: record_row_counts(draft)]
         if self.depth >= Depth.SESSIONS:
-            touched = Athletes(draft, changed)
+            touched = Athletes(draft) if is_first else SomeAthletes(draft, changed)
             sessions = refresh_sessions(draft, touched, self.settings)
             self._on_step(layout.SESSIONS)
             if self.depth >= Depth.METRICS:

@@ -14,7 +14,7 @@ from paceline.streaming.publishing import each_batch
 
 
 def ingest_files(files: DataFrame, path: str, store: TrainingStore) -> DataStreamWriter:
-    """Land every activity of a stream of inbox files in ``store``, saving progress under ``path``."""
+    """Land a stream of inbox files in ``store``, saving progress under ``path``."""
 
     def apply(batch: DataFrame, _: int) -> None:
         store.tables.tidy()

@@ -31,16 +31,22 @@ def season_totals(exports: DataFrame, path: str) -> DataStreamWriter:
         F.count("*").alias("row_count"),
         F.max("received_at").alias("last_received_at"),
     )
-    return publishing(totals, path, lambda draft, rows: draft.upsert(PUBLISHED, rows, ["athlete_id"]))
+    return publishing(
+        totals, path, lambda draft, rows: draft.upsert(PUBLISHED, rows, ["athlete_id"])
+    )
 
 
-def weekly_volume(workouts: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataStreamWriter:
+def weekly_volume(
+    workouts: DataFrame, path: str, settings: Settings = DEFAULTS
+) -> DataStreamWriter:
     """Sessions, minutes, load and zone time per athlete, week and sport."""
     weeks, key = weekly_sport_totals(workouts, settings), [*ATHLETE_WEEK, "sport"]
     return publishing(weeks, path, lambda draft, rows: draft.upsert(PUBLISHED, rows, key))
 
 
-def fitness_state(workouts: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataStreamWriter:
+def fitness_state(
+    workouts: DataFrame, path: str, settings: Settings = DEFAULTS
+) -> DataStreamWriter:
     """Each athlete's fitness, fatigue and form on their latest day, from one row of state.
 
     The curves are linear in the loads, so a late workout is added with the weight that its own
@@ -58,7 +64,9 @@ def fitness_state(workouts: DataFrame, path: str, settings: Settings = DEFAULTS)
     return publishing(workouts, path, edit)
 
 
-def overreach_alerts(workouts: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataStreamWriter:
+def overreach_alerts(
+    workouts: DataFrame, path: str, settings: Settings = DEFAULTS
+) -> DataStreamWriter:
     """The flagged athlete-days. Alerts that late workouts disprove are withdrawn."""
 
     def edit(draft: Draft, changed_days: DataFrame) -> None:
@@ -80,7 +88,9 @@ def recent_form(workouts: DataFrame, path: str) -> DataStreamWriter:
         earlier = draft.read_if_there("in_window")
         candidates = union_of([earlier, batch.select("athlete_id", "start_time", "load")])
         in_window = candidates.where(club.starts_within(2 * club.FORM_DAYS, now_us))
-        draft.overwrite(PUBLISHED, club.recent_form(draft.overwrite("in_window", in_window), now_us))
+        draft.overwrite(
+            PUBLISHED, club.recent_form(draft.overwrite("in_window", in_window), now_us)
+        )
         draft.facts["now_us"] = now_us
 
     return publishing(workouts, path, edit)
@@ -92,7 +102,9 @@ def plan_progress(
     """Each planned week's progress against a fixed ``plan``, and when the plan was met."""
 
     def edit(draft: Draft, batch: DataFrame) -> None:
-        new = draft.append("planned_workouts", training_plan.planned_workouts(batch, plan, settings))
+        new = draft.append(
+            "planned_workouts", training_plan.planned_workouts(batch, plan, settings)
+        )
         changed_weeks = new.select(*ATHLETE_WEEK).distinct()
         affected = draft.read("planned_workouts").join(changed_weeks, ATHLETE_WEEK, "semi")
         draft.upsert(PUBLISHED, training_plan.plan_progress(affected), ATHLETE_WEEK)

@@ -19,7 +19,9 @@ PUBLISHED = "published"
 _LAST_BATCH = "last_batch"
 
 
-def each_batch(stream: DataFrame, path: str, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, path: str, apply: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     """A writer that calls ``apply`` with each batch's new or changed rows and its number.
 
     Progress is saved under ``path``. The caller picks the trigger and starts it.
@@ -28,7 +30,9 @@ def each_batch(stream: DataFrame, path: str, apply: Callable[[DataFrame, int], N
     return writer.option("checkpointLocation", f"{path}/progress")
 
 
-def publishing(stream: DataFrame, path: str, edit: Callable[[Draft, DataFrame], None]) -> DataStreamWriter:
+def publishing(
+    stream: DataFrame, path: str, edit: Callable[[Draft, DataFrame], None]
+) -> DataStreamWriter:
     """A writer that lets ``edit`` work each batch into the tables under ``path``, once."""
     tables = TableSet(stream.sparkSession, path)
 

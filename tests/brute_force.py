@@ -51,7 +51,9 @@ def stitch(rows: Iterable[Record]) -> list[Record]:
 def fill(rows: Iterable[Record]) -> list[Record]:
     filled = []
     for timeline in _timelines(rows):
-        known = {name: _first_known(timeline, name, usual) for name, usual in USUAL_THRESHOLDS.items()}
+        known = {
+            name: _first_known(timeline, name, usual) for name, usual in USUAL_THRESHOLDS.items()
+        }
         for row in timeline:
             known |= {name: row[name] for name in THRESHOLDS if row[name] is not None}
             filled.append(row | known)

@@ -56,7 +56,8 @@ def daily(athlete_id: str, loads: Iterable[float], first_day: int = 0) -> list[R
 
 def export(**values: Any) -> Record:
     usual = {"athlete_id": "a", "source": "strava", "start_time": "2024-01-01 08:00:00+00:00"}
-    return usual | {"sport": "run", "duration_min": "30", "load": "50", "received_at": MONDAY} | values
+    usual |= {"sport": "run", "duration_min": "30", "load": "50", "received_at": MONDAY}
+    return usual | values
 
 
 def as_export(row: Record) -> Record:
@@ -91,7 +92,8 @@ def tangled_history(seed: int, athletes: int, rows_each: int, rest_hours: int =
     for athlete in range(athletes):
         start, minutes, sport = at(hours=athlete), 0.0, "run"
         for _ in range(rows_each):
-            copy_s, piece_s = draw.choice([0, 0, 20, 40, 41]), draw.choice([-60, 0, 170, 240, 360, 361])
+            copy_s = draw.choice([0, 0, 20, 40, 41])
+            piece_s = draw.choice([-60, 0, 170, 240, 360, 361])
             steps_s = [copy_s, minutes * 60 + piece_s, minutes * 60 + piece_s, rest_hours * 3600]
             start += dt.timedelta(seconds=max(draw.choice(steps_s), 0))
             minutes = draw.choice([0.0, 0.5, 2.0, 30.1])

@@ -41,7 +41,12 @@ def test_a_tangled_history_is_cleaned_as_by_plain_loops(spark, conf, job, rule):
 
 
 @pytest.mark.parametrize(
-    "job", [threshold_history, audit.session_lineage, audit.overlapping_sessions, audit.odd_sessions]
+    "job", [
+        threshold_history,
+        audit.session_lineage,
+        audit.overlapping_sessions,
+        audit.odd_sessions,
+    ]
 )
 def test_crowded_accounts_get_the_results_of_ordinary_ones(spark, job):
     rows = activities(spark, HISTORY)
@@ -60,14 +65,22 @@ def test_copies_chain_up_to_the_tolerance_but_not_across_a_grid_line(spark):
 
 
 def test_the_best_copy_takes_thresholds_but_no_heart_rate_from_the_others(spark):
-    rows = [activity("a", at(), source="garmin", hr_mean=150.0, ftp=250.0), activity("a", at(seconds=9))]
+    rows = [
+        activity("a", at(), source="garmin", hr_mean=150.0, ftp=250.0),
+        activity("a", at(seconds=9)),
+    ]
 
     (kept,) = records(dedup_sessions(activities(spark, rows)))
     assert (kept["source"], kept["hr_mean"], kept["ftp"]) == ("strava", None, 250.0)
 
 
 def test_pauses_add_up_within_a_session(spark):
-    starts = {"3 and 3": (0, 33, 66), "4 and 4": (0, 34, 68), "4 and -2": (0, 34, 62), "-1": (0, 29)}
+    starts = {
+        "3 and 3": (0, 33, 66),
+        "4 and 4": (0, 34, 68),
+        "4 and -2": (0, 34, 62),
+        "-1": (0, 29),
+    }
     rows = [activity(name, at(minutes=start)) for name, own in starts.items() for start in own]
     rows += [activity("swim between", at(minutes=start)) for start in (0, 33)]
     rows += [activity("swim between", at(minutes=31), sport="swim")]
@@ -118,7 +131,9 @@ def test_every_row_and_load_point_is_accounted_for(spark):
     for row in records(audit.load_conservation(activities(spark, HISTORY))):
         assert row["raw_rows"] == row["dropped_copies"] + row["merged_pieces"] + row["sessions"]
         accounted = row["dropped_load"] + row["blanked_load"] + row["clean_load"]
-        assert (row["raw_load"], row["weekly_load"]) == pytest.approx((accounted, row["clean_load"]))
+        assert (row["raw_load"], row["weekly_load"]) == pytest.approx(
+            (accounted, row["clean_load"])
+        )
 
 
 def test_a_threshold_that_returns_starts_a_new_stretch(spark):

@@ -20,7 +20,9 @@ def big_club():
         activity(
             f"athlete {number}",
             at(days=draw.randrange(40)),
-            load=draw.choice([None, 0.0, 50.0, draw.lognormvariate(4, 1), draw.lognormvariate(4, 1)]),
+            load=draw.choice(
+                [None, 0.0, 50.0, draw.lognormvariate(4, 1), draw.lognormvariate(4, 1)]
+            ),
         )
         for number in range(4_000)
         for _ in range(draw.randint(1, 5))
@@ -40,7 +42,11 @@ def test_only_high_trends_in_a_cohort_with_spread_are_outliers(spark):
 
     scores = records(cohort.cohort_zscores(activities(spark, rows)), "date")
     assert [row["athlete_id"] for row in scores if row["outlier"]] == ["hard"]
-    assert [(row["cohort_size"], row["load_z"]) for row in scores[-3:]] == [(2, None), (2, None), (1, None)]
+    assert [(row["cohort_size"], row["load_z"]) for row in scores[-3:]] == [
+        (2, None),
+        (2, None),
+        (1, None),
+    ]
 
 
 def test_ramps_count_rest_days_and_rank_athletes_without_one_last(spark):
@@ -106,7 +112,9 @@ def test_estimated_percentiles_are_within_a_point(spark, big_club):
     shares = [row["percentile"] for row in estimates]
 
     assert shares == sorted(shares)
-    assert shares == pytest.approx([100 * bisect_right(loads, load) / 4_000 for load in loads], abs=1)
+    assert shares == pytest.approx(
+        [100 * bisect_right(loads, load) / 4_000 for load in loads], abs=1
+    )
 
 
 def test_estimated_session_quantiles_are_within_their_rank_error(spark, big_club):
@@ -143,7 +151,9 @@ def test_estimated_active_athletes_are_within_five_percent(spark, big_club):
     estimates = records(previews.active_athletes(sessions, roster))
     assert len(estimates) == 40
     for row in estimates:
-        ages = [(own["athlete_id"], (row["date"] - own["start_time"].date()).days) for own in big_club]
+        ages = [
+            (own["athlete_id"], (row["date"] - own["start_time"].date()).days) for own in big_club
+        ]
         assert row["sessions_28d"] == sum(0 <= age < 28 for _, age in ages)
         for days in (7, 28):
             active = {name for name, age in ages if 0 <= age < days}

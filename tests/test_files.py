@@ -28,7 +28,9 @@ def test_quoted_fields_come_back_as_they_were_written(spark):
     csv.writer(text).writerows([REQUIRED_COLUMNS, *([field] * 6 for field in AWKWARD_FIELDS)])
 
     read = records(file_records(export_files(spark, [text.getvalue()])), "record_no")
-    assert [{row[name] for name in REQUIRED_COLUMNS} for row in read] == [{f} for f in AWKWARD_FIELDS]
+    assert [{row[name] for name in REQUIRED_COLUMNS} for row in read] == [
+        {f} for f in AWKWARD_FIELDS
+    ]
 
 
 def test_columns_are_matched_by_each_files_own_header(spark):
@@ -47,7 +49,10 @@ def test_columns_are_matched_by_each_files_own_header(spark):
         (1, 2, None, None),
         (2, 1, "50", "200"),
     ]
-    assert column(invalid_files(files), "missing_columns", "file_id") == [["load"], [*REQUIRED_COLUMNS]]
+    assert column(invalid_files(files), "missing_columns", "file_id") == [
+        ["load"],
+        [*REQUIRED_COLUMNS],
+    ]
 
 
 def test_the_ledger_knows_files_by_content_and_a_second_run_adds_nothing(spark, tmp_path):
@@ -56,7 +61,11 @@ def test_the_ledger_knows_files_by_content_and_a_second_run_adds_nothing(spark,
 
     for _ in range(2):
         verdicts = records(review_files(tables, export_files(spark, texts)), "file_id")
-        assert [row["status"] for row in verdicts] == [*["applied"] * 2, "duplicate", *["rejected"] * 2]
+        assert [row["status"] for row in verdicts] == [
+            *["applied"] * 2,
+            "duplicate",
+            *["rejected"] * 2,
+        ]
         assert tables.snapshot().read(layout.LEDGER).count() == 2
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
     assert [row["fingerprint"] for row in verdicts] == digests
@@ -85,7 +94,9 @@ def test_waves_hold_every_row_once_and_in_order(spark):
 
 
 def test_bulk_csv_comes_back_as_it_was_written(spark, tmp_path):
-    rows = exports(spark, [export(athlete_id=text) for text in (*AWKWARD_FIELDS, "two\nlines", None)])
+    rows = exports(
+        spark, [export(athlete_id=text) for text in (*AWKWARD_FIELDS, "two\nlines", None)]
+    )
 
     files = Output(spark, str(tmp_path)).write_csv("exports", rows)
     read = read_exports(spark, files, multiline=True)

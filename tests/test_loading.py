@@ -42,7 +42,9 @@ NOT_NUMBERS = ["n/a", "NaN", "inf", "Infinity", "47,5", "1e999", "5d", "0x1p3",
 
 
 def test_times_land_on_one_utc_timeline(spark):
-    rows = exports(spark, [export(source=source, start_time=text) for source, text, _ in READABLE_TIMES])
+    rows = exports(
+        spark, [export(source=source, start_time=text) for source, text, _ in READABLE_TIMES]
+    )
 
     starts = column(loading.load_activities(rows), "start_time", "row_id")
     assert starts == [utc(instant) for *_, instant in READABLE_TIMES]
@@ -74,7 +76,9 @@ def test_every_row_is_either_loaded_or_rejected_for_its_first_fault(spark):
     rows = exports(spark, [export(load="n/a"), *(row for _, row in faults)])
 
     assert column(loading.load_activities(rows), "row_id") == [1]
-    assert column(loading.rejected_rows(rows), "reason", "row_id") == [reason for reason, _ in faults]
+    assert column(loading.rejected_rows(rows), "reason", "row_id") == [
+        reason for reason, _ in faults
+    ]
 
 
 def test_strict_loading_fails_on_an_unreadable_time(spark):
@@ -102,8 +106,12 @@ def test_home_zones_tell_repeated_and_skipped_times(spark):
         ("europe/berlin", "2024-01-01 12:00:00", "2024-01-01 17:00", "normal"),
         ("+02:00", "2024-01-01 12:00:00", "2024-01-01 17:00", "normal"),
     ]
-    rows = exports(spark, [export(athlete_id=z, source="garmin", start_time=t) for z, t, *_ in cases])
-    homes = spark.createDataFrame({(zone, zone) for zone, *_ in cases}, "athlete_id string, home_tz string")
+    rows = exports(
+        spark, [export(athlete_id=z, source="garmin", start_time=t) for z, t, *_ in cases]
+    )
+    homes = spark.createDataFrame(
+        {(zone, zone) for zone, *_ in cases}, "athlete_id string, home_tz string"
+    )
 
     placed = records(loading.home_zone_times(rows, homes), "row_id")
     assert [(row["start_time"], row["clock_state"]) for row in placed] == [
@@ -113,7 +121,9 @@ def test_home_zones_tell_repeated_and_skipped_times(spark):
 
 def test_the_watermark_never_moves_back_and_counts_rows_on_it_as_late(spark):
     starts = ["tbd", "2024-01-02 08:00:00", "2024-01-01 08:00:00", "2024-01-02 08:00:00"]
-    rows = [export(start_time=text, received_at=at(days=night)) for night, text in enumerate(starts)]
+    rows = [
+        export(start_time=text, received_at=at(days=night)) for night, text in enumerate(starts)
+    ]
 
     marks = records(deliveries.watermarks(exports(spark, rows)), "received_at")
     assert [row["watermark"] for row in marks] == [None, *[utc(starts[1])] * 3]

@@ -12,7 +12,8 @@ from tests.support import activities, activity, assert_same_rows, at, column, da
 
 CLUB_SCHEMA = """club_id long, club_name string, week_anchor string,
     pmc struct<ctl_days: int, atl_days: int>,
-    acwr struct<acute_days: int, chronic_days: int, flag_threshold: double, min_chronic_load: double>,
+    acwr struct<acute_days: int, chronic_days: int,
+        flag_threshold: double, min_chronic_load: double>,
     zones struct<edges_pct_lthr: array<double>, labels: array<string>>"""
 
 
@@ -41,7 +42,9 @@ def test_a_zone_edge_belongs_to_the_zone_above(spark):
 
 
 def test_weeks_of_different_years_never_merge(spark):
-    rows = [activity("a", at(days=day), load=load) for day, load in ((0, 1.0), (364, 2.0), (371, 4.0))]
+    rows = [
+        activity("a", at(days=day), load=load) for day, load in ((0, 1.0), (364, 2.0), (371, 4.0))
+    ]
 
     weeks = records(volume.season_over_season(activities(spark, rows)), "iso_year", "iso_week")
     assert [tuple(week.values())[1:] for week in weeks] == [
@@ -54,7 +57,12 @@ def test_weeks_of_different_years_never_merge(spark):
 @pytest.mark.parametrize(("ctl_days", "atl_days"), [(42, 7), (365, 1)])
 def test_curves_follow_the_recursion_over_thousands_of_days(spark, ctl_days, atl_days):
     draw = random.Random(0)
-    loads = [80.0, *(draw.choice([0, draw.uniform(10, 200)]) for _ in range(5_000)), *[0] * 3_000, 5.0]
+    loads = [
+        80.0,
+        *(draw.choice([0, draw.uniform(10, 200)]) for _ in range(5_000)),
+        *[0] * 3_000,
+        5.0,
+    ]
     settings = DEFAULTS.merged({"pmc": {"ctl_days": ctl_days, "atl_days": atl_days}})
     ctl, atl = brute_force.curve(loads, ctl_days), brute_force.curve(loads, atl_days)
     tsb = [None, *(fit - tired for fit, tired in zip(ctl, atl, strict=True))]
@@ -78,7 +86,10 @@ def test_flags_need_a_ratio_above_the_threshold_and_a_baseline(spark):
     }
     rows = [row for name, loads in histories.items() for row in daily(name, loads)]
 
-    last = {row["athlete_id"]: row for row in records(workload.acwr_flags(activities(spark, rows)), "date")}
+    last = {
+        row["athlete_id"]: row
+        for row in records(workload.acwr_flags(activities(spark, rows)), "date")
+    }
     assert {name for name, row in last.items() if row["flag"]} == {"early spike", "baseline of 10"}
     assert last["low baseline"]["acwr"] > 1.5
     assert (last["six days"]["chronic"], last["six days"]["flag"]) == (None, False)
@@ -87,7 +98,9 @@ def test_flags_need_a_ratio_above_the_threshold_and_a_baseline(spark):
 def test_readiness_needs_five_days_of_form_that_vary(spark):
     rows = daily("a", [50.0] * 7) + [activity("flat", at(days=day), load=None) for day in (0, 9)]
 
-    scores = column(fitness.readiness_scores(activities(spark, rows)), "readiness", "athlete_id", "date")
+    scores = column(
+        fitness.readiness_scores(activities(spark, rows)), "readiness", "athlete_id", "date"
+    )
     assert [score is not None for score in scores] == [False] * 5 + [True] * 2 + [False] * 10
 
 
@@ -131,7 +144,10 @@ def test_using_up_each_allowance_lands_on_the_threshold_without_a_flag(spark):
 
 
 def test_a_clubs_settings_act_like_a_settings_file(spark):
-    own = {"pmc": {"ctl_days": 10}, "acwr": {"acute_days": 3, "chronic_days": 11, "min_chronic_load": 0}}
+    own = {
+        "pmc": {"ctl_days": 10},
+        "acwr": {"acute_days": 3, "chronic_days": 11, "min_chronic_load": 0},
+    }
     clubs = spark.createDataFrame([(1, "", None, (10, 0), (3, 11, -1.0, 0.0), None)], CLUB_SCHEMA)
     roster = spark.createDataFrame([("member", 1), ("guest", 9)], "athlete_id string, club_id long")
     loads = [random.Random(day).choice([0, 1.0, 9.0]) for day in range(60)]
@@ -155,7 +171,9 @@ def test_unusable_zones_are_reported_and_replaced(spark):
         ([0.0, 1.0], None),
         None,
     ]
-    clubs = spark.createDataFrame([(n, "", "x", None, None, z) for n, z in enumerate(zones)], CLUB_SCHEMA)
+    clubs = spark.createDataFrame(
+        [(n, "", "x", None, None, z) for n, z in enumerate(zones)], CLUB_SCHEMA
+    )
     roster = clubs.selectExpr("string(club_id) AS athlete_id", "club_id")
     rows = activities(spark, [activity(str(n), at(), hr_mean=70.0, lthr=100.0) for n in range(6)])
 

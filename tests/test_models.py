@@ -11,11 +11,21 @@ from paceline.functions.dates import utc_day
 from paceline.models import forecasts, missing_values, response, training_groups
 from paceline.models.learning import in_test_period
 from paceline.operators.timeline import latest_day
-from paceline.queries import models
+from paceline.queries import models, models_sql
 from paceline.queries.athletes import workouts_and_plan
 from paceline.sources.tables import read_table
 from tests import brute_force
-from tests.support import activities, activity, at, column, export, exports, records
+from tests.support import (
+    activities,
+    activity,
+    assert_same_rows,
+    at,
+    column,
+    export,
+    exports,
+    records,
+    run_sql,
+)
 
 SHARES = ["run_share", "ride_share", "swim_share", "other_share"]
 
@@ -24,13 +34,26 @@ def table(frame):
     return frame.toArrow().to_pandas()
 
 
+def answers(result, cases_sql, data_dir):
+    """A model's result as a table, after checking that it covers exactly the stated cases."""
+    cases = run_sql(cases_sql, data_dir)
+    assert_same_rows(result.select(*cases.column_names), cases.to_pylist())
+    return table(result)
+
+
 def with_tripled_load(workouts, condition):
     return workouts.withColumn("load", F.col("load") * F.when(condition, 3).otherwise(1))
 
 
 def test_estimated_load_beats_the_usual_rate_of_the_sport(spark, medium_tables):
-    workouts = table(read_table(spark, medium_tables, "workouts").where("load > 0 AND duration_min > 0"))
-    estimates = table(models.learn_missing_load(spark, medium_tables))
+    workouts = table(
+        read_table(spark, medium_tables, "workouts").where("load > 0 AND duration_min > 0")
+    )
+    estimates = answers(
+        models.learn_missing_load(spark, medium_tables),
+        models_sql.MISSING_LOAD_CASES,
+        medium_tables,
+    )
     test = estimates.drop(columns="load").merge(workouts, on="workout_id")
     training = workouts[~workouts.workout_id.isin(test.workout_id)]
     rates = (training.load / training.duration_min).groupby(training.sport).median()
@@ -52,7 +75,9 @@ def test_estimated_load_ignores_the_loads_of_the_test_period(spark, small_tables
 
 
 def test_suggested_sports_beat_the_commonest_label(spark, medium_tables):
-    suggested = table(models.learn_sport_label(spark, medium_tables))
+    suggested = answers(
+        models.learn_sport_label(spark, medium_tables), models_sql.SPORT_LABEL_CASES, medium_tables
+    )
     test = suggested[suggested.subset == "test"]
 
     assert suggested.confidence.between(0, 1).all()
@@ -62,7 +87,11 @@ def test_suggested_sports_beat_the_commonest_label(spark, medium_tables):
 
 
 def test_the_weekly_forecast_beats_repeating_last_week(spark, medium_tables):
-    weeks = table(models.forecast_weekly_load(spark, medium_tables))
+    weeks = answers(
+        models.forecast_weekly_load(spark, medium_tables),
+        models_sql.WEEKLY_FORECAST_CASES,
+        medium_tables,
+    )
 
     naive_error = (weeks.previous_load - weeks.actual_load).abs().mean()
     assert (weeks.predicted_load - weeks.actual_load).abs().mean() <= 0.85 * naive_error
@@ -83,7 +112,9 @@ def test_the_weekly_forecast_ignores_its_own_and_later_weeks(spark, small_tables
 
 
 def test_overreach_risk_ranks_coming_flags_higher(spark, medium_tables):
-    cases = table(models.predict_overreach(spark, medium_tables))
+    cases = answers(
+        models.predict_overreach(spark, medium_tables), models_sql.OVERREACH_CASES, medium_tables
+    )
     flagged, calm = cases.flagged_soon.sum(), (~cases.flagged_soon).sum()
     rank_sum = cases.risk.rank()[cases.flagged_soon].sum()
 
@@ -97,7 +128,12 @@ def test_overreach_risk_ignores_later_workouts(spark, small_tables):
     altered = with_tripled_load(workouts, utc_day("start_time") > border)
 
     before, after = (
-        column(forecasts.predict_overreach(rows).where(F.col("date") <= border), "risk", "athlete_id", "date")
+        column(
+            forecasts.predict_overreach(rows).where(F.col("date") <= border),
+            "risk",
+            "athlete_id",
+            "date",
+        )
         for rows in (workouts, altered)
     )
     assert before
@@ -105,7 +141,9 @@ def test_overreach_risk_ignores_later_workouts(spark, small_tables):
 
 
 def test_training_groups_are_tight(spark, medium_tables):
-    athletes = table(models.cluster_athletes(spark, medium_tables))
+    athletes = answers(
+        models.cluster_athletes(spark, medium_tables), models_sql.SPORT_MIXES, medium_tables
+    )
     shares = athletes[SHARES].to_numpy()
     own = ((shares - athletes.groupby("group_no")[SHARES].transform("mean").to_numpy()) ** 2).sum(1)
     centres = athletes.groupby("group_no")[SHARES].mean().to_numpy()
@@ -134,7 +172,9 @@ def test_fits_recover_a_known_response(spark):
     loads = [draw.uniform(0, 100) * (1.5 + math.sin(day / 25)) for day in range(300)]
     fitness, fatigue = brute_force.curve(loads, 56), brute_force.curve(loads, 7)
     powers = {
-        "both": [200 + 0.8 * fit - 0.3 * tired for fit, tired in zip(fitness, fatigue, strict=True)],
+        "both": [
+            200 + 0.8 * fit - 0.3 * tired for fit, tired in zip(fitness, fatigue, strict=True)
+        ],
         "fitness only": [150 + 0.5 * fit for fit in fitness],
         "never changes": [250.0] * 300,
         "few tests": fitness[:29],

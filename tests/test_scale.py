@@ -38,7 +38,9 @@ def test_scans_on_slices_equal_plain_windows(spark):
         "earliest": ordered.earliest_known(value),
         "total": ordered.group_total(value),
     }
-    whole, sliced = (kind.of(rows, ["key"], ["id"]) for kind in (ordered.OrderedRows, ordered.SlicedRows))
+    whole, sliced = (
+        kind.of(rows, ["key"], ["id"]) for kind in (ordered.OrderedRows, ordered.SlicedRows)
+    )
 
     assert max(column(sliced.frame.groupBy("_slice").count(), "count")) < 125
     assert_same_rows(sliced.scan(**scans).rows, whole.scan(**scans).rows)
@@ -68,7 +70,10 @@ def test_crowded_accounts_are_split_off_and_still_find_their_roster_row(spark, c
 
 def test_medians_are_exact_with_and_without_a_bracket(spark):
     draw = random.Random(0)
-    groups = {f"{size} values": [draw.expovariate(1) for _ in range(size)] for size in (1, 2, 10_000, 40_001)}
+    groups = {
+        f"{size} values": [draw.expovariate(1) for _ in range(size)]
+        for size in (1, 2, 10_000, 40_001)
+    }
     groups["two heaps"] = [1.0, 9.0] * 10_000
     groups["all equal"] = [3.0] * 12_000
     rows = [{"group": name, "value": value} for name, values in groups.items() for value in values]

@@ -168,7 +168,9 @@ def test_a_run_that_stops_midway_is_finished_by_the_next(spark, tmp_path, step):
 
 def test_overlapping_runs_lose_none_of_each_others_rows(spark, tmp_path):
     def run(number):
-        files = export_files(spark, [f"{HEADER}\n{number},strava,2024-01-01 08:00:00,run,30,50"], number)
+        files = export_files(
+            spark, [f"{HEADER}\n{number},strava,2024-01-01 08:00:00,run,30,50"], number
+        )
         TrainingStore(spark, str(tmp_path), depth=Depth.RAW).add_files(files)
 
     run_together(spark, [partial(run, number) for number in range(3)])

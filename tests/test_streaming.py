@@ -68,7 +68,9 @@ def test_recent_form_moves_on_for_athletes_without_new_workouts(spark, feed, tmp
 
 
 def test_a_late_workout_moves_the_time_at_which_the_plan_was_met(spark, feed):
-    plan = spark.sql(f"SELECT 'a' AS athlete_id, DATE '{on(0)}' AS week_start, 100D AS planned_load")
+    plan = spark.sql(
+        f"SELECT 'a' AS athlete_id, DATE '{on(0)}' AS week_start, 100D AS planned_load"
+    )
     job = partial(metrics.plan_progress, plan=plan)
 
     for day, met_at in ((3, None), (5, at(days=5)), (1, at(days=3))):

@@ -11,7 +11,9 @@ def put(**values):
     """An edit that upserts the given names and values."""
 
     def edit(draft):
-        rows = draft.spark.createDataFrame(pa.table({"name": [*values], "value": [*values.values()]}))
+        rows = draft.spark.createDataFrame(
+            pa.table({"name": [*values], "value": [*values.values()]})
+        )
         draft.upsert("values", rows.coalesce(1), ["name"])
 
     return edit

@@ -41,7 +41,7 @@ def faded(value: Column, span: Column | int, days: Column | int) -> Column:
 def impulse(days: DataFrame, curve: str, span: Column | int) -> Column:
     """What a row of ``days`` adds to a curve on its own date."""
     own = F.col("load") * (2 / (span + 1))
-    return own + F.zeroifnull(CARRIED[curve]) if CARRIED.get(curve) in days.columns else own
+    return own + F.zeroifnull(CARRIED[curve]) if CARRIED[curve] in days.columns else own
 
 
 def with_curves(days: DataFrame, spans: Mapping[str, Column | int]) -> DataFrame:
@@ -109,12 +109,10 @@ def latest_fitness(days: DataFrame, spans: FitnessSpans, *extra: Column) -> Data
     """
     curves = curve_spans(spans)
     age = F.datediff("last_date", "date")
-    on_the_eve = [
-        F.sum(F.when(age > 0, faded(impulse(days, curve, span), span, age - 1))).alias(
-            CARRIED[curve]
-        )
-        for curve, span in curves.items()
-    ]
+    on_the_eve = []
+    for curve, span in curves.items():
+        left_over = faded(impulse(days, curve, span), span, age - 1)
+        on_the_eve.append(F.sum(F.when(age > 0, left_over)).alias(CARRIED[curve]))
     state = (
         days.withColumn("last_date", F.max("date").over(Window.partitionBy("athlete_id")))
         .groupBy("athlete_id", "last_date")

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.zones import zone_columns
 from paceline.operators.club import FITNESS_DECIMALS
-from paceline.operators.cohort import with_trend
-from paceline.operators.fitness import with_readiness
-from paceline.operators.volume import volume_columns, weekly_totals
-from paceline.operators.workload import WORKLOAD_COLUMNS, load_model
+from paceline.operators.cohort import TREND_DAYS, with_trend
+from paceline.operators.fitness import READINESS_DAYS, with_fitness, with_readiness
+from paceline.operators.volume import volume_columns
+from paceline.operators.workload import WORKLOAD_COLUMNS, with_workload
 from paceline.schema import SESSION_COLUMNS
 from paceline.settings import Settings
 
@@ -30,21 +30,21 @@ RESULT_KEYS = {
 }
 
 
-def daily_metrics(days: DataFrame, settings: Settings) -> DataFrame:
-    """From training days, every per-day figure of each athlete's unbroken timeline."""
-    return with_trend(with_readiness(load_model(days, settings)), unbroken=True).drop("idle_days")
+def lookback_days(settings: Settings) -> int:
+    """How many days back any rolling window sees. Form rests on the day before, hence one more."""
+    return max(settings.acwr.acute_days, settings.acwr.chronic_days, TREND_DAYS, READINESS_DAYS + 1)
 
 
-def weekly_metrics(tallies: DataFrame, settings: Settings) -> DataFrame:
-    """Every per-week figure. ``has_zones`` holds from the first heart rate to the last."""
-    athlete = Window.partitionBy("athlete_id")
-    measured = F.when(F.col("hr_sessions") > 0, F.col("week_start"))
-    within = F.col("week_start").between(
-        F.min(measured).over(athlete), F.max(measured).over(athlete)
-    )
-    return weekly_totals(tallies, settings).withColumn(
-        "has_zones", F.coalesce(within, F.lit(False))
-    )
+def daily_metrics(days: DataFrame, settings: Settings, since: Column | None = None) -> DataFrame:
+    """From training days, every per-day figure of each athlete's unbroken timeline.
+
+    With ``since``, only the days from that date on are worked out.
+    """
+    timeline = with_fitness(days, settings.pmc).drop("idle_days")
+    if since is not None:
+        timeline = timeline.where(F.col("date") >= F.date_sub(since, lookback_days(settings)))
+    figures = with_trend(with_readiness(with_workload(timeline, settings.acwr)), unbroken=True)
+    return figures if since is None else figures.where(F.col("date") >= since)
 
 
 def athlete_results(
@@ -54,7 +54,7 @@ def athlete_results(
     return {
         "activities": sessions.select(*SESSION_COLUMNS),
         "volume": weekly.select(*_WEEK, *volume_columns(settings)),
-        "zones": weekly.where("has_zones").select(*_WEEK, *zone_columns(settings.zones)),
+        "zones": _weeks_with_zones(weekly).select(*_WEEK, *zone_columns(settings.zones)),
         "pmc": daily.select(*_DAY, "ctl", "atl", "tsb"),
         "acwr": daily.select(*_DAY, *WORKLOAD_COLUMNS),
         "readiness": daily.select(*_DAY, "tsb", "tsb_baseline", "tsb_spread", "readiness"),
@@ -90,3 +90,11 @@ def run_summary(results: Results) -> DataFrame:
         "pmc.peak.date AS peak_date",
         "acwr.flags AS overreach_flags",
     )
+
+
+def _weeks_with_zones(weekly: DataFrame) -> DataFrame:
+    """Each athlete's weeks from their first heart rate to their last."""
+    measured = F.when(F.col("hr_sessions") > 0, F.col("week_start"))
+    first, last = (end(measured).over(Window.partitionBy("athlete_id")) for end in (F.min, F.max))
+    marked = weekly.withColumn("has_zones", F.col("week_start").between(first, last))
+    return marked.where("has_zones")

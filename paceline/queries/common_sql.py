@@ -36,7 +36,7 @@ def monday(date: str) -> str:
 START_DAY = day("start_time")
 START_WEEK = monday(START_DAY)
 
-# From `lines` of export text to `judged` lines with a reason, and `loaded` activities.
+# From `lines` of export text to `checked` lines with a reason, and `loaded` activities.
 LOADING = f"""
 timed AS (
     SELECT *,
@@ -49,7 +49,7 @@ timed AS (
         END AS clock
     FROM lines
 ),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN coalesce(athlete_id, '') = '' THEN 'no_athlete'
         WHEN coalesce(start_time, '') = '' THEN 'no_time'
@@ -73,7 +73,7 @@ loaded AS (
         {number("ftp")} AS ftp,
         {number("lthr")} AS lthr,
         {number("css_pace_s_per_100m")} AS css_pace_s_per_100m
-    FROM judged WHERE reason IS NULL
+    FROM checked WHERE reason IS NULL
 )"""
 
 LOADED_EXPORTS = f"lines AS (FROM export_rows), {LOADING}"

@@ -8,7 +8,7 @@ LOAD_ACTIVITIES = statement(LOADED_EXPORTS, "SELECT * FROM loaded")
 QUARANTINE_BAD_ROWS = statement(
     LOADED_EXPORTS,
     """SELECT row_id, received_at, athlete_id, source, start_time, reason
-    FROM judged WHERE reason IS NOT NULL""",
+    FROM checked WHERE reason IS NOT NULL""",
 )
 
 READ_EXPORT_FILES = statement(FILE_RECORDS, "SELECT * FROM records")
@@ -37,7 +37,7 @@ HOME_ZONE_TIMES = statement(
             timezone(zone_name, by_old_offset) = clock AS old_fits,
             timezone(zone_name, by_new_offset) = clock AS new_fits,
             if(new_fits AND NOT old_fits, by_new_offset, by_old_offset) AS instant
-        FROM judged LEFT JOIN athletes USING (athlete_id)
+        FROM checked LEFT JOIN athletes USING (athlete_id)
         LEFT JOIN pg_timezone_names() known ON known.name = home_tz
         WHERE is_local AND reason IS NULL
     )""",
@@ -62,7 +62,7 @@ EXPORT_QUALITY_PROFILE = statement(
         count({number("hr_mean")}) AS with_hr,
         count({number("ftp")}) AS with_ftp,
         count({number("lthr")}) AS with_lthr
-    FROM judged GROUP BY 1, 2""",
+    FROM checked GROUP BY 1, 2""",
 )
 
 INGEST_WATERMARKS = statement(

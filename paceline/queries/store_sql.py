@@ -71,7 +71,7 @@ PRODUCTION_NIGHT = statement(
     DAILY,
     RAMP,
     """tonight AS (
-        SELECT athlete_id FROM judged
+        SELECT athlete_id FROM checked
         WHERE reason IS NULL AND received_at = (SELECT max(received_at) FROM export_rows)
     )""",
     """SELECT athlete_id, athlete_id IN (FROM tonight) AS touched,

@@ -35,7 +35,7 @@ def read_exports(spark: SparkSession, *paths: str, multiline: bool = False) -> D
 
 
 def read_plan_lines(spark: SparkSession, *paths: str, multiline: bool = False) -> DataFrame:
-    """The lines of the coaches' plan files. ``week_start`` stays text for the loader to judge."""
+    """The lines of the coaches' plan files. ``week_start`` stays text for the loader to check."""
     lines = _read_by_header(spark, paths, PLAN_COLUMNS, PLAN_COLUMNS, multiline)
     return lines.withColumn("planned_load", parse_number(F.col("planned_load")))
 

@@ -9,9 +9,9 @@ from paceline.operators.volume import daily_summaries, tally_sums
 from paceline.session import run_together
 from paceline.settings import Settings
 from paceline.store import layout
-from paceline.store.layout import Athletes, starts_before
-from paceline.store.refresh import compacted, record_row_counts
+from paceline.store.layout import Athletes, record_row_counts, starts_before
 from paceline.store.seams import seams_of
+from paceline.store.sessions import compacted
 from paceline.store.tables import Draft
 
 

@@ -106,6 +106,12 @@ def laid_out(draft: Draft, name: str, rows: DataFrame) -> tuple[DataFrame, list[
     return rows.withColumn("shard", shard_of("athlete_id", draft.facts[SHARDS])), ["shard"]
 
 
+def record_row_counts(draft: Draft) -> None:
+    """Note the number of live raw rows and sessions among the facts."""
+    names = filter(draft.has, (RAW, SESSIONS))
+    draft.facts[ROW_COUNTS] = {name: draft.read(name).count() for name in names}
+
+
 def row_id(feed: Column, line: Column) -> Column:
     """The ``row_id`` of a saved raw row: its feed, and its line in that feed."""
     return F.struct(feed, line).cast("struct<feed: long, line: long>").alias("row_id")

@@ -16,7 +16,7 @@ _ENTRY_COLUMNS = ("fingerprint", "file_id", "file_name", "records")
 
 
 def review_files(tables: TableSet, files: DataFrame) -> DataFrame:
-    """Judge every file, enter the newly applied contents in the ledger, and return the verdicts."""
+    """Check every file, enter the newly applied contents in the ledger, and return the verdicts."""
     verdicts = file_verdicts(checkpoint(with_file_facts(files).drop("csv_text")))
 
     def edit(draft: Draft) -> None:

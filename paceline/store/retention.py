@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from paceline.functions.dates import instant_at, utc_day
 from paceline.functions.numbers import sum_or_zero
 from paceline.functions.zones import zone_columns
-from paceline.operators.cohort import TREND_DAYS
-from paceline.operators.fitness import CARRIED, READINESS_DAYS, curve_spans, faded, impulse
+from paceline.operators.fitness import CARRIED, curve_spans, faded, impulse
+from paceline.operators.results import lookback_days
 from paceline.operators.volume import daily_summaries, tally, tally_sums
 from paceline.session import run_together
 from paceline.settings import Settings
 from paceline.store import layout
 from paceline.store.layout import Athletes, starts_before, union_of
-from paceline.store.refresh import SEASON_TOTALS, compacted
+from paceline.store.metrics import SEASON_TOTALS
 from paceline.store.seams import clean_from_seams, not_used_up, seams_of, stand_in_copies
+from paceline.store.sessions import compacted
 from paceline.store.tables import Draft
 
 # Raw rows are kept for at least this many fitness spans, plus a margin in days.
@@ -71,9 +72,7 @@ def _carried_days(tallies: DataFrame, cutoff_us: int, settings: Settings) -> Dat
     The days that a rolling window can still see stay, one row per sport. All earlier days fold
     into a single day without sessions that carries what they leave on the curves and totals.
     """
-    rule = settings.acwr
-    visible_days = max(rule.acute_days, rule.chronic_days, TREND_DAYS, READINESS_DAYS + 1)
-    edge = F.date_sub(utc_day(instant_at(cutoff_us)), visible_days)
+    edge = F.date_sub(utc_day(instant_at(cutoff_us)), lookback_days(settings))
     is_folded = F.col("date") <= edge
     carried = [*CARRIED.values(), *SEASON_TOTALS]
     amounts = ["duration_min", "load", *zone_columns(settings.zones)]

@@ -27,6 +27,8 @@ from paceline.session import always_split_skewed_joins, run_together, work_folde
 from paceline.sources.filesystem import Folder
 
 SCHEMA_VERSION = 1
+# Optional column of saved keys: the date from which on a key's rows are replaced.
+SINCE = "since"
 
 _MAX_ATTEMPTS = 20
 _MIN_LAYERS_TO_FOLD = 3
@@ -43,6 +45,7 @@ class Table:
     partition_by: list[str]
     parts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    period: str | None = None
     replaced: list[str] = field(default_factory=list)
 
 
@@ -73,9 +76,13 @@ class Snapshot:
         table = self._tables[name]
         rows = self._scan(table.parts, table.columns)
         if table.replaced:
-            keys = self._scan(table.replaced, {name: table.columns[name] for name in table.key})
-            same_key = [rows[name] == keys[name] for name in table.key]
-            rows = rows.join(keys, [*same_key, keys["version"] > rows["version"]], "anti")
+            key_columns = {name: table.columns[name] for name in table.key}
+            keys = self._scan(table.replaced, key_columns | {SINCE: "date"})
+            is_replaced = [rows[name] == keys[name] for name in table.key]
+            is_replaced.append(keys["version"] > rows["version"])
+            if table.period:
+                is_replaced.append(rows[table.period] >= keys[SINCE])
+            rows = rows.join(keys, is_replaced, "anti")
         return rows.drop(*_FOLDER_COLUMNS)
 
     def read_if_there(self, name: str) -> DataFrame | None:
@@ -127,11 +134,21 @@ class Draft(Snapshot):
         return written
 
     def replace(
-        self, name: str, rows: DataFrame, keys: Keys, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Keys,
+        partition_by: Sequence[str] = (),
+        *,
+        period: str | None = None,
     ) -> DataFrame:
-        """Delete the rows of earlier versions that have one of ``keys``, and add ``rows``."""
+        """Delete the rows of earlier versions that have one of ``keys``, and add ``rows``.
+
+        If ``period`` names a date column, a key's rows before its ``since`` stay.
+        """
         written = self.append(name, rows, partition_by)
-        self._supersede(name, keys.frame.columns, keys.part)
+        self._supersede(name, keys.frame.drop(SINCE).columns, keys.part)
+        self._tables[name].period = period
         return written
 
     def drop(self, name: str) -> None:

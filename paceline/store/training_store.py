@@ -6,29 +6,23 @@ import json
 from collections.abc import Callable
 from dataclasses import asdict
 from enum import IntEnum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import DAY_US
-from paceline.operators.cohort import score_against_cohort
 from paceline.operators.export_files import file_records, file_verdicts, with_file_facts
 from paceline.operators.loading import load_activities, rejected_rows, with_optional_columns
-from paceline.operators.results import RESULT_KEYS, Results, athlete_results
+from paceline.operators.results import Results
 from paceline.operators.volume import daily_summaries
 from paceline.schema import EXPORT_COLUMNS, SESSION_COLUMNS
 from paceline.session import run_together
 from paceline.settings import DEFAULTS, Settings
-from paceline.store import compaction, layout, ledger, retention
-from paceline.store.layout import Athletes, SomeAthletes, row_id
+from paceline.store import compaction, layout, ledger, metrics, retention
+from paceline.store.layout import Athletes, SomeAthletes, record_row_counts, row_id
 from paceline.store.raw import merge_raw, record_watermark
-from paceline.store.refresh import (
-    compacted,
-    record_row_counts,
-    refresh_metrics,
-    refresh_sessions,
-    saved_training_days,
-)
+from paceline.store.sessions import compacted, refresh_sessions
 from paceline.store.tables import Draft, TableSet
 
 DEFAULT_SHARDS = 4
@@ -132,7 +126,7 @@ class TrainingStore:
                 return
             retention.expire(draft, watermark - horizon_us, self.settings)
             if self.depth >= Depth.METRICS:
-                refresh_metrics(draft, Athletes(draft), draft.read(layout.SESSIONS), self.settings)
+                metrics.rebuild_metrics(draft, self.settings)
             record_row_counts(draft)
 
         self._change(edit)
@@ -160,15 +154,7 @@ class TrainingStore:
     def results(self) -> Results:
         """The eight named results, all from one version."""
         self._require(Depth.METRICS)
-        saved = self.tables.snapshot()
-        tables = map(saved.read, (layout.SESSIONS, layout.DAILY, layout.WEEKLY))
-        results = athlete_results(*tables, self.settings) | {
-            "cohort_z": score_against_cohort(
-                saved_training_days(saved), saved.read(layout.COHORTS)
-            ),
-            "ramp": saved.read(layout.RAMP),
-        }
-        return {name: results[name] for name in RESULT_KEYS}
+        return metrics.saved_results(self.tables.snapshot(), self.settings)
 
     def _activities(self, name: str) -> DataFrame:
         saved = self.tables.snapshot()
@@ -189,7 +175,7 @@ class TrainingStore:
             self._resize(draft)
             edit(draft)
             if draft.facts[layout.DEPTH] < self.depth and draft.has(layout.RAW):
-                self._derive(draft, draft.read(layout.RAW))
+                self._derive_all(draft)
 
         self.tables.change(checked_edit)
 
@@ -222,20 +208,27 @@ class TrainingStore:
     def _absorb(self, draft: Draft, rows: DataFrame, keep_repeats: bool = False) -> None:
         changed = merge_raw(draft, rows, keep_repeats)
         self._on_step(layout.RAW)
-        run_together(
-            draft.spark,
-            [lambda: self._derive(draft, changed), lambda: record_watermark(draft, changed)],
-        )
+        is_current = draft.has(layout.SESSIONS) and draft.facts[layout.DEPTH] == self.depth
+        derive = partial(self._derive_touched, changed=changed) if is_current else self._derive_all
+        run_together(draft.spark, [lambda: derive(draft), lambda: record_watermark(draft, changed)])
 
-    def _derive(self, draft: Draft, changed: DataFrame) -> None:
-        """Refresh what follows from the ``changed`` raw rows, or from all on a first derivation."""
-        is_first = draft.facts[layout.DEPTH] < self.depth or not draft.has(layout.SESSIONS)
+    def _derive_all(self, draft: Draft) -> None:
         draft.facts[layout.DEPTH] = self.depth
         last_steps = [lambda: record_row_counts(draft)]
         if self.depth >= Depth.SESSIONS:
-            touched = Athletes(draft) if is_first else SomeAthletes(draft, changed)
-            sessions = refresh_sessions(draft, touched, self.settings)
+            refresh_sessions(draft, Athletes(draft), self.settings)
             self._on_step(layout.SESSIONS)
-            if self.depth >= Depth.METRICS:
-                last_steps.append(lambda: refresh_metrics(draft, touched, sessions, self.settings))
+        if self.depth >= Depth.METRICS:
+            last_steps.append(lambda: metrics.rebuild_metrics(draft, self.settings))
+        run_together(draft.spark, last_steps)
+
+    def _derive_touched(self, draft: Draft, changed: DataFrame) -> None:
+        touched = SomeAthletes(draft, changed)
+        before = metrics.saved_tallies(touched, touched.read(layout.SESSIONS), self.settings)
+        sessions = refresh_sessions(draft, touched, self.settings)
+        self._on_step(layout.SESSIONS)
+        last_steps = [lambda: record_row_counts(draft)]
+        if self.depth >= Depth.METRICS:
+            after = metrics.saved_tallies(touched, sessions, self.settings)
+            last_steps.append(lambda: metrics.update_metrics(draft, before, after, self.settings))
         run_together(draft.spark, last_steps)

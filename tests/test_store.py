@@ -28,6 +28,7 @@ from tests.support import (
     export_files,
     exports,
     numbered,
+    on,
     tangled_history,
 )
 
@@ -60,6 +61,41 @@ def test_updates_in_any_order_and_shard_count_end_in_the_state_of_a_rebuild(spar
     assert store.tables.snapshot().version == saved.version
 
 
+def test_a_night_writes_figures_only_from_where_they_change(spark, tmp_path):
+    midnight = at(days=196)
+    known = [
+        *daily("regular", [50.0] * 200),
+        *daily("back from a break", [50.0] * 100),
+        *daily("sent again", [50.0] * 200),
+        *daily("ends earlier", [50.0] * 150),
+        activity("ends earlier", midnight + timedelta(seconds=5), source="garmin"),
+        activity("starts later", midnight - timedelta(seconds=5), source="garmin"),
+        activity("changes zone", at(days=140), hr_mean=150.0),
+    ]
+    tonight = [
+        activity("regular", at(days=200), hr_mean=150.0),
+        activity("back from a break", at(days=200)),
+        *daily("sent again", [50.0]),
+        activity("ends earlier", midnight - timedelta(seconds=5)),
+        activity("starts later", midnight + timedelta(seconds=5)),
+        activity("changes zone", at(days=200), lthr=140.0),
+    ]
+    history = numbered(known + tonight)
+    store = TrainingStore(spark, str(tmp_path))
+    store.add_activities(activities(spark, history[: len(known)]))
+    store.add_activities(activities(spark, history[len(known) :]))
+
+    assert_no_drift(spark, store, history)
+    written = spark.read.parquet(str(tmp_path / layout.DAILY / "version=2"))
+    assert dict(written.groupBy("athlete_id").agg(F.min("date")).collect()) == {
+        "regular": on(196),
+        "back from a break": on(98),
+        "ends earlier": on(147),
+        "starts later": on(196),
+        "changes zone": on(140),
+    }
+
+
 def test_housekeeping_between_late_updates_changes_no_metric(spark, tmp_path):
     history = tangled_history(seed=3, athletes=5, rows_each=400, rest_hours=70)
 

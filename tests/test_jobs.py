@@ -59,6 +59,35 @@ def test_drift_is_reported_until_the_store_has_seen_the_whole_inbox(inbox, tmp_p
     assert run("drift", **places, out=tmp_path / "out") == 0
 
 
+def test_the_dashboard_and_the_weekly_report_count_a_copied_session_once(spark, inbox, tmp_path):
+    plan, out = tmp_path / "plan.csv", tmp_path / "out"
+    plan.write_text("athlete_id,week_start,planned_load\na,2024-01-01,200\na,tbd,300\n")
+
+    run("dashboard", activities=inbox, out=out)
+    run("weekly-report", activities=inbox, plan=plan, out=out)
+    totals = spark.read.parquet(str(out / "season_totals"))
+    assert column(totals, "season_load", "athlete_id") == [50, 0]
+    report = spark.read.csv(str(out / "weekly_report"), header=True)
+    assert column(report, "pct_of_plan", "athlete_id") == ["25.0", None]
+    assert column(spark.read.parquet(str(out / "plan_quarantine")), "reason") == ["bad_date"]
+
+
+def test_a_store_is_kept_up_by_separate_commands(spark, inbox, tmp_path, capsys):
+    store, out, night = (tmp_path / "store").as_uri(), tmp_path / "out", tmp_path / "night.csv"
+    night.write_text(EXPORT.replace("2024-01-09", "2024-05-20"))
+
+    run("season", store=store, days=inbox, shards=2)
+    run("night", store=store, activities=night, out=out)
+    run("compact", store=store)
+    run("export", store=store, out=out)
+    status = spark.read.csv(str(out / "status"), header=True)
+    assert column(status, "sessions", "athlete_id") == ["1", "2"]
+    assert column(spark.read.csv(str(out / "activities"), header=True), "athlete_id") == ["b"]
+    run("retain", store=store, **{"horizon-days": 1})
+    run("unused", store=store)
+    assert "sessions/version=1" in capsys.readouterr().out
+
+
 def test_shards_add_up_to_the_whole_club(spark, tmp_path):
     rows = exports(spark, map(as_export, tangled_history(seed=4, athletes=6, rows_each=60)))
     whole = full_rebuild(rows, Output(spark, str(tmp_path))).results()

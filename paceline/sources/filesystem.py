@@ -43,9 +43,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file. It must not exist yet."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file. It must not exist yet."""
         stream = self._files.create(self._at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -1,16 +1,28 @@
 """Ready-made corpus jobs, as functions of ``(spark, data_dir)``.
 
-They read the Parquet tables ``documents``, ``benchmark``, ``labels`` and ``pages``.
+They read the Parquet tables ``documents``, ``benchmark``, ``labels`` and ``pages``. Vocabulary
+files are taken from ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paceline.llm.decontamination import contamination_report
 from paceline.llm.exact_dedup import exact_duplicates
+from paceline.llm.language_id import identify_languages, train_language_model
+from paceline.llm.lattice import Vocabulary
+from paceline.llm.lm_scoring import score_documents
 from paceline.llm.mixing import Mixture, draw_mixture
 from paceline.llm.simhash import near_duplicates
+from paceline.llm.token_files import read_token_files, write_token_files
+from paceline.llm.tokenizing import Tokenizing
+from paceline.llm.toxicity import score_toxicity, train_on_flags
+from paceline.llm.web_archive import archive_inventory, archive_pages
+from paceline.session import work_folder
 from paceline.sources.tables import read_table
 
 # The training mix: two small curated domains beside the web, and English at twice the weight of
@@ -46,3 +58,54 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of exact copies, of which the latest stays."""
     return exact_duplicates(read_table(spark, data_dir, "documents"), keep="largest")
+
+
+def lm_scoring(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's log probability under models learned from four fifths of the corpus."""
+    vocabulary = Vocabulary.from_sentencepiece(_vocabulary("piece_bpe_32k.model", tokenizer_dir))
+    return score_documents(read_table(spark, data_dir, "documents"), vocabulary, _held_out(5))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model learned from two thirds of the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = identify_languages(docs, train_language_model(docs.where(~_held_out(3))))
+    return predicted.select("doc_id", _held_out(3), "lang_pred", "score", "ambiguous")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity, and whether it is to be rejected as toxic."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, train_on_flags(docs, read_table(spark, data_dir, "labels")))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and list what the archives then hold."""
+    folder = work_folder(spark, "warc")
+    archive_pages(read_table(spark, data_dir, "pages"), folder)
+    return archive_inventory(spark, folder)
+
+
+def token_output(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token files, and list what the files then hold."""
+    return export_tokens(read_table(spark, data_dir, "documents"), tokenizer_dir=tokenizer_dir)
+
+
+def export_tokens(
+    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write token files, by default to a new work folder; return each document's place and CRC."""
+    folder = folder or work_folder(docs.sparkSession, "tokens")
+    path = _vocabulary("word_bpe_49k.json", tokenizer_dir)
+    write_token_files(docs, folder, Tokenizing(path, end_id=2, word_wise=True))
+    stored = read_token_files(docs.sparkSession, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _held_out(folds: int) -> Column:
+    """Whether a document is in the one fold that no model learns from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1).alias("held_out")
+
+
+def _vocabulary(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

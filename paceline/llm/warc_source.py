@@ -78,7 +78,10 @@ def read_warc(
     _register(spark)
     reader = spark.read.format("warc").schema(", ".join(f"{c} {COLUMNS[c]}" for c in columns))
     tasks = spark.sparkContext.defaultParallelism
-    return reader.load(path, partitionBytes=partition_bytes, minPartitions=tasks).where(where)
+    scan = reader.load(path, partitionBytes=partition_bytes, minPartitions=tasks, pushFilters=True)
+    # Spark 4.1 keeps the filters last pushed into a Python source for all later uses of the same
+    # DataFrame. No filter is moved past a nondeterministic one, so only ``where`` is ever pushed.
+    return scan.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(
@@ -105,7 +108,12 @@ def _register(spark: SparkSession) -> None:
 
 
 class WarcSource(api.DataSource):
-    """Options: ``partitionBytes`` and ``minPartitions``; ``compress`` and ``fileBytes``."""
+    """The format behind ``read_warc`` and ``write_warc``.
+
+    Reading takes the options ``partitionBytes``, ``minPartitions`` and ``pushFilters``. The last is
+    off unless asked for, being safe only for a DataFrame that is always filtered alike. Writing
+    takes ``compress`` and ``fileBytes``.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -117,7 +125,8 @@ class WarcSource(api.DataSource):
     def reader(self, schema: StructType) -> WarcReader:
         size = int(self.options.get("partitionBytes", 2**27))
         tasks = int(self.options.get("minPartitions", 1))
-        return WarcReader(self.options["path"], to_arrow_schema(schema), size, tasks)
+        takes_filters = self.options.get("pushFilters", "false").lower() == "true"
+        return WarcReader(self.options["path"], to_arrow_schema(schema), size, tasks, takes_filters)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -134,11 +143,12 @@ class WarcReader(api.DataSourceReader):
     schema: pa.Schema
     partition_bytes: int
     min_partitions: int
+    takes_filters: bool
     conditions: tuple[api.Filter, ...] = ()
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
-        self.conditions = tuple(filter(_is_on_headers, filters))
-        return [condition for condition in filters if not _is_on_headers(condition)]
+        self.conditions = tuple(filter(_is_on_headers, filters)) if self.takes_filters else ()
+        return [condition for condition in filters if condition not in self.conditions]
 
     def partitions(self) -> list[api.InputPartition]:
         archives = sorted(self._archives(), key=lambda info: (-info.size, info.path))

@@ -28,7 +28,7 @@ from paceline.llm.workers import Batches, by_size, map_batches, offsets
 _TEXT_BYTES = 2**23
 _LATTICE_BYTES = 2**17
 _LONGEST_COMMON_WORD = 64
-_SUMS = ("n_known", "log_count", "score")
+_SUMS = ("n_known", "base_score", "score")
 
 
 @dataclass(frozen=True)
@@ -69,24 +69,24 @@ def score_documents(
     total, distinct = learned.agg(F.zeroifnull(F.sum("trained")), F.count("*")).first()
     adapted = adapt_vocabulary(learned, vocabulary, scoring)
 
-    common = _word_values(_most_common(counts, scoring.common_words), adapted).toArrow()
+    smoothed = total + 0.5 * (distinct + 1)
+    common = _word_values(_most_common(counts, scoring.common_words), adapted, smoothed).toArrow()
     partial = _sum_common_words(texts, common).withColumn("row", F.monotonically_increasing_id())
     partial = save_table(partial, "partial-scores")
     rest = (
         partial.select("row", F.explode("rare_words").alias("word"))
-        .join(_word_values(counts, adapted), "word")
+        .join(_word_values(counts, adapted, smoothed), "word")
         .groupBy("row")
         .agg(F.struct(*(F.sum(name).alias(name) for name in _SUMS)).alias("rest"))
     )
     whole = {name: F.col(name) + F.zeroifnull(f"rest.{name}") for name in _SUMS}
-    log_total = math.log10(total + 0.5 * (distinct + 1))
     return partial.join(rest, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
         whole["n_known"].alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (whole["log_count"] - F.col("n_tokens") * log_total).alias("base_score"),
+        whole["base_score"].alias("base_score"),
         whole["score"].alias("score"),
     )
 
@@ -139,7 +139,7 @@ def _most_common(counts: DataFrame, limit: int) -> DataFrame:
     return short
 
 
-def _word_values(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _word_values(counts: DataFrame, vocabulary: Vocabulary, smoothed_total: float) -> DataFrame:
     """What one occurrence of each word adds to a document's sums."""
 
     def add_score(batches: Batches) -> Batches:
@@ -151,7 +151,7 @@ def _word_values(counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return map_batches(words, add_score, "word string, trained long, score double").select(
         "word",
         (F.col("trained") > 0).cast("long").alias("n_known"),
-        F.log10(F.col("trained") + 0.5).alias("log_count"),
+        F.log10((F.col("trained") + 0.5) / smoothed_total).alias("base_score"),
         "score",
     )
 
@@ -181,6 +181,6 @@ def _sum_common_words(texts: DataFrame, common: pa.Table) -> DataFrame:
 
     schema = (
         "doc_id long, held_out boolean, n_tokens long, "
-        "n_known long, log_count double, score double, rare_words array<string>"
+        "n_known long, base_score double, score double, rare_words array<string>"
     )
     return map_batches(texts, per_batch, schema)

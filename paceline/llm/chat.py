@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paceline.llm.frames import broadcast_if_small
 from paceline.llm.template_compiler import Template
 from paceline.llm.workers import Batches, by_size, map_batches
+from paceline.scale.joins import broadcast_if_small
 
 _BATCH_BYTES = 2**22
 _ROW_BYTES = 2**9

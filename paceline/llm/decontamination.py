@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paceline.llm.frames import broadcast_if_small, text_key, without_rows
+from paceline.llm.frames import text_key, without_rows
+from paceline.scale.joins import broadcast_if_small
 
 # A token is a word, a number with its separators, or a sign that stands for a unit.
 _TOKEN = r"[\p{L}\p{M}]+|\p{N}+(?:[.,][0-9]+){0,8}|[$€£¥%°]"

@@ -1,4 +1,4 @@
-"""Joins, samples and saved tables that stay safe when one key holds a large share of the rows."""
+"""Saved tables, row filters and bounded samples that the corpus operators share."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.session import checkpoint, shuffle_partitions, work_folder
+from paceline.scale.joins import broadcast_if_small
+from paceline.session import work_folder
 
-MAX_BROADCAST_BYTES = 32 * 2**20
 _DRAWS = 2**40
 
 
@@ -21,21 +21,6 @@ def save_table(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Compute a join side once, and mark it for broadcast only if its measured size allows."""
-    saved = checkpoint(frame)
-    (size,) = saved.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return F.broadcast(saved) if (size or 0) <= MAX_BROADCAST_BYTES else saved
-
-
-def salted_lookup(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
-    """Left-join a table that has one row per ``key``, spreading each key over all tasks."""
-    salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
-    per_salt = salted.select(key, "_salt").distinct().join(per_key, key)
-    return salted.join(per_salt, [key, "_salt"], "left").drop("_salt")
-
-
 def text_key() -> Column:
     """Tells apart rows whose ``doc_id`` is missing or repeated, without carrying their text."""
     return F.xxhash64("text").alias("text_key")

@@ -15,7 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.llm.frames import broadcast_if_small, lookup
+from paceline.llm.frames import lookup
+from paceline.scale.joins import broadcast_if_small
 from paceline.scale.ordered import SlicedRows, running_sum
 from paceline.session import checkpoint
 

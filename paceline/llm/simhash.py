@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from paceline.llm.frames import broadcast_if_small, salted_lookup, text_key, without_rows
+from paceline.llm.frames import text_key, without_rows
 from paceline.llm.workers import Batches, map_batches
 from paceline.scale.components import connected_components
+from paceline.scale.joins import broadcast_if_small, salted_lookup
 from paceline.session import checkpoint
 
 BITS = 64

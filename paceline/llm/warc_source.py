@@ -26,7 +26,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paceline.llm.warc_records import Record, format_http, format_record, scan_records, split_http
-from paceline.llm.workers import Batches, by_size, open_location, ship_package
+from paceline.llm.workers import Batches, by_size, open_location
+from paceline.shipping import ship_package
 
 # The WARC headers that have a column of their own.
 HEADER_COLUMNS = {

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.llm.frames import broadcast_if_small, salted_lookup
 from paceline.llm.warc_source import read_warc, write_warc
+from paceline.scale.joins import broadcast_if_small, salted_lookup
 from paceline.session import checkpoint
 
 PAGE_ID_HEADER = "Page-ID"
@@ -25,7 +25,7 @@ def archive_pages(
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     instant = F.current_timestamp() if date is None else date
-    in_utc = F.to_utc_timestamp(instant, F.current_timezone())
+    in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     keyed = (
         pages.select(
             "page_id",

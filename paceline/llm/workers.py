@@ -1,9 +1,7 @@
-"""What Python tasks need: this package on the executors, batches of bounded size, and files."""
+"""What Python tasks need: batches of bounded size, their bytes as arrays, and files."""
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from urllib.parse import urlparse
@@ -12,30 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from paceline.session import work_folder
-from paceline.sources.filesystem import Folder
+from paceline.shipping import ship_package
 
 Batches = Iterable[pa.RecordBatch]
 
-_PACKAGE = Path(__file__).parents[1]
-_ARCHIVE = "paceline-tasks.zip"
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors that do not have it installed."""
-    context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in _PACKAGE.rglob("*.py"):
-            archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
-    folder = Folder(spark, work_folder(spark, "code"))
-    folder.write_bytes(_ARCHIVE, content.getvalue())
-    context.addPyFile(folder.join(_ARCHIVE))
-
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this package."""

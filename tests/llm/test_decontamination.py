@@ -70,7 +70,7 @@ def test_the_report_measures_coverage_and_changed_slots(report):
 def test_a_benchmark_too_large_to_broadcast_gives_the_same_report(
     spark, docs, benchmark, report, monkeypatch
 ):
-    monkeypatch.setattr("paceline.llm.frames.MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr("paceline.scale.joins.MAX_BROADCAST_BYTES", 0)
 
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         shuffled = contamination_report(docs, benchmark)

@@ -2,23 +2,40 @@
 
 A row joins the open session if it has the same sport and starts within the allowed gap after the
 session's end. That end is the first piece's start plus all durations, so pauses add up, and each
-decision depends on those before it. The rows are therefore walked through in order, in runs that
-no session crosses. An ordinary account, whose size has been checked, is a single run. A crowded
-one is cut wherever a row opens a session whatever came before.
+decision depends on those before it. The rows are therefore walked through in order, in packs that
+start at a row which opens a session whatever came before. An ordinary account has about a pack per
+quarter. A crowded one has packs of bounded size; where a chain of rows offers no such place to cut,
+it is walked in legs that hand on their open session.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.arrays import running_fold
 from paceline.scale.crowding import Ordering, along_timelines, crowded_limit
-from paceline.scale.ordered import SlicedRows, group_total, previous_row, running_min, running_sum
+from paceline.scale.ordered import (
+    OrderedRows,
+    SlicedRows,
+    group_total,
+    latest_known,
+    previous_row,
+    running_min,
+    running_sum,
+)
 from paceline.schema import SESSION_COLUMNS, TIMELINE_ORDER
+from paceline.session import checkpoint
 from paceline.settings import DEFAULTS, Settings
 
 _MINUTE_MS = 60_000
+_QUARTER_SECONDS = 91 * 86_400
+# The most rows in a leg, as a share of those that make an account crowded, and at the least.
+_LEG_SHARE = 0.1
+_MIN_LEG_ROWS = 32
 # Rows without duration at one instant are merged early from this share of a crowded account on.
 _PILE_SHARE = 0.001
 
@@ -59,13 +76,18 @@ def join_pieces(rows: DataFrame, max_gap_min: float, ordering: Ordering) -> Data
     max_gap_ms = round(max_gap_min * _MINUTE_MS)
     others = [name for name in rows.columns if name not in ("athlete_id", *TIMELINE_ORDER)]
     columns = [*TIMELINE_ORDER, *others]
+
+    def walk(packed: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(*columns))).alias("run")
+        last_first = F.posexplode(F.reverse(_sessions_of_run(max_gap_ms))).alias("_later", "parts")
+        runs = packed.groupBy("athlete_id", "_pack").agg(in_order)
+        return runs.select("athlete_id", "_pack", last_first)
+
     if ordering is SlicedRows:
-        groups = _label_runs(rows, max_gap_ms).groupBy("athlete_id", "_run")
+        sessions = _walk_in_legs(checkpoint(pack_crowded(rows, max_gap_ms)), walk)
     else:
-        groups = rows.groupBy("athlete_id")
-    runs = groups.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("run"))
-    sessions = runs.select("athlete_id", F.explode(_sessions_of_run(max_gap_ms)).alias("parts"))
-    return sessions.selectExpr(
+        sessions = walk(_pack_by_quarter(rows, max_gap_ms))
+    return sessions.drop("_pack", "_later").selectExpr(
         "*",
         *(f"parts[0].{name} AS {name}" for name in columns if name not in _COMBINED),
         *(
@@ -100,26 +122,60 @@ def _sessions_of_run(max_gap_ms: int) -> Column:
     return F.expr(f"transform(array({walk}), walk -> {sessions})[0]")
 
 
-def _label_runs(rows: DataFrame, max_gap_ms: int) -> DataFrame:
-    """Add ``_run``, which changes only on rows that are sure to open a session.
-
-    A session's pause is the sum of the gaps between neighbouring pieces, and is never negative.
-    So a row that takes the sum of all gaps so far to a new low opens a session. A row that cannot
-    follow its neighbour at all counts as a steep drop. Overlapping rows keep setting new lows:
-    the rows of a run fit end to end in the time it spans, so the clock bounds their number.
-    """
+def _gap_if_close(max_gap_ms: int) -> Column:
+    """The gap to the ``_previous`` row in milliseconds; null if the row cannot follow it at all."""
     gap = F.expr(_gap_ms("_previous.start_time", "_previous.duration_min", "start_time"))
-    may_join = (F.col("_previous.sport") == F.col("sport")) & (F.abs(gap) <= max_gap_ms + 1)
-    steep_drop = -2 * (max_gap_ms + 1)
+    return F.when((F.col("_previous.sport") == F.col("sport")) & (F.abs(gap) <= max_gap_ms + 1), gap)
+
+
+def _pack_by_quarter(rows: DataFrame, max_gap_ms: int) -> DataFrame:
+    """Add ``_pack``: the quarter of the last row so far that cannot follow its neighbour."""
+    quarter = F.floor(F.unix_seconds("start_time") / _QUARTER_SECONDS)
     return (
-        SlicedRows.of(rows, ["athlete_id"], TIMELINE_ORDER)
+        OrderedRows.of(rows, ["athlete_id"], TIMELINE_ORDER)
         .scan(_previous=previous_row("start_time", "sport", "duration_min"))
-        .scan(_level=running_sum(F.when(may_join, F.ceil(gap)).otherwise(steep_drop)))
-        .scan(_run=running_min(F.col("_level")))
+        .scan(_pack=latest_known(F.when(_gap_if_close(max_gap_ms).isNull(), quarter)))
         .rows
     )
 
 
+def pack_crowded(rows: DataFrame, max_gap_ms: int) -> DataFrame:
+    """Add ``_pack``, which changes only on rows that are sure to open a session, and its ``_leg``.
+
+    A row that cannot follow its neighbour opens a session, and starts a new chain. Within a chain,
+    a session's pause is the sum of the gaps between its pieces and is never negative, so a row
+    that takes the chain's sum of gaps to a new low opens a session too.
+    """
+    leg_rows = max(int(crowded_limit(rows.sparkSession) * _LEG_SHARE), _MIN_LEG_ROWS)
+    gap, pack = _gap_if_close(max_gap_ms), F.floor(F.col("_opener._place") / (leg_rows // 2))
+    scanned = (
+        SlicedRows.of(rows, ["athlete_id"], TIMELINE_ORDER)
+        .scan(
+            _previous=previous_row("start_time", "sport", "duration_min"),
+            _place=running_sum(F.lit(1)),
+        )
+        .scan(
+            _chain=running_sum(gap.isNull().cast("int")),
+            _level=running_sum(F.zeroifnull(F.ceil(gap))),
+        )
+        .scan(_opener=running_min(F.struct(-F.col("_chain"), "_level", "_place")))
+    )
+    leg = F.floor((F.col("_place") - pack * (leg_rows // 2)) / leg_rows)
+    return scanned.rows.select(*rows.columns, pack.alias("_pack"), leg.alias("_leg"))
+
+
+def _walk_in_legs(packed: DataFrame, walk: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Walk all packs one leg at a time, each leg starting with the session left open before it."""
+    (last_leg,) = packed.agg(F.max("_leg")).first()
+    finished, rows = [], packed.where("_leg = 0")
+    for leg in range(1, (last_leg or 0) + 1):
+        sessions = checkpoint(walk(rows))
+        finished.append(sessions.where("_later > 0"))
+        left_open = sessions.where("_later = 0").select("athlete_id", "_pack", F.inline("parts"))
+        rows = left_open.unionByName(packed.where(F.col("_leg") == leg).drop("_leg"))
+    return reduce(DataFrame.unionByName, finished, walk(rows))
+
+
 def _merge_simultaneous(pieces: DataFrame) -> DataFrame:
     """Merge the rows that directly follow rows without duration at the same instant.
 

@@ -4,12 +4,14 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import timedelta
+from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from paceline.operators import club, cohort, previews
 from paceline.operators.fitness import fitness_curves
-from paceline.operators.linked_accounts import linked_accounts
+from paceline.operators.linked_accounts import candidate_pairs, linked_accounts
 from tests.support import activities, activity, assert_same_rows, at, column, daily, records
 
 
@@ -158,3 +160,17 @@ def test_estimated_active_athletes_are_within_five_percent(spark, big_club):
         for days in (7, 28):
             active = {name for name, age in ages if 0 <= age < days}
             assert row[f"active_{days}d"] == pytest.approx(len(active), rel=0.05)
+
+
+@pytest.mark.parametrize("regulars", [0, 3])
+def test_accounts_that_take_the_same_classes_are_paired_only_where_linked(spark, regulars):
+    draw = random.Random(3)
+    sizes = [30] * regulars + [draw.randint(1, 8) for _ in range(1_000)]
+    classes = [set(draw.sample(range(60), size)) for size in sizes]
+    rows = [{"account": n, "workout": w, "holders": 80} for n, own in enumerate(classes) for w in own]
+    links = {(a, b) for a, b in combinations(range(len(sizes)), 2) if len(classes[a] & classes[b]) > 2}
+
+    holdings = spark.createDataFrame(pa.Table.from_pylist(rows))
+    candidates = list(map(tuple, candidate_pairs(holdings, min_shared=3).collect()))
+    assert set(candidates) >= links
+    assert len(candidates) <= len(links) + regulars * len(sizes)

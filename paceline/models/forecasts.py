@@ -21,12 +21,13 @@ from paceline.settings import DEFAULTS, Settings
 TEST_WEEKS = 12
 MIN_HISTORY_WEEKS = 4
 WARNING_DAYS = 7
-# Ratios are clipped to this, so that one odd history cannot steer the fit.
-_MAX_RATIO = 4.0
+# The default of ``max_ratio``. Ratios that serve as features are clipped to it, so that one odd
+# history cannot steer the fit. No row is dropped, and no label or forecast is clipped.
+MAX_RATIO = 4.0
 
 
 def forecast_weekly_load(
-    sessions: DataFrame, plan: DataFrame, settings: Settings = DEFAULTS
+    sessions: DataFrame, plan: DataFrame, settings: Settings = DEFAULTS, max_ratio: float = MAX_RATIO
 ) -> DataFrame:
     """Forecast each of the last finished weeks from the weeks before it and from the plan.
 
@@ -43,7 +44,7 @@ def forecast_weekly_load(
         past = along.rowsBetween(-weeks, -1)
         done = F.sum(F.when(planned.isNotNull(), load)).over(past)
         share_done = F.try_divide(done, F.sum(planned).over(past))
-        return planned * _clipped(F.coalesce(share_done, F.lit(1)))
+        return planned * _clipped(F.coalesce(share_done, F.lit(1)), max_ratio)
 
     history = {f"mean_of_{weeks}": mean_of_last(weeks) for weeks in (1, 2, 4, 12, 26)}
     history["four_weeks_ago"] = F.lag(load, 4).over(along)
@@ -85,7 +86,9 @@ def forecast_weekly_load(
     )
 
 
-def predict_overreach(sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def predict_overreach(
+    sessions: DataFrame, settings: Settings = DEFAULTS, max_ratio: float = MAX_RATIO
+) -> DataFrame:
     """The ``risk`` that an unflagged athlete is flagged within a week, for the recent days.
 
     A logistic model reads how load is spread over the chronic window, and how often the athlete
@@ -95,14 +98,14 @@ def predict_overreach(sessions: DataFrame, settings: Settings = DEFAULTS) -> Dat
     coming = along.rowsBetween(1, WARNING_DAYS)
 
     def share_of_last(days: int) -> Column:
-        return _clipped(F.try_divide(F.sum("load").over(trailing_days(days)), "chronic"))
+        return _clipped(F.try_divide(F.sum("load").over(trailing_days(days)), "chronic"), max_ratio)
 
     chronic_window = trailing_days(rule.chronic_days)
     unevenness = F.try_divide(F.sqrt(F.sum(F.col("load") ** 2).over(chronic_window)), "chronic")
     features = {
         **{f"share_of_last_{days}": share_of_last(days) for days in (1, 2, 4, 7, 14, 21, 24)},
-        "acwr_squared": _clipped(F.col("acwr")) ** 2,
-        "unevenness": _clipped(unevenness),
+        "acwr_squared": _clipped(F.col("acwr"), max_ratio) ** 2,
+        "unevenness": _clipped(unevenness, max_ratio),
         "flag_rate": F.avg(F.col("flag").cast("int")).over(along),
     }
     days = with_workload(daily_load(sessions), rule).withColumns(
@@ -127,5 +130,5 @@ def predict_overreach(sessions: DataFrame, settings: Settings = DEFAULTS) -> Dat
     return scored.select("athlete_id", "date", "flagged_soon", risk.alias("risk"))
 
 
-def _clipped(ratio: Column) -> Column:
-    return F.least(F.greatest(ratio, F.lit(0.0)), F.lit(_MAX_RATIO))
+def _clipped(ratio: Column, max_ratio: float) -> Column:
+    return F.least(F.greatest(ratio, F.lit(0.0)), F.lit(max_ratio))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -18,16 +20,16 @@ from paceline.settings import DEFAULTS, Settings
 LONGEST_REAL_MINUTES = 480
 # Heart rates outside these fractions of threshold are sensor faults.
 REAL_INTENSITY = (0.4, 1.3)
-# Keeps an estimate finite whatever the input.
-_MAX_LOG_LOAD = 50.0
 
 
-def estimate_missing_load(workouts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def estimate_missing_load(
+    workouts: DataFrame, settings: Settings = DEFAULTS, max_load: float = sys.float_info.max
+) -> DataFrame:
     """``predicted_load`` for workouts without a load, and for held-out recent ones with a load.
 
     Load grows as a product of duration, a power of intensity and a factor per sport, so its
     logarithm is fitted by least squares. Sessions without a usable heart rate get their own
-    factors.
+    factors. No estimate exceeds ``max_load``, which by default only keeps it finite.
     """
     intensity = _intensity()
     is_timed = F.col("duration_min") <= LONGEST_REAL_MINUTES
@@ -56,7 +58,7 @@ def estimate_missing_load(workouts: DataFrame, settings: Settings = DEFAULTS) ->
         cases.where(~is_training),
         prediction=F.lit(float("-inf")),
     )
-    estimate = F.exp(F.least("prediction", F.lit(_MAX_LOG_LOAD)))
+    estimate = F.least(F.exp("prediction"), F.lit(max_load))
     return scored.select("workout_id", "subset", "load", estimate.alias("predicted_load"))
 
 

@@ -1,14 +1,12 @@
-"""Fits each athlete's own response to training against their tested threshold power.
+"""Picks for each athlete the fitness span that best tracks their tested threshold power.
 
-For given spans the fits are linear, so one aggregate per athlete yields the moments for a whole
-grid of spans, and the best candidate is picked within the row.
+For a given span the fit is linear, so one aggregate per athlete yields the moments for all
+spans on offer, and the best candidate is picked within the row.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +16,6 @@ from paceline.operators.fitness import with_curves
 from paceline.operators.timeline import training_days
 
 FITNESS_SPANS = (14, 28, 42, 56, 84, 112)
-FATIGUE_SPANS = (3, 7, 11)
 MIN_OBSERVATIONS = 30
 # A curve that ranges over no more than this explains nothing.
 MIN_CURVE_RANGE = 1e-6
@@ -48,91 +45,7 @@ def fit_fitness_span(sessions: DataFrame, spans: Sequence[int] = FITNESS_SPANS)
     return fits.where(F.col("best").isNotNull()).select("athlete_id", *fitted, "observations")
 
 
-def fit_fitness_fatigue(
-    sessions: DataFrame,
-    fitness_spans: Sequence[int] = FITNESS_SPANS,
-    fatigue_spans: Sequence[int] = FATIGUE_SPANS,
-) -> DataFrame:
-    """Per athlete, the Banister model ``power = baseline + gain * fitness - gain * fatigue``.
-
-    Gains are never negative, and time constants are in days. ``taper_days`` is how long before a
-    race a session still costs more than it gives; it is null if training shows no benefit.
-    """
-    pairs = list(product(fitness_spans, fatigue_spans))
-    shared = {f"shared_{slow}_{fast}": (slow, fast) for slow, fast in pairs}
-    moments = _moments(
-        sessions,
-        sorted({*fitness_spans, *fatigue_spans}),
-        *(F.covar_pop(*map(_curve, spans)).alias(name) for name, spans in shared.items()),
-    )
-    grid = [
-        F.struct(
-            F.lit(_time_constant(slow)).alias("fitness_days"),
-            F.lit(_time_constant(fast)).alias("fatigue_days"),
-            F.lit((slow + 1) / (fast + 1)).alias("impulse_ratio"),
-            F.col(_curve(slow)).alias("fitness"),
-            F.col(_curve(fast)).alias("fatigue"),
-            F.col(name).alias("shared"),
-        )
-        for name, (slow, fast) in shared.items()
-    ]
-    athlete = ["athlete_id", "observations", "mean", "variance"]
-    candidates = moments.select(*athlete, F.inline(F.array(*grid))).select("*", F.inline(_gains()))
-
-    up, down = F.col("fitness_gain"), F.col("fatigue_gain")
-    r2 = (up * F.col("fitness.with_power") - down * F.col("fatigue.with_power")) / F.col("variance")
-    break_even = F.try_divide(
-        F.log(F.try_divide(down, up) * F.col("impulse_ratio")),
-        1 / F.col("fatigue_days") - 1 / F.col("fitness_days"),
-    )
-    baseline = F.col("mean") - up * F.col("fitness.mean") + down * F.col("fatigue.mean")
-    fit = F.struct(
-        baseline.alias("baseline"),
-        up,
-        down,
-        "fitness_days",
-        "fatigue_days",
-        F.when(up > 0, F.greatest(break_even, F.lit(0.0))).alias("taper_days"),
-        r2.alias("r2"),
-        F.sqrt(F.greatest(1 - r2, F.lit(0.0)) * F.col("variance")).alias("rmse"),
-        "observations",
-    )
-    best_first = F.struct(-F.round(r2, COMPARE_DECIMALS), "fitness_days", "fatigue_days", up, down)
-    feasible = candidates.where((up >= 0) & (down >= 0))
-    best = feasible.groupBy("athlete_id").agg(F.min_by(fit, best_first).alias("fit"))
-    return best.select("athlete_id", "fit.*")
-
-
-def _gains() -> Column:
-    """Least-squares gains with both curves, either alone, and neither.
-
-    The best fit without negative gains is always one of these four.
-    """
-    fitness, fatigue, shared = F.col("fitness"), F.col("fatigue"), F.col("shared")
-    spreads = fitness["variance"] * fatigue["variance"]
-    are_distinct = fitness["is_usable"] & fatigue["is_usable"] & (shared**2 < spreads * (1 - 1e-9))
-    determinant = F.when(are_distinct, spreads - shared**2)
-
-    def beside(curve: Column, other: Column) -> Column:
-        own_part = curve["with_power"] * other["variance"] - other["with_power"] * shared
-        return own_part / determinant
-
-    def alone(curve: Column) -> Column:
-        return F.when(curve["is_usable"], F.try_divide(curve["with_power"], curve["variance"]))
-
-    zero = F.lit(0.0)
-    options = [
-        (beside(fitness, fatigue), -beside(fatigue, fitness)),
-        (alone(fitness), zero),
-        (zero, -alone(fatigue)),
-        (zero, zero),
-    ]
-    return F.array(
-        *(F.struct(a.alias("fitness_gain"), b.alias("fatigue_gain")) for a, b in options)
-    )
-
-
-def _moments(sessions: DataFrame, spans: Sequence[int], *extra: Column) -> DataFrame:
+def _moments(sessions: DataFrame, spans: Sequence[int]) -> DataFrame:
     """Per athlete with enough differing observations, the moments of power and of each curve."""
     curves = {_curve(span): span for span in spans}
     days = with_curves(training_days(sessions, F.max("ftp").alias("power")), curves)
@@ -153,7 +66,6 @@ def _moments(sessions: DataFrame, spans: Sequence[int], *extra: Column) -> DataF
             F.avg("power").alias("mean"),
             F.var_pop("power").alias("variance"),
             (F.min("power") < F.max("power")).alias("power_varies"),
-            *extra,
             *of_curves,
         )
     )
@@ -162,8 +74,3 @@ def _moments(sessions: DataFrame, spans: Sequence[int], *extra: Column) -> DataF
 
 def _curve(span: int) -> str:
     return f"curve_{span}"
-
-
-def _time_constant(span: int) -> float:
-    """The days in which a curve of this span falls to 1/e."""
-    return -1 / math.log(1 - 2 / (span + 1))

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.models import calibration, forecasts, missing_values, response, training_groups
+from paceline.models import (
+    banister,
+    calibration,
+    forecasts,
+    missing_values,
+    response,
+    training_groups,
+)
 from paceline.queries.athletes import workouts_and_plan
 from paceline.sources.tables import read_table
 
@@ -46,4 +53,4 @@ def fit_fitness_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_fitness_fatigue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each athlete's fitness-fatigue response, and the taper that follows from it."""
-    return response.fit_fitness_fatigue(read_table(spark, data_dir, "workouts"))
+    return banister.fit_fitness_fatigue(read_table(spark, data_dir, "workouts"))

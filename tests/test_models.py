@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.dates import utc_day
 from paceline.models import forecasts, missing_values, response, training_groups
+from paceline.models.banister import Bounds, fit_fitness_fatigue
 from paceline.models.learning import in_test_period
 from paceline.operators.timeline import latest_day
 from paceline.queries import models, models_sql
@@ -171,11 +172,13 @@ def test_fits_recover_a_known_response(spark):
     draw = random.Random(0)
     loads = [draw.uniform(0, 100) * (1.5 + math.sin(day / 25)) for day in range(300)]
     fitness, fatigue = brute_force.curve(loads, 56), brute_force.curve(loads, 7)
+    off_grid = [brute_force.curve(loads, -2 / math.expm1(-1 / days) - 1) for days in (35, 12)]
     powers = {
         "both": [
             200 + 0.8 * fit - 0.3 * tired for fit, tired in zip(fitness, fatigue, strict=True)
         ],
         "fitness only": [150 + 0.5 * fit for fit in fitness],
+        "slow to recover": [200 + fit - 0.4 * tired for fit, tired in zip(*off_grid, strict=True)],
         "never changes": [250.0] * 300,
         "few tests": fitness[:29],
     }
@@ -188,7 +191,7 @@ def test_fits_recover_a_known_response(spark):
         ],
     )
 
-    both, single = records(response.fit_fitness_fatigue(rows), "athlete_id")
+    both, single, slow = records(fit_fitness_fatigue(rows), "athlete_id")
     fitted = [both[name] for name in ("baseline", "fitness_gain", "fatigue_gain", "r2")]
     assert fitted == pytest.approx([200, 0.8, 0.3, 1])
     assert (both["fitness_days"], both["fatigue_days"]) == pytest.approx((28.0, 3.48), abs=0.01)
@@ -198,6 +201,9 @@ def test_fits_recover_a_known_response(spark):
     )
     assert gain == pytest.approx(cost)
     assert single["fatigue_gain"] == pytest.approx(0, abs=1e-9)
+    assert (slow["fitness_days"], slow["fatigue_days"]) == pytest.approx((35, 12), abs=0.01)
+    hemmed_in = fit_fitness_fatigue(rows, Bounds(fatigue_days=(1, 8)))
+    assert column(hemmed_in, "at_bound", "athlete_id") == [False, False, True]
 
-    _, line = records(response.fit_fitness_span(rows), "athlete_id")
+    _, line, _ = records(response.fit_fitness_span(rows), "athlete_id")
     assert (line["span_days"], line["slope"], line["intercept"]) == pytest.approx((56, 0.5, 150))

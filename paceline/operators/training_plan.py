@@ -153,8 +153,9 @@ def safe_load_schedule(
     """The most load each athlete can take on each coming day without passing the flag threshold.
 
     Covers athletes with a full chronic window behind them and a session in it. Each day assumes
-    that the allowances before it were used. Where old load leaves the window, even an allowance
-    of 0 can put ``acwr`` above the threshold.
+    that the allowances before it were used. An allowance must be safe on every day on which it is
+    still in the acute window, while old load leaves the chronic one. So only load from before the
+    schedule can put ``acwr`` above the threshold.
     """
     rule = settings.acwr
     scale = rule.chronic_days / rule.acute_days
@@ -178,9 +179,13 @@ def safe_load_schedule(
         return array_sum(F.slice(loads, F.size(loads) - count + 1, count))
 
     def plan_next_day(loads: Column, _: Column) -> Column:
-        chronic, acute = (sum_of_last(loads, n - 1) for n in (rule.chronic_days, rule.acute_days))
-        headroom = (rule.flag_threshold * chronic - scale * acute) / (scale - rule.flag_threshold)
-        return F.array_append(loads, F.greatest(headroom, F.lit(0.0)))
+        def headroom(days_later: int) -> Column:
+            chronic = sum_of_last(loads, rule.chronic_days - 1 - days_later)
+            acute = sum_of_last(loads, rule.acute_days - 1 - days_later)
+            return (rule.flag_threshold * chronic - scale * acute) / (scale - rule.flag_threshold)
+
+        tightest = F.array_min(F.array(*map(headroom, range(rule.acute_days))))
+        return F.array_append(loads, F.greatest(tightest, F.lit(0.0)))
 
     coming = F.sequence(F.lit(1), F.lit(days))
     scheduled = histories.withColumn("loads", F.aggregate(coming, F.col("loads"), plan_next_day))

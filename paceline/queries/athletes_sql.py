@@ -272,7 +272,9 @@ SAFE_LOAD_SCHEDULE = statement(
         SELECT athlete_id, ahead + 1, list_prepend(room, loads[1:26]), room,
             4 * (list_sum(loads[1:6]) + room) / nullif(list_sum(loads) + room, 0)
         FROM (
-            SELECT *, greatest(0, 0.6 * list_sum(loads) - 1.6 * list_sum(loads[1:6])) AS room
+            SELECT *, greatest(0, list_min(list_transform(range(7), lambda k:
+                0.6 * list_sum(loads[1:27 - k]) - 1.6 * coalesce(list_sum(loads[1:6 - k]), 0)
+            ))) AS room
             FROM schedule WHERE ahead < 14)
     )""",
     f"""SELECT athlete_id, {_LAST_DAY} + ahead AS date, allowance, acwr

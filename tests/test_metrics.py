@@ -131,7 +131,7 @@ def test_breaks_need_fourteen_idle_days(spark):
     assert (found["last_date"], found["return_date"], found["idle_days"]) == (on(14), on(29), 14)
 
 
-def test_using_up_each_allowance_lands_on_the_threshold_without_a_flag(spark):
+def test_using_up_each_allowance_reaches_the_threshold_but_never_passes_it(spark):
     history = daily("a", [60.0, 0, 40.0] * 10)
     schedule = records(training_plan.safe_load_schedule(activities(spark, history)), "date")
     followed = daily("a", [day["allowance"] for day in schedule], first_day=30)
@@ -139,8 +139,16 @@ def test_using_up_each_allowance_lands_on_the_threshold_without_a_flag(spark):
     days = records(workload.acwr_flags(activities(spark, history + followed)), "date")[30:]
     for planned, actual in zip(schedule, days, strict=True):
         assert planned["acwr"] == pytest.approx(actual["acwr"])
-        if planned["allowance"] > 0:
-            assert (actual["acwr"], actual["flag"]) == (pytest.approx(1.5), False)
+        assert not actual["flag"]
+    assert max(day["acwr"] for day in days) == pytest.approx(1.5)
+
+
+def test_an_allowance_leaves_room_for_old_load_to_leave_the_chronic_window(spark):
+    history = daily("a", [1000.0] + [0] * 18 + [100.0]) + daily("latest", [1.0], first_day=26)
+
+    schedule = records(training_plan.safe_load_schedule(activities(spark, history)), "date")
+    assert schedule[0]["allowance"] == pytest.approx(0.6 * 100)
+    assert max(day["acwr"] for day in schedule) == pytest.approx(1.5)
 
 
 def test_a_clubs_settings_act_like_a_settings_file(spark):

@@ -11,6 +11,7 @@ from paceline.operators.dedup import COPY_GROUP, collapse_copies, label_copies
 from paceline.operators.stitch import as_pieces, join_pieces
 from paceline.operators.volume import weekly_load
 from paceline.scale.crowding import Ordering, along_timelines, split_crowded
+from paceline.scale.joins import broadcast_if_small
 from paceline.scale.medians import exact_medians
 from paceline.scale.ordered import max_before
 from paceline.schema import SESSION_COLUMNS
@@ -22,8 +23,8 @@ _MAD_TO_SIGMA = 0.6745
 ODD_SCORE = 3.5
 MIN_SESSIONS_FOR_NORM = 20
 
-# Durations are cut off here, some 30,000 years, so that every end fits in 64 bits.
-_LONGEST_SECONDS = 1e12
+# Any two longer durations differ by more than the whole calendar, so they alone order their ends.
+_COUNTED_SECONDS = 1e30
 
 
 def session_lineage(activities: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -97,25 +98,33 @@ def overlapping_sessions(workouts: DataFrame) -> DataFrame:
     Each is reported once, against the earlier workout that ends last. That is a running maximum,
     so no pairs of workouts are formed.
     """
-    seconds = F.round(F.least(F.col("duration_min") * 60, F.lit(_LONGEST_SECONDS))).cast("long")
-    start = F.unix_micros("start_time")
+    seconds, start = F.col("duration_min") * 60, F.unix_micros("start_time")
+    counted = F.round(F.least(seconds, F.lit(_COUNTED_SECONDS))).cast("decimal(31, 0)")
     timed = workouts.where(F.col("duration_min") > 0).select(
-        "athlete_id", "workout_id", "start_time", "sport", (
-            start + seconds * SECOND_US
-        ).alias("end")
+        "athlete_id",
+        "workout_id",
+        "start_time",
+        "sport",
+        F.when(seconds > _COUNTED_SECONDS, F.col("duration_min")).alias("beyond_counting"),
+        (start + counted * SECOND_US).alias("end"),
     )
 
     def work(rows: DataFrame, ordering: Ordering) -> DataFrame:
-        ends_last = F.struct("end", F.bitwise_not("workout_id"), "workout_id", "sport")
+        ends_last = F.struct(
+            "beyond_counting", "end", F.bitwise_not("workout_id"), "workout_id", "sport"
+        )
         timeline = ordering.of(rows, ["athlete_id"], ["start_time", "workout_id"])
         return timeline.scan(other=max_before(ends_last)).rows.where(start < F.col("other.end"))
 
+    minutes = F.col("beyond_counting"), F.col("other.beyond_counting")
+    overlap = F.when(minutes[0].isNotNull() & minutes[1].isNotNull(), F.least(*minutes) * 60)
+    overlap = overlap.otherwise((F.least("end", "other.end") - start).cast("double") / SECOND_US)
     return along_timelines(timed, work).select(
         "workout_id",
         "athlete_id",
         "start_time",
         F.col("other.workout_id").alias("other_workout_id"),
-        ((F.least("end", "other.end") - start) / SECOND_US).alias("overlap_s"),
+        overlap.alias("overlap_s"),
         (F.col("sport") == F.col("other.sport")).alias("same_sport"),
     )
 
@@ -126,9 +135,10 @@ def odd_sessions(workouts: DataFrame) -> DataFrame:
     ``usual`` is the exact median, and ``spread`` the exact median distance from it.
     """
     rates = workouts.where((F.col("duration_min") > 0) & (F.col("load") > 0)).select(
-        "workout_id", "athlete_id", "sport", F.try_divide("load", "duration_min").alias(
-            "load_per_min"
-        )
+        "workout_id",
+        "athlete_id",
+        "sport",
+        F.try_divide("load", "duration_min").alias("load_per_min"),
     )
     ordinary, crowded = split_crowded(rates)
     normed = _with_norms(ordinary)
@@ -152,9 +162,10 @@ def _with_norms(rates: DataFrame) -> DataFrame:
 
 
 def _with_norms_of_crowds(rates: DataFrame) -> DataFrame:
-    """``_with_norms`` without windows. Each broadcast has a row per crowded account and sport."""
+    """``_with_norms`` without windows, which would put a crowded account into one task."""
     group = ["athlete_id", "sport"]
-    usual = checkpoint(exact_medians(rates, group, "load_per_min", "usual", sessions=F.count("*")))
-    centred = rates.join(F.broadcast(usual), group)
+    usual = exact_medians(rates, group, "load_per_min", "usual", sessions=F.count("*"))
+    centred = rates.join(broadcast_if_small(usual), group)
     distances = centred.withColumn("distance", F.abs(F.col("load_per_min") - F.col("usual")))
-    return centred.join(F.broadcast(exact_medians(distances, group, "distance", "spread")), group)
+    spreads = exact_medians(distances, group, "distance", "spread")
+    return centred.join(broadcast_if_small(spreads), group)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceline.scale.crowding import Ordering, along_timelines
 from paceline.scale.ordered import (
+    OrderedRows,
     earliest_known,
     group_total,
     latest_known,
@@ -15,6 +18,7 @@ from paceline.scale.ordered import (
     running_sum,
 )
 from paceline.schema import THRESHOLDS, TIMELINE_ORDER
+from paceline.session import checkpoint
 from paceline.settings import DEFAULTS, AthleteDefaults, Settings
 
 
@@ -23,23 +27,16 @@ def fill_attributes(activities: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
     Rows before the first stamp take that stamp, and athletes without any take the defaults.
     """
-    return along_timelines(
-        activities, lambda rows, ordering: fill_thresholds(
-            rows, settings.athlete_defaults, ordering
-        )
-    )
+    defaults = settings.athlete_defaults
+    return along_timelines(activities, lambda rows, order: fill_thresholds(rows, defaults, order))
 
 
 def fill_thresholds(rows: DataFrame, defaults: AthleteDefaults, ordering: Ordering) -> DataFrame:
     """``fill_attributes`` as one step of a longer job along the timelines."""
-    scans, filled = {}, {}
-    for name in THRESHOLDS:
-        scans[f"_latest_{name}"] = latest_known(F.col(name))
-        scans[f"_first_{name}"] = earliest_known(F.col(name))
-        default = F.lit(getattr(defaults, name))
-        filled[name] = F.coalesce(f"_latest_{name}", f"_first_{name}", default)
-    scanned = ordering.of(rows, ["athlete_id"], TIMELINE_ORDER).scan(**scans)
-    return scanned.rows.withColumns(filled).drop(*scans)
+    filled = _fill_from_neighbours(ordering.of(rows, ["athlete_id"], TIMELINE_ORDER))
+    return filled.withColumns(
+        {name: F.coalesce(name, F.lit(getattr(defaults, name))) for name in THRESHOLDS}
+    )
 
 
 def threshold_history(activities: DataFrame) -> DataFrame:
@@ -81,3 +78,44 @@ def _runs_of_equal_stamps(rows: DataFrame, ordering: Ordering) -> DataFrame:
         F.col("before.threshold").alias("previous_threshold"),
         (next_position - F.col("position")).alias("stamps"),
     )
+
+
+def thresholds_as_of(
+    workouts: DataFrame, history: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The thresholds of ``threshold_history`` that held when each workout started, and since when.
+
+    A workout before an athlete's first value takes that one. Without any, the default applies and
+    has no date. Workouts and changes are merged into one timeline, so no pairs of them are formed.
+    """
+    value = F.struct("threshold", "valid_from")
+    changes = history.select(
+        "athlete_id",
+        F.col("valid_from").alias("start_time"),
+        F.lit(False).alias("is_workout"),
+        *(F.when(F.col("attribute") == name, value).alias(name) for name in THRESHOLDS),
+    )
+    asked = ["workout_id", "athlete_id", "start_time"]
+    lookups = workouts.select(*asked, F.lit(True).alias("is_workout"))
+
+    def work(rows: DataFrame, ordering: Ordering) -> DataFrame:
+        timeline = ordering.of(rows, ["athlete_id"], ["start_time", "is_workout", "workout_id"])
+        return _fill_from_neighbours(timeline).where("is_workout")
+
+    timelines = lookups.unionByName(checkpoint(changes), allowMissingColumns=True)
+    defaults = asdict(settings.athlete_defaults)
+    return along_timelines(timelines, work).select(
+        *asked,
+        *(F.coalesce(f"{name}.threshold", F.lit(defaults[name])).alias(name) for name in THRESHOLDS),
+        *(F.col(f"{name}.valid_from").alias(f"{name.split('_')[0]}_from") for name in THRESHOLDS),
+    )
+
+
+def _fill_from_neighbours(timeline: OrderedRows) -> DataFrame:
+    """Give each threshold column its latest known value, or else the athlete's first."""
+    scans, filled = {}, {}
+    for name in THRESHOLDS:
+        scans[f"_latest_{name}"] = latest_known(F.col(name))
+        scans[f"_first_{name}"] = earliest_known(F.col(name))
+        filled[name] = F.coalesce(f"_latest_{name}", f"_first_{name}")
+    return timeline.scan(**scans).rows.withColumns(filled).drop(*scans)

@@ -62,6 +62,12 @@ def threshold_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.threshold_history(read_table(spark, data_dir, "stored_activities"))
 
 
+def thresholds_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thresholds that held, by the dated history, when each workout started."""
+    workouts = read_table(spark, data_dir, "workouts")
+    return thresholds.thresholds_as_of(workouts, threshold_history(spark, data_dir))
+
+
 def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workouts that start while another of the same athlete is still running."""
     return audit.overlapping_sessions(read_table(spark, data_dir, "workouts"))

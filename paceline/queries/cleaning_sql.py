@@ -132,6 +132,22 @@ THRESHOLD_HISTORY = statement(
     FROM runs WINDOW history AS (PARTITION BY athlete_id, attribute ORDER BY valid_from)""",
 )
 
+THRESHOLDS_AS_OF = f"""
+SELECT workout_id, athlete_id, start_time,
+    coalesce(max(threshold) FILTER (attribute = 'ftp'), 230) AS ftp,
+    coalesce(max(threshold) FILTER (attribute = 'lthr'), 165) AS lthr,
+    coalesce(max(threshold) FILTER (attribute LIKE 'css%'), 95) AS css_pace_s_per_100m,
+    max(valid_from) FILTER (attribute = 'ftp') AS ftp_from,
+    max(valid_from) FILTER (attribute = 'lthr') AS lthr_from,
+    max(valid_from) FILTER (attribute LIKE 'css%') AS css_from
+FROM (
+    SELECT workout_id, workouts.athlete_id, start_time, attribute, threshold, valid_from
+    FROM workouts LEFT JOIN ({THRESHOLD_HISTORY}) history
+      ON history.athlete_id = workouts.athlete_id
+     AND (valid_from <= start_time OR previous_threshold IS NULL)
+     AND (start_time < valid_to OR valid_to IS NULL))
+GROUP BY ALL"""
+
 OVERLAPPING_SESSIONS = statement(
     """spans AS (
         SELECT *, epoch_us(start_time) AS start_us,

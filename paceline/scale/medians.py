@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.session import checkpoint
+from paceline.scale.joins import broadcast_if_small
 
 # The quantile sketch misses a rank by at most one part in this many.
 _SKETCH_ACCURACY = 10_000
@@ -21,15 +21,13 @@ def exact_medians(
     A first pass sketches two values that are sure to enclose the median. Clamping all others to
     that bracket leaves the median where it is and collapses them before the shuffle, so a second
     pass sorts only the distinct values of about a thousandth of a group.
-
-    A row per group is broadcast, so the number of groups must be bounded, as by the calendar.
     """
     margin = 4 / _SKETCH_ACCURACY
     sketched = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
     # In a small group the margin is less than a row, so it gets no bracket.
     bracket = F.when(F.count("*") >= _SKETCH_ACCURACY, sketched).alias("_bracket")
     others = [aggregate.alias(column) for column, aggregate in extra.items()]
-    groups = F.broadcast(checkpoint(rows.groupBy(*keys).agg(bracket, *others)))
+    groups = broadcast_if_small(rows.groupBy(*keys).agg(bracket, *others))
 
     clamped = F.least(F.greatest(value, F.get("_bracket", 0)), F.get("_bracket", 1))
     bracketed = rows.join(groups.select(*keys, "_bracket"), list(keys))

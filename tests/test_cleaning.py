@@ -1,13 +1,15 @@
 """Removing copies, joining pieces and filling thresholds, for ordinary and crowded accounts."""
 
+from itertools import accumulate
+
 import pytest
 
 from paceline.operators import audit
 from paceline.operators.cleaning import clean_activities
 from paceline.operators.dedup import dedup_sessions, dedup_sessions_on_grid
 from paceline.operators.repeats import as_submissions, merge_repeats
-from paceline.operators.stitch import stitch_sessions
-from paceline.operators.thresholds import fill_attributes, threshold_history
+from paceline.operators.stitch import pack_crowded, stitch_sessions
+from paceline.operators.thresholds import fill_attributes, threshold_history, thresholds_as_of
 from tests import brute_force
 from tests.support import (
     CROWDED,
@@ -154,3 +156,53 @@ def test_an_overlap_is_reported_against_the_workout_that_ends_last(spark):
 
     found = records(audit.overlapping_sessions(activities(spark, rows)), "workout_id")
     assert [(row["other_workout_id"], row["overlap_s"]) for row in found] == [(1, 1200), (1, 4800)]
+
+
+@pytest.mark.parametrize("rows_per_sport", [20, 10**6])
+def test_a_crowded_chain_of_rows_is_walked_in_parts_of_bounded_size(spark, rows_per_sport):
+    rows = spark.range(450_000).selectExpr(
+        "'gym' AS athlete_id",
+        "id AS row_id",
+        "timestamp_seconds(id * 120) AS start_time",
+        f"if(id DIV {rows_per_sport} % 2 = 0, 'run', 'ride') AS sport",
+        "1D AS duration_min",
+    )
+
+    parts = records(pack_crowded(rows, 360_000).groupBy("_pack", "_leg").count())
+    assert max(part["count"] for part in parts) <= 40_000
+    assert all(part["_leg"] == 0 for part in parts) == (rows_per_sport == 20)
+
+
+def test_sessions_cross_the_legs_and_packs_of_long_chains(spark):
+    minutes = accumulate([2] * 45 + [1] * 70 + [2] * 20, initial=0)
+    chain = [activity("a", at(minutes=minute), duration_min=1.0) for minute in minutes]
+    half_a_year = [activity("b", at(days=60 * n), duration_min=60 * 1440.0) for n in range(3)]
+    rows = numbered(chain + half_a_year)
+
+    with configured(spark, CROWDED):
+        assert_same_rows(stitch_sessions(activities(spark, rows)), brute_force.stitch(rows))
+
+
+@pytest.mark.parametrize("conf", [{}, CROWDED], ids=["ordinary", "crowded"])
+def test_workouts_take_the_thresholds_that_held_at_their_start(spark, conf):
+    stamps = [activity("a", at(days=day), ftp=ftp) for day, ftp in ((1, 200.0), (2, 200.0), (3, 0.0))]
+    workouts = [activity("a", at(days=day), ftp=999.0) for day in (0, 2, 3)] + [activity("b", at())]
+    history = threshold_history(activities(spark, stamps))
+
+    with configured(spark, conf):
+        found = records(thresholds_as_of(activities(spark, workouts), history), "workout_id")
+    assert [(row["ftp"], row["ftp_from"]) for row in found] == [
+        *[(200, at(days=1))] * 2,
+        (0, at(days=3)),
+        (230, None),
+    ]
+    assert {(row["lthr"], row["lthr_from"]) for row in found} == {(165, None)}
+
+
+def test_absurdly_long_workouts_keep_their_order(spark):
+    lengths = [3e200, 2e200, 4e200, 1.0]
+    rows = [activity("a", at(days=day), duration_min=length) for day, length in enumerate(lengths)]
+
+    overlaps = records(audit.overlapping_sessions(activities(spark, rows)), "workout_id")
+    assert [row["other_workout_id"] for row in overlaps] == [1, 1, 3]
+    assert [row["overlap_s"] for row in overlaps] == pytest.approx([1.2e202, 1.8e202, 60])

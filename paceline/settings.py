@@ -103,15 +103,17 @@ DEFAULTS = Settings()
 
 def load_settings(path: str | None = None) -> Settings:
     """Read a JSON or YAML settings file over the defaults. YAML needs PyYAML."""
-    if path is None:
-        return DEFAULTS
-    text = Path(path).read_text(encoding="utf-8")
-    if Path(path).suffix == ".json":
+    return DEFAULTS if path is None else parse_settings(Path(path).read_text("utf-8"), path)
+
+
+def parse_settings(text: str, name: str) -> Settings:
+    """``load_settings`` for the text of a file with the given name."""
+    if name.endswith(".json"):
         return DEFAULTS.merged(json.loads(text))
     try:
         import yaml
     except ImportError as error:
-        raise ImportError(f"install PyYAML to read {path}, or give a .json file") from error
+        raise ImportError(f"install PyYAML to read {name}, or give a .json file") from error
     return DEFAULTS.merged(yaml.safe_load(text) or {})
 
 
@@ -120,13 +122,23 @@ def _overlay(section: Any, overrides: Mapping[str, Any]) -> Any:
     unknown = sorted(set(overrides) - names - _INERT_KEYS)
     if unknown:
         raise ValueError(f"unknown settings: {', '.join(unknown)}")
-    changes = {}
-    for name in names:
-        current, given = getattr(section, name), overrides.get(name)
-        if given is None:
-            continue
-        if is_dataclass(current):
-            changes[name] = _overlay(current, given)
-        else:
-            changes[name] = type(current)(given)
+    changes = {
+        name: _checked(name, getattr(section, name), given)
+        for name, given in overrides.items()
+        if name in names and given is not None
+    }
     return replace(section, **changes)
+
+
+def _checked(name: str, current: Any, given: Any) -> Any:
+    """``given`` in the type of ``current``, provided that this changes nothing in it."""
+    is_number = isinstance(given, (int, float)) and not isinstance(given, bool)
+    if is_dataclass(current) and isinstance(given, Mapping):
+        return _overlay(current, given)
+    if isinstance(current, tuple) and isinstance(given, (list, tuple)):
+        return tuple(_checked(name, current[0], item) for item in given)
+    if isinstance(current, str) and isinstance(given, str):
+        return given
+    if is_number and (isinstance(current, float) or isinstance(current, int) and given % 1 == 0):
+        return type(current)(given)
+    raise ValueError(f"{name} cannot be {given!r}; it takes a value like {current!r}")

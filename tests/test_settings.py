@@ -28,6 +28,10 @@ def test_a_file_overrides_single_fields(tmp_path, name, text):
     [
         {"pmc": {"ctl_dayz": 28}},
         {"pmc": {"atl_days": 0}},
+        {"pmc": {"ctl_days": 10.9}},
+        {"pmc": {"ctl_days": True}},
+        {"pmc": 28},
+        {"sports": "run"},
         {"week_anchor": "Monday"},
         {"sports": ["Trail run"]},
         {"zones": {"edges_pct_lthr": [0, 1, 2]}},

@@ -9,15 +9,14 @@ from pyspark.sql import SparkSession
 
 from paceline.operators.export_files import load_files
 from paceline.operators.results import run_summary
-from paceline.plans import nightly, rebuild, reconcile, reports
+from paceline.plans import nightly, rebuild, reconcile, reports, upkeep
 from paceline.session import build_session
 from paceline.settings import Settings, load_settings
 from paceline.sources.csv_files import read_exports
-from paceline.sources.inbox import read_inbox, stream_inbox
+from paceline.sources.inbox import read_inbox
 from paceline.sources.output import Output
-from paceline.store.training_store import COMPACTION_AGE_DAYS, TrainingStore
-from paceline.streaming.ingest import ingest_files
-from paceline.streaming.publishing import catch_up
+from paceline.store.training_store import COMPACTION_AGE_DAYS, Housekeeping, TrainingStore
+from paceline.streaming.ingest import ingest_inbox
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -32,6 +31,9 @@ _OPTIONS = {
     "shards": {"type": int, "help": "number of athlete shards in the store"},
     "age-days": {"type": int, "default": COMPACTION_AGE_DAYS, "help": "age to compact from"},
     "horizon-days": {"type": int, "required": True, "help": "days of raw rows to keep"},
+    "keep-days": {"type": int, "help": "days of raw rows to keep; by default all are kept"},
+    "every": {"type": int, "default": Housekeeping.every_nights, "help": "nights per clean-up"},
+    "to": {"type": int, "required": True, "help": "the new number of athlete shards"},
 }
 
 
@@ -58,8 +60,12 @@ def _parser() -> ArgumentParser:
     add("watch", _watch, "store", "inbox", "shards", "settings")
     add("night", _night, "store", "activities", "out", "shards", "settings")
     add("season", _season, "store", "days", "shards", "settings")
+    add("nights", _nights, "store", "days", "every", "age-days", "keep-days", "settings")
     add("compact", _compact, "store", "age-days")
     add("retain", _retain, "store", "horizon-days")
+    add("resize", _resize, "store", "to")
+    add("restate", _restate, "store", "settings")
+    add("store-dashboard", _store_dashboard, "store", "out")
     add("export", _export, "store", "out")
     add("drift", _drift, "store", "inbox", "out")
     add("unused", _unused, "store")
@@ -89,21 +95,22 @@ def _weekly_report(spark: SparkSession, options: Namespace) -> None:
 def _update(spark: SparkSession, options: Namespace) -> None:
     """Apply the new contents of an inbox to a store and print a summary."""
     store = TrainingStore(spark, options.store, _given_settings(options), shards=options.shards)
-    store.add_files(read_inbox(spark, options.inbox))
+    store.add_inbox(options.inbox)
     run_summary(store.results()).show(truncate=False, vertical=True)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
-    """Like update, but as a stream that never opens a file name twice."""
+    """Like update, but as a stream that resumes from its saved progress."""
     store = TrainingStore(spark, options.store, _given_settings(options), shards=options.shards)
-    catch_up(ingest_files(stream_inbox(spark, options.inbox), options.store, store))
+    ingest_inbox(spark, options.inbox, options.store, store)
 
 
 def _night(spark: SparkSession, options: Namespace) -> None:
-    """Add one night's exports to a store and write every athlete's status as CSV."""
+    """Add one night's exports to a store and write all statuses and changed days as CSV."""
     exports, settings = read_exports(spark, options.activities), _given_settings(options)
     status = nightly.production_night(options.store, exports, options.shards, settings)
-    Output(spark, options.out).write_csv("status", status)
+    changes = TrainingStore(spark, options.store).changes()
+    Output(spark, options.out).export({"status": status, "changes": changes})
 
 
 def _season(spark: SparkSession, options: Namespace) -> None:
@@ -112,6 +119,13 @@ def _season(spark: SparkSession, options: Namespace) -> None:
     nightly.production_season(spark, options.days, options.store, options.shards, settings)
 
 
+def _nights(spark: SparkSession, options: Namespace) -> None:
+    """Apply a season's new nights to a store, with compaction and retention along the way."""
+    store = TrainingStore(spark, options.store, _given_settings(options))
+    housekeeping = Housekeeping(options.every, options.age_days, options.keep_days)
+    nightly.run_nights(store, options.days, housekeeping)
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Roll a store's old sessions into daily summaries."""
     TrainingStore(spark, options.store).compact(options.age_days)
@@ -122,6 +136,22 @@ def _retain(spark: SparkSession, options: Namespace) -> None:
     TrainingStore(spark, options.store).apply_retention(options.horizon_days)
 
 
+def _resize(spark: SparkSession, options: Namespace) -> int:
+    """Change a store's shard count; the exit status is 1 if any result changed with it."""
+    moves = upkeep.resize_store(spark, options.store, options.to)
+    return 0 if moves.where("changed_rows > 0").isEmpty() else 1
+
+
+def _restate(spark: SparkSession, options: Namespace) -> None:
+    """Derive a store's whole history again under a settings file, or under the defaults."""
+    TrainingStore(spark, options.store).restate(load_settings(options.settings))
+
+
+def _store_dashboard(spark: SparkSession, options: Namespace) -> None:
+    """Write the five panels of the club dashboard from a store's saved results."""
+    Output(spark, options.out).write_tables(reports.store_dashboard(spark, options.store))
+
+
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Write a store's eight results as CSV."""
     Output(spark, options.out).export(TrainingStore(spark, options.store).results())

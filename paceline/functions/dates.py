@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +39,23 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def month_number(day: Column | str) -> Column:
+    """The month of ``day`` as a number, such as 202401."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def month_at(micros: int) -> int:
+    """The ``month_number`` of the instant so many microseconds after 1970 UTC."""
+    years, month = divmod(int(np.datetime64(micros, "us").astype("datetime64[M]").astype(int)), 12)
+    return (1970 + years) * 100 + month + 1
+
+
+def utc_text(instant: str) -> Column:
+    """An instant as text in UTC, such as ``2024-01-01 08:00:00Z``."""
+    clock = f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
+    return F.expr(f"string({clock}) || 'Z'")
+
+
 def iso_year(day: Column | str) -> Column:
     """The year that the ISO 8601 week of ``day`` belongs to."""
     return F.extract(F.lit("YEAROFWEEK"), day)

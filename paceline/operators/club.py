@@ -25,7 +25,11 @@ def leaderboard(
     sessions: DataFrame, settings: Settings = DEFAULTS, size: int = LEADERBOARD_SIZE
 ) -> DataFrame:
     """The fittest athletes, each by the curves on their own last day."""
-    latest = latest_fitness(training_days(sessions), settings.pmc)
+    return fittest(latest_fitness(training_days(sessions), settings.pmc), size)
+
+
+def fittest(latest: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
+    """``leaderboard`` from one row per athlete with their ``last_date`` and curves."""
     columns = ["athlete_id", "last_date", "ctl", "atl", "tsb"]
     entries = latest.select(F.struct(_fittest_first(), *columns).alias("entry"))
     best = entries.orderBy("entry").limit(size)

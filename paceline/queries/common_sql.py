@@ -260,13 +260,17 @@ def curve(span: str) -> str:
         lambda level, today: level + (today - level) * 2 / ({span} + 1), 0::DOUBLE)"""
 
 
-# From `days` to `curves`.
-CURVES = f"""
+def curves(ctl_days: int) -> str:
+    """From `days` to `curves`."""
+    return f"""
 curves AS MATERIALIZED (
     SELECT *, lag(ctl - atl) OVER (PARTITION BY athlete_id ORDER BY date) AS tsb
-    FROM (SELECT *, {curve("42")} AS ctl, {curve("7")} AS atl FROM days)
+    FROM (SELECT *, {curve(str(ctl_days))} AS ctl, {curve("7")} AS atl FROM days)
 )"""
 
+
+CURVES = curves(42)
+
 # From `days` to `workload`.
 WORKLOAD = """
 workload AS (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +14,26 @@ from paceline.operators.cleaning import clean_activities
 from paceline.operators.loading import load_activities
 from paceline.operators.timeline import latest_day
 from paceline.operators.workload import WORKLOAD_COLUMNS
-from paceline.plans import nightly, reconcile
+from paceline.plans import nightly, reconcile, reports, upkeep
 from paceline.schema import SESSION_COLUMNS
 from paceline.session import work_folder
-from paceline.sources.inbox import read_inbox
+from paceline.sources.filesystem import Folder
 from paceline.sources.output import Output
-from paceline.sources.replay import deliver_files, nightly_waves, waves
+from paceline.sources.replay import deliver_files, deliver_nights, nightly_waves, waves
 from paceline.sources.tables import read_table
 from paceline.store import layout
-from paceline.store.training_store import DEFAULT_SHARDS, Depth, TrainingStore
+from paceline.store.training_store import DEFAULT_SHARDS, Depth, Housekeeping, TrainingStore
 
 UPDATES = 2
 SEASON_RUNS = 3
 RETENTION_DAYS = 90
+RESIZED_SHARDS = 7
+REVISED_SETTINGS = {
+    "dedup": {"overlap_tolerance_s": 60},
+    "athlete_defaults": {"lthr": 160},
+    "pmc": {"ctl_days": 28},
+    "acwr": {"flag_threshold": 1.3},
+}
 
 
 def store_raw_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +75,7 @@ def safe_store_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run(**options: object) -> TrainingStore:
         store = TrainingStore(spark, f"{folder}/store", depth=Depth.SESSIONS, **options)
-        store.add_files(read_inbox(spark, f"{folder}/inbox"))
+        store.add_inbox(f"{folder}/inbox")
         return store
 
     def interrupt(step: str) -> None:
@@ -85,12 +93,64 @@ def safe_store_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def production_night(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every athlete's status after adding the latest night's exports to the processed history."""
-    exports = read_table(spark, data_dir, "export_rows")
-    folder = _existing_store(spark, data_dir, Depth.RAW).path
-    tonight = instant_at(exports.select(F.unix_micros(F.max("received_at"))).first()[0])
-    is_tonight = F.col("received_at") == tonight
-    TrainingStore(spark, folder, depth=Depth.METRICS).add_exports(exports.where(~is_tonight))
-    return nightly.production_night(folder, exports.where(is_tonight), DEFAULT_SHARDS)
+    store, tonight = _store_before_tonight(spark, data_dir)
+    return nightly.production_night(store.path, tonight, DEFAULT_SHARDS)
+
+
+def night_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily figures that the latest night changes in a long, compacted history."""
+    store, tonight = _store_before_tonight(spark, data_dir)
+    store.compact()
+    return nightly.night_change_set(TrainingStore(spark, store.path), tonight)
+
+
+def store_resize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every athlete's shards and status after the shard count changed between two nights."""
+    store, tonight = _store_before_tonight(spark, data_dir)
+    moves = upkeep.resize_store(spark, store.path, RESIZED_SHARDS)
+    store.add_exports(tonight)
+    raw_rows = store.raw_rows().groupBy("athlete_id").agg(F.count("*").alias("raw_rows"))
+    totals = ["changed_rows", "raw_rows", "season_load", "sessions"]
+    return (
+        nightly.athlete_status(store)
+        .withColumnRenamed(layout.SHARD, "new_shard")
+        .join(raw_rows, "athlete_id")
+        .join(moves, "athlete_id", "left")
+        .fillna({"changed_rows": 0})
+        .select("athlete_id", "old_shard", "new_shard", *totals, *nightly.STATUS_FIGURES, "ramp")
+    )
+
+
+def store_settings_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks of a compacted store after its whole history was restated under new settings."""
+    store = _existing_store(spark, data_dir, Depth.METRICS)
+    store.compact()
+    folder = Folder(spark, work_folder(spark, "settings"))
+    folder.write_text("club.json", json.dumps(REVISED_SETTINGS))
+    return nightly.weekly_status(upkeep.restate_store(spark, store.path, folder.join("club.json")))
+
+
+def store_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's five panels, served from a store that was updated and compacted in turn."""
+    store = TrainingStore(spark, work_folder(spark, "store"))
+    for exports in nightly_waves(read_table(spark, data_dir, "export_rows"), UPDATES):
+        store.add_exports(exports)
+        store.compact()
+    return reports.stacked_panels(reports.store_dashboard(spark, store.path))
+
+
+def season_with_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each athlete's status and overdue rows after a season of nightly files with retention on."""
+    folder, exports = work_folder(spark, "season"), read_table(spark, data_dir, "export_rows")
+    nights = deliver_nights(exports.drop("notes"), f"{folder}/nights")
+    housekeeping = Housekeeping(retention_days=RETENTION_DAYS)
+    for run in range(1, SEASON_RUNS + 1):
+        store = TrainingStore(spark, f"{folder}/store")
+        so_far = nights[: len(nights) * run // SEASON_RUNS]
+        nightly.run_nights(store, so_far, housekeeping, multiline=True)
+    if not nights:
+        store.add_exports(exports)
+    return nightly.retention_account(store)
 
 
 def production_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +161,7 @@ def production_season(spark: SparkSession, data_dir: str) -> DataFrame:
         inboxes.append(f"{folder}/inbox-{len(inboxes) + 1}")
         deliver_files(files, inboxes[-1])
     store = nightly.production_season(spark, inboxes, f"{folder}/store", DEFAULT_SHARDS)
-    return nightly.weekly_status(store)
+    return nightly.weekly_status(store).drop("sessions")
 
 
 def season_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,13 +212,23 @@ def _existing_store(spark: SparkSession, data_dir: str, depth: Depth) -> Trainin
 
 
 def _updated_store(spark: SparkSession, data_dir: str) -> TrainingStore:
-    folder = _existing_store(spark, data_dir, Depth.RAW).path
-    store = TrainingStore(spark, folder, depth=Depth.METRICS)
+    store = _existing_store(spark, data_dir, Depth.METRICS)
     for exports in nightly_waves(read_table(spark, data_dir, "export_rows"), UPDATES):
         store.add_exports(exports)
     return store
 
 
+def _store_before_tonight(spark: SparkSession, data_dir: str) -> tuple[TrainingStore, DataFrame]:
+    """A store with the results of all but the latest night, and the exports of that night."""
+    exports = read_table(spark, data_dir, "export_rows")
+    tonight = instant_at(exports.select(F.unix_micros(F.max("received_at"))).first()[0])
+    is_tonight = F.col("received_at") == tonight
+    folder = _existing_store(spark, data_dir, Depth.RAW).path
+    store = TrainingStore(spark, folder, depth=Depth.METRICS)
+    store.add_exports(exports.where(~is_tonight))
+    return store, exports.where(is_tonight)
+
+
 def _whole_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows followed by the loaded exports, with a ``row_id`` in that order."""
     feeds = [

@@ -5,6 +5,11 @@ from paceline.queries.common_sql import (
     CURVES,
     DAILY,
     DAYS,
+    DEDUP,
+    FILL,
+    FORM,
+    LOADED_EXPORTS,
+    LOADING,
     MERGING,
     RAMP,
     RAW_EXPORTS,
@@ -12,10 +17,15 @@ from paceline.queries.common_sql import (
     RAW_HISTORY,
     RAW_STORED,
     SESSION,
+    SHARES,
+    STANDINGS,
     START_DAY,
+    STITCH,
     WEEKS,
+    WORKLOAD,
     ZONE_MINUTES,
     ZONED,
+    curves,
     day,
     monday,
     statement,
@@ -129,3 +139,127 @@ FITNESS_AFTER_RETENTION = statement(
     f"""SELECT athlete_id, date, ctl, atl, tsb, acute, chronic, acwr, flag
     FROM daily WHERE date > {day(_RETENTION_CUTOFF)}""",
 )
+
+_RAW_BEFORE_TONIGHT = f"""
+lines AS (FROM export_rows WHERE received_at < (SELECT max(received_at) FROM export_rows)),
+{LOADING},
+raw AS (
+    SELECT [0, row_id] AS row_id, {SESSION} FROM stored_activities
+    UNION ALL SELECT [1, row_id], {SESSION} FROM loaded
+)"""
+_FIGURES = "sessions load ctl atl tsb acute chronic acwr flag readiness".split()
+_ANY_DIFFERS = " OR ".join(
+    f"""coalesce(abs(earlier.{name}::DOUBLE - later.{name}::DOUBLE) > 1e-6,
+        (earlier.{name} IS NULL) <> (later.{name} IS NULL))"""
+    for name in _FIGURES
+)
+
+NIGHT_CHANGE_SET = f"""
+SELECT athlete_id, date,
+    CASE WHEN earlier.sessions IS NULL THEN 'insert' WHEN later.sessions IS NULL THEN 'delete'
+        ELSE 'update' END AS change_kind,
+    {", ".join(f"later.{name}" for name in _FIGURES)}
+FROM ({statement(_RAW_BEFORE_TONIGHT, CLEANING, DAILY, "FROM daily")}) earlier
+FULL JOIN ({statement(RAW_HISTORY, CLEANING, DAILY, "FROM daily")}) later USING (athlete_id, date)
+WHERE {_ANY_DIFFERS}"""
+
+_DIGEST = """(('0x' || left(md5(athlete_id), 16))::UBIGINT::UHUGEINT << 64::UHUGEINT)
+    + ('0x' || right(md5(athlete_id), 16))::UBIGINT::UHUGEINT"""
+
+STORE_RESIZE = statement(
+    RAW_HISTORY,
+    MERGING,
+    CLEANING,
+    DAILY,
+    RAMP,
+    f"""known AS ({statement(_RAW_BEFORE_TONIGHT, "SELECT athlete_id FROM raw")}),
+    held AS (SELECT athlete_id, count(*) AS raw_rows, {_DIGEST} AS digest FROM merged GROUP BY 1)""",
+    """SELECT athlete_id,
+        if(athlete_id IN (FROM known), digest % 4::UHUGEINT, NULL)::INT AS old_shard,
+        (digest % 7::UHUGEINT)::INT AS new_shard, 0::BIGINT AS changed_rows, raw_rows,
+        sum(load) OVER own AS season_load, (sum(daily.sessions) OVER own)::BIGINT AS sessions,
+        date AS last_date, ctl, atl, tsb, acwr, flag, ramp
+    FROM daily JOIN ramps USING (athlete_id) JOIN held USING (athlete_id)
+    WINDOW own AS (PARTITION BY athlete_id) QUALIFY date = max(date) OVER own""",
+)
+
+STORE_SETTINGS_CHANGE = statement(
+    RAW_STORED,
+    """cleaning_rules AS (
+        SELECT DISTINCT athlete_id, 60 AS tolerance_s,
+            230.0 AS usual_ftp, 160.0 AS usual_lthr, 95.0 AS usual_css
+        FROM raw
+    )""",
+    DEDUP,
+    STITCH,
+    FILL,
+    f"sessions AS MATERIALIZED (SELECT {SESSION} FROM filled)",
+    DAYS,
+    curves(28),
+    WORKLOAD,
+    WEEKS,
+    f"""closing AS (
+        SELECT athlete_id, {monday("date")} AS week_start,
+            sum(curves.sessions)::BIGINT AS session_count, last(ctl ORDER BY date) AS end_ctl,
+            count(*) FILTER (round(acwr, 9) > 1.3 AND round(chronic, 9) >= 10) AS flagged_days
+        FROM curves JOIN workload USING (athlete_id, date) GROUP BY 1, 2
+    )""",
+    """SELECT athlete_id, week_start, session_count AS sessions, mins_total, load_total,
+        coalesce(z1_min, 0) AS z1_min, coalesce(z2_min, 0) AS z2_min, coalesce(z3_min, 0) AS z3_min,
+        coalesce(z4_min, 0) AS z4_min, coalesce(z5_min, 0) AS z5_min, end_ctl, flagged_days
+    FROM volume LEFT JOIN zone_time USING (athlete_id, week_start)
+    JOIN closing USING (athlete_id, week_start)""",
+)
+
+STORE_DASHBOARD = statement(
+    RAW_EXPORTS,
+    CLEANING,
+    DAYS,
+    CURVES,
+    STANDINGS,
+    SHARES,
+    FORM,
+    f"""SELECT panel, athlete_id, week_start, place, ctl, atl, tsb, season_load, percentile,
+        mean_ctl, median_ctl, athletes, last7, prior7, delta
+    FROM (
+        SELECT 'leaderboard' AS panel, * FROM standings WHERE place <= 10
+        UNION ALL BY NAME SELECT 'percentiles' AS panel, * FROM shares
+        UNION ALL BY NAME SELECT 'totals' AS panel, athlete_id, season_load FROM shares
+        UNION ALL BY NAME SELECT 'form' AS panel, * FROM form
+        UNION ALL BY NAME SELECT 'fitness' AS panel, {monday("date")} AS week_start,
+            avg(ctl) AS mean_ctl, median(ctl) AS median_ctl, count(DISTINCT athlete_id) AS athletes
+        FROM curves GROUP BY 2)""",
+)
+
+SEASON_WITH_RETENTION = statement(
+    LOADED_EXPORTS,
+    """nights AS (
+        SELECT received_at, row_number() OVER (ORDER BY received_at) AS night,
+            max(max(loaded.start_time)) OVER (ORDER BY received_at) - to_hours(140 * 24) AS horizon
+        FROM export_rows LEFT JOIN loaded USING (row_id) GROUP BY received_at
+    ),
+    cutoffs AS (FROM nights WHERE night % 30 = 0),
+    judged AS (
+        SELECT loaded.*, coalesce(loaded.start_time < (
+            SELECT max(horizon) FROM cutoffs WHERE cutoffs.received_at < export_rows.received_at),
+            false) AS is_overdue
+        FROM loaded JOIN export_rows USING (row_id)
+    ),
+    raw AS (SELECT * EXCLUDE (is_overdue) FROM judged WHERE NOT is_overdue)""",
+    CLEANING,
+    DAILY,
+    """overdue AS (
+        SELECT athlete_id, count(*) FILTER (is_overdue) AS overdue_rows,
+            coalesce(sum(load) FILTER (is_overdue), 0) AS overdue_load
+        FROM judged GROUP BY 1
+    ),
+    totals AS (
+        SELECT athlete_id, sum(load) AS whole_load,
+            count(*) - count(*) FILTER (start_time < (SELECT max(horizon) FROM cutoffs)) AS kept
+        FROM sessions GROUP BY 1
+    ),
+    last_days AS (FROM daily QUALIFY date = max(date) OVER (PARTITION BY athlete_id))""",
+    """SELECT athlete_id, overdue_rows, overdue_load, coalesce(kept, 0) AS kept_sessions,
+        coalesce(whole_load, 0) AS season_load, date AS last_date, ctl, atl, tsb, acwr, flag
+    FROM overdue LEFT JOIN totals USING (athlete_id) LEFT JOIN last_days USING (athlete_id)""",
+)

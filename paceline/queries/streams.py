@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from paceline.queries.athletes import workouts_and_plan
 from paceline.session import checkpoint, work_folder
-from paceline.sources.inbox import stream_inbox
 from paceline.sources.replay import deliver_files, nightly_waves, waves
 from paceline.sources.tables import read_table
 from paceline.store.training_store import Depth, TrainingStore
@@ -31,7 +30,7 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TrainingStore(spark, f"{folder}/store", depth=Depth.RAW)
     for files in waves(read_table(spark, data_dir, "export_files"), "file_id", BATCHES):
         deliver_files(files, f"{folder}/inbox")
-        catch_up(ingest.ingest_files(stream_inbox(spark, f"{folder}/inbox"), folder, store))
+        ingest.ingest_inbox(spark, f"{folder}/inbox", folder, store)
     rows = store.raw_rows().withColumnsRenamed({"feed": "file_id", "line": "record_no"})
     return rows.drop("submissions")
 

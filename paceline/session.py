@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
-_SPLIT_SKEWED_JOINS_KEY = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 _SESSION_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    _SPLIT_SKEWED_JOINS_KEY: "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -33,15 +33,6 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def always_split_skewed_joins(spark: SparkSession) -> None:
-    """Have Spark split a busy account's side of a join even where that costs a shuffle.
-
-    A session that sets this itself keeps its choice.
-    """
-    if spark.conf.get(_SPLIT_SKEWED_JOINS_KEY, None) is None:
-        spark.conf.set(_SPLIT_SKEWED_JOINS_KEY, "true")
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle has before Spark merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

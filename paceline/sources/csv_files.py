@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.parsing import BYTE_ORDER_MARK, csv_fields, parse_number
 from paceline.schema import EXPORT_COLUMNS, PLAN_COLUMNS, REQUIRED_COLUMNS, require_columns
+from paceline.sources.filesystem import Folder, plain_uri
 
 # RFC 4180 with a header: inner quotes are doubled, and white space is part of the field.
 CSV_DIALECT = {
@@ -29,15 +31,33 @@ def read_exports(spark: SparkSession, *paths: str, multiline: bool = False) -> D
     ``row_id`` get one from their content, so their order in the files decides nothing. Set
     ``multiline`` if quoted fields hold line breaks; files are then not split.
     """
-    rows = _read_by_header(spark, paths, ("row_id", *EXPORT_COLUMNS), REQUIRED_COLUMNS, multiline)
-    from_content = F.xxhash64(F.to_json(F.struct(*EXPORT_COLUMNS)))
-    return rows.withColumn("row_id", F.coalesce(F.col("row_id").try_cast("long"), from_content))
+    return _export_rows(spark, paths, multiline).drop("file_path")
+
+
+def read_nights(
+    spark: SparkSession, paths: Sequence[str], first_night: int = 1, *, multiline: bool = False
+) -> DataFrame:
+    """``read_exports`` in one scan of a file or flat folder per night, adding each row's ``night``."""
+    uris = [Folder(spark, path).uri() for path in paths]
+    numbers = range(first_night, first_night + len(paths))
+    nights = spark.createDataFrame(pa.table({"given": uris, "night": pa.array(numbers)}))
+    path = plain_uri("file_path")
+    file_or_folder = F.explode(F.array(path, F.regexp_replace(path, "/[^/]*$", "")))
+    rows = _export_rows(spark, paths, multiline).withColumn("given", file_or_folder)
+    by_path = F.broadcast(nights.select(plain_uri("given"), "night"))
+    return rows.join(by_path, "given").drop("given", "file_path")
 
 
 def read_plan_lines(spark: SparkSession, *paths: str, multiline: bool = False) -> DataFrame:
     """The lines of the coaches' plan files. ``week_start`` stays text for the loader to check."""
     lines = _read_by_header(spark, paths, PLAN_COLUMNS, PLAN_COLUMNS, multiline)
-    return lines.withColumn("planned_load", parse_number(F.col("planned_load")))
+    return lines.drop("file_path").withColumn("planned_load", parse_number(F.col("planned_load")))
+
+
+def _export_rows(spark: SparkSession, paths: Sequence[str], multiline: bool) -> DataFrame:
+    rows = _read_by_header(spark, paths, ("row_id", *EXPORT_COLUMNS), REQUIRED_COLUMNS, multiline)
+    from_content = F.xxhash64(F.to_json(F.struct(*EXPORT_COLUMNS)))
+    return rows.withColumn("row_id", F.coalesce(F.col("row_id").try_cast("long"), from_content))
 
 
 def _read_by_header(
@@ -49,25 +69,29 @@ def _read_by_header(
 ) -> DataFrame:
     """Read ``columns`` as text in one scan, picking them from each file by its own header."""
     files = _headers(spark, paths)
-    layouts = files.groupBy("header").agg(F.min("file_path").alias("example")).collect()
-    for header, example in layouts:
-        require_columns(header, required, unquote(example))
-    headers = [layout.header for layout in layouts] or [list(columns)]
-    fields = [f"field_{place}" for place in range(max(map(len, headers)))]
+    is_invalid = F.size(F.array_except(F.lit(list(required)), "header")) > 0
+    lowest, highest, width, invalid = files.agg(
+        F.min("header"),
+        F.max("header"),
+        F.max(F.size("header")),
+        F.min(F.when(is_invalid, F.struct("file_path", "header"))),
+    ).first()
+    if invalid is not None:
+        require_columns(invalid.header, required, unquote(invalid.file_path))
+    fields = [f"field_{place}" for place in range(width or len(columns))]
     reader = spark.read.schema(", ".join(f"{name} string" for name in fields))
     rows = reader.options(**CSV_DIALECT, multiLine=multiline).csv(list(paths))
-    if len(headers) == 1:
-        rows = rows.withColumn("header", F.lit(headers[0]))
+    rows = rows.select(*fields, "_metadata.file_path")
+    if lowest == highest:
+        rows = rows.withColumn("header", F.lit(lowest or list(columns)))
     else:
-        rows = rows.select("*", "_metadata.file_path").join(files, "file_path")
+        rows = rows.join(files, "file_path")
 
     def named(name: str) -> Column:
-        place = F.array_position("header", name)
-        known = {header.index(name) for header in headers if name in header}
-        choices = (F.when(place == index + 1, F.col(fields[index])) for index in sorted(known))
-        return F.coalesce(*choices, F.lit(None).cast("string")).alias(name)
+        place = F.array_position("header", name).cast("int") - 1
+        return F.get(F.array(*fields), place).alias(name)
 
-    return rows.select(*map(named, columns))
+    return rows.select(*map(named, columns), "file_path")
 
 
 def _headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def plain_uri(column: str) -> Column:
+    """A column of URIs in one spelling, since Spark writes both ``file:/a`` and ``file:///a``."""
+    return F.regexp_replace(column, r"^(\w+):///", "$1:/").alias(column)
 
 
 class Folder:
@@ -19,6 +25,10 @@ class Folder:
         """The full path of ``name``."""
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The absolute, URL-encoded form of the folder's path."""
+        return self._files.makeQualified(self._new_path(self.path)).toUri().toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether ``name``, or by default the folder itself, is there."""
         return self._files.exists(self._at(name))
@@ -29,10 +39,6 @@ class Folder:
         found = self._files.globStatus(self._at(pattern)) or []
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
-    def size(self, name: str) -> int:
-        """The bytes in and below ``name``."""
-        return self._files.getContentSummary(self._at(name)).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._at(name))

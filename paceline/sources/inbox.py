@@ -1,44 +1,77 @@
 """The inbox: a folder of uploaded CSV exports, each read whole so that it can be fingerprinted.
 
 A file named ``<number>__<URL-encoded name>`` takes that number as its ``file_id``, the order of
-arrival. Other files are ordered by their modification time. Spark passes over files of 0 bytes.
+arrival. A name too long for the file system goes on in subfolders whose names start with ``~``.
+Other files are ordered by their modification time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paceline.functions.dates import instant_at
+from paceline.sources.filesystem import plain_uri
+
 ID_SEPARATOR = "__"
+NAME_GOES_ON = "/~"
+# The column by which a file is recognised without opening it: its path, size and time.
+RECEIPT = "receipt"
 
-_NUMBERED_NAME = rf"^(-?\d+){ID_SEPARATOR}(.*)$"
+_NUMBERED_NAME = rf"/(-?\d+){ID_SEPARATOR}([^/]*(?:{NAME_GOES_ON}[^/]*)*)$"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _IDS_PER_MILLISECOND = 2**20
+# Spark's file stream otherwise ignores files a week older than the newest it has seen.
+_ANY_AGE = "1000000d"
 
 
-def read_inbox(spark: SparkSession, *paths: str) -> DataFrame:
-    """The files at ``paths`` as rows of ``file_id``, ``file_name`` and ``csv_text``."""
-    return _as_export_files(spark.read.format("binaryFile").load(list(paths)))
+def read_inbox(spark: SparkSession, *paths: str, received: DataFrame | None = None) -> DataFrame:
+    """The files at ``paths`` as rows of ``file_id``, ``file_name``, ``csv_text`` and ``receipt``.
+
+    Files whose receipt is among those ``received`` are left out, and are not even opened unless
+    they are newer than a file that is taken. Spark's scan passes over files of 0 bytes, so these
+    are added from its listing.
+    """
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    names = pa.array([unquote(uri) for uri in files.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"path": names})).select(plain_uri("path"))
+    empty = listed.join(files.select(plain_uri("path")), "path", "anti")
+    if received is not None:
+        unseen = files.withColumn(RECEIPT, _receipt()).join(received, RECEIPT, "anti")
+        (oldest,) = unseen.agg(F.unix_micros(F.min("modificationTime"))).first()
+        files = files.where(F.col("modificationTime") >= instant_at(oldest))
+    empty = empty.select("path", instant_at(0), F.lit(0), F.lit(b""))
+    everything = _as_export_files(files.union(empty))
+    return everything if received is None else everything.join(received, RECEIPT, "anti")
 
 
 def stream_inbox(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_inbox`` as a stream of the files that appear in ``folder``."""
+    """``read_inbox`` as a stream of the files that appear in ``folder``, however old they are.
+
+    Spark opens each path once and no empty file at all; ``ingest_inbox`` makes up for both.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_export_files(reader.load(folder))
+    return _as_export_files(reader.load(folder, recursiveFileLookup=True, maxFileAge=_ANY_AGE))
+
+
+def _receipt() -> Column:
+    return F.concat_ws(" ", "length", F.unix_millis("modificationTime"), plain_uri("path"))
 
 
 def _as_export_files(files: DataFrame) -> DataFrame:
-    name = F.substring_index("path", "/", -1)
-    number = F.regexp_extract(name, _NUMBERED_NAME, 1).try_cast("long")
-    given_name = F.when(
-        number.isNotNull(), F.try_url_decode(F.regexp_extract(name, _NUMBERED_NAME, 2))
-    )
+    number = F.regexp_extract("path", _NUMBERED_NAME, 1).try_cast("long")
+    encoded = F.replace(F.regexp_extract("path", _NUMBERED_NAME, 2), F.lit(NAME_GOES_ON))
+    given_name = F.when(number.isNotNull(), F.try_url_decode(encoded))
     tie_break = F.pmod(F.xxhash64("path"), F.lit(_IDS_PER_MILLISECOND))
     by_time = F.unix_millis("modificationTime") * _IDS_PER_MILLISECOND + tie_break
     return files.select(
         F.coalesce(number, by_time).alias("file_id"),
-        F.coalesce(given_name, name).alias("file_name"),
+        F.coalesce(given_name, F.substring_index("path", "/", -1)).alias("file_name"),
         F.col("content").cast("string").alias("csv_text"),
+        _receipt().alias(RECEIPT),
     )

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import utc_day
-from paceline.sources.inbox import ID_SEPARATOR
+from paceline.sources.csv_files import CSV_DIALECT
+from paceline.sources.filesystem import Folder
+from paceline.sources.inbox import ID_SEPARATOR, NAME_GOES_ON
 
-# Keeps an inbox file's name within what file systems allow.
-_MAX_NAME_LENGTH = 200
+# A longer name goes on in a subfolder, which keeps it within what file systems allow.
+_NAME_PIECE = 200
 
 
 def waves(rows: DataFrame, arrival: Column | str, count: int) -> list[DataFrame]:
@@ -50,6 +52,8 @@ def deliver_files(files: DataFrame, folder: str) -> None:
     def write(rows: Iterator[Row]) -> None:
         target, root = FileSystem.from_uri(uri)
         for name, content in rows:
+            if "/" in name:
+                target.create_dir(f"{root}/{name}".rpartition("/")[0])
             with target.open_output_stream(f"{root}/{name}", compression=None) as stream:
                 stream.write(content)
 
@@ -57,5 +61,16 @@ def deliver_files(files: DataFrame, folder: str) -> None:
     target.create_dir(root)
     # URL encoding lets through two characters that Spark's file listing gives a meaning to.
     encoded = F.expr("replace(replace(url_encode(file_name), '*', '%2A'), '_', '%5F')")
-    name = F.concat_ws(ID_SEPARATOR, "file_id", F.substring(encoded, 1, _MAX_NAME_LENGTH))
+    in_pieces = F.regexp_replace(encoded, rf".{{{_NAME_PIECE}}}(?=.)", f"$0{NAME_GOES_ON}")
+    name = F.concat_ws(ID_SEPARATOR, "file_id", in_pieces)
     files.select(name, F.col("csv_text").cast("binary")).foreachPartition(write)
+
+
+def deliver_nights(exports: DataFrame, folder: str) -> list[str]:
+    """Write export rows as CSV, a subfolder per ``received_at``; returns these, oldest first."""
+    nightly = exports.withColumn("received", F.unix_micros("received_at")).drop("received_at")
+    writer = nightly.hint("rebalance", "received").write.partitionBy("received")
+    writer.options(**CSV_DIALECT).csv(folder)
+    target = Folder(exports.sparkSession, folder)
+    nights = sorted(target.glob("received=*"), key=lambda name: int(name.partition("=")[2]))
+    return list(map(target.join, nights))

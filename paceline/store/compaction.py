@@ -5,54 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.operators.volume import daily_summaries, tally_sums
+from paceline.functions.dates import month_at
+from paceline.operators.volume import tally_sums
 from paceline.session import run_together
 from paceline.settings import Settings
 from paceline.store import layout
-from paceline.store.layout import Athletes, record_row_counts, starts_before
+from paceline.store.layout import Athletes, starts_before, swap, union_of
 from paceline.store.seams import seams_of
-from paceline.store.sessions import compacted
+from paceline.store.sessions import summaries_of
 from paceline.store.tables import Draft
 
 
 def compact(draft: Draft, cutoff_us: int, settings: Settings) -> None:
     """Summarise the sessions that start before the cutoff, and move their raw rows aside.
 
-    No metric changes. The archive keeps the old detail, against which late rows are reconciled.
-    A cutoff never moves back.
+    Only the months from the last cutoff to this one are touched, and no metric changes. The
+    archive keeps the old detail, against which late rows are reconciled. A cutoff never moves back.
     """
     earlier = [draft.facts.get(fact) for fact in (layout.COMPACTED_BEFORE, layout.EXPIRED_BEFORE)]
     if any(cutoff is not None and cutoff >= cutoff_us for cutoff in earlier):
         return
-    is_old = starts_before(cutoff_us)
-    raw, sessions = draft.read(layout.RAW), draft.read(layout.SESSIONS)
-    seams = seams_of(sessions.where(is_old), settings, draft.read_if_there(layout.COMPACTED_SEAMS))
-    summaries = compacted(daily_summaries(sessions.where(is_old), settings))
+    months = range(0 if earlier[0] is None else month_at(earlier[0]), month_at(cutoff_us) + 1)
+    everyone, is_old = Athletes(draft), starts_before(cutoff_us)
+    raw, sessions = everyone.read(layout.RAW, months), everyone.read(layout.SESSIONS, months)
+    behind = union_of([sessions.where(is_old), everyone.read(layout.SPARED_SESSIONS)])
+    seams = seams_of(behind, settings, everyone.read(layout.COMPACTED_SEAMS))
+    summaries = summaries_of(sessions.where(is_old), settings)
     if draft.has(layout.SUMMARIES):
-        older = draft.read(layout.SUMMARIES).drop("shard")
-        summaries = _merge_summaries(older, summaries, settings)
+        summaries = _merge_summaries(everyone.read(layout.SUMMARIES, months), summaries, settings)
     run_together(
         draft.spark,
         [
-            lambda: draft.append(layout.ARCHIVE, raw.where(is_old), ["shard"]),
-            lambda: draft.overwrite(layout.RAW, raw.where(~is_old), ["shard"]),
-            lambda: draft.overwrite(layout.SESSIONS, sessions.where(~is_old)),
-            lambda: Athletes(draft).replace(layout.SUMMARIES, summaries),
-            lambda: draft.overwrite(layout.COMPACTED_SEAMS, seams),
+            lambda: swap(draft, layout.ARCHIVE, (), raw.where(is_old)),
+            lambda: swap(draft, layout.RAW, months, raw.where(~is_old)),
+            lambda: swap(draft, layout.SESSIONS, months, sessions.where(~is_old)),
+            lambda: swap(draft, layout.SUMMARIES, months, summaries),
+            lambda: everyone.replace(layout.COMPACTED_SEAMS, seams),
         ],
     )
     draft.facts[layout.COMPACTED_BEFORE] = cutoff_us
-    record_row_counts(draft)
 
 
 def _merge_summaries(older: DataFrame, newer: DataFrame, settings: Settings) -> DataFrame:
-    """All summaries, with the two halves of the day of the previous cutoff joined."""
+    """Both sets of summaries, with the two halves of the day of the previous cutoff joined."""
     halves = older.withColumn("half", F.lit(1)).unionByName(newer.withColumn("half", F.lit(2)))
     beats = F.sum(F.col("hr_mean") * F.col("hr_sessions"))
-    merged = halves.groupBy("athlete_id", "sport", "date").agg(
+    return halves.groupBy("athlete_id", "sport", "date", "source").agg(
         *tally_sums(settings.zones),
         F.try_divide(beats, F.sum("hr_sessions")).alias("hr_mean"),
         F.max_by("ftp", "half").alias("ftp"),
         F.max_by("lthr", "half").alias("lthr"),
     )
-    return compacted(merged)

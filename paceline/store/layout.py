@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import cached_property, partial, reduce
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.functions.dates import instant_at, utc_day, week_start
+from paceline.functions.dates import instant_at, month_number, utc_day, week_start
 from paceline.functions.shards import shard_of
 from paceline.schema import NUMBER_COLUMNS, SESSION_COLUMNS
+from paceline.session import run_together
 from paceline.settings import Settings
-from paceline.store.tables import Draft
+from paceline.store.tables import Draft, Partitions, Snapshot, partitions_of
 
 # What came in.
 RAW = "raw"
+ARRIVALS = "arrivals"
 LEDGER = "ledger"
+RECEIPTS = "receipts"
 QUARANTINE = "quarantine"
 REJECTED_FILES = "rejected_files"
-EXPIRED_ON_ARRIVAL = "expired_on_arrival"
 
 # What is derived from it.
 SESSIONS = "sessions"
 DAILY = "daily"
 WEEKLY = "weekly"
+STATUS = "status"
 COHORTS = "cohorts"
 RAMP = "ramp"
+CHANGES = "changes"
 
 # What compaction leaves of the time before its cutoff.
 SUMMARIES = "summaries"
@@ -37,25 +42,50 @@ COMPACTED_SEAMS = "compacted_seams"
 # What retention leaves of the time before its cutoff.
 CARRIED_DAYS = "carried_days"
 EXPIRED_SEAMS = "expired_seams"
-EXPIRED_COPIES = "expired_copies"
+SPARED_ROWS = "spared_rows"
+SPARED_SESSIONS = "spared_sessions"
 
 # Facts. Instants are in microseconds since 1970 UTC.
 SETTINGS = "settings"
 DEPTH = "depth"
 SHARDS = "shards"
+NIGHTS = "nights"
 WATERMARK = "watermark_us"
 ROW_COUNTS = "row_counts"
 COMPACTED_BEFORE = "compacted_before_us"
 EXPIRED_BEFORE = "expired_before_us"
 
-# Updates look athletes up in these tables, so they have a folder per shard.
-SHARDED_TABLES = (RAW, ARCHIVE, SUMMARIES)
+MONTH = "month"
+SHARD = "shard"
+
+# The tables whose rows belong to an athlete and carry their shard. Those that grow with time have
+# a folder per month, and the others a folder per shard.
+PARTITION_BY = {
+    **dict.fromkeys([RAW, ARCHIVE, SESSIONS, SUMMARIES, DAILY, WEEKLY], MONTH),
+    **dict.fromkeys([STATUS, COMPACTED_SEAMS, CARRIED_DAYS, EXPIRED_SEAMS], SHARD),
+    **dict.fromkeys([SPARED_ROWS, SPARED_SESSIONS], SHARD),
+}
 
 # Rows arrive in feeds. A file is a feed of its own, numbered by its id. Where the order of arrival
 # decides, typed rows come first, then export tables, then files.
 TYPED_FEED = -(2**63)
 EXPORT_FEED = TYPED_FEED + 1
-LAST_FEED = 2**63 - 1
+
+
+@dataclass(frozen=True)
+class Months:
+    """The months in any of some spans, each given by its first and last ``month_number``."""
+
+    spans: Sequence[tuple[int, int]]
+
+    @classmethod
+    def between(cls, rows: DataFrame, first_day: Column | str, last_day: Column | str) -> Months:
+        """The months that rows span. At most one span per first month is fetched."""
+        spans = rows.groupBy(month_number(first_day)).agg(F.max(month_number(last_day)))
+        return cls(spans.collect())
+
+    def __contains__(self, month: int) -> bool:
+        return any(first <= month <= last for first, last in self.spans)
 
 
 class Athletes:
@@ -64,52 +94,74 @@ class Athletes:
     def __init__(self, draft: Draft) -> None:
         self._draft = draft
 
-    def read(self, name: str) -> DataFrame | None:
-        """Their rows in a table; ``None`` if there is no such table."""
-        return self._draft.read(name).drop("shard") if self._draft.has(name) else None
+    def read(
+        self, name: str, months: Partitions | None = None, saved: Snapshot | None = None
+    ) -> DataFrame | None:
+        """Their rows in a table of the draft or of ``saved``; ``None`` if there is no table."""
+        rows = (saved or self._draft).read_if_there(name, months)
+        return None if rows is None else rows.drop(SHARD, MONTH)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` all their rows in a table, and return them as saved."""
-        return self._draft.overwrite(name, *laid_out(self._draft, name, rows)).drop("shard")
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` all their rows in a table."""
+        self._draft.overwrite(name, placed(self._draft, name, rows), PARTITION_BY[name])
 
 
 class SomeAthletes(Athletes):
-    """The athletes that occur in some rows. Only their shards are read, and their rows written."""
+    """The athletes that occur in some rows."""
 
     def __init__(self, draft: Draft, rows: DataFrame) -> None:
         super().__init__(draft)
-        self._keys = draft.save_keys(rows.select("athlete_id"))
-        self.ids = self._keys.frame
-
-    def read(self, name: str) -> DataFrame | None:
-        if not self._draft.has(name):
+        members = draft.scratch(placed(draft, STATUS, rows.select("athlete_id").distinct()))
+        self.ids = members.drop(SHARD)
+        self.shards = partitions_of(members, SHARD)
+
+    def read(
+        self, name: str, months: Partitions | None = None, saved: Snapshot | None = None
+    ) -> DataFrame | None:
+        partitions = months if PARTITION_BY[name] == MONTH and self.shards else self.shards
+        if (rows := (saved or self._draft).read_if_there(name, partitions)) is None:
             return None
-        rows = self._draft.read(name)
-        if name in SHARDED_TABLES:
-            rows = rows.where(F.col("shard").isin(self._shards)).drop("shard")
-        return rows.join(self.ids, "athlete_id", "semi")
+        in_their_shards = rows.where(F.col(SHARD).isin(self.shards)).drop(SHARD, MONTH)
+        return in_their_shards.join(self.ids, "athlete_id", "semi")
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Only the partitions in which their rows really differ are written again."""
+        both = placed(self._draft, name, union_of([self.read(name), rows]))
+        unmatched = F.bit_xor(row_digest(rows.columns)).alias("unmatched")
+        differing = both.groupBy(PARTITION_BY[name]).agg(unmatched).where("unmatched != 0")
+        if partitions := {partition for partition, _ in differing.collect()}:
+            others = Athletes(self._draft).read(name, partitions).join(self.ids, "athlete_id", "anti")
+            own = placed(self._draft, name, rows).where(F.col(PARTITION_BY[name]).isin(partitions))
+            swap(self._draft, name, partitions, others.unionByName(own.drop(SHARD, MONTH)))
+
+
+def with_month(rows: DataFrame) -> DataFrame:
+    """Add the ``month`` of each row's week, day or start."""
+    days = [name for name in ("week_start", "date") if name in rows.columns]
+    return rows.withColumn(MONTH, month_number(days[0] if days else utc_day("start_time")))
+
+
+def placed(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with the shard and month under which a table saves them."""
+    sharded = rows.withColumn(SHARD, shard_of("athlete_id", draft.facts[SHARDS]))
+    return with_month(sharded) if PARTITION_BY[name] == MONTH else sharded
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        sharded, partition_by = laid_out(self._draft, name, rows)
-        return self._draft.replace(name, sharded, self._keys, partition_by).drop("shard")
 
-    @cached_property
-    def _shards(self) -> list[int]:
-        shards = self.ids.select(shard_of("athlete_id", self._draft.facts[SHARDS])).distinct()
-        return [shard for (shard,) in shards.collect()]
+def swap(draft: Draft, name: str, partitions: Partitions, rows: DataFrame) -> None:
+    """Put ``rows`` in place of some partitions of an athlete table."""
+    draft.swap(name, partitions, placed(draft, name, rows), PARTITION_BY[name])
 
 
-def laid_out(draft: Draft, name: str, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """``rows`` as a table saves them, and the columns that name its folders."""
-    if name not in SHARDED_TABLES:
-        return rows, []
-    return rows.withColumn("shard", shard_of("athlete_id", draft.facts[SHARDS])), ["shard"]
+def row_digest(columns: Iterable[str]) -> Column:
+    """A hash of a row's values in which nulls count too."""
+    return F.expr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in columns)})")
 
 
 def record_row_counts(draft: Draft) -> None:
     """Note the number of live raw rows and sessions among the facts."""
-    names = filter(draft.has, (RAW, SESSIONS))
-    draft.facts[ROW_COUNTS] = {name: draft.read(name).count() for name in names}
+    names = list(filter(draft.has, (RAW, SESSIONS)))
+    counts = run_together(draft.spark, [partial(draft.count, name) for name in names])
+    draft.facts[ROW_COUNTS] = dict(zip(names, counts))
 
 
 def row_id(feed: Column, line: Column) -> Column:
@@ -125,9 +177,9 @@ def no_activities(spark: SparkSession) -> DataFrame:
     return spark.range(0).select(row_id(F.col("id"), F.col("id")), *columns)
 
 
-def starts_before(cutoff_us: int) -> Column:
-    """Whether a row or session starts before an instant."""
-    return F.col("start_time") < instant_at(cutoff_us)
+def starts_before(cutoff_us: int | None) -> Column:
+    """Whether a row or session starts before a cutoff; never, if there is none."""
+    return F.lit(False) if cutoff_us is None else F.col("start_time") < instant_at(cutoff_us)
 
 
 def still_kept(rows: DataFrame, facts: Mapping[str, Any], settings: Settings) -> DataFrame:

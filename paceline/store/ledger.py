@@ -30,17 +30,18 @@ def review_files(tables: TableSet, files: DataFrame) -> DataFrame:
 
 def unseen_files(snapshot: Snapshot, files: DataFrame) -> DataFrame:
     """Those of the fingerprinted ``files`` that no earlier run applied or rejected."""
-    for name in (layout.LEDGER, layout.REJECTED_FILES):
-        if snapshot.has(name):
-            files = files.join(snapshot.read(name), "fingerprint", "anti")
+    if snapshot.has(layout.LEDGER):
+        files = files.join(snapshot.read(layout.LEDGER), "fingerprint", "anti")
+    if snapshot.has(layout.REJECTED_FILES):
+        same_file = ["fingerprint", "file_id", "file_name"]
+        files = files.join(snapshot.read(layout.REJECTED_FILES), same_file, "anti")
     return files
 
 
 def batch_entry(rows: DataFrame) -> DataFrame:
     """The ledger entry for a batch of rows. Their order and partitioning play no part in it."""
-    cells = ", ".join(f"{name}, isnull({name})" for name in rows.columns)
-    digests = f"sum(CAST(xxhash64({cells}) AS decimal(38, 0)))"
-    count, total = rows.selectExpr("count(*)", digests).first()
+    digests = F.sum(layout.row_digest(rows.columns).cast("decimal(38, 0)"))
+    count, total = rows.agg(F.count("*"), digests).first()
     fingerprint = hashlib.sha256(f"{count} rows, {total}".encode()).hexdigest()
     return rows.sparkSession.range(0, 1, numPartitions=1).select(
         F.lit(fingerprint).alias("fingerprint"),

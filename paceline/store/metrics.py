@@ -2,122 +2,243 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paceline.functions.dates import week_start
+from paceline.functions.dates import DAY_US, month_at, month_number, week_start
 from paceline.functions.numbers import sum_or_zero
 from paceline.functions.zones import zone_columns
-from paceline.operators.cohort import cohort_statistics, rank_by_ramp, score_against_cohort
+from paceline.operators import cohort
 from paceline.operators.fitness import CARRIED
-from paceline.operators.results import RESULT_KEYS, Results, athlete_results, daily_metrics
+from paceline.operators.results import (
+    RESULT_KEYS,
+    Results,
+    athlete_results,
+    daily_metrics,
+    lookback_days,
+)
 from paceline.operators.timeline import by_athlete, spread_by_athlete
 from paceline.operators.volume import tally, weekly_totals
+from paceline.operators.workload import WORKLOAD_COLUMNS
 from paceline.session import run_together
 from paceline.settings import Settings
 from paceline.store import layout
-from paceline.store.layout import Athletes, still_kept, union_of
-from paceline.store.tables import SINCE, Draft, Snapshot
+from paceline.store.layout import Athletes, Months, SomeAthletes, still_kept, swap, union_of
+from paceline.store.tables import Draft, Partitions, Snapshot
 
 # Running totals in the daily table, and what each adds up. Retention carries them by these names.
-SEASON_TOTALS = {"season_load": "load", "season_min": "duration_min"}
+SEASON_TOTALS = {"season_load": "load", "season_min": "duration_min", "season_sessions": "sessions"}
+# The daily figures that a change set reports, and how far apart two numbers must be to differ.
+PUBLISHED_FIGURES = ("sessions", "load", "ctl", "atl", "tsb", *WORKLOAD_COLUMNS, "readiness")
+MIN_CHANGE = 1e-6
 
-
-def saved_tallies(athletes: Athletes, sessions: DataFrame, settings: Settings) -> DataFrame:
-    """The athletes' live ``sessions``, with what compaction and retention left of older ones."""
-    older = [athletes.read(layout.SUMMARIES), athletes.read(layout.CARRIED_DAYS)]
-    return union_of([tally(sessions, settings.zones), *older])
+_ATHLETE_DAY = ["athlete_id", "date"]
 
 
 def rebuild_metrics(draft: Draft, settings: Settings) -> None:
     """Write all figures of all athletes afresh."""
-    tallies = saved_tallies(Athletes(draft), draft.read(layout.SESSIONS), settings)
-    days = still_kept(daily_metrics(_training_days(tallies), settings), draft.facts, settings)
+    everyone = Athletes(draft)
+    tallies = _all_tallies(everyone, settings)
+    days = draft.scratch(daily_metrics(_training_days(tallies), settings))
+    kept_days = still_kept(days, draft.facts, settings)
     weeks = still_kept(weekly_totals(tallies, settings), draft.facts, settings)
-    _save(
-        draft,
-        lambda: draft.overwrite(layout.DAILY, days),
-        lambda: draft.overwrite(layout.WEEKLY, weeks),
+
+    def save_status_and_ramp() -> None:
+        everyone.replace(layout.STATUS, _status(days))
+        draft.overwrite(layout.RAMP, cohort.rank_by_ramp(days, _last_day(draft)[0]))
+
+    run_together(
+        draft.spark,
+        [
+            save_status_and_ramp,
+            lambda: everyone.replace(layout.DAILY, kept_days),
+            lambda: everyone.replace(layout.WEEKLY, weeks),
+            lambda: draft.overwrite(layout.COHORTS, _cohorts(kept_days)),
+        ],
     )
 
 
-def update_metrics(draft: Draft, before: DataFrame, after: DataFrame, settings: Settings) -> None:
-    """Replace each athlete's figures from where their tallies ``before`` and ``after`` part.
+def update_metrics(
+    draft: Draft, touched: SomeAthletes, reopened: SomeAthletes, settings: Settings
+) -> None:
+    """Replace each touched athlete's figures from the week in which their sessions changed.
 
-    No figure depends on later training, so on an ordinary night only the last days are written,
-    however long the history has grown.
+    No figure depends on later training, and the saved figures of one day stand for all before it.
+    An ordinary night therefore reads and writes the last month or two, however long the history.
     """
-    changes = draft.save_keys(_changed_since(before, after, settings))
-    since = F.col(SINCE)
-    days = daily_metrics(_training_days(after).join(changes.frame, "athlete_id"), settings, since)
-    weeks = weekly_totals(after, settings).join(changes.frame, "athlete_id")
+    spans = draft.scratch(_changed_spans(draft, touched, reopened, settings))
+    read, written = run_together(
+        draft.spark,
+        [lambda: Months.between(spans, "eve", "until"), lambda: Months.between(spans, "since", "until")],
+    )
+    old_days = touched.read(layout.DAILY, read).join(spans, "athlete_id")
+    tallies = _from_saved_day(_all_tallies(touched, settings, read), old_days.where("date = eve"))
+    starts, since = spans.select("athlete_id", "since"), F.col("since")
+    days = daily_metrics(_training_days(tallies).join(starts, "athlete_id"), settings, since)
+    days = draft.scratch(days.drop("since"))
+    weeks = weekly_totals(tallies, settings).join(starts, "athlete_id").where("week_start >= since")
 
     def replace(name: str, rows: DataFrame, period: str) -> None:
-        changed = still_kept(rows.where(F.col(period) >= since), draft.facts, settings)
-        draft.replace(name, changed.drop(SINCE), changes, period=period)
+        saved = Athletes(draft).read(name, written).join(starts, "athlete_id", "left")
+        unchanged = saved.where(since.isNull() | (F.col(period) < since))
+        new = still_kept(rows, draft.facts, settings)
+        swap(draft, name, written, unchanged.drop("since").unionByName(new.drop("since")))
+
+    def save_status() -> None:
+        others = Athletes(draft).read(layout.STATUS, touched.shards).join(starts, "athlete_id", "anti")
+        swap(draft, layout.STATUS, touched.shards, others.unionByName(_status(days)))
+
+    def save_changes() -> None:
+        new_days = still_kept(days, draft.facts, settings)
+        draft.overwrite(layout.CHANGES, change_set(old_days.where("date >= since"), new_days))
+
+    run_together(
+        draft.spark,
+        [
+            lambda: replace(layout.DAILY, days, "date"),
+            lambda: replace(layout.WEEKLY, weeks, "week_start"),
+            save_status,
+            save_changes,
+        ],
+    )
+    if written.spans:
+        run_together(draft.spark, [lambda: _update_cohorts(draft, written), lambda: _update_ramp(draft)])
+
+
+def change_set(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The athlete-days that were inserted, updated or deleted, with their figures afterwards."""
+    old, new = F.col("old"), F.col("new")
 
-    _save(
-        draft,
-        lambda: replace(layout.DAILY, days, "date"),
-        lambda: replace(layout.WEEKLY, weeks, "week_start"),
+    def differs(name: str) -> Column:
+        distance = F.abs(old[name].cast("double") - new[name].cast("double"))
+        return F.coalesce(distance > MIN_CHANGE, old[name].isNull() != new[name].isNull())
+
+    kind = (
+        F.when(old.isNull(), "insert")
+        .when(new.isNull(), "delete")
+        .when(reduce(or_, map(differs, PUBLISHED_FIGURES)), "update")
+    )
+    figures = F.struct(*PUBLISHED_FIGURES)
+    return (
+        before.select(*_ATHLETE_DAY, figures.alias("old"))
+        .join(after.select(*_ATHLETE_DAY, figures.alias("new")), _ATHLETE_DAY, "full")
+        .select(*_ATHLETE_DAY, kind.alias("change_kind"), "new.*")
+        .where("change_kind IS NOT NULL")
     )
 
 
 def saved_results(saved: Snapshot, settings: Settings) -> Results:
     """The eight named results. Z-scores follow on reading from the saved cohort statistics."""
-    tables = map(saved.read, (layout.SESSIONS, layout.DAILY, layout.WEEKLY))
-    results = athlete_results(*tables, settings)
-    results["cohort_z"] = score_against_cohort(_days_trained(saved), saved.read(layout.COHORTS))
+    sessions, days, weeks = map(saved.read, (layout.SESSIONS, layout.DAILY, layout.WEEKLY))
+    results = athlete_results(sessions, days, weeks, settings)
+    trained = days.where("sessions > 0")
+    results["cohort_z"] = cohort.score_against_cohort(trained, saved.read(layout.COHORTS))
     results["ramp"] = saved.read(layout.RAMP)
     return {name: results[name] for name in RESULT_KEYS}
 
 
-def _save(draft: Draft, save_days: Callable[[], object], save_weeks: Callable[[], object]) -> None:
-    """Save the athletes' own figures, and the club-wide ones as soon as the days are there."""
+def _all_tallies(
+    athletes: Athletes, settings: Settings, months: Partitions | None = None
+) -> DataFrame:
+    """The athletes' sessions in some months, with what compaction and retention left of others."""
+    sessions = union_of([athletes.read(layout.SESSIONS, months), athletes.read(layout.SPARED_SESSIONS)])
+    older = [athletes.read(layout.SUMMARIES, months), athletes.read(layout.CARRIED_DAYS)]
+    return union_of([tally(sessions, settings.zones), *older])
 
-    def save_days_and_club() -> None:
-        save_days()
-        days = _days_trained(draft)
-        cohorts = draft.overwrite(layout.COHORTS, cohort_statistics(days, "date"))
-        draft.overwrite(layout.RAMP, rank_by_ramp(days, cohorts.select(F.max("date")).scalar()))
 
-    run_together(draft.spark, [save_days_and_club, save_weeks])
+def _from_saved_day(tallies: DataFrame, days: DataFrame) -> DataFrame:
+    """``tallies`` with each athlete's row in ``days``, if any, standing in for all up to then."""
+    carried = (f"{curve} AS {name}" for curve, name in CARRIED.items())
+    nothing_else = ("0L AS sessions", "0L AS hr_sessions")
+    stand_ins = days.selectExpr(*_ATHLETE_DAY, *SEASON_TOTALS, *carried, *nothing_else)
+    later = tallies.join(days.selectExpr("athlete_id", "date AS eve"), "athlete_id", "left")
+    return union_of([later.where("eve IS NULL OR date > eve").drop("eve"), stand_ins])
 
 
-def _days_trained(saved: Snapshot) -> DataFrame:
-    return saved.read(layout.DAILY).where(F.col("sessions") > 0)
+def _changed_spans(
+    draft: Draft, touched: SomeAthletes, reopened: SomeAthletes, settings: Settings
+) -> DataFrame:
+    """For each athlete with a changed day, the days ``since`` and ``until`` when figures may differ.
 
+    They start in the week of the last training day before the first change, since the rest days
+    in between may come or go too. ``eve`` is the last day that no rolling window sees from there.
+    Tallies that are the same before and after cancel out of a day's digest.
+    """
 
-def _changed_since(before: DataFrame, after: DataFrame, settings: Settings) -> DataFrame:
-    """For each athlete with a changed day, the week from which their figures may differ.
+    def tallies(saved: Snapshot) -> DataFrame:
+        live = touched.read(layout.SESSIONS, saved=saved)
+        sessions = union_of([live, reopened.read(layout.SPARED_SESSIONS, saved=saved)])
+        summaries = reopened.read(layout.SUMMARIES, saved=saved)
+        return union_of([tally(sessions, settings.zones), summaries])
 
-    That is the week of their last training day before the first change, since the rest days in
-    between may come or go too. Rows that both sides have cancel out of a day's digest.
-    """
     amounts = ["sessions", "hr_sessions", "duration_min", "load", *zone_columns(settings.zones)]
     digest = F.xxhash64("start_time", "sport", *map(F.zeroifnull, amounts))
-    days = union_of([before, after]).groupBy("athlete_id", "date")
-    differs = days.agg((F.bit_xor(digest) != 0).alias("differs"))
+    days = union_of([tallies(draft.base), tallies(draft)]).groupBy(*_ATHLETE_DAY)
     first_change = F.min(F.when(F.col("differs"), F.col("date")))
     day_before = F.max(F.when(F.col("date") < F.col("first_change"), F.col("date")))
-    return (
-        differs.withColumn("first_change", first_change.over(Window.partitionBy("athlete_id")))
-        .where(F.col("first_change").isNotNull())
-        .groupBy("athlete_id")
-        .agg(week_start(F.coalesce(day_before, first_change), settings.week_anchor).alias(SINCE))
+    changed = (
+        days.agg((F.bit_xor(digest) != 0).alias("differs"))
+        .withColumn("first_change", first_change.over(Window.partitionBy("athlete_id")))
+        .where("first_change IS NOT NULL")
+        .groupBy("athlete_id", "first_change")
+        .agg(day_before.alias("day_before"), F.max("date").alias("last_day"))
+        .join(touched.read(layout.STATUS), "athlete_id", "left")
+    )
+    first_day = F.coalesce("day_before", F.least("first_change", "last_date"))
+    since = week_start(first_day, settings.week_anchor)
+    return changed.select(
+        "athlete_id",
+        F.date_sub(since, lookback_days(settings) + 1).alias("eve"),
+        since.alias("since"),
+        F.greatest("last_day", "last_date").alias("until"),
     )
 
 
 def _training_days(tallies: DataFrame) -> DataFrame:
     carried = [name for name in (*CARRIED.values(), *SEASON_TOTALS) if name in tallies.columns]
-    days = tallies.groupBy("athlete_id", "date").agg(
+    days = tallies.groupBy(*_ATHLETE_DAY).agg(
         F.sum("sessions").alias("sessions"),
         *(sum_or_zero(name).alias(name) for name in ("load", "duration_min", *carried)),
     )
     totals = {}
     for name, amount in SEASON_TOTALS.items():
-        added = F.col(amount) + F.col(name) if name in carried else F.col(amount)
+        added = F.col(amount) + (F.col(name) if name in carried else 0.0)
         totals[name] = F.sum(added).over(by_athlete("date"))
     return spread_by_athlete(days).withColumns(totals).drop("duration_min")
+
+
+def _status(days: DataFrame) -> DataFrame:
+    """One row per athlete: their figures and totals on their last day."""
+    sessions = F.col("season_sessions").cast("long").alias("sessions")
+    figures = ["ctl", "atl", "tsb", "acwr", "flag", "season_load"]
+    last = F.max_by(F.struct(sessions, F.col("date").alias("last_date"), *figures), "date")
+    return days.groupBy("athlete_id").agg(last.alias("last")).select("athlete_id", "last.*")
+
+
+def _cohorts(days: DataFrame) -> DataFrame:
+    return cohort.cohort_statistics(days.where("sessions > 0"), "date")
+
+
+def _update_cohorts(draft: Draft, months: Months) -> None:
+    is_redone = reduce(or_, (month_number("date").between(*span) for span in months.spans))
+    redone = _cohorts(draft.read(layout.DAILY, months))
+    cohorts = draft.read(layout.COHORTS).where(~is_redone).unionByName(redone)
+    draft.overwrite(layout.COHORTS, cohorts.hint("rebalance"))
+
+
+def _update_ramp(draft: Draft) -> None:
+    """Rank the club from its last two fortnights. The status table names those who did not train."""
+    last_day, months = _last_day(draft)
+    recent = draft.read(layout.DAILY, months).select(*_ATHLETE_DAY, "load")
+    loads = union_of([recent, draft.read(layout.STATUS).select("athlete_id")])
+    draft.overwrite(layout.RAMP, cohort.rank_by_ramp(loads, last_day))
+
+
+def _last_day(draft: Draft) -> tuple[Column, Partitions]:
+    """The club's latest training day, and the months that a ramp up to that day looks at."""
+    day = draft.read(layout.STATUS).agg(F.unix_date(F.max("last_date"))).first()[0] or 0
+    first, last = (month_at((day - back) * DAY_US) for back in (2 * cohort.RAMP_DAYS, 0))
+    return F.date_from_unix_date(F.lit(day)), range(first, last + 1)

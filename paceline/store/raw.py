@@ -1,40 +1,82 @@
-"""The store's raw table: typed rows, not yet cleaned, one per set of exact repeats."""
+"""The store's raw rows: typed, not yet cleaned, one per set of exact repeats."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from paceline.functions.dates import utc_text
 from paceline.operators.club import latest_start
 from paceline.operators.repeats import as_submissions, merge_repeats
+from paceline.schema import EXPORT_COLUMNS
+from paceline.session import run_together
 from paceline.store import layout
-from paceline.store.layout import laid_out, starts_before
+from paceline.store.layout import MONTH, Athletes, row_digest, starts_before, swap, with_month
 from paceline.store.tables import Draft
 
 # Repeats agree in these columns, which are never null and spread even the busiest account.
 _MOMENT = ["athlete_id", "start_time"]
+# A row that comes again with the same id and content is the same arrival, not another submission.
+_ARRIVAL = ["row_id", "digest"]
 
 
 def merge_raw(draft: Draft, rows: DataFrame, keep_repeats: bool = False) -> DataFrame:
-    """Insert unseen rows and merge repeats into the rows they repeat; returns the rows written.
+    """Insert unseen rows and merge repeats into the rows they repeat; returns the new arrivals.
 
-    Only known rows that share their athlete and start with a new one are written again, so the
-    output follows the size of the delivery, not that of the table.
+    Only the months in which the rows start are read and written. Rows from before the compaction
+    cutoff go straight to the archive.
     """
-    if (expired_before := draft.facts.get(layout.EXPIRED_BEFORE)) is not None:
-        draft.append(layout.EXPIRED_ON_ARRIVAL, rows.where(starts_before(expired_before)))
-        rows = rows.where(~starts_before(expired_before))
-    new = as_submissions(rows)
-    if keep_repeats or not draft.has(layout.RAW):
-        first = new if keep_repeats else merge_repeats(new)
-        return draft.append(layout.RAW, *laid_out(draft, layout.RAW, first))
-    known = draft.read(layout.RAW).drop("shard")
-    met_again = draft.save_keys(known.select(*_MOMENT).join(rows, _MOMENT, "semi"))
-    merged = merge_repeats(known.join(met_again.frame, _MOMENT, "semi").unionByName(new))
-    sharded, partition_by = laid_out(draft, layout.RAW, merged)
-    return draft.replace(layout.RAW, sharded, met_again, partition_by)
+    merged = (lambda submissions: submissions) if keep_repeats else merge_repeats
+    if not draft.has(layout.RAW):
+        save = partial(Athletes(draft).replace, layout.RAW, merged(as_submissions(rows)))
+        run_together(draft.spark, [save, partial(_note_arrivals, draft, rows)])
+        return Athletes(draft).read(layout.RAW)
+
+    is_archived = starts_before(draft.facts.get(layout.COMPACTED_BEFORE))
+    target = F.when(is_archived, layout.ARCHIVE).otherwise(layout.RAW)
+    delivered = draft.scratch(_with_digest(rows))
+    months = dict(with_month(delivered).groupBy(target).agg(F.collect_set(MONTH)).collect())
+    known = draft.read(layout.ARRIVALS, set().union(*months.values()))
+    new = delivered.join(known, _ARRIVAL, "anti").drop("digest")
+
+    def merge_into(name: str) -> None:
+        old, own = Athletes(draft).read(name, months[name]), new.where(target == name)
+        met_again = old.join(own, _MOMENT, "semi").unionByName(as_submissions(own))
+        untouched = old.join(own, _MOMENT, "anti")
+        swap(draft, name, months[name], untouched.unionByName(merged(met_again)))
+
+    merges = [partial(merge_into, name) for name in months]
+    run_together(draft.spark, [*merges, partial(_note_arrivals, draft, new)])
+    return new
+
+
+def set_aside(draft: Draft, rows: DataFrame) -> None:
+    """Add export rows and their ``reason`` to the quarantine, unless they are there already."""
+    rows = _with_digest(rows.select("row_id", *EXPORT_COLUMNS, "reason"))
+    if draft.has(layout.QUARANTINE):
+        rows = rows.join(draft.read(layout.QUARANTINE), _ARRIVAL, "anti")
+    draft.append(layout.QUARANTINE, rows)
+
+
+def as_overdue(rows: DataFrame) -> DataFrame:
+    """Typed rows as the quarantine takes them, marked as too old to be merged."""
+    text = {name: F.col(name).cast("string") for name in EXPORT_COLUMNS}
+    return rows.withColumns(
+        text | {"start_time": utc_text("start_time"), "reason": F.lit("overdue")}
+    )
 
 
 def record_watermark(draft: Draft, rows: DataFrame) -> None:
     """Raise the store's watermark to the latest start among ``rows``. It never filters any."""
     marks = {draft.facts.get(layout.WATERMARK), latest_start(rows)} - {None}
     draft.facts[layout.WATERMARK] = max(marks, default=None)
+
+
+def _note_arrivals(draft: Draft, rows: DataFrame) -> None:
+    draft.append(layout.ARRIVALS, with_month(_with_digest(rows)).select(*_ARRIVAL, MONTH), MONTH)
+
+
+def _with_digest(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("digest", row_digest(EXPORT_COLUMNS))

@@ -7,19 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.dates import instant_at, utc_day
+from paceline.functions.dates import month_at, month_number, utc_day
 from paceline.functions.numbers import sum_or_zero
 from paceline.functions.zones import zone_columns
 from paceline.operators.fitness import CARRIED, curve_spans, faded, impulse
 from paceline.operators.results import lookback_days
-from paceline.operators.volume import daily_summaries, tally, tally_sums
+from paceline.operators.volume import tally, tally_sums
 from paceline.session import run_together
 from paceline.settings import Settings
 from paceline.store import layout
-from paceline.store.layout import Athletes, starts_before, union_of
+from paceline.store.layout import Athletes, starts_before, swap, union_of
 from paceline.store.metrics import SEASON_TOTALS
-from paceline.store.seams import clean_from_seams, not_used_up, seams_of, stand_in_copies
-from paceline.store.sessions import compacted
+from paceline.store.seams import not_used_up, seams_of, with_finality
+from paceline.store.sessions import all_sessions, summaries_of
 from paceline.store.tables import Draft
 
 # Raw rows are kept for at least this many fitness spans, plus a margin in days.
@@ -36,43 +36,53 @@ def safe_horizon(requested_days: int, settings: Settings) -> int:
 def expire(draft: Draft, cutoff_us: int, settings: Settings) -> None:
     """Take the raw rows, sessions and summaries before the cutoff out of the store.
 
-    The carried state is saved in the same commit, so no version lacks both.
+    The few sessions at the cutoff that a later row could still extend or replace are spared, with
+    their raw rows. The carried state is saved in the same commit, so no version lacks both.
     """
-    is_expired = starts_before(cutoff_us)
-    compacted_before = draft.facts.get(layout.COMPACTED_BEFORE)
-    seams = draft.read_if_there(layout.EXPIRED_SEAMS)
-    raw = union_of(map(draft.read_if_there, (layout.RAW, layout.ARCHIVE, layout.EXPIRED_COPIES)))
-    sessions = draft.read(layout.SESSIONS)
-    if compacted_before is not None:
-        earlier_cutoff = draft.facts.get(layout.EXPIRED_BEFORE)
-        in_full = clean_from_seams(not_used_up(raw, seams), seams, earlier_cutoff, settings)
-        sessions = draft.scratch(in_full)
-    expired = sessions.where(is_expired)
-    tallies = union_of([tally(expired, settings.zones), draft.read_if_there(layout.CARRIED_DAYS)])
+    everyone, is_old = Athletes(draft), starts_before(cutoff_us)
+    months = range(month_at(cutoff_us) + 1)
+    sessions = all_sessions(draft, settings)
+    old = draft.scratch(with_finality(sessions, cutoff_us, settings))
+    final = old.where("is_final")
+    tallies = union_of([tally(final, settings.zones), everyone.read(layout.CARRIED_DAYS)])
+    seams = seams_of(final, settings, everyone.read(layout.EXPIRED_SEAMS))
+    dated = {name: everyone.read(name, months) for name in (layout.RAW, layout.ARCHIVE)}
+    raw = union_of([*dated.values(), everyone.read(layout.SPARED_ROWS)])
+    carried = {
+        layout.CARRIED_DAYS: _carried_days(tallies, settings),
+        layout.EXPIRED_SEAMS: seams,
+        layout.SPARED_ROWS: not_used_up(raw.where(is_old), seams),
+        layout.SPARED_SESSIONS: old.where("NOT is_final").drop("is_final"),
+    }
     kept = {
-        layout.CARRIED_DAYS: _carried_days(tallies, cutoff_us, settings),
-        layout.EXPIRED_SEAMS: seams_of(expired, settings, seams),
-        layout.EXPIRED_COPIES: stand_in_copies(raw, sessions, cutoff_us, settings),
-        layout.RAW: draft.read(layout.RAW).where(~is_expired),
-        layout.SESSIONS: draft.read(layout.SESSIONS).where(~is_expired),
+        layout.RAW: dated[layout.RAW].where(~is_old),
+        layout.SESSIONS: everyone.read(layout.SESSIONS, months).where(~is_old),
     }
-    if compacted_before is not None:
-        old = sessions.where(~is_expired & starts_before(compacted_before))
-        kept[layout.ARCHIVE] = draft.read(layout.ARCHIVE).where(~is_expired)
-        kept[layout.SUMMARIES] = compacted(daily_summaries(old, settings))
-        kept[layout.COMPACTED_SEAMS] = seams_of(old, settings)
-    replace = Athletes(draft).replace
-    run_together(draft.spark, [partial(replace, name, rows) for name, rows in kept.items()])
+    if (compacted_before := draft.facts.get(layout.COMPACTED_BEFORE, cutoff_us)) > cutoff_us:
+        in_cut_month = month_number(utc_day("start_time")) == months[-1]
+        summarised = sessions.where(~is_old & in_cut_month & starts_before(compacted_before))
+        kept[layout.ARCHIVE] = dated[layout.ARCHIVE].where(~is_old)
+        kept[layout.SUMMARIES] = summaries_of(summarised, settings)
+    else:
+        draft.facts.pop(layout.COMPACTED_BEFORE, None)
+        for name in (layout.ARCHIVE, layout.SUMMARIES, layout.COMPACTED_SEAMS):
+            draft.drop(name)
+    writes = [partial(everyone.replace, name, rows) for name, rows in carried.items()]
+    writes += [partial(swap, draft, name, months, rows) for name, rows in kept.items()]
+    run_together(draft.spark, writes)
     draft.facts[layout.EXPIRED_BEFORE] = cutoff_us
 
 
-def _carried_days(tallies: DataFrame, cutoff_us: int, settings: Settings) -> DataFrame:
+def _carried_days(tallies: DataFrame, settings: Settings) -> DataFrame:
     """A fixed number of rows per athlete that stand for all their expired sessions.
 
-    The days that a rolling window can still see stay, one row per sport. All earlier days fold
-    into a single day without sessions that carries what they leave on the curves and totals.
+    The days that a rolling window sees from the last of those sessions stay, one row per sport.
+    All earlier days fold into a single day without sessions that carries what they leave on the
+    curves and totals.
     """
-    edge = F.date_sub(utc_day(instant_at(cutoff_us)), lookback_days(settings))
+    edge = F.col("edge")
+    last_unseen = F.date_sub(F.max("date"), lookback_days(settings)).alias("edge")
+    tallies = tallies.join(tallies.groupBy("athlete_id").agg(last_unseen), "athlete_id")
     is_folded = F.col("date") <= edge
     carried = [*CARRIED.values(), *SEASON_TOTALS]
     amounts = ["duration_min", "load", *zone_columns(settings.zones)]

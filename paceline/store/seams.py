@@ -14,11 +14,12 @@ from paceline.functions.dates import MINUTE_US, SECOND_US, instant_at
 from paceline.operators.cleaning import traced_sessions
 from paceline.schema import THRESHOLDS
 from paceline.settings import Settings
-from paceline.store.layout import LAST_FEED, row_id, starts_before, union_of
+from paceline.store.layout import starts_before, union_of
 
 _SEAM_KEY = ("athlete_id", "sport")
 # No loaded row has this sport, so a row with it is neither a copy nor a piece of any.
 _SEED_SPORT = "<seed>"
+_SEED_START_US = -(10**18)
 # The thresholds that daily summaries depend on.
 _SUMMARISED_THRESHOLDS = ("ftp", "lthr")
 
@@ -27,9 +28,7 @@ def seams_of(
     sessions: DataFrame, settings: Settings, earlier: DataFrame | None = None
 ) -> DataFrame:
     """The seams behind some traced sessions, taking in the ``earlier`` seams if given."""
-    minutes = F.greatest("duration_min", F.lit(0.0)) + settings.stitch.max_gap_min
-    last_piece = F.unix_micros("start_time") + minutes * MINUTE_US + SECOND_US
-    last_copy = F.unix_micros("last_row_start") + settings.dedup.overlap_tolerance_s * SECOND_US
+    reach = F.greatest(_last_piece_us(settings), _last_copy_us(settings))
     stamps = [
         F.when(
             F.col("stamps")[name].isNotNull(),
@@ -37,9 +36,7 @@ def seams_of(
         ).alias(name)
         for name in THRESHOLDS
     ]
-    own = sessions.select(
-        *_SEAM_KEY, "last_row_start", F.greatest(last_piece, last_copy).alias("reach_us"), *stamps
-    )
+    own = sessions.select(*_SEAM_KEY, "last_row_start", reach.alias("reach_us"), *stamps)
     latest = [F.max(name).alias(name) for name in own.columns if name not in _SEAM_KEY]
     return union_of([own, earlier]).groupBy(*_SEAM_KEY).agg(*latest)
 
@@ -67,50 +64,54 @@ def reaching_back(
     return live.join(old, "athlete_id", "left").where(reaches).select("athlete_id")
 
 
-def stand_in_copies(
-    raw: DataFrame, sessions: DataFrame, cutoff_us: int, settings: Settings
-) -> DataFrame:
-    """Raw rows that take the place of copies which lie before the cutoff while their session stays.
+def with_finality(sessions: DataFrame, cutoff_us: int, settings: Settings) -> DataFrame:
+    """The sessions before the cutoff, with ``is_final``: no row from the cutoff on can change them.
 
-    Such copies may have lent the session a threshold. The stand-in is one more copy of it, which
-    loses to any other and has nothing but the session's stamps.
+    Such a row can be a copy of a session that has a row just before the cutoff. That unsettles
+    all sessions from there on, and the one before them if it could still take up a piece.
     """
-    within_reach = ~starts_before(cutoff_us - settings.dedup.overlap_tolerance_s * SECOND_US)
-    just_before = raw.where(starts_before(cutoff_us) & within_reach)
-    return (
-        sessions.where(~starts_before(cutoff_us))
-        .groupBy(*_SEAM_KEY)
-        .agg(
-            F.min("start_time").alias("start_time"),
-            *(F.min_by(F.col("stamps")[name], "start_time").alias(name) for name in THRESHOLDS),
-        )
-        .join(just_before, list(_SEAM_KEY), "semi")
-        .select("*", row_id(F.lit(LAST_FEED), F.lit(0)))
+    old, start = sessions.where(starts_before(cutoff_us)), F.unix_micros("start_time")
+    first_unsettled = F.min(F.when(_last_copy_us(settings) >= cutoff_us, start))
+    limits = old.groupBy("athlete_id").agg(F.coalesce(first_unsettled, F.lit(cutoff_us)).alias("limit"))
+    last = F.max(F.struct(start.alias("start"), "sport", _last_piece_us(settings).alias("reach")))
+    still_open = (
+        old.join(limits, "athlete_id")
+        .where(start < F.col("limit"))
+        .groupBy("athlete_id", "limit")
+        .agg(F.when(last["reach"] >= F.col("limit"), last["start"]).alias("open_from"))
     )
+    is_final = F.coalesce(start < F.coalesce("open_from", "limit"), F.lit(False))
+    return old.join(still_open, "athlete_id", "left").select(*old.columns, is_final.alias("is_final"))
 
 
-def not_used_up(raw: DataFrame, seams: DataFrame | None) -> DataFrame:
+def not_used_up(raw: DataFrame, seams: DataFrame) -> DataFrame:
     """``raw`` without the copies and pieces of the sessions behind ``seams``."""
-    if seams is None:
-        return raw
     used = seams.select(*_SEAM_KEY, "last_row_start")
     is_new = F.col("last_row_start").isNull() | (F.col("start_time") > F.col("last_row_start"))
     return raw.join(used, list(_SEAM_KEY), "left").where(is_new).drop("last_row_start")
 
 
-def clean_from_seams(
-    raw: DataFrame, seams: DataFrame | None, before_us: int | None, settings: Settings
-) -> DataFrame:
+def clean_from_seams(raw: DataFrame, seams: DataFrame | None, settings: Settings) -> DataFrame:
     """Traced sessions of ``raw``, with the thresholds behind ``seams`` carried into them.
 
-    The thresholds enter as one extra row per athlete just before ``before_us``, which must
-    precede all raw rows of the athletes who have a seam.
+    The thresholds enter as one extra row per athlete, long before any real one.
     """
     if seams is None:
         return traced_sessions(raw, settings)
     seeds = seams.groupBy("athlete_id").agg(
-        instant_at(before_us - 1).alias("start_time"),
+        instant_at(_SEED_START_US).alias("start_time"),
         F.lit(_SEED_SPORT).alias("sport"),
         *(F.max(name)["value"].alias(name) for name in THRESHOLDS),
     )
     return traced_sessions(union_of([raw, seeds]), settings).where(F.col("sport") != _SEED_SPORT)
+
+
+def _last_piece_us(settings: Settings) -> Column:
+    """An instant after which no row can be another piece of a session."""
+    minutes = F.greatest("duration_min", F.lit(0.0)) + settings.stitch.max_gap_min
+    return F.unix_micros("start_time") + minutes * MINUTE_US + SECOND_US
+
+
+def _last_copy_us(settings: Settings) -> Column:
+    """The last instant at which a row can be a copy of one of a session's rows."""
+    return F.unix_micros("last_row_start") + settings.dedup.overlap_tolerance_s * SECOND_US

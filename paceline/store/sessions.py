@@ -6,6 +6,8 @@ any order of updates ends in the state of a full rebuild.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,43 +16,68 @@ from paceline.session import run_together
 from paceline.settings import Settings
 from paceline.store import layout
 from paceline.store.layout import Athletes, SomeAthletes, starts_before, union_of
-from paceline.store.seams import clean_from_seams, not_used_up, reaching_back, seams_of
+from paceline.store.seams import clean_from_seams, reaching_back, seams_of
 from paceline.store.tables import Draft
 
 
-def refresh_sessions(draft: Draft, touched: Athletes, settings: Settings) -> DataFrame:
-    """Replace the touched athletes' sessions from their live raw rows, and return them.
+def rebuild_sessions(draft: Draft, settings: Settings) -> None:
+    """Derive all athletes' sessions and summaries afresh from all raw rows that the store holds."""
+    everyone = Athletes(draft)
+    sessions = _clean(everyone, everyone, everyone.read(layout.EXPIRED_SEAMS), settings)
+    if draft.facts.keys() & {layout.COMPACTED_BEFORE, layout.EXPIRED_BEFORE}:
+        sessions = draft.scratch(sessions)
+    _save(draft, sessions, everyone, everyone, settings)
+
+
+def refresh_sessions(
+    draft: Draft, touched: SomeAthletes, new_rows: DataFrame, settings: Settings
+) -> SomeAthletes:
+    """Replace the touched athletes' sessions, and return those whose whole past was reopened.
 
     In a compacted store, the archive is read and summaries are redone only for the athletes whose
     rows reach back over the cutoff. All others go on from their seams.
     """
-    raw = union_of([touched.read(layout.RAW), touched.read(layout.EXPIRED_COPIES)])
-    expired_before = draft.facts.get(layout.EXPIRED_BEFORE)
-    expired_seams = touched.read(layout.EXPIRED_SEAMS)
-    cutoff = draft.facts.get(layout.COMPACTED_BEFORE)
-    if cutoff is None:
-        rows = not_used_up(raw, expired_seams)
-        sessions = clean_from_seams(rows, expired_seams, expired_before, settings)
-        return touched.replace(layout.SESSIONS, sessions)
-
-    compacted_seams = touched.read(layout.COMPACTED_SEAMS)
-    reopened = SomeAthletes(draft, reaching_back(raw, compacted_seams, cutoff, settings))
-    rows = not_used_up(union_of([raw, reopened.read(layout.ARCHIVE)]), expired_seams)
-    seams = union_of([compacted_seams.join(reopened.ids, "athlete_id", "anti"), expired_seams])
-    earliest = cutoff if expired_before is None else expired_before
-    sessions = draft.scratch(clean_from_seams(rows, seams, earliest, settings))
-    old = sessions.where(starts_before(cutoff))
-    live, *_ = run_together(
-        draft.spark,
-        [
-            lambda: touched.replace(layout.SESSIONS, sessions.where(~starts_before(cutoff))),
-            lambda: reopened.replace(layout.SUMMARIES, compacted(daily_summaries(old, settings))),
-            lambda: reopened.replace(layout.COMPACTED_SEAMS, seams_of(old, settings)),
-        ],
-    )
-    return live
-
-
-def compacted(summaries: DataFrame) -> DataFrame:
-    """Mark daily summaries, so that no reader takes one for a recorded session."""
-    return summaries.withColumn("source", F.lit("compacted"))
+    reopened, seams = touched, touched.read(layout.EXPIRED_SEAMS)
+    if (cutoff := draft.facts.get(layout.COMPACTED_BEFORE)) is not None:
+        rows, old = union_of([touched.read(layout.RAW), new_rows]), touched.read(layout.COMPACTED_SEAMS)
+        reopened = SomeAthletes(draft, reaching_back(rows, old, cutoff, settings))
+        seams = union_of([old.join(reopened.ids, "athlete_id", "anti"), seams])
+    sessions = draft.scratch(_clean(touched, reopened, seams, settings))
+    _save(draft, sessions, touched, reopened, settings)
+    return reopened
+
+
+def all_sessions(draft: Draft, settings: Settings) -> DataFrame:
+    """Every session that has not expired, in full, even where the store keeps a summary."""
+    everyone = Athletes(draft)
+    if layout.COMPACTED_BEFORE not in draft.facts:
+        return union_of(map(everyone.read, (layout.SESSIONS, layout.SPARED_SESSIONS)))
+    return draft.scratch(_clean(everyone, everyone, everyone.read(layout.EXPIRED_SEAMS), settings))
+
+
+def summaries_of(sessions: DataFrame, settings: Settings) -> DataFrame:
+    """Daily summaries, marked so that no reader takes one for a recorded session."""
+    return daily_summaries(sessions, settings).withColumn("source", F.lit("compacted"))
+
+
+def _clean(
+    touched: Athletes, reopened: Athletes, seams: DataFrame | None, settings: Settings
+) -> DataFrame:
+    older = map(reopened.read, (layout.ARCHIVE, layout.SPARED_ROWS))
+    return clean_from_seams(union_of([touched.read(layout.RAW), *older]), seams, settings)
+
+
+def _save(
+    draft: Draft, sessions: DataFrame, touched: Athletes, reopened: Athletes, settings: Settings
+) -> None:
+    """Save each session in the form that its age calls for."""
+    is_compacted = starts_before(draft.facts.get(layout.COMPACTED_BEFORE))
+    is_spared = starts_before(draft.facts.get(layout.EXPIRED_BEFORE))
+    older = {}
+    if layout.COMPACTED_BEFORE in draft.facts:
+        older[layout.SUMMARIES] = summaries_of(sessions.where(is_compacted & ~is_spared), settings)
+        older[layout.COMPACTED_SEAMS] = seams_of(sessions.where(is_compacted), settings)
+    if layout.EXPIRED_BEFORE in draft.facts:
+        older[layout.SPARED_SESSIONS] = sessions.where(is_spared)
+    live = partial(touched.replace, layout.SESSIONS, sessions.where(~is_compacted & ~is_spared))
+    run_together(draft.spark, [live, *(partial(reopened.replace, *table) for table in older.items())])

@@ -1,12 +1,10 @@
 """A set of Parquet tables that change together or not at all.
 
-A change writes new folders only, and takes effect when its manifest is renamed into place as the
-next version. A run that dies before that leaves the last version untouched and holds no lock. Of
-two overlapping runs, the later to finish finds its version taken and starts again on top of the
-other's work. This needs a file system that renames folders atomically, such as HDFS.
-
-An upsert writes only the new rows and the keys they replace; reading drops the replaced rows by
-an anti-join. Once such layers outweigh a table's base, the table is written afresh.
+A table is a list of plain Parquet folders, and a change swaps whole partitions. It writes new
+folders only, and takes effect when its manifest is renamed into place as the next version. A run
+that dies before that leaves the last version untouched and holds no lock. Of two overlapping runs,
+the later to finish finds its version taken and starts again on top of the other's work. This needs
+a file system that renames folders atomically, such as HDFS.
 """
 
 from __future__ import annotations
@@ -14,56 +12,60 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Container, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import partial
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.session import always_split_skewed_joins, run_together, work_folder
+from paceline.session import work_folder
 from paceline.sources.filesystem import Folder
 
-SCHEMA_VERSION = 1
-# Optional column of saved keys: the date from which on a key's rows are replaced.
-SINCE = "since"
+SCHEMA_VERSION = 2
+
+# The values of an integer partition column, such as a set or a range.
+Partitions = Container[int]
 
 _MAX_ATTEMPTS = 20
-_MIN_LAYERS_TO_FOLD = 3
-_MAX_LAYERS = 30
-_KEYS = "replaced_keys"
 _FOLDER_COLUMNS = {"version": "int", "part": "string"}
+# Within a partition, rows are sorted by these columns, so that Parquet can skip other athletes.
+_SORT_COLUMNS = ("shard", "athlete_id")
+
+# By table set, the folders that this process has written. No others are ever removed.
+_written_here: dict[str, set[str]] = defaultdict(set)
 
 
 @dataclass
 class Table:
-    """Where a table's rows are, and the keys whose older rows no longer count."""
+    """A table's folders, each with its number of rows once that has been counted."""
 
     columns: dict[str, str]
-    partition_by: list[str]
-    parts: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    period: str | None = None
-    replaced: list[str] = field(default_factory=list)
+    partition_by: str | None
+    folders: dict[str, int | None] = field(default_factory=dict)
 
+    def folders_of(self, partitions: Partitions | None) -> list[str]:
+        """The folders of some partitions, or all."""
+        if partitions is None:
+            return list(self.folders)
+        return [name for name in self.folders if int(name.rpartition("=")[2]) in partitions]
 
-@dataclass(frozen=True)
-class Keys:
-    """Distinct keys, saved once so that several tables can replace their rows by them."""
 
-    frame: DataFrame
-    part: str
+def partitions_of(rows: DataFrame, column: str) -> set[int]:
+    """The partitions that rows fall into. There are as many as months or shards at most."""
+    return {value for (value,) in rows.select(column).distinct().collect()}
 
 
 class Snapshot:
     """The tables and ``facts``, a few values kept in the manifest, as of one version."""
 
     def __init__(self, spark: SparkSession, folder: Folder, manifest: dict[str, Any]) -> None:
+        manifest = copy.deepcopy(manifest)
         self.spark = spark
         self.version: int = manifest["version"]
-        self.facts: dict[str, Any] = copy.deepcopy(manifest["facts"])
+        self.facts: dict[str, Any] = manifest["facts"]
         self._folder = folder
         self._tables = {name: Table(**table) for name, table in manifest["tables"].items()}
 
@@ -71,94 +73,86 @@ class Snapshot:
         """Whether the table exists."""
         return name in self._tables
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
+        """The rows of a table. Files outside the given partitions are not even listed."""
         table = self._tables[name]
-        rows = self._scan(table.parts, table.columns)
-        if table.replaced:
-            key_columns = {name: table.columns[name] for name in table.key}
-            keys = self._scan(table.replaced, key_columns | {SINCE: "date"})
-            is_replaced = [rows[name] == keys[name] for name in table.key]
-            is_replaced.append(keys["version"] > rows["version"])
-            if table.period:
-                is_replaced.append(rows[table.period] >= keys[SINCE])
-            rows = rows.join(keys, is_replaced, "anti")
-        return rows.drop(*_FOLDER_COLUMNS)
-
-    def read_if_there(self, name: str) -> DataFrame | None:
-        """The current rows of a table, or ``None`` if there is no such table."""
-        return self.read(name) if self.has(name) else None
-
-    def parts(self) -> set[str]:
+        return self._scan(table, table.folders_of(partitions)).select(*table.columns)
+
+    def read_if_there(self, name: str, partitions: Partitions | None = None) -> DataFrame | None:
+        """Like ``read``, or ``None`` if there is no such table."""
+        return self.read(name, partitions) if self.has(name) else None
+
+    def folders(self) -> set[str]:
         """The folders that this version reads."""
-        return {part for table in self._tables.values() for part in table.parts + table.replaced}
+        return {name for table in self._tables.values() for name in table.folders}
 
-    def _scan(self, parts: Sequence[str], columns: dict[str, str]) -> DataFrame:
-        types = columns | _FOLDER_COLUMNS
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        types = table.columns | _FOLDER_COLUMNS
+        if not folders:
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(", ".join(f"`{c}` {kind}" for c, kind in types.items()))
-        base = self._folder.join(parts[0].partition("/")[0])
-        return reader.option("basePath", base).parquet(*map(self._folder.join, parts))
+        base = self._folder.join(folders[0].partition("/")[0])
+        return reader.option("basePath", base).parquet(*map(self._folder.join, folders))
 
 
 class Draft(Snapshot):
     """The next version in the making. It sees its own writes; nobody else does until the commit.
 
-    Each write returns the rows just written, read back from their files.
+    ``base`` is the version it started from. Each write returns the rows just written, read back
+    from their files.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder, manifest: dict[str, Any]) -> None:
         super().__init__(spark, folder, {**manifest, "version": manifest["version"] + 1})
+        self.base = Snapshot(spark, folder, manifest)
         self.written: list[str] = []
-        self._base_facts = manifest["facts"]
         self._scratch = Folder(spark, work_folder(spark, "scratch"))
 
-    def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Add ``rows`` to the table, which is created if need be."""
+        return self.swap(name, (), rows, partition_by)
+
+    def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
         self.drop(name)
         return self.append(name, rows, partition_by)
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add ``rows`` to the table, which is created if need be."""
-        table = self._tables.get(name) or Table(dict(rows.dtypes), list(partition_by))
-        if set(rows.columns) != set(table.columns):
+    def swap(
+        self, name: str, partitions: Partitions, rows: DataFrame, partition_by: str | None
+    ) -> DataFrame:
+        """Take some partitions out of the table, and add ``rows``."""
+        table = self._tables.get(name) or Table(dict(rows.dtypes), partition_by)
+        if set(rows.columns) != set(table.columns) or partition_by != table.partition_by:
             raise ValueError(f"{name} has the columns {list(table.columns)}, not {rows.columns}")
-        part = self._write(name, rows, table.partition_by)
-        table.parts.append(part)
+        folders = self._write(name, rows, partition_by)
+        for replaced in table.folders_of(partitions) if partition_by else ():
+            del table.folders[replaced]
+        table.folders |= dict.fromkeys(folders)
         self._tables[name] = table
-        return self._scan([part], table.columns).drop(*_FOLDER_COLUMNS)
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Put ``rows``, one per key, in place of the rows of earlier versions with their keys."""
-        written = self.append(name, rows)
-        self._supersede(name, key, self._tables[name].parts[-1])
-        return written
-
-    def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        keys: Keys,
-        partition_by: Sequence[str] = (),
-        *,
-        period: str | None = None,
-    ) -> DataFrame:
-        """Delete the rows of earlier versions that have one of ``keys``, and add ``rows``.
+        return self._scan(table, folders).select(*table.columns)
 
-        If ``period`` names a date column, a key's rows before its ``since`` stay.
-        """
-        written = self.append(name, rows, partition_by)
-        self._supersede(name, keys.frame.drop(SINCE).columns, keys.part)
-        self._tables[name].period = period
-        return written
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: str) -> None:
+        """Put ``rows`` in place of those with their ``key``, which must decide the partition."""
+        partitions: Partitions = ()
+        if self.has(name):
+            rows = self.scratch(rows)
+            partitions = partitions_of(rows, partition_by)
+            rows = self.read(name, partitions).join(rows, list(key), "anti").unionByName(rows)
+        self.swap(name, partitions, rows, partition_by)
 
     def drop(self, name: str) -> None:
         """Leave the table out from this version on."""
         self._tables.pop(name, None)
 
-    def save_keys(self, keys: DataFrame) -> Keys:
-        """Save the distinct rows of ``keys`` for use with ``replace``."""
-        part = self._write(_KEYS, keys.distinct(), ())
-        return Keys(self._scan([part], dict(keys.dtypes)).drop(*_FOLDER_COLUMNS), part)
+    def count(self, name: str) -> int:
+        """The rows of a partitioned table. Only folders that are new are counted."""
+        table = self._tables[name]
+        if new := [folder for folder, rows in table.folders.items() if rows is None]:
+            counts = self._scan(table, new).groupBy(*_FOLDER_COLUMNS, table.partition_by).count()
+            for version, part, value, rows in counts.collect():
+                table.folders[f"{_part(name, version, part)}/{table.partition_by}={value}"] = rows
+        return sum(table.folders.values())
 
     def scratch(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into working files that last until this change ends."""
@@ -166,28 +160,9 @@ class Draft(Snapshot):
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def fold_layers(self) -> None:
-        """Write afresh the tables that their layers have made slow to read."""
-
-        def is_due(table: Table) -> bool:
-            if table.parts[-1] not in self.written:
-                return False
-            if len(table.parts) > _MAX_LAYERS:
-                return True
-            if len(table.replaced) < _MIN_LAYERS_TO_FOLD:
-                return False
-            base, *layers = map(self._folder.size, table.parts)
-            return sum(layers) >= base
-
-        def fold(name: str) -> None:
-            self.overwrite(name, self.read(name), self._tables[name].partition_by)
-
-        due = [name for name, table in self._tables.items() if is_due(table)]
-        run_together(self.spark, [partial(fold, name) for name in due])
-
     def commit(self) -> bool:
         """Publish this version. Returns false if another run published it first."""
-        if not self.written and self.facts == self._base_facts:
+        if not self.written and self.facts == self.base.facts:
             return True
         manifest = {
             "schema_version": SCHEMA_VERSION,
@@ -197,7 +172,7 @@ class Draft(Snapshot):
             "tables": {name: asdict(table) for name, table in self._tables.items()},
         }
         text = json.dumps(manifest, indent=1)
-        pending, final = f"pending-{manifest['writer']}", _version_folder(self.version)
+        pending, final = f"pending-{manifest['writer']}", f"versions/{self.version:010d}"
         self._folder.write_text(f"versions/{pending}/manifest.json", text)
         self._folder.rename(f"versions/{pending}", final)
         if self._folder.read_text(f"{final}/manifest.json") == text:
@@ -209,29 +184,27 @@ class Draft(Snapshot):
         """Remove this draft's working files."""
         self._scratch.remove("")
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        part = f"{name}/version={self.version}/part={uuid.uuid4().hex}"
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+        part = _part(name, self.version, uuid.uuid4().hex)
         self.written.append(part)
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(self._folder.join(part))
-        return part
-
-    def _supersede(self, name: str, key: Sequence[str], keys_part: str) -> None:
-        table = self._tables[name]
-        if len(table.parts) > 1:
-            table.key = list(key)
-            table.replaced.append(keys_part)
+        if partition_by is None:
+            rows.write.parquet(self._folder.join(part))
+            return [part]
+        order = [partition_by, *(column for column in _SORT_COLUMNS if column in rows.columns)]
+        grouped = rows.hint("rebalance", partition_by).sortWithinPartitions(*order)
+        grouped.write.parquet(self._folder.join(part), partitionBy=partition_by)
+        folders = self._folder.glob(f"{part}/{partition_by}=*")
+        self.written += folders
+        return folders
 
 
 class TableSet:
     """The versioned tables in one folder."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        always_split_skewed_joins(spark)
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._own_parts: set[str] = set()
+        self._own = _written_here[self._folder.path]
 
     def snapshot(self) -> Snapshot:
         """The latest committed version; version 0, without tables, if there is none."""
@@ -243,7 +216,6 @@ class TableSet:
             draft = Draft(self._spark, self._folder, self._latest_manifest())
             try:
                 edit(draft)
-                draft.fold_layers()
                 if draft.commit():
                     return
             except (PySparkException, Py4JJavaError):
@@ -251,28 +223,31 @@ class TableSet:
                 if self.snapshot().version < draft.version:
                     raise
             finally:
-                self._own_parts.update(draft.written)
+                self._own.update(draft.written)
                 draft.clear_scratch()
         raise RuntimeError(f"other runs changed {self._folder.path} {_MAX_ATTEMPTS} times in a row")
 
     def tidy(self) -> None:
-        """Remove the folders that this object wrote and that the latest version does not read.
+        """Remove the folders that this process wrote and that the latest version does not read.
 
         DataFrames taken from earlier versions stop working.
         """
-        for part in set(self._own_parts) - self.snapshot().parts():
-            self._folder.remove(part)
-            self._own_parts.discard(part)
+        own = set(self._own)
+        for folder in own - _with_parents(self.snapshot().folders()):
+            self._folder.remove(folder)
+            self._own.discard(folder)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier runs that are safe to delete once their last readers are done."""
         latest = self.snapshot()
-        unused = set(self._folder.glob("*/version=*/part=*")) - latest.parts()
+        used = _with_parents(latest.folders())
+        parts = set(self._folder.glob("*/version=*/part=*"))
+        partitions = {name for part in parts & used for name in self._folder.glob(f"{part}/*=*")}
 
-        def is_settled(part: str) -> bool:
-            return int(part.split("/")[1].removeprefix("version=")) <= latest.version
+        def is_settled(folder: str) -> bool:
+            return int(folder.split("/")[1].removeprefix("version=")) <= latest.version
 
-        return sorted(self._folder.join(part) for part in unused if is_settled(part))
+        return sorted(map(self._folder.join, filter(is_settled, (parts | partitions) - used)))
 
     def _latest_manifest(self) -> dict[str, Any]:
         versions = self._folder.glob("versions/[0-9]*")
@@ -284,5 +259,10 @@ class TableSet:
         return manifest
 
 
-def _version_folder(version: int) -> str:
-    return f"versions/{version:010d}"
+def _part(name: str, version: int, part: str) -> str:
+    """The folder of one write."""
+    return f"{name}/version={version}/part={part}"
+
+
+def _with_parents(folders: set[str]) -> set[str]:
+    return folders | {folder.rpartition("/")[0] for folder in folders}

@@ -4,25 +4,26 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from enum import IntEnum
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import DAY_US
 from paceline.operators.export_files import file_records, file_verdicts, with_file_facts
 from paceline.operators.loading import load_activities, rejected_rows, with_optional_columns
 from paceline.operators.results import Results
-from paceline.operators.volume import daily_summaries
 from paceline.schema import EXPORT_COLUMNS, SESSION_COLUMNS
 from paceline.session import run_together
 from paceline.settings import DEFAULTS, Settings
+from paceline.sources.inbox import RECEIPT, read_inbox
 from paceline.store import compaction, layout, ledger, metrics, retention
-from paceline.store.layout import Athletes, SomeAthletes, record_row_counts, row_id
-from paceline.store.raw import merge_raw, record_watermark
-from paceline.store.sessions import compacted, refresh_sessions
+from paceline.store.layout import Athletes, SomeAthletes, row_id, starts_before, union_of
+from paceline.store.raw import as_overdue, merge_raw, record_watermark, set_aside
+from paceline.store.sessions import rebuild_sessions, refresh_sessions, summaries_of
 from paceline.store.tables import Draft, TableSet
 
 DEFAULT_SHARDS = 4
@@ -37,13 +38,22 @@ class Depth(IntEnum):
     METRICS = 3
 
 
+@dataclass(frozen=True)
+class Housekeeping:
+    """Compaction, and retention if a horizon is given, after every so many nights."""
+
+    every_nights: int = 30
+    compact_age_days: int = COMPACTION_AGE_DAYS
+    retention_days: int | None = None
+
+
 class TrainingStore:
     """The store in a folder, created by its first update.
 
     Every method that changes the store is one atomic commit, may be repeated without effect, and
-    may overlap with other runs. Settings are fixed when the store is created. Another shard count
-    or a greater depth takes effect with the next update. ``on_step`` is told when an update has
-    written its raw rows and its sessions; an error from it abandons the update.
+    may overlap with other runs. Settings change only through ``restate``. Another shard count
+    or a greater depth takes effect with the next update. ``on_step`` is told when a change has
+    written its raw rows and its sessions; an error from it abandons the change.
     """
 
     def __init__(
@@ -68,73 +78,134 @@ class TrainingStore:
         """Add typed raw rows. With ``keep_repeats`` they are taken over as they are."""
         arrival = row_id(F.lit(layout.TYPED_FEED), F.col("row_id"))
         rows = activities.select(arrival, *SESSION_COLUMNS)
-        self._apply_once(rows, lambda draft: self._absorb(draft, rows, keep_repeats))
+        self._apply_once(rows, lambda draft: self._absorb(draft, rows, keep_repeats=keep_repeats))
 
     def add_exports(self, exports: DataFrame) -> None:
-        """Add export rows that are still text. Unreadable ones go to the quarantine table."""
-        arrival = row_id(F.lit(layout.EXPORT_FEED), F.col("row_id"))
-        rows = with_optional_columns(exports).select(arrival, *EXPORT_COLUMNS)
+        """Add export rows that are still text. Unreadable ones go to the quarantine table.
+
+        Rows that the store was given before, under the same ``row_id``, are passed over.
+        """
+        rows = _export_feed(exports)
         self._apply_once(rows, lambda draft: self._absorb_text(draft, rows))
 
     def add_files(self, files: DataFrame) -> None:
         """Add whole CSV files, each content once whatever its name. Invalid ones are set aside."""
+        self._change(lambda draft: self._absorb_files(draft, files))
+
+    def add_inbox(self, *paths: str) -> None:
+        """``add_files`` for the files at ``paths`` whose name, size or modification time is new."""
+
+        def edit(draft: Draft) -> None:
+            received = draft.read_if_there(layout.RECEIPTS)
+            self._absorb_files(draft, read_inbox(draft.spark, *paths, received=received))
+
+        self._change(edit)
+
+    def add_nights(self, exports: DataFrame, last_night: int, housekeeping: Housekeeping) -> None:
+        """Apply the nights up to ``last_night`` that are not yet applied, with their housekeeping.
+
+        ``exports`` has a column ``night``, counted from 1. A row that starts before the retention
+        cutoff in force on its night is overdue, so it does not matter how nights are grouped.
+        """
+        every = housekeeping.every_nights
+        rounds_before = F.floor((F.col("night") - 1) / every).cast("int")
 
         def edit(draft: Draft) -> None:
-            unseen = draft.scratch(ledger.unseen_files(draft, with_file_facts(files)))
-            if draft.has(layout.RAW) and unseen.isEmpty():
+            if (done := draft.facts.get(layout.NIGHTS, 0)) >= last_night:
                 return
-            verdicts = file_verdicts(unseen)
-            applied = verdicts.where(F.col("status") == "applied")
-            rejected = verdicts.where(F.col("status") == "rejected").drop("status")
-            arrival = row_id(F.col("file_id"), F.col("record_no"))
-            records = file_records(applied).select(arrival, *EXPORT_COLUMNS)
-            run_together(
-                draft.spark,
-                [
-                    lambda: self._absorb_text(draft, draft.scratch(records)),
-                    lambda: draft.append(layout.REJECTED_FILES, rejected),
-                ],
-            )
-            ledger.enter(draft, applied)
+            rows = _export_feed(exports.where(F.col("night").between(done + 1, last_night)), "night")
+            loaded = load_activities(rows, self.settings, keep=("row_id", "night"))
+            loaded = draft.scratch(loaded)
+            latest = dict(loaded.groupBy(rounds_before).agg(F.unix_micros(F.max("start_time"))).collect())
+            # The watermark at each round of housekeeping that these nights reach.
+            marks, mark = [], draft.facts.get(layout.WATERMARK)
+            for number in range(done // every, last_night // every):
+                mark = max({mark, latest.get(number)} - {None}, default=None)
+                marks.append(mark)
+            is_overdue = F.lit(False)
+            if housekeeping.retention_days is not None:
+                in_force = F.get(F.lit(marks).cast("array<long>"), rounds_before - done // every - 1)
+                cutoff = in_force - self._horizon_us(housekeeping.retention_days)
+                is_overdue = F.coalesce(F.unix_micros("start_time") < cutoff, is_overdue)
+            self._absorb(draft, loaded, rejected_rows(rows), is_overdue)
+            draft.facts[layout.NIGHTS] = last_night
+            if marks and mark is not None:
+                if housekeeping.retention_days is not None:
+                    self._expire(draft, mark - self._horizon_us(housekeeping.retention_days))
+                age_us = housekeeping.compact_age_days * DAY_US
+                compaction.compact(draft, mark - age_us, self.settings)
 
+        self._require(Depth.SESSIONS)
         self._change(edit)
+        self.tables.tidy()
 
     def compact(self, age_days: int = COMPACTION_AGE_DAYS) -> None:
         """Roll sessions more than ``age_days`` before the latest start into daily summaries."""
-        self._require(Depth.SESSIONS)
 
         def edit(draft: Draft) -> None:
             if (watermark := draft.facts.get(layout.WATERMARK)) is not None:
                 compaction.compact(draft, watermark - age_days * DAY_US, self.settings)
 
+        self._require(Depth.SESSIONS)
         self._change(edit)
 
     def apply_retention(self, horizon_days: int) -> None:
         """Drop what lies more than the horizon before the latest start. Later metrics stay exact.
 
         A horizon that is too short is raised. Rows that arrive for the dropped time afterwards
-        cannot be told from copies any more, and are set aside. Expired files that earlier runs
-        wrote are not deleted here; ``tables.unused_folders`` lists them.
+        cannot be told from copies any more, and go to the quarantine as ``overdue``. Expired files
+        that another process wrote are not deleted here; ``tables.unused_folders`` lists them.
         """
-        self._require(Depth.SESSIONS)
-        horizon_us = retention.safe_horizon(horizon_days, self.settings) * DAY_US
 
         def edit(draft: Draft) -> None:
-            watermark = draft.facts.get(layout.WATERMARK)
-            earlier = draft.facts.get(layout.EXPIRED_BEFORE)
-            if watermark is None or (earlier is not None and earlier >= watermark - horizon_us):
-                return
-            retention.expire(draft, watermark - horizon_us, self.settings)
-            if self.depth >= Depth.METRICS:
-                metrics.rebuild_metrics(draft, self.settings)
-            record_row_counts(draft)
+            if (watermark := draft.facts.get(layout.WATERMARK)) is not None:
+                self._expire(draft, watermark - self._horizon_us(horizon_days))
 
+        self._require(Depth.SESSIONS)
         self._change(edit)
         self.tables.tidy()
 
+    def resize(self, shards: int) -> None:
+        """Move every athlete's saved rows to their shard under a new count. No result changes."""
+
+        def edit(draft: Draft) -> None:
+            if draft.facts.get(layout.SHARDS, shards) == shards:
+                return
+            draft.facts[layout.SHARDS] = shards
+            everyone, names = Athletes(draft), filter(draft.has, layout.PARTITION_BY)
+            moves = [partial(everyone.replace, name, everyone.read(name)) for name in names]
+            run_together(draft.spark, moves)
+            self._on_step(layout.RAW)
+
+        self._shards = shards
+        self.tables.change(edit)
+
+    def restate(self, settings: Settings) -> None:
+        """Change the settings, and derive all sessions, summaries and results again under them.
+
+        Raises ``ValueError`` where the store no longer holds what that takes: after retention, and
+        for the settings by which export text was typed.
+        """
+
+        def edit(draft: Draft) -> None:
+            current = DEFAULTS.merged(draft.facts.get(layout.SETTINGS, _as_facts(settings)))
+            if current == settings:
+                return
+            if layout.EXPIRED_BEFORE in draft.facts:
+                raise ValueError("expired rows cannot be restated; rebuild from the exports")
+            if (current.watch_zone, current.sports) != (settings.watch_zone, settings.sports):
+                raise ValueError("watch_zone and sports act on loading; rebuild from the exports")
+            draft.facts[layout.SETTINGS] = _as_facts(settings)
+            if draft.has(layout.RAW):
+                self._derive_all(draft, settings)
+                layout.record_row_counts(draft)
+
+        self.tables.change(edit)
+        self.settings = settings
+
     def read(self, name: str) -> DataFrame:
         """The current rows of one of the tables in ``paceline.store.layout``."""
-        return self.tables.snapshot().read(name)
+        return self.tables.snapshot().read(name).drop(layout.MONTH)
 
     def raw_rows(self) -> DataFrame:
         """The live raw rows, each with the ``feed`` and ``line`` in which it first arrived."""
@@ -148,14 +219,25 @@ class TrainingStore:
     def summaries(self) -> DataFrame:
         """The daily summaries of the compacted sessions; none before the first compaction."""
         if self.tables.snapshot().has(layout.SUMMARIES):
-            return self.read(layout.SUMMARIES).drop("shard")
-        return compacted(daily_summaries(self.sessions().limit(0), self.settings))
+            return self.read(layout.SUMMARIES).drop(layout.SHARD)
+        return summaries_of(self.sessions().limit(0), self.settings)
 
     def results(self) -> Results:
         """The eight named results, all from one version."""
         self._require(Depth.METRICS)
         return metrics.saved_results(self.tables.snapshot(), self.settings)
 
+    def changes(self) -> DataFrame:
+        """The daily figures that the last update inserted, updated or deleted.
+
+        After a first load or a restatement, all days count as inserted.
+        """
+        self._require(Depth.METRICS)
+        saved = self.tables.snapshot()
+        if saved.has(layout.CHANGES):
+            return saved.read(layout.CHANGES)
+        return metrics.change_set(saved.read(layout.DAILY, ()), saved.read(layout.DAILY))
+
     def _activities(self, name: str) -> DataFrame:
         saved = self.tables.snapshot()
         return saved.read(name) if saved.has(name) else layout.no_activities(saved.spark)
@@ -167,68 +249,110 @@ class TrainingStore:
 
     def _change(self, edit: Callable[[Draft], None]) -> None:
         def checked_edit(draft: Draft) -> None:
-            settings = json.loads(json.dumps(asdict(self.settings)))
+            settings = _as_facts(self.settings)
             if draft.facts.setdefault(layout.SETTINGS, settings) != settings:
                 raise ValueError(f"the store has other settings: {draft.facts[layout.SETTINGS]}")
             if draft.facts.setdefault(layout.DEPTH, self.depth) > self.depth:
                 raise ValueError("the store is deeper than that; its other tables would go stale")
-            self._resize(draft)
+            draft.facts.setdefault(layout.SHARDS, self._shards or DEFAULT_SHARDS)
             edit(draft)
             if draft.facts[layout.DEPTH] < self.depth and draft.has(layout.RAW):
-                self._derive_all(draft)
+                self._derive_all(draft, self.settings)
+            layout.record_row_counts(draft)
 
+        if self._shards is not None:
+            self.resize(self._shards)
         self.tables.change(checked_edit)
 
-    def _resize(self, draft: Draft) -> None:
-        current = draft.facts.setdefault(layout.SHARDS, self._shards or DEFAULT_SHARDS)
-        if self._shards not in (None, current):
-            draft.facts[layout.SHARDS] = self._shards
-            for name in filter(draft.has, layout.SHARDED_TABLES):
-                Athletes(draft).replace(name, draft.read(name))
-
     def _apply_once(self, rows: DataFrame, absorb: Callable[[Draft], None]) -> None:
         entry = ledger.batch_entry(rows)
 
         def edit(draft: Draft) -> None:
-            if not ledger.unseen_files(draft, entry).isEmpty():
-                absorb(draft)
-                ledger.enter(draft, entry)
+            if not draft.has(layout.LEDGER) or not ledger.unseen_files(draft, entry).isEmpty():
+                run_together(draft.spark, [lambda: absorb(draft), lambda: ledger.enter(draft, entry)])
 
         self._change(edit)
 
-    def _absorb_text(self, draft: Draft, rows: DataFrame) -> None:
+    def _absorb_files(self, draft: Draft, files: DataFrame) -> None:
+        files = draft.scratch(with_file_facts(files))
+        if RECEIPT in files.columns and not files.isEmpty():
+            draft.append(layout.RECEIPTS, files.select(RECEIPT).hint("rebalance"))
+        unseen = ledger.unseen_files(draft, files)
+        if draft.has(layout.RAW) and unseen.isEmpty():
+            return
+        verdicts = file_verdicts(unseen.drop(RECEIPT))
+        applied = verdicts.where(F.col("status") == "applied")
+        rejected = verdicts.where(F.col("status") == "rejected").drop("status")
+        arrival = row_id(F.col("file_id"), F.col("record_no"))
+        records = file_records(applied).select(arrival, *EXPORT_COLUMNS)
         run_together(
             draft.spark,
             [
-                lambda: self._absorb(draft, load_activities(rows, self.settings)),
-                lambda: draft.append(layout.QUARANTINE, rejected_rows(rows)),
+                lambda: self._absorb_text(draft, draft.scratch(records)),
+                lambda: draft.append(layout.REJECTED_FILES, rejected.hint("rebalance")),
             ],
         )
+        ledger.enter(draft, applied)
 
-    def _absorb(self, draft: Draft, rows: DataFrame, keep_repeats: bool = False) -> None:
-        changed = merge_raw(draft, rows, keep_repeats)
-        self._on_step(layout.RAW)
-        is_current = draft.has(layout.SESSIONS) and draft.facts[layout.DEPTH] == self.depth
-        derive = partial(self._derive_touched, changed=changed) if is_current else self._derive_all
-        run_together(draft.spark, [lambda: derive(draft), lambda: record_watermark(draft, changed)])
-
-    def _derive_all(self, draft: Draft) -> None:
-        draft.facts[layout.DEPTH] = self.depth
-        last_steps = [lambda: record_row_counts(draft)]
-        if self.depth >= Depth.SESSIONS:
-            refresh_sessions(draft, Athletes(draft), self.settings)
+    def _absorb_text(self, draft: Draft, rows: DataFrame) -> None:
+        self._absorb(draft, load_activities(rows, self.settings), rejected_rows(rows))
+
+    def _absorb(
+        self,
+        draft: Draft,
+        rows: DataFrame,
+        unreadable: DataFrame | None = None,
+        is_overdue: Column | None = None,
+        keep_repeats: bool = False,
+    ) -> None:
+        """Merge typed rows and derive what follows from them; set aside those that cannot count."""
+        if is_overdue is not None or layout.EXPIRED_BEFORE in draft.facts:
+            too_old = starts_before(draft.facts.get(layout.EXPIRED_BEFORE))
+            too_old = too_old if is_overdue is None else too_old | is_overdue
+            unreadable = union_of([unreadable, as_overdue(rows.where(too_old))])
+            rows = rows.where(~too_old)
+
+        def merge_and_derive() -> None:
+            is_current = draft.has(layout.SESSIONS) and draft.facts[layout.DEPTH] == self.depth
+            new = merge_raw(draft, rows.select("row_id", *SESSION_COLUMNS), keep_repeats)
+            self._on_step(layout.RAW)
+            update = partial(self._derive_touched, draft, new)
+            derive = update if is_current else partial(self._derive_all, draft, self.settings)
+            run_together(draft.spark, [derive, lambda: record_watermark(draft, new)])
+
+        quarantine = [] if unreadable is None else [partial(set_aside, draft, unreadable)]
+        run_together(draft.spark, [merge_and_derive, *quarantine])
+
+    def _derive_all(self, draft: Draft, settings: Settings) -> None:
+        depth = draft.facts[layout.DEPTH] = max(self.depth, draft.facts[layout.DEPTH])
+        if depth >= Depth.SESSIONS:
+            rebuild_sessions(draft, settings)
             self._on_step(layout.SESSIONS)
-        if self.depth >= Depth.METRICS:
-            last_steps.append(lambda: metrics.rebuild_metrics(draft, self.settings))
-        run_together(draft.spark, last_steps)
+        if depth >= Depth.METRICS:
+            metrics.rebuild_metrics(draft, settings)
+            draft.drop(layout.CHANGES)
 
-    def _derive_touched(self, draft: Draft, changed: DataFrame) -> None:
-        touched = SomeAthletes(draft, changed)
-        before = metrics.saved_tallies(touched, touched.read(layout.SESSIONS), self.settings)
-        sessions = refresh_sessions(draft, touched, self.settings)
+    def _derive_touched(self, draft: Draft, new_rows: DataFrame) -> None:
+        touched = SomeAthletes(draft, new_rows)
+        reopened = refresh_sessions(draft, touched, new_rows, self.settings)
         self._on_step(layout.SESSIONS)
-        last_steps = [lambda: record_row_counts(draft)]
         if self.depth >= Depth.METRICS:
-            after = metrics.saved_tallies(touched, sessions, self.settings)
-            last_steps.append(lambda: metrics.update_metrics(draft, before, after, self.settings))
-        run_together(draft.spark, last_steps)
+            metrics.update_metrics(draft, touched, reopened, self.settings)
+
+    def _horizon_us(self, requested_days: int) -> int:
+        return retention.safe_horizon(requested_days, self.settings) * DAY_US
+
+    def _expire(self, draft: Draft, cutoff_us: int) -> None:
+        if cutoff_us > draft.facts.get(layout.EXPIRED_BEFORE, cutoff_us - 1):
+            retention.expire(draft, cutoff_us, self.settings)
+            if self.depth >= Depth.METRICS:
+                metrics.rebuild_metrics(draft, self.settings)
+
+
+def _export_feed(exports: DataFrame, *keep: str) -> DataFrame:
+    arrival = row_id(F.lit(layout.EXPORT_FEED), F.col("row_id"))
+    return with_optional_columns(exports).select(arrival, *EXPORT_COLUMNS, *keep)
+
+
+def _as_facts(settings: Settings) -> dict[str, Any]:
+    return json.loads(json.dumps(asdict(settings)))

@@ -6,11 +6,22 @@ nothing. There is no watermark that drops rows: exports come in months late and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from paceline.sources.inbox import stream_inbox
 from paceline.store.training_store import TrainingStore
-from paceline.streaming.publishing import each_batch
+from paceline.streaming.publishing import catch_up, each_batch
+
+
+def ingest_inbox(spark: SparkSession, inbox: str, path: str, store: TrainingStore) -> None:
+    """Stream all new files of ``inbox`` into ``store``, saving progress under ``path``, and stop.
+
+    A last sweep takes in what a file stream cannot see: empty files, and new content under a name
+    that it has opened before.
+    """
+    catch_up(ingest_files(stream_inbox(spark, inbox), path, store))
+    store.add_inbox(inbox)
 
 
 def ingest_files(files: DataFrame, path: str, store: TrainingStore) -> DataStreamWriter:

@@ -1,16 +1,21 @@
 """Streams that keep one metric current. Each returns a writer that publishes under ``path``.
 
-A workout counts where it started, however late it arrives, so no period is ever closed.
+A workout counts where it started, however late it arrives, so no period is ever closed. State that
+never expires does not belong in memory: it is kept in Parquet tables, and each batch reads and
+swaps only the months or athlete shards that it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paceline.functions.numbers import sum_or_zero
 from paceline.functions.parsing import parse_number
+from paceline.functions.shards import shard_of
 from paceline.operators import club, training_plan
 from paceline.operators.fitness import CARRIED, latest_fitness
 from paceline.operators.loading import has_athlete
@@ -18,30 +23,42 @@ from paceline.operators.timeline import training_days, with_rest_days
 from paceline.operators.training_plan import ATHLETE_WEEK
 from paceline.operators.volume import weekly_sport_totals
 from paceline.operators.workload import with_workload
+from paceline.session import run_together
 from paceline.settings import DEFAULTS, Settings
-from paceline.store.layout import union_of
-from paceline.store.tables import Draft
+from paceline.store.layout import MONTH, SHARD, Months, union_of, with_month
+from paceline.store.tables import Draft, partitions_of
+from paceline.store.training_store import DEFAULT_SHARDS
 from paceline.streaming.publishing import PUBLISHED, publishing
 
+_ATHLETE_DAY = ["athlete_id", "date"]
+
 
 def season_totals(exports: DataFrame, path: str) -> DataStreamWriter:
     """A raw running tally per athlete, straight from export text: copies and repeats all count."""
-    totals = exports.where(has_athlete()).groupBy("athlete_id").agg(
-        sum_or_zero(parse_number(F.col("load"))).alias("season_load"),
-        F.count("*").alias("row_count"),
-        F.max("received_at").alias("last_received_at"),
-    )
-    return publishing(
-        totals, path, lambda draft, rows: draft.upsert(PUBLISHED, rows, ["athlete_id"])
-    )
+
+    def edit(draft: Draft, batch: DataFrame) -> None:
+        by_athlete = batch.where(has_athlete()).groupBy("athlete_id")
+        totals = by_athlete.agg(
+            sum_or_zero(parse_number(F.col("load"))).alias("season_load"),
+            F.count("*").alias("row_count"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        latest = F.max("last_received_at")
+        _add_up(draft, PUBLISHED, _with_shard(totals), ["athlete_id", SHARD], last_received_at=latest)
+
+    return publishing(exports, path, edit)
 
 
 def weekly_volume(
     workouts: DataFrame, path: str, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
     """Sessions, minutes, load and zone time per athlete, week and sport."""
-    weeks, key = weekly_sport_totals(workouts, settings), [*ATHLETE_WEEK, "sport"]
-    return publishing(weeks, path, lambda draft, rows: draft.upsert(PUBLISHED, rows, key))
+
+    def edit(draft: Draft, batch: DataFrame) -> None:
+        weeks = with_month(weekly_sport_totals(batch, settings))
+        _add_up(draft, PUBLISHED, weeks, [*ATHLETE_WEEK, "sport", MONTH])
+
+    return publishing(workouts, path, edit)
 
 
 def fitness_state(
@@ -59,7 +76,8 @@ def fitness_state(
             state = draft.read(PUBLISHED).join(days, "athlete_id", "semi")
             days = union_of([*_as_days(state), days])
         history = F.min("first_date").alias("first_date"), F.sum("sessions").alias("sessions")
-        draft.upsert(PUBLISHED, latest_fitness(days, settings.pmc, *history), ["athlete_id"])
+        rolled = latest_fitness(days, settings.pmc, *history)
+        draft.upsert(PUBLISHED, _with_shard(rolled), ["athlete_id"], SHARD)
 
     return publishing(workouts, path, edit)
 
@@ -67,17 +85,40 @@ def fitness_state(
 def overreach_alerts(
     workouts: DataFrame, path: str, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
-    """The flagged athlete-days. Alerts that late workouts disprove are withdrawn."""
+    """The flagged athlete-days. Alerts that late workouts disprove are withdrawn.
 
-    def edit(draft: Draft, changed_days: DataFrame) -> None:
-        changed = draft.upsert("training_days", changed_days, ["athlete_id", "date"])
-        touched = draft.save_keys(changed.select("athlete_id"))
-        days = draft.read("training_days").join(touched.frame, "athlete_id", "semi")
-        flagged = with_workload(with_rest_days(days), settings.acwr).where("flag")
-        alerts = flagged.select("athlete_id", "date", "acute", "chronic", "acwr")
-        draft.replace(PUBLISHED, alerts, touched)
+    A batch is judged only over the days whose windows it changes, or that it adds to a timeline.
+    """
+    window = max(settings.acwr.acute_days, settings.acwr.chronic_days)
 
-    return publishing(training_days(workouts), path, edit)
+    def edit(draft: Draft, batch: DataFrame) -> None:
+        days = with_month(training_days(batch))
+        spans = draft.scratch(_affected_spans(days, draft.read_if_there("timelines"), window))
+        timelines = _with_shard(spans.select("athlete_id", "first_date", "last_date"))
+        months, *_ = run_together(
+            draft.spark,
+            [
+                lambda: Months.between(spans, "seen_from", "until"),
+                lambda: _add_up(draft, "training_days", days, [*_ATHLETE_DAY, MONTH]),
+                lambda: draft.upsert("timelines", timelines, ["athlete_id"], SHARD),
+            ],
+        )
+        ends = spans.select("athlete_id", F.explode(F.array("seen_from", "until")).alias("date"))
+        seen = (
+            union_of([draft.read("training_days", months), ends])
+            .join(spans, "athlete_id")
+            .where("date BETWEEN seen_from AND until")
+            .groupBy(*_ATHLETE_DAY, "since")
+            .agg(F.count("sessions").alias("sessions"), sum_or_zero("load").alias("load"))
+        )
+        alerts = with_workload(with_rest_days(seen), settings.acwr).where("flag AND date >= since")
+        if draft.has(PUBLISHED):
+            earlier = draft.read(PUBLISHED, months).join(spans, "athlete_id", "left")
+            alerts = union_of([alerts, earlier.where("(date BETWEEN since AND until) IS NOT TRUE")])
+        alerts = with_month(alerts.select(*_ATHLETE_DAY, "acute", "chronic", "acwr"))
+        draft.swap(PUBLISHED, months, alerts, MONTH)
+
+    return publishing(workouts, path, edit)
 
 
 def recent_form(workouts: DataFrame, path: str) -> DataStreamWriter:
@@ -102,16 +143,52 @@ def plan_progress(
     """Each planned week's progress against a fixed ``plan``, and when the plan was met."""
 
     def edit(draft: Draft, batch: DataFrame) -> None:
-        new = draft.append(
-            "planned_workouts", training_plan.planned_workouts(batch, plan, settings)
-        )
-        changed_weeks = new.select(*ATHLETE_WEEK).distinct()
-        affected = draft.read("planned_workouts").join(changed_weeks, ATHLETE_WEEK, "semi")
-        draft.upsert(PUBLISHED, training_plan.plan_progress(affected), ATHLETE_WEEK)
+        planned = with_month(training_plan.planned_workouts(batch, plan, settings))
+        new = draft.append("planned_workouts", planned, MONTH)
+        same_months = draft.read("planned_workouts", partitions_of(new, MONTH))
+        affected = same_months.join(new.select(*ATHLETE_WEEK).distinct(), ATHLETE_WEEK, "semi")
+        progress = with_month(training_plan.plan_progress(affected))
+        draft.upsert(PUBLISHED, progress, ATHLETE_WEEK, MONTH)
 
     return publishing(workouts, path, edit)
 
 
+def _add_up(draft: Draft, name: str, rows: DataFrame, key: Sequence[str], **others: Column) -> None:
+    """Add a batch's sums to the saved ones. The last column of ``key`` names the partition."""
+    columns, partitions = rows.columns, set()
+    if draft.has(name):
+        partitions = partitions_of(rows, key[-1])
+        merged = [others.get(c, F.sum(c)).alias(c) for c in columns if c not in key]
+        rows = draft.read(name, partitions).unionByName(rows).groupBy(*key).agg(*merged)
+    draft.swap(name, partitions, rows.select(*columns), key[-1])
+
+
+def _with_shard(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(SHARD, shard_of("athlete_id", DEFAULT_SHARDS))
+
+
+def _affected_spans(days: DataFrame, timelines: DataFrame | None, window: int) -> DataFrame:
+    """Per athlete with new ``days``: their timeline's ends, and what must be judged again.
+
+    That is the days from ``since`` to ``until``, whose windows start at ``seen_from``.
+    """
+    new = days.groupBy("athlete_id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    if timelines is None:
+        known = new.withColumns({"first_date": F.col("first"), "last_date": F.col("last")})
+    else:
+        known = new.join(timelines, "athlete_id", "left")
+    first, last = F.least("first", "first_date"), F.greatest("last", "last_date")
+    since = F.least("first", F.date_add("last_date", 1))
+    return known.select(
+        "athlete_id",
+        first.alias("first_date"),
+        last.alias("last_date"),
+        F.greatest(first, F.date_sub(since, window)).alias("seen_from"),
+        since.alias("since"),
+        F.least(last, F.date_add(F.greatest("last", "first_date"), window)).alias("until"),
+    )
+
+
 def _as_days(state: DataFrame) -> list[DataFrame]:
     """Fitness state as the last day's load, and the eve with what all earlier days left on it."""
     last_days = state.selectExpr(

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from paceline.store.layout import MONTH, SHARD
 from paceline.store.tables import Draft, TableSet
 
 # The table that holds a stream's current result.
@@ -22,11 +23,11 @@ _LAST_BATCH = "last_batch"
 def each_batch(
     stream: DataFrame, path: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that calls ``apply`` with each batch's new or changed rows and its number.
+    """A writer that calls ``apply`` with each batch's rows and its number.
 
     Progress is saved under ``path``. The caller picks the trigger and starts it.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+    writer = stream.writeStream.foreachBatch(apply)
     return writer.option("checkpointLocation", f"{path}/progress")
 
 
@@ -41,13 +42,9 @@ def publishing(
             if number > draft.facts.get(_LAST_BATCH, -1):
                 edit(draft, batch)
                 draft.facts[_LAST_BATCH] = number
-            else:
-                # Spark saves the state of an aggregate only if the batch is read to its end.
-                batch.write.format("noop").mode("overwrite").save()
 
-        # Tidying first gives readers of the version before this one a whole batch to finish.
-        tables.tidy()
         tables.change(edit_once)
+        tables.tidy()
 
     return each_batch(stream, path, apply)
 
@@ -58,5 +55,5 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The result that the stream under ``path`` last published."""
-    return TableSet(spark, path).snapshot().read(PUBLISHED)
+    """The result that the stream under ``path`` last published. It lasts until the next batch."""
+    return TableSet(spark, path).snapshot().read(PUBLISHED).drop(MONTH, SHARD)

@@ -6,6 +6,7 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from paceline.operators.export_files import file_records, invalid_files
 from paceline.schema import EXPORT_COLUMNS, REQUIRED_COLUMNS, MissingColumnsError
@@ -71,11 +72,22 @@ def test_the_ledger_knows_files_by_content_and_a_second_run_adds_nothing(spark,
     assert [row["fingerprint"] for row in verdicts] == digests
 
 
-def test_an_inbox_returns_delivered_files_byte_for_byte(spark, tmp_path):
-    files = export_files(spark, [f"\N{BYTE ORDER MARK}{HEADER}\r\n{LINE}\r", "走る\n\n"])
+def test_an_inbox_returns_delivered_files_byte_for_byte_under_their_whole_names(spark, tmp_path):
+    texts = [f"\N{BYTE ORDER MARK}{HEADER}\r\n{LINE}\r", "走る\n\n", "", ""]
+    long_name = F.when(F.col("file_id") % 2 == 0, "тренировка/~._" * 20 + ".csv")
+    files = export_files(spark, texts).withColumn("file_name", F.coalesce(long_name, "file_name"))
 
     deliver_files(files, str(tmp_path / "in box"))
-    assert_same_rows(read_inbox(spark, str(tmp_path / "in box")), files)
+    assert_same_rows(read_inbox(spark, str(tmp_path / "in box")).drop("receipt"), files)
+
+
+def test_files_that_were_received_before_are_left_out_until_they_change(spark, tmp_path):
+    for name, text in (("same.csv", HEADER), ("empty.csv", ""), ("grows.csv", HEADER)):
+        (tmp_path / name).write_text(text)
+    received = spark.createDataFrame(read_inbox(spark, str(tmp_path)).toArrow())
+
+    (tmp_path / "grows.csv").write_text(f"{HEADER}\n{LINE}")
+    assert column(read_inbox(spark, str(tmp_path), received=received), "file_name") == ["grows.csv"]
 
 
 def test_files_without_a_number_are_ordered_by_modification_time(spark, tmp_path):
@@ -119,7 +131,7 @@ def test_an_empty_result_writes_nothing_but_leaves_no_stale_rows(spark, tmp_path
     assert [path.name for path in tmp_path.glob("[a-z]*")] == ["first"]
 
     Output(spark, str(tmp_path)).export({"first": spark.range(0)})
-    assert spark.read.csv(str(tmp_path / "first"), header=True).isEmpty()
+    assert list(tmp_path.rglob("*.csv")) == []
 
 
 def test_a_folder_that_is_no_earlier_result_is_never_written_over(spark, tmp_path):

@@ -4,7 +4,7 @@ import pytest
 
 from paceline.cli import main
 from paceline.operators.results import RESULT_KEYS
-from paceline.plans.rebuild import full_rebuild, sharded_rebuild
+from paceline.plans.rebuild import CLUB_RESULTS, full_rebuild, sharded_rebuild
 from paceline.schema import REQUIRED_COLUMNS, MissingColumnsError
 from paceline.sources.output import Output
 from tests.support import as_export, assert_same_rows, column, exports, records, tangled_history
@@ -83,6 +83,10 @@ def test_a_store_is_kept_up_by_separate_commands(spark, inbox, tmp_path, capsys)
     status = spark.read.csv(str(out / "status"), header=True)
     assert column(status, "sessions", "athlete_id") == ["1", "2"]
     assert column(spark.read.csv(str(out / "activities"), header=True), "athlete_id") == ["b"]
+    assert run("resize", store=store, to=3) == 0
+    run("store-dashboard", store=store, out=out)
+    totals = spark.read.parquet(str(out / "season_totals"))
+    assert column(totals, "season_load", "athlete_id") == [50, 0]
     run("retain", store=store, **{"horizon-days": 1})
     run("unused", store=store)
     assert "sessions/version=1" in capsys.readouterr().out
@@ -93,8 +97,9 @@ def test_shards_add_up_to_the_whole_club(spark, tmp_path):
     whole = full_rebuild(rows, Output(spark, str(tmp_path))).results()
     sharded = sharded_rebuild(rows, 3, Output(spark, str(tmp_path)))
 
-    curves = [records(sharded.shard_results(shard)["pmc"]) for shard in range(3)]
-    assert sum(map(bool, curves)) > 1
-    assert_same_rows(sum(curves, []), whole["pmc"])
-    for name, result in sharded.club_results().items():
-        assert_same_rows(result, whole[name])
+    delivered = sharded.deliver(Output(spark, str(tmp_path)))
+    for name, result in delivered.items():
+        assert_same_rows(result.drop("shard"), whole[name])
+        assert len(list(tmp_path.glob(f"{name}/shard=*"))) > 1 or name in CLUB_RESULTS
+    one_shard = delivered["pmc"].where("shard = 1").drop("shard")
+    assert_same_rows(sharded.shard_results(1)["pmc"], one_shard)

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from paceline import DEFAULTS
 from paceline.operators.volume import daily_summaries
-from paceline.plans.nightly import run_season
+from paceline.plans.nightly import retention_account, run_nights, run_season
 from paceline.plans.rebuild import rebuild_from_activities
 from paceline.plans.reconcile import check_drift, compare_results
 from paceline.schema import REQUIRED_COLUMNS
 from paceline.session import run_together
+from paceline.sources.replay import deliver_nights
 from paceline.store import layout
 from paceline.store.retention import safe_horizon
-from paceline.store.training_store import Depth, TrainingStore
+from paceline.store.tables import Snapshot
+from paceline.store.training_store import Depth, Housekeeping, TrainingStore
 from tests import brute_force
 from tests.support import (
     activities,
@@ -25,10 +27,12 @@ from tests.support import (
     at,
     column,
     daily,
+    export,
     export_files,
     exports,
     numbered,
     on,
+    records,
     tangled_history,
 )
 
@@ -54,14 +58,14 @@ def test_updates_in_any_order_and_shard_count_end_in_the_state_of_a_rebuild(spar
     assert_no_drift(spark, store, history)
 
     saved = store.tables.snapshot()
-    rewritten = spark.read.parquet(str(tmp_path / layout.DAILY / f"version={saved.version}"))
-    assert set(column(rewritten, "athlete_id")) == {"athlete 3"}
+    assert set(column(store.changes(), "athlete_id")) == {"athlete 3"}
+    assert sum(column(store.raw_rows(), "submissions")) == len(history)
     assert saved.facts[layout.ROW_COUNTS][layout.SESSIONS] == len(brute_force.clean(history))
     store.add_activities(activities(spark, reversed(one_athlete)))
     assert store.tables.snapshot().version == saved.version
 
 
-def test_a_night_writes_figures_only_from_where_they_change(spark, tmp_path):
+def test_a_night_reports_its_changes_and_writes_only_their_months(spark, tmp_path):
     midnight = at(days=196)
     known = [
         *daily("regular", [50.0] * 200),
@@ -86,14 +90,100 @@ def test_a_night_writes_figures_only_from_where_they_change(spark, tmp_path):
     store.add_activities(activities(spark, history[len(known) :]))
 
     assert_no_drift(spark, store, history)
-    written = spark.read.parquet(str(tmp_path / layout.DAILY / "version=2"))
-    assert dict(written.groupBy("athlete_id").agg(F.min("date")).collect()) == {
-        "regular": on(196),
-        "back from a break": on(98),
-        "ends earlier": on(147),
-        "starts later": on(196),
-        "changes zone": on(140),
-    }
+    changes = store.changes().groupBy("athlete_id", "change_kind").agg(F.min("date"), F.max("date"))
+    assert sorted(map(tuple, changes.collect())) == [
+        ("back from a break", "insert", on(100), on(200)),
+        ("changes zone", "insert", on(141), on(200)),
+        ("ends earlier", "delete", on(196), on(196)),
+        ("ends earlier", "update", on(195), on(195)),
+        ("regular", "insert", on(200), on(200)),
+        ("starts later", "delete", on(195), on(195)),
+        ("starts later", "insert", on(196), on(196)),
+    ]
+    written = tmp_path.glob(f"{layout.DAILY}/version=2/*/month=*")
+    assert min(folder.name for folder in written) == "month=202404"
+
+
+def test_a_night_and_a_compaction_leave_two_years_of_history_unread(spark, tmp_path, monkeypatch):
+    history = numbered(daily("a", [50.0, 0, 70.0] * 250) + [activity("a", at(days=d)) for d in (752, 755)])
+    store = TrainingStore(spark, str(tmp_path))
+    store.add_activities(activities(spark, history[:-1]))
+    store.compact(age_days=30)
+    scan, months_read = Snapshot._scan, set()
+
+    def watched_scan(snapshot, table, folders):
+        months_read.update(name[-6:] for name in folders if "month=" in name)
+        return scan(snapshot, table, folders)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Snapshot, "_scan", watched_scan)
+        store.add_activities(activities(spark, history[-1:]))
+        store.compact(age_days=30)
+    assert months_read == {"202512", "202601"}
+    assert_no_drift(spark, store, history)
+
+
+def test_rows_that_are_sent_again_in_any_split_count_once(spark, tmp_path):
+    rows = numbered([export(), export(), export(start_time="never"), export(load="7"), export()])
+    store = TrainingStore(spark, str(tmp_path), depth=Depth.RAW)
+
+    for batch in (rows[:3], rows[1:], rows[::2]):
+        store.add_exports(exports(spark, batch))
+    assert column(store.raw_rows(), "submissions", "load") == [1, 3]
+    assert column(store.read(layout.QUARANTINE), "reason") == ["bad_time"]
+
+
+def test_nights_count_the_same_in_any_runs_and_sessions_grow_across_a_cutoff(spark, tmp_path):
+    nights = [
+        [
+            activity("latest", at(days=140)),
+            activity("piece", at(minutes=-20)),
+            activity("copy", at(seconds=-5), source="garmin"),
+            activity("retired", at(days=-300)),
+        ],
+        [activity("retired", at(days=-200))],
+        [activity("retired", at(days=-100)), activity("too late", at(seconds=-1), load=None)],
+        [activity("piece", at(minutes=12)), activity("copy", at(seconds=5), load=60.0)],
+    ]
+    rows = [row | {"received_at": at(days=n)} for n, night in enumerate(nights) for row in night]
+    paths = deliver_nights(exports(spark, map(as_export, rows)), str(tmp_path / "nights"))
+
+    for so_far in (3, 4, 4):
+        store = TrainingStore(spark, str(tmp_path / "store"))
+        run_nights(store, paths[:so_far], Housekeeping(every_nights=2, retention_days=0))
+    account = records(retention_account(store), "athlete_id")
+    assert [[*row.values()][:6] for row in account] == [
+        ["copy", 0, 0, 1, 60, on(0)],
+        ["latest", 0, 0, 1, 50, on(140)],
+        ["piece", 0, 0, 0, 100, on(-1)],
+        ["retired", 1, 50, 0, 100, on(-200)],
+        ["too late", 1, 0, 0, 0, None],
+    ]
+    assert account[3]["ctl"] == pytest.approx(brute_force.curve([50, *[0] * 99, 50], 42)[-1])
+    assert store.tables.snapshot().version == 2
+    on_disk = {folder.name for folder in tmp_path.glob(f"store/{layout.RAW}/*/*/month=*")}
+    assert on_disk == {"month=202405"}
+
+
+def test_restating_is_all_or_nothing_and_can_be_undone(spark, tmp_path):
+    rows = [activity("a", at()), activity("a", at(seconds=50)), activity("a", at(days=200))]
+    wider = DEFAULTS.merged({"dedup": {"overlap_tolerance_s": 60}})
+    store = TrainingStore(spark, str(tmp_path), depth=Depth.SESSIONS)
+    store.add_activities(activities(spark, rows))
+    store.compact()
+
+    def stop(step):
+        raise InterruptedError
+
+    failing = TrainingStore(spark, str(tmp_path), on_step=stop)
+    for change in (partial(failing.restate, wider), partial(failing.resize, 7)):
+        with pytest.raises(InterruptedError):
+            change()
+    store.resize(4)
+    for settings, sessions, version in ((DEFAULTS, 2, 2), (wider, 1, 3), (DEFAULTS, 2, 4)):
+        store.restate(settings)
+        assert column(store.summaries(), "sessions") == [sessions]
+        assert store.tables.snapshot().version == version
 
 
 def test_housekeeping_between_late_updates_changes_no_metric(spark, tmp_path):
@@ -171,7 +261,8 @@ def test_sessions_that_straddle_the_retention_cutoff_count_once(spark, tmp_path)
     kept = [row for row in brute_force.clean(history) if row["start_time"] >= at()]
     assert_same_rows(store.sessions(), kept)
     assert min(column(store.read(layout.RAW), "start_time")) >= at()
-    assert column(store.read(layout.EXPIRED_ON_ARRIVAL), "start_time") == [at(days=-1)]
+    (overdue,) = records(store.read(layout.QUARANTINE))
+    assert (overdue["start_time"], overdue["reason"]) == ("2023-12-31 00:00:00Z", "overdue")
 
 
 def test_a_short_retention_horizon_is_raised():

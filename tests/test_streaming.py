@@ -1,26 +1,43 @@
 """Streams correct themselves for late workouts, and count no batch twice after a crash."""
 
+import os
+import time
 from functools import partial
 
 import pytest
 
 from paceline.operators.fitness import fitness_curves
+from paceline.operators.workload import acwr_flags
+from paceline.schema import REQUIRED_COLUMNS
+from paceline.store import layout
 from paceline.store.tables import TableSet
-from paceline.streaming import metrics
+from paceline.store.training_store import Depth, TrainingStore
+from paceline.streaming import ingest, metrics
 from paceline.streaming.publishing import catch_up, read_published
-from tests.support import activities, activity, assert_same_rows, at, column, daily, on, records
+from tests.support import (
+    activities,
+    activity,
+    assert_same_rows,
+    at,
+    column,
+    daily,
+    export,
+    exports,
+    on,
+    records,
+)
 
 
 @pytest.fixture
 def feed(spark, tmp_path):
     """Deliver workouts, let a job catch up with them, and return what it has published."""
 
-    def deliver(job, rows):
-        batch = activities(spark, rows)
+    def deliver(job, rows, build=activities, read=read_published):
+        batch = build(spark, rows)
         batch.coalesce(1).write.mode("append").parquet(str(tmp_path / "arrivals"))
         stream = spark.readStream.schema(batch.schema).parquet(str(tmp_path / "arrivals"))
         catch_up(job(stream, str(tmp_path / "job")))
-        return read_published(spark, str(tmp_path / "job"))
+        return read(spark, str(tmp_path / "job"))
 
     return deliver
 
@@ -65,6 +82,7 @@ def test_recent_form_moves_on_for_athletes_without_new_workouts(spark, feed, tmp
 
     assert column(form, "delta", "athlete_id") == [-50, 50]
     assert TableSet(spark, str(tmp_path / "job")).snapshot().read("in_window").count() == 2
+    assert spark.read.parquet(str(tmp_path / "job" / "in_window")).count() == 2
 
 
 def test_a_late_workout_moves_the_time_at_which_the_plan_was_met(spark, feed):
@@ -75,3 +93,55 @@ def test_a_late_workout_moves_the_time_at_which_the_plan_was_met(spark, feed):
 
     for day, met_at in ((3, None), (5, at(days=5)), (1, at(days=3))):
         assert column(feed(job, [activity("a", at(days=day))]), "met_at") == [met_at]
+
+
+def test_alerts_equal_the_batch_flags_while_other_months_stay_as_they_are(spark, feed, tmp_path):
+    spike = [20.0] * 20 + [200.0] * 3
+    batches = [daily("a", spike, 100), daily("a", spike), daily("a", [10.0], 126)]
+
+    seen, folders = [], []
+    for batch in batches:
+        seen += batch
+        flagged = acwr_flags(activities(spark, seen)).where("flag").drop("flag")
+        assert_same_rows(feed(metrics.overreach_alerts, batch), flagged)
+        folders.append(TableSet(spark, str(tmp_path / "job")).snapshot().folders())
+    assert {name[-6:] for name in folders[1] - folders[2] if "month" in name} == {"202404", "202405"}
+
+
+def test_the_raw_tally_counts_repeats_and_unreadable_times_but_no_unnamed_rows(feed):
+    first = [export(), export(), export(athlete_id=""), export(athlete_id="A", load="n/a")]
+    feed(metrics.season_totals, first, exports)
+    later = [export(start_time="soon", load="2.5e1", received_at=at(days=1))]
+
+    totals = records(feed(metrics.season_totals, later, exports), "athlete_id")
+    assert [[*row.values()] for row in totals] == [["A", 0, 1, at()], ["a", 125, 3, at(days=1)]]
+
+
+def test_a_late_piece_joins_two_streamed_sessions_into_one(spark, feed, tmp_path):
+    store = TrainingStore(spark, str(tmp_path / "store"), depth=Depth.SESSIONS)
+    job = partial(ingest.ingest_activities, store=store)
+    apart = [activity("a", at()), activity("a", at(minutes=62))]
+
+    for rows, minutes in ((apart, [30, 30]), ([activity("a", at(minutes=31))], [90])):
+        assert column(feed(job, rows, read=lambda *_: store.sessions()), "duration_min") == minutes
+
+
+def test_the_inbox_loses_neither_old_nor_empty_files_nor_reused_names(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    store = TrainingStore(spark, str(tmp_path / "store"), depth=Depth.RAW)
+
+    def upload(name, athlete):
+        line = f"{athlete},strava,2024-01-01 08:00:00,run,30,50"
+        (inbox / name).write_text(f"{','.join(REQUIRED_COLUMNS)}\n{line}")
+
+    upload("today.csv", "first")
+    ingest.ingest_inbox(spark, str(inbox), str(tmp_path), store)
+    upload("today.csv", "reused")
+    upload("old.csv", "old")
+    os.utime(inbox / "old.csv", (0, time.time() - 30 * 86_400))
+    (inbox / "empty.csv").touch()
+    ingest.ingest_inbox(spark, str(inbox), str(tmp_path), store)
+
+    assert column(store.raw_rows(), "athlete_id", "athlete_id") == ["first", "old", "reused"]
+    assert column(store.read(layout.REJECTED_FILES), "file_name") == ["empty.csv"]

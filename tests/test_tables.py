@@ -1,5 +1,7 @@
 """Versioned tables: upserts, failed runs, overlapping runs and tidying."""
 
+from collections import defaultdict
+
 import pyarrow as pa
 import pytest
 
@@ -8,13 +10,11 @@ from tests.support import records
 
 
 def put(**values):
-    """An edit that upserts the given names and values."""
+    """An edit that upserts the given names and values, partitioned by the length of the name."""
 
     def edit(draft):
-        rows = draft.spark.createDataFrame(
-            pa.table({"name": [*values], "value": [*values.values()]})
-        )
-        draft.upsert("values", rows.coalesce(1), ["name"])
+        columns = {"name": [*values], "value": [*values.values()], "size": [*map(len, values)]}
+        draft.upsert("values", draft.spark.createDataFrame(pa.table(columns)), ["name"], "size")
 
     return edit
 
@@ -23,17 +23,20 @@ def content(snapshot):
     return {row["name"]: row["value"] for row in records(snapshot.read("values"))}
 
 
-def test_upserts_replace_by_key_and_their_layers_do_not_pile_up(spark, tmp_path):
+def test_an_upsert_swaps_only_its_own_partitions_and_leaves_older_versions_whole(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
-    tables.change(put(a=0, b=0))
+    tables.change(put(a=0, b=0, long=0))
     first = tables.snapshot()
 
-    for value in range(1, 8):
+    for value in (1, 2):
         tables.change(put(a=value))
-        assert len(tables.snapshot().parts()) <= 4
-    assert tables.snapshot().read("values").count() == 2
-    assert content(tables.snapshot()) == {"a": 7, "b": 0}
-    assert content(first) == {"a": 0, "b": 0}
+    latest = tables.snapshot()
+    assert (len(latest.folders()), len(latest.folders() & first.folders())) == (2, 1)
+    assert len(latest.read("values", {4}).inputFiles()) == 1
+    assert content(first) == {"a": 0, "b": 0, "long": 0}
+    tables.tidy()
+    assert content(latest) == {"a": 2, "b": 0, "long": 0}
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
 
 
 def test_a_failed_run_changes_nothing_and_blocks_nobody(spark, tmp_path):
@@ -65,12 +68,17 @@ def test_a_run_that_is_overtaken_starts_again_on_top_of_the_other(spark, tmp_pat
     assert content(slow.snapshot()) == {"slow": 1, "fast": 2}
 
 
-def test_tidying_removes_only_what_the_same_run_wrote(spark, tmp_path):
-    earlier, current = TableSet(spark, str(tmp_path)), TableSet(spark, str(tmp_path))
-    for tables in (earlier, current, current):
-        tables.change(lambda draft: draft.overwrite("numbers", spark.range(1)))
+def test_tidying_removes_only_what_the_same_process_wrote(spark, tmp_path, monkeypatch):
+    def overwrite():
+        TableSet(spark, str(tmp_path)).change(lambda draft: draft.overwrite("n", spark.range(1)))
+
+    overwrite()
+    monkeypatch.setattr("paceline.store.tables._written_here", defaultdict(set))
+    overwrite()
+    overwrite()
 
-    current.tidy()
-    left = sorted(tmp_path.glob("numbers/*/part=*"))
+    reopened = TableSet(spark, str(tmp_path))
+    reopened.tidy()
+    left = sorted(tmp_path.glob("n/*/part=*"))
     assert [part.parent.name for part in left] == ["version=1", "version=3"]
-    assert current.unused_folders() == [str(left[0])]
+    assert reopened.unused_folders() == [str(left[0])]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def archive_pages(
     any other. Identical rows give identical records. No rows give an empty folder.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    instant = F.current_timestamp() if date is None else date
+    instant = F.timestamp_seconds(F.lit(int(time.time()))) if date is None else date
     in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     keyed = (
         pages.select(

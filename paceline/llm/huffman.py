@@ -95,7 +95,9 @@ class HuffmanCode:
         sizes = np.minimum(coded.n_tokens[sequence] - first_token, self.block_tokens)
         return self.decode_blocks(coded.content, starts, sizes)
 
-    def decode_blocks(self, content: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def decode_blocks(
+        self, content: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
         """The ids of any blocks, given their first bits and their numbers of ids.
 
         Blocks do not depend on each other, so all advance together, one table lookup at a time.

@@ -100,7 +100,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
                 if _has_letter(passage)
             ]
             if rows:
-                yield pa.record_batch(list(map(pa.array, zip(*rows))), ["lang", "buckets", "values"])
+                columns = list(map(pa.array, zip(*rows)))
+                yield pa.record_batch(columns, ["lang", "buckets", "values"])
 
     sample = balanced_sample(docs.select("lang", "text"), "lang", training.max_documents)
     table = map_batches(sample, examples, "lang string, buckets array<int>, values array<float>")

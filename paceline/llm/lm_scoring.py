@@ -108,7 +108,8 @@ def _expected_uses(words: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
     partial = map_batches(words, per_task, "piece long, uses double")
     summed = partial.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
-    return np.bincount(summed["piece"].to_numpy(), summed["uses"].to_numpy(), len(vocabulary.pieces))
+    pieces, uses = summed["piece"].to_numpy(), summed["uses"].to_numpy()
+    return np.bincount(pieces, uses, len(vocabulary.pieces))
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
             yield pa.record_batch({"word": words.distinct, "seen": seen, "trained": trained})
 
     counted = map_batches(texts, per_batch, "word string, seen long, trained long")
-    return counted.groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained"))
+    return counted.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("seen", "trained")))
 
 
 def _most_common(counts: DataFrame, limit: int) -> DataFrame:

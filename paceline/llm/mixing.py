@@ -118,7 +118,9 @@ def _leaf_budgets(units: DataFrame, mixture: Mixture) -> DataFrame:
     leaves = checkpoint(available.withColumn("capacity", capacity))
     corpus, supply = leaves.agg(F.sum("available"), F.sum("capacity")).first()
     asked = mixture.budget_tokens
-    total = min(round((corpus or 0) * mixture.budget_share) if asked is None else asked, supply or 0)
+    if asked is None:
+        asked = round((corpus or 0) * mixture.budget_share)
+    total = min(asked, supply or 0)
 
     budgets = None
     for depth in range(len(LEVELS)):

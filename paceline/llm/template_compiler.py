@@ -104,7 +104,11 @@ class Template:
     def __init__(self, source: str, constants: Mapping[str, Any] | None = None) -> None:
         self._constants = dict(constants or {})
         tree = parse(source)
-        loops = [k for k, s in enumerate(tree) if isinstance(s, For) and s.items == Name("messages")]
+        loops = [
+            place
+            for place, node in enumerate(tree)
+            if isinstance(node, For) and node.items == Name("messages")
+        ]
         if len(loops) != 1:
             raise TemplateError("a template needs exactly one top-level loop over messages")
         (place,) = loops
@@ -161,7 +165,8 @@ def _fold_statement(statement: Statement, known: Known) -> Block:
                 return fold(then if test.value else otherwise, known)
             outcomes = dict(known), dict(known)
             result = If(test, fold(then, outcomes[0]), fold(otherwise, outcomes[1]))
-            changed = [name for after in outcomes for name in after if after[name] is not known.get(name)]
+            bindings = [binding for outcome in outcomes for binding in outcome.items()]
+            changed = [name for name, value in bindings if value is not known.get(name)]
             known.update({name: Name(name) for name in changed})
             return (result,)
 
@@ -252,7 +257,12 @@ def _generation_step(body: Step) -> Step:
 
 
 def _repeat(
-    body: Step, name: str, items: Iterable[tuple[int, Any]], total: int, scope: Scope, out: Rendering
+    body: Step,
+    name: str,
+    items: Iterable[tuple[int, Any]],
+    total: int,
+    scope: Scope,
+    out: Rendering,
 ) -> None:
     for index, item in items:
         position = {"index0": index, "index": index + 1, "length": total}

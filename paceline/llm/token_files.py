@@ -117,7 +117,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     bounds = offsets(documents["n_tokens"])
                     doc_ids = pa.array(documents["doc_id"].copy(), mask=documents["no_id"].copy())
                     columns = [start + bounds[:-1], np.diff(bounds), binary_array(ids, bounds)]
-                    yield pa.record_batch([doc_ids, *columns], ["doc_id", "start", "n_tokens", "ids"])
+                    names = ["doc_id", "start", "n_tokens", "ids"]
+                    yield pa.record_batch([doc_ids, *columns], names)
                     start += len(ids)
             if start != entry["start"] + entry["n_tokens"]:
                 raise ValueError(f"token file {entry['file']} is incomplete")
@@ -161,7 +162,8 @@ def _encode(ids: DataFrame, code: HuffmanCode) -> DataFrame:
                 }
             )
 
-    return map_batches(ids, per_batch, "doc_id long, n_tokens long, checkpoints binary, content binary")
+    schema = "doc_id long, n_tokens long, checkpoints binary, content binary"
+    return map_batches(ids, per_batch, schema)
 
 
 def _write_file(batches: Batches, folder: str, code: HuffmanCode, frame_bytes: int) -> Batches:

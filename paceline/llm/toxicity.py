@@ -21,6 +21,8 @@ from paceline.session import checkpoint
 # From so many distinct abusive words on, a flagged text is of grade 2, and of grade 3.
 ABUSIVE_WORDS_PER_GRADE = (3, 6)
 
+_LEAST_WEIGHT = 0.01
+
 
 @dataclass(frozen=True)
 class Training:
@@ -99,7 +101,7 @@ def train_on_flags(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, reject_grade: int = 1) -> DataFrame:
-    """Per input row: ``doc_id``, ``toxic``, ``p_toxic``, expected ``severity`` and median ``grade``.
+    """Per row: ``doc_id``, ``toxic``, ``p_toxic``, expected ``severity`` and median ``grade``.
 
     A row is ``toxic`` if it more likely than not reaches ``reject_grade``. Each row is scored on
     its own, whatever its id; a null text counts as empty. No rows give no rows.
@@ -184,7 +186,8 @@ class _Examples:
             energy += 0.05 * (gradient**2 - energy)
             rate = 0.2 * (1 - step / training.steps)
             point = np.maximum(point - rate * momentum / (np.sqrt(energy) + 1e-6), lowest)
-        weights = {word: round(float(w), 6) for word, w in zip(self.words, point[cuts:]) if w > 0.01}
+        fitted = zip(self.words, point[cuts:].round(6).tolist())
+        weights = {word: weight for word, weight in fitted if weight > _LEAST_WEIGHT}
         thresholds = np.cumsum(point[:cuts]).round(6)
         return ToxicityModel(weights, tuple(scale.tolist()), tuple(thresholds.tolist()))
 

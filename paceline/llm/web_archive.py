@@ -27,7 +27,8 @@ def archive_pages(
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     instant = F.timestamp_seconds(F.lit(int(time.time()))) if date is None else date
-    in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
     keyed = (
         pages.select(
             "page_id",
@@ -55,7 +56,10 @@ def archive_pages(
         "WARC-Refers-To-Target-URI": original["target_uri"],
         "WARC-Refers-To-Date": original["date"],
     }
-    http = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")}
+    http = {
+        "Content-Type": F.lit("text/html; charset=utf-8"),
+        "Content-Length": F.length("payload"),
+    }
     records = joined.select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         "record_id",

@@ -32,7 +32,8 @@ class Words:
     def of(cls, texts: pa.Array) -> Words:
         """Split ``texts``; a null counts as empty."""
         pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-        coded = pa.concat_arrays([pa.array([END], texts.type), pieces.flatten()]).dictionary_encode()
+        end = pa.array([END], texts.type)
+        coded = pa.concat_arrays([end, pieces.flatten()]).dictionary_encode()
         codes = coded.indices.to_numpy()[1:]
         # White space at either end of a text leaves an empty piece, which is no word.
         is_word = codes != 0

@@ -30,7 +30,8 @@ def digest_of(conv_id, said):
 
 
 def test_a_conversation_is_one_text_with_spans_over_the_assistants_words(spark):
-    (row,) = records(format_conversations(turns(spark, [(1, 9000, "assistant", "<turn>"), (1, -1, "user", "Hi")])))
+    said = turns(spark, [(1, 9000, "assistant", "<turn>"), (1, -1, "user", "Hi")])
+    (row,) = records(format_conversations(said))
 
     assert row["formatted"] == "<turn>user\nHi</turn>\n<turn>assistant\n\\3c;turn></turn>\n"
     assert (row["loss_spans"], row["is_whole"]) == ([{"start": 37, "end": 46}], True)
@@ -55,7 +56,8 @@ def test_reading_back_gives_every_turn_whether_or_not_conversations_are_parted(s
 
 
 def test_parts_know_their_place_in_the_whole_conversation(spark):
-    numbered = ChatFormat("[{% for m in messages %}{{ loop.index }}/{{ loop.length }} {% endfor %}]")
+    place = "{{ loop.index }}/{{ loop.length }} "
+    numbered = ChatFormat("[{% for m in messages %}" + place + "{% endfor %}]")
     rows = turns(spark, [(1, number, "user", "") for number in range(5)])
 
     parts = records(format_conversations(rows, numbered, part_turns=2), "first_turn")

@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, column, records
 @pytest.mark.parametrize(("keep", "choose"), [("smallest", min), ("largest", max)])
 def test_groups_equal_brute_force_when_a_third_of_the_rows_are_one_text(spark, keep, choose):
     opening = "the same long opening of many texts " * 3
-    texts = [opening + prose(number % 150, 4) for number in range(400)] + ["Hot Text", "hot text"] * 100
+    texts = [opening + prose(number % 150, 4) for number in range(400)]
+    texts += ["Hot Text", "hot text"] * 100
     rows = list(enumerate([*texts, *ODD_TEXTS, "ÄB", "Äb", "äb"], start=-20))
     groups = defaultdict(list)
     for doc_id, text in rows:
@@ -52,7 +53,8 @@ def test_no_rows_give_no_rows(spark):
 def test_ranges_are_ordered_and_of_similar_size(spark):
     numbers = spark.range(4000).select((F.col("id") * F.col("id")).alias("key"))
 
-    placed = column(Ranges.sample(numbers, F.col("key"), 7).partition(numbers, "key"), "range", "key")
+    ranges = Ranges.sample(numbers, F.col("key"), 7)
+    placed = column(ranges.partition(numbers, "key"), "range", "key")
     assert placed == sorted(placed)
     assert set(placed) == set(range(7))
     assert max(Counter(placed).values()) < 2 * 4000 / 7

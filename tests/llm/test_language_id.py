@@ -53,7 +53,8 @@ def test_texts_without_letters_are_undetermined_and_long_ones_are_read_whole(spa
 def test_a_model_of_fewer_than_two_languages_still_answers(spark, rows, answer):
     model = train_language_model(documents(spark, rows))
 
-    assert column(identify_languages(documents(spark, [(1, "any")]), model), "lang_pred") == [answer]
+    predicted = identify_languages(documents(spark, [(1, "any")]), model)
+    assert column(predicted, "lang_pred") == [answer]
 
 
 @pytest.mark.parametrize("languages", [2, 3, 4, 6, 7, 20])

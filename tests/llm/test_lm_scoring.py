@@ -56,7 +56,8 @@ def test_expected_uses_weigh_every_segmentation():
 def test_a_very_long_word_does_not_underflow():
     (found,) = Lattice(pa.array(["z" * 70_000]), VOCABULARY).log_likelihoods()
 
-    assert found == pytest.approx(math.log(PROBABILITY[b" "]) + 70_000 * math.log(PROBABILITY[b"z"]))
+    space, letter = math.log(PROBABILITY[b" "]), math.log(PROBABILITY[b"z"])
+    assert found == pytest.approx(space + 70_000 * letter)
 
 
 def test_ranks_of_a_model_file_become_probabilities():

@@ -33,7 +33,9 @@ def docs(spark):
         pytest.param({"budget_tokens": 800}, [100, 100, 200, 200, 200], id="by weight"),
         pytest.param({"budget_tokens": 2000}, [100, 400, 500, 800, 200], id="siblings first"),
         pytest.param({"budget_tokens": 6000}, [100, 1000, 1000, 3700, 200], id="then ancestors"),
-        pytest.param({"budget_share": 9, "max_epochs": 1.5}, [150, 1500, 1500, 9000, 300], id="dry"),
+        pytest.param(
+            {"budget_share": 9, "max_epochs": 1.5}, [150, 1500, 1500, 9000, 300], id="all dry"
+        ),
         pytest.param(
             {"budget_tokens": 101, "weights": {"domain": {"web": 2}, "lang": {"web/de": 0}}},
             [9, 8, 17, 67, 0],

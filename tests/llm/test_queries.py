@@ -55,8 +55,10 @@ def test_every_stage_takes_effect_and_odd_rows_pass_through(spark, small_tables,
     expected = []
     for row in records(docs):
         ids = np.array([*tokenizer.encode(row["text"], add_special_tokens=False).ids, 2], "<u4")
-        expected.append({"doc_id": row["doc_id"], "n_tokens": len(ids), "ids_crc32": zlib.crc32(ids)})
-    assert_same_rows(corpus_pipeline.write_tokens(spark, docs, small_tables).drop("start"), expected)
+        digest = {"n_tokens": len(ids), "ids_crc32": zlib.crc32(ids)}
+        expected.append({"doc_id": row["doc_id"], **digest})
+    written = corpus_pipeline.write_tokens(spark, docs, small_tables)
+    assert_same_rows(written.drop("start"), expected)
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, small_tables, tmp_path):

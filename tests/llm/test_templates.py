@@ -20,7 +20,10 @@ def per_turn(body):
         ("{{ 1 + loop.index0 % 2 - -1 }}{{ m['role'][-1] }}", "2r3t"),
         ("{% if m.role in ['x', 'y'] %}a{% elif loop.first %}b{% else %}c{% endif %}", "bc"),
         ("{{ m.name or m.name | default('-') }}{{ 'u' not in m.role and 'no u' }}", "-False-no u"),
-        ("{% for n in [1, 2] %}{{ n ~ loop.first }}{% endfor %}{{ loop.index }}", "1True2False11True2False2"),
+        (
+            "{% for n in [1, 2] %}{{ n ~ loop.first }}{% endfor %}{{ loop.index }}",
+            "1True2False11True2False2",
+        ),
         ("{% set a = 1 %}{% if loop.last %}{% set a = 2 %}{% endif %}{{ a }}", "12"),
         ("a \n {#- note -#} b {{- '}} %}\\n' -}} \n", "ab}} %}\n" * 2),
         ("{{ m.content | tojson }}", '" Hi ""😀 yes"'),

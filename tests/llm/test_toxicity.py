@@ -39,7 +39,8 @@ def test_flags_become_grades_and_padding_hides_nothing(spark):
     draw, insults = random.Random(1), [f"zorp{letter}" for letter in "abcdefgh"]
     abuse = [draw.sample(insults, draw.randint(1, 7) * (n % 4 == 0)) for n in range(800)]
     docs = documents(spark, ((n, " ".join([prose(n, 40), *w])) for n, w in enumerate(abuse)))
-    flags = [*((n, int(bool(words))) for n, words in enumerate(abuse)), (0, None), (None, 1), (-1, 1)]
+    flags = [(n, int(bool(words))) for n, words in enumerate(abuse)]
+    flags += [(0, None), (None, 1), (-1, 1)]
     labels = table(spark, flags, "doc_id long, toxic long")
     padding, mild = prose(-1, 20_000), "ZORPA, zorpb!"
     texts = [f"{padding} {mild}", padding, mild, " ".join(insults), *ODD_TEXTS]

@@ -73,7 +73,8 @@ def test_foreign_files_are_read_and_one_querys_conditions_stay_out_of_the_next(s
 
     everything = read_warc(spark, str(tmp_path))
     info = everything.where("record_type = 'warcinfo'").first()
-    assert (info.headers["x-note"], info.payload, info.target_uri) == ("one two, three", b"hi", None)
+    assert info.headers["x-note"] == "one two, three"
+    assert (info.payload, info.target_uri) == (b"hi", None)
     assert everything.count() == 4
     responses = read_warc(spark, str(tmp_path), where="target_uri LIKE 'http://a.%'")
     assert [(row.http_status, row.payload) for row in responses.collect()] == [(404, b"gone")] * 2
@@ -105,7 +106,12 @@ def test_blocks_of_records_that_fail_a_condition_are_not_read(
 ):
     (tmp_path / "a.warc").write_bytes(FOREIGN)
     reader, on_payload, opened = reader_of(tmp_path), api.IsNotNull(("payload",)), []
-    monkeypatch.setattr(Record, "read_block", lambda r: opened.append(r.headers["warc-type"]) or b"")
+
+    def read_block(record):
+        opened.append(record.headers["warc-type"])
+        return b""
+
+    monkeypatch.setattr(Record, "read_block", read_block)
 
     assert reader.pushFilters([condition, on_payload]) == [on_payload]
     rows = [row for batch in reader.read(*reader.partitions()) for row in batch.to_pylist()]

@@ -15,7 +15,8 @@ from paceline.settings import Settings, load_settings
 from paceline.sources.csv_files import read_exports
 from paceline.sources.inbox import read_inbox
 from paceline.sources.output import Output
-from paceline.store.training_store import COMPACTION_AGE_DAYS, Housekeeping, TrainingStore
+from paceline.store.housekeeping import COMPACTION_AGE_DAYS, Housekeeping
+from paceline.store.training_store import TrainingStore
 from paceline.streaming.ingest import ingest_inbox
 
 Command = Callable[[SparkSession, Namespace], int | None]

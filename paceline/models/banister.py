@@ -103,7 +103,7 @@ class _History:
         cost = down * np.expm1(-1 / fast) / (up * np.expm1(-1 / slow))
         taper = max(np.log(cost) / (1 / fast - 1 / slow), 0) if is_used.all() else 0.0
         return {
-            "baseline": self._power.mean() - np.array([up, -down]) @ self._basis(logs) @ self._means,
+            "baseline": self._power.mean() - [up, -down] @ self._basis(logs) @ self._means,
             "fitness_gain": up,
             "fatigue_gain": down,
             "fitness_days": slow if up else None,
@@ -131,7 +131,8 @@ class _History:
         fitness, fatigue = self._basis(slow), -self._basis(fast)
         among, with_power = self._moments[:-1, :-1], self._moments[:-1, -1]
         own_up, own_down = (((curve @ among) * curve).sum(axis=1) for curve in (fitness, fatigue))
-        own_up, pull_up, pull_down = own_up[:, None], (fitness @ with_power)[:, None], fatigue @ with_power
+        pull_up, pull_down = fitness @ with_power, fatigue @ with_power
+        own_up, pull_up = own_up[:, None], pull_up[:, None]
         shared = fitness @ among @ fatigue.T
         if all(used):
             determinant = own_up * own_down - shared**2
@@ -141,7 +142,8 @@ class _History:
             is_sound &= slow[:, None] - fast >= self._min_gap
         else:
             none = np.zeros_like(shared)
-            up, down = (none + pull_up / own_up, none) if used[0] else (none, none + pull_down / own_down)
+            up = none + pull_up / own_up if used[0] else none
+            down = none + pull_down / own_down if used[1] else none
             is_sound = (own_up if used[0] else own_down) > _MIN_VARIANCE
         r2 = (up * pull_up + down * pull_down) / self._moments[-1, -1]
         is_feasible = is_sound & (up >= 0) & (down >= 0) & np.isfinite(r2)

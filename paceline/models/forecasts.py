@@ -27,7 +27,10 @@ MAX_RATIO = 4.0
 
 
 def forecast_weekly_load(
-    sessions: DataFrame, plan: DataFrame, settings: Settings = DEFAULTS, max_ratio: float = MAX_RATIO
+    sessions: DataFrame,
+    plan: DataFrame,
+    settings: Settings = DEFAULTS,
+    max_ratio: float = MAX_RATIO,
 ) -> DataFrame:
     """Forecast each of the last finished weeks from the weeks before it and from the plan.
 

@@ -125,7 +125,8 @@ def _sessions_of_run(max_gap_ms: int) -> Column:
 def _gap_if_close(max_gap_ms: int) -> Column:
     """The gap to the ``_previous`` row in milliseconds; null if the row cannot follow it at all."""
     gap = F.expr(_gap_ms("_previous.start_time", "_previous.duration_min", "start_time"))
-    return F.when((F.col("_previous.sport") == F.col("sport")) & (F.abs(gap) <= max_gap_ms + 1), gap)
+    same_sport = F.col("_previous.sport") == F.col("sport")
+    return F.when(same_sport & (F.abs(gap) <= max_gap_ms + 1), gap)
 
 
 def _pack_by_quarter(rows: DataFrame, max_gap_ms: int) -> DataFrame:

@@ -106,7 +106,7 @@ def thresholds_as_of(
     defaults = asdict(settings.athlete_defaults)
     return along_timelines(timelines, work).select(
         *asked,
-        *(F.coalesce(f"{name}.threshold", F.lit(defaults[name])).alias(name) for name in THRESHOLDS),
+        *(F.nvl(f"{name}.threshold", F.lit(defaults[name])).alias(name) for name in THRESHOLDS),
         *(F.col(f"{name}.valid_from").alias(f"{name.split('_')[0]}_from") for name in THRESHOLDS),
     )
 

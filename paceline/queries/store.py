@@ -22,7 +22,8 @@ from paceline.sources.output import Output
 from paceline.sources.replay import deliver_files, deliver_nights, nightly_waves, waves
 from paceline.sources.tables import read_table
 from paceline.store import layout
-from paceline.store.training_store import DEFAULT_SHARDS, Depth, Housekeeping, TrainingStore
+from paceline.store.housekeeping import Housekeeping
+from paceline.store.training_store import DEFAULT_SHARDS, Depth, TrainingStore
 
 UPDATES = 2
 SEASON_RUNS = 3
@@ -38,8 +39,7 @@ REVISED_SETTINGS = {
 
 def store_raw_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after upserting the exports: one row per set of exact repeats."""
-    store = TrainingStore(spark, work_folder(spark, "store"), depth=Depth.RAW)
-    store.add_activities(read_table(spark, data_dir, "stored_activities"))
+    store = _existing_store(spark, data_dir, Depth.RAW, keep_repeats=False)
     store.add_exports(read_table(spark, data_dir, "export_rows"))
     origin = F.when(F.col("feed") == layout.TYPED_FEED, "store").otherwise("export")
     rows = store.raw_rows().withColumn("feed", origin)
@@ -205,9 +205,12 @@ def fitness_after_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("athlete_id", "date", "ctl", "atl", "tsb", *WORKLOAD_COLUMNS)
 
 
-def _existing_store(spark: SparkSession, data_dir: str, depth: Depth) -> TrainingStore:
+def _existing_store(
+    spark: SparkSession, data_dir: str, depth: Depth, keep_repeats: bool = True
+) -> TrainingStore:
     store = TrainingStore(spark, work_folder(spark, "store"), depth=depth)
-    store.add_activities(read_table(spark, data_dir, "stored_activities"), keep_repeats=True)
+    stored = read_table(spark, data_dir, "stored_activities")
+    store.add_activities(stored, keep_repeats=keep_repeats)
     return store
 
 
@@ -223,7 +226,7 @@ def _store_before_tonight(spark: SparkSession, data_dir: str) -> tuple[TrainingS
     exports = read_table(spark, data_dir, "export_rows")
     tonight = instant_at(exports.select(F.unix_micros(F.max("received_at"))).first()[0])
     is_tonight = F.col("received_at") == tonight
-    folder = _existing_store(spark, data_dir, Depth.RAW).path
+    folder = _existing_store(spark, data_dir, Depth.RAW, keep_repeats=False).path
     store = TrainingStore(spark, folder, depth=Depth.METRICS)
     store.add_exports(exports.where(~is_tonight))
     return store, exports.where(is_tonight)

@@ -173,7 +173,9 @@ STORE_RESIZE = statement(
     DAILY,
     RAMP,
     f"""known AS ({statement(_RAW_BEFORE_TONIGHT, "SELECT athlete_id FROM raw")}),
-    held AS (SELECT athlete_id, count(*) AS raw_rows, {_DIGEST} AS digest FROM merged GROUP BY 1)""",
+    held AS (
+        SELECT athlete_id, count(*) AS raw_rows, {_DIGEST} AS digest FROM merged GROUP BY 1
+    )""",
     """SELECT athlete_id,
         if(athlete_id IN (FROM known), digest % 4::UHUGEINT, NULL)::INT AS old_shard,
         (digest % 7::UHUGEINT)::INT AS new_shard, 0::BIGINT AS changed_rows, raw_rows,

@@ -23,3 +23,12 @@ def salted_lookup(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
     per_salt = salted.select(key, "_salt").distinct().join(per_key, key)
     return salted.join(per_salt, [key, "_salt"], "left").drop("_salt")
+
+
+def splittable(totals: DataFrame, key: str) -> DataFrame:
+    """An aggregate by ``key`` as a join side against which Spark can split a hot key.
+
+    Spark splits a skewed join only where both sides come straight from a shuffle. Hiding that the
+    aggregate is already partitioned by its key gives it one, at one row per key.
+    """
+    return totals.withColumn(key, F.greatest(key, key))

@@ -37,7 +37,7 @@ def read_exports(spark: SparkSession, *paths: str, multiline: bool = False) -> D
 def read_nights(
     spark: SparkSession, paths: Sequence[str], first_night: int = 1, *, multiline: bool = False
 ) -> DataFrame:
-    """``read_exports`` in one scan of a file or flat folder per night, adding each row's ``night``."""
+    """``read_exports`` of a file or flat folder per night, in one scan, adding ``night``."""
     uris = [Folder(spark, path).uri() for path in paths]
     numbers = range(first_night, first_night + len(paths))
     nights = spark.createDataFrame(pa.table({"given": uris, "night": pa.array(numbers)}))

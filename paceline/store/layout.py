@@ -130,7 +130,8 @@ class SomeAthletes(Athletes):
         unmatched = F.bit_xor(row_digest(rows.columns)).alias("unmatched")
         differing = both.groupBy(PARTITION_BY[name]).agg(unmatched).where("unmatched != 0")
         if partitions := {partition for partition, _ in differing.collect()}:
-            others = Athletes(self._draft).read(name, partitions).join(self.ids, "athlete_id", "anti")
+            saved = Athletes(self._draft).read(name, partitions)
+            others = saved.join(self.ids, "athlete_id", "anti")
             own = placed(self._draft, name, rows).where(F.col(PARTITION_BY[name]).isin(partitions))
             swap(self._draft, name, partitions, others.unionByName(own.drop(SHARD, MONTH)))
 

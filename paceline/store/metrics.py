@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,7 +72,7 @@ def update_metrics(
     spans = draft.scratch(_changed_spans(draft, touched, reopened, settings))
     read, written = run_together(
         draft.spark,
-        [lambda: Months.between(spans, "eve", "until"), lambda: Months.between(spans, "since", "until")],
+        [partial(Months.between, spans, first_day, "until") for first_day in ("eve", "since")],
     )
     old_days = touched.read(layout.DAILY, read).join(spans, "athlete_id")
     tallies = _from_saved_day(_all_tallies(touched, settings, read), old_days.where("date = eve"))
@@ -88,7 +88,8 @@ def update_metrics(
         swap(draft, name, written, unchanged.drop("since").unionByName(new.drop("since")))
 
     def save_status() -> None:
-        others = Athletes(draft).read(layout.STATUS, touched.shards).join(starts, "athlete_id", "anti")
+        saved = Athletes(draft).read(layout.STATUS, touched.shards)
+        others = saved.join(starts, "athlete_id", "anti")
         swap(draft, layout.STATUS, touched.shards, others.unionByName(_status(days)))
 
     def save_changes() -> None:
@@ -105,7 +106,8 @@ def update_metrics(
         ],
     )
     if written.spans:
-        run_together(draft.spark, [lambda: _update_cohorts(draft, written), lambda: _update_ramp(draft)])
+        club_wide = [partial(_update_cohorts, draft, written), partial(_update_ramp, draft)]
+        run_together(draft.spark, club_wide)
 
 
 def change_set(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -144,7 +146,8 @@ def _all_tallies(
     athletes: Athletes, settings: Settings, months: Partitions | None = None
 ) -> DataFrame:
     """The athletes' sessions in some months, with what compaction and retention left of others."""
-    sessions = union_of([athletes.read(layout.SESSIONS, months), athletes.read(layout.SPARED_SESSIONS)])
+    live = athletes.read(layout.SESSIONS, months)
+    sessions = union_of([live, athletes.read(layout.SPARED_SESSIONS)])
     older = [athletes.read(layout.SUMMARIES, months), athletes.read(layout.CARRIED_DAYS)]
     return union_of([tally(sessions, settings.zones), *older])
 
@@ -161,7 +164,7 @@ def _from_saved_day(tallies: DataFrame, days: DataFrame) -> DataFrame:
 def _changed_spans(
     draft: Draft, touched: SomeAthletes, reopened: SomeAthletes, settings: Settings
 ) -> DataFrame:
-    """For each athlete with a changed day, the days ``since`` and ``until`` when figures may differ.
+    """For each athlete with a changed day, ``since`` and ``until`` when their figures may differ.
 
     They start in the week of the last training day before the first change, since the rest days
     in between may come or go too. ``eve`` is the last day that no rolling window sees from there.
@@ -230,7 +233,7 @@ def _update_cohorts(draft: Draft, months: Months) -> None:
 
 
 def _update_ramp(draft: Draft) -> None:
-    """Rank the club from its last two fortnights. The status table names those who did not train."""
+    """Rank the club from its last two fortnights. The status table names those who rested."""
     last_day, months = _last_day(draft)
     recent = draft.read(layout.DAILY, months).select(*_ATHLETE_DAY, "load")
     loads = union_of([recent, draft.read(layout.STATUS).select("athlete_id")])

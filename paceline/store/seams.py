@@ -7,11 +7,12 @@ each threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import MINUTE_US, SECOND_US, instant_at
 from paceline.operators.cleaning import traced_sessions
+from paceline.scale.joins import splittable
 from paceline.schema import THRESHOLDS
 from paceline.settings import Settings
 from paceline.store.layout import starts_before, union_of
@@ -72,23 +73,26 @@ def with_finality(sessions: DataFrame, cutoff_us: int, settings: Settings) -> Da
     """
     old, start = sessions.where(starts_before(cutoff_us)), F.unix_micros("start_time")
     first_unsettled = F.min(F.when(_last_copy_us(settings) >= cutoff_us, start))
-    limits = old.groupBy("athlete_id").agg(F.coalesce(first_unsettled, F.lit(cutoff_us)).alias("limit"))
+    limit = F.coalesce(first_unsettled, F.lit(cutoff_us)).alias("limit")
+    limits = old.groupBy("athlete_id").agg(limit)
     last = F.max(F.struct(start.alias("start"), "sport", _last_piece_us(settings).alias("reach")))
     still_open = (
-        old.join(limits, "athlete_id")
+        old.join(splittable(limits, "athlete_id"), "athlete_id")
         .where(start < F.col("limit"))
         .groupBy("athlete_id", "limit")
         .agg(F.when(last["reach"] >= F.col("limit"), last["start"]).alias("open_from"))
     )
     is_final = F.coalesce(start < F.coalesce("open_from", "limit"), F.lit(False))
-    return old.join(still_open, "athlete_id", "left").select(*old.columns, is_final.alias("is_final"))
+    marked = old.join(splittable(still_open, "athlete_id"), "athlete_id", "left")
+    return marked.select(*old.columns, is_final.alias("is_final"))
 
 
 def not_used_up(raw: DataFrame, seams: DataFrame) -> DataFrame:
     """``raw`` without the copies and pieces of the sessions behind ``seams``."""
     used = seams.select(*_SEAM_KEY, "last_row_start")
     is_new = F.col("last_row_start").isNull() | (F.col("start_time") > F.col("last_row_start"))
-    return raw.join(used, list(_SEAM_KEY), "left").where(is_new).drop("last_row_start")
+    marked = raw.join(splittable(used, "athlete_id"), list(_SEAM_KEY), "left")
+    return marked.where(is_new).drop("last_row_start")
 
 
 def clean_from_seams(raw: DataFrame, seams: DataFrame | None, settings: Settings) -> DataFrame:

@@ -39,7 +39,8 @@ def refresh_sessions(
     """
     reopened, seams = touched, touched.read(layout.EXPIRED_SEAMS)
     if (cutoff := draft.facts.get(layout.COMPACTED_BEFORE)) is not None:
-        rows, old = union_of([touched.read(layout.RAW), new_rows]), touched.read(layout.COMPACTED_SEAMS)
+        rows = union_of([touched.read(layout.RAW), new_rows])
+        old = touched.read(layout.COMPACTED_SEAMS)
         reopened = SomeAthletes(draft, reaching_back(rows, old, cutoff, settings))
         seams = union_of([old.join(reopened.ids, "athlete_id", "anti"), seams])
     sessions = draft.scratch(_clean(touched, reopened, seams, settings))
@@ -80,4 +81,5 @@ def _save(
     if layout.EXPIRED_BEFORE in draft.facts:
         older[layout.SPARED_SESSIONS] = sessions.where(is_spared)
     live = partial(touched.replace, layout.SESSIONS, sessions.where(~is_compacted & ~is_spared))
-    run_together(draft.spark, [live, *(partial(reopened.replace, *table) for table in older.items())])
+    others = [partial(reopened.replace, name, rows) for name, rows in older.items()]
+    run_together(draft.spark, [live, *others])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from enum import IntEnum
 from functools import partial
 from typing import Any
@@ -21,13 +21,13 @@ from paceline.session import run_together
 from paceline.settings import DEFAULTS, Settings
 from paceline.sources.inbox import RECEIPT, read_inbox
 from paceline.store import compaction, layout, ledger, metrics, retention
+from paceline.store.housekeeping import COMPACTION_AGE_DAYS, Housekeeping
 from paceline.store.layout import Athletes, SomeAthletes, row_id, starts_before, union_of
 from paceline.store.raw import as_overdue, merge_raw, record_watermark, set_aside
 from paceline.store.sessions import rebuild_sessions, refresh_sessions, summaries_of
 from paceline.store.tables import Draft, TableSet
 
 DEFAULT_SHARDS = 4
-COMPACTION_AGE_DAYS = 120
 
 
 class Depth(IntEnum):
@@ -38,15 +38,6 @@ class Depth(IntEnum):
     METRICS = 3
 
 
-@dataclass(frozen=True)
-class Housekeeping:
-    """Compaction, and retention if a horizon is given, after every so many nights."""
-
-    every_nights: int = 30
-    compact_age_days: int = COMPACTION_AGE_DAYS
-    retention_days: int | None = None
-
-
 class TrainingStore:
     """The store in a folder, created by its first update.
 
@@ -107,33 +98,24 @@ class TrainingStore:
         ``exports`` has a column ``night``, counted from 1. A row that starts before the retention
         cutoff in force on its night is overdue, so it does not matter how nights are grouped.
         """
-        every = housekeeping.every_nights
-        rounds_before = F.floor((F.col("night") - 1) / every).cast("int")
+        days = housekeeping.retention_days
+        horizon_us = None if days is None else self._horizon_us(days)
 
         def edit(draft: Draft) -> None:
-            if (done := draft.facts.get(layout.NIGHTS, 0)) >= last_night:
+            if not (nights := range(draft.facts.get(layout.NIGHTS, 0) + 1, last_night + 1)):
                 return
-            rows = _export_feed(exports.where(F.col("night").between(done + 1, last_night)), "night")
-            loaded = load_activities(rows, self.settings, keep=("row_id", "night"))
-            loaded = draft.scratch(loaded)
-            latest = dict(loaded.groupBy(rounds_before).agg(F.unix_micros(F.max("start_time"))).collect())
-            # The watermark at each round of housekeeping that these nights reach.
-            marks, mark = [], draft.facts.get(layout.WATERMARK)
-            for number in range(done // every, last_night // every):
-                mark = max({mark, latest.get(number)} - {None}, default=None)
-                marks.append(mark)
-            is_overdue = F.lit(False)
-            if housekeeping.retention_days is not None:
-                in_force = F.get(F.lit(marks).cast("array<long>"), rounds_before - done // every - 1)
-                cutoff = in_force - self._horizon_us(housekeeping.retention_days)
-                is_overdue = F.coalesce(F.unix_micros("start_time") < cutoff, is_overdue)
+            is_new = F.col("night").between(nights[0], nights[-1])
+            rows = _export_feed(exports.where(is_new), "night")
+            loaded = draft.scratch(load_activities(rows, self.settings, keep=("row_id", "night")))
+            marks = housekeeping.watermarks(loaded, nights, draft.facts.get(layout.WATERMARK))
+            is_overdue = housekeeping.is_overdue(marks, horizon_us)
             self._absorb(draft, loaded, rejected_rows(rows), is_overdue)
             draft.facts[layout.NIGHTS] = last_night
-            if marks and mark is not None:
-                if housekeeping.retention_days is not None:
-                    self._expire(draft, mark - self._horizon_us(housekeeping.retention_days))
-                age_us = housekeeping.compact_age_days * DAY_US
-                compaction.compact(draft, mark - age_us, self.settings)
+            if marks:
+                latest, age_us = max(marks.values()), housekeeping.compact_age_days * DAY_US
+                if horizon_us is not None:
+                    self._expire(draft, latest - horizon_us)
+                compaction.compact(draft, latest - age_us, self.settings)
 
         self._require(Depth.SESSIONS)
         self._change(edit)
@@ -269,7 +251,8 @@ class TrainingStore:
 
         def edit(draft: Draft) -> None:
             if not draft.has(layout.LEDGER) or not ledger.unseen_files(draft, entry).isEmpty():
-                run_together(draft.spark, [lambda: absorb(draft), lambda: ledger.enter(draft, entry)])
+                steps = [partial(absorb, draft), partial(ledger.enter, draft, entry)]
+                run_together(draft.spark, steps)
 
         self._change(edit)
 

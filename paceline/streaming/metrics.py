@@ -44,7 +44,8 @@ def season_totals(exports: DataFrame, path: str) -> DataStreamWriter:
             F.max("received_at").alias("last_received_at"),
         )
         latest = F.max("last_received_at")
-        _add_up(draft, PUBLISHED, _with_shard(totals), ["athlete_id", SHARD], last_received_at=latest)
+        key = ["athlete_id", SHARD]
+        _add_up(draft, PUBLISHED, _with_shard(totals), key, last_received_at=latest)
 
     return publishing(exports, path, edit)
 

@@ -185,7 +185,8 @@ def test_sessions_cross_the_legs_and_packs_of_long_chains(spark):
 
 @pytest.mark.parametrize("conf", [{}, CROWDED], ids=["ordinary", "crowded"])
 def test_workouts_take_the_thresholds_that_held_at_their_start(spark, conf):
-    stamps = [activity("a", at(days=day), ftp=ftp) for day, ftp in ((1, 200.0), (2, 200.0), (3, 0.0))]
+    powers = {1: 200.0, 2: 200.0, 3: 0.0}
+    stamps = [activity("a", at(days=day), ftp=ftp) for day, ftp in powers.items()]
     workouts = [activity("a", at(days=day), ftp=999.0) for day in (0, 2, 3)] + [activity("b", at())]
     history = threshold_history(activities(spark, stamps))
 

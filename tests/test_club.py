@@ -167,8 +167,10 @@ def test_accounts_that_take_the_same_classes_are_paired_only_where_linked(spark,
     draw = random.Random(3)
     sizes = [30] * regulars + [draw.randint(1, 8) for _ in range(1_000)]
     classes = [set(draw.sample(range(60), size)) for size in sizes]
-    rows = [{"account": n, "workout": w, "holders": 80} for n, own in enumerate(classes) for w in own]
-    links = {(a, b) for a, b in combinations(range(len(sizes)), 2) if len(classes[a] & classes[b]) > 2}
+    taken = [(account, workout) for account, own in enumerate(classes) for workout in own]
+    rows = [{"account": account, "workout": workout, "holders": 80} for account, workout in taken]
+    pairs = combinations(range(len(sizes)), 2)
+    links = {(a, b) for a, b in pairs if len(classes[a] & classes[b]) >= 3}
 
     holdings = spark.createDataFrame(pa.Table.from_pylist(rows))
     candidates = list(map(tuple, candidate_pairs(holdings, min_shared=3).collect()))

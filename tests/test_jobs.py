@@ -7,7 +7,7 @@ from paceline.operators.results import RESULT_KEYS
 from paceline.plans.rebuild import CLUB_RESULTS, full_rebuild, sharded_rebuild
 from paceline.schema import REQUIRED_COLUMNS, MissingColumnsError
 from paceline.sources.output import Output
-from tests.support import as_export, assert_same_rows, column, exports, records, tangled_history
+from tests.support import as_export, assert_same_rows, column, exports, tangled_history
 
 EXPORT = f"""{",".join(REQUIRED_COLUMNS)}
 a,strava,2024-01-01 13:00:00+00:00,run,30,50

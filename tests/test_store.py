@@ -15,9 +15,10 @@ from paceline.schema import REQUIRED_COLUMNS
 from paceline.session import run_together
 from paceline.sources.replay import deliver_nights
 from paceline.store import layout
+from paceline.store.housekeeping import Housekeeping
 from paceline.store.retention import safe_horizon
 from paceline.store.tables import Snapshot
-from paceline.store.training_store import Depth, Housekeeping, TrainingStore
+from paceline.store.training_store import Depth, TrainingStore
 from tests import brute_force
 from tests.support import (
     activities,
@@ -105,7 +106,7 @@ def test_a_night_reports_its_changes_and_writes_only_their_months(spark, tmp_pat
 
 
 def test_a_night_and_a_compaction_leave_two_years_of_history_unread(spark, tmp_path, monkeypatch):
-    history = numbered(daily("a", [50.0, 0, 70.0] * 250) + [activity("a", at(days=d)) for d in (752, 755)])
+    history = numbered(daily("a", [50.0, 0, 70.0] * 250 + [0, 0, 50.0] * 2))
     store = TrainingStore(spark, str(tmp_path))
     store.add_activities(activities(spark, history[:-1]))
     store.compact(age_days=30)

@@ -105,7 +105,8 @@ def test_alerts_equal_the_batch_flags_while_other_months_stay_as_they_are(spark,
         flagged = acwr_flags(activities(spark, seen)).where("flag").drop("flag")
         assert_same_rows(feed(metrics.overreach_alerts, batch), flagged)
         folders.append(TableSet(spark, str(tmp_path / "job")).snapshot().folders())
-    assert {name[-6:] for name in folders[1] - folders[2] if "month" in name} == {"202404", "202405"}
+    swapped = {name[-6:] for name in folders[1] - folders[2] if "month" in name}
+    assert swapped == {"202404", "202405"}
 
 
 def test_the_raw_tally_counts_repeats_and_unreadable_times_but_no_unnamed_rows(feed):

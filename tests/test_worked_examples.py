@@ -37,7 +37,8 @@ def roster(spark, **clubs):
 
 def plan(spark, *lines):
     text = [(athlete, str(on(day)), load) for athlete, day, load in lines]
-    return training_plan.load_training_plan(table(spark, "athlete_id week_start planned_load", *text))
+    lines = table(spark, "athlete_id week_start planned_load", *text)
+    return training_plan.load_training_plan(lines)
 
 
 def test_zone_time_puts_an_edge_above_and_spans_weeks_without_minutes(spark):
@@ -202,7 +203,8 @@ def test_a_projection_fades_until_the_planned_week_begins(spark):
 def test_an_episode_lasts_while_a_spike_is_in_the_acute_window(spark):
     loads = [10.0] * 28 + [200.0] + [10.0] * 8 + [900.0]
 
-    first, second = records(workload.overreach_episodes(activities(spark, daily("a", loads))), "start_date")
+    episodes = workload.overreach_episodes(activities(spark, daily("a", loads)))
+    first, second = records(episodes, "start_date")
     assert (first["start_date"], first["end_date"], first["days"]) == (on(28), on(34), 7)
     assert (first["peak_acwr"], first["load"]) == (near(260 / (470 / 4)), 260)
     assert (first["days_since_previous"], second["days_since_previous"]) == (None, 3)
@@ -235,7 +237,8 @@ def test_calibration_pairs_only_copies_with_a_positive_load_from_both_sources(sp
 def test_each_club_setting_falls_back_on_its_own(spark):
     rows = [activity(name, at(seconds=apart)) for name in ("member", "guest") for apart in (0, 60)]
     defaults = {"ftp": 0.0, "lthr": 150.0, "css_pace_s_per_100m": -1.0}
-    clubs = table(spark, "club_id dedup athlete_defaults", (1, {"overlap_tolerance_s": 60}, defaults))
+    dedup = {"overlap_tolerance_s": 60}
+    clubs = table(spark, "club_id dedup athlete_defaults", (1, dedup, defaults))
 
     cleaned = configured_cleaning(activities(spark, rows), roster(spark, member=1), clubs)
     assert values(cleaned.select("athlete_id", "ftp", "lthr"), "athlete_id") == [

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
+import string
+import struct
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain, islice
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -14,14 +15,18 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from paceline.llm.words import END, Words
-from paceline.llm.workers import Batches, binary_array, by_size, flat_bytes, map_batches, offsets
+from paceline.llm.workers import Batches, binary_array, by_size, flat_bytes, map_batches
 
 ID_TYPE = np.dtype("<u4")
 
 _WORD_WISE_BYTES = 2**23
 _WHOLE_TEXT_BYTES = 2**19
-_WORDS_PER_CALL = 4096
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 650_000
+_LONGEST_REMEMBERED = 32
+
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]++)([{re.escape(string.punctuation)}]*+)")
+_PROBE = " ".join([_LETTERS, *_LETTERS, *(f"Word{mark}{mark}" for mark in string.punctuation)])
 
 
 @dataclass(frozen=True)
@@ -31,7 +36,8 @@ class Tokenizing:
     Attributes:
         path: The tokenizer's JSON file. Only the machine that starts the job needs it.
         word_wise: Encode each distinct word once and reuse its ids, which is several times
-            faster. Right only for a tokenizer that drops white space and never merges across it.
+            faster. It needs a tokenizer that drops white space and cuts between letters and
+            punctuation; others are refused.
     """
 
     path: str
@@ -57,43 +63,60 @@ def tokenize(docs: DataFrame, tokenizing: Tokenizing) -> DataFrame:
     return map_batches(texts, per_batch, "doc_id long, ids binary")
 
 
+class _WordIds(dict[str, bytes]):
+    """The packed ids of any word. A bounded number of them is remembered.
+
+    Most new words are known ones in another case or before punctuation, and are put together from
+    those. A word of plain letters goes straight to the tokenizer's model, spelled letter by letter
+    as the tokenizer would spell it. All other words take the tokenizer's whole pipeline.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
+        super().__init__({END: _pack([end_id])})
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        cut = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._normal = {ord(letter): normalise(letter) for letter in _LETTERS}
+        self._spelled = {ord(letter): cut(letter)[0][0] for letter in _LETTERS}
+        if b"".join(self[word] for word in _PROBE.split()) != _encode(tokenizer, _PROBE):
+            raise ValueError("this tokenizer cannot be applied word by word")
+
+    def __missing__(self, word: str) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            ids = _encode(self._tokenizer, word)
+        elif plain[2]:
+            return self[plain[1]] + self[plain[2]]
+        elif (normal := word.translate(self._normal)) != word:
+            return self[normal]
+        else:
+            ids = _pack([token.id for token in self._model.tokenize(word.translate(self._spelled))])
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
+
+
 class _Encoder:
-    """A tokenizer and the ids of a bounded number of words, kept for the life of a worker."""
+    """A tokenizer and its remembered words, kept for the life of a worker."""
 
     def __init__(self, definition: str, end_id: int) -> None:
-        # Spark gives each task one core, so the library must not start threads of its own.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        self._known = {END: np.array([end_id], ID_TYPE).tobytes()}
 
     def text_by_text(self, texts: pa.Array) -> pa.Array:
-        return _pack([[*ids, self._end_id] for ids in self._encode(texts.fill_null("").to_pylist())])
+        end = _pack([self._end_id])
+        return pa.array([_encode(self._tokenizer, text or "") + end for text in texts.to_pylist()])
 
     def word_by_word(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._known.get, distinct)), pa.binary())
-        missing = np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False))
-        fresh = _pack(self._encode(distinct[missing].tolist()))
-        room = _REMEMBERED_WORDS - len(self._known)
-        self._known.update(islice(zip(distinct[missing], fresh.to_numpy(False)), room))
-
-        places = np.arange(len(distinct))
-        places[missing] = len(distinct) + np.arange(len(missing))
-        content, starts = flat_bytes(pa.concat_arrays([known, fresh]).take(places[words.codes]))
+        ids = map(self._word_ids.__getitem__, words.distinct.to_numpy(zero_copy_only=False))
+        content, starts = flat_bytes(pa.array(list(ids), pa.large_binary()).take(words.codes))
         return binary_array(content, starts[words.bounds])
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [
-            encoding.ids
-            for start in range(0, len(texts), _WORDS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _WORDS_PER_CALL], add_special_tokens=False
-            )
-        ]
+    @cached_property
+    def _word_ids(self) -> _WordIds:
+        return _WordIds(self._tokenizer, self._end_id)
 
 
 @lru_cache(maxsize=1)
@@ -101,6 +124,9 @@ def _encoder(definition: str, end_id: int) -> _Encoder:
     return _Encoder(definition, end_id)
 
 
-def _pack(sequences: list[list[int]]) -> pa.Array:
-    bounds = offsets(np.fromiter(map(len, sequences), np.int64, len(sequences)))
-    return binary_array(np.fromiter(chain.from_iterable(sequences), ID_TYPE, bounds[-1]), bounds)
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _pack(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

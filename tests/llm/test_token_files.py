@@ -1,5 +1,6 @@
 """Huffman codes are optimal, and token files give back exactly what the tokenizer made."""
 
+import random
 from itertools import accumulate, product
 
 import numpy as np
@@ -10,9 +11,9 @@ from tokenizers import Tokenizer
 
 from paceline.llm.huffman import HuffmanCode
 from paceline.llm.token_files import Layout, read_token_files, write_token_files
-from paceline.llm.tokenizing import Tokenizing
+from paceline.llm.tokenizing import Tokenizing, tokenize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, vocabulary_file
-from tests.support import records
+from tests.support import column, records
 
 SMALL_FILES = Layout(max_code_bits=9, block_tokens=16, frame_bytes=300, file_tokens=20_000)
 TRICKY_TEXTS = ["it's ΣΟΦΟΣ İ é ́a", "x<|endoftext|>y <|startoftext|>", "a 's\x85b \xa0 12"]
@@ -51,7 +52,8 @@ def test_codes_are_canonical_and_a_block_decodes_from_its_checkpoint_alone():
     code = HuffmanCode.from_counts(np.array([1, 0, 8, 1, 4]), max_bits=8, block_tokens=2)
 
     coded = code.encode(np.array([2, 4, 0, 3, 2]), np.array([5]))
-    assert "".join(map(str, np.unpackbits(coded.content))) == "0 10 110 111 0 000000".replace(" ", "")
+    bits = "".join(map(str, np.unpackbits(coded.content)))
+    assert bits == "".join(["0", "10", "110", "111", "0", "000000"])
     assert coded.checkpoints.tolist() == [0, 3, 9]
     assert code.decode_blocks(coded.content, np.array([3]), np.array([2])).tolist() == [0, 3]
     with pytest.raises(ValueError, match="no code"):
@@ -88,9 +90,28 @@ def test_files_of_lost_attempts_are_ignored_and_damage_is_noticed(spark, tmp_pat
         read_token_files(spark, str(tmp_path)).count()
 
 
-def test_no_rows_give_no_files_and_a_finished_folder_is_not_written_again(spark, tmp_path, word_wise):
+def test_no_rows_give_no_files_and_no_folder_is_written_twice(spark, tmp_path, word_wise):
     write_token_files(documents(spark, []), str(tmp_path), word_wise)
 
     assert read_token_files(spark, str(tmp_path)).count() == 0
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, []), str(tmp_path), word_wise)
+
+
+def test_word_by_word_equals_the_whole_text_on_jumbled_characters(spark, word_wise):
+    draw = random.Random(0)
+    alphabet = [*"aAsStTJéÉßÿİ×1'.,!<|>  \ń̸̌", "<|endoftext|>"]
+    texts = ["".join(draw.choices(alphabet, k=400)) for _ in range(100)]
+    tokenizer = Tokenizer.from_file(word_wise.path)
+
+    packed = column(tokenize(documents(spark, enumerate(texts)), word_wise), "ids", "doc_id")
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in packed] == [
+        [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts
+    ]
+
+
+def test_a_tokenizer_that_keeps_white_space_is_not_applied_word_by_word(spark):
+    unsuited = Tokenizing(vocabulary_file("byte_bpe_50k.json"), end_id=2, word_wise=True)
+
+    with pytest.raises(Exception, match="word by word"):
+        tokenize(documents(spark, [(1, "a b")]), unsuited).collect()

@@ -1,5 +1,8 @@
 """Whole jobs, from CSV files to their output. The export lines are made up for the tests."""
 
+from collections import defaultdict
+from unittest.mock import patch
+
 import pytest
 
 from paceline.cli import main
@@ -25,7 +28,9 @@ def inbox(tmp_path):
 
 
 def run(command, **options):
-    return main([command, *(f"--{name}={value}" for name, value in options.items())])
+    """Run a command as if in a process of its own, which knows no folders of earlier ones."""
+    with patch("paceline.store.tables._written_here", defaultdict(set)):
+        return main([command, *(f"--{name}={value}" for name, value in options.items())])
 
 
 def test_the_report_writes_every_result_that_has_rows(spark, inbox, tmp_path, capsys):

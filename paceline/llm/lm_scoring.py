@@ -36,13 +36,13 @@ class Scoring:
     """How the model is adapted and applied.
 
     Attributes:
-        rounds: Rounds of expectation maximisation; 0 keeps the vocabulary's own weights.
+        iterations: Passes of expectation maximisation; 0 keeps the vocabulary's own weights.
         prior_uses: The vocabulary's own weights count as this many observed pieces.
         common_words: The bound on words whose values are sent to every task. All other words are
             joined. This removes the hot keys from that join and has no effect on results.
     """
 
-    rounds: int = 2
+    iterations: int = 2
     prior_uses: float = 1_000.0
     common_words: int = 300_000
 
@@ -94,7 +94,7 @@ def score_documents(
 def adapt_vocabulary(words: DataFrame, prior: Vocabulary, scoring: Scoring) -> Vocabulary:
     """Fit the pieces' weights to each ``word`` and the number of times it was ``trained`` on."""
     vocabulary = prior
-    for _ in range(scoring.rounds):
+    for _ in range(scoring.iterations):
         vocabulary = prior.updated(_expected_uses(words, vocabulary), scoring.prior_uses)
     return vocabulary
 

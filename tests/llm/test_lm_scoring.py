@@ -89,7 +89,7 @@ def test_scores_equal_brute_force_however_many_words_are_broadcast(spark, common
         for (doc_id, _), words, out in zip(rows, tokens, held_out)
     ]
 
-    scoring = Scoring(rounds=0, common_words=common_words)
+    scoring = Scoring(iterations=0, common_words=common_words)
     scored = score_documents(documents(spark, rows), VOCABULARY, F.col("doc_id") % 3 == 1, scoring)
     assert np.allclose(sorted(scored.fillna(-1).collect()), sorted(expected), rtol=1e-10)
 
@@ -97,15 +97,15 @@ def test_scores_equal_brute_force_however_many_words_are_broadcast(spark, common
 def test_adapting_raises_the_likelihood_and_never_sees_held_out_texts(spark):
     training = [(n, prose(n, 40)) for n in range(1, 40)]
 
-    def scores(held_out_text, rounds):
+    def scores(held_out_text, iterations):
         docs = documents(spark, [(0, held_out_text), *training])
-        scored = score_documents(docs, VOCABULARY, F.col("doc_id") == 0, Scoring(rounds=rounds))
+        scored = score_documents(docs, VOCABULARY, F.col("doc_id") == 0, Scoring(iterations))
         return column(scored, "score", "doc_id")
 
-    adapted = scores(prose(0, 40), rounds=2)
+    adapted = scores(prose(0, 40), iterations=2)
     unadapted = sum(math.log10(marginal(word)) for word in [*prose(0, 40).encode().split(), b""])
     assert unadapted < adapted[0] < 0
-    assert scores("something else entirely", rounds=2)[1:] == pytest.approx(adapted[1:])
+    assert scores("something else entirely", iterations=2)[1:] == pytest.approx(adapted[1:])
 
 
 def test_no_rows_and_no_training_rows_are_scored(spark):

@@ -241,19 +241,19 @@ SEASON_WITH_RETENTION = statement(
         FROM export_rows LEFT JOIN loaded USING (row_id) GROUP BY received_at
     ),
     cutoffs AS (FROM nights WHERE night % 30 = 0),
-    judged AS (
+    marked AS (
         SELECT loaded.*, coalesce(loaded.start_time < (
             SELECT max(horizon) FROM cutoffs WHERE cutoffs.received_at < export_rows.received_at),
             false) AS is_overdue
         FROM loaded JOIN export_rows USING (row_id)
     ),
-    raw AS (SELECT * EXCLUDE (is_overdue) FROM judged WHERE NOT is_overdue)""",
+    raw AS (SELECT * EXCLUDE (is_overdue) FROM marked WHERE NOT is_overdue)""",
     CLEANING,
     DAILY,
     """overdue AS (
         SELECT athlete_id, count(*) FILTER (is_overdue) AS overdue_rows,
             coalesce(sum(load) FILTER (is_overdue), 0) AS overdue_load
-        FROM judged GROUP BY 1
+        FROM marked GROUP BY 1
     ),
     totals AS (
         SELECT athlete_id, sum(load) AS whole_load,

@@ -88,7 +88,7 @@ def overreach_alerts(
 ) -> DataStreamWriter:
     """The flagged athlete-days. Alerts that late workouts disprove are withdrawn.
 
-    A batch is judged only over the days whose windows it changes, or that it adds to a timeline.
+    Only the days whose windows a batch changes, or that it adds to a timeline, are worked out.
     """
     window = max(settings.acwr.acute_days, settings.acwr.chronic_days)
 
@@ -169,7 +169,7 @@ def _with_shard(rows: DataFrame) -> DataFrame:
 
 
 def _affected_spans(days: DataFrame, timelines: DataFrame | None, window: int) -> DataFrame:
-    """Per athlete with new ``days``: their timeline's ends, and what must be judged again.
+    """Per athlete with new ``days``: their timeline's ends, and what must be worked out again.
 
     That is the days from ``since`` to ``until``, whose windows start at ``seen_from``.
     """

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import utc_day
+from paceline.session import shuffle_partitions
 from paceline.sources.csv_files import CSV_DIALECT
 from paceline.sources.filesystem import Folder
 from paceline.sources.inbox import ID_SEPARATOR, NAME_GOES_ON
@@ -69,7 +70,8 @@ def deliver_files(files: DataFrame, folder: str) -> None:
 def deliver_nights(exports: DataFrame, folder: str) -> list[str]:
     """Write export rows as CSV, a subfolder per ``received_at``; returns these, oldest first."""
     nightly = exports.withColumn("received", F.unix_micros("received_at")).drop("received_at")
-    writer = nightly.hint("rebalance", "received").write.partitionBy("received")
+    tasks = shuffle_partitions(exports.sparkSession)
+    writer = nightly.repartitionByRange(tasks, "received", "row_id").write.partitionBy("received")
     writer.options(**CSV_DIALECT).csv(folder)
     target = Folder(exports.sparkSession, folder)
     nights = sorted(target.glob("received=*"), key=lambda name: int(name.partition("=")[2]))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paceline.scale.joins import splittable
 from paceline.session import checkpoint
 
 
@@ -34,7 +35,7 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+    return splittable(links.groupBy("high").agg(F.min("low").alias("lowest")), "high")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from xxhash import xxh64_digest
 from paceline.llm.frames import text_key, without_rows
 from paceline.llm.workers import Batches, map_batches
 from paceline.scale.components import connected_components
-from paceline.scale.joins import broadcast_if_small, salted_lookup
+from paceline.scale.joins import broadcast_if_small, salted_lookup, splittable
 from paceline.session import checkpoint
 
 BITS = 64
@@ -143,7 +143,7 @@ def _components(docs: DataFrame, simhash: SimHash) -> DataFrame:
         "root", F.coalesce("root", "fingerprint")
     )
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
+    named = rooted.join(splittable(smallest, "root"), "root").select("fingerprint", "component_id")
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return salted_lookup(rows, named, "fingerprint").withColumn("kept", kept)
 

@@ -106,7 +106,9 @@ def test_a_night_reports_its_changes_and_writes_only_their_months(spark, tmp_pat
 
 
 def test_a_night_and_a_compaction_leave_two_years_of_history_unread(spark, tmp_path, monkeypatch):
-    history = numbered(daily("a", [50.0, 0, 70.0] * 250 + [0, 0, 50.0] * 2))
+    # The last two start at midnight, so that no row lies at the cutoff and reopens the archive.
+    last_two = [activity("a", at(days=day)) for day in (752, 755)]
+    history = numbered(daily("a", [50.0, 0, 70.0] * 250) + last_two)
     store = TrainingStore(spark, str(tmp_path))
     store.add_activities(activities(spark, history[:-1]))
     store.compact(age_days=30)

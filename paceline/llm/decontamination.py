@@ -39,6 +39,12 @@ UNITS = """
     % percent ° degree degrees
 """.split()
 
+# In a template a word stands as its hash, and a slot as the number of its type.
+NUMBER, UNIT, NAME = 1, 2, 3
+
+# The filter in front of the join has two to this power 64-bit words, whatever the benchmark.
+_FILTER_SIZE_BITS = 21
+
 _ROW = ("doc_id", "text_key")
 _ITEM = ("item_id", "item_key", "item_tokens")
 
@@ -121,8 +127,8 @@ def _with_template(texts: DataFrame, mask_names: bool = True) -> DataFrame:
     def canonical(token: Column, word: Column) -> Column:
         is_number = ((word >= "0") & (word < ":")) | word.isin(NUMBER_WORDS)
         is_name = F.lit(mask_names) & (token != word) & (token != F.upper(token))
-        typed = F.when(is_number, "<number>").when(word.isin(UNITS), "<unit>")
-        return typed.when(is_name, "<name>").otherwise(word)
+        typed = F.when(is_number, NUMBER).when(word.isin(UNITS), UNIT)
+        return typed.when(is_name, NAME).otherwise(F.xxhash64(word))
 
     return (
         texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
@@ -132,6 +138,10 @@ def _with_template(texts: DataFrame, mask_names: bool = True) -> DataFrame:
     )
 
 
+def _is_slot(token: Column) -> Column:
+    return (token >= NUMBER) & (token <= NAME)
+
+
 def _windows(templates: DataFrame, max_width: int) -> DataFrame:
     """All windows of ``width`` tokens: their start ``at``, hash ``key``, words and template.
 
@@ -145,7 +155,7 @@ def _windows(templates: DataFrame, max_width: int) -> DataFrame:
         steps = range(max_width)
         return [F.when(F.col("width") > k, F.get(column, F.col("at") + k)) for k in steps]
 
-    slots = sum(F.when(token.startswith("<"), 1).otherwise(0) for token in inside("template"))
+    slots = sum(F.when(_is_slot(token), 1).otherwise(0) for token in inside("template"))
     has_shape = slots * 8 <= F.col("width") * 5
     key = F.when(has_shape, F.xxhash64(*inside("template"))).otherwise(F.xxhash64(*inside("words")))
     cut = {name: F.slice(name, F.col("at") + 1, F.col("width")) for name in ("words", "template")}
@@ -166,17 +176,29 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return _windows(templates, matching.window).withColumnsRenamed(renamed).distinct()
 
 
+def _likely_hits(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The windows that pass a Bloom filter of the index's keys, which loses no true hit.
+
+    Its size is fixed, so it is broadcast even where the index is not. With ten million keys it
+    stops about 49 in 50 windows before they are shuffled.
+    """
+    word = F.shiftrightunsigned("key", 64 - _FILTER_SIZE_BITS).alias("filter_word")
+    bits = F.expr("shiftleft(1L, int(key & 63)) | shiftleft(1L, int(shiftright(key, 6) & 63))")
+    words = index.groupBy(word).agg(F.bit_or(bits).alias("filter_bits"))
+    screened = windows.select("*", word).join(F.broadcast(words), "filter_word")
+    return screened.where(F.col("filter_bits").bitwiseAND(bits) == bits)
+
+
 def _passages(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Per passage, the item's matched ``places`` and the pairs of values in its ``slots``.
 
-    Both sets are bounded by the length of the item. Against a benchmark that fits a broadcast,
-    only matching windows leave the scan.
+    Both sets are bounded by the length of the item. The texts themselves are never shuffled.
     """
     index = broadcast_if_small(_item_windows(benchmark, matching))
     widths = [width for (width,) in index.select("width").distinct().collect()]
     templates = _with_template(docs.select("doc_id", text_key(), "text"))
     sized = templates.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-    hits = _windows(sized, matching.window).join(index, ["key", "width"])
+    hits = _likely_hits(_windows(sized, matching.window), index).join(index, ["key", "width"])
     aligned = hits.select(
         *_ROW,
         *_ITEM,
@@ -184,7 +206,7 @@ def _passages(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
         (F.col("at") - F.col("item_at")).alias("shift"),
         F.posexplode(F.arrays_zip("item_template", "item_words", "words")).alias("step", "token"),
     )
-    is_slot = F.col("token.item_template").startswith("<")
+    is_slot = _is_slot(F.col("token.item_template"))
     was, now = F.col("token.item_words"), F.col("token.words")
     place = F.when(is_slot | (was == now), F.col("item_at") + F.col("step"))
     return aligned.groupBy(*_ROW, *_ITEM, "shift").agg(

@@ -20,7 +20,10 @@ ITEMS = [
 ]
 CASES = {
     "verbatim": (ITEMS[0][1], 1),
-    "other values": (QUESTION.format("Ivo", "Zoë", "twelve", "Ivo", 7.5, "Zoë", "9 miles", "Ivo"), 1),
+    "other values": (
+        QUESTION.format("Ivo", "Zoë", "twelve", "Ivo", 7.5, "Zoë", "9 miles", "Ivo"),
+        1,
+    ),
     "upper case": (ITEMS[0][1].upper().replace(" ", "\n"), 1),
     "lower case": (ITEMS[0][1].lower().replace(",", " -"), 1),
     "long part": (" ".join(prose(1, 40).split()[5:18]), 2),
@@ -52,7 +55,7 @@ def report(docs, benchmark):
 
 
 @pytest.mark.parametrize("case", CASES)
-def test_a_planted_passage_is_judged_rightly(report, case):
+def test_a_planted_passage_gets_the_right_item(report, case):
     row, item_id = report[list(CASES).index(case)], CASES[case][1]
 
     assert (row["contaminated"], row["item_id"]) == (item_id is not None, item_id)
@@ -75,10 +78,12 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same_report(
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         shuffled = contamination_report(docs, benchmark)
         assert_same_rows(shuffled, report)
-    assert not any(step in plan_of(shuffled) for step in ("Broadcast", "Python", "Arrow"))
+    plan = plan_of(shuffled)
+    assert all("filter_word" in step for step in plan.splitlines() if "BroadcastHashJoin" in step)
+    assert not any(step in plan for step in ("Python", "Arrow"))
 
 
-def test_dropping_judges_each_row_by_its_own_text(spark, benchmark):
+def test_dropping_treats_each_row_by_its_own_text(spark, benchmark):
     rows = [(None, prose(2, 20)), (None, "clean"), (1, prose(1, 40)), (1, "clean"), (1, "clean")]
     docs = documents(spark, rows)
 

@@ -103,6 +103,8 @@ def write_warc(
 
 
 def _register(spark: SparkSession) -> None:
+    # Spark finds Python sources through the thread's active session, which a new thread lacks.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     ship_package(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)

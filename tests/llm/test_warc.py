@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import io
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -60,8 +61,9 @@ def test_equal_payloads_from_the_size_limit_on_revisit_the_largest_id(spark, tmp
     assert {(row["payload"], row["date"]) for row in revisits} == {(b"", "1970-01-02T00:00:00Z")}
 
 
-def test_no_pages_give_an_empty_archive(spark, tmp_path):
-    archive_pages(table(spark, [], PAGES), str(tmp_path / "new"))
+def test_no_pages_give_an_empty_archive_from_any_thread(spark, tmp_path):
+    with ThreadPoolExecutor() as pool:
+        pool.submit(archive_pages, table(spark, [], PAGES), str(tmp_path / "new")).result()
 
     assert archive_inventory(spark, str(tmp_path / "new")).count() == 0
 

@@ -2,8 +2,11 @@
 
 A text's features are the distinct words it contains. One weight vector serves all grades:
 ``P(grade > k) = sigmoid(sum of weights - threshold[k])``, with ascending thresholds. Weights are
-never negative, so padding an insult with harmless text cannot hide it, and an L1 penalty leaves
-few enough of them to score documents with a plain column expression.
+never negative, so padding an insult with harmless text cannot hide it.
+
+The penalty is an adaptive elastic net. Its ridge part is weak for words that are closely tied to
+high grades, so insults that mostly occur together each keep a weight and are caught alone too. Its
+L1 part leaves few enough words to score documents with a plain column expression.
 """
 
 from __future__ import annotations
@@ -33,13 +36,16 @@ class Training:
         max_features: The bound on candidate words; those most tied to high grades are taken.
         min_z: How many standard errors above the mean grade a candidate's documents must lie.
         penalty: The L1 penalty: about the number of documents a word must explain to get weight.
+        weight_per_z: The ridge penalty, as the spread of a normal prior on a word's weight for each
+            standard error by which its documents lie above the mean grade.
         steps: Gradient steps.
     """
 
     max_examples: int = 24_000
     max_features: int = 20_000
     min_z: float = 3.0
-    penalty: float = 0.5
+    penalty: float = 0.1
+    weight_per_z: float = 0.5
     steps: int = 600
 
 
@@ -128,9 +134,13 @@ def _words(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class _Examples:
-    """A sparse 0/1 matrix: example ``rows[i]`` contains ``words[columns[i]]``."""
+    """A sparse 0/1 matrix: example ``rows[i]`` contains ``words[columns[i]]``.
+
+    ``z`` tells for each word how many standard errors above the mean grade its examples lie.
+    """
 
     words: list[str]
+    z: np.ndarray
     rows: np.ndarray
     columns: np.ndarray
     grades: np.ndarray
@@ -160,8 +170,9 @@ class _Examples:
         lists = found["words"].combine_chunks()
         coded = lists.flatten().dictionary_encode()
         rows = lists.value_parent_indices().to_numpy()
-        grades = found["grade"].to_numpy()
-        return cls(coded.dictionary.to_pylist(), rows, coded.indices.to_numpy(), grades)
+        words, z_by_word = coded.dictionary.to_pylist(), dict(best.collect())
+        z_scores = np.array([z_by_word[word] for word in words])
+        return cls(words, z_scores, rows, coded.indices.to_numpy(), found["grade"].to_numpy())
 
     def sums(self, per_word: np.ndarray) -> np.ndarray:
         """Each example's sum over its words."""
@@ -179,9 +190,10 @@ class _Examples:
         lowest = np.concatenate([[-np.inf], np.full(cuts - 1, 1e-3), np.zeros(len(self.words))])
         point = np.concatenate([np.ones(cuts), np.zeros(len(self.words))])
         momentum, energy = np.zeros_like(point), np.zeros_like(point)
+        ridge = (training.weight_per_z * np.maximum(self.z, 1)) ** -2
         for step in range(training.steps):
             gradient = self._gradient(np.cumsum(point[:cuts]), point[cuts:], ranks)
-            gradient[cuts:] += training.penalty
+            gradient[cuts:] += training.penalty + ridge * point[cuts:]
             momentum += 0.1 * (gradient - momentum)
             energy += 0.05 * (gradient**2 - energy)
             rate = 0.2 * (1 - step / training.steps)

@@ -51,6 +51,17 @@ def test_flags_become_grades_and_padding_hides_nothing(spark):
     assert [row["grade"] for row in others] == [0, 1, 3] + [0] * len(ODD_TEXTS)
 
 
+def test_insults_seen_only_beside_a_commoner_one_are_caught_without_it(spark):
+    draw, rarer = random.Random(2), [f"quux{letter}" for letter in "abcdef"]
+    abuse = [["zorp", *draw.sample(rarer, 4)] * (n % 4 == 0) for n in range(400)]
+    docs = documents(spark, ((n, " ".join([prose(n, 25), *w])) for n, w in enumerate(abuse)))
+    grades = ((n, int(bool(words))) for n, words in enumerate(abuse))
+
+    model = train_on_grades(docs, table(spark, grades, "doc_id long, grade long"))
+    unseen = documents(spark, enumerate([" ".join(rarer), prose(-1, 2000)]))
+    assert column(score_toxicity(unseen, model), "toxic", "doc_id") == [True, False]
+
+
 def test_severity_is_the_expected_grade_and_a_word_counts_once(spark):
     (row,) = records(score_toxicity(documents(spark, [(1, "Zorp zorp")]), MODEL))
 

@@ -4,7 +4,8 @@ Both sides become templates: "Tom ran 5 km" and "Maria ran twelve miles" are bot
 ``<name> ran <number> <unit>``. Windows of the templates are hash-joined. Windows that lie at the
 same distance in document and item form a passage, and a passage counts only if its slots are
 filled consistently: where the item repeats a value the document must repeat one too, and
-different values must stay different.
+different values must stay different. Each text is also read with its names left as they are, which
+finds copies whose case was changed.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from paceline.llm.frames import text_key, without_rows
 from paceline.scale.joins import broadcast_if_small
 
-# A token is a word, a number with its separators, or a sign that stands for a unit.
-_TOKEN = r"[\p{L}\p{M}]+|\p{N}+(?:[.,][0-9]+){0,8}|[$€£¥%°]"
+# A token is a word, a number with its separators, or a sign that stands for a unit. It ends in a
+# space if nothing else parts it from a following word.
+_TOKEN = r"(?:[\p{L}\p{M}]+|\p{N}+(?:[.,][0-9]+){0,8}|[$€£¥%°])(?: (?=\p{L}))?"
 
 # English words for numbers.
 NUMBER_WORDS = """
@@ -47,6 +49,7 @@ _FILTER_SIZE_BITS = 21
 
 _ROW = ("doc_id", "text_key")
 _ITEM = ("item_id", "item_key", "item_tokens")
+_ALIGNED = ("template", "words", "places")
 
 
 @dataclass(frozen=True)
@@ -76,9 +79,9 @@ def benchmark_matches(
     """One row per document and item (``item_id``, ``text``) that it holds.
 
     ``matched_tokens`` and ``coverage`` say how much of the item was found, ``consistency`` is
-    that of the worst passage that counted, and ``changed_slots`` is 0 for a verbatim copy. Case,
-    punctuation and spacing play no part. Null and empty texts match nothing, repeated rows count
-    once, and a missing id is an id like any other.
+    that of the worst passage that counted, and ``changed_slots`` that of the longest. A verbatim
+    copy has none, whatever its case, punctuation and spacing. Null and empty texts match nothing,
+    repeated rows count once, and a missing id is an id like any other.
     """
     return _matches(docs, benchmark, matching).drop("text_key")
 
@@ -117,24 +120,64 @@ def drop_contaminated(
     return without_rows(docs, _matches(docs, benchmark, matching))
 
 
-def _with_template(texts: DataFrame, mask_names: bool = True) -> DataFrame:
-    """Replace ``text`` by its lower-case ``words`` and, aligned with them, its ``template``.
+def _with_symbols(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its ``tokens``, their lower-case ``words``, and a symbol for each.
 
-    A name is any word in mixed case. That includes the first word of a sentence, which is
-    harmless because both sides are treated alike.
+    The ``literal`` symbols have slots for numbers and units, the ``masked`` ones for names too. A
+    name is any word in mixed case. That includes the first word of a sentence, which is harmless
+    because both sides are treated alike.
     """
 
-    def canonical(token: Column, word: Column) -> Column:
+    def literal(word: Column) -> Column:
         is_number = ((word >= "0") & (word < ":")) | word.isin(NUMBER_WORDS)
-        is_name = F.lit(mask_names) & (token != word) & (token != F.upper(token))
-        typed = F.when(is_number, NUMBER).when(word.isin(UNITS), UNIT)
-        return typed.when(is_name, NAME).otherwise(F.xxhash64(word))
+        return F.when(is_number, NUMBER).when(word.isin(UNITS), UNIT).otherwise(F.xxhash64(word))
 
+    def masked(token: Column, at: Column) -> Column:
+        symbol = F.get("literal", at)
+        is_name = ~token.startswith(F.get("words", at)) & (token != F.upper(token))
+        return F.when(is_name & ~_is_slot(symbol), NAME).otherwise(symbol)
+
+    without_hyphens = F.replace("text", F.lit("-"), F.lit(" "))
+    return (
+        texts.withColumn("tokens", F.regexp_extract_all(without_hyphens, F.lit(_TOKEN), 0))
+        .withColumn("words", F.transform("tokens", lambda token: F.lower(F.rtrim(token))))
+        .withColumn("literal", F.transform("words", literal))
+        .withColumn("masked", F.transform("tokens", masked))
+        .drop("text")
+    )
+
+
+def _readings(texts: DataFrame) -> DataFrame:
+    """Two rows per text, each with a ``template``, its ``words`` and their ``places`` in the text.
+
+    The literal reading is the same in any case. The ``abstract`` one masks names, and takes a value
+    of several words, such as "twenty-five" or "Mary Ann", for one slot.
+    """
+
+    def opens_value(at: Column) -> Column:
+        symbol = F.get("masked", at)
+        is_same_slot = _is_slot(symbol) & symbol.eqNullSafe(F.get("masked", at - 1))
+        return ~(is_same_slot & F.get("tokens", at - 1).endswith(" "))
+
+    def value(start: Column, number: Column) -> Column:
+        last = F.coalesce(F.get("starts", number + 1), F.size("words")) - 1
+        several = F.transform(F.sequence(start, last), lambda at: F.get("words", at))
+        return F.when(last == start, F.get("words", start)).otherwise(F.array_join(several, " "))
+
+    def reading(abstract: bool, *aligned: Column) -> Column:
+        named = (column.alias(name) for column, name in zip(aligned, _ALIGNED))
+        return F.struct(F.lit(abstract).alias("abstract"), *named)
+
+    places = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1))
+    symbols = F.transform("starts", lambda at: F.get("masked", at))
+    both = F.array(
+        reading(False, F.col("literal"), F.col("words"), places),
+        reading(True, symbols, F.transform("starts", value), F.col("starts")),
+    )
     return (
-        texts.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .withColumn("template", F.zip_with("tokens", "words", canonical))
-        .drop("text", "tokens")
+        _with_symbols(texts)
+        .withColumn("starts", F.filter(places, opens_value))
+        .select(*texts.drop("text").columns, F.size("words").alias("n_tokens"), F.inline(both))
     )
 
 
@@ -143,7 +186,7 @@ def _is_slot(token: Column) -> Column:
 
 
 def _windows(templates: DataFrame, max_width: int) -> DataFrame:
-    """All windows of ``width`` tokens: their start ``at``, hash ``key``, words and template.
+    """All windows of ``width`` tokens, with their start ``at`` and their hash ``key``.
 
     A window that is mostly slots, such as a row of a table, says nothing by its shape. It is
     keyed by its words instead, and so matches verbatim copies only.
@@ -158,22 +201,20 @@ def _windows(templates: DataFrame, max_width: int) -> DataFrame:
     slots = sum(F.when(_is_slot(token), 1).otherwise(0) for token in inside("template"))
     has_shape = slots * 8 <= F.col("width") * 5
     key = F.when(has_shape, F.xxhash64(*inside("template"))).otherwise(F.xxhash64(*inside("words")))
-    cut = {name: F.slice(name, F.col("at") + 1, F.col("width")) for name in ("words", "template")}
+    cut = {name: F.slice(name, F.col("at") + 1, F.col("width")) for name in _ALIGNED}
     return starts.withColumns({"key": key, **cut})
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The items' windows, both with names masked and as a copy in one case would show them."""
+    """The windows of both readings of all items."""
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_key"), "text")
-    templates = (
-        _with_template(items)
-        .unionByName(_with_template(items, mask_names=False))
-        .withColumn("item_tokens", F.size("words"))
-        .where(F.col("item_tokens") >= max(matching.min_item_tokens, 1))
-        .withColumn("width", F.least("item_tokens", F.lit(matching.window)))
+    readings = (
+        _readings(items)
+        .where(F.size("template") >= max(matching.min_item_tokens, 1))
+        .withColumn("width", F.least(F.size("template"), F.lit(matching.window)))
     )
-    renamed = {"at": "item_at", "words": "item_words", "template": "item_template"}
-    return _windows(templates, matching.window).withColumnsRenamed(renamed).distinct()
+    renamed = {"n_tokens": "item_tokens", **{name: f"item_{name}" for name in ("at", *_ALIGNED)}}
+    return _windows(readings, matching.window).withColumnsRenamed(renamed).distinct()
 
 
 def _likely_hits(windows: DataFrame, index: DataFrame) -> DataFrame:
@@ -196,20 +237,21 @@ def _passages(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
     """
     index = broadcast_if_small(_item_windows(benchmark, matching))
     widths = [width for (width,) in index.select("width").distinct().collect()]
-    templates = _with_template(docs.select("doc_id", text_key(), "text"))
-    sized = templates.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-    hits = _likely_hits(_windows(sized, matching.window), index).join(index, ["key", "width"])
-    aligned = hits.select(
+    readings = _readings(docs.select("doc_id", text_key(), "text"))
+    sized = readings.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
+    likely = _likely_hits(_windows(sized, matching.window), index)
+    side_by_side = F.arrays_zip("item_template", "item_words", "item_places", "words")
+    aligned = likely.join(index, ["key", "width", "abstract"]).select(
         *_ROW,
         *_ITEM,
-        "item_at",
+        "abstract",
         (F.col("at") - F.col("item_at")).alias("shift"),
-        F.posexplode(F.arrays_zip("item_template", "item_words", "words")).alias("step", "token"),
+        F.explode(side_by_side).alias("token"),
     )
     is_slot = _is_slot(F.col("token.item_template"))
     was, now = F.col("token.item_words"), F.col("token.words")
-    place = F.when(is_slot | (was == now), F.col("item_at") + F.col("step"))
-    return aligned.groupBy(*_ROW, *_ITEM, "shift").agg(
+    place = F.when(is_slot | (was == now), F.col("token.item_places"))
+    return aligned.groupBy(*_ROW, *_ITEM, "abstract", "shift").agg(
         F.collect_set(place).alias("places"),
         F.collect_set(F.when(is_slot, F.struct(was.alias("was"), now.alias("now")))).alias("slots"),
     )
@@ -223,14 +265,16 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
             "changed": F.size(F.filter("slots", lambda slot: slot["was"] != slot["now"])),
         }
     )
+    longest_first = F.struct(-F.size("places"), "changed")
     per_item = (
         rated.where(F.col("consistency") >= matching.min_consistency)
+        .withColumn("rank", longest_first)
         .withColumn("place", F.explode("places"))
         .groupBy(*_ROW, *_ITEM)
         .agg(
             F.size(F.collect_set("place")).alias("matched_tokens"),
             F.min("consistency").alias("consistency"),
-            F.max("changed").alias("changed_slots"),
+            F.min("rank")["changed"].alias("changed_slots"),
         )
         .withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
     )

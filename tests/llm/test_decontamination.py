@@ -17,6 +17,7 @@ ITEMS = [
     (5, "thank you"),
     (6, None),
     (None, prose(2, 20)),
+    (7, "Mary Ann drove twenty-five miles from New York, so how far is Mary Ann from home by now?"),
 ]
 CASES = {
     "verbatim": (ITEMS[0][1], 1),
@@ -29,8 +30,19 @@ CASES = {
     "long part": (" ".join(prose(1, 40).split()[5:18]), 2),
     "short item": ("which river feeds that lake?", 3),
     "same numbers": (ITEMS[4][1], 4),
+    "title case": (ITEMS[0][1].title(), 1),
+    "opens a sentence": ("Which river feeds that lake?", 3),
+    "longer values": (
+        QUESTION.format("Li Na", "Jo-Ann", "two hundred", "Li Na", 9, "Jo-Ann", "1 mile", "Li Na"),
+        1,
+    ),
+    "shorter values": ("Task: Bo drove 8 km from Oslo, so how far is Bo from home by now?", 7),
     "names split": (QUESTION.format("Al", "Bo", 5, "Cy", 2, "Di", "3 km", "Ed"), None),
     "values merged": (QUESTION.format("Al", "Al", 1, "Al", 1, "Al", "1 km", "Al"), None),
+    "long names split": (
+        QUESTION.format("Li Na", "Li Bo", 5, "Li Yu", 2, "Li An", "3 km", "Li Xi"),
+        None,
+    ),
     "wrong kinds": (QUESTION.format(4, 5, "Tom", 6, "Ann", 7, "Bo Cy", 8), None),
     "short part": (" ".join(prose(1, 40).split()[5:17]), None),
     "other numbers": (" ".join(map(str, range(100, 130))), None),
@@ -67,6 +79,7 @@ def test_the_report_measures_coverage_and_changed_slots(report):
 
     assert figures[:2] == [(21, 1.0, 0), (21, 1.0, 6)]
     assert figures[4] == (13, 13 / 40, 0)
+    assert figures[7:10] == [(21, 1.0, 0), (5, 1.0, 0), (21, 1.0, 6)]
     assert figures[len(CASES) :] == [(0, 0.0, 0)] * len(ODD_TEXTS)
 
 

@@ -49,7 +49,6 @@ _FILTER_SIZE_BITS = 21
 
 _ROW = ("doc_id", "text_key")
 _ITEM = ("item_id", "item_key", "item_tokens")
-_ALIGNED = ("template", "words", "places")
 
 
 @dataclass(frozen=True)
@@ -120,101 +119,98 @@ def drop_contaminated(
     return without_rows(docs, _matches(docs, benchmark, matching))
 
 
-def _with_symbols(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``tokens``, their lower-case ``words``, and a symbol for each.
+def _readings(texts: DataFrame) -> DataFrame:
+    """Two rows per ``text``: its lower-case ``words``, a symbol for each, and ``bounds``.
 
-    The ``literal`` symbols have slots for numbers and units, the ``masked`` ones for names too. A
-    name is any word in mixed case. That includes the first word of a sentence, which is harmless
-    because both sides are treated alike.
+    The ``abstract`` reading masks names, and its bounds take a value of several words, such as
+    "twenty-five" or "Mary Ann", for one slot. A name is any word in mixed case. That includes the
+    first word of a sentence, which is harmless because both sides are treated alike. The other
+    reading goes word by word and leaves names alone, so it is the same in any case.
     """
 
-    def literal(word: Column) -> Column:
-        is_number = ((word >= "0") & (word < ":")) | word.isin(NUMBER_WORDS)
-        return F.when(is_number, NUMBER).when(word.isin(UNITS), UNIT).otherwise(F.xxhash64(word))
-
-    def masked(token: Column, at: Column) -> Column:
-        symbol = F.get("literal", at)
-        is_name = ~token.startswith(F.get("words", at)) & (token != F.upper(token))
-        return F.when(is_name & ~_is_slot(symbol), NAME).otherwise(symbol)
-
-    without_hyphens = F.replace("text", F.lit("-"), F.lit(" "))
-    return (
-        texts.withColumn("tokens", F.regexp_extract_all(without_hyphens, F.lit(_TOKEN), 0))
-        .withColumn("words", F.transform("tokens", lambda token: F.lower(F.rtrim(token))))
-        .withColumn("literal", F.transform("words", literal))
-        .withColumn("masked", F.transform("tokens", masked))
-        .drop("text")
-    )
-
-
-def _readings(texts: DataFrame) -> DataFrame:
-    """Two rows per text, each with a ``template``, its ``words`` and their ``places`` in the text.
+    def masked(token: Column, word: Column) -> Column:
+        is_number = ((word < ":") & (word >= "0")) | word.isin(NUMBER_WORDS)
+        is_name = ~token.startswith(word) & (token != F.upper(token))
+        typed = F.when(is_number, NUMBER).when(word.isin(UNITS), UNIT)
+        return typed.when(is_name, NAME).otherwise(F.xxhash64(word))
 
-    The literal reading is the same in any case. The ``abstract`` one masks names, and takes a value
-    of several words, such as "twenty-five" or "Mary Ann", for one slot.
-    """
+    def unmasked(symbol: Column, at: Column) -> Column:
+        return F.when(symbol == NAME, F.xxhash64(F.get("words", at))).otherwise(symbol)
 
-    def opens_value(at: Column) -> Column:
+    def is_bound(at: Column) -> Column:
         symbol = F.get("masked", at)
-        is_same_slot = _is_slot(symbol) & symbol.eqNullSafe(F.get("masked", at - 1))
-        return ~(is_same_slot & F.get("tokens", at - 1).endswith(" "))
-
-    def value(start: Column, number: Column) -> Column:
-        last = F.coalesce(F.get("starts", number + 1), F.size("words")) - 1
-        several = F.transform(F.sequence(start, last), lambda at: F.get("words", at))
-        return F.when(last == start, F.get("words", start)).otherwise(F.array_join(several, " "))
-
-    def reading(abstract: bool, *aligned: Column) -> Column:
-        named = (column.alias(name) for column, name in zip(aligned, _ALIGNED))
-        return F.struct(F.lit(abstract).alias("abstract"), *named)
-
-    places = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1))
-    symbols = F.transform("starts", lambda at: F.get("masked", at))
-    both = F.array(
-        reading(False, F.col("literal"), F.col("words"), places),
-        reading(True, symbols, F.transform("starts", value), F.col("starts")),
-    )
+        is_same_slot = symbol.isin(NUMBER, UNIT, NAME) & (symbol == F.get("masked", at - 1))
+        return ~(is_same_slot & F.get("tokens", at - 1).endswith(" ")).eqNullSafe(True)
+
+    plain = F.replace(F.coalesce("text", F.lit("")), F.lit("-"), F.lit(" "))
+    gaps, abstract = F.sequence(F.lit(0), F.size("words")), F.col("abstract")
     return (
-        _with_symbols(texts)
-        .withColumn("starts", F.filter(places, opens_value))
-        .select(*texts.drop("text").columns, F.size("words").alias("n_tokens"), F.inline(both))
+        texts.withColumn("tokens", F.regexp_extract_all(plain, F.lit(_TOKEN), 0))
+        .withColumn("words", F.transform("tokens", lambda token: F.lower(F.rtrim(token))))
+        .withColumn("masked", F.zip_with("tokens", "words", masked))
+        .withColumn("literal", F.transform("masked", unmasked))
+        .withColumn("bounds", F.filter(gaps, is_bound))
+        .withColumn("abstract", F.explode(F.lit([False, True])))
+        .withColumn("symbols", F.when(abstract, F.col("masked")).otherwise(F.col("literal")))
+        .withColumn("bounds", F.when(abstract, F.col("bounds")).otherwise(gaps))
+        .drop("text", "tokens", "masked", "literal")
     )
 
 
-def _is_slot(token: Column) -> Column:
-    return (token >= NUMBER) & (token <= NAME)
+def _is_slot(symbol: Column) -> Column:
+    return (symbol >= NUMBER) & (symbol <= NAME)
 
 
-def _windows(templates: DataFrame, max_width: int) -> DataFrame:
-    """All windows of ``width`` tokens, with their start ``at`` and their hash ``key``.
+def _windows(readings: DataFrame, max_width: int) -> DataFrame:
+    """All windows of ``width`` symbols, with their start ``at``, hash ``key`` and ``template``.
 
     A window that is mostly slots, such as a row of a table, says nothing by its shape. It is
     keyed by its words instead, and so matches verbatim copies only.
     """
-    last = F.size("template") - F.col("width")
-    starts = templates.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    at, width = F.col("at"), F.col("width")
+    last = F.size("bounds") - 1 - width
+    starts = readings.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    inside = {
+        f"symbol_{k}": F.when(width > k, F.get("symbols", F.get("bounds", at + k)))
+        for k in range(max_width)
+    }
+
+    # Only a slot's symbol has none but its two lowest bits set.
+    slots = sum((F.shiftright(name, 2).eqNullSafe(0)).cast("int") for name in inside)
+    first, end = F.get("bounds", at), F.get("bounds", at + width)
+    words = F.slice("words", first + 1, end - first)
+    window = {
+        "key": F.when(slots * 8 <= width * 5, F.xxhash64(*inside)).otherwise(F.xxhash64(words)),
+        "template": F.array(*inside),
+        "words": words,
+        "bounds": F.slice("bounds", at + 1, width + 1),
+    }
+    return starts.withColumns(inside).withColumns(window).drop("symbols", *inside)
+
+
+def _values() -> Column:
+    """The words behind each symbol of a window's template."""
 
-    def inside(column: str) -> list[Column]:
-        steps = range(max_width)
-        return [F.when(F.col("width") > k, F.get(column, F.col("at") + k)) for k in steps]
+    def value(step: Column) -> Column:
+        start, end = F.get("bounds", step), F.get("bounds", step + 1)
+        return F.array_join(F.slice("words", start - F.get("bounds", 0) + 1, end - start), " ")
 
-    slots = sum(F.when(_is_slot(token), 1).otherwise(0) for token in inside("template"))
-    has_shape = slots * 8 <= F.col("width") * 5
-    key = F.when(has_shape, F.xxhash64(*inside("template"))).otherwise(F.xxhash64(*inside("words")))
-    cut = {name: F.slice(name, F.col("at") + 1, F.col("width")) for name in _ALIGNED}
-    return starts.withColumns({"key": key, **cut})
+    return F.transform(F.sequence(F.lit(0), F.col("width") - 1), value).alias("values")
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The windows of both readings of all items."""
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_key"), "text")
+    length = F.size("bounds") - 1
     readings = (
         _readings(items)
-        .where(F.size("template") >= max(matching.min_item_tokens, 1))
-        .withColumn("width", F.least(F.size("template"), F.lit(matching.window)))
+        .where(length >= max(matching.min_item_tokens, 1))
+        .withColumn("item_tokens", F.size("words"))
+        .withColumn("width", F.least(length, F.lit(matching.window)))
     )
-    renamed = {"n_tokens": "item_tokens", **{name: f"item_{name}" for name in ("at", *_ALIGNED)}}
-    return _windows(readings, matching.window).withColumnsRenamed(renamed).distinct()
+    renamed = {name: f"item_{name}" for name in ("at", "template", "values", "bounds")}
+    windows = _windows(readings, matching.window).select("*", _values()).drop("words")
+    return windows.withColumnsRenamed(renamed).distinct()
 
 
 def _likely_hits(windows: DataFrame, index: DataFrame) -> DataFrame:
@@ -240,8 +236,9 @@ def _passages(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
     readings = _readings(docs.select("doc_id", text_key(), "text"))
     sized = readings.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
     likely = _likely_hits(_windows(sized, matching.window), index)
-    side_by_side = F.arrays_zip("item_template", "item_words", "item_places", "words")
-    aligned = likely.join(index, ["key", "width", "abstract"]).select(
+    hits = likely.join(index, ["key", "width", "abstract"]).select("*", _values())
+    side_by_side = F.arrays_zip("item_template", "item_values", "item_bounds", "values")
+    aligned = hits.select(
         *_ROW,
         *_ITEM,
         "abstract",
@@ -249,8 +246,8 @@ def _passages(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
         F.explode(side_by_side).alias("token"),
     )
     is_slot = _is_slot(F.col("token.item_template"))
-    was, now = F.col("token.item_words"), F.col("token.words")
-    place = F.when(is_slot | (was == now), F.col("token.item_places"))
+    was, now = F.col("token.item_values"), F.col("token.values")
+    place = F.when(is_slot | (was == now), F.col("token.item_bounds"))
     return aligned.groupBy(*_ROW, *_ITEM, "abstract", "shift").agg(
         F.collect_set(place).alias("places"),
         F.collect_set(F.when(is_slot, F.struct(was.alias("was"), now.alias("now")))).alias("slots"),

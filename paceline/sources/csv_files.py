@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.parsing import BYTE_ORDER_MARK, csv_fields, parse_number
+from paceline.scale.joins import broadcast_if_small
 from paceline.schema import EXPORT_COLUMNS, PLAN_COLUMNS, REQUIRED_COLUMNS, require_columns
 from paceline.sources.filesystem import Folder, plain_uri
 
@@ -85,7 +86,7 @@ def _read_by_header(
     if lowest == highest:
         rows = rows.withColumn("header", F.lit(lowest or list(columns)))
     else:
-        rows = rows.join(files, "file_path")
+        rows = rows.join(broadcast_if_small(files), "file_path")
 
     def named(name: str) -> Column:
         place = F.array_position("header", name).cast("int") - 1

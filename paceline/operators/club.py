@@ -112,11 +112,16 @@ def fitness_by_week(curves: DataFrame, settings: Settings) -> DataFrame:
     return curves.select(week.alias("week_start"), "ctl", opens_week.alias("opens_week"))
 
 
-def fitness_summary(curves: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Mean and exact median fitness over each week's athlete-days."""
+def fitness_summary(
+    curves: DataFrame, settings: Settings = DEFAULTS, *, is_saved: bool = False
+) -> DataFrame:
+    """Mean and exact median fitness over each week's athlete-days.
+
+    The median takes two passes, so the curves are saved first unless they are a table already.
+    """
     days = fitness_by_week(curves, settings)
     weeks = exact_medians(
-        days,
+        days if is_saved else checkpoint(days),
         ["week_start"],
         "ctl",
         "median_ctl",

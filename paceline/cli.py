@@ -5,7 +5,7 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from paceline.operators.export_files import load_files
 from paceline.operators.results import run_summary
@@ -23,6 +23,7 @@ Command = Callable[[SparkSession, Namespace], int | None]
 
 _OPTIONS = {
     "activities": {"required": True, "help": "CSV file or folder of activity exports"},
+    "multiline": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "plan": {"required": True, "help": "CSV file or folder with the training plan"},
     "inbox": {"required": True, "help": "folder of uploaded export files"},
     "days": {"required": True, "nargs": "+", "help": "a file or folder per night, oldest first"},
@@ -54,14 +55,15 @@ def _parser() -> ArgumentParser:
         for option in options:
             own.add_argument(f"--{option}", **_OPTIONS[option])
 
-    add("report", _report, "activities", "out", "settings")
-    add("dashboard", _dashboard, "activities", "out", "settings")
-    add("weekly-report", _weekly_report, "activities", "plan", "out", "settings")
+    add("report", _report, "activities", "multiline", "out", "settings")
+    add("dashboard", _dashboard, "activities", "multiline", "out", "settings")
+    add("weekly-report", _weekly_report, "activities", "plan", "multiline", "out", "settings")
     add("update", _update, "store", "inbox", "shards", "settings")
     add("watch", _watch, "store", "inbox", "shards", "settings")
-    add("night", _night, "store", "activities", "out", "shards", "settings")
+    add("night", _night, "store", "activities", "multiline", "out", "shards", "settings")
     add("season", _season, "store", "days", "shards", "settings")
-    add("nights", _nights, "store", "days", "every", "age-days", "keep-days", "settings")
+    housekeeping = "every", "age-days", "keep-days"
+    add("nights", _nights, "store", "days", "multiline", *housekeeping, "settings")
     add("compact", _compact, "store", "age-days")
     add("retain", _retain, "store", "horizon-days")
     add("resize", _resize, "store", "to")
@@ -75,21 +77,23 @@ def _parser() -> ArgumentParser:
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Write the eight results as CSV and print a summary."""
-    summary = reports.batch_report(spark, options.activities, options.out, options.settings)
+    summary = reports.batch_report(
+        spark, options.activities, options.out, options.settings, multiline=options.multiline
+    )
     summary.show(truncate=False, vertical=True)
 
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Write the five panels of the club dashboard as Parquet tables."""
-    exports, output = read_exports(spark, options.activities), Output(spark, options.out)
+    exports, output = _exports(spark, options), Output(spark, options.out)
     rebuilt = rebuild.full_rebuild(exports, output, load_settings(options.settings))
     reports.club_dashboard(rebuilt, output)
 
 
 def _weekly_report(spark: SparkSession, options: Namespace) -> None:
     """Write each athlete's weeks against the plan as CSV."""
-    exports, output = read_exports(spark, options.activities), Output(spark, options.out)
-    plan = reports.read_training_plan(spark, options.plan, output)
+    exports, output = _exports(spark, options), Output(spark, options.out)
+    plan = reports.read_training_plan(spark, options.plan, output, multiline=options.multiline)
     reports.coach_weekly_report(exports, plan, output, load_settings(options.settings))
 
 
@@ -108,7 +112,7 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
 
 def _night(spark: SparkSession, options: Namespace) -> None:
     """Add one night's exports to a store and write all statuses and changed days as CSV."""
-    exports, settings = read_exports(spark, options.activities), _given_settings(options)
+    exports, settings = _exports(spark, options), _given_settings(options)
     status = nightly.production_night(options.store, exports, options.shards, settings)
     changes = TrainingStore(spark, options.store).changes()
     Output(spark, options.out).export({"status": status, "changes": changes})
@@ -124,7 +128,7 @@ def _nights(spark: SparkSession, options: Namespace) -> None:
     """Apply a season's new nights to a store, with compaction and retention along the way."""
     store = TrainingStore(spark, options.store, _given_settings(options))
     housekeeping = Housekeeping(options.every, options.age_days, options.keep_days)
-    nightly.run_nights(store, options.days, housekeeping)
+    nightly.run_nights(store, options.days, housekeeping, multiline=options.multiline)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
@@ -174,6 +178,10 @@ def _unused(spark: SparkSession, options: Namespace) -> None:
         print(folder)
 
 
+def _exports(spark: SparkSession, options: Namespace) -> DataFrame:
+    return read_exports(spark, options.activities, multiline=options.multiline)
+
+
 def _given_settings(options: Namespace) -> Settings | None:
     """The settings file if one was named. Otherwise a store keeps the settings it has."""
     return load_settings(options.settings) if options.settings else None

@@ -27,10 +27,10 @@ def inbox(tmp_path):
     return tmp_path / "inbox"
 
 
-def run(command, **options):
+def run(command, *flags, **options):
     """Run a command as if in a process of its own, which knows no folders of earlier ones."""
     with patch("paceline.store.tables._written_here", defaultdict(set)):
-        return main([command, *(f"--{name}={value}" for name, value in options.items())])
+        return main([command, *flags, *(f"--{name}={value}" for name, value in options.items())])
 
 
 def test_the_report_writes_every_result_that_has_rows(spark, inbox, tmp_path, capsys):
@@ -77,6 +77,18 @@ def test_the_dashboard_and_the_weekly_report_count_a_copied_session_once(spark,
     assert column(spark.read.parquet(str(out / "plan_quarantine")), "reason") == ["bad_date"]
 
 
+def test_a_line_break_inside_quotes_starts_no_record_when_multiline_is_set(spark, tmp_path):
+    files, plan, out = tmp_path / "export.csv", tmp_path / "plan.csv", tmp_path / "out"
+    header, line, *_ = EXPORT.splitlines()
+    files.write_text(f'notes,{header}\n"windy\nand cold",{line}\n')
+    plan.write_text('aim,athlete_id,week_start,planned_load\n"easy\nweek",a,2024-01-01,200\n')
+
+    run("weekly-report", "--multiline", activities=files, plan=plan, out=out)
+    report = spark.read.csv(str(out / "weekly_report"), header=True)
+    assert column(report, "pct_of_plan") == ["25.0"]
+    assert spark.read.parquet(str(out / "quarantine")).isEmpty()
+
+
 def test_a_store_is_kept_up_by_separate_commands(spark, inbox, tmp_path, capsys):
     store, out, night = (tmp_path / "store").as_uri(), tmp_path / "out", tmp_path / "night.csv"
     night.write_text(EXPORT.replace("2024-01-09", "2024-05-20"))

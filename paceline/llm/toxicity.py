@@ -1,8 +1,9 @@
 """Toxicity as a severity grade, by cumulative-link ordinal regression (McCullagh, 1980).
 
-A text's features are the distinct words it contains. One weight vector serves all grades:
-``P(grade > k) = sigmoid(sum of weights - threshold[k])``, with ascending thresholds. Weights are
-never negative, so padding an insult with harmless text cannot hide it.
+Each distinct word of a text is a feature, and so are its stems, written as in ``idiot-``. Through
+them an insult is also caught with an ending that no labelled text had. One weight vector serves all
+grades: ``P(grade > k) = sigmoid(sum of weights - threshold[k])``, with ascending thresholds.
+Weights are never negative, so padding an insult with harmless text cannot hide it.
 
 The penalty is an adaptive elastic net. Its ridge part is weak for words that are closely tied to
 high grades, so insults that mostly occur together each keep a weight and are caught alone too. Its
@@ -15,6 +16,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ from paceline.session import checkpoint
 ABUSIVE_WORDS_PER_GRADE = (3, 6)
 
 _LEAST_WEIGHT = 0.01
+# A stem is a word without its ending. Both are measured in letters.
+_SHORTEST_STEM = 4
+_LONGEST_ENDING = 4
 
 
 @dataclass(frozen=True)
@@ -33,17 +38,22 @@ class Training:
 
     Attributes:
         max_examples: The bound on labelled documents used, shared equally among the grades.
-        max_features: The bound on candidate words; those most tied to high grades are taken.
-        min_z: How many standard errors above the mean grade a candidate's documents must lie.
+        max_features: The bound on candidate features; those most tied to high grades are taken.
+        min_z: How many standard errors above the mean grade a candidate's uses must lie.
+        min_lift: The same in standard deviations. It keeps out everyday words, whose slightest
+            lean is significant in a large sample.
+        min_forms: A stem is a candidate if harmful documents use it with so many endings.
         penalty: The L1 penalty: about the number of documents a word must explain to get weight.
         weight_per_z: The ridge penalty, as the spread of a normal prior on a word's weight for each
-            standard error by which its documents lie above the mean grade.
+            standard error by which its uses lie above the mean grade.
         steps: Gradient steps.
     """
 
     max_examples: int = 24_000
     max_features: int = 20_000
-    min_z: float = 3.0
+    min_z: float = 4.0
+    min_lift: float = 0.5
+    min_forms: int = 6
     penalty: float = 0.1
     weight_per_z: float = 0.5
     steps: int = 600
@@ -51,17 +61,19 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word weights, the ascending ``grades``, and one threshold between each two of them."""
+    """Feature weights, the ascending ``grades``, and one threshold between each two of them."""
 
     weights: Mapping[str, float] = field(default_factory=dict)
     grades: tuple[int, ...] = (0,)
     thresholds: tuple[float, ...] = ()
 
     def evidence(self, text: Column) -> Column:
-        """The summed weights of the distinct words of the whole text."""
-        found = F.filter(_words(text), lambda word: word.isin(list(self.weights)))
+        """The summed weights of the distinct words of the whole text, and of their stems."""
+        openings = sorted({feature[:_SHORTEST_STEM] for feature in self.weights})
+        suspects = F.filter(_words(text), lambda w: w.substr(1, _SHORTEST_STEM).isin(openings))
+        features = F.flatten(F.transform(F.array_distinct(suspects), _features))
         return F.aggregate(
-            F.array_distinct(found), F.lit(0.0), lambda total, w: total + lookup(self.weights, w)
+            features, F.lit(0.0), lambda total, f: total + F.zeroifnull(lookup(self.weights, f))
         )
 
     def at_least(self, grade: int, evidence: Column) -> Column:
@@ -101,7 +113,7 @@ def train_on_flags(
     flags = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("grade"))
     examples = _Examples.collect(docs, flags, training)
     weights = examples.fit(training).weights
-    abuse = examples.sums(np.array([weights.get(word, 0) >= 1 for word in examples.words]))
+    abuse = examples.sums(np.array([weights.get(name, 0) >= 1 for name in examples.features]))
     grades = examples.grades * (1 + np.searchsorted(ABUSIVE_WORDS_PER_GRADE, abuse, "right"))
     return replace(examples, grades=grades).fit(training)
 
@@ -132,14 +144,47 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
 
 
+def _features(word: Column) -> Column:
+    """The word itself and its stems."""
+    lengths = (F.length(word) - ending for ending in range(1, _LONGEST_ENDING + 1))
+    stems = (F.when(n >= _SHORTEST_STEM, F.concat(F.left(word, n), F.lit("-"))) for n in lengths)
+    return F.array_compact(F.array(word, *stems))
+
+
+def _candidates(uses: DataFrame, training: Training) -> DataFrame:
+    """Each ``feature`` worth fitting and its ``z``, from one row per document and distinct word.
+
+    The mean grade is that of all uses, so a word gains nothing from harmful texts being longer.
+    """
+    grade = F.col("grade")
+    mildest, mean, spread = uses.agg(F.min(grade), F.avg(grade), F.stddev_pop(grade)).first()
+    words = uses.groupBy("word").agg(
+        F.count("*").alias("uses"), F.sum(grade).alias("grades"), F.max(grade).alias("worst")
+    )
+    lift = (F.sum("grades") / F.sum("uses") - (mean or 0)) / (spread or 1)
+    features = (
+        words.withColumn("feature", F.explode(_features(F.col("word"))))
+        .groupBy("feature")
+        .agg(
+            lift.alias("lift"),
+            (lift * F.sqrt(F.sum("uses"))).alias("z"),
+            F.count_if(F.col("worst") > mildest).alias("forms"),
+        )
+    )
+    is_tied = (F.col("z") >= training.min_z) & (F.col("lift") >= training.min_lift)
+    is_attested = ~F.col("feature").endswith("-") | (F.col("forms") >= training.min_forms)
+    ranked = features.where(is_tied & is_attested).orderBy(F.desc("z"), "feature")
+    return ranked.select("feature", "z").limit(training.max_features)
+
+
 @dataclass(frozen=True)
 class _Examples:
-    """A sparse 0/1 matrix: example ``rows[i]`` contains ``words[columns[i]]``.
+    """A sparse matrix: a word of example ``rows[i]`` has ``features[columns[i]]``.
 
-    ``z`` tells for each word how many standard errors above the mean grade its examples lie.
+    ``z`` tells for each feature how many standard errors above the mean grade its uses lie.
     """
 
-    words: list[str]
+    features: list[str]
     z: np.ndarray
     rows: np.ndarray
     columns: np.ndarray
@@ -147,36 +192,35 @@ class _Examples:
 
     @classmethod
     def collect(cls, docs: DataFrame, labels: DataFrame, training: Training) -> _Examples:
-        """Sample the labels, choose candidate words in Spark, and fetch only their places."""
+        """Sample the labels, choose candidate features in Spark, and fetch only their places."""
         graded = labels.groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
         present = graded.join(docs.select("doc_id"), "doc_id", "semi")
-        chosen = F.broadcast(balanced_sample(present, "grade", training.max_examples))
-        texts = docs.select("doc_id", "text").join(chosen, "doc_id")
+        chosen = checkpoint(balanced_sample(present, "grade", training.max_examples))
+        texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         distinct_words = F.array_distinct(_words(F.col("text"))).alias("words")
         sample = save_table(texts.select("doc_id", "grade", distinct_words), "toxicity-sample")
-        uses = sample.select("doc_id", "grade", F.explode_outer("words").alias("word"))
-
-        mean, spread = sample.agg(F.avg("grade"), F.stddev_pop("grade")).first()
-        z = (F.avg("grade") - (mean or 0)) * F.sqrt(F.count("word")) / (spread or 1)
-        tied = uses.groupBy("word").agg(z.alias("z")).where(F.col("z") >= training.min_z)
-        best = checkpoint(tied.orderBy(F.desc("z"), "word").limit(training.max_features))
+        uses = sample.select("doc_id", "grade", F.explode("words").alias("word"))
+        best = checkpoint(_candidates(uses, training))
         found = (
-            uses.join(F.broadcast(best), "word", "left")
-            .groupBy("doc_id", "grade")
-            .agg(F.collect_set(F.when(F.col("z").isNotNull(), F.col("word"))).alias("words"))
+            uses.withColumn("feature", F.explode(_features(F.col("word"))))
+            .join(F.broadcast(best), "feature", "semi")
+            .distinct()
+            .select("doc_id", "feature")
             .toArrow()
-            .sort_by("doc_id")
+            .sort_by([("doc_id", "ascending"), ("feature", "ascending")])
+        )
+        examples, features = chosen.toArrow().sort_by("doc_id"), best.toArrow().sort_by("feature")
+        return cls(
+            features["feature"].to_pylist(),
+            features["z"].to_numpy(),
+            pc.index_in(found["doc_id"], examples["doc_id"]).to_numpy(),
+            pc.index_in(found["feature"], features["feature"]).to_numpy(),
+            examples["grade"].to_numpy(),
         )
-        lists = found["words"].combine_chunks()
-        coded = lists.flatten().dictionary_encode()
-        rows = lists.value_parent_indices().to_numpy()
-        words, z_by_word = coded.dictionary.to_pylist(), dict(best.collect())
-        z_scores = np.array([z_by_word[word] for word in words])
-        return cls(words, z_scores, rows, coded.indices.to_numpy(), found["grade"].to_numpy())
 
-    def sums(self, per_word: np.ndarray) -> np.ndarray:
-        """Each example's sum over its words."""
-        return np.bincount(self.rows, per_word[self.columns], len(self.grades))
+    def sums(self, per_feature: np.ndarray) -> np.ndarray:
+        """Each example's sum over its features."""
+        return np.bincount(self.rows, per_feature[self.columns], len(self.grades))
 
     def fit(self, training: Training) -> ToxicityModel:
         """Maximise the penalised likelihood by projected Adam.
@@ -187,8 +231,8 @@ class _Examples:
         cuts = len(scale) - 1
         if cuts < 1:
             return ToxicityModel()
-        lowest = np.concatenate([[-np.inf], np.full(cuts - 1, 1e-3), np.zeros(len(self.words))])
-        point = np.concatenate([np.ones(cuts), np.zeros(len(self.words))])
+        lowest = np.concatenate([[-np.inf], np.full(cuts - 1, 1e-3), np.zeros(len(self.z))])
+        point = np.concatenate([np.ones(cuts), np.zeros(len(self.z))])
         momentum, energy = np.zeros_like(point), np.zeros_like(point)
         ridge = (training.weight_per_z * np.maximum(self.z, 1)) ** -2
         for step in range(training.steps):
@@ -198,7 +242,7 @@ class _Examples:
             energy += 0.05 * (gradient**2 - energy)
             rate = 0.2 * (1 - step / training.steps)
             point = np.maximum(point - rate * momentum / (np.sqrt(energy) + 1e-6), lowest)
-        fitted = zip(self.words, point[cuts:].round(6).tolist())
+        fitted = zip(self.features, point[cuts:].round(6).tolist())
         weights = {word: weight for word, weight in fitted if weight > _LEAST_WEIGHT}
         thresholds = np.cumsum(point[:cuts]).round(6)
         return ToxicityModel(weights, tuple(scale.tolist()), tuple(thresholds.tolist()))
@@ -216,5 +260,5 @@ class _Examples:
         as_lower = np.bincount(ranks, below + squeeze)[1:]
         as_upper = np.bincount(ranks, above + squeeze)[:-1]
         per_gap = np.cumsum((as_lower - as_upper)[::-1])[::-1]
-        per_word = np.bincount(self.columns, (above - below)[self.rows], len(weights))
-        return np.concatenate([per_gap, per_word])
+        per_feature = np.bincount(self.columns, (above - below)[self.rows], len(weights))
+        return np.concatenate([per_gap, per_feature])

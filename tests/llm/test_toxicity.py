@@ -62,6 +62,27 @@ def test_insults_seen_only_beside_a_commoner_one_are_caught_without_it(spark):
     assert column(score_toxicity(unseen, model), "toxic", "doc_id") == [True, False]
 
 
+def test_an_insult_is_caught_with_endings_that_no_labelled_text_had(spark):
+    draw, forms = random.Random(3), [f"blergh{end}" for end in "s ed er ers ing y ish ly".split()]
+    abuse = [draw.sample(forms, 2) * (n % 4 == 0) for n in range(400)]
+    # Harmful texts are the longer ones, which must not make everyday words suspect.
+    texts = (" ".join([prose(n, 200 if words else 20), *words]) for n, words in enumerate(abuse))
+    grades = table(spark, enumerate(map(len, abuse)), "doc_id long, grade long")
+
+    model = train_on_grades(documents(spark, enumerate(texts)), grades)
+    unseen = documents(spark, enumerate(["Blerghest blerghness", prose(-1, 2000), "bler bleak"]))
+    assert column(score_toxicity(unseen, model), "toxic", "doc_id") == [True, False, False]
+    assert all(feature.startswith("bler") for feature in model.weights)
+
+
+def test_a_stem_counts_for_each_distinct_word_with_a_short_ending(spark):
+    model = ToxicityModel({"zörp-": 1.0, "zörps": 10.0, "ugh": 100.0})
+    docs = documents(spark, enumerate(["zörp", "zörps zörps", "zörpiest zörpy", "zörpiness ugh"]))
+
+    found = docs.select("doc_id", model.evidence(docs.text).alias("evidence"))
+    assert column(found, "evidence", "doc_id") == [0, 11, 2, 100]
+
+
 def test_severity_is_the_expected_grade_and_a_word_counts_once(spark):
     (row,) = records(score_toxicity(documents(spark, [(1, "Zorp zorp")]), MODEL))
 

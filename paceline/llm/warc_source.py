@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from paceline.llm.http_text import body_text
 from paceline.llm.warc_records import Record, format_http, format_record, scan_records, split_http
 from paceline.llm.workers import Batches, by_size, open_location
 from paceline.shipping import ship_package
@@ -45,7 +46,8 @@ WRITTEN_COLUMNS = {
     "headers": "map<string,string>",
     **BLOCK_COLUMNS,
 }
-COLUMNS = {"file": "string", "content_length": "long", **WRITTEN_COLUMNS}
+STORED_COLUMNS = {"file": "string", "content_length": "long", **WRITTEN_COLUMNS}
+COLUMNS = {**STORED_COLUMNS, "text": "string"}
 
 _BATCH_BYTES = 2**22
 _HEADER_BYTES = 2**10
@@ -66,7 +68,7 @@ _COMPARISONS = {
 def read_warc(
     spark: SparkSession,
     path: str,
-    columns: Sequence[str] = tuple(COLUMNS),
+    columns: Sequence[str] = tuple(STORED_COLUMNS),
     where: Column | str = "true",
     partition_bytes: int = 2**27,
 ) -> DataFrame:
@@ -75,6 +77,8 @@ def read_warc(
     ``headers`` and ``http_headers`` have lower-case names. ``payload`` is the body of an HTTP
     block, or else the whole block. A missing header is null, a folder without archives gives no
     rows, and a malformed file raises an error. Names that start with ``_`` or ``.`` are skipped.
+
+    The column ``text`` has to be asked for. It is the payload as ``body_text`` decodes it.
     """
     _register(spark)
     reader = spark.read.format("warc").schema(", ".join(f"{c} {COLUMNS[c]}" for c in columns))
@@ -123,7 +127,7 @@ class WarcSource(api.DataSource):
         return "warc"
 
     def schema(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())
+        return ", ".join(f"{name} {kind}" for name, kind in STORED_COLUMNS.items())
 
     def reader(self, schema: StructType) -> WarcReader:
         size = int(self.options.get("partitionBytes", 2**27))
@@ -167,15 +171,20 @@ class WarcReader(api.DataSourceReader):
         return [api.InputPartition(paths) for paths in groups]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
-        wants_block = not BLOCK_COLUMNS.keys().isdisjoint(self.schema.names)
+        wants_text = "text" in self.schema.names
+        wants_block = wants_text or not BLOCK_COLUMNS.keys().isdisjoint(self.schema.names)
         rows, held = [], 0
         for path, record in self._records(partition.value):
             row = {name: record.headers.get(key.lower()) for name, key in HEADER_COLUMNS.items()}
             row.update(file=path, content_length=record.length, headers=record.headers)
             if not all(_holds(condition, row) for condition in self.conditions):
                 continue
-            rows.append(row | _block_columns(record) if wants_block else row)
-            held += _HEADER_BYTES + wants_block * record.length
+            if wants_block:
+                row |= _block_columns(record)
+            if wants_text:
+                row["text"] = body_text(row.get("http_headers", record.headers), row["payload"])
+            rows.append(row)
+            held += _HEADER_BYTES + wants_block * record.length + len(row.get("text") or "")
             if held >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, self.schema)
                 rows, held = [], 0

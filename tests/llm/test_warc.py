@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import datasource as api
 from pyspark.sql import functions as F
 
-from paceline.llm.warc_records import Record, WarcError, format_record, scan_records
+from paceline.llm.warc_records import Record, WarcError, format_http, format_record, scan_records
 from paceline.llm.warc_source import WarcReader, read_warc, write_warc
 from paceline.llm.web_archive import archive_inventory, archive_pages
 from tests.llm.corpus import table, with_clashes
@@ -84,6 +84,17 @@ def test_foreign_files_are_read_and_one_querys_conditions_stay_out_of_the_next(s
     assert not any("target_uri" in step for step in left_to_spark)
 
 
+def test_text_is_decoded_only_on_request(spark, tmp_path):
+    sent = {"Content-Type": "text/html; charset=latin1", "Content-Encoding": "gzip"}
+    block = format_http(200, sent, gzip.compress("süß".encode("latin1")))
+    record = format_record({"Content-Type": "application/http"}, block)
+    (tmp_path / "a.warc").write_bytes(FOREIGN + record)
+
+    assert "text" not in read_warc(spark, str(tmp_path)).columns
+    texts = read_warc(spark, str(tmp_path), ["text"])
+    assert column(texts, "text", "text") == ["gone", "hi", "süß"]
+
+
 def test_binary_payloads_survive_plain_files_that_roll_over(spark, tmp_path):
     payloads = [bytes(range(256)) * n for n in range(12)]
     rows = table(spark, (("resource", p) for p in payloads), "record_type string, payload binary")

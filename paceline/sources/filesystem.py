@@ -63,6 +63,13 @@ class Folder:
         """Rename a folder. If ``new_name`` is an existing folder, it ends up inside that one."""
         self._files.rename(self._at(name), self._at(new_name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a folder a name that is still free, making the folders above it as needed."""
+        target = self._at(new_name)
+        self._files.mkdirs(target.getParent())
+        if self.exists(new_name) or not self._files.rename(self._at(name), target):
+            raise OSError(f"cannot move {self.join(name)} to {self.join(new_name)}")
+
     def remove(self, name: str) -> None:
         """Remove ``name`` and all below it, if it is there."""
         self._files.delete(self._at(name), True)

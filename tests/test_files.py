@@ -131,7 +131,18 @@ def test_an_empty_result_writes_nothing_but_leaves_no_stale_rows(spark, tmp_path
     assert [path.name for path in tmp_path.glob("[a-z]*")] == ["first"]
 
     Output(spark, str(tmp_path)).export({"first": spark.range(0)})
-    assert list(tmp_path.rglob("*.csv")) == []
+    assert list(tmp_path.glob("[a-z]*")) == []
+    assert spark.read.csv(f"{tmp_path}/_earlier/first/*", header=True).count() == 3
+
+
+def test_a_rerun_replaces_a_result_only_once_it_is_complete_and_keeps_the_old(spark, tmp_path):
+    first = Output(spark, str(tmp_path)).write_table("ids", spark.range(3))
+
+    with pytest.raises(Exception, match="broken"):
+        Output(spark, str(tmp_path)).write_table("ids", first.where("raise_error('broken') = id"))
+    assert first.count() == 3
+    assert Output(spark, str(tmp_path)).write_table("ids", first.where("id > 0")).count() == 2
+    assert spark.read.parquet(f"{tmp_path}/_earlier/ids/*").count() == 3
 
 
 def test_a_folder_that_is_no_earlier_result_is_never_written_over(spark, tmp_path):

@@ -6,6 +6,10 @@ same distance in document and item form a passage, and a passage counts only if
 filled consistently: where the item repeats a value the document must repeat one too, and
 different values must stay different. Each text is also read with its names left as they are, which
 finds copies whose case was changed.
+
+Wording that many items share, such as an instruction, would pair every document that uses it with
+all of them. Wherever it is too short to make a match alone, it is looked up only for the pairs that
+another window has brought together. That loses no match.
 """
 
 from __future__ import annotations
@@ -15,8 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paceline.llm.frames import text_key, without_rows
+from paceline.llm.frames import save_table, text_key, without_rows
 from paceline.scale.joins import broadcast_if_small
+from paceline.session import checkpoint
 
 # A token is a word, a number with its separators, or a sign that stands for a unit. It ends in a
 # space if nothing else parts it from a following word.
@@ -49,6 +54,7 @@ _FILTER_SIZE_BITS = 21
 
 _ROW = ("doc_id", "text_key")
 _ITEM = ("item_id", "item_key", "item_tokens")
+_WINDOW = ["key", "width", "abstract"]
 
 
 @dataclass(frozen=True)
@@ -63,6 +69,7 @@ class Matching:
         min_consistency: The least consistency of a passage that counts. It is the number of
             distinct slot values, on the side that has fewer, per distinct pair of values; 1 means
             that values were replaced one for one.
+        max_sharers: A window of more items than this is stock wording. It has no effect on results.
     """
 
     window: int = 8
@@ -70,6 +77,7 @@ class Matching:
     min_tokens: int = 13
     min_coverage: float = 0.7
     min_consistency: float = 0.8
+    max_sharers: int = 16
 
 
 def benchmark_matches(
@@ -213,6 +221,33 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return windows.withColumnsRenamed(renamed).distinct()
 
 
+def _with_roles(windows: DataFrame, matching: Matching) -> DataFrame:
+    """Add ``only_confirms``, for an item's most shared windows that together cannot make a match.
+
+    A token is as widely shared as the most shared window over it. If a match takes n tokens, the
+    windows that are more widely shared than the n-th most shared token cover fewer than n.
+    """
+    windows = checkpoint(windows.withColumn("item", F.struct(*_ITEM)))
+    sharers = windows.groupBy(_WINDOW).agg(F.count_distinct("item").alias("sharers"))
+    stock = broadcast_if_small(sharers.where(F.col("sharers") > matching.max_sharers))
+    if stock.isEmpty():
+        return windows.withColumn("only_confirms", F.lit(False))
+    places = F.explode(F.slice("item_bounds", 1, F.col("width"))).alias("place")
+    tokens = windows.join(stock, _WINDOW).select("item", "sharers", places)
+    widest_first = F.sort_array(F.collect_list("sharers"), asc=False)
+    by_coverage = F.floor(F.col("item.item_tokens") * matching.min_coverage).cast("int")
+    needed = F.greatest(F.least(by_coverage, F.lit(matching.min_tokens)), F.lit(1))
+    levels = (
+        tokens.groupBy("item", "place")
+        .agg(F.max("sharers").alias("sharers"))
+        .groupBy("item")
+        .agg(F.get(widest_first, needed - 1).alias("level"))
+    )
+    rated = windows.join(stock, _WINDOW, "left").join(levels, "item", "left")
+    only_confirms = F.zeroifnull("sharers") > F.zeroifnull("level")
+    return rated.withColumn("only_confirms", only_confirms).drop("sharers", "level")
+
+
 def _likely_hits(windows: DataFrame, index: DataFrame) -> DataFrame:
     """The windows that pass a Bloom filter of the index's keys, which loses no true hit.
 
@@ -226,19 +261,35 @@ def _likely_hits(windows: DataFrame, index: DataFrame) -> DataFrame:
     return screened.where(F.col("filter_bits").bitwiseAND(bits) == bits)
 
 
-def _passages(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Per passage, the item's matched ``places`` and the pairs of values in its ``slots``.
+def window_hits(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
+    """The equal windows of documents and items, for every pair that could be a match.
 
-    Both sets are bounded by the length of the item. The texts themselves are never shuffled.
+    A window starts ``at`` a symbol of the document and ``item_at`` one of the item, and its words
+    are ``values`` and ``item_values``.
     """
-    index = broadcast_if_small(_item_windows(benchmark, matching))
-    widths = [width for (width,) in index.select("width").distinct().collect()]
+    index = broadcast_if_small(_with_roles(_item_windows(benchmark, matching), matching))
+    widths, has_stock = index.agg(F.collect_set("width"), F.bool_or("only_confirms")).first()
     readings = _readings(docs.select("doc_id", text_key(), "text"))
     sized = readings.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
     likely = _likely_hits(_windows(sized, matching.window), index)
-    hits = likely.join(index, ["key", "width", "abstract"]).select("*", _values())
+    if not has_stock:
+        return likely.join(index, _WINDOW).select("*", _values())
+    likely = save_table(likely, "likely-windows").withColumn("row", F.struct(*_ROW))
+    telling = likely.join(index.where("NOT only_confirms"), _WINDOW)
+    pairs = checkpoint(telling.select("row", "item").distinct())
+    confirming = pairs.join(index.where("only_confirms"), "item").join(likely, ["row", *_WINDOW])
+    return telling.unionByName(confirming).select("*", _values())
+
+
+def _passages(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Per passage, the item's matched ``places`` and the pairs of values in its ``slots``.
+
+    Both sets are bounded by the length of the item. The texts themselves are never shuffled.
+    """
     side_by_side = F.arrays_zip("item_template", "item_values", "item_bounds", "values")
-    aligned = hits.select(
+    aligned = window_hits(docs, benchmark, matching).select(
         *_ROW,
         *_ITEM,
         "abstract",

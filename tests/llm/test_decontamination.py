@@ -1,8 +1,16 @@
 """Benchmark items are found with other values in their slots, and nothing else is."""
 
+import random
+
 import pytest
 
-from paceline.llm.decontamination import benchmark_matches, contamination_report, drop_contaminated
+from paceline.llm.decontamination import (
+    Matching,
+    benchmark_matches,
+    contamination_report,
+    drop_contaminated,
+    window_hits,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.support import assert_same_rows, configured, plan_of, records
 
@@ -96,6 +104,32 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same_report(
     assert not any(step in plan for step in ("Python", "Arrow"))
 
 
+def test_stock_wording_pairs_nothing_by_itself_yet_counts_towards_a_match(spark):
+    stock = "which of the following is the best answer to"
+    items = [(n or None, f"{stock} {'q' * (n + 1)} {prose(n, 12)}") for n in range(60)]
+    benchmark = table(spark, items, "item_id long, text string")
+    rows = [(n, f"{prose(-n, 10)} {stock} nothing") for n in range(100, 300)]
+    rows += [(None, " ".join(items[0][1].split()[:13])), (1, " ".join(items[1][1].split()[:12]))]
+    docs = documents(spark, [*rows, items[2]])
+
+    paired = window_hits(docs, benchmark).select("doc_id", "item_id").distinct().collect()
+    assert set(map(tuple, paired)) == {(None, None), (1, 1), (2, 2)}
+    found = benchmark_matches(docs, benchmark).select("doc_id", "matched_tokens").collect()
+    assert set(map(tuple, found)) == {(None, 13), (2, 22)}
+
+
+def test_matches_do_not_depend_on_what_counts_as_stock_wording(spark):
+    draw = random.Random(0)
+    phrases = [prose(n, 5 + n) for n in range(12)] + [ITEMS[0][1], CASES["other values"][0]]
+    texts = [" ".join(draw.choices(phrases, range(14, 0, -1), k=1 + n % 3)) for n in range(90)]
+    benchmark = table(spark, enumerate(texts[:40]), "item_id long, text string")
+    docs = documents(spark, enumerate(texts[30:]))
+
+    every_pair = records(benchmark_matches(docs, benchmark, Matching(max_sharers=40)))
+    assert len(every_pair) > 50
+    assert_same_rows(benchmark_matches(docs, benchmark, Matching(max_sharers=1)), every_pair)
+
+
 def test_dropping_treats_each_row_by_its_own_text(spark, benchmark):
     rows = [(None, prose(2, 20)), (None, "clean"), (1, prose(1, 40)), (1, "clean"), (1, "clean")]
     docs = documents(spark, rows)

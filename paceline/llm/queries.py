@@ -1,7 +1,7 @@
 """Ready-made corpus jobs, as functions of ``(spark, data_dir)``.
 
-They read the Parquet tables ``documents``, ``benchmark``, ``labels`` and ``pages``. Vocabulary
-files are taken from ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+They read the Parquet tables ``documents``, ``benchmark``, ``labels``, ``pages`` and ``embeddings``.
+Vocabulary files come from ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.llm.decontamination import contamination_report
+from paceline.llm.divergence import source_divergence
 from paceline.llm.exact_dedup import exact_duplicates
 from paceline.llm.language_id import identify_languages, train_language_model
 from paceline.llm.lattice import Vocabulary
 from paceline.llm.lm_scoring import score_documents
 from paceline.llm.mixing import Mixture, draw_mixture
+from paceline.llm.neighbours import nearest_neighbours
 from paceline.llm.simhash import near_duplicates
 from paceline.llm.token_files import read_token_files, write_token_files
 from paceline.llm.tokenizing import Tokenizing
@@ -91,6 +93,17 @@ def token_output(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return export_tokens(read_table(spark, data_dir, "documents"), tokenizer_dir=tokenizer_dir)
 
 
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from those of the other sources of its language."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def neighbour_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for each one whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
 def export_tokens(
     docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:

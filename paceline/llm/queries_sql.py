@@ -18,3 +18,34 @@ FROM (
         if(strlen(html) >= 1000, nullif(max(page_id) OVER (PARTITION BY html), page_id), NULL)
             AS original
     FROM pages)"""
+
+SOURCE_DIVERGENCE_AUDIT = rf"""
+WITH texts AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents),
+uses AS (SELECT doc, lang, source, unnest(terms) AS term FROM texts),
+kept AS (
+    SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 3),
+usual AS (
+    SELECT lang, term, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang) AS q
+    FROM kept),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+own AS (
+    SELECT *, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p
+    FROM (
+        SELECT lang, source, term, q, count(doc) AS n
+        FROM sources JOIN usual USING (lang) LEFT JOIN uses USING (lang, source, term)
+        GROUP BY ALL)),
+distances AS (
+    SELECT a.lang, a.source, b.source AS item, (a.p - b.p) * (a.p - b.p) // b.p AS value
+    FROM own a JOIN own b USING (lang, term)
+    UNION ALL SELECT a.lang, a.source, b.source, 0 FROM sources a JOIN sources b USING (lang)),
+findings AS (
+    SELECT lang, source, 'pair' AS part, item, sum(value) AS value
+    FROM distances WHERE source <> item GROUP BY ALL
+    UNION ALL SELECT lang, source, 'term', term, (p - q) * (p - q) // q
+    FROM own WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM findings QUALIFY part = 'pair' OR rank <= 200"""

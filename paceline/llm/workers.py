@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,7 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from paceline.session import shuffle_partitions
 from paceline.shipping import ship_package
 
 Batches = Iterable[pa.RecordBatch]
@@ -23,6 +27,42 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(work, schema)
 
 
+def map_groups(
+    heads: DataFrame,
+    rows: DataFrame,
+    key: Sequence[str],
+    work: Callable[[pa.RecordBatch, Batches], Batches],
+    schema: str,
+) -> DataFrame:
+    """Call ``work`` with each row of ``heads`` and a stream of the ``rows`` that share its key.
+
+    Unlike a cogroup, this never holds a whole group in memory. Every key needs exactly one head.
+    """
+
+    def per_task(batches: Batches) -> Batches:
+        runs = (run for batch in batches for run in groups_of(batch, key))
+        for _, group in groupby(runs, itemgetter(0)):
+            slices = map(itemgetter(1), group)
+            first = next(slices)
+            yield from work(first.slice(0, 1), filter(len, chain([first.slice(1)], slices)))
+
+    both = heads.withColumn("is_head", F.lit(True)).unionByName(rows, allowMissingColumns=True)
+    grouped = both.repartition(shuffle_partitions(rows.sparkSession), *key)
+    return map_batches(grouped.sortWithinPartitions(*key, F.desc("is_head")), per_task, schema)
+
+
+def groups_of(
+    rows: pa.RecordBatch | pa.Table, key: Sequence[str]
+) -> Iterator[tuple[tuple, pa.RecordBatch | pa.Table]]:
+    """Each run of rows with the same non-null ``key``, after that key's values."""
+    opens = np.arange(len(rows)) == 0
+    for name in key:
+        opens[1:] |= np.asarray(pc.not_equal(rows[name][1:], rows[name][:-1]), bool)
+    starts = np.flatnonzero(opens).tolist()
+    for start, end in zip(starts, [*starts[1:], len(rows)]):
+        yield tuple(rows[name][start].as_py() for name in key), rows.slice(start, end - start)
+
+
 def by_size(batches: Batches, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Slices that hold at most ``max_bytes`` of ``column``. A larger value is a slice alone."""
     for batch in batches:

@@ -19,7 +19,9 @@ def given(spark, small_tables):
     return {row["doc_id"]: row for row in records(read_table(spark, small_tables, "documents"))}
 
 
-@pytest.mark.parametrize("query", [queries.exact_dedup, queries.warc_round_trip])
+@pytest.mark.parametrize(
+    "query", [queries.exact_dedup, queries.warc_round_trip, queries.source_divergence_audit]
+)
 def test_query_matches_its_sql(spark, small_tables, query):
     expected = run_sql(getattr(queries_sql, query.__name__.upper()), small_tables)
 

@@ -3,7 +3,8 @@
 Each distinct word of a text is a feature, and so are its stems, written as in ``idiot-``. Through
 them an insult is also caught with an ending that no labelled text had. One weight vector serves all
 grades: ``P(grade > k) = sigmoid(sum of weights - threshold[k])``, with ascending thresholds.
-Weights are never negative, so padding an insult with harmless text cannot hide it.
+A text is judged by its worst window of words. Weights are never negative, so padding an insult with
+harmless text cannot hide it, and stray look-alikes all over a long text do not add up.
 
 The penalty is an adaptive elastic net. Its ridge part is weak for words that are closely tied to
 high grades, so insults that mostly occur together each keep a weight and are caught alone too. Its
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.llm.frames import balanced_sample, lookup, save_table
+from paceline.scale.joins import broadcast_if_small
 from paceline.session import checkpoint
 
 # From so many distinct abusive words on, a flagged text is of grade 2, and of grade 3.
@@ -38,7 +40,6 @@ class Training:
 
     Attributes:
         max_examples: The bound on labelled documents used, shared equally among the grades.
-        max_features: The bound on candidate features; those most tied to high grades are taken.
         min_z: How many standard errors above the mean grade a candidate's uses must lie.
         min_lift: The same in standard deviations. It keeps out everyday words, whose slightest
             lean is significant in a large sample.
@@ -50,7 +51,6 @@ class Training:
     """
 
     max_examples: int = 24_000
-    max_features: int = 20_000
     min_z: float = 4.0
     min_lift: float = 0.5
     min_forms: int = 6
@@ -61,20 +61,38 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Feature weights, the ascending ``grades``, and one threshold between each two of them."""
+    """Feature weights, the ascending ``grades``, and one threshold between each two of them.
+
+    Windows have ``window_words`` words and overlap by half.
+    """
 
     weights: Mapping[str, float] = field(default_factory=dict)
     grades: tuple[int, ...] = (0,)
     thresholds: tuple[float, ...] = ()
+    window_words: int = 200
 
     def evidence(self, text: Column) -> Column:
-        """The summed weights of the distinct words of the whole text, and of their stems."""
+        """Over all windows of the text, the highest summed weight of distinct words and stems."""
         openings = sorted({feature[:_SHORTEST_STEM] for feature in self.weights})
-        suspects = F.filter(_words(text), lambda w: w.substr(1, _SHORTEST_STEM).isin(openings))
-        features = F.flatten(F.transform(F.array_distinct(suspects), _features))
-        return F.aggregate(
-            features, F.lit(0.0), lambda total, f: total + F.zeroifnull(lookup(self.weights, f))
-        )
+        stride = F.lit(self.window_words // 2)
+
+        def suspects_by_half(words: Column) -> Column:
+            def suspects(start: Column) -> Column:
+                half = F.slice(words, start + 1, stride)
+                return F.filter(half, lambda word: word.substr(1, _SHORTEST_STEM).isin(openings))
+
+            return F.transform(F.sequence(F.lit(0), F.size(words), stride), suspects)
+
+        def worst_window(halves: Column) -> Column:
+            def weight(half: Column, at: Column) -> Column:
+                suspects = F.array_union(half, F.coalesce(F.get(halves, at + 1), half))
+                features = F.flatten(F.transform(suspects, _features))
+                return F.aggregate(features, F.lit(0.0), lambda total, f: total + self._weight(f))
+
+            return F.array_max(F.transform(halves, weight))
+
+        # Passing through arrays of one makes Spark work out the words and the halves only once.
+        return F.transform(F.transform(F.array(_words(text)), suspects_by_half), worst_window)[0]
 
     def at_least(self, grade: int, evidence: Column) -> Column:
         """The probability of ``grade`` or a higher one."""
@@ -89,6 +107,9 @@ class ToxicityModel:
         rises = ((high - low) * self.at_least(high, evidence) for low, high in steps)
         return sum(rises, F.lit(float(self.grades[0])))
 
+    def _weight(self, feature: Column) -> Column:
+        return F.zeroifnull(lookup(self.weights, feature))
+
 
 def train_on_grades(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
@@ -122,7 +143,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, reject_grade: int = 1)
     """Per row: ``doc_id``, ``toxic``, ``p_toxic``, expected ``severity`` and median ``grade``.
 
     A row is ``toxic`` if it more likely than not reaches ``reject_grade``. Each row is scored on
-    its own, whatever its id; a null text counts as empty. No rows give no rows.
+    its own, whatever its id, over all of its text; a null text counts as empty. No rows give none.
     """
     evidence = F.col("evidence")
     passed = sum(((evidence > threshold).cast("int") for threshold in model.thresholds), F.lit(0))
@@ -173,8 +194,7 @@ def _candidates(uses: DataFrame, training: Training) -> DataFrame:
     )
     is_tied = (F.col("z") >= training.min_z) & (F.col("lift") >= training.min_lift)
     is_attested = ~F.col("feature").endswith("-") | (F.col("forms") >= training.min_forms)
-    ranked = features.where(is_tied & is_attested).orderBy(F.desc("z"), "feature")
-    return ranked.select("feature", "z").limit(training.max_features)
+    return features.where(is_tied & is_attested).select("feature", "z")
 
 
 @dataclass(frozen=True)
@@ -200,10 +220,10 @@ class _Examples:
         distinct_words = F.array_distinct(_words(F.col("text"))).alias("words")
         sample = save_table(texts.select("doc_id", "grade", distinct_words), "toxicity-sample")
         uses = sample.select("doc_id", "grade", F.explode("words").alias("word"))
-        best = checkpoint(_candidates(uses, training))
+        best = broadcast_if_small(_candidates(uses, training))
         found = (
             uses.withColumn("feature", F.explode(_features(F.col("word"))))
-            .join(F.broadcast(best), "feature", "semi")
+            .join(best, "feature", "semi")
             .distinct()
             .select("doc_id", "feature")
             .toArrow()

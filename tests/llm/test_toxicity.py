@@ -1,6 +1,7 @@
 """The ordinal model on held-out texts. The abusive words are made up for the test."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -8,11 +9,13 @@ import pytest
 from paceline.llm.toxicity import (
     ToxicityModel,
     Training,
+    _Examples,
     drop_toxic,
     score_toxicity,
     train_on_flags,
     train_on_grades,
 )
+from paceline.sources.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.support import assert_same_rows, column, records
 
@@ -105,3 +108,57 @@ def test_without_two_grades_every_text_is_harmless(spark, flags):
     model = train_on_flags(docs, table(spark, flags, "doc_id long, toxic long"))
     assert column(score_toxicity(docs, model), "severity") == [0.0]
     assert score_toxicity(docs.limit(0), model).count() == 0
+
+
+def test_of_conflicting_labels_the_highest_counts(spark):
+    docs = documents(spark, ((n, "zorp" if n % 4 == 0 else "calm") for n in range(200)))
+    grades = [(n, 0) for n in range(200)] + [(n, 2) for n in range(0, 200, 4)]
+
+    model = train_on_grades(docs, table(spark, grades, "doc_id long, grade long"))
+    assert (model.grades, list(model.weights)) == ((0, 2), ["zorp"])
+
+
+def test_evidence_equals_a_plain_scan_of_all_windows(spark):
+    draw, words = random.Random(4), ["zorp", "zorps", "zorpiest", "quux", "ugh", *["calm"] * 12]
+    model = ToxicityModel({"zorp-": 1.5, "zorps": 2.0, "quux": 0.25, "ugh": 4.0}, window_words=6)
+    texts = [", ".join(draw.choices(words, k=length)).title() for length in range(60)]
+
+    def worst(said):
+        windows = (set(said[start : start + 6]) for start in range(0, len(said) + 1, 3))
+        return max(sum(model.weights.get(f, 0) for w in window for f in own(w)) for window in windows)
+
+    def own(word):
+        return [word, *(word[:-cut] + "-" for cut in range(1, 5) if len(word) - cut >= 4)]
+
+    docs = documents(spark, enumerate(texts))
+    found = column(docs.select("doc_id", model.evidence(docs.text).alias("e")), "e", "doc_id")
+    assert found == [worst(re.findall(r"\w+", text.lower())) for text in texts]
+
+
+def test_the_gradient_is_that_of_the_plain_likelihood():
+    draw = np.random.default_rng(5)
+    uses, grades = draw.random((40, 5)) < 0.4, np.arange(40) % 4
+    examples = _Examples(list("abcde"), np.ones(5), *np.nonzero(uses), grades)
+    point = draw.uniform(0.2, 2, 3 + 5)
+
+    def loss(at):
+        fences, evidence = np.array([-np.inf, *np.cumsum(at[:3]), np.inf]), uses @ at[3:]
+        upper, lower = (1 / (1 + np.exp(evidence - fences[grades + side])) for side in (1, 0))
+        return -np.log(upper - lower).sum()
+
+    numeric = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(8)]
+    exact = examples._gradient(np.cumsum(point[:3]), point[3:], grades)
+    assert exact == pytest.approx(numeric, abs=1e-5)
+
+
+def test_clean_texts_stay_clean_when_joined_and_an_insult_among_them_is_caught(spark, medium_tables):
+    docs, labels = (read_table(spark, medium_tables, name) for name in ("documents", "labels"))
+    model, draw = train_on_flags(docs, labels), random.Random(6)
+    scored = records(docs.join(score_toxicity(docs, model), "doc_id"), "p_toxic", "doc_id")
+    flags = dict(labels.select("doc_id", "toxic").collect())
+    clean = [row["text"] for row in scored if flags.get(row["doc_id"]) == 0 and not row["toxic"]]
+    joined = [" ".join(" ".join(draw.sample(clean, 200)).split()[:20_000]) for _ in range(30)]
+    texts = [*joined, f"{joined[0]} {scored[-1]['text']} {joined[1]}"]
+
+    verdicts = column(score_toxicity(documents(spark, enumerate(texts)), model), "toxic", "doc_id")
+    assert verdicts == [False] * 30 + [True]

@@ -5,7 +5,8 @@ Both sides become templates: "Tom ran 5 km" and "Maria ran twelve miles" are bot
 same distance in document and item form a passage, and a passage counts only if its slots are
 filled consistently: where the item repeats a value the document must repeat one too, and
 different values must stay different. Each text is also read with its names left as they are, which
-finds copies whose case was changed.
+finds copies whose case was changed. A shape alone, such as a list of names and numbers, proves
+nothing: where values differ, a match must also share a content word with the item.
 
 Wording that many items share, such as an instruction, would pair every document that uses it with
 all of them. Wherever it is too short to make a match alone, it is looked up only for the pairs that
@@ -23,9 +24,25 @@ from paceline.llm.frames import save_table, text_key, without_rows
 from paceline.scale.joins import broadcast_if_small
 from paceline.session import checkpoint
 
-# A token is a word, a number with its separators, or a sign that stands for a unit. It ends in a
-# space if nothing else parts it from a following word.
-_TOKEN = r"(?:[\p{L}\p{M}]+|\p{N}+(?:[.,][0-9]+){0,8}|[$€£¥%°])(?: (?=\p{L}))?"
+# The scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿"
+    r"\x{20000}-\x{3FFFF}"
+)
+# A token is a word, a character of such a script, a number with its separators, or a sign that
+# stands for a unit. It ends in a space if nothing else parts it from a following word.
+_WORD = rf"[a-zA-Z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]+"
+_TOKEN = rf"(?:{_WORD}|\p{{N}}+(?:[.,][0-9]+){{0,8}}|[$€£¥%°{_UNSPACED}])(?: (?=\p{{L}}))?"
+
+# English function words. They are no names when they open a sentence, and no content words.
+FUNCTION_WORDS = """
+    a an the this that these those each every some any all both no not
+    i you he she it we they me him her us them my your his its our their
+    who whom whose what which when where why how there here
+    am is are was were be been do does did have has had can could would should must
+    and or but so if then than because while as
+    of in on at to for from by with without about after before between into over under per
+""".split()
 
 # English words for numbers.
 NUMBER_WORDS = """
@@ -63,9 +80,13 @@ class Matching:
 
     Attributes:
         window: Tokens per window. A shorter item is a single window.
-        min_item_tokens: Items with fewer tokens are everyday phrases and match nothing.
-        min_tokens: So many matched tokens of one item contaminate a document.
+        min_item_tokens: An item with fewer tokens is an everyday phrase. It matches only documents
+            that say nothing else, and ``short_items`` lists it.
+        min_tokens: So many matched tokens of one item contaminate a document. The characters of a
+            script without spaces count half towards this.
         min_coverage: This share of an item's tokens does so too.
+        min_content_words: The matched tokens that must be neither slots nor function words, unless
+            the values in the slots are the item's own.
         min_consistency: The least consistency of a passage that counts. It is the number of
             distinct slot values, on the side that has fewer, per distinct pair of values; 1 means
             that values were replaced one for one.
@@ -76,6 +97,7 @@ class Matching:
     min_item_tokens: int = 4
     min_tokens: int = 13
     min_coverage: float = 0.7
+    min_content_words: int = 1
     min_consistency: float = 0.8
     max_sharers: int = 16
 
@@ -88,7 +110,8 @@ def benchmark_matches(
     ``matched_tokens`` and ``coverage`` say how much of the item was found, ``consistency`` is
     that of the worst passage that counted, and ``changed_slots`` that of the longest. A verbatim
     copy has none, whatever its case, punctuation and spacing. Null and empty texts match nothing,
-    repeated rows count once, and a missing id is an id like any other.
+    texts of any length are searched whole, repeated rows count once, and a missing id is an id
+    like any other.
     """
     return _matches(docs, benchmark, matching).drop("text_key")
 
@@ -127,18 +150,26 @@ def drop_contaminated(
     return without_rows(docs, _matches(docs, benchmark, matching))
 
 
+def short_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The ``item_id`` and ``item_tokens`` of the items that are too short to be found in a text."""
+    literal = _readings(benchmark.select("item_id", "text")).where("NOT abstract")
+    sized = literal.select("item_id", F.size("words").alias("item_tokens"))
+    return sized.where(F.col("item_tokens") < max(matching.min_item_tokens, 1))
+
+
 def _readings(texts: DataFrame) -> DataFrame:
     """Two rows per ``text``: its lower-case ``words``, a symbol for each, and ``bounds``.
 
     The ``abstract`` reading masks names, and its bounds take a value of several words, such as
-    "twenty-five" or "Mary Ann", for one slot. A name is any word in mixed case. That includes the
-    first word of a sentence, which is harmless because both sides are treated alike. The other
-    reading goes word by word and leaves names alone, so it is the same in any case.
+    "twenty-five" or "Mary Ann", for one slot. A name is any word in mixed case that is not a
+    function word. The other reading goes word by word and leaves names alone, so it is the same in
+    any case.
     """
 
     def masked(token: Column, word: Column) -> Column:
         is_number = ((word < ":") & (word >= "0")) | word.isin(NUMBER_WORDS)
-        is_name = ~token.startswith(word) & (token != F.upper(token))
+        is_mixed_case = ~token.startswith(word) & (token != F.upper(token))
+        is_name = is_mixed_case & ~word.isin(FUNCTION_WORDS)
         typed = F.when(is_number, NUMBER).when(word.isin(UNITS), UNIT)
         return typed.when(is_name, NAME).otherwise(F.xxhash64(word))
 
@@ -169,26 +200,35 @@ def _is_slot(symbol: Column) -> Column:
     return (symbol >= NUMBER) & (symbol <= NAME)
 
 
-def _windows(readings: DataFrame, max_width: int) -> DataFrame:
-    """All windows of ``width`` symbols, with their start ``at``, hash ``key`` and ``template``.
+def _starts(readings: DataFrame) -> DataFrame:
+    """A row for each symbol ``at`` which a window of ``width`` symbols starts."""
+    last = F.size("bounds") - 1 - F.col("width")
+    fits = (last >= 0) & (F.col("width") > 0)
+    return readings.withColumn("at", F.explode(F.when(fits, F.sequence(F.lit(0), last))))
 
-    A window that is mostly slots, such as a row of a table, says nothing by its shape. It is
-    keyed by its words instead, and so matches verbatim copies only.
-    """
+
+def _symbols(count: int) -> dict[str, Column]:
+    """The first symbols of the window that starts ``at`` a place; null beyond its width."""
     at, width = F.col("at"), F.col("width")
-    last = F.size("bounds") - 1 - width
-    starts = readings.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    inside = {
+    return {
         f"symbol_{k}": F.when(width > k, F.get("symbols", F.get("bounds", at + k)))
-        for k in range(max_width)
+        for k in range(count)
     }
 
+
+def _windows(starts: DataFrame, max_width: int) -> DataFrame:
+    """The window at each start, with its hash ``key`` and its ``template``.
+
+    A window of nothing but slots, such as a row of a table, has no wording to be a template of. It
+    is keyed by its values instead.
+    """
+    at, width, inside = F.col("at"), F.col("width"), _symbols(max_width)
     # Only a slot's symbol has none but its two lowest bits set.
     slots = sum((F.shiftright(name, 2).eqNullSafe(0)).cast("int") for name in inside)
     first, end = F.get("bounds", at), F.get("bounds", at + width)
     words = F.slice("words", first + 1, end - first)
     window = {
-        "key": F.when(slots * 8 <= width * 5, F.xxhash64(*inside)).otherwise(F.xxhash64(words)),
+        "key": F.when(slots < width, F.xxhash64(*inside)).otherwise(F.xxhash64(words)),
         "template": F.array(*inside),
         "words": words,
         "bounds": F.slice("bounds", at + 1, width + 1),
@@ -212,12 +252,12 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     length = F.size("bounds") - 1
     readings = (
         _readings(items)
-        .where(length >= max(matching.min_item_tokens, 1))
+        .where((length >= matching.min_item_tokens) | ~F.col("abstract"))
         .withColumn("item_tokens", F.size("words"))
         .withColumn("width", F.least(length, F.lit(matching.window)))
     )
     renamed = {name: f"item_{name}" for name in ("at", "template", "values", "bounds")}
-    windows = _windows(readings, matching.window).select("*", _values()).drop("words")
+    windows = _windows(_starts(readings), matching.window).select("*", _values()).drop("words")
     return windows.withColumnsRenamed(renamed).distinct()
 
 
@@ -258,7 +298,28 @@ def _likely_hits(windows: DataFrame, index: DataFrame) -> DataFrame:
     bits = F.expr("shiftleft(1L, int(key & 63)) | shiftleft(1L, int(shiftright(key, 6) & 63))")
     words = index.groupBy(word).agg(F.bit_or(bits).alias("filter_bits"))
     screened = windows.select("*", word).join(F.broadcast(words), "filter_word")
-    return screened.where(F.col("filter_bits").bitwiseAND(bits) == bits)
+    return screened.where(F.col("filter_bits").bitwiseAND(bits) == bits).select(*windows.columns)
+
+
+def _document_starts(
+    readings: DataFrame, index: DataFrame, widths: list[int], matching: Matching
+) -> DataFrame:
+    """Where windows of the items' ``widths`` could start. A very short text is one window.
+
+    With several widths, the text is screened once on the shortest, and only the hits are widened.
+    """
+    least = min(matching.min_item_tokens, matching.window)
+    widths = sorted(width for width in widths if width >= least) or [matching.window]
+    length = F.size("bounds") - 1
+    is_whole = length < least
+    starts = _starts(readings.withColumn("width", F.when(is_whole, length).otherwise(widths[0])))
+    if len(widths) == 1:
+        return starts
+    item_opening = F.xxhash64(*(F.get("item_template", k) for k in range(widths[0])))
+    keyed = starts.withColumn("key", F.xxhash64(*_symbols(widths[0]).values()))
+    tried = F.when(is_whole, F.array("width")).otherwise(F.lit(widths))
+    widened = _likely_hits(keyed, index.select(item_opening.alias("key")))
+    return widened.withColumn("width", F.explode(tried)).where(F.expr("at + width") <= length)
 
 
 def window_hits(
@@ -272,8 +333,8 @@ def window_hits(
     index = broadcast_if_small(_with_roles(_item_windows(benchmark, matching), matching))
     widths, has_stock = index.agg(F.collect_set("width"), F.bool_or("only_confirms")).first()
     readings = _readings(docs.select("doc_id", text_key(), "text"))
-    sized = readings.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
-    likely = _likely_hits(_windows(sized, matching.window), index)
+    starts = _document_starts(readings, index, widths, matching)
+    likely = _likely_hits(_windows(starts, matching.window), index)
     if not has_stock:
         return likely.join(index, _WINDOW).select("*", _values())
     likely = save_table(likely, "likely-windows").withColumn("row", F.struct(*_ROW))
@@ -298,7 +359,12 @@ def _passages(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Data
     )
     is_slot = _is_slot(F.col("token.item_template"))
     was, now = F.col("token.item_values"), F.col("token.values")
-    place = F.when(is_slot | (was == now), F.col("token.item_bounds"))
+    described = F.struct(
+        F.col("token.item_bounds").alias("at"),
+        (~is_slot & ~was.isin(FUNCTION_WORDS)).alias("is_content"),
+        was.rlike(f"^[{_UNSPACED}]").alias("is_character"),
+    )
+    place = F.when(is_slot | (was == now), described)
     return aligned.groupBy(*_ROW, *_ITEM, "abstract", "shift").agg(
         F.collect_set(place).alias("places"),
         F.collect_set(F.when(is_slot, F.struct(was.alias("was"), now.alias("now")))).alias("slots"),
@@ -314,18 +380,26 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
         }
     )
     longest_first = F.struct(-F.size("places"), "changed")
+
+    def places_where(condition: Column) -> Column:
+        return F.size(F.collect_set(F.when(condition, F.col("place.at"))))
+
     per_item = (
         rated.where(F.col("consistency") >= matching.min_consistency)
         .withColumn("rank", longest_first)
         .withColumn("place", F.explode("places"))
         .groupBy(*_ROW, *_ITEM)
         .agg(
-            F.size(F.collect_set("place")).alias("matched_tokens"),
+            places_where(F.lit(True)).alias("matched_tokens"),
+            places_where(F.col("place.is_content")).alias("content_words"),
+            places_where(F.col("place.is_character")).alias("characters"),
             F.min("consistency").alias("consistency"),
             F.min("rank")["changed"].alias("changed_slots"),
         )
         .withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
     )
-    is_long = F.col("matched_tokens") >= matching.min_tokens
+    is_long = F.expr("matched_tokens - characters / 2") >= matching.min_tokens
     is_most = F.col("coverage") >= matching.min_coverage
-    return per_item.where(is_long | is_most).drop("item_key", "item_tokens")
+    is_telling = F.expr(f"changed_slots = 0 OR content_words >= {matching.min_content_words}")
+    found = per_item.where((is_long | is_most) & is_telling)
+    return found.drop("item_key", "item_tokens", "content_words", "characters")

@@ -9,10 +9,12 @@ from paceline.llm.decontamination import (
     benchmark_matches,
     contamination_report,
     drop_contaminated,
+    short_items,
     window_hits,
 )
+from tests.llm import plain_matching
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashes
-from tests.support import assert_same_rows, configured, plan_of, records
+from tests.support import assert_same_rows, column, configured, plan_of, records
 
 # Questions made up for the test.
 QUESTION = "{} gave {} {} apples and then {} took {} back, so {} walked {} to ask {} for more."
@@ -26,6 +28,10 @@ ITEMS = [
     (6, None),
     (None, prose(2, 20)),
     (7, "Mary Ann drove twenty-five miles from New York, so how far is Mary Ann from home by now?"),
+    (8, "Tom ran 5 km"),
+    (9, "Who is the president of France?"),
+    (10, "小明有5个苹果，他给了小红2个，还剩几个？"),
+    (11, "Al, Bo, Cy and Di"),
 ]
 CASES = {
     "verbatim": (ITEMS[0][1], 1),
@@ -55,6 +61,13 @@ CASES = {
     "short part": (" ".join(prose(1, 40).split()[5:17]), None),
     "other numbers": (" ".join(map(str, range(100, 130))), None),
     "everyday phrase": ("thank you", None),
+    "mostly slots": ("Maria ran twelve miles", 8),
+    "another country": ("Who is the president of Peru?", 9),
+    "a statement": ("Jane Smith is the president of Acme", None),
+    "no spaces": ("题目小明有5个苹果他给了小红2个还剩几个答案", 10),
+    "no spaces, other values": ("小明有12个苹果，他给了小红7个，还剩几个？", 10),
+    "same names": ("Al, Bo, Cy and Di", 11),
+    "only a shape": ("Ed, Flo, Gus and Hal", None),
 }
 
 
@@ -142,3 +155,62 @@ def test_empty_tables_match_nothing(spark, benchmark):
 
     assert benchmark_matches(docs.limit(0), benchmark).count() == 0
     assert not contamination_report(docs, benchmark.limit(0)).first().contaminated
+
+
+def test_short_items_are_listed_and_match_documents_that_say_nothing_else(spark, benchmark):
+    docs = documents(spark, [(1, "Thank you!"), (2, "thank you all"), (3, "you")])
+
+    assert sorted(map(tuple, short_items(benchmark).collect())) == [(5, 2), (6, 0)]
+    assert column(contamination_report(docs, benchmark), "item_id", "doc_id") == [5, None, None]
+
+
+def test_of_equally_good_items_the_lowest_is_shown(spark):
+    twins = table(spark, [(n, prose(1, 20)) for n in (4, 2, 3)], "item_id long, text string")
+
+    (row,) = records(contamination_report(documents(spark, [(1, prose(1, 20))]), twins))
+    assert (row["item_id"], row["n_items"]) == (2, 3)
+
+
+def question(seed, values):
+    """A question of 4 to 30 tokens, whose wording follows ``seed`` and its slots ``values``."""
+    shape = random.Random(seed)
+    names = values.sample(["Ann", "Li Na", "Zoë", "Omar", "Jo-Ann", "Mary Lou", "Ivo"], 3)
+    numbers = values.sample(["3", "7.5", "twelve", "1,200", "twenty-five", "48", "nine"], 3)
+    units = values.sample(["km", "miles", "kg", "hours", "%", "dollars"], 2)
+    slots = [*names, *numbers, *(f"{numbers[0]} {unit}" for unit in units)]
+    links = ["and", "of the", "has", ", then", *(prose(seed * 9 + n, 1 + n % 3) for n in range(9))]
+    clauses = [f"{shape.choice(slots)} {shape.choice(links)}" for _ in range(shape.randint(1, 8))]
+    return " ".join([*clauses, shape.choice(slots), "x" + prose(-seed, 2).replace(" ", "")])
+
+
+def test_questions_with_other_values_are_found_and_other_questions_are_not(spark):
+    draw = random.Random(1)
+    items = table(spark, [(n, question(n, draw)) for n in range(300)], "item_id long, text string")
+    texts = [f"{prose(n, 20)}. {question(n, draw)}? {prose(-n, 20)}" for n in range(600)]
+
+    found = column(contamination_report(documents(spark, enumerate(texts)), items), "item_id", "doc_id")
+    assert found == [*range(300), *[None] * 300]
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(window=5, min_tokens=7, max_sharers=1)])
+def test_matches_equal_a_plain_search_of_all_alignments(spark, matching):
+    draw = random.Random(2)
+    items = [question(n, draw) for n in range(12)] + [text for _, text in ITEMS]
+
+    def damaged(text):
+        words = [draw.choice([word] * 15 + ["Ivo", "3", word.upper(), ""]) for word in text.split()]
+        return " ".join(words[draw.randint(0, 2) :])
+
+    sources = [question(n % 14, draw) for n in range(40)] + [text for text, _ in CASES.values()]
+    texts = [". ".join(map(damaged, draw.sample(sources, 1 + n % 3))) for n in range(150)] + sources
+    expected = {
+        (doc_id, item_id, matched)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (matched := plain_matching.matched_tokens(text, item or "", matching))
+    }
+
+    benchmark = table(spark, enumerate(items), "item_id long, text string")
+    found = benchmark_matches(documents(spark, enumerate(texts)), benchmark, matching)
+    assert len(expected) > 80
+    assert set(map(tuple, found.select("doc_id", "item_id", "matched_tokens").collect())) == expected

@@ -1,5 +1,6 @@
 """Preparing a text corpus for language-model training.
 
-Document operators read the columns ``doc_id`` (an integer) and ``text``. Other columns are
-ignored by reports and passed through by filters, whatever their names.
+Document operators read the columns ``doc_id`` (an integer) and ``text``. In every input, other
+columns are ignored by reports and passed through by filters, whatever their names. A text of any
+length is processed whole; no operator looks at a prefix only.
 """

@@ -24,20 +24,26 @@ _BYTE_ORDER_MARKS = {
 _WINDOW_BITS = {"gzip": (31,), "x-gzip": (31,), "deflate": (15, -15)}
 
 
-def body_text(headers: Mapping[str, str], body: bytes) -> str | None:
+class BodyError(ValueError):
+    """A body cannot be turned into text. The message says why."""
+
+
+def body_text(
+    headers: Mapping[str, str], body: bytes, max_inflated_bytes: int = MAX_INFLATED_BYTES
+) -> str:
     """Join the chunks of ``body``, inflate it and decode it, by headers with lower-case names.
 
     The character set is that of a byte-order mark, the header or a ``meta`` tag, else UTF-8. Bytes
-    that it cannot read become U+FFFD, and a body that was cut short gives the text it has. There is
-    no text if a coding is unknown, the data do not fit it, or they exceed ``MAX_INFLATED_BYTES``.
+    that it cannot read become U+FFFD, and a body that was cut short gives the text it has. Raises
+    ``BodyError`` if a coding is unknown, the data do not fit it, or they inflate beyond the limit.
     """
     declared = f"{headers.get('content-encoding', '')},{headers.get('transfer-encoding', '')}"
     for coding in reversed(declared.lower().replace(",", " ").split()):
         if coding == "chunked":
             # Some crawlers join the chunks themselves and leave the header as it was.
             body = b"".join(_chunks(body)) if _CHUNK_SIZE.match(body) else body
-        elif coding != "identity" and (body := _inflated(body, coding)) is None:
-            return None
+        elif coding != "identity":
+            body = _inflated(body, coding, max_inflated_bytes)
     for charset in _charsets(headers.get("content-type", ""), body):
         try:
             # Encoding once more replaces lone surrogates, which a Spark string cannot hold.
@@ -54,14 +60,18 @@ def _chunks(body: bytes) -> Iterator[bytes]:
         yield body[line.end() : end]
 
 
-def _inflated(body: bytes, coding: str) -> bytes | None:
-    for window_bits in _WINDOW_BITS.get(coding, ()):
+def _inflated(body: bytes, coding: str, limit: int) -> bytes:
+    if coding not in _WINDOW_BITS:
+        raise BodyError(f"unknown coding {coding}")
+    for window_bits in _WINDOW_BITS[coding]:
         try:
-            plain = zlib.decompressobj(window_bits).decompress(body, MAX_INFLATED_BYTES + 1)
+            plain = zlib.decompressobj(window_bits).decompress(body, limit + 1)
         except zlib.error:
             continue
-        return plain if len(plain) <= MAX_INFLATED_BYTES else None
-    return None
+        if len(plain) > limit:
+            raise BodyError(f"inflates to over {limit} bytes")
+        return plain
+    raise BodyError(f"damaged {coding} data")
 
 
 def _charsets(content_type: str, body: bytes) -> Iterator[str]:

@@ -47,12 +47,12 @@ def format_http(status: int, headers: Mapping[str, str | None], payload: bytes)
 
 def scan_records(stream: BinaryIO) -> Iterator[Record]:
     """The records of a seekable stream. A block that is not asked for is jumped over."""
-    while version := stream.readline(_MAX_LINE_BYTES):
+    while version := _read_line(stream):
         if version.isspace():
             continue
         if not version.startswith(b"WARC/"):
             raise WarcError(f"expected the start of a record, found {version[:40]!r}")
-        lines = iter(lambda: stream.readline(_MAX_LINE_BYTES).rstrip(_LINE_END), b"")
+        lines = iter(lambda: _read_line(stream).rstrip(_LINE_END), b"")
         headers = _parse_fields(list(lines))
         if not headers.get("content-length", "").isdecimal():
             raise WarcError("a record has no valid Content-Length")
@@ -71,6 +71,13 @@ def split_http(block: bytes) -> tuple[int | None, dict[str, str], bytes]:
     return status and int(status[1]), _parse_fields(head.splitlines()[1:]), b"".join(body)
 
 
+def _read_line(stream: BinaryIO) -> bytes:
+    """A whole header line. One that never ends is an error, rather than the rest of the file."""
+    if len(line := stream.readline(_MAX_LINE_BYTES + 1)) > _MAX_LINE_BYTES:
+        raise WarcError(f"a header line is longer than {_MAX_LINE_BYTES} bytes")
+    return line
+
+
 def _format_fields(fields: Mapping[str, str | None]) -> bytes:
     """Header lines and the blank line after them. Control characters are percent-encoded."""
     lines = []

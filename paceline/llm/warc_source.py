@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paceline.llm.http_text import body_text
+from paceline.llm.http_text import MAX_INFLATED_BYTES, BodyError, body_text
 from paceline.llm.warc_records import Record, format_http, format_record, scan_records, split_http
 from paceline.llm.workers import Batches, by_size, open_location
 from paceline.shipping import ship_package
@@ -47,7 +47,8 @@ WRITTEN_COLUMNS = {
     **BLOCK_COLUMNS,
 }
 STORED_COLUMNS = {"file": "string", "content_length": "long", **WRITTEN_COLUMNS}
-COLUMNS = {**STORED_COLUMNS, "text": "string"}
+TEXT_COLUMNS = {"text": "string", "text_error": "string"}
+COLUMNS = {**STORED_COLUMNS, **TEXT_COLUMNS}
 
 _BATCH_BYTES = 2**22
 _HEADER_BYTES = 2**10
@@ -71,6 +72,7 @@ def read_warc(
     columns: Sequence[str] = tuple(STORED_COLUMNS),
     where: Column | str = "true",
     partition_bytes: int = 2**27,
+    max_inflated_bytes: int = MAX_INFLATED_BYTES,
 ) -> DataFrame:
     """The records of a file or a folder tree that meet ``where``, a condition on ``columns``.
 
@@ -78,12 +80,13 @@ def read_warc(
     block, or else the whole block. A missing header is null, a folder without archives gives no
     rows, and a malformed file raises an error. Names that start with ``_`` or ``.`` are skipped.
 
-    The column ``text`` has to be asked for. It is the payload as ``body_text`` decodes it.
+    The column ``text`` has to be asked for. It is the payload as ``body_text`` decodes it. Where
+    that fails, as for a body beyond ``max_inflated_bytes``, it is null and ``text_error`` says why.
     """
     _register(spark)
     reader = spark.read.format("warc").schema(", ".join(f"{c} {COLUMNS[c]}" for c in columns))
-    tasks = spark.sparkContext.defaultParallelism
-    scan = reader.load(path, partitionBytes=partition_bytes, minPartitions=tasks, pushFilters=True)
+    reader = reader.options(partitionBytes=partition_bytes, maxInflatedBytes=max_inflated_bytes)
+    scan = reader.load(path, minPartitions=spark.sparkContext.defaultParallelism, pushFilters=True)
     # Spark 4.1 keeps the filters last pushed into a Python source for all later uses of the same
     # DataFrame. No filter is moved past a nondeterministic one, so only ``where`` is ever pushed.
     return scan.where(where).where(F.spark_partition_id() >= 0)
@@ -133,7 +136,9 @@ class WarcSource(api.DataSource):
         size = int(self.options.get("partitionBytes", 2**27))
         tasks = int(self.options.get("minPartitions", 1))
         takes_filters = self.options.get("pushFilters", "false").lower() == "true"
-        return WarcReader(self.options["path"], to_arrow_schema(schema), size, tasks, takes_filters)
+        limit = int(self.options.get("maxInflatedBytes", MAX_INFLATED_BYTES))
+        columns = to_arrow_schema(schema)
+        return WarcReader(self.options["path"], columns, size, tasks, takes_filters, limit)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -151,6 +156,7 @@ class WarcReader(api.DataSourceReader):
     partition_bytes: int
     min_partitions: int
     takes_filters: bool
+    max_inflated_bytes: int = MAX_INFLATED_BYTES
     conditions: tuple[api.Filter, ...] = ()
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
@@ -171,7 +177,7 @@ class WarcReader(api.DataSourceReader):
         return [api.InputPartition(paths) for paths in groups]
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
-        wants_text = "text" in self.schema.names
+        wants_text = not TEXT_COLUMNS.keys().isdisjoint(self.schema.names)
         wants_block = wants_text or not BLOCK_COLUMNS.keys().isdisjoint(self.schema.names)
         rows, held = [], 0
         for path, record in self._records(partition.value):
@@ -182,7 +188,7 @@ class WarcReader(api.DataSourceReader):
             if wants_block:
                 row |= _block_columns(record)
             if wants_text:
-                row["text"] = body_text(row.get("http_headers", record.headers), row["payload"])
+                row |= self._text_columns(row.get("http_headers", record.headers), row["payload"])
             rows.append(row)
             held += _HEADER_BYTES + wants_block * record.length + len(row.get("text") or "")
             if held >= _BATCH_BYTES:
@@ -191,6 +197,12 @@ class WarcReader(api.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self.schema)
 
+    def _text_columns(self, headers: dict[str, str], body: bytes) -> dict[str, str]:
+        try:
+            return {"text": body_text(headers, body, self.max_inflated_bytes)}
+        except BodyError as error:
+            return {"text_error": str(error)}
+
     def _archives(self) -> list[fs.FileInfo]:
         files, path = open_location(self.location)
         if (single := files.get_file_info(path)).is_file:

@@ -23,12 +23,16 @@ def archive_pages(
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is a
     ``response`` and the others ``revisit`` it. ``date`` is a timestamp and defaults to now. Null
     html is an empty payload, a null url becomes ``about:blank``, and a missing id is lower than
-    any other. Identical rows give identical records. No rows give an empty folder.
+    any other. Identical rows give identical records, a page of any length is one record, and other
+    columns are ignored. No rows give an empty folder.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     instant = F.timestamp_seconds(F.lit(int(time.time()))) if date is None else date
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
     in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
+    # A small payload is never revisited, so its key only has to spread it over the tasks.
+    is_large = F.length("payload") >= min_revisit_bytes
+    content = F.when(is_large, F.col("content")).otherwise(F.col("record_id"))
     keyed = (
         pages.select(
             "page_id",
@@ -38,10 +42,11 @@ def archive_pages(
         )
         .withColumn("content", F.sha2("payload", 256))
         .withColumn("record_id", _record_id())
+        .withColumn("content", content)
     )
     capture = F.struct("page_id", "record_id", "target_uri", "date")
     repeated = (
-        keyed.where(F.length("payload") >= min_revisit_bytes)
+        keyed.where(is_large)
         .groupBy("content")
         .agg(F.max(capture).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")

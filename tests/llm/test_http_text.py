@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from paceline.llm.http_text import body_text
+from paceline.llm.http_text import BodyError, body_text
 
 TEXT = "<p>“Grüße”</p>"
 BODY = TEXT.encode()
@@ -56,10 +56,12 @@ def test_a_chunk_that_was_cut_short_gives_what_it_has():
     assert body_text({"transfer-encoding": "chunked"}, b"F" * 30 + b"\r\nabc") == "abc"
 
 
-def test_unknown_damaged_and_explosive_bodies_have_no_text(monkeypatch):
-    monkeypatch.setattr("paceline.llm.http_text.MAX_INFLATED_BYTES", 100)
-
-    assert body_text({"content-encoding": "br"}, BODY) is None
-    assert body_text({"content-encoding": "gzip"}, BODY) is None
-    assert body_text({"content-encoding": "gzip"}, gzip.compress(b"x" * 101)) is None
-    assert body_text({"content-encoding": "gzip"}, gzip.compress(b"x" * 100)) == "x" * 100
+@pytest.mark.parametrize(
+    ("coding", "body", "reason"),
+    [("br", BODY, "unknown"), ("gzip", BODY, "damaged"), ("gzip", gzip.compress(b"x" * 101), "over")],
+    ids=range(3),
+)
+def test_unknown_damaged_and_explosive_bodies_are_refused_with_the_reason(coding, body, reason):
+    assert body_text({"content-encoding": "gzip"}, gzip.compress(b"x" * 100), 100) == "x" * 100
+    with pytest.raises(BodyError, match=reason):
+        body_text({"content-encoding": coding}, body, max_inflated_bytes=100)

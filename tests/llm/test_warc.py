@@ -93,6 +93,8 @@ def test_text_is_decoded_only_on_request(spark, tmp_path):
     assert "text" not in read_warc(spark, str(tmp_path)).columns
     texts = read_warc(spark, str(tmp_path), ["text"])
     assert column(texts, "text", "text") == ["gone", "hi", "süß"]
+    limited = read_warc(spark, str(tmp_path), ["text", "text_error"], max_inflated_bytes=2)
+    assert column(limited.where("text IS NULL"), "text_error") == ["inflates to over 2 bytes"]
 
 
 def test_binary_payloads_survive_plain_files_that_roll_over(spark, tmp_path):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from paceline.llm.frames import save_table
 from paceline.llm.template_compiler import Template
 from paceline.llm.workers import Batches, by_size, map_batches
 from paceline.scale.joins import broadcast_if_small
@@ -104,32 +105,61 @@ def format_conversations(
 
     A row has the ``formatted`` text and its ``loss_spans``, half-open and in code points. A
     conversation of up to ``part_turns`` turns is one row, marked ``is_whole``. A longer one is
-    rendered by several tasks, in parts that make up its text in order of ``first_turn``.
+    rendered by several tasks, in parts that ``join_parts`` puts together.
 
     Null roles and texts count as empty. Turns without a number come last, equal numbers are
     ordered by role and text, and repeated rows are all kept. Rows without a ``conv_id`` form one
-    conversation. No rows give no rows. A faulty template is rejected before any job runs.
+    conversation. Texts of any length are rendered whole, other columns are ignored, and no rows give
+    no rows. A faulty template is rejected before any job runs.
     """
-    Template(chat_format.template, chat_format.constants)
+    reads_first_turn = Template(chat_format.template, chat_format.constants).reads_first_turn
     texts, roles = Escaping(chat_format.controls), Escaping([*chat_format.controls, "\n"])
     schema = to_arrow_schema(StructType.fromDDL(_FORMATTED))
 
+    def message(row: Mapping[str, Any]) -> dict[str, str]:
+        return {"role": roles.escape(row["role"]), "content": texts.escape(row["text"])}
+
     def render_parts(batches: Batches) -> Iterator[dict[str, Any]]:
-        template = Template(chat_format.template, chat_format.constants)
+        template, opener = Template(chat_format.template, chat_format.constants), None
         part_of = itemgetter("conv_id", "first_turn", "total")
-        for (conv_id, first, total), rows in groupby(_rows(batches, "text"), part_of):
-            messages = [
-                {"role": roles.escape(row["role"]), "content": texts.escape(row["text"])}
-                for row in rows
-            ]
-            rendering = template.render(messages, first, total)
+        for (conv_id, first, total), (*rows,) in groupby(_rows(batches, "text"), part_of):
+            opener = message(rows[0]["opener"]) if rows[0].get("opener") else opener
+            messages = list(map(message, rows))
+            rendering = template.render(messages, first, total, opener)
             values = conv_id, first, len(messages), len(messages) == total
             yield dict(zip(schema.names, (*values, rendering.text, rendering.spans)))
 
-    ordered = _in_parts(turns, part_turns)
+    ordered = _in_parts(turns, part_turns, reads_first_turn)
     return map_batches(ordered, lambda batches: _batches(render_parts(batches), schema), _FORMATTED)
 
 
+def join_parts(formatted: DataFrame) -> DataFrame:
+    """One row per conversation, with the loss spans of its parts moved to their place in it.
+
+    Use it where the longest conversation fits into one value. Whole ones are not shuffled.
+    """
+    formatted = save_table(formatted, "formatted")
+    earlier = Window.partitionBy("conv_id").orderBy("first_turn")
+    offset = F.sum(F.length("formatted")).over(earlier) - F.length("formatted")
+    moved = "transform(loss_spans, s -> struct(s.start + offset AS start, s.end + offset AS end))"
+    part = F.struct("first_turn", "formatted", F.expr(moved).alias("loss_spans"))
+    joined = (
+        formatted.where("NOT is_whole")
+        .withColumn("offset", offset)
+        .groupBy("conv_id")
+        .agg(F.sum("n_turns").alias("n_turns"), F.sort_array(F.collect_list(part)).alias("parts"))
+        .selectExpr(
+            "conv_id",
+            "0L AS first_turn",
+            "n_turns",
+            "true AS is_whole",
+            "array_join(parts.formatted, '') AS formatted",
+            "flatten(parts.loss_spans) AS loss_spans",
+        )
+    )
+    return formatted.where("is_whole").unionByName(joined)
+
+
 def digest_conversations(formatted: DataFrame, chat_format: ChatFormat = TURN_TAGS) -> DataFrame:
     """Read formatted conversations back, to prove that nothing was lost or forged.
 
@@ -165,11 +195,12 @@ def digest_conversations(formatted: DataFrame, chat_format: ChatFormat = TURN_TA
     return map_batches(parts, lambda batches: _batches(read_back(batches), schema), _DIGESTS)
 
 
-def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+def _in_parts(turns: DataFrame, part_turns: int, with_opener: bool) -> DataFrame:
     """Turns in order, each with its conversation's ``total`` and its part's ``first_turn``.
 
     A count without the texts finds the long conversations. They are spread by stretches of turn
-    numbers, and the count tells each stretch how many turns come before it.
+    numbers, and the count tells each stretch how many turns come before it. ``with_opener`` hands
+    the conversation's first turn to the first row of each stretch.
     """
     stretch = F.struct("conv_id", F.floor(F.col("turn") / part_turns).alias("number"))
     rows = turns.select(
@@ -181,17 +212,24 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     )
     conversation = Window.partitionBy("stretch.conv_id")
     so_far = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("stretch.number")))
-    counted = rows.groupBy("stretch").count()
+    counted = rows.groupBy("stretch").agg(F.count("*").alias("count"), F.min("turn").alias("lowest"))
     long_stretches = counted.select(
         "stretch",
+        "lowest",
         (so_far - F.col("count")).alias("before"),
         F.sum("count").over(conversation).alias("total"),
     ).where(F.col("total") > part_turns)
+    handed_on = []
+    if with_opener:
+        long_stretches = _with_openers(broadcast_if_small(long_stretches), rows)
+        handed_on = ["opener"]
 
     together = Window.partitionBy("conv_id", "before")
     together = together.orderBy(F.asc_nulls_last("turn"), "role", "text")
     everything = together.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = rows.join(broadcast_if_small(long_stretches), "stretch", "left").withColumns(
+    marked = rows.join(broadcast_if_small(long_stretches), "stretch", "left")
+    on_first_rows = {name: F.expr(f"if(turn <=> lowest, {name}, NULL)") for name in handed_on}
+    placed = marked.withColumns(on_first_rows).withColumns(
         {
             "place": F.row_number().over(together) - 1,
             "total": F.coalesce("total", F.count("*").over(everything)),
@@ -199,10 +237,18 @@ def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     )
     first_turn = F.zeroifnull("before") + F.col("place") - F.col("place") % part_turns
     return placed.sortWithinPartitions("conv_id", "before", "place").select(
-        "conv_id", first_turn.alias("first_turn"), "total", "role", "text"
+        "conv_id", first_turn.alias("first_turn"), "total", "role", "text", *handed_on
     )
 
 
+def _with_openers(stretches: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the ``opener``, the first turn of each stretch's conversation."""
+    conversation = F.struct("stretch.conv_id").alias("conversation")
+    opening = rows.join(stretches.where("before = 0"), "stretch").where("turn <=> lowest")
+    openers = opening.groupBy(conversation).agg(F.min(F.struct("role", "text")).alias("opener"))
+    return stretches.select("*", conversation).join(openers, "conversation").drop("conversation")
+
+
 def _rows(batches: Batches, bulky_column: str) -> Iterator[dict[str, Any]]:
     for batch in by_size(batches, bulky_column, _BATCH_BYTES):
         yield from batch.to_pylist()

@@ -1,14 +1,13 @@
 """Compiling a chat template: constants are folded, and the rest becomes nested closures.
 
 The sandbox lies in what is absent. No Python source is generated or evaluated, ``a.b`` only ever
-looks up a key, and the operations below are all that a template can do.
+looks up a key, and the operations in ``template_values`` are all that a template can do. Its memory
+and time are bounded too: it pays from a budget for what it builds, writes and repeats.
 """
 
 from __future__ import annotations
 
-import json
-import operator
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -28,46 +27,25 @@ from paceline.llm.template_syntax import (
     TemplateError,
     parse,
 )
+from paceline.llm.template_values import (
+    BUILDING,
+    LOOKING,
+    ONLY_FIRST_TURN,
+    Budget,
+    Turns,
+    apply_paid,
+    as_text,
+)
 
+# Compiling may take so many characters. So may each turn, plus a multiple of its own length and of
+# the first turn's.
+BUDGET_CHARS = 2**20
+BUDGET_PER_CHAR = 32
 
-def _text(value: Any) -> str:
-    return "" if value is None else str(value)
-
-
-def _item(container: Any, key: Any) -> Any:
-    """An entry of a mapping, list or string; ``none`` if there is no such entry."""
-    if isinstance(container, dict):
-        return container.get(key)
-    if isinstance(container, (str, list, tuple)) and isinstance(key, int):
-        return container[key] if -len(container) <= key < len(container) else None
-    return None
-
-
-_OPERATIONS: dict[str, Callable[..., Any]] = {
-    "==": operator.eq,
-    "!=": operator.ne,
-    "<": operator.lt,
-    "<=": operator.le,
-    ">": operator.gt,
-    ">=": operator.ge,
-    "+": operator.add,
-    "-": operator.sub,
-    "%": lambda left, right: operator.index(left) % right,
-    "~": lambda left, right: _text(left) + _text(right),
-    "in": lambda item, container: item in container,
-    "not in": lambda item, container: item not in container,
-    "not": operator.not_,
-    "[]": _item,
-    "list": lambda *items: items,
-    "|trim": lambda value: _text(value).strip(),
-    "|lower": lambda value: _text(value).lower(),
-    "|upper": lambda value: _text(value).upper(),
-    "|capitalize": lambda value: _text(value).capitalize(),
-    "|length": len,
-    "|default": lambda value, fallback: fallback if value is None else value,
-    "|join": lambda items, between="": _text(between).join(map(_text, items)),
-    "|tojson": lambda value: json.dumps(value, ensure_ascii=False),
-}
+# A pass through a loop or an expression costs as much as so many characters.
+_STEP_CHARS = 16
+# No template can spell this name.
+_BUDGET = "<budget>"
 
 
 @dataclass
@@ -97,104 +75,163 @@ class Template:
     """A compiled template: an opening, one top-level loop over ``messages``, and a closing.
 
     In that loop a message has ``role`` and ``content``, and ``loop`` has ``index``, ``index0``,
-    ``first``, ``last`` and ``length``. Names set in a loop last for one pass. A turn's text
-    therefore depends on no other turn, and a long conversation can be rendered in parts.
+    ``first``, ``last`` and ``length``. Names set in a loop last for one pass. For a system prompt,
+    ``messages[0]`` can be read anywhere and the loop may run over ``messages[1:]``. A turn's text
+    therefore depends on no other turn but the first, and a long conversation can be rendered in
+    parts. Going beyond the budget raises ``TemplateError``.
     """
 
     def __init__(self, source: str, constants: Mapping[str, Any] | None = None) -> None:
         self._constants = dict(constants or {})
-        tree = parse(source)
-        loops = [
-            place
-            for place, node in enumerate(tree)
-            if isinstance(node, For) and node.items == Name("messages")
-        ]
-        if len(loops) != 1:
-            raise TemplateError("a template needs exactly one top-level loop over messages")
-        (place,) = loops
-        known: Known = {name: Constant(value) for name, value in self._constants.items()}
-        self._message = tree[place].name
-        self._opening = _step(fold(tree[:place], known))
-        self._turn = _step(fold(tree[place].body, _in_loop(known, self._message)))
-        self._closing = _step(fold(tree[place + 1 :], known))
+        try:
+            self._compile(parse(source))
+        except RecursionError as error:
+            raise TemplateError("the template is nested too deeply") from error
 
     def render(
-        self, messages: Sequence[dict[str, str]], first: int = 0, total: int | None = None
+        self,
+        messages: Sequence[dict[str, str]],
+        first: int = 0,
+        total: int | None = None,
+        first_turn: dict[str, str] | None = None,
     ) -> Rendering:
-        """Render a conversation, or the part of one of ``total`` turns that starts at ``first``."""
+        """Render a conversation, or the part of one of ``total`` turns that starts at ``first``.
+
+        Where the template ``reads_first_turn``, later parts need to be given it.
+        """
         total = len(messages) if total is None else total
-        scope, out = dict(self._constants), Rendering()
+        first_turn = messages[0] if messages and first == 0 else first_turn
+        allowance, out = BUDGET_CHARS + _share(first_turn or {}), Rendering()
+        scope = {**self._constants, "messages": Turns(first_turn, total), _BUDGET: Budget(allowance)}
         self._opening(scope, out if first == 0 else Rendering())
-        _repeat(self._turn, self._message, enumerate(messages, first), total, scope, out)
+        if not isinstance(turns := self._turns(scope), Turns):
+            raise TemplateError("the top-level loop does not run over messages")
+        for index, message in enumerate(messages, first - turns.skipped):
+            if index >= 0:
+                own = {self._message: message, _BUDGET: Budget(allowance + _share(message))}
+                self._turn({**scope, **own, "loop": _position(index, len(turns))}, out)
         if first + len(messages) == total:
             self._closing(scope, out)
         return out
 
+    def _compile(self, tree: Block) -> None:
+        names, self.reads_first_turn = {"messages"}, False
+        for node in _nodes(tree, set()):
+            match node:
+                case Assign(name, value) if _is_turns(value, names):
+                    names.add(name)
+                case Apply("[]", (whole, key)) if _is_turns(whole, names):
+                    if key != Constant(0):
+                        raise TemplateError(ONLY_FIRST_TURN)
+                    self.reads_first_turn = True
+        is_turn_loop = [isinstance(node, For) and _is_turns(node.items, names) for node in tree]
+        if sum(is_turn_loop) != 1:
+            raise TemplateError("a template needs exactly one top-level loop over messages")
+        place, budget = is_turn_loop.index(True), Budget(BUDGET_CHARS)
+        known: Known = {name: Constant(value) for name, value in self._constants.items()}
+        known["messages"], self._message = Name("messages"), tree[place].name
+        self._opening = _step(fold(tree[:place], known, budget))
+        self._turns = _reader(_fold_value(tree[place].items, known, budget))
+        self._turn = _step(fold(tree[place].body, _in_loop(known, self._message), budget))
+        self._closing = _step(fold(tree[place + 1 :], known, budget))
+
 
-def fold(block: Block, known: Known) -> Block:
+def fold(block: Block, known: Known, budget: Budget | None = None) -> Block:
     """Compute all that is constant, drop dead branches and merge adjacent text.
 
     ``known`` is updated with the block's assignments.
     """
     folded: list[Statement] = []
+    budget = budget or Budget(BUDGET_CHARS)
     for statement in block:
-        for result in _fold_statement(statement, known):
+        for result in _fold_statement(statement, known, budget):
             match folded[-1:], result:
                 case [Emit(Constant(before))], Emit(Constant(after)):
-                    folded[-1] = Emit(Constant(_text(before) + _text(after)))
+                    budget.spend(len(as_text(after)))
+                    folded[-1] = Emit(Constant(as_text(before) + as_text(after)))
                 case _:
                     folded.append(result)
     return tuple(folded)
 
 
-def _fold_statement(statement: Statement, known: Known) -> Block:
+def _fold_statement(statement: Statement, known: Known, budget: Budget) -> Block:
     match statement:
         case Emit(value):
-            return (Emit(_fold_value(value, known)),)
+            return (Emit(_fold_value(value, known, budget)),)
         case Assign(name, value):
-            value = _fold_value(value, known)
+            value = _fold_value(value, known, budget)
             known[name] = value if isinstance(value, Constant) else Name(name)
             return (Assign(name, value),)
         case Generation(body):
-            return (Generation(fold(body, known)),)
+            return (Generation(fold(body, known, budget)),)
         case For(name, items, body):
-            return (For(name, _fold_value(items, known), fold(body, _in_loop(known, name))),)
+            items = _fold_value(items, known, budget)
+            return (For(name, items, fold(body, _in_loop(known, name), budget)),)
         case If(test, then, otherwise):
-            test = _fold_value(test, known)
+            test = _fold_value(test, known, budget)
             if isinstance(test, Constant):
-                return fold(then if test.value else otherwise, known)
+                return fold(then if test.value else otherwise, known, budget)
             outcomes = dict(known), dict(known)
-            result = If(test, fold(then, outcomes[0]), fold(otherwise, outcomes[1]))
+            result = If(test, fold(then, outcomes[0], budget), fold(otherwise, outcomes[1], budget))
             bindings = [binding for outcome in outcomes for binding in outcome.items()]
             changed = [name for name, value in bindings if value is not known.get(name)]
             known.update({name: Name(name) for name in changed})
             return (result,)
 
 
-def _fold_value(value: Expression, known: Known) -> Expression:
+def _fold_value(value: Expression, known: Known, budget: Budget) -> Expression:
+    budget.spend(_STEP_CHARS)
     match value:
         case Name(name):
             if name not in known:
                 raise TemplateError(f"{name!r} is not defined here")
             return known[name]
         case Choice(test, then, otherwise):
-            test = _fold_value(test, known)
+            test = _fold_value(test, known, budget)
             if isinstance(test, Constant):
-                return _fold_value(then if test.value else otherwise, known)
-            return Choice(test, _fold_value(then, known), _fold_value(otherwise, known))
+                return _fold_value(then if test.value else otherwise, known, budget)
+            return Choice(test, *(_fold_value(side, known, budget) for side in (then, otherwise)))
+        case Apply("is defined" | "|default" as asks, (Name(name), *rest)) if name not in known:
+            return _fold_value(Apply(asks, (Constant(None), *rest)), known, budget)
         case Apply(operation, operands):
-            if operation not in _OPERATIONS:
-                raise TemplateError(f"unknown filter {operation[1:]!r}")
-            operands = tuple(_fold_value(operand, known) for operand in operands)
-            if not all(isinstance(operand, Constant) for operand in operands):
-                return Apply(operation, operands)
-            try:
-                return Constant(_OPERATIONS[operation](*(operand.value for operand in operands)))
-            except (TypeError, ArithmeticError) as error:
-                raise TemplateError(f"cannot apply {operation!r}: {error}") from error
+            if operation not in LOOKING and operation not in BUILDING:
+                raise TemplateError(f"the language has no {operation!r}")
+            value = Apply(operation, tuple(_fold_value(part, known, budget) for part in operands))
+            if all(isinstance(operand, Constant) for operand in value.operands):
+                try:
+                    return Constant(_reader(value)({_BUDGET: budget}))
+                except (TypeError, ArithmeticError) as error:
+                    raise TemplateError(f"cannot apply {operation!r}: {error}") from error
     return value
 
 
+def _nodes(nodes: Iterable[Any], seen: set[int]) -> Iterator[Statement | Expression]:
+    """Every statement and expression in some nodes once, in the order of the source."""
+    for node in nodes:
+        if isinstance(node, tuple):
+            yield from _nodes(node, seen)
+        elif isinstance(node, Statement | Expression) and id(node) not in seen:
+            seen.add(id(node))
+            yield node
+            yield from _nodes(vars(node).values(), seen)
+
+
+def _is_turns(value: Expression, names: set[str]) -> bool:
+    """Whether an expression can stand for the messages, which go by these names."""
+    match value:
+        case Name(name):
+            return name in names
+        case Apply("[:]", (whole, *_)):
+            return _is_turns(whole, names)
+        case Choice(_, then, otherwise):
+            return _is_turns(then, names) or _is_turns(otherwise, names)
+    return False
+
+
+def _share(message: Mapping[str, str]) -> int:
+    return BUDGET_PER_CHAR * sum(map(len, message.values()))
+
+
 def _in_loop(known: Known, item: str) -> Known:
     return {**known, item: Name(item), "loop": Name("loop")}
 
@@ -209,17 +246,19 @@ def _reader(value: Expression) -> Callable[[Scope], Any]:
         case Choice(test, then, otherwise):
             holds, first, second = map(_reader, (test, then, otherwise))
             return lambda scope: first(scope) if holds(scope) else second(scope)
-        case Apply(operation, operands):
-            apply, readers = _OPERATIONS[operation], list(map(_reader, operands))
+        case Apply(operation, operands) if operation in LOOKING:
+            apply, readers = LOOKING[operation], list(map(_reader, operands))
             return lambda scope: apply(*[read(scope) for read in readers])
+        case Apply(operation, operands):
+            readers = list(map(_reader, operands))
+            return lambda scope: apply_paid(operation, [r(scope) for r in readers], scope[_BUDGET])
 
 
 def _step(node: Statement | Block) -> Step:
     """The closure that runs a statement or a block."""
     match node:
         case Emit(value):
-            read = _reader(value)
-            return lambda scope, out: out.write(_text(read(scope)))
+            return _emit_step(_reader(value))
         case Assign(name, value):
             read = _reader(value)
             return lambda scope, out: scope.update({name: read(scope)})
@@ -239,10 +278,20 @@ def _step(node: Statement | Block) -> Step:
     return steps[0] if len(steps) == 1 else run_all
 
 
+def _emit_step(read: Callable[[Scope], Any]) -> Step:
+    def run(scope: Scope, out: Rendering) -> None:
+        scope[_BUDGET].spend(len(text := as_text(read(scope))))
+        out.write(text)
+
+    return run
+
+
 def _loop_step(name: str, read_items: Callable[[Scope], Any], body: Step) -> Step:
     def run(scope: Scope, out: Rendering) -> None:
         items = read_items(scope) or ()
-        _repeat(body, name, enumerate(items), len(items), scope, out)
+        scope[_BUDGET].spend(_STEP_CHARS * len(items))
+        for index, item in enumerate(items):
+            body({**scope, name: item, "loop": _position(index, len(items))}, out)
 
     return run
 
@@ -256,15 +305,7 @@ def _generation_step(body: Step) -> Step:
     return run
 
 
-def _repeat(
-    body: Step,
-    name: str,
-    items: Iterable[tuple[int, Any]],
-    total: int,
-    scope: Scope,
-    out: Rendering,
-) -> None:
-    for index, item in items:
-        position = {"index0": index, "index": index + 1, "length": total}
-        loop = {**position, "first": index == 0, "last": index == total - 1}
-        body({**scope, name: item, "loop": loop}, out)
+def _position(index: int, total: int) -> dict[str, int]:
+    """What ``loop`` tells a pass about its place."""
+    ends = {"first": index == 0, "last": index == total - 1}
+    return {"index0": index, "index": index + 1, "length": total, **ends}

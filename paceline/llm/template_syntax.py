@@ -8,9 +8,9 @@ The language is a small part of Jinja::
     {% generation %} text that the model should learn to write {% endgeneration %}
 
 A ``-`` inside either end of a tag strips the white space beside it. Expressions have strings,
-integers, lists, ``true``, ``false``, ``none``, names, ``a.b``, ``a[b]``, ``a | filter(b)``,
-``+ - % ~``, comparisons, ``in``, ``not``, ``and``, ``or`` and ``a if test else b``. There are no
-calls, imports or macros.
+integers, lists, ``true``, ``false``, ``none``, names, ``a.b``, ``a[b]``, ``a[b:c]``,
+``a | filter(b)``, ``+ - % ~``, comparisons, ``in``, ``is defined``, ``is none``, ``is string``,
+``not``, ``and``, ``or`` and ``a if test else b``. There are no calls, imports or macros.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ class Name:
 
 @dataclass(frozen=True)
 class Apply:
-    """An operator or a filter."""
+    """An operator, a filter or a test."""
 
     operation: str
     operands: tuple[Expression, ...]
@@ -218,14 +218,25 @@ class _Parser:
             if self.accept("."):
                 value = Apply("[]", (value, Constant(self.name())))
             elif self.accept("["):
-                value = Apply("[]", (value, self.expression()))
+                value = self.subscript(value)
                 self.expect("]")
+            elif self.accept("is"):
+                is_negated = self.accept("not")
+                value = Apply(f"is {self.name()}", (value,))
+                value = Apply("not", (value,)) if is_negated else value
             elif self.accept("|"):
                 name = self.name()
                 value = Apply(f"|{name}", (value, *(self.listed(")") if self.accept("(") else ())))
             else:
                 return value
 
+    def subscript(self, whole: Expression) -> Expression:
+        start = Constant(None) if self.tokens[0] == ":" else self.expression()
+        if not self.accept(":"):
+            return Apply("[]", (whole, start))
+        end = Constant(None) if self.tokens[0] == "]" else self.expression()
+        return Apply("[:]", (whole, start, end))
+
     def atom(self) -> Expression:
         if self.accept("("):
             inner = self.expression()

@@ -6,7 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from paceline.llm.chat import ChatFormat, Escaping, digest_conversations, format_conversations
+from paceline.llm.chat import (
+    ChatFormat,
+    Escaping,
+    digest_conversations,
+    format_conversations,
+    join_parts,
+)
 from tests.llm.corpus import ODD_TEXTS, table, with_clashes
 from tests.support import CROWDED, assert_same_rows, configured, records
 
@@ -64,6 +70,18 @@ def test_parts_know_their_place_in_the_whole_conversation(spark):
     assert [part["formatted"] for part in parts] == ["[1/5 2/5 ", "3/5 4/5 ", "5/5 ]"]
 
 
+def test_joined_parts_equal_the_conversation_rendered_at_once(spark):
+    learned = "{% generation %}{{ m.content }}{% endgeneration %}"
+    reminding = ChatFormat("{% for m in messages[1:] %}{{ messages[0].content }}" + learned + "{% endfor %}")
+    numbers = [-3, -3, 0, 1, 1, 1, 1, 9, None, None, None]
+    rows = [(conv, n, "user", f"😀{conv}{at}") for conv in (1, None) for at, n in enumerate(numbers)]
+    said = turns(spark, [*rows, (2, 0, "system", "s"), (2, 1, "user", "u")])
+
+    with configured(spark, CROWDED):
+        joined = records(join_parts(format_conversations(said, reminding, part_turns=2)))
+    assert_same_rows(joined, format_conversations(said, reminding))
+
+
 def test_no_rows_give_no_rows(spark):
     assert digest_conversations(format_conversations(turns(spark, []))).count() == 0
 

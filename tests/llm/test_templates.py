@@ -63,7 +63,9 @@ def test_attributes_of_python_objects_are_out_of_reach():
         per_turn("{{ open('file') }}"),
         per_turn("{{ m | attr('x') }}"),
         per_turn("{{ undefined }}"),
-        per_turn("{{ messages[0] }}"),
+        per_turn("{{ messages[1] }}"),
+        per_turn("{{ m is callable }}"),
+        per_turn("{{ " + "(" * 2000 + "1" + ")" * 2000 + " }}"),
         per_turn("{{ '%9999999999d' % 1 }}"),
         per_turn("{{ 9 ** 9 }}"),
         per_turn("{% if m %}"),
@@ -76,3 +78,43 @@ def test_attributes_of_python_objects_are_out_of_reach():
 def test_faulty_templates_are_rejected_when_compiled(source):
     with pytest.raises(TemplateError):
         Template(source)
+
+
+@pytest.mark.parametrize("system", [[], [{"role": "system", "content": "Be kind"}]])
+def test_a_system_prompt_is_taken_from_the_first_turn_in_every_part(system):
+    template = Template(
+        "{% if messages[0].role == 'system' %}"
+        "{% set rules = messages[0]['content'] %}{% set rest = messages[1:] %}"
+        "{% else %}{% set rest = messages %}{% endif %}"
+        "{% for m in rest %}{{ loop.index0 }}{{ m.role[:1] }}"
+        "{{ '<' ~ rules ~ '>' if loop.last and rules is defined }}{% endfor %}"
+        "{{ rest | length }}{{ '?' if tools is not defined }}{{ bos | default('') }}"
+    )
+    said, expected = system + MESSAGES, "0u1a" + "<Be kind>" * len(system) + "2?"
+
+    parts = [template.render([m], n, len(said), said[0]).text for n, m in enumerate(said)]
+    assert template.reads_first_turn
+    assert template.render(said).text == "".join(parts) == expected
+
+
+@pytest.mark.parametrize("start", ["'xy'", "m.content"])
+@pytest.mark.parametrize(
+    "greedy",
+    [
+        "{% set a = a ~ a %}" * 40,
+        "{% set a = [a, a] %}" * 40,
+        "{% set a = a | join(a) %}" * 40,
+        "{% set a = a ~ a ~ a ~ a %}" + "{% for _ in a %}" * 20 + "{% endfor %}" * 20,
+        "{{ " + "(" * 40 + "m" + " or a)" * 40 + " }}",
+    ],
+    ids=["text", "list", "join", "loops", "choices"],
+)
+def test_a_greedy_template_is_stopped_whether_it_is_compiled_or_rendered(start, greedy):
+    with pytest.raises(TemplateError, match="budget"):
+        Template(per_turn("{% set a = " + start + " %}" + greedy)).render(MESSAGES)
+
+
+def test_the_budget_grows_with_a_turn_so_that_none_is_too_long():
+    long = [{"role": "user", "content": "ab" * 2**21}]
+
+    assert Template(per_turn("{{ m.content | upper ~ '.' }}")).render(long).length == 2**22 + 1

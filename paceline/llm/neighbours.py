@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by inner product, with multiprobe p-stable hashing.
 
 One more coordinate puts all vectors on a sphere, where the largest inner product is the smallest
-distance (Bachrach et al., 2014). A short first search gives each query a floor under its k-th best
-score. The query then visits buckets in order of estimated success until a neighbour at that floor
-would be found with the wanted probability, so easy queries stop early and hard ones go on. The
-candidates of all tables are merged and ranked by their exact scores.
+distance (Bachrach et al., 2014). Each query scouts one table for a floor under its k-th best score,
+probing further until that floor is close. It then visits the buckets of all tables in order of
+estimated success, until a neighbour at the floor would be found with the wanted probability. Easy
+queries stop early and hard ones go on, and only a few times k rows per query clear the floor at any
+size. These candidates are merged and ranked by their exact scores.
 
 Buckets are packed into cells, and a query travels only to the cells that it probes. A cell with
 too many rows or visitors is split on both sides. A query that the tables cannot serve is compared
@@ -30,6 +31,8 @@ from paceline.scale.joins import broadcast_if_small
 
 _FIRST_PROBES = 32
 _PROBE_GROWTH = 4
+# Scouting ends once it would find this share of the rows above its floor.
+_SCOUT_RECALL = 0.4
 # The most numbers in one working array of a task.
 _WORKING_SIZE = 2**20
 # Scores from a matrix product are trusted to this share of the product of the norms.
@@ -83,11 +86,27 @@ def nearest_neighbours(
     )
     index = _Index(hashes, radius or 1.0, math.ceil(2 * (size + 1) / search.tile_rows), search)
 
-    scout = replace(index, hashes=hashes.first_table())
-    first = save_table(_best(scout.candidates(rows, queries), search.k), "first-neighbours")
-    floors = first.where(F.col("rank") == search.k).select("query_id", F.col("score").alias("floor"))
-    found = index.candidates(rows, queries.join(floors, "query_id", "left"))
-    return _best(found.unionByName(first.drop("rank")), search.k)
+    best = _scout(replace(index, hashes=hashes.first_table()), rows, queries)
+    found = index.candidates(rows, index.visits(_with_floors(queries, best, search.k)))
+    return _best(found.unionByName(best.drop("rank")), search.k)
+
+
+def _scout(index: _Index, rows: DataFrame, queries: DataFrame) -> DataFrame:
+    """Each query's best rows so far, from ever longer probe sequences that each raise its floor."""
+    k, probes = index.search.k, _FIRST_PROBES
+    visits = index.visits(queries.withColumn("floor", F.lit(None).cast("double")), probes)
+    best = save_table(_best(index.candidates(rows, visits), k), "scouted")
+    while (probes := probes * _PROBE_GROWTH) <= index.search.max_probes:
+        if (visits := index.visits(_with_floors(queries, best, k), probes)).isEmpty():
+            break
+        found = index.candidates(rows, visits).unionByName(best.drop("rank"))
+        best = save_table(_best(found, k), "scouted")
+    return best
+
+
+def _with_floors(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
+    return queries.join(floors, "query_id", "left")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -118,12 +137,15 @@ class _Index:
     cells: int
     search: Search
 
-    def candidates(self, rows: DataFrame, queries: DataFrame) -> DataFrame:
-        """Each query's best rows in every cell it visits. Without a ``floor`` it probes briefly."""
-        placed = map_batches(rows, self._place, f"{rows.schema.toDDL()}, cell long, bucket long")
+    def visits(self, queries: DataFrame, probes: int | None = None) -> DataFrame:
+        """The cells and buckets that queries with a ``floor`` look at; as scouts, ``probes`` many."""
         schema = f"{queries.schema.toDDL()}, cell long, buckets array<long>"
         spread = queries.repartition(self.cells * len(self.hashes.shifts), "query_id")
-        visits = save_table(map_batches(spread, self._visit, schema), "probes")
+        return save_table(map_batches(spread, partial(self._visit, probes), schema), "probes")
+
+    def candidates(self, rows: DataFrame, visits: DataFrame) -> DataFrame:
+        """Each query's best rows in every cell it visits, as far as they reach its floor."""
+        placed = map_batches(rows, self._place, f"{rows.schema.toDDL()}, cell long, bucket long")
 
         def parts(side: DataFrame, name: str) -> DataFrame:
             return side.groupBy("cell").agg(F.ceil(F.count("*") / self.search.tile_rows).alias(name))
@@ -158,18 +180,29 @@ class _Index:
                 in_cells = batch.append_column("cell", pa.array(self._cells_of(buckets, table)))
                 yield in_cells.append_column("bucket", pa.array(buckets))
 
-    def _visit(self, batches: Batches) -> Batches:
+    def _visit(self, probes: int | None, batches: Batches) -> Batches:
         for batch in batches:
             vectors = _matrix(batch["embedding"], self._dimensions)
             norms = np.maximum(np.linalg.norm(vectors, axis=1), np.finfo(float).tiny)
             points = np.c_[vectors / norms[:, None], np.zeros(len(batch))]
-            if "floor" in batch.schema.names:
-                floors = batch["floor"].fill_null(-math.inf).to_numpy()
-                yield from self._probe_enough(batch, points, floors / norms / self.radius)
-                continue
-            for part in self._parts(np.arange(len(batch)), _FIRST_PROBES):
-                buckets, _ = self.hashes.probes(points[part], np.zeros(len(part)), _FIRST_PROBES)
-                yield self._visits(batch.take(part), buckets, np.full(len(part), _FIRST_PROBES))
+            cosines = batch["floor"].fill_null(-math.inf).to_numpy() / norms / self.radius
+            if probes is None:
+                yield from self._probe_enough(batch, points, cosines)
+            else:
+                yield from self._probe_further(batch, points, np.maximum(cosines, 0), probes)
+
+    def _probe_further(
+        self, queries: pa.RecordBatch, points: np.ndarray, cosines: np.ndarray, count: int
+    ) -> Batches:
+        """``count`` probes for each scout whose last, shorter sequence fell short."""
+        going_on = np.ones(len(queries), bool)
+        if (earlier := count // _PROBE_GROWTH) >= _FIRST_PROBES:
+            for part in self._parts(np.arange(len(queries)), earlier):
+                _, chances = self.hashes.probes(points[part], cosines[part], earlier)
+                going_on[part] = chances.sum(axis=(1, 2)) < _SCOUT_RECALL
+        for part in self._parts(np.flatnonzero(going_on), count):
+            buckets, _ = self.hashes.probes(points[part], cosines[part], count)
+            yield self._visits(queries.take(part), buckets, np.full(len(part), count))
 
     def _probe_enough(
         self, queries: pa.RecordBatch, points: np.ndarray, cosines: np.ndarray

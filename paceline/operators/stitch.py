@@ -5,18 +5,16 @@ session's end. That end is the first piece's start plus all durations, so pauses
 decision depends on those before it. The rows are therefore walked through in order, in packs that
 start at a row which opens a session whatever came before. An ordinary account has about a pack per
 quarter. A crowded one has packs of bounded size; where a chain of rows offers no such place to cut,
-it is walked in legs that hand on their open session.
+``long_chains`` finds the rows that really do open a session.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.arrays import running_fold
+from paceline.operators.long_chains import Band, leg_openers
 from paceline.scale.crowding import Ordering, along_timelines, crowded_limit
 from paceline.scale.ordered import (
     OrderedRows,
@@ -26,6 +24,7 @@ from paceline.scale.ordered import (
     previous_row,
     running_min,
     running_sum,
+    sum_before,
 )
 from paceline.schema import SESSION_COLUMNS, TIMELINE_ORDER
 from paceline.session import checkpoint
@@ -76,18 +75,14 @@ def join_pieces(rows: DataFrame, max_gap_min: float, ordering: Ordering) -> Data
     max_gap_ms = round(max_gap_min * _MINUTE_MS)
     others = [name for name in rows.columns if name not in ("athlete_id", *TIMELINE_ORDER)]
     columns = [*TIMELINE_ORDER, *others]
-
-    def walk(packed: DataFrame) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct(*columns))).alias("run")
-        last_first = F.posexplode(F.reverse(_sessions_of_run(max_gap_ms))).alias("_later", "parts")
-        runs = packed.groupBy("athlete_id", "_pack").agg(in_order)
-        return runs.select("athlete_id", "_pack", last_first)
-
     if ordering is SlicedRows:
-        sessions = _walk_in_legs(checkpoint(pack_crowded(rows, max_gap_ms)), walk)
+        packed = _cut_long_chains(checkpoint(pack_crowded(rows, max_gap_ms)), max_gap_ms)
     else:
-        sessions = walk(_pack_by_quarter(rows, max_gap_ms))
-    return sessions.drop("_pack", "_later").selectExpr(
+        packed = _pack_by_quarter(rows, max_gap_ms)
+    in_order = F.sort_array(F.collect_list(F.struct(*columns))).alias("run")
+    runs = packed.groupBy("athlete_id", "_pack").agg(in_order)
+    sessions = runs.select("athlete_id", F.explode(_sessions_of_run(max_gap_ms)).alias("parts"))
+    return sessions.selectExpr(
         "*",
         *(f"parts[0].{name} AS {name}" for name in columns if name not in _COMBINED),
         *(
@@ -145,7 +140,8 @@ def pack_crowded(rows: DataFrame, max_gap_ms: int) -> DataFrame:
 
     A row that cannot follow its neighbour opens a session, and starts a new chain. Within a chain,
     a session's pause is the sum of the gaps between its pieces and is never negative, so a row
-    that takes the chain's sum of gaps to a new low opens a session too.
+    that takes the chain's sum of gaps to a new low opens a session too. ``_link`` has each row's
+    ``place``, that of the last such opener as its ``chain``, and the exact sum of gaps.
     """
     leg_rows = max(int(crowded_limit(rows.sparkSession) * _LEG_SHARE), _MIN_LEG_ROWS)
     gap, pack = _gap_if_close(max_gap_ms), F.floor(F.col("_opener._place") / (leg_rows // 2))
@@ -153,28 +149,38 @@ def pack_crowded(rows: DataFrame, max_gap_ms: int) -> DataFrame:
         SlicedRows.of(rows, ["athlete_id"], TIMELINE_ORDER)
         .scan(
             _previous=previous_row("start_time", "sport", "duration_min"),
-            _place=running_sum(F.lit(1)),
+            _place=sum_before(F.lit(1)),
         )
+        .derive(_place=F.zeroifnull("_place") + 1)
         .scan(
             _chain=running_sum(gap.isNull().cast("int")),
             _level=running_sum(F.zeroifnull(F.ceil(gap))),
+            _earlier_gaps=sum_before(F.zeroifnull(gap)),
         )
         .scan(_opener=running_min(F.struct(-F.col("_chain"), "_level", "_place")))
     )
     leg = F.floor((F.col("_place") - pack * (leg_rows // 2)) / leg_rows)
-    return scanned.rows.select(*rows.columns, pack.alias("_pack"), leg.alias("_leg"))
+    level = (F.zeroifnull("_earlier_gaps") + F.zeroifnull(gap)).alias("level")
+    link = F.struct(F.col("_opener._place").alias("chain"), F.col("_place").alias("place"), level)
+    marks = pack.alias("_pack"), leg.alias("_leg"), link.alias("_link")
+    return scanned.rows.select(*rows.columns, *marks)
 
 
-def _walk_in_legs(packed: DataFrame, walk: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Walk all packs one leg at a time, each leg starting with the session left open before it."""
+def _cut_long_chains(packed: DataFrame, max_gap_ms: int) -> DataFrame:
+    """In chains that run over several legs, start a new pack at each leg's first opener."""
     (last_leg,) = packed.agg(F.max("_leg")).first()
-    finished, rows = [], packed.where("_leg = 0")
-    for leg in range(1, (last_leg or 0) + 1):
-        sessions = checkpoint(walk(rows))
-        finished.append(sessions.where("_later > 0"))
-        left_open = sessions.where("_later = 0").select("athlete_id", "_pack", F.inline("parts"))
-        rows = left_open.unionByName(packed.where(F.col("_leg") == leg).drop("_leg"))
-    return reduce(DataFrame.unionByName, finished, walk(rows))
+    if not last_leg:
+        return packed
+    rows = packed.selectExpr("*", "_link.chain", "_leg AS leg")
+    long = checkpoint(
+        rows.where("leg > 0").groupBy("athlete_id", "chain").agg(F.max("leg").alias("last"))
+    )
+    legs = long.selectExpr("athlete_id", "chain", "explode(sequence(0L, last)) AS leg")
+    in_long_chains = rows.join(legs, legs.columns, "semi")
+    links = in_long_chains.select(*legs.columns, "_link.place", "_link.level")
+    openers = leg_openers(checkpoint(links), Band(-0.5, max_gap_ms + 0.5), last_leg + 1)
+    pack = F.expr("nvl(-if(_link.place >= entry, entry, before), _pack)")
+    return rows.join(openers, legs.columns, "left").withColumn("_pack", pack)
 
 
 def _merge_simultaneous(pieces: DataFrame) -> DataFrame:

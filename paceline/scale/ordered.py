@@ -40,7 +40,11 @@ class Reducer:
     combine: Callable[[Column, Column], Column]
 
 
-_SUM = Reducer(F.sum, lambda value, _: F.sum(value), lambda own, other: own + F.zeroifnull(other))
+_SUM = Reducer(
+    F.sum,
+    lambda value, _: F.sum(value),
+    lambda own, other: F.coalesce(own, F.lit(0)) + F.zeroifnull(other),
+)
 _MIN = Reducer(F.min, lambda value, _: F.min(value), F.least)
 _MAX = Reducer(F.max, lambda value, _: F.max(value), F.greatest)
 _FIRST = Reducer(
@@ -94,6 +98,11 @@ def running_sum(value: Column) -> Scan:
     return Scan(value, _SUM, Reach.ROWS_SO_FAR)
 
 
+def sum_before(value: Column) -> Scan:
+    """The sum over earlier rows, in which tied rows count one after the other."""
+    return Scan(value, _SUM, Reach.EARLIER_ROWS)
+
+
 def running_min(value: Column) -> Scan:
     """The lowest value through this row."""
     return Scan(value, _MIN, Reach.ROWS_SO_FAR)

@@ -1,10 +1,12 @@
 """Removing copies, joining pieces and filling thresholds, for ordinary and crowded accounts."""
 
+import random
 from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 
-from paceline.operators import audit
+from paceline.operators import audit, long_chains
 from paceline.operators.cleaning import clean_activities
 from paceline.operators.dedup import dedup_sessions, dedup_sessions_on_grid
 from paceline.operators.repeats import as_submissions, merge_repeats
@@ -183,6 +185,23 @@ def test_sessions_cross_the_legs_and_packs_of_long_chains(spark):
         assert_same_rows(stitch_sessions(activities(spark, rows)), brute_force.stitch(rows))
 
 
+def test_the_rounds_for_a_long_chain_grow_with_the_logarithm_of_its_legs(spark):
+    draw, rows = random.Random(5), []
+    for name, usual in (
+        ("restless", [7, 50, 200]), ("steady", [0] * 150), ("wavering", [0, 1, 3, -2])
+    ):
+        gaps_s = [100, *draw.choices([*usual, 360, 90], k=4000)]
+        seconds = accumulate(60 + gap for gap in gaps_s)
+        rows += [activity(name, at(seconds=second), duration_min=1.0) for second in [0, *seconds]]
+    rows = numbered(rows)
+
+    with configured(spark, CROWDED):
+        with patch.object(long_chains, "checkpoint", wraps=long_chains.checkpoint) as saves:
+            assert_same_rows(stitch_sessions(activities(spark, rows)), brute_force.stitch(rows))
+    # There are 126 legs of 32 rows.
+    assert saves.call_count == 2 + 7
+
+
 @pytest.mark.parametrize("conf", [{}, CROWDED], ids=["ordinary", "crowded"])
 def test_workouts_take_the_thresholds_that_held_at_their_start(spark, conf):
     powers = {1: 200.0, 2: 200.0, 3: 0.0}

@@ -19,11 +19,13 @@ def clean_activities(activities: DataFrame, settings: Settings = DEFAULTS) -> Da
     return traced_sessions(activities, settings).select(*SESSION_COLUMNS)
 
 
-def traced_sessions(activities: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def traced_sessions(
+    activities: DataFrame, settings: Settings = DEFAULTS, most_rows: int | None = None
+) -> DataFrame:
     """Clean sessions with what a store needs to cut their history later.
 
     ``stamps`` holds the thresholds before filling, and ``last_row_start`` the latest start among
-    the copies and pieces that went into the session.
+    the copies and pieces that went into the session. ``most_rows`` is as for ``along_timelines``.
     """
 
     def work(rows: DataFrame, ordering: Ordering) -> DataFrame:
@@ -36,7 +38,8 @@ def traced_sessions(activities: DataFrame, settings: Settings = DEFAULTS) -> Dat
         )
 
     provenance = [name for name in STAMPED_BY.values() if name in activities.columns]
-    return along_timelines(activities.select("row_id", *SESSION_COLUMNS, *provenance), work)
+    rows = activities.select("row_id", *SESSION_COLUMNS, *provenance)
+    return along_timelines(rows, work, most_rows)
 
 
 def clean_timelines(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import utc_day
@@ -59,6 +59,24 @@ def cohort_statistics(trends: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def pooled_statistics(parts: DataFrame, key: str) -> DataFrame:
+    """``cohort_statistics`` of whole cohorts, from those of the few parts that each is kept in."""
+    size, mean = F.col("cohort_size"), F.col("cohort_mean")
+    whole = Window.partitionBy(key)
+    centre = F.try_divide(F.sum(size * mean).over(whole), F.sum(size).over(whole))
+    within = (size - 1) * F.zeroifnull("cohort_sd") ** 2
+    squares = F.sum(within + size * (mean - F.col("centre")) ** 2)
+    return (
+        parts.withColumn("centre", centre)
+        .groupBy(key)
+        .agg(
+            F.sum(size).alias("cohort_size"),
+            F.max("centre").alias("cohort_mean"),
+            F.sqrt(F.try_divide(squares, F.sum(size) - 1)).alias("cohort_sd"),
+        )
+    )
+
+
 def score_against_cohort(trends: DataFrame, by_date: DataFrame) -> DataFrame:
     """``cohort_zscores`` from training days with their trend, and the statistics of each date.
 
@@ -87,7 +105,7 @@ def ramp_ranking(sessions: DataFrame) -> DataFrame:
     return rank_by_ramp(sessions.withColumn("date", utc_day("start_time")), latest_day(sessions))
 
 
-def rank_by_ramp(loads: DataFrame, last_day: Column) -> DataFrame:
+def rank_by_ramp(loads: DataFrame, last_day: Column, most_athletes: int | None = None) -> DataFrame:
     """``ramp_ranking`` from rows of ``date`` and ``load``, for the fortnights up to ``last_day``.
 
     Rest days count as 0. Athletes without load in the earlier fortnight have no ramp and come last.
@@ -104,7 +122,7 @@ def rank_by_ramp(loads: DataFrame, last_day: Column) -> DataFrame:
         .withColumn("ramp", F.try_divide("recent_load", "prior_load"))
     )
     steepest_first = [F.col("ramp").isNull(), -F.round("ramp", COMPARE_DECIMALS), "athlete_id"]
-    return with_place(ramps, steepest_first)
+    return with_place(ramps, steepest_first, most_athletes)
 
 
 def _with_scores(rows: DataFrame) -> DataFrame:

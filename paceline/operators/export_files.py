@@ -26,7 +26,7 @@ def with_file_facts(files: DataFrame) -> DataFrame:
         {
             "fingerprint": F.sha2("csv_text", 256),
             "size_bytes": F.octet_length("csv_text").cast("long"),
-            "missing_columns": _missing_columns(),
+            "missing_columns": missing_columns(),
             "records": F.greatest(F.size(_lines()) - 1, F.lit(0)).cast("long"),
         }
     )
@@ -34,28 +34,31 @@ def with_file_facts(files: DataFrame) -> DataFrame:
 
 def invalid_files(files: DataFrame) -> DataFrame:
     """The files whose header lacks a required column, and which."""
-    checked = files.select("file_id", "file_name", _missing_columns().alias("missing_columns"))
-    return checked.where(F.size("missing_columns") > 0)
+    checked = files.select("file_id", "file_name", missing_columns().alias("missing_columns"))
+    return checked.where(F.size("missing_columns") > 0).distinct()
 
 
 def file_records(files: DataFrame) -> DataFrame:
     """The records of all valid files as untrimmed text, numbered by ``record_no`` from 1.
 
-    Empty fields and absent optional columns are null. Unknown columns are ignored.
+    Empty fields and absent optional columns are null. Unknown columns are ignored. A text may be a
+    block of a larger file, with its header and the number of ``records_before`` it.
     """
-    valid = files.where(F.size(_missing_columns()) == 0).withColumn("header", _header())
+    if "records_before" not in files.columns:
+        files = files.withColumn("records_before", F.lit(0))
+    valid = files.where(F.size(missing_columns()) == 0).withColumn("header", _header())
     places = F.transform(
         F.lit(list(EXPORT_COLUMNS)), lambda name: F.array_position("header", name).cast("int") - 1
     )
     records = (
         valid.withColumn("places", places)
-        .select("file_id", "places", F.posexplode(_lines()).alias("record_no", "line"))
-        .where(F.col("record_no") > 0)
+        .select("file_id", "records_before", "places", F.posexplode(_lines()).alias("at", "line"))
+        .where(F.col("at") > 0)
         .withColumn("fields", csv_fields(F.col("line")))
     )
     return records.select(
         "file_id",
-        F.col("record_no").cast("long"),
+        F.expr("bigint(records_before) + at AS record_no"),
         *(
             non_empty(F.get("fields", F.col("places")[index])).alias(name)
             for index, name in enumerate(EXPORT_COLUMNS)
@@ -93,5 +96,6 @@ def _header() -> Column:
     return csv_fields(F.regexp_extract("csv_text", _FIRST_LINE, 1))
 
 
-def _missing_columns() -> Column:
+def missing_columns() -> Column:
+    """The required columns that the header of a ``csv_text`` lacks."""
     return F.array_except(F.lit(list(REQUIRED_COLUMNS)), _header())

@@ -16,7 +16,7 @@ from paceline.functions.parsing import (
     parse_sport,
 )
 from paceline.scale.crowding import look_up_athletes
-from paceline.schema import NUMBER_COLUMNS, REQUIRED_COLUMNS, require_columns
+from paceline.schema import EXPORT_COLUMNS, NUMBER_COLUMNS, REQUIRED_COLUMNS, require_columns
 from paceline.settings import DEFAULTS, Settings
 
 # The one source that writes the watch's wall clock, without an offset.
@@ -41,29 +41,29 @@ def load_activities(
     if strict:
         message = F.concat_ws(" ", F.lit("unreadable start_time:"), "start_time")
         is_placed = F.when(is_placed, True).otherwise(F.raise_error(message))
-    start = F.when(_is_wall_clock(), F.to_utc_timestamp(written, settings.watch_zone))
-    return rows.where(is_placed).select(
-        *keep,
-        "athlete_id",
-        start.otherwise(written).alias("start_time"),
-        parse_sport(F.col("sport"), settings.sports).alias("sport"),
-        non_empty("source").alias("source"),
-        *(parse_number(F.col(name)).alias(name) for name in NUMBER_COLUMNS),
-    )
+    return rows.where(is_placed).select(*keep, *_typed_columns(settings))
 
 
 def rejected_rows(exports: DataFrame) -> DataFrame:
     """The rows that ``load_activities`` leaves out, unchanged, with the ``reason``."""
     require_columns(exports.columns, REQUIRED_COLUMNS, "activity export")
-    reason = (
-        F.when(non_empty("athlete_id").isNull(), "no_athlete")
-        .when(non_empty("start_time").isNull(), "no_time")
-        .when(parse_instant(F.col("start_time")).isNull(), "bad_time")
-        .when(_has_misplaced_offset(), "offset_on_local_time")
-    )
+    reason = _reason(parse_instant(F.col("start_time")))
     return exports.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
+def load_or_reject(
+    exports: DataFrame, settings: Settings = DEFAULTS, *, keep: tuple[str, ...] = ("row_id",)
+) -> DataFrame:
+    """``load_activities`` and ``rejected_rows`` in one pass over the exports.
+
+    A row that cannot be loaded has a ``reason``, and its unchanged fields in the struct ``text``.
+    """
+    rows = _with_written_time(with_optional_columns(exports))
+    text = F.when(F.col("reason").isNotNull(), F.struct(*EXPORT_COLUMNS)).alias("text")
+    judged = rows.withColumn("reason", _reason(F.col("_written")))
+    return judged.select(*keep, *_typed_columns(settings), "reason", text)
+
+
 def with_optional_columns(exports: DataFrame) -> DataFrame:
     """Check the required columns, and add the optional ones that are missing as nulls."""
     require_columns(exports.columns, REQUIRED_COLUMNS, "activity export")
@@ -123,6 +123,27 @@ def home_zone_times(
     )
 
 
+def _typed_columns(settings: Settings) -> list[Column]:
+    written = F.col("_written")
+    start = F.when(_is_wall_clock(), F.to_utc_timestamp(written, settings.watch_zone))
+    return [
+        F.col("athlete_id"),
+        start.otherwise(written).alias("start_time"),
+        parse_sport(F.col("sport"), settings.sports).alias("sport"),
+        non_empty("source").alias("source"),
+        *(parse_number(F.col(name)).alias(name) for name in NUMBER_COLUMNS),
+    ]
+
+
+def _reason(written: Column) -> Column:
+    return (
+        F.when(non_empty("athlete_id").isNull(), "no_athlete")
+        .when(non_empty("start_time").isNull(), "no_time")
+        .when(written.isNull(), "bad_time")
+        .when(_has_misplaced_offset(), "offset_on_local_time")
+    )
+
+
 def _with_written_time(exports: DataFrame) -> DataFrame:
     """Add ``_written``, the start as written.
 

@@ -60,8 +60,11 @@ def volume_columns(settings: Settings) -> list[str]:
     return [f"{kind}_{sport}" for sport in (*settings.sports, "total") for kind in ("mins", "load")]
 
 
-def weekly_totals(tallies: DataFrame, settings: Settings) -> DataFrame:
-    """Volume by sport and minutes by zone per athlete and week, empty weeks included."""
+def weekly_totals(tallies: DataFrame, settings: Settings, *constants: str) -> DataFrame:
+    """Volume by sport and minutes by zone per athlete and week, empty weeks included.
+
+    ``constants`` name columns with one value per athlete, which are passed on.
+    """
     sums = {"mins_total": sum_or_zero("duration_min"), "load_total": sum_or_zero("load")}
     for sport in settings.sports:
         is_sport = F.col("sport") == sport
@@ -70,7 +73,7 @@ def weekly_totals(tallies: DataFrame, settings: Settings) -> DataFrame:
     sums |= {name: sum_or_zero(name) for name in zone_columns(settings.zones)}
     sums["hr_sessions"] = F.sum("hr_sessions")
     weeks = tallies.groupBy(
-        "athlete_id", week_start("date", settings.week_anchor).alias("week_start")
+        "athlete_id", week_start("date", settings.week_anchor).alias("week_start"), *constants
     ).agg(*(total.alias(name) for name, total in sums.items()))
     return fill_gaps(weeks, "week_start", 7, list(sums)).drop("idle_days")
 

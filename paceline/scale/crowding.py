@@ -45,13 +45,17 @@ def split_crowded(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return rows.where(~is_crowded), rows.where(is_crowded)
 
 
-def along_timelines(rows: DataFrame, work: Callable[[DataFrame, Ordering], DataFrame]) -> DataFrame:
+def along_timelines(
+    rows: DataFrame, work: Callable[[DataFrame, Ordering], DataFrame], most_rows: int | None = None
+) -> DataFrame:
     """Run ``work``, which treats every athlete on their own, in the way that suits each account.
 
     Ordinary accounts are shuffled once, and all windows and aggregates in ``work`` reuse that
-    partitioning. Crowded accounts run the same logic on slices.
+    partitioning. Crowded accounts run the same logic on slices. A caller who knows the
+    ``most_rows`` that any account has can spare the count that looks for them.
     """
-    ordinary, crowded = split_crowded(rows)
+    is_quiet = most_rows is not None and most_rows <= crowded_limit(rows.sparkSession)
+    ordinary, crowded = (rows, None) if is_quiet else split_crowded(rows)
     result = work(ordinary.repartition("athlete_id"), OrderedRows)
     return result if crowded is None else result.unionByName(work(crowded, SlicedRows))
 

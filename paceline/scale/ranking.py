@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paceline.scale.crowding import crowded_limit
 from paceline.scale.ordered import Scan, SlicedRows, group_total, running_sum
 
 
@@ -16,8 +17,16 @@ def scan_table(rows: DataFrame, order: Sequence[Column | str], **scans: Scan) ->
     return SlicedRows.of(keyed, ["_table"], ["_order"]).scan(**scans).rows.drop("_table", "_order")
 
 
-def with_place(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``place``: 1, 2, 3 and so on along ``order``, which must leave no ties."""
+def with_place(
+    rows: DataFrame, order: Sequence[Column | str], most_rows: int | None = None
+) -> DataFrame:
+    """Add ``place``: 1, 2, 3 and so on along ``order``, which must leave no ties.
+
+    Rows that are known to fit into one slice, there being ``most_rows``, are not cut into several.
+    """
+    if most_rows is not None and most_rows <= crowded_limit(rows.sparkSession):
+        place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+        return rows.withColumn("place", place.cast("long"))
     return scan_table(rows, order, place=running_sum(F.lit(1)))
 
 

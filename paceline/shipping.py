@@ -1,13 +1,19 @@
-"""Sends this package to the executors, for the jobs that run Python there."""
+"""Sends this package to the executors, and runs its functions and data sources there."""
 
 from __future__ import annotations
 
 import io
 import threading
 import zipfile
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from typing import Any
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from paceline.session import work_folder
 from paceline.sources.filesystem import Folder
@@ -15,6 +21,10 @@ from paceline.sources.filesystem import Folder
 _PACKAGE = Path(__file__).parent
 _ARCHIVE = "paceline-tasks.zip"
 _SHIPPING = threading.Lock()
+_BATCH_BYTES = 2**23
+_ROW_BYTES = 2**9
+
+Record = dict[str, Any]
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -30,3 +40,32 @@ def ship_package(spark: SparkSession) -> None:
         folder = Folder(spark, work_folder(spark, "code"))
         folder.write_bytes(_ARCHIVE, content.getvalue())
         context.addPyFile(folder.join(_ARCHIVE))
+
+
+def map_rows(rows: DataFrame, work: Callable[[Record], Iterable[Record]], schema: str) -> DataFrame:
+    """The records that ``work`` gives for rows that each stand for a file or a block of one.
+
+    They are handed back in Arrow batches of bounded size.
+    """
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+
+    def per_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for record in (out for batch in batches for row in batch.to_pylist() for out in work(row)):
+            held.append(record)
+            size += _ROW_BYTES + sum(len(v) for v in record.values() if isinstance(v, bytes))
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(held, columns)
+                held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, columns)
+
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(per_task, schema)
+
+
+def register_source(spark: SparkSession, source: type[DataSource]) -> None:
+    """Make a data source of this package known to a session, from whichever thread."""
+    ship_package(spark)
+    # Spark looks up Python sources in the calling thread's active session.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+    spark.dataSource.register(source)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from paceline.functions.parsing import BYTE_ORDER_MARK, csv_fields, parse_number
 from paceline.scale.joins import broadcast_if_small
 from paceline.schema import EXPORT_COLUMNS, PLAN_COLUMNS, REQUIRED_COLUMNS, require_columns
+from paceline.session import checkpoint
+from paceline.shipping import map_rows
+from paceline.sources import task_files
 from paceline.sources.filesystem import Folder, plain_uri
 
 # RFC 4180 with a header: inner quotes are doubled, and white space is part of the field.
@@ -97,12 +100,28 @@ def _read_by_header(
 
 def _headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each file's path and the names in its first line that is not empty."""
-    line = F.regexp_replace(F.min_by("value", "position"), f"^{BYTE_ORDER_MARK}", "")
+    can_peek = all(task_files.can_open(Folder(spark, path).uri()) for path in paths)
+    lines = _peek(spark, paths) if can_peek else _scan_for_first_lines(spark, paths)
+    line = F.regexp_replace(F.col("line").cast("string"), f"^{BYTE_ORDER_MARK}", "")
+    return lines.where("line IS NOT NULL").select("file_path", csv_fields(line).alias("header"))
+
+
+def _peek(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    files = spark.read.format("binaryFile").load(list(paths)).select("_metadata.file_path")
+    lines = map_rows(
+        files,
+        lambda file: [file | {"line": task_files.first_line(file["file_path"])}],
+        "file_path string, line binary",
+    )
+    return checkpoint(lines)
+
+
+def _scan_for_first_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """For file systems that only Spark's readers can open, which never stop early."""
     return (
         spark.read.text(list(paths))
         .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
         .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("position"))
         .groupBy("file_path")
-        .agg(line.alias("line"))
-        .select("file_path", csv_fields(F.col("line")).alias("header"))
+        .agg(F.min_by("value", "position").alias("line"))
     )

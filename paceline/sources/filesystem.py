@@ -33,6 +33,10 @@ class Folder:
         """Whether ``name``, or by default the folder itself, is there."""
         return self._files.exists(self._at(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in ``name`` and all below it."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The names that match ``pattern``, sorted."""
         depth = pattern.count("/") + 1

@@ -1,77 +1,113 @@
-"""The inbox: a folder of uploaded CSV exports, each read whole so that it can be fingerprinted.
+"""The inbox: a folder of uploaded CSV exports, each known by the fingerprint of its content.
 
 A file named ``<number>__<URL-encoded name>`` takes that number as its ``file_id``, the order of
 arrival. A name too long for the file system goes on in subfolders whose names start with ``~``.
 Other files are ordered by their modification time.
+
+Tasks list the inbox, so no list of its files reaches the driver. A file that is new is streamed
+through SHA-256 once, which also counts its lines block by block. The blocks of a large file are
+then parsed by many tasks, each numbering its records from the sum of those before it.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Iterator
+from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.functions.dates import instant_at
-from paceline.sources.filesystem import plain_uri
+from paceline.operators.export_files import missing_columns
+from paceline.session import checkpoint, shuffle_partitions
+from paceline.shipping import map_rows
+from paceline.sources import task_files
+from paceline.sources.filesystem import Folder
 
 ID_SEPARATOR = "__"
 NAME_GOES_ON = "/~"
 # The column by which a file is recognised without opening it: its path, size and time.
 RECEIPT = "receipt"
+LISTING = "uri string, size_bytes long, modified_ms long"
+BLOCK_BYTES = 2**20
 
 _NUMBERED_NAME = rf"/(-?\d+){ID_SEPARATOR}([^/]*(?:{NAME_GOES_ON}[^/]*)*)$"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _IDS_PER_MILLISECOND = 2**20
-# Spark's file stream otherwise ignores files a week older than the newest it has seen.
-_ANY_AGE = "1000000d"
+_INSPECTED = (
+    f"file_id long, file_name string, {RECEIPT} string, uri string, fingerprint string, "
+    "size_bytes long, records long, content binary, header binary, "
+    "later_blocks array<struct<start: long, length: long, checksum: long, records_before: long>>"
+)
 
 
-def read_inbox(spark: SparkSession, *paths: str, received: DataFrame | None = None) -> DataFrame:
-    """The files at ``paths`` as rows of ``file_id``, ``file_name``, ``csv_text`` and ``receipt``.
+def list_inbox(spark: SparkSession, *paths: str) -> DataFrame:
+    """The files at or below ``paths``, empty ones too, as ``with_receipts`` describes them."""
 
-    Files whose receipt is among those ``received`` are left out, and are not even opened unless
-    they are newer than a file that is taken. Spark's scan passes over files of 0 bytes, so these
-    are added from its listing.
-    """
-    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
-    names = pa.array([unquote(uri) for uri in files.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"path": names})).select(plain_uri("path"))
-    empty = listed.join(files.select(plain_uri("path")), "path", "anti")
-    if received is not None:
-        unseen = files.withColumn(RECEIPT, _receipt()).join(received, RECEIPT, "anti")
-        (oldest,) = unseen.agg(F.unix_micros(F.min("modificationTime"))).first()
-        files = files.where(F.col("modificationTime") >= instant_at(oldest))
-    empty = empty.select("path", instant_at(0), F.lit(0), F.lit(b""))
-    everything = _as_export_files(files.union(empty))
-    return everything if received is None else everything.join(received, RECEIPT, "anti")
-
-
-def stream_inbox(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_inbox`` as a stream of the files that appear in ``folder``, however old they are.
-
-    Spark opens each path once and no empty file at all; ``ingest_inbox`` makes up for both.
-    """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_export_files(reader.load(folder, recursiveFileLookup=True, maxFileAge=_ANY_AGE))
+    def files_of(entry: dict[str, Any]) -> Iterator[dict[str, Any]]:
+        return task_files.walk(entry["uri"]) if entry["size_bytes"] is None else iter([entry])
 
+    uris = F.lit([Folder(spark, path).uri() for path in paths])
+    given = spark.range(0, 1, numPartitions=1).select(F.explode(uris).alias("uri"))
+    top = map_rows(given, lambda row: task_files.entries(row["uri"]), LISTING)
+    return with_receipts(map_rows(top.repartition(_tasks(spark), "uri"), files_of, LISTING))
 
-def _receipt() -> Column:
-    return F.concat_ws(" ", "length", F.unix_millis("modificationTime"), plain_uri("path"))
 
-
-def _as_export_files(files: DataFrame) -> DataFrame:
-    number = F.regexp_extract("path", _NUMBERED_NAME, 1).try_cast("long")
-    encoded = F.replace(F.regexp_extract("path", _NUMBERED_NAME, 2), F.lit(NAME_GOES_ON))
+def with_receipts(listing: DataFrame) -> DataFrame:
+    """From the columns of ``LISTING``: each ``uri`` with its id, its name and its ``receipt``."""
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    number = F.regexp_extract(path, _NUMBERED_NAME, 1).try_cast("long")
+    encoded = F.replace(F.regexp_extract(path, _NUMBERED_NAME, 2), F.lit(NAME_GOES_ON))
     given_name = F.when(number.isNotNull(), F.try_url_decode(encoded))
-    tie_break = F.pmod(F.xxhash64("path"), F.lit(_IDS_PER_MILLISECOND))
-    by_time = F.unix_millis("modificationTime") * _IDS_PER_MILLISECOND + tie_break
-    return files.select(
+    tie_break = F.pmod(F.xxhash64("uri"), F.lit(_IDS_PER_MILLISECOND))
+    by_time = F.col("modified_ms") * _IDS_PER_MILLISECOND + tie_break
+    return listing.select(
         F.coalesce(number, by_time).alias("file_id"),
-        F.coalesce(given_name, F.substring_index("path", "/", -1)).alias("file_name"),
-        F.col("content").cast("string").alias("csv_text"),
-        _receipt().alias(RECEIPT),
+        F.coalesce(given_name, F.substring_index(path, "/", -1)).alias("file_name"),
+        F.concat_ws(" ", "size_bytes", "modified_ms", "uri").alias(RECEIPT),
+        "uri",
     )
+
+
+def inspect_files(listed: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Open listed files, adding the columns of ``with_file_facts`` and what ``read_blocks`` needs.
+
+    A file that is gone by now is left out.
+    """
+
+    def inspected(file: dict[str, Any]) -> Iterator[dict[str, Any]]:
+        try:
+            yield file | task_files.inspect(file["uri"], block_bytes)
+        except FileNotFoundError:
+            return
+
+    files = map_rows(listed.repartition(_tasks(listed.sparkSession), "uri"), inspected, _INSPECTED)
+    files = files.withColumn("csv_text", F.col("content").cast("string")).drop("content")
+    return files.withColumn("missing_columns", missing_columns())
+
+
+def read_blocks(inspected: DataFrame) -> DataFrame:
+    """Rows for ``file_records``: a small file as it is, a large one as many CSV texts.
+
+    Each has ``file_id``, ``file_name``, ``csv_text`` and the file's ``records_before`` it.
+    """
+
+    def with_content(block: dict[str, Any]) -> Iterator[dict[str, Any]]:
+        place = (block[name] for name in ("uri", "header", "start", "length", "checksum"))
+        yield block | {"content": task_files.read_block(*place)}
+
+    first = inspected.selectExpr("file_id", "file_name", "csv_text", "0L AS records_before")
+    if "later_blocks" not in inspected.columns:
+        return first
+    later = inspected.select("file_id", "file_name", "uri", "header", F.inline("later_blocks"))
+    spread = later.repartition(shuffle_partitions(later.sparkSession), "uri", "start")
+    names = later.select("file_id", "file_name").schema.toDDL()
+    texts = map_rows(spread, with_content, f"{names}, content binary, records_before long")
+    return first.union(texts.withColumn("content", F.col("content").cast("string")))
+
+
+def read_inbox(spark: SparkSession, *paths: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``read_blocks`` of all files at ``paths``."""
+    return read_blocks(checkpoint(inspect_files(list_inbox(spark, *paths), block_bytes)))
+
+
+def _tasks(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism

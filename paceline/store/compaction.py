@@ -1,4 +1,4 @@
-"""Rolls old sessions into daily summaries, so that nightly updates clean recent rows only."""
+"""Rolls old sessions into daily summaries, and moves their raw rows to an archive."""
 
 from __future__ import annotations
 
@@ -10,8 +10,7 @@ from paceline.operators.volume import tally_sums
 from paceline.session import run_together
 from paceline.settings import Settings
 from paceline.store import layout
-from paceline.store.layout import Athletes, starts_before, swap, union_of
-from paceline.store.seams import seams_of
+from paceline.store.layout import BUCKET, MONTH, Cells, starts_before, union_of
 from paceline.store.sessions import summaries_of
 from paceline.store.tables import Draft
 
@@ -22,25 +21,24 @@ def compact(draft: Draft, cutoff_us: int, settings: Settings) -> None:
     Only the months from the last cutoff to this one are touched, and no metric changes. The
     archive keeps the old detail, against which late rows are reconciled. A cutoff never moves back.
     """
-    earlier = [draft.facts.get(fact) for fact in (layout.COMPACTED_BEFORE, layout.EXPIRED_BEFORE)]
-    if any(cutoff is not None and cutoff >= cutoff_us for cutoff in earlier):
+    live_since = layout.periods(draft.facts)[0].since_us
+    if live_since is not None and live_since >= cutoff_us:
         return
-    months = range(0 if earlier[0] is None else month_at(earlier[0]), month_at(cutoff_us) + 1)
-    everyone, is_old = Athletes(draft), starts_before(cutoff_us)
-    raw, sessions = everyone.read(layout.RAW, months), everyone.read(layout.SESSIONS, months)
-    behind = union_of([sessions.where(is_old), everyone.read(layout.SPARED_SESSIONS)])
-    seams = seams_of(behind, settings, everyone.read(layout.COMPACTED_SEAMS))
-    summaries = summaries_of(sessions.where(is_old), settings)
-    if draft.has(layout.SUMMARIES):
-        summaries = _merge_summaries(everyone.read(layout.SUMMARIES, months), summaries, settings)
+    first = layout.FIRST_MONTH if live_since is None else month_at(live_since)
+    cells, is_old = Cells.between(draft, first, month_at(cutoff_us)), starts_before(cutoff_us)
+    old_rows = draft.read(layout.RAW, cells).where(is_old)
+    archive = union_of([draft.read_if_there(layout.ARCHIVE, cells), old_rows])
+    summaries = summaries_of(draft.read(layout.SESSIONS, cells).where(is_old), settings)
+    if draft.holds(layout.SUMMARIES, cells):
+        earlier = draft.read(layout.SUMMARIES, cells).drop(MONTH, BUCKET)
+        summaries = _merge_summaries(earlier, summaries, settings)
     run_together(
         draft.spark,
         [
-            lambda: swap(draft, layout.ARCHIVE, (), raw.where(is_old)),
-            lambda: swap(draft, layout.RAW, months, raw.where(~is_old)),
-            lambda: swap(draft, layout.SESSIONS, months, sessions.where(~is_old)),
-            lambda: swap(draft, layout.SUMMARIES, months, summaries),
-            lambda: everyone.replace(layout.COMPACTED_SEAMS, seams),
+            lambda: draft.swap(layout.ARCHIVE, cells, archive, MONTH, BUCKET),
+            lambda: layout.save(draft, layout.SUMMARIES, summaries, cells),
+            lambda: layout.trim(draft, layout.RAW, cells, ~is_old),
+            lambda: layout.trim(draft, layout.SESSIONS, cells, ~is_old),
         ],
     )
     draft.facts[layout.COMPACTED_BEFORE] = cutoff_us

@@ -1,8 +1,15 @@
-"""The tables and facts of a training store, and access to the rows of chosen athletes."""
+"""The tables and facts of a training store, and where an athlete's rows lie in them.
+
+Athletes are dealt into buckets, which subdivide the store's shards. A table that grows with time
+has a folder per month and bucket, a *cell*; the others have one per bucket. A change swaps only the
+cells of the athletes and months that it affects.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any
@@ -10,16 +17,15 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.functions.dates import instant_at, month_number, utc_day, week_start
+from paceline.functions.dates import instant_at, month_at, month_number, utc_day, week_start
 from paceline.functions.shards import shard_of
 from paceline.schema import NUMBER_COLUMNS, SESSION_COLUMNS
-from paceline.session import run_together
 from paceline.settings import Settings
-from paceline.store.tables import Draft, Partitions, Snapshot, partitions_of
+from paceline.store.tables import Draft, Partition, Partitions, Snapshot
 
 # What came in.
 RAW = "raw"
-ARRIVALS = "arrivals"
+REPEATS = "repeats"
 LEDGER = "ledger"
 RECEIPTS = "receipts"
 QUARANTINE = "quarantine"
@@ -27,6 +33,7 @@ REJECTED_FILES = "rejected_files"
 
 # What is derived from it.
 SESSIONS = "sessions"
+SEAMS = "seams"
 DAILY = "daily"
 WEEKLY = "weekly"
 STATUS = "status"
@@ -37,11 +44,9 @@ CHANGES = "changes"
 # What compaction leaves of the time before its cutoff.
 SUMMARIES = "summaries"
 ARCHIVE = "archive"
-COMPACTED_SEAMS = "compacted_seams"
 
 # What retention leaves of the time before its cutoff.
 CARRIED_DAYS = "carried_days"
-EXPIRED_SEAMS = "expired_seams"
 SPARED_ROWS = "spared_rows"
 SPARED_SESSIONS = "spared_sessions"
 
@@ -49,6 +54,7 @@ SPARED_SESSIONS = "spared_sessions"
 SETTINGS = "settings"
 DEPTH = "depth"
 SHARDS = "shards"
+BUCKETS = "buckets"
 NIGHTS = "nights"
 WATERMARK = "watermark_us"
 ROW_COUNTS = "row_counts"
@@ -56,14 +62,16 @@ COMPACTED_BEFORE = "compacted_before_us"
 EXPIRED_BEFORE = "expired_before_us"
 
 MONTH = "month"
+BUCKET = "bucket"
 SHARD = "shard"
+ATHLETE_MONTH = ["athlete_id", MONTH]
 
-# The tables whose rows belong to an athlete and carry their shard. Those that grow with time have
-# a folder per month, and the others a folder per shard.
+RAW_TABLES = (RAW, ARCHIVE, SPARED_ROWS)
+# The tables whose rows belong to an athlete.
 PARTITION_BY = {
-    **dict.fromkeys([RAW, ARCHIVE, SESSIONS, SUMMARIES, DAILY, WEEKLY], MONTH),
-    **dict.fromkeys([STATUS, COMPACTED_SEAMS, CARRIED_DAYS, EXPIRED_SEAMS], SHARD),
-    **dict.fromkeys([SPARED_ROWS, SPARED_SESSIONS], SHARD),
+    **dict.fromkeys([*RAW_TABLES, REPEATS], (MONTH, BUCKET)),
+    **dict.fromkeys([SESSIONS, SUMMARIES, SPARED_SESSIONS, DAILY, WEEKLY], (MONTH, BUCKET)),
+    **dict.fromkeys([SEAMS, STATUS, CARRIED_DAYS], (BUCKET,)),
 }
 
 # Rows arrive in feeds. A file is a feed of its own, numbered by its id. Where the order of arrival
@@ -71,69 +79,104 @@ PARTITION_BY = {
 TYPED_FEED = -(2**63)
 EXPORT_FEED = TYPED_FEED + 1
 
+# Before and after the month of any date.
+FIRST_MONTH, LAST_MONTH = -(2**30), 2**30
+ALL_MONTHS = range(FIRST_MONTH, LAST_MONTH + 1)
+
+# Session setting: a store has n buckets from n * n times this many raw rows on.
+BUCKET_ROWS_KEY = "spark.paceline.bucketRows"
+BUCKET_ROWS = 4096
+
 
 @dataclass(frozen=True)
-class Months:
-    """The months in any of some spans, each given by its first and last ``month_number``."""
+class Cells:
+    """Some ``months`` of each of some buckets. In a table without months, just those buckets."""
 
-    spans: Sequence[tuple[int, int]]
+    months: Mapping[int, Collection[int]]
+
+    @staticmethod
+    def seen(month: Column, where: Column | bool = True) -> Column:
+        """Aggregate: the pairs of ``bucket`` and month, for ``of`` and ``spanning``."""
+        return F.collect_set(F.when(month.isNotNull() & where, F.array(F.col(BUCKET), month)))
 
     @classmethod
-    def between(cls, rows: DataFrame, first_day: Column | str, last_day: Column | str) -> Months:
-        """The months that rows span. At most one span per first month is fetched."""
-        spans = rows.groupBy(month_number(first_day)).agg(F.max(month_number(last_day)))
-        return cls(spans.collect())
-
-    def __contains__(self, month: int) -> bool:
-        return any(first <= month <= last for first, last in self.spans)
-
-
-class Athletes:
-    """The athletes whose rows a change reads and replaces: here, all of them."""
-
-    def __init__(self, draft: Draft) -> None:
-        self._draft = draft
-
-    def read(
-        self, name: str, months: Partitions | None = None, saved: Snapshot | None = None
-    ) -> DataFrame | None:
-        """Their rows in a table of the draft or of ``saved``; ``None`` if there is no table."""
-        rows = (saved or self._draft).read_if_there(name, months)
-        return None if rows is None else rows.drop(SHARD, MONTH)
-
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` all their rows in a table."""
-        self._draft.overwrite(name, placed(self._draft, name, rows), PARTITION_BY[name])
-
-
-class SomeAthletes(Athletes):
-    """The athletes that occur in some rows."""
-
-    def __init__(self, draft: Draft, rows: DataFrame) -> None:
-        super().__init__(draft)
-        members = draft.scratch(placed(draft, STATUS, rows.select("athlete_id").distinct()))
-        self.ids = members.drop(SHARD)
-        self.shards = partitions_of(members, SHARD)
-
-    def read(
-        self, name: str, months: Partitions | None = None, saved: Snapshot | None = None
-    ) -> DataFrame | None:
-        partitions = months if PARTITION_BY[name] == MONTH and self.shards else self.shards
-        if (rows := (saved or self._draft).read_if_there(name, partitions)) is None:
-            return None
-        in_their_shards = rows.where(F.col(SHARD).isin(self.shards)).drop(SHARD, MONTH)
-        return in_their_shards.join(self.ids, "athlete_id", "semi")
-
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Only the partitions in which their rows really differ are written again."""
-        both = placed(self._draft, name, union_of([self.read(name), rows]))
-        unmatched = F.bit_xor(row_digest(rows.columns)).alias("unmatched")
-        differing = both.groupBy(PARTITION_BY[name]).agg(unmatched).where("unmatched != 0")
-        if partitions := {partition for partition, _ in differing.collect()}:
-            saved = Athletes(self._draft).read(name, partitions)
-            others = saved.join(self.ids, "athlete_id", "anti")
-            own = placed(self._draft, name, rows).where(F.col(PARTITION_BY[name]).isin(partitions))
-            swap(self._draft, name, partitions, others.unionByName(own.drop(SHARD, MONTH)))
+    def of(cls, pairs: Iterable[Sequence[int]]) -> Cells:
+        """Exactly these pairs of a bucket and a month."""
+        months = defaultdict(set)
+        for bucket, month in pairs:
+            months[bucket].add(month)
+        return cls(dict(months))
+
+    @classmethod
+    def spanning(cls, pairs: Iterable[Sequence[int]]) -> Cells:
+        """For each bucket, all months from its first pair to its last."""
+        ends = cls.of(pairs).months.items()
+        return cls({bucket: range(min(months), max(months) + 1) for bucket, months in ends})
+
+    @classmethod
+    def between(cls, saved: Snapshot, first: int = FIRST_MONTH, last: int = LAST_MONTH) -> Cells:
+        """The months from ``first`` to ``last`` of all buckets."""
+        return cls(dict.fromkeys(range(saved.facts[BUCKETS]), range(first, last + 1)))
+
+    def __contains__(self, partition: Partition) -> bool:
+        if isinstance(partition, int):
+            return partition in self.months
+        month, bucket = partition
+        return month in self.months.get(bucket, ())
+
+
+@dataclass(frozen=True)
+class Period:
+    """A stretch of time, and the tables that hold the raw rows and sessions starting in it."""
+
+    raw: str
+    sessions: str
+    since_us: int | None
+    before_us: int | None
+
+    def holds(self) -> Column:
+        """Whether a row or session starts in this period."""
+        is_before_end = F.lit(True) if self.before_us is None else starts_before(self.before_us)
+        return is_before_end & ~starts_before(self.since_us)
+
+    def meets(self, cells: Cells) -> bool:
+        """Whether this period reaches into any of some cells."""
+        first = FIRST_MONTH if self.since_us is None else month_at(self.since_us)
+        last = LAST_MONTH if self.before_us is None else month_at(self.before_us)
+        return any(first <= month <= last for months in cells.months.values() for month in months)
+
+
+def periods(facts: Mapping[str, Any]) -> list[Period]:
+    """The periods that a store's cutoffs make, from the live one backwards."""
+    expired, compacted = facts.get(EXPIRED_BEFORE), facts.get(COMPACTED_BEFORE)
+    found = [Period(RAW, SESSIONS, expired if compacted is None else compacted, None)]
+    if compacted is not None:
+        found.append(Period(ARCHIVE, SUMMARIES, expired, compacted))
+    if expired is not None:
+        found.append(Period(SPARED_ROWS, SPARED_SESSIONS, None, expired))
+    return found
+
+
+def bucket_count(spark: SparkSession, raw_rows: int, shards: int) -> int:
+    """The buckets for a store of this size: its shards, each halved as often as it takes.
+
+    The count follows the square root of the size. That shares out growth evenly between the folders
+    that a manifest lists and the rows that one late row rewrites.
+    """
+    wanted = math.isqrt(raw_rows // int(spark.conf.get(BUCKET_ROWS_KEY, str(BUCKET_ROWS))))
+    return shards << max((wanted // shards).bit_length() - 1, 0)
+
+
+def with_bucket(saved: Snapshot, rows: DataFrame) -> DataFrame:
+    """Add the ``bucket`` of each row's athlete."""
+    return rows.withColumn(BUCKET, shard_of("athlete_id", saved.facts[BUCKETS]))
+
+
+def with_shard(saved: Snapshot, rows: DataFrame) -> DataFrame:
+    """Saved rows with the ``shard`` that holds them, in place of their bucket."""
+    if BUCKET not in rows.columns:
+        return rows
+    return rows.withColumn(SHARD, F.col(BUCKET) % saved.facts[SHARDS]).drop(BUCKET)
 
 
 def with_month(rows: DataFrame) -> DataFrame:
@@ -142,15 +185,36 @@ def with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH, month_number(days[0] if days else utc_day("start_time")))
 
 
-def placed(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
-    """``rows`` with the shard and month under which a table saves them."""
-    sharded = rows.withColumn(SHARD, shard_of("athlete_id", draft.facts[SHARDS]))
-    return with_month(sharded) if PARTITION_BY[name] == MONTH else sharded
+def read_all(saved: Snapshot, names: Iterable[str], cells: Partitions | None = None) -> DataFrame:
+    """The rows of those tables that have any among some cells. The first table must exist."""
+    first, *others = names
+    held = [first, *(name for name in others if saved.holds(name, cells))]
+    return union_of(saved.read(name, cells) for name in held)
+
+
+def save(
+    draft: Draft,
+    name: str,
+    rows: DataFrame,
+    cells: Partitions | None = None,
+    kept: DataFrame | None = None,
+) -> None:
+    """Put ``rows`` in place of some cells of an athlete table, or of the whole table.
 
+    ``kept`` are saved rows of those cells that stay.
+    """
+    partition_by = PARTITION_BY[name]
+    placed = with_bucket(draft, with_month(rows) if MONTH in partition_by else rows)
+    if cells is None:
+        draft.drop(name)
+    draft.swap(name, cells, placed if kept is None else kept.unionByName(placed), *partition_by)
 
-def swap(draft: Draft, name: str, partitions: Partitions, rows: DataFrame) -> None:
-    """Put ``rows`` in place of some partitions of an athlete table."""
-    draft.swap(name, partitions, placed(draft, name, rows), PARTITION_BY[name])
+
+def trim(draft: Draft, name: str, cells: Partitions | None, is_kept: Column) -> None:
+    """Keep only some rows in some cells of a table, or in all of it."""
+    if draft.holds(name, cells):
+        kept = draft.read(name, cells).where(is_kept)
+        draft.swap(name, cells, kept, *draft.tables[name].partition_by)
 
 
 def row_digest(columns: Iterable[str]) -> Column:
@@ -158,16 +222,15 @@ def row_digest(columns: Iterable[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in columns)})")
 
 
-def record_row_counts(draft: Draft) -> None:
-    """Note the number of live raw rows and sessions among the facts."""
-    names = list(filter(draft.has, (RAW, SESSIONS)))
-    counts = run_together(draft.spark, [partial(draft.count, name) for name in names])
-    draft.facts[ROW_COUNTS] = dict(zip(names, counts))
+def row_id(feed: Column, line: Column, content: Column | None = None) -> Column:
+    """The ``row_id`` of a saved raw row: its feed, its line there, and a file's ``content_id``."""
+    parts = F.struct(feed, line, F.lit(0) if content is None else content)
+    return parts.cast("struct<feed: long, line: long, content: long>").alias("row_id")
 
 
-def row_id(feed: Column, line: Column) -> Column:
-    """The ``row_id`` of a saved raw row: its feed, and its line in that feed."""
-    return F.struct(feed, line).cast("struct<feed: long, line: long>").alias("row_id")
+def content_id() -> Column:
+    """The number by which rows name the content that brought them, from its ``fingerprint``."""
+    return F.xxhash64("fingerprint").alias("content")
 
 
 def no_activities(spark: SparkSession) -> DataFrame:
@@ -183,17 +246,21 @@ def starts_before(cutoff_us: int | None) -> Column:
     return F.lit(False) if cutoff_us is None else F.col("start_time") < instant_at(cutoff_us)
 
 
-def still_kept(rows: DataFrame, facts: Mapping[str, Any], settings: Settings) -> DataFrame:
-    """Those sessions, days or weeks that a store with these facts keeps rows for."""
-    cutoffs = [facts[name] for name in (COMPACTED_BEFORE, EXPIRED_BEFORE) if name in facts]
-    if "start_time" in rows.columns and cutoffs:
-        return rows.where(~starts_before(max(cutoffs)))
+def is_kept(columns: Collection[str], facts: Mapping[str, Any], settings: Settings) -> Column:
+    """Whether a store with these facts keeps a session, day or week that has these columns."""
+    if "start_time" in columns:
+        return periods(facts)[0].holds()
     if EXPIRED_BEFORE not in facts:
-        return rows
+        return F.lit(True)
     first_day = utc_day(instant_at(facts[EXPIRED_BEFORE]))
-    if "week_start" in rows.columns:
-        return rows.where(F.col("week_start") >= week_start(first_day, settings.week_anchor))
-    return rows.where(F.col("date") >= first_day) if "date" in rows.columns else rows
+    if "week_start" in columns:
+        return F.col("week_start") >= week_start(first_day, settings.week_anchor)
+    return F.col("date") >= first_day if "date" in columns else F.lit(True)
+
+
+def still_kept(rows: DataFrame, facts: Mapping[str, Any], settings: Settings) -> DataFrame:
+    """Those sessions, days or weeks that a store with these facts keeps rows for."""
+    return rows.where(is_kept(rows.columns, facts, settings))
 
 
 def union_of(frames: Iterable[DataFrame | None]) -> DataFrame | None:

@@ -1,18 +1,86 @@
-"""The ledger of applied content, which makes every delivery count exactly once."""
+"""The ledger of applied content, which makes every delivery count exactly once, and its kin.
+
+Ledger, receipts, rejected files and quarantine never expire, and every update looks something up in
+them. Each is therefore split by a prefix of its key's hash into partitions of bounded size, of
+which a lookup opens only its own. New entries top up a partition's one small folder, so the number
+of files follows the number of entries and not the number of nights.
+"""
 
 from __future__ import annotations
 
-import hashlib
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.operators.export_files import file_verdicts, with_file_facts
 from paceline.session import checkpoint
+from paceline.sources.inbox import RECEIPT
 from paceline.store import layout
-from paceline.store.tables import Draft, Snapshot, TableSet
+from paceline.store.tables import Draft, Partitions, TableSet, partitions_of
+
+PREFIX = "prefix"
+# Session setting: the entries per partition at which a register is split further.
+PREFIX_ROWS_KEY = "spark.paceline.prefixRows"
+PREFIX_ROWS = 2**20
+
+# The columns that identify an entry. The first decides its partition.
+_KEYS = {
+    layout.LEDGER: ["fingerprint"],
+    layout.REJECTED_FILES: ["fingerprint", "file_id", "file_name"],
+    layout.RECEIPTS: [RECEIPT],
+    layout.QUARANTINE: ["row_id", "digest"],
+}
+_ENTRY_TYPES = {
+    "fingerprint": "string", "file_id": "long", "file_name": "string", "records": "long"
+}
+_SPLIT_BITS = 2
+
+
+@dataclass(frozen=True)
+class Register:
+    """One of those tables, as a draft sees it."""
+
+    draft: Draft
+    name: str
+
+    def near(self, rows: DataFrame) -> DataFrame | None:
+        """The entries of the partitions in which ``rows`` would lie; ``None`` without a table."""
+        if not self.draft.has(self.name):
+            return None
+        return self.draft.read(self.name, self._prefixes(rows)).drop(PREFIX)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` that have no entry."""
+        entries = self.near(rows)
+        return rows if entries is None else rows.join(entries, _KEYS[self.name], "anti")
+
+    def add(self, entries: DataFrame) -> None:
+        """Add entries, and split the partitions once they have grown too large."""
+        self.draft.top_up(self.name, self._prefixes(entries), self._placed(entries), PREFIX)
+        limit = int(self.draft.spark.conf.get(PREFIX_ROWS_KEY, str(PREFIX_ROWS)))
+        if excess := self.draft.count(self.name) // (limit << self._bits):
+            self.draft.facts[self._bits_fact] = self._bits + excess.bit_length() - 1 + _SPLIT_BITS
+            self.draft.overwrite(self.name, self._placed(self.draft.read(self.name)), PREFIX)
+
+    def amend(self, entries: DataFrame) -> None:
+        """Put ``entries`` in place of those with their keys."""
+        self.draft.upsert(self.name, self._placed(entries), _KEYS[self.name], PREFIX)
+
+    @property
+    def _bits_fact(self) -> str:
+        return f"{self.name}_prefix_bits"
+
+    @property
+    def _bits(self) -> int:
+        return self.draft.facts.get(self._bits_fact, 0)
 
-_ENTRY_COLUMNS = ("fingerprint", "file_id", "file_name", "records")
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        upper_half = F.shiftrightunsigned(F.xxhash64(_KEYS[self.name][0]), 32)
+        return rows.withColumn(PREFIX, F.shiftright(upper_half, 32 - self._bits).cast("int"))
+
+    def _prefixes(self, rows: DataFrame) -> Partitions:
+        return partitions_of(self._placed(rows), PREFIX) if self._bits else {0}
 
 
 def review_files(tables: TableSet, files: DataFrame) -> DataFrame:
@@ -28,30 +96,47 @@ def review_files(tables: TableSet, files: DataFrame) -> DataFrame:
     return verdicts
 
 
-def unseen_files(snapshot: Snapshot, files: DataFrame) -> DataFrame:
-    """Those of the fingerprinted ``files`` that no earlier run applied or rejected."""
-    if snapshot.has(layout.LEDGER):
-        files = files.join(snapshot.read(layout.LEDGER), "fingerprint", "anti")
-    if snapshot.has(layout.REJECTED_FILES):
-        same_file = ["fingerprint", "file_id", "file_name"]
-        files = files.join(snapshot.read(layout.REJECTED_FILES), same_file, "anti")
-    return files
-
-
-def batch_entry(rows: DataFrame) -> DataFrame:
-    """The ledger entry for a batch of rows. Their order and partitioning play no part in it."""
-    digests = F.sum(layout.row_digest(rows.columns).cast("decimal(38, 0)"))
-    count, total = rows.agg(F.count("*"), digests).first()
-    fingerprint = hashlib.sha256(f"{count} rows, {total}".encode()).hexdigest()
-    return rows.sparkSession.range(0, 1, numPartitions=1).select(
-        F.lit(fingerprint).alias("fingerprint"),
-        F.lit(None).cast("long").alias("file_id"),
-        F.lit(None).cast("string").alias("file_name"),
-        F.lit(count).cast("long").alias("records"),
-    )
+def unseen_files(draft: Draft, files: DataFrame) -> DataFrame:
+    """Those of the fingerprinted ``files`` that no earlier run applied, rejected or withdrew."""
+    not_entered = Register(draft, layout.LEDGER).unseen(files)
+    return Register(draft, layout.REJECTED_FILES).unseen(not_entered)
+
+
+def is_entered(draft: Draft, fingerprint: str) -> bool:
+    """Whether the ledger knows one fingerprint."""
+    entries = Register(draft, layout.LEDGER).near(batch_entry(draft.spark, fingerprint, 0))
+    return entries is not None and not entries.where(F.col("fingerprint") == fingerprint).isEmpty()
+
+
+def batch_entry(spark: SparkSession, fingerprint: str, records: int) -> DataFrame:
+    """The ledger entry for a batch of rows that did not come as a file."""
+    values = F.lit(fingerprint).alias("fingerprint"), F.lit(records).alias("records")
+    return spark.range(0, 1, numPartitions=1).select(*values)
 
 
 def enter(draft: Draft, entries: DataFrame) -> None:
-    """Add entries to the ledger."""
-    stamped = entries.select(*_ENTRY_COLUMNS, F.current_timestamp().alias("applied_at"))
-    draft.append(layout.LEDGER, stamped)
+    """Add fingerprints to the ledger as applied, with whatever else is known of their files."""
+    Register(draft, layout.LEDGER).add(_as_entries(entries, applied_at="now()"))
+
+
+def mark_withdrawn(draft: Draft, fingerprints: DataFrame) -> DataFrame | None:
+    """Mark contents as withdrawn, applied or not. Returns those that are newly so, if any are."""
+    ledger = Register(draft, layout.LEDGER)
+    entries = _as_entries(ledger.unseen(fingerprints), applied_at="NULL")
+    if (known := ledger.near(fingerprints)) is not None:
+        standing = known.where("withdrawn_at IS NULL").join(fingerprints, "fingerprint", "semi")
+        entries = entries.unionByName(standing)
+    entries, seen = draft.stage(entries.withColumn("withdrawn_at", F.now()), rows=F.count("*"))
+    if not seen["rows"]:
+        return None
+    ledger.amend(entries)
+    return entries
+
+
+def _as_entries(files: DataFrame, applied_at: str) -> DataFrame:
+    known = (
+        f"CAST({name if name in files.columns else 'NULL'} AS {kind}) AS {name}"
+        for name, kind in _ENTRY_TYPES.items()
+    )
+    times = f"timestamp({applied_at}) AS applied_at", "timestamp(NULL) AS withdrawn_at"
+    return files.selectExpr(*known, *times)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-from operator import or_
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.dates import DAY_US, month_at, month_number, week_start
+from paceline.functions.dates import DAY_US, instant_at, month_at, month_number, utc_day, week_start
 from paceline.functions.numbers import sum_or_zero
 from paceline.functions.zones import zone_columns
 from paceline.operators import cohort
@@ -26,8 +26,9 @@ from paceline.operators.workload import WORKLOAD_COLUMNS
 from paceline.session import run_together
 from paceline.settings import Settings
 from paceline.store import layout
-from paceline.store.layout import Athletes, Months, SomeAthletes, still_kept, swap, union_of
-from paceline.store.tables import Draft, Partitions, Snapshot
+from paceline.store.layout import BUCKET, MONTH, Cells, still_kept, union_of
+from paceline.store.sessions import Repair, saved_tallies
+from paceline.store.tables import Draft, Snapshot
 
 # Running totals in the daily table, and what each adds up. Retention carries them by these names.
 SEASON_TOTALS = {"season_load": "load", "season_min": "duration_min", "season_sessions": "sessions"}
@@ -36,98 +37,194 @@ PUBLISHED_FIGURES = ("sessions", "load", "ctl", "atl", "tsb", *WORKLOAD_COLUMNS,
 MIN_CHANGE = 1e-6
 
 _ATHLETE_DAY = ["athlete_id", "date"]
+_STATUS_FIGURES = ("ctl", "atl", "tsb", "acwr", "flag", "season_load")
+# Sums of the same numbers in another order differ by less than this.
+_SUM_NOISE = 1e-11
+
+
+@dataclass(frozen=True)
+class Spans:
+    """For each athlete with a changed day, the days whose figures are worked out again.
+
+    Attributes:
+        rows: They start with the week ``since`` and end on the athlete's new ``last_day``. ``eve``
+            is the last day that no rolling window sees from there.
+        read: The cells from the eves on.
+        written: The cells from those weeks on, up to the old or new last day.
+        last_change: The latest changed day, counted from 1970.
+        roster_changed: Whether an athlete came or went, or an athlete's last day moved back.
+    """
+
+    rows: DataFrame
+    read: Cells
+    written: Cells
+    last_change: int | None
+    roster_changed: bool
 
 
 def rebuild_metrics(draft: Draft, settings: Settings) -> None:
     """Write all figures of all athletes afresh."""
-    everyone = Athletes(draft)
-    tallies = _all_tallies(everyone, settings)
-    days = draft.scratch(daily_metrics(_training_days(tallies), settings))
-    kept_days = still_kept(days, draft.facts, settings)
+    tallies = _all_tallies(draft, settings, Cells.between(draft))
     weeks = still_kept(weekly_totals(tallies, settings), draft.facts, settings)
 
-    def save_status_and_ramp() -> None:
-        everyone.replace(layout.STATUS, _status(days))
-        draft.overwrite(layout.RAMP, cohort.rank_by_ramp(days, _last_day(draft)[0]))
-
-    run_together(
-        draft.spark,
-        [
-            save_status_and_ramp,
-            lambda: everyone.replace(layout.DAILY, kept_days),
-            lambda: everyone.replace(layout.WEEKLY, weeks),
-            lambda: draft.overwrite(layout.COHORTS, _cohorts(kept_days)),
-        ],
+    def save_days() -> None:
+        days = draft.scratch(daily_metrics(_training_days(tallies), settings))
+        kept = still_kept(days, draft.facts, settings)
+        saves = [
+            lambda: layout.save(draft, layout.DAILY, kept),
+            lambda: layout.save(draft, layout.STATUS, _status(_last_days(days))),
+            lambda: rebuild_cohorts(draft, kept),
+        ]
+        run_together(draft.spark, saves)
+
+    save_weeks = partial(layout.save, draft, layout.WEEKLY, weeks)
+    run_together(draft.spark, [save_days, save_weeks, partial(update_ramp, draft, settings)])
+
+
+def changed_spans(draft: Draft, repair: Repair, settings: Settings) -> Spans:
+    """Compare a repair's sessions with those it replaces, day by day.
+
+    A span starts no later than the old or the new last day, since rest days come and go with it.
+    """
+    amounts = ["sessions", "hr_sessions", "duration_min", "load", *zone_columns(settings.zones)]
+    old = repair.inside(saved_tallies(draft.base, settings, repair.cells))
+    sides = [
+        side.selectExpr(*_ATHLETE_DAY, "sport", *amounts, f"{sign} AS sign")
+        for side, sign in ((old, -1), (tally(repair.sessions, settings.zones), 1))
+    ]
+    differs = " OR ".join(f"abs(sum(sign * nvl({name}, 0))) > {_SUM_NOISE}" for name in amounts)
+    days = union_of(sides).groupBy(*_ATHLETE_DAY, "sport").agg(
+        F.expr(f"if({differs}, date, NULL) AS change"),
+        F.expr("max(if(sign = 1, date, NULL)) AS new"),
+    )
+    months = repair.plan.where("reopened_rows > 0")
+    ends = months.selectExpr("athlete_id", "last_day AS old", "if(reopened, NULL, last_day) AS new")
+    since = week_start(F.least("first_change", "old_last_day", "last_day"), settings.week_anchor)
+    spans = (
+        union_of([days, ends])
+        .groupBy("athlete_id")
+        .agg(
+            F.min("change").alias("first_change"),
+            F.max("change").alias("last_change"),
+            F.max("old").alias("old_last_day"),
+            F.max("new").alias("last_day"),
+        )
+        .where("first_change IS NOT NULL")
+        .withColumns({"since": since, "eve": F.date_sub(since, lookback_days(settings) + 1)})
+    )
+    spans, seen = draft.stage(
+        layout.with_bucket(draft, spans),
+        eves=Cells.seen(month_number("eve")),
+        starts=Cells.seen(month_number("since")),
+        ends=Cells.seen(month_number(F.greatest("old_last_day", "last_day"))),
+        last_change=F.unix_date(F.max("last_change")),
+        roster_changed=F.expr("bool_or((last_day >= old_last_day) IS NOT TRUE)"),
+    )
+    return Spans(
+        spans.select("athlete_id", "eve", "since", "last_day"),
+        Cells.spanning(seen["eves"] + seen["ends"]),
+        Cells.spanning(seen["starts"] + seen["ends"]),
+        seen["last_change"],
+        bool(seen["roster_changed"]),
     )
 
 
-def update_metrics(
-    draft: Draft, touched: SomeAthletes, reopened: SomeAthletes, settings: Settings
-) -> None:
-    """Replace each touched athlete's figures from the week in which their sessions changed.
+def update_metrics(draft: Draft, spans: Spans, settings: Settings) -> None:
+    """Replace the figures within ``spans``, and refresh the club-wide results that follow them.
 
     No figure depends on later training, and the saved figures of one day stand for all before it.
     An ordinary night therefore reads and writes the last month or two, however long the history.
     """
-    spans = draft.scratch(_changed_spans(draft, touched, reopened, settings))
-    read, written = run_together(
-        draft.spark,
-        [partial(Months.between, spans, first_day, "until") for first_day in ("eve", "since")],
-    )
-    old_days = touched.read(layout.DAILY, read).join(spans, "athlete_id")
-    tallies = _from_saved_day(_all_tallies(touched, settings, read), old_days.where("date = eve"))
-    starts, since = spans.select("athlete_id", "since"), F.col("since")
-    days = daily_metrics(_training_days(tallies).join(starts, "athlete_id"), settings, since)
-    days = draft.scratch(days.drop("since"))
-    weeks = weekly_totals(tallies, settings).join(starts, "athlete_id").where("week_start >= since")
-
-    def replace(name: str, rows: DataFrame, period: str) -> None:
-        saved = Athletes(draft).read(name, written).join(starts, "athlete_id", "left")
-        unchanged = saved.where(since.isNull() | (F.col(period) < since))
-        new = still_kept(rows, draft.facts, settings)
-        swap(draft, name, written, unchanged.drop("since").unionByName(new.drop("since")))
-
-    def save_status() -> None:
-        saved = Athletes(draft).read(layout.STATUS, touched.shards)
-        others = saved.join(starts, "athlete_id", "anti")
-        swap(draft, layout.STATUS, touched.shards, others.unionByName(_status(days)))
-
-    def save_changes() -> None:
-        new_days = still_kept(days, draft.facts, settings)
-        draft.overwrite(layout.CHANGES, change_set(old_days.where("date >= since"), new_days))
-
-    run_together(
-        draft.spark,
-        [
-            lambda: replace(layout.DAILY, days, "date"),
-            lambda: replace(layout.WEEKLY, weeks, "week_start"),
-            save_status,
-            save_changes,
-        ],
-    )
-    if written.spans:
-        club_wide = [partial(_update_cohorts, draft, written), partial(_update_ramp, draft)]
-        run_together(draft.spark, club_wide)
+    if spans.last_change is None:
+        nothing = draft.read(layout.DAILY, ())
+        draft.overwrite(layout.CHANGES, change_set(nothing, nothing))
+        return
+    tallies, since = _tallies_from_eve(draft, spans, settings), F.col("since")
+    saved = {
+        name: draft.read(name, spans.written).join(spans.rows, "athlete_id", "left")
+        for name in (layout.DAILY, layout.WEEKLY, layout.STATUS)
+    }
+
+    def replace(name: str, rows: DataFrame, is_unchanged: str) -> None:
+        kept = saved[name].where(f"since IS NULL OR {is_unchanged}")
+        kept = kept.drop("eve", "since", "last_day")
+        layout.save(draft, name, still_kept(rows, draft.facts, settings), spans.written, kept)
+
+    def save_days() -> None:
+        training_days = _training_days(tallies, "since", "last_day")
+        marked = draft.scratch(daily_metrics(training_days, settings, since).drop("since"))
+        days = marked.drop("last_day")
+        before = saved[layout.DAILY].where("date >= since")
+        changes = change_set(before, still_kept(days, draft.facts, settings))
+
+        def save_daily_and_cohorts() -> None:
+            replace(layout.DAILY, days, "date < since")
+            update_cohorts(draft, spans.written)
+
+        saves = [
+            save_daily_and_cohorts,
+            lambda: replace(layout.STATUS, _status(marked.where("date = last_day")), "false"),
+            lambda: draft.overwrite(layout.CHANGES, changes),
+        ]
+        run_together(draft.spark, saves)
+
+    def save_weeks() -> None:
+        weeks = weekly_totals(tallies, settings, "since").where("week_start >= since")
+        replace(layout.WEEKLY, weeks.drop("since"), "week_start < since")
+
+    last_change = None if spans.roster_changed else spans.last_change
+    save_ramp = partial(update_ramp, draft, settings, last_change)
+    run_together(draft.spark, [save_days, save_weeks, save_ramp])
+
+
+def rebuild_cohorts(draft: Draft, days: DataFrame) -> None:
+    """Write the cohort statistics of all days. Each bucket keeps the part of its own athletes."""
+    draft.overwrite(layout.COHORTS, _cohorts(layout.with_bucket(draft, days)), BUCKET)
+
+
+def update_cohorts(draft: Draft, cells: Cells) -> None:
+    """Work out again each bucket's part of the cohort statistics, over a span of its months."""
+    ends = ", ".join(f"{bucket}, array({m[0]}, {m[-1]})" for bucket, m in cells.months.items())
+    span = F.expr(f"map({ends})")[F.col(BUCKET)]
+    kept = draft.read(layout.COHORTS, cells).where(~month_number("date").between(span[0], span[1]))
+    redone = _cohorts(draft.read(layout.DAILY, cells))
+    draft.swap(layout.COHORTS, cells, kept.unionByName(redone), BUCKET)
+
+
+def update_ramp(draft: Draft, settings: Settings, last_change: int | None = None) -> None:
+    """Rank the club by its last two fortnights, unless the ``last_change`` lies before them."""
+    months = draft.read(layout.SEAMS).where("last_day IS NOT NULL")
+    latest = months.select(F.unix_date("last_day").alias("day")).orderBy(F.desc("day")).first()
+    last_day = latest.day if latest else 0
+    first_day = last_day - 2 * cohort.RAMP_DAYS
+    if last_change is None or last_change > first_day:
+        cells = Cells.between(draft, month_at(first_day * DAY_US), month_at(last_day * DAY_US))
+        recent = _all_tallies(draft, settings, cells).select(*_ATHLETE_DAY, "load")
+        loads = union_of([recent, months.select("athlete_id")])
+        until, most_athletes = F.date_from_unix_date(F.lit(last_day)), draft.count(layout.SEAMS)
+        draft.overwrite(layout.RAMP, cohort.rank_by_ramp(loads, until, most_athletes))
 
 
 def change_set(before: DataFrame, after: DataFrame) -> DataFrame:
     """The athlete-days that were inserted, updated or deleted, with their figures afterwards."""
-    old, new = F.col("old"), F.col("new")
-
-    def differs(name: str) -> Column:
-        distance = F.abs(old[name].cast("double") - new[name].cast("double"))
-        return F.coalesce(distance > MIN_CHANGE, old[name].isNull() != new[name].isNull())
-
+    differs = " OR ".join(
+        f"nvl(abs(double(old.{name}) - double(new.{name})) > {MIN_CHANGE},"
+        f" isnull(old.{name}) != isnull(new.{name}))"
+        for name in PUBLISHED_FIGURES
+    )
     kind = (
-        F.when(old.isNull(), "insert")
-        .when(new.isNull(), "delete")
-        .when(reduce(or_, map(differs, PUBLISHED_FIGURES)), "update")
+        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete'"
+        f" WHEN {differs} THEN 'update' END AS change_kind"
     )
-    figures = F.struct(*PUBLISHED_FIGURES)
+    figures = f"struct({', '.join(PUBLISHED_FIGURES)})"
+    sides = {"old": before, "new": after}
     return (
-        before.select(*_ATHLETE_DAY, figures.alias("old"))
-        .join(after.select(*_ATHLETE_DAY, figures.alias("new")), _ATHLETE_DAY, "full")
-        .select(*_ATHLETE_DAY, kind.alias("change_kind"), "new.*")
+        union_of(
+            days.selectExpr(*_ATHLETE_DAY, f"{figures} AS {side}") for side, days in sides.items()
+        )
+        .groupBy(*_ATHLETE_DAY)
+        .agg(*(F.any_value(side, True).alias(side) for side in sides))
+        .selectExpr(*_ATHLETE_DAY, kind, "new.*")
         .where("change_kind IS NOT NULL")
     )
 
@@ -136,73 +233,54 @@ def saved_results(saved: Snapshot, settings: Settings) -> Results:
     """The eight named results. Z-scores follow on reading from the saved cohort statistics."""
     sessions, days, weeks = map(saved.read, (layout.SESSIONS, layout.DAILY, layout.WEEKLY))
     results = athlete_results(sessions, days, weeks, settings)
-    trained = days.where("sessions > 0")
-    results["cohort_z"] = cohort.score_against_cohort(trained, saved.read(layout.COHORTS))
+    if saved.has(layout.CARRIED_DAYS):
+        # Zone weeks start with an athlete's first heart rate, even if that has expired.
+        carried = saved.read(layout.CARRIED_DAYS)
+        expired = carried.selectExpr("athlete_id", "date - 7 AS week_start", "hr_sessions")
+        zones = athlete_results(sessions, days, union_of([weeks, expired]), settings)["zones"]
+        results["zones"] = still_kept(zones, saved.facts, settings)
+    by_date = cohort.pooled_statistics(saved.read(layout.COHORTS), "date")
+    results["cohort_z"] = cohort.score_against_cohort(days.where("sessions > 0"), by_date)
     results["ramp"] = saved.read(layout.RAMP)
     return {name: results[name] for name in RESULT_KEYS}
 
 
-def _all_tallies(
-    athletes: Athletes, settings: Settings, months: Partitions | None = None
-) -> DataFrame:
-    """The athletes' sessions in some months, with what compaction and retention left of others."""
-    live = athletes.read(layout.SESSIONS, months)
-    sessions = union_of([live, athletes.read(layout.SPARED_SESSIONS)])
-    older = [athletes.read(layout.SUMMARIES, months), athletes.read(layout.CARRIED_DAYS)]
-    return union_of([tally(sessions, settings.zones), *older])
+def _all_tallies(saved: Snapshot, settings: Settings, cells: Cells) -> DataFrame:
+    """The tallies of a span of months per bucket, with the carried days if it reaches that far."""
+    if layout.EXPIRED_BEFORE not in saved.facts:
+        return saved_tallies(saved, settings, cells)
+    cut_month = month_at(saved.facts[layout.EXPIRED_BEFORE])
+    from_the_start = {
+        bucket: range(layout.FIRST_MONTH, months[-1] + 1)
+        for bucket, months in cells.months.items()
+        if months[0] <= cut_month
+    }
+    tallies = saved_tallies(saved, settings, Cells({**cells.months, **from_the_start}))
+    return union_of([tallies, saved.read(layout.CARRIED_DAYS, from_the_start)])
 
 
-def _from_saved_day(tallies: DataFrame, days: DataFrame) -> DataFrame:
-    """``tallies`` with each athlete's row in ``days``, if any, standing in for all up to then."""
-    carried = (f"{curve} AS {name}" for curve, name in CARRIED.items())
-    nothing_else = ("0L AS sessions", "0L AS hr_sessions")
-    stand_ins = days.selectExpr(*_ATHLETE_DAY, *SEASON_TOTALS, *carried, *nothing_else)
-    later = tallies.join(days.selectExpr("athlete_id", "date AS eve"), "athlete_id", "left")
-    return union_of([later.where("eve IS NULL OR date > eve").drop("eve"), stand_ins])
-
-
-def _changed_spans(
-    draft: Draft, touched: SomeAthletes, reopened: SomeAthletes, settings: Settings
-) -> DataFrame:
-    """For each athlete with a changed day, ``since`` and ``until`` when their figures may differ.
+def _tallies_from_eve(draft: Draft, spans: Spans, settings: Settings) -> DataFrame:
+    """The tallies after each athlete's eve, and their saved eve as one that stands for all before.
 
-    They start in the week of the last training day before the first change, since the rest days
-    in between may come or go too. ``eve`` is the last day that no rolling window sees from there.
-    Tallies that are the same before and after cancel out of a day's digest.
+    An eve before the retention cutoff is not saved. All carried days then stand in for it.
     """
-
-    def tallies(saved: Snapshot) -> DataFrame:
-        live = touched.read(layout.SESSIONS, saved=saved)
-        sessions = union_of([live, reopened.read(layout.SPARED_SESSIONS, saved=saved)])
-        summaries = reopened.read(layout.SUMMARIES, saved=saved)
-        return union_of([tally(sessions, settings.zones), summaries])
-
-    amounts = ["sessions", "hr_sessions", "duration_min", "load", *zone_columns(settings.zones)]
-    digest = F.xxhash64("start_time", "sport", *map(F.zeroifnull, amounts))
-    days = union_of([tallies(draft.base), tallies(draft)]).groupBy(*_ATHLETE_DAY)
-    first_change = F.min(F.when(F.col("differs"), F.col("date")))
-    day_before = F.max(F.when(F.col("date") < F.col("first_change"), F.col("date")))
-    changed = (
-        days.agg((F.bit_xor(digest) != 0).alias("differs"))
-        .withColumn("first_change", first_change.over(Window.partitionBy("athlete_id")))
-        .where("first_change IS NOT NULL")
-        .groupBy("athlete_id", "first_change")
-        .agg(day_before.alias("day_before"), F.max("date").alias("last_day"))
-        .join(touched.read(layout.STATUS), "athlete_id", "left")
-    )
-    first_day = F.coalesce("day_before", F.least("first_change", "last_date"))
-    since = week_start(first_day, settings.week_anchor)
-    return changed.select(
-        "athlete_id",
-        F.date_sub(since, lookback_days(settings) + 1).alias("eve"),
-        since.alias("since"),
-        F.greatest("last_day", "last_date").alias("until"),
+    carried = (f"{curve} AS {name}" for curve, name in CARRIED.items())
+    nothing_else = ("0L AS sessions", "0L AS hr_sessions", "true AS is_saved_day")
+    days = draft.read(layout.DAILY, spans.read)
+    stand_ins = days.selectExpr(*_ATHLETE_DAY, *SEASON_TOTALS, *carried, *nothing_else)
+    has_expired = F.col("eve") < utc_day(instant_at(draft.facts.get(layout.EXPIRED_BEFORE)))
+    is_wanted = F.when(F.col("is_saved_day"), F.expr("date = eve"))
+    return (
+        union_of([_all_tallies(draft, settings, spans.read), stand_ins])
+        .drop(MONTH, BUCKET)
+        .join(spans.rows, "athlete_id")
+        .where(is_wanted.otherwise(F.expr("date > eve") | has_expired))
     )
 
 
-def _training_days(tallies: DataFrame) -> DataFrame:
+def _training_days(tallies: DataFrame, *constants: str) -> DataFrame:
     carried = [name for name in (*CARRIED.values(), *SEASON_TOTALS) if name in tallies.columns]
-    days = tallies.groupBy(*_ATHLETE_DAY).agg(
+    days = tallies.groupBy(*_ATHLETE_DAY, *constants).agg(
         F.sum("sessions").alias("sessions"),
         *(sum_or_zero(name).alias(name) for name in ("load", "duration_min", *carried)),
     )
@@ -213,35 +291,16 @@ def _training_days(tallies: DataFrame) -> DataFrame:
     return spread_by_athlete(days).withColumns(totals).drop("duration_min")
 
 
-def _status(days: DataFrame) -> DataFrame:
-    """One row per athlete: their figures and totals on their last day."""
-    sessions = F.col("season_sessions").cast("long").alias("sessions")
-    figures = ["ctl", "atl", "tsb", "acwr", "flag", "season_load"]
-    last = F.max_by(F.struct(sessions, F.col("date").alias("last_date"), *figures), "date")
-    return days.groupBy("athlete_id").agg(last.alias("last")).select("athlete_id", "last.*")
-
-
-def _cohorts(days: DataFrame) -> DataFrame:
-    return cohort.cohort_statistics(days.where("sessions > 0"), "date")
-
+def _last_days(days: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct("date", "season_sessions", *_STATUS_FIGURES), "date").alias("last")
+    return days.where("sessions > 0").groupBy("athlete_id").agg(last).select("athlete_id", "last.*")
 
-def _update_cohorts(draft: Draft, months: Months) -> None:
-    is_redone = reduce(or_, (month_number("date").between(*span) for span in months.spans))
-    redone = _cohorts(draft.read(layout.DAILY, months))
-    cohorts = draft.read(layout.COHORTS).where(~is_redone).unionByName(redone)
-    draft.overwrite(layout.COHORTS, cohorts.hint("rebalance"))
 
+def _status(last_days: DataFrame) -> DataFrame:
+    """Each athlete's figures and totals, from their row for their last day."""
+    named = ("bigint(season_sessions) AS sessions", "date AS last_date")
+    return last_days.selectExpr("athlete_id", *named, *_STATUS_FIGURES)
 
-def _update_ramp(draft: Draft) -> None:
-    """Rank the club from its last two fortnights. The status table names those who rested."""
-    last_day, months = _last_day(draft)
-    recent = draft.read(layout.DAILY, months).select(*_ATHLETE_DAY, "load")
-    loads = union_of([recent, draft.read(layout.STATUS).select("athlete_id")])
-    draft.overwrite(layout.RAMP, cohort.rank_by_ramp(loads, last_day))
 
-
-def _last_day(draft: Draft) -> tuple[Column, Partitions]:
-    """The club's latest training day, and the months that a ramp up to that day looks at."""
-    day = draft.read(layout.STATUS).agg(F.unix_date(F.max("last_date"))).first()[0] or 0
-    first, last = (month_at((day - back) * DAY_US) for back in (2 * cohort.RAMP_DAYS, 0))
-    return F.date_from_unix_date(F.lit(day)), range(first, last + 1)
+def _cohorts(days: DataFrame) -> DataFrame:
+    return cohort.cohort_statistics(days.where("sessions > 0"), "date", BUCKET)

@@ -1,82 +1,180 @@
-"""The store's raw rows: typed, not yet cleaned, one per set of exact repeats."""
+"""The store's raw rows: typed, not yet cleaned, one per set of exact repeats.
+
+A row that was submitted once is its own record of that submission. The submissions behind a merged
+row are kept in the table of repeats. Together they tell a row that is merely sent again from a new
+submission, and let a merged row be put together anew when one of its files is withdrawn.
+"""
 
 from __future__ import annotations
 
+import hashlib
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import utc_text
 from paceline.operators.club import latest_start
 from paceline.operators.repeats import as_submissions, merge_repeats
-from paceline.schema import EXPORT_COLUMNS
+from paceline.schema import EXPORT_COLUMNS, REQUIRED_COLUMNS, SESSION_COLUMNS
 from paceline.session import run_together
 from paceline.store import layout
-from paceline.store.layout import MONTH, Athletes, row_digest, starts_before, swap, with_month
-from paceline.store.tables import Draft
+from paceline.store.layout import BUCKET, MONTH, Cells, Period, read_all, row_digest, union_of
+from paceline.store.ledger import Register
+from paceline.store.tables import Draft, Snapshot, partition_of
+
+SUBMISSION = ("row_id", *SESSION_COLUMNS)
 
 # Repeats agree in these columns, which are never null and spread even the busiest account.
 _MOMENT = ["athlete_id", "start_time"]
-# A row that comes again with the same id and content is the same arrival, not another submission.
-_ARRIVAL = ["row_id", "digest"]
 
 
-def merge_raw(draft: Draft, rows: DataFrame, keep_repeats: bool = False) -> DataFrame:
-    """Insert unseen rows and merge repeats into the rows they repeat; returns the new arrivals.
+@dataclass(frozen=True)
+class Batch:
+    """A delivery, read once, and what was learned about it on the way.
+
+    Attributes:
+        rows: The typed rows that count, in the ``cells`` named, the latest at ``latest_us``.
+        refused: The text of the others with their ``reason``; there are ``refusals`` of them.
+        fingerprint: Identifies all ``size`` rows, whatever their order and partitioning.
+    """
+
+    rows: DataFrame
+    cells: Cells
+    latest_us: int | None
+    refused: DataFrame
+    refusals: int
+    fingerprint: str
+    size: int
+
+
+def stage_batch(draft: Draft, delivered: DataFrame, is_overdue: Column | None = None) -> Batch:
+    """Stage rows that are typed or, as by ``load_or_reject``, have a ``reason`` and their ``text``.
+
+    Rows that start before the retention cutoff are refused as overdue, and so are those named.
+    """
+    as_text = {name: F.col(name).cast("string") for name in EXPORT_COLUMNS}
+    as_text["start_time"] = utc_text("start_time")
+    text = F.struct(*(value.alias(name) for name, value in as_text.items()))
+    if "reason" not in delivered.columns:
+        nothing = {"reason": F.lit(None).cast("string"), "text": F.when(F.lit(False), text)}
+        delivered = delivered.withColumns(nothing)
+    too_old = layout.starts_before(draft.facts.get(layout.EXPIRED_BEFORE))
+    too_old = too_old if is_overdue is None else too_old | is_overdue
+    judged = delivered.select(
+        *SUBMISSION,
+        row_digest([*SUBMISSION, "text"]).alias("digest"),
+        F.coalesce("reason", F.when(too_old, "overdue")).alias("reason"),
+        F.coalesce("text", F.when(too_old, text)).alias("text"),
+    )
+    counts = F.col("reason").isNull()
+    staged, seen = draft.stage(
+        layout.with_month(layout.with_bucket(draft, judged)),
+        cells=Cells.seen(F.col(MONTH), counts),
+        latest_us=F.unix_micros(F.max(F.when(counts, F.col("start_time")))),
+        refusals=F.count("reason"),
+        size=F.count("*"),
+        digests=F.sum(F.col("digest").cast("decimal(38, 0)")).cast("string"),
+    )
+    return Batch(
+        rows=staged.where(counts).select(*SUBMISSION),
+        cells=Cells.of(seen["cells"]),
+        latest_us=seen["latest_us"],
+        refused=staged.where(~counts).select("row_id", "text.*", "reason", "digest"),
+        refusals=seen["refusals"],
+        fingerprint=hashlib.sha256(f"{seen['size']} rows, {seen['digests']}".encode()).hexdigest(),
+        size=seen["size"],
+    )
+
+
+def load_raw(draft: Draft, rows: DataFrame, keep_repeats: bool = False) -> None:
+    """Make ``rows`` the raw rows of a store that has none yet."""
+    submissions = as_submissions(rows)
+    layout.save(draft, layout.RAW, submissions if keep_repeats else merge_repeats(submissions))
+    repeats = rows.limit(0) if keep_repeats else _repeats_among(draft, rows, None)
+    layout.save(draft, layout.REPEATS, repeats)
 
-    Only the months in which the rows start are read and written. Rows from before the compaction
+
+def merge_raw(draft: Draft, rows: DataFrame, cells: Cells) -> DataFrame:
+    """Insert unseen rows and merge repeats into the rows they repeat; returns the new submissions.
+
+    Only the ``cells`` in which the rows lie are read and written. Rows from before the compaction
     cutoff go straight to the archive.
     """
-    merged = (lambda submissions: submissions) if keep_repeats else merge_repeats
-    if not draft.has(layout.RAW):
-        save = partial(Athletes(draft).replace, layout.RAW, merged(as_submissions(rows)))
-        run_together(draft.spark, [save, partial(_note_arrivals, draft, rows)])
-        return Athletes(draft).read(layout.RAW)
-
-    is_archived = starts_before(draft.facts.get(layout.COMPACTED_BEFORE))
-    target = F.when(is_archived, layout.ARCHIVE).otherwise(layout.RAW)
-    delivered = draft.scratch(_with_digest(rows))
-    months = dict(with_month(delivered).groupBy(target).agg(F.collect_set(MONTH)).collect())
-    known = draft.read(layout.ARRIVALS, set().union(*months.values()))
-    new = delivered.join(known, _ARRIVAL, "anti").drop("digest")
-
-    def merge_into(name: str) -> None:
-        old, own = Athletes(draft).read(name, months[name]), new.where(target == name)
-        met_again = old.join(own, _MOMENT, "semi").unionByName(as_submissions(own))
-        untouched = old.join(own, _MOMENT, "anti")
-        swap(draft, name, months[name], untouched.unionByName(merged(met_again)))
-
-    merges = [partial(merge_into, name) for name in months]
-    run_together(draft.spark, [*merges, partial(_note_arrivals, draft, new)])
+    digest = row_digest(SUBMISSION).alias("digest")
+    known = submissions_in(draft, cells)
+    unseen = rows.select("*", digest).join(
+        known.select("row_id", digest), ["row_id", "digest"], "anti"
+    )
+    new, seen = draft.stage(unseen.drop("digest"), rows=F.count("*"))
+    if not seen["rows"]:
+        return new
+    lone = read_all(draft, layout.RAW_TABLES, cells).where("submissions = 1").select(*SUBMISSION)
+    rows_before = raw_count(draft)
+
+    def merge_into(period: Period) -> None:
+        own = as_submissions(new.where(period.holds()))
+        if (saved := draft.read_if_there(period.raw, cells)) is None:
+            layout.save(draft, period.raw, merge_repeats(own), cells)
+            return
+        met_again = saved.join(new, _MOMENT, "semi").drop(MONTH, BUCKET).unionByName(own)
+        untouched = saved.join(new, _MOMENT, "anti")
+        layout.save(draft, period.raw, merge_repeats(met_again), cells, untouched)
+
+    met = [period for period in layout.periods(draft.facts) if period.meets(cells)]
+    run_together(draft.spark, [partial(merge_into, period) for period in met])
+    if raw_count(draft) < rows_before + seen["rows"]:
+        repeats = _repeats_among(draft, lone.unionByName(new), cells)
+        layout.save(draft, layout.REPEATS, repeats, cells, draft.read(layout.REPEATS, cells))
     return new
 
 
-def set_aside(draft: Draft, rows: DataFrame) -> None:
-    """Add export rows and their ``reason`` to the quarantine, unless they are there already."""
-    rows = _with_digest(rows.select("row_id", *EXPORT_COLUMNS, "reason"))
-    if draft.has(layout.QUARANTINE):
-        rows = rows.join(draft.read(layout.QUARANTINE), _ARRIVAL, "anti")
-    draft.append(layout.QUARANTINE, rows)
+def restate_raw(draft: Draft, submissions: DataFrame, cells: Cells) -> None:
+    """Put the raw rows of some cells together anew, from all their remaining submissions."""
+    merged = draft.scratch(merge_repeats(as_submissions(submissions)))
+    met = [period for period in layout.periods(draft.facts) if period.meets(cells)]
+    saves = [partial(layout.save, draft, p.raw, merged.where(p.holds()), cells) for p in met]
+    run_together(draft.spark, saves)
+    layout.save(draft, layout.REPEATS, _repeats_among(draft, submissions, cells), cells)
 
 
-def as_overdue(rows: DataFrame) -> DataFrame:
-    """Typed rows as the quarantine takes them, marked as too old to be merged."""
-    text = {name: F.col(name).cast("string") for name in EXPORT_COLUMNS}
-    return rows.withColumns(
-        text | {"start_time": utc_text("start_time"), "reason": F.lit("overdue")}
-    )
+def submissions_in(saved: Snapshot, cells: Cells | None = None) -> DataFrame:
+    """Every submitted row that the store still holds in some cells, with its month and bucket."""
+    lone = read_all(saved, layout.RAW_TABLES, cells).where("submissions = 1")
+    both = [lone, saved.read(layout.REPEATS, cells)]
+    return union_of(rows.select(*SUBMISSION, MONTH, BUCKET) for rows in both)
+
+
+def raw_count(saved: Snapshot) -> int:
+    """The number of raw rows of any age."""
+    return sum(map(saved.count, layout.RAW_TABLES))
+
+
+def set_aside(draft: Draft, batch: Batch) -> None:
+    """Add a batch's refused rows to the quarantine, unless they are there already."""
+    if batch.refusals or not draft.has(layout.QUARANTINE):
+        quarantine = Register(draft, layout.QUARANTINE)
+        quarantine.add(quarantine.unseen(batch.refused))
 
 
-def record_watermark(draft: Draft, rows: DataFrame) -> None:
-    """Raise the store's watermark to the latest start among ``rows``. It never filters any."""
-    marks = {draft.facts.get(layout.WATERMARK), latest_start(rows)} - {None}
+def raise_watermark(draft: Draft, latest_us: int | None) -> None:
+    """Raise the store's watermark to a start that it was given. It never filters any."""
+    marks = {draft.facts.get(layout.WATERMARK), latest_us} - {None}
     draft.facts[layout.WATERMARK] = max(marks, default=None)
 
 
-def _note_arrivals(draft: Draft, rows: DataFrame) -> None:
-    draft.append(layout.ARRIVALS, with_month(_with_digest(rows)).select(*_ARRIVAL, MONTH), MONTH)
+def reset_watermark(draft: Draft) -> None:
+    """After rows were taken out, set the watermark to the latest start in the last month left."""
+    tables = (draft.tables[name] for name in layout.RAW_TABLES if draft.has(name))
+    month = max((partition_of(name)[0] for table in tables for name in table.folders), default=0)
+    last_rows = read_all(draft, layout.RAW_TABLES, Cells.between(draft, month, month))
+    draft.facts[layout.WATERMARK] = latest_start(last_rows)
 
 
-def _with_digest(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("digest", row_digest(EXPORT_COLUMNS))
+def _repeats_among(saved: Snapshot, submissions: DataFrame, cells: Cells | None) -> DataFrame:
+    """Those of some submissions that the saved raw rows have merged with another."""
+    identity = F.struct(*REQUIRED_COLUMNS).alias("identity")
+    merged = read_all(saved, layout.RAW_TABLES, cells).where("submissions > 1").select(identity)
+    keyed = submissions.select(*SUBMISSION, identity)
+    return keyed.join(merged, "identity", "semi").drop("identity")

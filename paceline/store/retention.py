@@ -1,4 +1,9 @@
-"""Drops raw rows past the retention horizon, carrying each athlete's state across the cut."""
+"""Drops raw rows past the retention horizon, carrying each athlete's state across the cut.
+
+Retention moves in steps. Each step folds the saved days of the newly expired months into the
+carried state, and writes nothing but that state and the month of the cutoff. No figure is worked
+out again.
+"""
 
 from __future__ import annotations
 
@@ -7,20 +12,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.dates import month_at, month_number, utc_day
+from paceline.functions.dates import instant_at, month_at
 from paceline.functions.numbers import sum_or_zero
 from paceline.functions.zones import zone_columns
 from paceline.operators.fitness import CARRIED, curve_spans, faded, impulse
 from paceline.operators.results import lookback_days
 from paceline.operators.volume import tally, tally_sums
 from paceline.scale.joins import splittable
+from paceline.schema import NUMBER_COLUMNS
 from paceline.session import run_together
 from paceline.settings import Settings
-from paceline.store import layout
-from paceline.store.layout import Athletes, starts_before, swap, union_of
+from paceline.store import layout, seams
+from paceline.store.finality import not_used_up, with_finality
+from paceline.store.layout import MONTH, Cells, starts_before, union_of, with_month
 from paceline.store.metrics import SEASON_TOTALS
-from paceline.store.seams import not_used_up, seams_of, with_finality
-from paceline.store.sessions import all_sessions, summaries_of
+from paceline.store.sessions import Repair, reopen, saved_tallies, summaries_of
 from paceline.store.tables import Draft
 
 # Raw rows are kept for at least this many fitness spans, plus a margin in days.
@@ -35,43 +41,81 @@ def safe_horizon(requested_days: int, settings: Settings) -> int:
 
 
 def expire(draft: Draft, cutoff_us: int, settings: Settings) -> None:
-    """Take the raw rows, sessions and summaries before the cutoff out of the store.
+    """Take the raw rows, sessions, summaries and figures before the cutoff out of the store.
 
     The few sessions at the cutoff that a later row could still extend or replace are spared, with
-    their raw rows. The carried state is saved in the same commit, so no version lacks both.
+    their raw rows. The carried state is saved in the same commit, so no version lacks both. A
+    cutoff never moves back.
     """
-    everyone, is_old = Athletes(draft), starts_before(cutoff_us)
-    months = range(month_at(cutoff_us) + 1)
-    sessions = all_sessions(draft, settings)
-    old = draft.scratch(with_finality(sessions, cutoff_us, settings))
-    final = old.where("is_final")
-    tallies = union_of([tally(final, settings.zones), everyone.read(layout.CARRIED_DAYS)])
-    seams = seams_of(final, settings, everyone.read(layout.EXPIRED_SEAMS))
-    dated = {name: everyone.read(name, months) for name in (layout.RAW, layout.ARCHIVE)}
-    raw = union_of([*dated.values(), everyone.read(layout.SPARED_ROWS)])
+    if cutoff_us <= draft.facts.get(layout.EXPIRED_BEFORE, cutoff_us - 1):
+        return
+    month, is_old = month_at(cutoff_us), starts_before(cutoff_us)
+    cells = Cells.between(draft, last=month)
+    cut = _reopen_at(draft, cutoff_us, settings)
+    old = draft.scratch(with_finality(cut.sessions, cutoff_us, settings))
+    final, spared = old.where("is_final"), old.where("NOT is_final").drop("is_final")
+    expiring = [cut.outside(saved_tallies(draft, settings, cells)), tally(final, settings.zones)]
+    tallies = union_of([*expiring, draft.read_if_there(layout.CARRIED_DAYS)])
+    staying = spared.unionByName(cut.sessions.where(~is_old))
     carried = {
         layout.CARRIED_DAYS: _carried_days(tallies, settings),
-        layout.EXPIRED_SEAMS: seams,
-        layout.SPARED_ROWS: not_used_up(raw.where(is_old), seams),
-        layout.SPARED_SESSIONS: old.where("NOT is_final").drop("is_final"),
-    }
-    kept = {
-        layout.RAW: dated[layout.RAW].where(~is_old),
-        layout.SESSIONS: everyone.read(layout.SESSIONS, months).where(~is_old),
+        layout.SEAMS: _seams_after(cut, month, final, staying),
+        layout.SPARED_ROWS: not_used_up(cut.raw.where(is_old), final),
+        layout.SPARED_SESSIONS: spared,
     }
+    writes = [partial(layout.save, draft, name, rows) for name, rows in carried.items()]
+
+    repeats = draft.read(layout.REPEATS, cells)
+    needed = not_used_up(cut.inside(repeats.where(is_old)), final)
+    writes.append(
+        partial(layout.save, draft, layout.REPEATS, needed, cells, repeats.where(~is_old))
+    )
+
+    draft.facts[layout.EXPIRED_BEFORE] = cutoff_us
     if (compacted_before := draft.facts.get(layout.COMPACTED_BEFORE, cutoff_us)) > cutoff_us:
-        in_cut_month = month_number(utc_day("start_time")) == months[-1]
-        summarised = sessions.where(~is_old & in_cut_month & starts_before(compacted_before))
-        kept[layout.ARCHIVE] = dated[layout.ARCHIVE].where(~is_old)
-        kept[layout.SUMMARIES] = summaries_of(summarised, settings)
+        in_cut_month = with_month(cut.sessions).where(F.col(MONTH) == month)
+        summaries = summaries_of(
+            in_cut_month.where(~is_old & starts_before(compacted_before)), settings
+        )
+        writes.append(partial(layout.save, draft, layout.SUMMARIES, summaries, cells))
     else:
         draft.facts.pop(layout.COMPACTED_BEFORE, None)
-        for name in (layout.ARCHIVE, layout.SUMMARIES, layout.COMPACTED_SEAMS):
-            draft.drop(name)
-    writes = [partial(everyone.replace, name, rows) for name, rows in carried.items()]
-    writes += [partial(swap, draft, name, months, rows) for name, rows in kept.items()]
+        draft.drop(layout.ARCHIVE)
+        draft.drop(layout.SUMMARIES)
+
+    for name in (layout.RAW, layout.ARCHIVE, layout.SESSIONS):
+        writes.append(partial(layout.trim, draft, name, cells, ~is_old))
+    for name in filter(draft.has, (layout.DAILY, layout.WEEKLY, layout.COHORTS, layout.CHANGES)):
+        table = draft.tables[name]
+        is_kept = layout.is_kept(table.columns, draft.facts, settings)
+        writes.append(
+            partial(layout.trim, draft, name, cells if table.partition_by else None, is_kept)
+        )
     run_together(draft.spark, writes)
-    draft.facts[layout.EXPIRED_BEFORE] = cutoff_us
+
+
+def _reopen_at(draft: Draft, cutoff_us: int, settings: Settings) -> Repair:
+    """The sessions of the cutoff's month, and of those that no sure break parts from it.
+
+    It is the repair that a row at the cutoff would call for, for every athlete with rows near it.
+    """
+    month = month_at(cutoff_us)
+    is_near = (F.col(MONTH) == month) | ((F.col(MONTH) < month) & (F.col("reach_us") >= cutoff_us))
+    blanks = (F.lit(None).cast("double").alias(name) for name in NUMBER_COLUMNS)
+    at_cutoff = instant_at(cutoff_us).alias("start_time")
+    probes = draft.read(layout.SEAMS).where(is_near).select("athlete_id", at_cutoff, *blanks)
+    return reopen(draft, probes, None, settings, moves_stamps=False)
+
+
+def _seams_after(cut: Repair, month: int, final: DataFrame, staying: DataFrame) -> DataFrame:
+    """The seams, with those of all expired sessions merged into one per athlete."""
+    is_gone = (F.col(MONTH) <= month) & ~F.col("reopened")
+    return seams.merge_seams(
+        seams.unsettled_seams(cut.plan.where(~is_gone)),
+        seams.session_seams(staying),
+        seams.as_expired(cut.plan.where(is_gone)),
+        seams.as_expired(seams.session_seams(final)),
+    )
 
 
 def _carried_days(tallies: DataFrame, settings: Settings) -> DataFrame:
@@ -79,7 +123,7 @@ def _carried_days(tallies: DataFrame, settings: Settings) -> DataFrame:
 
     The days that a rolling window sees from the last of those sessions stay, one row per sport.
     All earlier days fold into a single day without sessions that carries what they leave on the
-    curves and totals.
+    curves and totals, and how many of them had a heart rate.
     """
     edge = F.col("edge")
     last_unseen = F.date_sub(F.max("date"), lookback_days(settings)).alias("edge")
@@ -103,10 +147,8 @@ def _carried_days(tallies: DataFrame, settings: Settings) -> DataFrame:
         F.when(~is_folded, F.col("sport")).alias("sport"),
         F.greatest("date", edge).alias("date"),
         *(F.when(is_folded, value).alias(name) for name, value in left_over.items()),
-        *(
-            F.when(is_folded, 0).otherwise(F.col(name)).alias(name)
-            for name in ("sessions", "hr_sessions", *amounts)
-        ),
+        *(F.when(is_folded, 0).otherwise(F.col(c)).alias(c) for c in ("sessions", *amounts)),
+        "hr_sessions",
     )
     return folded.groupBy("athlete_id", "sport", "date").agg(
         *tally_sums(settings.zones), *(sum_or_zero(name).alias(name) for name in carried)

@@ -1,121 +1,145 @@
-"""Seams: what cleaning needs to know of the sessions before a cutoff to go on without them.
+"""Seams: a small row per athlete and month, from which the reach of any change can be told.
 
-A seam has one row per athlete and sport: the start of the last raw row that those sessions used
-up, the instant up to which a new row could still be a copy or piece of one, and the last stamp of
-each threshold.
+Removing copies and joining pieces only ever links rows that lie close together. Where no earlier
+row reaches a month's first one there is a *sure break*, and the months on either side can be
+cleaned apart. Thresholds do carry across a break, but only as far as the next stamp. So a change
+reopens the months between the breaks around it, and those up to the next stamp if it could have
+moved one. All other months stay unread, however many there are.
+
+A seam describes the month's raw rows (``rows``, ``first_us``, ``reach_us``, ``stamped_*``) and its
+sessions (``last_day``, ``first_*`` and ``last_*`` stamps). The former may overstate what is left
+after rows were taken out, which reopens more months but never too few.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.functions.dates import MINUTE_US, SECOND_US, instant_at
-from paceline.operators.cleaning import traced_sessions
-from paceline.scale.joins import splittable
+from paceline.functions.dates import MINUTE_US, SECOND_US, utc_day
 from paceline.schema import THRESHOLDS
 from paceline.settings import Settings
-from paceline.store.layout import starts_before, union_of
+from paceline.store.layout import ATHLETE_MONTH, FIRST_MONTH, MONTH, union_of, with_month
 
-_SEAM_KEY = ("athlete_id", "sport")
 # No loaded row has this sport, so a row with it is neither a copy nor a piece of any.
-_SEED_SPORT = "<seed>"
-_SEED_START_US = -(10**18)
-# The thresholds that daily summaries depend on.
-_SUMMARISED_THRESHOLDS = ("ftp", "lthr")
+SEED_SPORT = "<seed>"
+# The month of the one seam that stands for all of an athlete's expired sessions.
+EXPIRED_MONTH = FIRST_MONTH
 
+# The columns of a seam, each with the aggregate that merges two of them.
+_OF_ROWS = {"rows": "sum", "first_us": "min", "reach_us": "max"}
+_OF_ROWS |= {f"stamped_{name}": "bool_or" for name in THRESHOLDS}
+_OF_SESSIONS = {"last_day": "max"}
+_OF_SESSIONS |= {f"first_{name}": "min" for name in THRESHOLDS}
+_OF_SESSIONS |= {f"last_{name}": "max" for name in THRESHOLDS}
 
-def seams_of(
-    sessions: DataFrame, settings: Settings, earlier: DataFrame | None = None
-) -> DataFrame:
-    """The seams behind some traced sessions, taking in the ``earlier`` seams if given."""
-    reach = F.greatest(_last_piece_us(settings), _last_copy_us(settings))
-    stamps = [
-        F.when(
-            F.col("stamps")[name].isNotNull(),
-            F.struct("start_time", "sport", F.col("stamps")[name].alias("value")),
-        ).alias(name)
-        for name in THRESHOLDS
-    ]
-    own = sessions.select(*_SEAM_KEY, "last_row_start", reach.alias("reach_us"), *stamps)
-    latest = [F.max(name).alias(name) for name in own.columns if name not in _SEAM_KEY]
-    return union_of([own, earlier]).groupBy(*_SEAM_KEY).agg(*latest)
+_ATHLETE = "OVER (PARTITION BY athlete_id)"
+_STRETCH = "OVER (PARTITION BY athlete_id, stretch)"
+_ALONG = f"PARTITION BY athlete_id ORDER BY {MONTH}"
+_SO_FAR = f"OVER ({_ALONG} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+_EARLIER = f"OVER ({_ALONG} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
-def reaching_back(
-    raw: DataFrame, seams: DataFrame, cutoff_us: int, settings: Settings
-) -> DataFrame:
-    """The athletes whose live raw rows could bear on their sessions before the cutoff.
+def row_seams(raw: DataFrame, settings: Settings) -> DataFrame:
+    """The seam of each raw row alone.
 
-    That takes a row that starts before or just after the cutoff, or within reach of an old
-    session, or a first-ever stamp, which fills backwards.
+    A session never ends later than its last piece, so no copy or piece lies beyond a row's reach.
     """
-    live = raw.groupBy("athlete_id").agg(
-        F.unix_micros(F.min("start_time")).alias("first_us"),
-        *((F.count(name) > 0).alias(f"live_{name}") for name in _SUMMARISED_THRESHOLDS),
+    copy_us = settings.dedup.overlap_tolerance_s * SECOND_US
+    piece_us = f"(greatest(duration_min, 0) + {settings.stitch.max_gap_min}D) * {MINUTE_US}"
+    return with_month(raw).selectExpr(
+        *ATHLETE_MONTH,
+        "1L AS rows",
+        "unix_micros(start_time) AS first_us",
+        f"unix_micros(start_time) + greatest({piece_us}, {copy_us}) + {SECOND_US} AS reach_us",
+        *(f"{name} IS NOT NULL AS stamped_{name}" for name in THRESHOLDS),
     )
-    old = seams.groupBy("athlete_id").agg(
-        F.max("reach_us").alias("reach_us"),
-        *((F.count(name) == 0).alias(f"lacks_{name}") for name in _SUMMARISED_THRESHOLDS),
+
+
+def session_seams(sessions: DataFrame) -> DataFrame:
+    """The seam of each traced session alone."""
+    stamps = (
+        f"if(stamps.{name} IS NULL, NULL, struct(start_time, sport, stamps.{name} AS value))"
+        f" AS {end}_{name}"
+        for end in ("first", "last")
+        for name in THRESHOLDS
     )
-    near_cutoff = F.lit(cutoff_us + settings.dedup.overlap_tolerance_s * SECOND_US)
-    reaches = F.col("first_us") <= F.greatest("reach_us", near_cutoff)
-    for name in _SUMMARISED_THRESHOLDS:
-        reaches |= F.col(f"live_{name}") & F.col(f"lacks_{name}")
-    return live.join(old, "athlete_id", "left").where(reaches).select("athlete_id")
+    dated = with_month(sessions).withColumn("last_day", utc_day("start_time"))
+    return dated.selectExpr(*ATHLETE_MONTH, "last_day", *stamps)
+
 
+def merge_seams(*parts: DataFrame | None, **extra: str) -> DataFrame:
+    """One seam per athlete and month, from any number of partial ones."""
+    merges = (_OF_ROWS | _OF_SESSIONS | extra).items()
+    months = union_of(parts).groupBy(*ATHLETE_MONTH)
+    return months.agg(*(F.expr(f"{merge}({name}) AS {name}") for name, merge in merges))
 
-def with_finality(sessions: DataFrame, cutoff_us: int, settings: Settings) -> DataFrame:
-    """The sessions before the cutoff, with ``is_final``: no row from the cutoff on can change them.
 
-    Such a row can be a copy of a session that has a row just before the cutoff. That unsettles
-    all sessions from there on, and the one before them if it could still take up a piece.
+def plan_repair(
+    seams: DataFrame, changed: DataFrame, settings: Settings, moves_stamps: bool = True
+) -> DataFrame:
+    """The seams with those of some ``changed`` raw rows, marked where the month is ``reopened``.
+
+    The first month of each reopened run ``opens`` it, and has the thresholds in force by then.
+    Without ``moves_stamps`` the rows only name places to look at, so no threshold is followed.
     """
-    old, start = sessions.where(starts_before(cutoff_us)), F.unix_micros("start_time")
-    first_unsettled = F.min(F.when(_last_copy_us(settings) >= cutoff_us, start))
-    limit = F.coalesce(first_unsettled, F.lit(cutoff_us)).alias("limit")
-    limits = old.groupBy("athlete_id").agg(limit)
-    last = F.max(F.struct(start.alias("start"), "sport", _last_piece_us(settings).alias("reach")))
-    still_open = (
-        old.join(splittable(limits, "athlete_id"), "athlete_id")
-        .where(start < F.col("limit"))
-        .groupBy("athlete_id", "limit")
-        .agg(F.when(last["reach"] >= F.col("limit"), last["start"]).alias("open_from"))
+    touches = row_seams(changed, settings).selectExpr("*", "true AS touched")
+    months = (
+        merge_seams(seams, touches, touched="bool_or")
+        .selectExpr("*", f"(max(reach_us) {_EARLIER} >= first_us) IS NOT TRUE AS is_break")
+        .selectExpr("*", f"count_if(is_break) {_SO_FAR} AS stretch")
+        .withColumn("touched", F.expr(f"bool_or(touched) {_STRETCH} IS TRUE"))
+    )
+    needs, in_force = ["touched"], []
+    for name in THRESHOLDS:
+        # A stamp in a touched stretch may come, go or move. One in any other stretch is firm.
+        shaky = f"if({moves_stamps} AND touched AND stamped_{name}, {MONTH}, NULL)"
+        firm = f"if(NOT touched AND last_{name} IS NOT NULL, {MONTH}, NULL)"
+        last_shaky, first_shaky = f"max({shaky}) {_SO_FAR}", f"min({shaky}) {_ATHLETE}"
+        leads = f"nvl({first_shaky} < min({firm}) {_ATHLETE}, {first_shaky} IS NOT NULL)"
+        needs.append(f"nvl({last_shaky} > max({firm}) {_EARLIER}, {last_shaky} IS NOT NULL)")
+        # The first stamp of all also fills the rows before it.
+        needs.append(f"({leads} AND {MONTH} <= {first_shaky})")
+        first_ever = f"if({leads}, NULL, min(first_{name}) {_ATHLETE})"
+        in_force.append(f"nvl(max(last_{name}) {_EARLIER}, {first_ever}).value AS {name}")
+    reopened = f"bool_or(needed) {_STRETCH} AND first_us IS NOT NULL AS reopened"
+    return (
+        months.selectExpr("*", f"{' OR '.join(needs)} AS needed", *in_force)
+        .selectExpr(*ATHLETE_MONTH, *_OF_ROWS, *_OF_SESSIONS, *THRESHOLDS, reopened)
+        .selectExpr(
+            "*",
+            f"reopened AND lag(reopened) OVER ({_ALONG}) IS NOT TRUE AS opens",
+            f"sum(if(reopened, rows, 0)) {_ATHLETE} AS reopened_rows",
+        )
     )
-    is_final = F.coalesce(start < F.coalesce("open_from", "limit"), F.lit(False))
-    marked = old.join(splittable(still_open, "athlete_id"), "athlete_id", "left")
-    return marked.select(*old.columns, is_final.alias("is_final"))
 
 
-def not_used_up(raw: DataFrame, seams: DataFrame) -> DataFrame:
-    """``raw`` without the copies and pieces of the sessions behind ``seams``."""
-    used = seams.select(*_SEAM_KEY, "last_row_start")
-    is_new = F.col("last_row_start").isNull() | (F.col("start_time") > F.col("last_row_start"))
-    marked = raw.join(splittable(used, "athlete_id"), list(_SEAM_KEY), "left")
-    return marked.where(is_new).drop("last_row_start")
+def reopened_months(plan: DataFrame) -> DataFrame:
+    """The athletes and months that a repair plan reopens."""
+    return plan.where("reopened").select(*ATHLETE_MONTH)
 
 
-def clean_from_seams(raw: DataFrame, seams: DataFrame | None, settings: Settings) -> DataFrame:
-    """Traced sessions of ``raw``, with the thresholds behind ``seams`` carried into them.
+def unsettled_seams(plan: DataFrame) -> DataFrame:
+    """The seams of a repair plan, without what they said of the reopened months' sessions."""
+    of_sessions = (f"if(reopened, NULL, {name}) AS {name}" for name in _OF_SESSIONS)
+    return plan.selectExpr(*ATHLETE_MONTH, *_OF_ROWS, *of_sessions)
 
-    The thresholds enter as one extra row per athlete, long before any real one.
-    """
-    if seams is None:
-        return traced_sessions(raw, settings)
-    seeds = seams.groupBy("athlete_id").agg(
-        instant_at(_SEED_START_US).alias("start_time"),
-        F.lit(_SEED_SPORT).alias("sport"),
-        *(F.max(name)["value"].alias(name) for name in THRESHOLDS),
-    )
-    return traced_sessions(union_of([raw, seeds]), settings).where(F.col("sport") != _SEED_SPORT)
+
+def as_expired(seams: DataFrame) -> DataFrame:
+    """What is kept of some seams once their rows are gone."""
+    return seams.selectExpr("athlete_id", f"{EXPIRED_MONTH} AS {MONTH}", *_OF_SESSIONS)
+
+
+def repair_seeds(plan: DataFrame) -> DataFrame:
+    """An extra raw row just before each reopened run, which carries the thresholds into it."""
+    return plan.where("opens").selectExpr(*_seed("first_us - 1"), *THRESHOLDS)
 
 
-def _last_piece_us(settings: Settings) -> Column:
-    """An instant after which no row can be another piece of a session."""
-    minutes = F.greatest("duration_min", F.lit(0.0)) + settings.stitch.max_gap_min
-    return F.unix_micros("start_time") + minutes * MINUTE_US + SECOND_US
+def expired_seeds(expired: DataFrame) -> DataFrame:
+    """An extra raw row per athlete, long before any real one, with their last expired stamps."""
+    stamps = (f"last_{name}.value AS {name}" for name in THRESHOLDS)
+    return expired.selectExpr(*_seed(str(-(10**18))), *stamps)
 
 
-def _last_copy_us(settings: Settings) -> Column:
-    """The last instant at which a row can be a copy of one of a session's rows."""
-    return F.unix_micros("last_row_start") + settings.dedup.overlap_tolerance_s * SECOND_US
+def _seed(start_us: str) -> list[str]:
+    return ["athlete_id", f"timestamp_micros({start_us}) AS start_time", f"'{SEED_SPORT}' AS sport"]

@@ -1,59 +1,106 @@
-"""Brings the clean sessions up to date for the athletes that a change touched.
+"""Brings the clean sessions up to date after raw rows have changed.
 
-An athlete's sessions are always derived again from their raw rows, never patched, which is why
-any order of updates ends in the state of a full rebuild.
+Sessions are never patched. The months that a change can reach are derived again from their raw
+rows, which is why any order of updates ends in the state of a full rebuild.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceline.operators.volume import daily_summaries
+from paceline.operators.cleaning import traced_sessions
+from paceline.operators.volume import daily_summaries, tally
 from paceline.session import run_together
 from paceline.settings import Settings
-from paceline.store import layout
-from paceline.store.layout import Athletes, SomeAthletes, starts_before, union_of
-from paceline.store.seams import clean_from_seams, reaching_back, seams_of
-from paceline.store.tables import Draft
+from paceline.store import layout, seams
+from paceline.store.layout import ATHLETE_MONTH, MONTH, Cells, Period, read_all, union_of
+from paceline.store.tables import Draft, Snapshot
+
+
+@dataclass(frozen=True)
+class Repair:
+    """The ``plan`` of a repair, the ``cells`` it reopens, and their ``raw`` rows and sessions."""
+
+    plan: DataFrame
+    cells: Cells
+    raw: DataFrame
+    sessions: DataFrame
+
+    def inside(self, saved: DataFrame) -> DataFrame:
+        """Those saved rows that lie in a reopened month of their athlete."""
+        return saved.join(seams.reopened_months(self.plan), ATHLETE_MONTH, "semi")
+
+    def outside(self, saved: DataFrame) -> DataFrame:
+        """All other saved rows."""
+        return saved.join(seams.reopened_months(self.plan), ATHLETE_MONTH, "anti")
 
 
 def rebuild_sessions(draft: Draft, settings: Settings) -> None:
-    """Derive all athletes' sessions and summaries afresh from all raw rows that the store holds."""
-    everyone = Athletes(draft)
-    sessions = _clean(everyone, everyone, everyone.read(layout.EXPIRED_SEAMS), settings)
-    if draft.facts.keys() & {layout.COMPACTED_BEFORE, layout.EXPIRED_BEFORE}:
-        sessions = draft.scratch(sessions)
-    _save(draft, sessions, everyone, everyone, settings)
-
-
-def refresh_sessions(
-    draft: Draft, touched: SomeAthletes, new_rows: DataFrame, settings: Settings
-) -> SomeAthletes:
-    """Replace the touched athletes' sessions, and return those whose whole past was reopened.
-
-    In a compacted store, the archive is read and summaries are redone only for the athletes whose
-    rows reach back over the cutoff. All others go on from their seams.
-    """
-    reopened, seams = touched, touched.read(layout.EXPIRED_SEAMS)
-    if (cutoff := draft.facts.get(layout.COMPACTED_BEFORE)) is not None:
-        rows = union_of([touched.read(layout.RAW), new_rows])
-        old = touched.read(layout.COMPACTED_SEAMS)
-        reopened = SomeAthletes(draft, reaching_back(rows, old, cutoff, settings))
-        seams = union_of([old.join(reopened.ids, "athlete_id", "anti"), seams])
-    sessions = draft.scratch(_clean(touched, reopened, seams, settings))
-    _save(draft, sessions, touched, reopened, settings)
-    return reopened
-
-
-def all_sessions(draft: Draft, settings: Settings) -> DataFrame:
-    """Every session that has not expired, in full, even where the store keeps a summary."""
-    everyone = Athletes(draft)
-    if layout.COMPACTED_BEFORE not in draft.facts:
-        return union_of(map(everyone.read, (layout.SESSIONS, layout.SPARED_SESSIONS)))
-    return draft.scratch(_clean(everyone, everyone, everyone.read(layout.EXPIRED_SEAMS), settings))
+    """Derive all athletes' sessions, summaries and seams afresh from all raw rows in the store."""
+    raw = rows = read_all(draft, layout.RAW_TABLES)
+    expired = None
+    if layout.EXPIRED_BEFORE in draft.facts:
+        expired = draft.read(layout.SEAMS).where(F.col(MONTH) == seams.EXPIRED_MONTH)
+        rows = union_of([raw, seams.expired_seeds(expired)])
+    sessions = draft.scratch(_clean(rows, sum(map(draft.count, layout.RAW_TABLES)), settings))
+    parts = [seams.row_seams(raw, settings), seams.session_seams(sessions), expired]
+    saves = [lambda: layout.save(draft, layout.SEAMS, seams.merge_seams(*parts))]
+    for period in layout.periods(draft.facts):
+        own = _as_saved(period, sessions, settings)
+        saves.append(partial(layout.save, draft, period.sessions, own))
+    run_together(draft.spark, saves)
+
+
+def reopen(
+    draft: Draft,
+    changed: DataFrame,
+    buckets: Cells | None,
+    settings: Settings,
+    moves_stamps: bool = True,
+) -> Repair:
+    """Clean again what some ``changed`` raw rows in some buckets can reach, without saving it."""
+    plan = seams.plan_repair(draft.read(layout.SEAMS, buckets), changed, settings, moves_stamps)
+    plan, seen = draft.stage(
+        layout.with_bucket(draft, plan),
+        cells=Cells.seen(F.col(MONTH), F.col("reopened")),
+        most_rows=F.max("reopened_rows"),
+    )
+    cells = Cells.of(seen["cells"])
+    raw = read_all(draft, layout.RAW_TABLES, cells)
+    raw = raw.join(seams.reopened_months(plan), ATHLETE_MONTH, "semi")
+    seeded = union_of([raw, seams.repair_seeds(plan)])
+    return Repair(plan, cells, raw, draft.scratch(_clean(seeded, seen["most_rows"] or 0, settings)))
+
+
+def saves_of(draft: Draft, repair: Repair, settings: Settings) -> list[Callable[[], None]]:
+    """The independent writes that save a repair: each session in the form its age calls for."""
+
+    def save_period(period: Period) -> None:
+        saved = draft.read_if_there(period.sessions, repair.cells)
+        kept = None if saved is None else repair.outside(saved)
+        own = _as_saved(period, repair.sessions, settings)
+        layout.save(draft, period.sessions, own, repair.cells, kept)
+
+    def save_seams() -> None:
+        in_their_buckets = repair.plan.where(F.col(layout.BUCKET).isin(list(repair.cells.months)))
+        parts = [seams.unsettled_seams(in_their_buckets), seams.session_seams(repair.sessions)]
+        layout.save(draft, layout.SEAMS, seams.merge_seams(*parts), repair.cells)
+
+    met = [period for period in layout.periods(draft.facts) if period.meets(repair.cells)]
+    return [save_seams, *(partial(save_period, period) for period in met)]
+
+
+def saved_tallies(saved: Snapshot, settings: Settings, cells: Cells | None = None) -> DataFrame:
+    """The sessions of some cells as tallies, whether they are kept in full or as summaries."""
+    in_full = read_all(saved, [layout.SESSIONS, layout.SPARED_SESSIONS], cells)
+    is_compacted = saved.holds(layout.SUMMARIES, cells)
+    summaries = saved.read(layout.SUMMARIES, cells) if is_compacted else None
+    return union_of([tally(in_full, settings.zones), summaries])
 
 
 def summaries_of(sessions: DataFrame, settings: Settings) -> DataFrame:
@@ -61,25 +108,10 @@ def summaries_of(sessions: DataFrame, settings: Settings) -> DataFrame:
     return daily_summaries(sessions, settings).withColumn("source", F.lit("compacted"))
 
 
-def _clean(
-    touched: Athletes, reopened: Athletes, seams: DataFrame | None, settings: Settings
-) -> DataFrame:
-    older = map(reopened.read, (layout.ARCHIVE, layout.SPARED_ROWS))
-    return clean_from_seams(union_of([touched.read(layout.RAW), *older]), seams, settings)
+def _clean(raw: DataFrame, most_rows: int, settings: Settings) -> DataFrame:
+    return traced_sessions(raw, settings, most_rows).where(F.col("sport") != seams.SEED_SPORT)
 
 
-def _save(
-    draft: Draft, sessions: DataFrame, touched: Athletes, reopened: Athletes, settings: Settings
-) -> None:
-    """Save each session in the form that its age calls for."""
-    is_compacted = starts_before(draft.facts.get(layout.COMPACTED_BEFORE))
-    is_spared = starts_before(draft.facts.get(layout.EXPIRED_BEFORE))
-    older = {}
-    if layout.COMPACTED_BEFORE in draft.facts:
-        older[layout.SUMMARIES] = summaries_of(sessions.where(is_compacted & ~is_spared), settings)
-        older[layout.COMPACTED_SEAMS] = seams_of(sessions.where(is_compacted), settings)
-    if layout.EXPIRED_BEFORE in draft.facts:
-        older[layout.SPARED_SESSIONS] = sessions.where(is_spared)
-    live = partial(touched.replace, layout.SESSIONS, sessions.where(~is_compacted & ~is_spared))
-    others = [partial(reopened.replace, name, rows) for name, rows in older.items()]
-    run_together(draft.spark, [live, *others])
+def _as_saved(period: Period, sessions: DataFrame, settings: Settings) -> DataFrame:
+    own = sessions.where(period.holds())
+    return summaries_of(own, settings) if period.sessions == layout.SUMMARIES else own

@@ -19,20 +19,24 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from paceline.session import work_folder
 from paceline.sources.filesystem import Folder
 
-SCHEMA_VERSION = 2
+SCHEMA_VERSION = 3
+# Files below this size are worth merging with the others of their partition.
+SMALL_FILE_BYTES = 8 * 2**20
 
-# The values of an integer partition column, such as a set or a range.
-Partitions = Container[int]
+# The value of a table's one integer partition column, or the values of several.
+Partition = int | tuple[int, ...]
+Partitions = Container[Partition]
 
 _MAX_ATTEMPTS = 20
 _FOLDER_COLUMNS = {"version": "int", "part": "string"}
 # Within a partition, rows are sorted by these columns, so that Parquet can skip other athletes.
-_SORT_COLUMNS = ("shard", "athlete_id")
+_SORT_COLUMNS = ("athlete_id",)
 
 # By table set, the folders that this process has written. No others are ever removed.
 _written_here: dict[str, set[str]] = defaultdict(set)
@@ -40,22 +44,30 @@ _written_here: dict[str, set[str]] = defaultdict(set)
 
 @dataclass
 class Table:
-    """A table's folders, each with its number of rows once that has been counted."""
+    """A table's folders, and the number of rows in them."""
 
     columns: dict[str, str]
-    partition_by: str | None
-    folders: dict[str, int | None] = field(default_factory=dict)
+    partition_by: list[str]
+    folders: list[str] = field(default_factory=list)
+    rows: int = 0
 
     def folders_of(self, partitions: Partitions | None) -> list[str]:
         """The folders of some partitions, or all."""
         if partitions is None:
             return list(self.folders)
-        return [name for name in self.folders if int(name.rpartition("=")[2]) in partitions]
+        return [name for name in self.folders if partition_of(name) in partitions]
 
 
-def partitions_of(rows: DataFrame, column: str) -> set[int]:
-    """The partitions that rows fall into. There are as many as months or shards at most."""
-    return {value for (value,) in rows.select(column).distinct().collect()}
+def partition_of(folder: str) -> Partition:
+    """The partition that one of a table's folders holds."""
+    values = tuple(int(step.partition("=")[2]) for step in folder.split("/")[3:])
+    return values[0] if len(values) == 1 else values
+
+
+def partitions_of(rows: DataFrame, *columns: str) -> set[Partition]:
+    """The partitions that rows fall into. There are no more than a manifest lists."""
+    found = rows.select(*columns).distinct().collect()
+    return {values[0] if len(values) == 1 else tuple(values) for values in found}
 
 
 class Snapshot:
@@ -64,19 +76,28 @@ class Snapshot:
     def __init__(self, spark: SparkSession, folder: Folder, manifest: dict[str, Any]) -> None:
         manifest = copy.deepcopy(manifest)
         self.spark = spark
+        self.folder = folder
         self.version: int = manifest["version"]
         self.facts: dict[str, Any] = manifest["facts"]
-        self._folder = folder
-        self._tables = {name: Table(**table) for name, table in manifest["tables"].items()}
+        self.tables = {name: Table(**table) for name, table in manifest["tables"].items()}
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def has(self, name: str) -> bool:
         """Whether the table exists."""
-        return name in self._tables
+        return name in self.tables
+
+    def holds(self, name: str, partitions: Partitions | None) -> bool:
+        """Whether the table has any folder among some partitions."""
+        return self.has(name) and bool(self.tables[name].folders_of(partitions))
+
+    def count(self, name: str) -> int:
+        """The rows of a table, as counted while they were written."""
+        return self.tables[name].rows if self.has(name) else 0
 
     def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
         """The rows of a table. Files outside the given partitions are not even listed."""
-        table = self._tables[name]
-        return self._scan(table, table.folders_of(partitions)).select(*table.columns)
+        table = self.tables[name]
+        return self._scan(table, table.folders_of(partitions))
 
     def read_if_there(self, name: str, partitions: Partitions | None = None) -> DataFrame | None:
         """Like ``read``, or ``None`` if there is no such table."""
@@ -84,75 +105,84 @@ class Snapshot:
 
     def folders(self) -> set[str]:
         """The folders that this version reads."""
-        return {name for table in self._tables.values() for name in table.folders}
+        return {name for table in self.tables.values() for name in table.folders}
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        types = table.columns | _FOLDER_COLUMNS
         if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(", ".join(f"`{c}` {kind}" for c, kind in types.items()))
-        base = self._folder.join(folders[0].partition("/")[0])
-        return reader.option("basePath", base).parquet(*map(self._folder.join, folders))
+        if (key := tuple(folders)) not in self._scans:
+            types = table.columns | _FOLDER_COLUMNS
+            reader = self.spark.read.schema(", ".join(f"`{c}` {kind}" for c, kind in types.items()))
+            reader = reader.option("basePath", self.folder.join(folders[0].partition("/")[0]))
+            self._scans[key] = reader.parquet(*map(self.folder.join, folders))
+        return self._scans[key].select(*table.columns)
 
 
 class Draft(Snapshot):
     """The next version in the making. It sees its own writes; nobody else does until the commit.
 
-    ``base`` is the version it started from. Each write returns the rows just written, read back
-    from their files.
+    ``base`` is the version it started from.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder, manifest: dict[str, Any]) -> None:
         super().__init__(spark, folder, {**manifest, "version": manifest["version"] + 1})
         self.base = Snapshot(spark, folder, manifest)
         self.written: list[str] = []
+        self._scans = self.base._scans
         self._scratch = Folder(spark, work_folder(spark, "scratch"))
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, *partition_by: str) -> None:
         """Add ``rows`` to the table, which is created if need be."""
-        return self.swap(name, (), rows, partition_by)
+        self._replace(name, [], rows, partition_by)
 
-    def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def overwrite(self, name: str, rows: DataFrame, *partition_by: str) -> None:
         """Make ``rows`` the whole table."""
         self.drop(name)
-        return self.append(name, rows, partition_by)
+        self.append(name, rows, *partition_by)
 
     def swap(
-        self, name: str, partitions: Partitions, rows: DataFrame, partition_by: str | None
-    ) -> DataFrame:
-        """Take some partitions out of the table, and add ``rows``."""
-        table = self._tables.get(name) or Table(dict(rows.dtypes), partition_by)
-        if set(rows.columns) != set(table.columns) or partition_by != table.partition_by:
-            raise ValueError(f"{name} has the columns {list(table.columns)}, not {rows.columns}")
-        folders = self._write(name, rows, partition_by)
-        for replaced in table.folders_of(partitions) if partition_by else ():
-            del table.folders[replaced]
-        table.folders |= dict.fromkeys(folders)
-        self._tables[name] = table
-        return self._scan(table, folders).select(*table.columns)
+        self, name: str, partitions: Partitions | None, rows: DataFrame, *partition_by: str
+    ) -> None:
+        """Take some partitions out of the table, or all, and add ``rows``."""
+        replaced = self.tables[name].folders_of(partitions) if self.has(name) else []
+        self._replace(name, replaced, rows, partition_by)
+
+    def top_up(self, name: str, partitions: Partitions, rows: DataFrame, partition_by: str) -> None:
+        """Add ``rows``, in one write with the small folders of the ``partitions`` they fall into.
+
+        However often a table is topped up, each partition keeps at most one small folder.
+        """
+        folders = self.tables[name].folders_of(partitions) if self.has(name) else []
+        if small := [folder for folder in folders if self.folder.size(folder) < SMALL_FILE_BYTES]:
+            rows = self._scan(self.tables[name], small).unionByName(rows)
+        self._replace(name, small, rows, [partition_by])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: str) -> None:
         """Put ``rows`` in place of those with their ``key``, which must decide the partition."""
         partitions: Partitions = ()
         if self.has(name):
-            rows = self.scratch(rows)
-            partitions = partitions_of(rows, partition_by)
+            rows, seen = self.stage(rows, partitions=F.collect_set(partition_by))
+            partitions = set(seen["partitions"])
             rows = self.read(name, partitions).join(rows, list(key), "anti").unionByName(rows)
         self.swap(name, partitions, rows, partition_by)
 
+    def delete(
+        self, name: str, keys: DataFrame, within: Partitions | None = None
+    ) -> set[Partition]:
+        """Take out the rows that agree with one of ``keys``; returns the partitions rewritten."""
+        if not self.holds(name, within):
+            return set()
+        partition_by = self.tables[name].partition_by
+        doomed = self.read(name, within).join(keys, keys.columns, "semi")
+        if partitions := partitions_of(doomed, *partition_by):
+            kept = self.read(name, partitions).join(keys, keys.columns, "anti")
+            self.swap(name, partitions, kept, *partition_by)
+        return partitions
+
     def drop(self, name: str) -> None:
         """Leave the table out from this version on."""
-        self._tables.pop(name, None)
-
-    def count(self, name: str) -> int:
-        """The rows of a partitioned table. Only folders that are new are counted."""
-        table = self._tables[name]
-        if new := [folder for folder, rows in table.folders.items() if rows is None]:
-            counts = self._scan(table, new).groupBy(*_FOLDER_COLUMNS, table.partition_by).count()
-            for version, part, value, rows in counts.collect():
-                table.folders[f"{_part(name, version, part)}/{table.partition_by}={value}"] = rows
-        return sum(table.folders.values())
+        self.tables.pop(name, None)
 
     def scratch(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into working files that last until this change ends."""
@@ -160,42 +190,71 @@ class Draft(Snapshot):
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def stage(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``scratch``, with some aggregates of the rows gathered in the same pass."""
+        observed, results = _observe(rows, **aggregates)
+        return self.scratch(observed), results()
+
     def commit(self) -> bool:
         """Publish this version. Returns false if another run published it first."""
-        if not self.written and self.facts == self.base.facts:
+        if self.tables == self.base.tables and self.facts == self.base.facts:
             return True
         manifest = {
             "schema_version": SCHEMA_VERSION,
             "version": self.version,
             "writer": uuid.uuid4().hex,
             "facts": self.facts,
-            "tables": {name: asdict(table) for name, table in self._tables.items()},
+            "tables": {name: asdict(table) for name, table in self.tables.items()},
         }
         text = json.dumps(manifest, indent=1)
         pending, final = f"pending-{manifest['writer']}", f"versions/{self.version:010d}"
-        self._folder.write_text(f"versions/{pending}/manifest.json", text)
-        self._folder.rename(f"versions/{pending}", final)
-        if self._folder.read_text(f"{final}/manifest.json") == text:
+        self.folder.write_text(f"versions/{pending}/manifest.json", text)
+        self.folder.rename(f"versions/{pending}", final)
+        if self.folder.read_text(f"{final}/manifest.json") == text:
             return True
-        self._folder.remove(f"{final}/{pending}")
+        self.folder.remove(f"{final}/{pending}")
         return False
 
     def clear_scratch(self) -> None:
         """Remove this draft's working files."""
         self._scratch.remove("")
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
-        part = _part(name, self.version, uuid.uuid4().hex)
+    def _replace(
+        self, name: str, replaced: Sequence[str], rows: DataFrame, partition_by: Sequence[str]
+    ) -> None:
+        """Write ``rows`` in place of some folders. The write itself counts what comes and goes."""
+        table = self.tables.get(name) or Table(dict(rows.dtypes), list(partition_by))
+        if set(rows.columns) != set(table.columns) or list(partition_by) != table.partition_by:
+            raise ValueError(f"{name} has the columns {list(table.columns)}, not {rows.columns}")
+        signed = rows.hint("rebalance", *partition_by) if partition_by else rows
+        signed = signed.selectExpr("*", "1 AS _sign")
+        if replaced:
+            leaving = self._scan(table, replaced).selectExpr("-1 AS _sign")
+            signed = signed.unionByName(leaving, allowMissingColumns=True)
+        counted, results = _observe(
+            signed,
+            gain=F.expr("nvl(sum(_sign), 0)"),
+            partitions=F.expr(
+                f"collect_set(if(_sign = 1, array({', '.join(partition_by)}), NULL))"
+            ),
+        )
+        order = [*partition_by, *(column for column in _SORT_COLUMNS if column in table.columns)]
+        new = counted.where("_sign = 1").drop("_sign")
+        new = new.sortWithinPartitions(*order) if partition_by else new
+
+        part = f"{name}/version={self.version}/part={uuid.uuid4().hex}"
         self.written.append(part)
-        if partition_by is None:
-            rows.write.parquet(self._folder.join(part))
-            return [part]
-        order = [partition_by, *(column for column in _SORT_COLUMNS if column in rows.columns)]
-        grouped = rows.hint("rebalance", partition_by).sortWithinPartitions(*order)
-        grouped.write.parquet(self._folder.join(part), partitionBy=partition_by)
-        folders = self._folder.glob(f"{part}/{partition_by}=*")
-        self.written += folders
-        return folders
+        new.write.parquet(self.folder.join(part), partitionBy=table.partition_by)
+        seen, leaving_folders = results(), set(replaced)
+        folders = [
+            "/".join([part, *(f"{column}={value}" for column, value in zip(partition_by, values))])
+            for values in sorted(seen["partitions"])
+        ]
+        self.written += _with_parents(set(folders))
+        kept = [folder for folder in table.folders if folder not in leaving_folders]
+        self.tables[name] = Table(
+            table.columns, table.partition_by, kept + folders, table.rows + seen["gain"]
+        )
 
 
 class TableSet:
@@ -233,21 +292,25 @@ class TableSet:
         DataFrames taken from earlier versions stop working.
         """
         own = set(self._own)
-        for folder in own - _with_parents(self.snapshot().folders()):
+        for folder in sorted(own - _with_parents(self.snapshot().folders())):
             self._folder.remove(folder)
             self._own.discard(folder)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier runs that are safe to delete once their last readers are done."""
         latest = self.snapshot()
-        used = _with_parents(latest.folders())
-        parts = set(self._folder.glob("*/version=*/part=*"))
-        partitions = {name for part in parts & used for name in self._folder.glob(f"{part}/*=*")}
+        leaves = latest.folders()
+        used = _with_parents(leaves)
 
-        def is_settled(folder: str) -> bool:
-            return int(folder.split("/")[1].removeprefix("version=")) <= latest.version
+        def is_settled(part: str) -> bool:
+            return int(part.split("/")[1].removeprefix("version=")) <= latest.version
 
-        return sorted(map(self._folder.join, filter(is_settled, (parts | partitions) - used)))
+        unused, found = set(), set(filter(is_settled, self._folder.glob("*/version=*/part=*")))
+        while found:
+            unused |= found - used
+            above_leaves = found & used - leaves
+            found = {name for folder in above_leaves for name in self._folder.glob(f"{folder}/*=*")}
+        return sorted(map(self._folder.join, unused))
 
     def _latest_manifest(self) -> dict[str, Any]:
         versions = self._folder.glob("versions/[0-9]*")
@@ -259,10 +322,18 @@ class TableSet:
         return manifest
 
 
-def _part(name: str, version: int, part: str) -> str:
-    """The folder of one write."""
-    return f"{name}/version={version}/part={part}"
+def _observe(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Callable[[], dict]]:
+    """``rows``, and a function that returns their aggregates once they have been written.
+
+    Observed in the stage that writes, a task counts once however often it is attempted.
+    """
+    observation = Observation()
+    named = F.struct(*(value.alias(name) for name, value in aggregates.items()))
+    as_json = F.to_json(named, {"ignoreNullFields": "false"}).alias("json")
+    return rows.observe(observation, as_json), lambda: json.loads(observation.get["json"])
 
 
 def _with_parents(folders: set[str]) -> set[str]:
-    return folders | {folder.rpartition("/")[0] for folder in folders}
+    """The folders, and those above them as far up as the folder of their write."""
+    steps = (folder.split("/") for folder in folders)
+    return {"/".join(path[:depth]) for path in steps for depth in range(3, len(path) + 1)}

@@ -5,39 +5,30 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import asdict
-from enum import IntEnum
-from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.functions.dates import DAY_US
-from paceline.operators.export_files import file_records, file_verdicts, with_file_facts
-from paceline.operators.loading import load_activities, rejected_rows, with_optional_columns
+from paceline.operators.export_files import with_file_facts
+from paceline.operators.loading import load_or_reject
 from paceline.operators.results import Results
-from paceline.schema import EXPORT_COLUMNS, SESSION_COLUMNS
-from paceline.session import run_together
+from paceline.schema import SESSION_COLUMNS
 from paceline.settings import DEFAULTS, Settings
-from paceline.sources.inbox import RECEIPT, read_inbox
-from paceline.store import compaction, layout, ledger, metrics, retention
+from paceline.sources.csv_store import CsvStore
+from paceline.sources.inbox import BLOCK_BYTES, inspect_files, list_inbox
+from paceline.store import compaction, corrections, files, layout, ledger, metrics, retention
 from paceline.store.housekeeping import COMPACTION_AGE_DAYS, Housekeeping
-from paceline.store.layout import Athletes, SomeAthletes, row_id, starts_before, union_of
-from paceline.store.raw import as_overdue, merge_raw, record_watermark, set_aside
-from paceline.store.sessions import rebuild_sessions, refresh_sessions, summaries_of
+from paceline.store.layout import row_id
+from paceline.store.raw import raise_watermark, stage_batch
+from paceline.store.sessions import summaries_of
 from paceline.store.tables import Draft, TableSet
+from paceline.store.update import Depth, Update
 
 DEFAULT_SHARDS = 4
 
 
-class Depth(IntEnum):
-    """How much a store derives from its raw rows. Each depth includes those before it."""
-
-    RAW = 1
-    SESSIONS = 2
-    METRICS = 3
-
-
 class TrainingStore:
     """The store in a folder, created by its first update.
 
@@ -62,33 +53,39 @@ class TrainingStore:
         facts = self.tables.snapshot().facts
         self.settings = settings or DEFAULTS.merged(facts.get(layout.SETTINGS, {}))
         self.depth = depth or Depth(facts.get(layout.DEPTH, Depth.METRICS))
+        self._spark = spark
         self._shards = shards
         self._on_step = on_step
 
     def add_activities(self, activities: DataFrame, *, keep_repeats: bool = False) -> None:
-        """Add typed raw rows. With ``keep_repeats`` they are taken over as they are."""
+        """Add typed raw rows. With ``keep_repeats`` a new store takes them over as they are."""
         arrival = row_id(F.lit(layout.TYPED_FEED), F.col("row_id"))
         rows = activities.select(arrival, *SESSION_COLUMNS)
-        self._apply_once(rows, lambda draft: self._absorb(draft, rows, keep_repeats=keep_repeats))
+        self._change(lambda update: update.take_once(stage_batch(update.draft, rows), keep_repeats))
 
     def add_exports(self, exports: DataFrame) -> None:
         """Add export rows that are still text. Unreadable ones go to the quarantine table.
 
         Rows that the store was given before, under the same ``row_id``, are passed over.
         """
-        rows = _export_feed(exports)
-        self._apply_once(rows, lambda draft: self._absorb_text(draft, rows))
+        rows = self._export_feed(exports)
+        self._change(lambda update: update.take_once(stage_batch(update.draft, rows)))
 
-    def add_files(self, files: DataFrame) -> None:
+    def add_files(self, texts: DataFrame) -> None:
         """Add whole CSV files, each content once whatever its name. Invalid ones are set aside."""
-        self._change(lambda draft: self._absorb_files(draft, files))
+        self._change(lambda update: update.take_files(with_file_facts(texts)))
 
-    def add_inbox(self, *paths: str) -> None:
+    def add_inbox(self, *paths: str, block_bytes: int = BLOCK_BYTES) -> None:
         """``add_files`` for the files at ``paths`` whose name, size or modification time is new."""
+        self.add_listed(list_inbox(self._spark, *paths), block_bytes)
 
-        def edit(draft: Draft) -> None:
-            received = draft.read_if_there(layout.RECEIPTS)
-            self._absorb_files(draft, read_inbox(draft.spark, *paths, received=received))
+    def add_listed(self, listed: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
+        """``add_inbox`` for rows of ``list_inbox``. Files with a known receipt are not opened."""
+
+        def edit(update: Update) -> None:
+            receipts = ledger.Register(update.draft, layout.RECEIPTS)
+            unseen = receipts.unseen(update.draft.scratch(listed))
+            update.take_files(inspect_files(unseen, block_bytes))
 
         self._change(edit)
 
@@ -101,32 +98,84 @@ class TrainingStore:
         days = housekeeping.retention_days
         horizon_us = None if days is None else self._horizon_us(days)
 
-        def edit(draft: Draft) -> None:
+        def edit(update: Update) -> None:
+            draft = update.draft
             if not (nights := range(draft.facts.get(layout.NIGHTS, 0) + 1, last_night + 1)):
                 return
             is_new = F.col("night").between(nights[0], nights[-1])
-            rows = _export_feed(exports.where(is_new), "night")
-            loaded = draft.scratch(load_activities(rows, self.settings, keep=("row_id", "night")))
+            rows = draft.scratch(self._export_feed(exports.where(is_new), "night"))
+            loaded = rows.where("reason IS NULL")
             marks = housekeeping.watermarks(loaded, nights, draft.facts.get(layout.WATERMARK))
-            is_overdue = housekeeping.is_overdue(marks, horizon_us)
-            self._absorb(draft, loaded, rejected_rows(rows), is_overdue)
+            update.take(stage_batch(draft, rows, housekeeping.is_overdue(marks, horizon_us)))
             draft.facts[layout.NIGHTS] = last_night
             if marks:
                 latest, age_us = max(marks.values()), housekeeping.compact_age_days * DAY_US
                 if horizon_us is not None:
-                    self._expire(draft, latest - horizon_us)
+                    retention.expire(draft, latest - horizon_us, self.settings)
                 compaction.compact(draft, latest - age_us, self.settings)
 
         self._require(Depth.SESSIONS)
         self._change(edit)
         self.tables.tidy()
 
+    def take_over(self, earlier: CsvStore) -> None:
+        """Add the raw rows, ledger and watermark of a store that was kept as CSV."""
+        arrival = row_id(F.lit(layout.TYPED_FEED), F.col("record_no"))
+
+        def edit(update: Update) -> None:
+            draft = update.draft
+            update.take_once(stage_batch(draft, earlier.rows.withColumn("row_id", arrival)))
+            raise_watermark(draft, earlier.watermark_us)
+            unseen = ledger.Register(draft, layout.LEDGER).unseen(earlier.fingerprints)
+            if not unseen.isEmpty():
+                ledger.enter(draft, unseen)
+
+        self._change(edit)
+
+    def erase(self, athletes: DataFrame) -> None:
+        """Remove every ``athlete_id`` in ``athletes``, as if the store had never held them.
+
+        Superseded files of other processes may still hold their rows; see ``files.files_holding``.
+        """
+
+        def edit(update: Update) -> None:
+            corrections.erase(update.draft, athletes, self.settings)
+            self._on_step(layout.RAW)
+
+        self._change(edit)
+        self.tables.tidy()
+
+    def merge_accounts(self, renames: DataFrame) -> None:
+        """Move the history of each ``old_id`` to its ``new_id``, as if it had always been there.
+
+        Rows that arrive under an old id afterwards start that account anew.
+        """
+
+        def edit(update: Update) -> None:
+            if update.draft.has(layout.RAW):
+                if moved := corrections.lift_accounts(update.draft, renames, self.settings):
+                    update.take(moved)
+
+        self._change(edit)
+
+    def withdraw(self, fingerprints: DataFrame) -> None:
+        """Restate the store as if the files with each ``fingerprint`` had never been sent.
+
+        They stay in the ledger as withdrawn, and add nothing if they are sent again.
+        """
+
+        def edit(update: Update) -> None:
+            if gone := corrections.withdraw_files(update.draft, fingerprints):
+                update.derive_around(*gone)
+
+        self._change(edit)
+
     def compact(self, age_days: int = COMPACTION_AGE_DAYS) -> None:
         """Roll sessions more than ``age_days`` before the latest start into daily summaries."""
 
-        def edit(draft: Draft) -> None:
-            if (watermark := draft.facts.get(layout.WATERMARK)) is not None:
-                compaction.compact(draft, watermark - age_days * DAY_US, self.settings)
+        def edit(update: Update) -> None:
+            if (watermark := update.draft.facts.get(layout.WATERMARK)) is not None:
+                compaction.compact(update.draft, watermark - age_days * DAY_US, self.settings)
 
         self._require(Depth.SESSIONS)
         self._change(edit)
@@ -138,12 +187,20 @@ class TrainingStore:
         cannot be told from copies any more, and go to the quarantine as ``overdue``. Expired files
         that another process wrote are not deleted here; ``tables.unused_folders`` lists them.
         """
+        self._require(Depth.SESSIONS)
+        self._change(lambda update: self._expire(update.draft, horizon_days))
+        self.tables.tidy()
 
-        def edit(draft: Draft) -> None:
-            if (watermark := draft.facts.get(layout.WATERMARK)) is not None:
-                self._expire(draft, watermark - self._horizon_us(horizon_days))
+    def housekeep(self, horizon_days: int | None = None) -> None:
+        """Apply retention if a horizon is given, and merge the small files of every table."""
+
+        def edit(update: Update) -> None:
+            if horizon_days is not None:
+                self._require(Depth.SESSIONS)
+                self._expire(update.draft, horizon_days)
+            files.merge_small_files(update.draft)
+            self._on_step(layout.RAW)
 
-        self._require(Depth.SESSIONS)
         self._change(edit)
         self.tables.tidy()
 
@@ -151,13 +208,10 @@ class TrainingStore:
         """Move every athlete's saved rows to their shard under a new count. No result changes."""
 
         def edit(draft: Draft) -> None:
-            if draft.facts.get(layout.SHARDS, shards) == shards:
-                return
-            draft.facts[layout.SHARDS] = shards
-            everyone, names = Athletes(draft), filter(draft.has, layout.PARTITION_BY)
-            moves = [partial(everyone.replace, name, everyone.read(name)) for name in names]
-            run_together(draft.spark, moves)
-            self._on_step(layout.RAW)
+            if draft.facts.get(layout.SHARDS, shards) != shards:
+                draft.facts[layout.SHARDS] = shards
+                self._update(draft, self.settings).deal_out()
+                self._on_step(layout.RAW)
 
         self._shards = shards
         self.tables.change(edit)
@@ -179,19 +233,22 @@ class TrainingStore:
                 raise ValueError("watch_zone and sports act on loading; rebuild from the exports")
             draft.facts[layout.SETTINGS] = _as_facts(settings)
             if draft.has(layout.RAW):
-                self._derive_all(draft, settings)
-                layout.record_row_counts(draft)
+                self._update(draft, settings).derive_all()
+                _record_row_counts(draft)
 
         self.tables.change(edit)
         self.settings = settings
 
     def read(self, name: str) -> DataFrame:
         """The current rows of one of the tables in ``paceline.store.layout``."""
-        return self.tables.snapshot().read(name).drop(layout.MONTH)
+        saved = self.tables.snapshot()
+        folders = set(saved.tables[name].partition_by) - {layout.BUCKET}
+        return layout.with_shard(saved, saved.read(name).drop(*folders))
 
     def raw_rows(self) -> DataFrame:
         """The live raw rows, each with the ``feed`` and ``line`` in which it first arrived."""
-        return self._activities(layout.RAW).select("row_id.*", *SESSION_COLUMNS, "submissions")
+        rows = self._activities(layout.RAW)
+        return rows.select("row_id.feed", "row_id.line", *SESSION_COLUMNS, "submissions")
 
     def sessions(self) -> DataFrame:
         """The clean sessions that are neither compacted nor expired."""
@@ -229,112 +286,42 @@ class TrainingStore:
         if saved < depth:
             raise ValueError(f"this needs a store of depth {depth.name}, not {saved.name}")
 
-    def _change(self, edit: Callable[[Draft], None]) -> None:
+    def _update(self, draft: Draft, settings: Settings) -> Update:
+        return Update(draft, settings, self.depth, self._on_step)
+
+    def _change(self, edit: Callable[[Update], None]) -> None:
         def checked_edit(draft: Draft) -> None:
-            settings = _as_facts(self.settings)
+            settings, update = _as_facts(self.settings), self._update(draft, self.settings)
             if draft.facts.setdefault(layout.SETTINGS, settings) != settings:
                 raise ValueError(f"the store has other settings: {draft.facts[layout.SETTINGS]}")
             if draft.facts.setdefault(layout.DEPTH, self.depth) > self.depth:
                 raise ValueError("the store is deeper than that; its other tables would go stale")
-            draft.facts.setdefault(layout.SHARDS, self._shards or DEFAULT_SHARDS)
-            edit(draft)
+            shards = draft.facts.setdefault(layout.SHARDS, self._shards or DEFAULT_SHARDS)
+            draft.facts.setdefault(layout.BUCKETS, shards)
+            edit(update)
             if draft.facts[layout.DEPTH] < self.depth and draft.has(layout.RAW):
-                self._derive_all(draft, self.settings)
-            layout.record_row_counts(draft)
+                update.derive_all()
+            _record_row_counts(draft)
 
         if self._shards is not None:
             self.resize(self._shards)
         self.tables.change(checked_edit)
 
-    def _apply_once(self, rows: DataFrame, absorb: Callable[[Draft], None]) -> None:
-        entry = ledger.batch_entry(rows)
-
-        def edit(draft: Draft) -> None:
-            if not draft.has(layout.LEDGER) or not ledger.unseen_files(draft, entry).isEmpty():
-                steps = [partial(absorb, draft), partial(ledger.enter, draft, entry)]
-                run_together(draft.spark, steps)
-
-        self._change(edit)
-
-    def _absorb_files(self, draft: Draft, files: DataFrame) -> None:
-        files = draft.scratch(with_file_facts(files))
-        if RECEIPT in files.columns and not files.isEmpty():
-            draft.append(layout.RECEIPTS, files.select(RECEIPT).hint("rebalance"))
-        unseen = ledger.unseen_files(draft, files)
-        if draft.has(layout.RAW) and unseen.isEmpty():
-            return
-        verdicts = file_verdicts(unseen.drop(RECEIPT))
-        applied = verdicts.where(F.col("status") == "applied")
-        rejected = verdicts.where(F.col("status") == "rejected").drop("status")
-        arrival = row_id(F.col("file_id"), F.col("record_no"))
-        records = file_records(applied).select(arrival, *EXPORT_COLUMNS)
-        run_together(
-            draft.spark,
-            [
-                lambda: self._absorb_text(draft, draft.scratch(records)),
-                lambda: draft.append(layout.REJECTED_FILES, rejected.hint("rebalance")),
-            ],
-        )
-        ledger.enter(draft, applied)
-
-    def _absorb_text(self, draft: Draft, rows: DataFrame) -> None:
-        self._absorb(draft, load_activities(rows, self.settings), rejected_rows(rows))
-
-    def _absorb(
-        self,
-        draft: Draft,
-        rows: DataFrame,
-        unreadable: DataFrame | None = None,
-        is_overdue: Column | None = None,
-        keep_repeats: bool = False,
-    ) -> None:
-        """Merge typed rows and derive what follows from them; set aside those that cannot count."""
-        if is_overdue is not None or layout.EXPIRED_BEFORE in draft.facts:
-            too_old = starts_before(draft.facts.get(layout.EXPIRED_BEFORE))
-            too_old = too_old if is_overdue is None else too_old | is_overdue
-            unreadable = union_of([unreadable, as_overdue(rows.where(too_old))])
-            rows = rows.where(~too_old)
-
-        def merge_and_derive() -> None:
-            is_current = draft.has(layout.SESSIONS) and draft.facts[layout.DEPTH] == self.depth
-            new = merge_raw(draft, rows.select("row_id", *SESSION_COLUMNS), keep_repeats)
-            self._on_step(layout.RAW)
-            update = partial(self._derive_touched, draft, new)
-            derive = update if is_current else partial(self._derive_all, draft, self.settings)
-            run_together(draft.spark, [derive, lambda: record_watermark(draft, new)])
-
-        quarantine = [] if unreadable is None else [partial(set_aside, draft, unreadable)]
-        run_together(draft.spark, [merge_and_derive, *quarantine])
-
-    def _derive_all(self, draft: Draft, settings: Settings) -> None:
-        depth = draft.facts[layout.DEPTH] = max(self.depth, draft.facts[layout.DEPTH])
-        if depth >= Depth.SESSIONS:
-            rebuild_sessions(draft, settings)
-            self._on_step(layout.SESSIONS)
-        if depth >= Depth.METRICS:
-            metrics.rebuild_metrics(draft, settings)
-            draft.drop(layout.CHANGES)
-
-    def _derive_touched(self, draft: Draft, new_rows: DataFrame) -> None:
-        touched = SomeAthletes(draft, new_rows)
-        reopened = refresh_sessions(draft, touched, new_rows, self.settings)
-        self._on_step(layout.SESSIONS)
-        if self.depth >= Depth.METRICS:
-            metrics.update_metrics(draft, touched, reopened, self.settings)
+    def _export_feed(self, exports: DataFrame, *keep: str) -> DataFrame:
+        numbered = exports.withColumn("row_id", row_id(F.lit(layout.EXPORT_FEED), F.col("row_id")))
+        return load_or_reject(numbered, self.settings, keep=("row_id", *keep))
 
     def _horizon_us(self, requested_days: int) -> int:
         return retention.safe_horizon(requested_days, self.settings) * DAY_US
 
-    def _expire(self, draft: Draft, cutoff_us: int) -> None:
-        if cutoff_us > draft.facts.get(layout.EXPIRED_BEFORE, cutoff_us - 1):
-            retention.expire(draft, cutoff_us, self.settings)
-            if self.depth >= Depth.METRICS:
-                metrics.rebuild_metrics(draft, self.settings)
+    def _expire(self, draft: Draft, horizon_days: int) -> None:
+        if (watermark := draft.facts.get(layout.WATERMARK)) is not None:
+            retention.expire(draft, watermark - self._horizon_us(horizon_days), self.settings)
 
 
-def _export_feed(exports: DataFrame, *keep: str) -> DataFrame:
-    arrival = row_id(F.lit(layout.EXPORT_FEED), F.col("row_id"))
-    return with_optional_columns(exports).select(arrival, *EXPORT_COLUMNS, *keep)
+def _record_row_counts(draft: Draft) -> None:
+    names = filter(draft.has, (layout.RAW, layout.SESSIONS))
+    draft.facts[layout.ROW_COUNTS] = {name: draft.count(name) for name in names}
 
 
 def _as_facts(settings: Settings) -> dict[str, Any]:

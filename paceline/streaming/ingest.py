@@ -9,29 +9,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from paceline.sources.inbox import stream_inbox
 from paceline.store.training_store import TrainingStore
-from paceline.streaming.publishing import catch_up, each_batch
+from paceline.streaming.inbox_source import stream_inbox
+from paceline.streaming.publishing import each_batch
 
 
-def ingest_inbox(spark: SparkSession, inbox: str, path: str, store: TrainingStore) -> None:
-    """Stream all new files of ``inbox`` into ``store``, saving progress under ``path``, and stop.
+def watch_inbox(
+    spark: SparkSession, inbox: str, path: str, store: TrainingStore, settle_s: float = 0
+) -> DataStreamWriter:
+    """Land the files of ``inbox`` in ``store`` as they come, saving progress under ``path``.
 
-    A last sweep takes in what a file stream cannot see: empty files, and new content under a name
-    that it has opened before.
+    The stream also takes in empty files, old ones, and new content under a name it has seen.
     """
-    catch_up(ingest_files(stream_inbox(spark, inbox), path, store))
-    store.add_inbox(inbox)
-
-
-def ingest_files(files: DataFrame, path: str, store: TrainingStore) -> DataStreamWriter:
-    """Land a stream of inbox files in ``store``, saving progress under ``path``."""
 
     def apply(batch: DataFrame, _: int) -> None:
         store.tables.tidy()
-        store.add_files(batch)
+        store.add_listed(batch)
 
-    return each_batch(files, path, apply)
+    return each_batch(stream_inbox(spark, inbox, settle_s), path, apply)
+
+
+def ingest_inbox(spark: SparkSession, inbox: str, path: str, store: TrainingStore) -> None:
+    """Run ``watch_inbox`` until the inbox holds nothing new, and stop."""
+    stream = watch_inbox(spark, inbox, path, store).start()
+    try:
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
 
 
 def ingest_activities(activities: DataFrame, path: str, store: TrainingStore) -> DataStreamWriter:

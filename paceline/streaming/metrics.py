@@ -1,18 +1,20 @@
 """Streams that keep one metric current. Each returns a writer that publishes under ``path``.
 
 A workout counts where it started, however late it arrives, so no period is ever closed. State that
-never expires does not belong in memory: it is kept in Parquet tables, and each batch reads and
-swaps only the months or athlete shards that it touches.
+never expires does not belong in memory: the season totals keep theirs in RocksDB, by athlete. The
+others keep it in Parquet tables, of which a batch swaps only the months or shards that it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from paceline.functions.dates import month_number
 from paceline.functions.numbers import sum_or_zero
 from paceline.functions.parsing import parse_number
 from paceline.functions.shards import shard_of
@@ -25,29 +27,39 @@ from paceline.operators.volume import weekly_sport_totals
 from paceline.operators.workload import with_workload
 from paceline.session import run_together
 from paceline.settings import DEFAULTS, Settings
-from paceline.store.layout import MONTH, SHARD, Months, union_of, with_month
+from paceline.store.layout import MONTH, SHARD, union_of, with_month
 from paceline.store.tables import Draft, partitions_of
 from paceline.store.training_store import DEFAULT_SHARDS
-from paceline.streaming.publishing import PUBLISHED, publishing
+from paceline.streaming.publishing import PUBLISHED, publishing, publishing_by_key
 
 _ATHLETE_DAY = ["athlete_id", "date"]
 
 
-def season_totals(exports: DataFrame, path: str) -> DataStreamWriter:
-    """A raw running tally per athlete, straight from export text: copies and repeats all count."""
+@dataclass(frozen=True)
+class Months:
+    """The months in any of some spans, each given by its first and last ``month_number``."""
 
-    def edit(draft: Draft, batch: DataFrame) -> None:
-        by_athlete = batch.where(has_athlete()).groupBy("athlete_id")
-        totals = by_athlete.agg(
-            sum_or_zero(parse_number(F.col("load"))).alias("season_load"),
-            F.count("*").alias("row_count"),
-            F.max("received_at").alias("last_received_at"),
-        )
-        latest = F.max("last_received_at")
-        key = ["athlete_id", SHARD]
-        _add_up(draft, PUBLISHED, _with_shard(totals), key, last_received_at=latest)
+    spans: Sequence[tuple[int, int]]
+
+    @classmethod
+    def between(cls, rows: DataFrame, first_day: str, last_day: str) -> Months:
+        """The months that rows span. At most one span per first month is fetched."""
+        spans = rows.groupBy(month_number(first_day)).agg(F.max(month_number(last_day)))
+        return cls(spans.collect())
 
-    return publishing(exports, path, edit)
+    def __contains__(self, month: int) -> bool:
+        return any(first <= month <= last for first, last in self.spans)
+
+
+def season_totals(exports: DataFrame, path: str) -> DataStreamWriter:
+    """A raw running tally per athlete, straight from export text: copies and repeats all count."""
+    by_athlete = exports.where(has_athlete()).groupBy("athlete_id")
+    totals = by_athlete.agg(
+        sum_or_zero(parse_number(F.col("load"))).alias("season_load"),
+        F.count("*").alias("row_count"),
+        F.max("received_at").alias("last_received_at"),
+    )
+    return publishing_by_key(totals, path, ["athlete_id"])
 
 
 def weekly_volume(
@@ -130,9 +142,8 @@ def recent_form(workouts: DataFrame, path: str) -> DataStreamWriter:
         earlier = draft.read_if_there("in_window")
         candidates = union_of([earlier, batch.select("athlete_id", "start_time", "load")])
         in_window = candidates.where(club.starts_within(2 * club.FORM_DAYS, now_us))
-        draft.overwrite(
-            PUBLISHED, club.recent_form(draft.overwrite("in_window", in_window), now_us)
-        )
+        draft.overwrite("in_window", in_window)
+        draft.overwrite(PUBLISHED, club.recent_form(draft.read("in_window"), now_us))
         draft.facts["now_us"] = now_us
 
     return publishing(workouts, path, edit)
@@ -145,8 +156,9 @@ def plan_progress(
 
     def edit(draft: Draft, batch: DataFrame) -> None:
         planned = with_month(training_plan.planned_workouts(batch, plan, settings))
-        new = draft.append("planned_workouts", planned, MONTH)
-        same_months = draft.read("planned_workouts", partitions_of(new, MONTH))
+        new, seen = draft.stage(planned, months=F.collect_set(MONTH))
+        draft.top_up("planned_workouts", seen["months"], new, MONTH)
+        same_months = draft.read("planned_workouts", seen["months"])
         affected = same_months.join(new.select(*ATHLETE_WEEK).distinct(), ATHLETE_WEEK, "semi")
         progress = with_month(training_plan.plan_progress(affected))
         draft.upsert(PUBLISHED, progress, ATHLETE_WEEK, MONTH)
@@ -154,12 +166,12 @@ def plan_progress(
     return publishing(workouts, path, edit)
 
 
-def _add_up(draft: Draft, name: str, rows: DataFrame, key: Sequence[str], **others: Column) -> None:
+def _add_up(draft: Draft, name: str, rows: DataFrame, key: Sequence[str]) -> None:
     """Add a batch's sums to the saved ones. The last column of ``key`` names the partition."""
     columns, partitions = rows.columns, set()
     if draft.has(name):
         partitions = partitions_of(rows, key[-1])
-        merged = [others.get(c, F.sum(c)).alias(c) for c in columns if c not in key]
+        merged = [F.sum(c).alias(c) for c in columns if c not in key]
         rows = draft.read(name, partitions).unionByName(rows).groupBy(*key).agg(*merged)
     draft.swap(name, partitions, rows.select(*columns), key[-1])
 

@@ -6,18 +6,32 @@ together with its effect, and a number that is already there is not applied agai
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from paceline.store.layout import MONTH, SHARD
+from paceline.store.layout import MONTH, SHARD, union_of
 from paceline.store.tables import Draft, TableSet
 
 # The table that holds a stream's current result.
 PUBLISHED = "published"
 
+# For a keyed aggregation: the rows that batches have changed since that table was last written.
+UPDATES = "updates"
+
 _LAST_BATCH = "last_batch"
+_KEY = "key"
+_VERSION = "as_of_version"
+_MAX_UPDATE_FOLDERS = 32
+# State that never expires lives on disk, and a batch saves only the keys that it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def each_batch(
@@ -42,6 +56,9 @@ def publishing(
             if number > draft.facts.get(_LAST_BATCH, -1):
                 edit(draft, batch)
                 draft.facts[_LAST_BATCH] = number
+            else:
+                # Spark's own state moves on only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
 
         tables.change(edit_once)
         tables.tidy()
@@ -49,6 +66,31 @@ def publishing(
     return each_batch(stream, path, apply)
 
 
+def publishing_by_key(aggregate: DataFrame, path: str, key: Sequence[str]) -> DataStreamWriter:
+    """A writer for a streaming aggregation, whose state Spark keeps in RocksDB.
+
+    A batch appends the rows of its own keys and nothing else. Once such updates outnumber the
+    published rows they are folded into them, which at most doubles what was written.
+    """
+    conf = aggregate.sparkSession.conf
+    for name, value in _STATE_ON_DISK.items():
+        conf.set(name, conf.get(name, value))
+
+    def edit(draft: Draft, batch: DataFrame) -> None:
+        draft.facts[_KEY] = list(key)
+        changed = batch.withColumn(_VERSION, F.lit(draft.version)).hint("rebalance")
+        draft.append(UPDATES if draft.has(PUBLISHED) else PUBLISHED, changed)
+        if draft.count(UPDATES) > draft.count(PUBLISHED):
+            draft.overwrite(
+                PUBLISHED, _latest(union_of(map(draft.read, (PUBLISHED, UPDATES))), key)
+            )
+            draft.drop(UPDATES)
+        elif draft.has(UPDATES) and len(draft.tables[UPDATES].folders) > _MAX_UPDATE_FOLDERS:
+            draft.overwrite(UPDATES, _latest(draft.read(UPDATES), key))
+
+    return publishing(aggregate, path, edit).outputMode("update")
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Resume a stream from its saved progress, work off all that has arrived, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -56,4 +98,14 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The result that the stream under ``path`` last published. It lasts until the next batch."""
-    return TableSet(spark, path).snapshot().read(PUBLISHED).drop(MONTH, SHARD)
+    saved = TableSet(spark, path).snapshot()
+    rows = saved.read(PUBLISHED)
+    if saved.has(UPDATES):
+        rows = _latest(rows.unionByName(saved.read(UPDATES)), saved.facts[_KEY])
+    return rows.drop(MONTH, SHARD, _VERSION)
+
+
+def _latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    values = F.struct(*(name for name in rows.columns if name not in key))
+    latest = F.max_by(values, _VERSION).alias("latest")
+    return rows.groupBy(*key).agg(latest).select(*key, "latest.*")

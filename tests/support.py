@@ -5,15 +5,20 @@ import math
 import random
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import product
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from paceline.plans.reconcile import check_drift
 from paceline.scale.crowding import CROWDED_ROWS_KEY
 from paceline.schema import EXPORT_COLUMNS, NUMBER_COLUMNS
+from paceline.store.tables import Snapshot, Table
+from paceline.store.training_store import TrainingStore
 
 Record = dict[str, Any]
 
@@ -111,6 +116,54 @@ def tangled_history(seed: int, athletes: int, rows_each: int, rest_hours: int =
     return numbered(rows)
 
 
+def border_history(seed: int, athletes: int, months: int) -> list[Record]:
+    """Shuffled rows that crowd around the turns of the months, with rare threshold stamps."""
+    draw = random.Random(seed)
+    rows = []
+    for athlete, month in product(range(athletes), range(months)):
+        turn = dt.datetime(2024 + month // 12, month % 12 + 1, 1, tzinfo=dt.UTC)
+        start = turn + dt.timedelta(seconds=draw.choice([-2000, -650, -30, 0, 10**6]))
+        for _ in range(draw.choice([0, 0, 1, 2, 4, 6])):
+            minutes = draw.choice([10.0] * 12 + [30.0] * 6 + [0.0, 45 * 1440.0])
+            values = {
+                "source": draw.choice(["strava", "garmin", "manual"]),
+                "sport": draw.choice(["run"] * 6 + ["ride"]),
+                "duration_min": minutes,
+                "load": draw.choice([20.0, 55.5, None]),
+                "hr_mean": draw.choice([135.0, 150.0, None]),
+                "ftp": draw.choice([200.0, 210.0, 220.0] + [None] * 25),
+                "lthr": draw.choice([140.0, 155.0, 180.0] + [None] * 25),
+            }
+            rows.append(activity(f"athlete {athlete}", start, **values))
+            steps_s = [0, 25, 40, 600, 660, 960, 1860]
+            start += dt.timedelta(seconds=draw.choice([*steps_s, minutes * 60 + 30]))
+    draw.shuffle(rows)
+    return numbered(rows)
+
+
+def as_csv(rows: Iterable[Record]) -> str:
+    """Typed rows as an export file in which no source writes wall-clock time."""
+    lines = (",".join(as_export(row)[name] or "" for name in EXPORT_COLUMNS) for row in rows)
+    return "".join(f"{line}\n" for line in [",".join(EXPORT_COLUMNS), *lines])
+
+
+def assert_no_drift(spark: SparkSession, store: TrainingStore, history: Iterable[Record]) -> None:
+    assert check_drift(store, activities(spark, history)).drifting_keys.take(5) == []
+
+
+@contextmanager
+def folders_read() -> Iterator[set[str]]:
+    """Collects the folders of saved tables that are scanned meanwhile."""
+    scan, read = Snapshot._scan, set()
+
+    def watched(snapshot: Snapshot, table: Table, folders: list[str]) -> DataFrame:
+        read.update(folders)
+        return scan(snapshot, table, folders)
+
+    with patch.object(Snapshot, "_scan", watched):
+        yield read
+
+
 @contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     for key, value in conf.items():

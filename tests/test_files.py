@@ -1,6 +1,7 @@
 """Reading and writing CSV. The damaged files below are made up for the tests."""
 
 import csv
+import gzip
 import hashlib
 import io
 import os
@@ -8,10 +9,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from paceline.operators.export_files import file_records, invalid_files
+from paceline.operators.export_files import file_records, invalid_files, with_file_facts
 from paceline.schema import EXPORT_COLUMNS, REQUIRED_COLUMNS, MissingColumnsError
+from paceline.sources import task_files
 from paceline.sources.csv_files import read_exports
-from paceline.sources.inbox import read_inbox
+from paceline.sources.inbox import inspect_files, list_inbox, read_inbox
 from paceline.sources.output import Output
 from paceline.sources.replay import deliver_files, waves
 from paceline.store import layout
@@ -78,16 +80,54 @@ def test_an_inbox_returns_delivered_files_byte_for_byte_under_their_whole_names(
     files = export_files(spark, texts).withColumn("file_name", F.coalesce(long_name, "file_name"))
 
     deliver_files(files, str(tmp_path / "in box"))
-    assert_same_rows(read_inbox(spark, str(tmp_path / "in box")).drop("receipt"), files)
+    assert_same_rows(read_inbox(spark, str(tmp_path / "in box")).drop("records_before"), files)
 
 
-def test_files_that_were_received_before_are_left_out_until_they_change(spark, tmp_path):
-    for name, text in (("same.csv", HEADER), ("empty.csv", ""), ("grows.csv", HEADER)):
+def test_a_file_keeps_its_receipt_until_it_changes(spark, tmp_path):
+    for name, text in (("same.csv", HEADER), ("empty.csv", ""), ("grows.csv", HEADER), ("_x", "")):
         (tmp_path / name).write_text(text)
-    received = spark.createDataFrame(read_inbox(spark, str(tmp_path)).toArrow())
+    received = column(list_inbox(spark, str(tmp_path)), "receipt")
 
     (tmp_path / "grows.csv").write_text(f"{HEADER}\n{LINE}")
-    assert column(read_inbox(spark, str(tmp_path), received=received), "file_name") == ["grows.csv"]
+    changed = list_inbox(spark, str(tmp_path)).where(~F.col("receipt").isin(received))
+    assert (len(received), column(changed, "file_name")) == (3, ["grows.csv"])
+
+
+def test_a_large_file_is_parsed_by_several_tasks_and_numbered_as_if_whole(spark, tmp_path):
+    ends = ["\n", "\r\n", "\n\r\n\n", "\r\r\n"]
+    body = "".join(f"走{number},strava,,run,30,{number}{ends[number % 4]}" for number in range(400))
+    text = "\N{BYTE ORDER MARK}" + "\r\n" * 300 + f"{HEADER}\r\n{body}cut,str"
+    whole = export_files(spark, [text, HEADER, text.replace("load", "Load")])
+    deliver_files(whole, str(tmp_path))
+
+    facts = ["file_id", "fingerprint", "size_bytes", "missing_columns", "records"]
+    inspected = inspect_files(list_inbox(spark, str(tmp_path)), block_bytes=257)
+    assert_same_rows(inspected.select(facts), with_file_facts(whole).select(facts))
+    parsed = file_records(read_inbox(spark, str(tmp_path), block_bytes=257))
+    assert_same_rows(parsed, file_records(whole))
+    assert parsed.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_a_file_that_changes_between_fingerprint_and_parsing_is_an_error(tmp_path):
+    (file := tmp_path / "a.csv").write_text(f"{HEADER}\n{LINE}\n")
+    (block,) = task_files.inspect(file.as_uri(), 8)["later_blocks"]
+
+    file.write_text(f"{HEADER}\n{LINE.replace('50', '60')}\n")
+    with pytest.raises(OSError, match="changed"):
+        task_files.read_block(
+            file.as_uri(), b"", block["start"], block["length"], block["checksum"]
+        )
+
+
+@pytest.mark.parametrize("can_peek", [True, False])
+def test_headers_are_found_in_plain_and_compressed_files(spark, tmp_path, monkeypatch, can_peek):
+    monkeypatch.setattr(task_files, "can_open", lambda uri: can_peek)
+    (tmp_path / "a b%.csv").write_text(f"\N{BYTE ORDER MARK}{HEADER}\r\n{LINE}")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(f"\nftp,{HEADER}\n200,{LINE}".encode()))
+    (tmp_path / "empty.csv").touch()
+
+    read = read_exports(spark, str(tmp_path)).fillna("")
+    assert (column(read, "load"), column(read, "ftp", "ftp")) == (["50", "50"], ["", "200"])
 
 
 def test_files_without_a_number_are_ordered_by_modification_time(spark, tmp_path):

@@ -1,5 +1,6 @@
 """A store equals a full rebuild, whatever the order of updates, failures and housekeeping."""
 
+import re
 from datetime import timedelta
 from functools import partial
 
@@ -10,20 +11,20 @@ from paceline import DEFAULTS
 from paceline.operators.volume import daily_summaries
 from paceline.plans.nightly import retention_account, run_nights, run_season
 from paceline.plans.rebuild import rebuild_from_activities
-from paceline.plans.reconcile import check_drift, compare_results
+from paceline.plans.reconcile import compare_results
 from paceline.schema import REQUIRED_COLUMNS
 from paceline.session import run_together
 from paceline.sources.replay import deliver_nights
 from paceline.store import layout
 from paceline.store.housekeeping import Housekeeping
 from paceline.store.retention import safe_horizon
-from paceline.store.tables import Snapshot
 from paceline.store.training_store import Depth, TrainingStore
 from tests import brute_force
 from tests.support import (
     activities,
     activity,
     as_export,
+    assert_no_drift,
     assert_same_rows,
     at,
     column,
@@ -31,6 +32,7 @@ from tests.support import (
     export,
     export_files,
     exports,
+    folders_read,
     numbered,
     on,
     records,
@@ -40,10 +42,6 @@ from tests.support import (
 HEADER = ",".join(REQUIRED_COLUMNS)
 
 
-def assert_no_drift(spark, store, history):
-    assert check_drift(store, activities(spark, history)).drifting_keys.take(5) == []
-
-
 def summaries_of(spark, sessions):
     return daily_summaries(activities(spark, sessions)).withColumn("source", F.lit("compacted"))
 
@@ -105,24 +103,17 @@ def test_a_night_reports_its_changes_and_writes_only_their_months(spark, tmp_pat
     assert min(folder.name for folder in written) == "month=202404"
 
 
-def test_a_night_and_a_compaction_leave_two_years_of_history_unread(spark, tmp_path, monkeypatch):
-    # The last two start at midnight, so that no row lies at the cutoff and reopens the archive.
+def test_a_night_and_a_compaction_leave_two_years_of_history_unread(spark, tmp_path):
     last_two = [activity("a", at(days=day)) for day in (752, 755)]
     history = numbered(daily("a", [50.0, 0, 70.0] * 250) + last_two)
     store = TrainingStore(spark, str(tmp_path))
     store.add_activities(activities(spark, history[:-1]))
     store.compact(age_days=30)
-    scan, months_read = Snapshot._scan, set()
-
-    def watched_scan(snapshot, table, folders):
-        months_read.update(name[-6:] for name in folders if "month=" in name)
-        return scan(snapshot, table, folders)
 
-    with monkeypatch.context() as patch:
-        patch.setattr(Snapshot, "_scan", watched_scan)
+    with folders_read() as folders:
         store.add_activities(activities(spark, history[-1:]))
         store.compact(age_days=30)
-    assert months_read == {"202512", "202601"}
+    assert set(re.findall(r"month=(\d+)", " ".join(folders))) == {"202512", "202601"}
     assert_no_drift(spark, store, history)
 
 

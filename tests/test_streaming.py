@@ -13,7 +13,8 @@ from paceline.store import layout
 from paceline.store.tables import TableSet
 from paceline.store.training_store import Depth, TrainingStore
 from paceline.streaming import ingest, metrics
-from paceline.streaming.publishing import catch_up, read_published
+from paceline.streaming.inbox_source import SLICES, InboxReader
+from paceline.streaming.publishing import PUBLISHED, UPDATES, catch_up, read_published
 from tests.support import (
     activities,
     activity,
@@ -146,3 +147,70 @@ def test_the_inbox_loses_neither_old_nor_empty_files_nor_reused_names(spark, tmp
 
     assert column(store.raw_rows(), "athlete_id", "athlete_id") == ["first", "old", "reused"]
     assert column(store.read(layout.REJECTED_FILES), "file_name") == ["empty.csv"]
+
+
+def test_a_running_stream_takes_in_empty_old_and_reused_files(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    store = TrainingStore(spark, str(tmp_path / "store"), depth=Depth.RAW)
+
+    def upload(name, athlete, age_days=0):
+        line = f"{athlete},strava,2024-01-01 08:00:00,run,30,50"
+        (draft := tmp_path / name).write_text(f"{','.join(REQUIRED_COLUMNS)}\n{line}")
+        os.utime(draft, (0, time.time() - age_days * 86_400))
+        draft.replace(inbox / name)
+
+    upload("today.csv", "first")
+    stream = ingest.watch_inbox(spark, str(inbox), str(tmp_path), store).start()
+    try:
+        stream.processAllAvailable()
+        upload("today.csv", "reused")
+        upload("old.csv", "old", age_days=400)
+        (inbox / "empty.csv").touch()
+        # The first wait may end on a listing that was taken before the uploads.
+        for _ in range(2):
+            stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    assert column(store.raw_rows(), "athlete_id", "athlete_id") == ["first", "old", "reused"]
+    assert column(store.read(layout.REJECTED_FILES), "file_name") == ["empty.csv"]
+
+
+def test_offsets_stay_small_and_a_batch_holds_only_the_slices_that_moved(tmp_path):
+    for number in range(2000):
+        (tmp_path / f"{number}.csv").touch()
+    reader = InboxReader(tmp_path.as_uri())
+    before = reader.latestOffset()
+
+    (tmp_path / "new.csv").touch()
+    (moved,) = reader.partitions(before, reader.latestOffset())
+    uris = [uri for uri, *_ in reader.read(moved)]
+    assert len(before) <= SLICES
+    assert (tmp_path / "new.csv").as_uri() in uris and len(uris) < 40
+    assert InboxReader(tmp_path.as_uri(), settle_s=3600).latestOffset() == {}
+
+
+def test_totals_write_only_a_batchs_athletes_and_survive_a_crash(
+    spark, feed, tmp_path, monkeypatch
+):
+    tables, change = TableSet(spark, str(tmp_path / "job")), TableSet.change
+    everyone = [export(athlete_id=f"{number:02}") for number in range(50)]
+    feed(metrics.season_totals, everyone, exports)
+    first = tables.snapshot()
+
+    def crash_after_publishing(tables, edit):
+        change(tables, edit)
+        raise InterruptedError("crashed before Spark saved its progress")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="crashed"):
+        patch.setattr(TableSet, "change", crash_after_publishing)
+        feed(metrics.season_totals, everyone[:2], exports)
+    totals = feed(metrics.season_totals, everyone[:1], exports)
+    assert column(totals, "row_count", "athlete_id") == [3, 2, *[1] * 48]
+    assert tables.snapshot().tables[PUBLISHED] == first.tables[PUBLISHED]
+    assert tables.snapshot().count(UPDATES) == 3
+    assert any(tmp_path.glob("job/progress/state/0/*/*.changelog"))
+
+    totals = feed(metrics.season_totals, everyone, exports)
+    assert column(totals, "row_count", "athlete_id") == [4, 3, *[2] * 48]
+    assert not tables.snapshot().has(UPDATES)

@@ -12,12 +12,12 @@ from paceline.operators.results import run_summary
 from paceline.plans import nightly, rebuild, reconcile, reports, upkeep
 from paceline.session import build_session
 from paceline.settings import Settings, load_settings
-from paceline.sources.csv_files import read_exports
+from paceline.sources.csv_files import CSV_DIALECT, read_exports
 from paceline.sources.inbox import read_inbox
 from paceline.sources.output import Output
 from paceline.store.housekeeping import COMPACTION_AGE_DAYS, Housekeeping
 from paceline.store.training_store import TrainingStore
-from paceline.streaming.ingest import ingest_inbox
+from paceline.streaming.ingest import ingest_inbox, watch_inbox
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -36,6 +36,11 @@ _OPTIONS = {
     "keep-days": {"type": int, "help": "days of raw rows to keep; by default all are kept"},
     "every": {"type": int, "default": Housekeeping.every_nights, "help": "nights per clean-up"},
     "to": {"type": int, "required": True, "help": "the new number of athlete shards"},
+    "follow": {"type": int, "metavar": "SECONDS", "help": "stay up, and look again so often"},
+    "csv-store": {"required": True, "help": "folder of a store that was kept as CSV and JSON"},
+    "athletes": {"required": True, "nargs": "+", "help": "the athlete ids, spelled exactly"},
+    "renames": {"required": True, "help": "CSV file with the columns old_id and new_id"},
+    "fingerprints": {"required": True, "nargs": "+", "help": "the SHA-256 of each file, in hex"},
 }
 
 
@@ -59,13 +64,18 @@ def _parser() -> ArgumentParser:
     add("dashboard", _dashboard, "activities", "multiline", "out", "settings")
     add("weekly-report", _weekly_report, "activities", "plan", "multiline", "out", "settings")
     add("update", _update, "store", "inbox", "shards", "settings")
-    add("watch", _watch, "store", "inbox", "shards", "settings")
+    add("watch", _watch, "store", "inbox", "follow", "shards", "settings")
     add("night", _night, "store", "activities", "multiline", "out", "shards", "settings")
     add("season", _season, "store", "days", "shards", "settings")
     housekeeping = "every", "age-days", "keep-days"
     add("nights", _nights, "store", "days", "multiline", *housekeeping, "settings")
     add("compact", _compact, "store", "age-days")
     add("retain", _retain, "store", "horizon-days")
+    add("housekeep", _housekeep, "store", "keep-days")
+    add("import", _import, "csv-store", "store", "settings")
+    add("erase", _erase, "store", "athletes")
+    add("merge", _merge, "store", "renames")
+    add("withdraw", _withdraw, "store", "fingerprints")
     add("resize", _resize, "store", "to")
     add("restate", _restate, "store", "settings")
     add("store-dashboard", _store_dashboard, "store", "out")
@@ -107,7 +117,11 @@ def _update(spark: SparkSession, options: Namespace) -> None:
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Like update, but as a stream that resumes from its saved progress."""
     store = TrainingStore(spark, options.store, _given_settings(options), shards=options.shards)
-    ingest_inbox(spark, options.inbox, options.store, store)
+    if options.follow is None:
+        ingest_inbox(spark, options.inbox, options.store, store)
+    else:
+        writer = watch_inbox(spark, options.inbox, options.store, store, settle_s=options.follow)
+        writer.trigger(processingTime=f"{options.follow} seconds").start().awaitTermination()
 
 
 def _night(spark: SparkSession, options: Namespace) -> None:
@@ -141,6 +155,40 @@ def _retain(spark: SparkSession, options: Namespace) -> None:
     TrainingStore(spark, options.store).apply_retention(options.horizon_days)
 
 
+def _housekeep(spark: SparkSession, options: Namespace) -> None:
+    """Merge a store's small files, and print its tables' sizes and the folders left to delete."""
+    report = upkeep.housekeep_store(spark, options.store, options.keep_days)
+    report.tables.show(report.tables.count(), truncate=False)
+    for folder in report.uncleared:
+        print(folder)
+
+
+def _import(spark: SparkSession, options: Namespace) -> None:
+    """Take over a store that was kept as CSV and JSON, and print a summary."""
+    settings = _given_settings(options)
+    store = upkeep.import_csv_store(spark, options.csv_store, options.store, settings)
+    run_summary(store.results()).show(truncate=False, vertical=True)
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase athletes from a store, and print the superseded files that still hold their rows."""
+    for (path,) in upkeep.erase_athletes(spark, options.store, options.athletes).toLocalIterator():
+        print(path)
+
+
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Fold accounts of a store into others."""
+    upkeep.merge_accounts(
+        spark, options.store, spark.read.options(**CSV_DIALECT).csv(options.renames)
+    )
+
+
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take export files back out of a store, and print how many sessions that changed."""
+    changes = upkeep.withdraw_exports(spark, options.store, map(str.lower, options.fingerprints))
+    changes.groupBy("change_kind").count().show()
+
+
 def _resize(spark: SparkSession, options: Namespace) -> int:
     """Change a store's shard count; the exit status is 1 if any result changed with it."""
     moves = upkeep.resize_store(spark, options.store, options.to)

@@ -8,15 +8,19 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.functions.dates import instant_at, utc_day
+from paceline.functions.dates import instant_at, month_start, utc_day
+from paceline.functions.numbers import sum_or_zero
 from paceline.functions.zones import zone_columns
 from paceline.operators.cleaning import clean_activities
+from paceline.operators.club import with_percentile
+from paceline.operators.export_files import with_file_facts
+from paceline.operators.linked_accounts import linked_accounts
 from paceline.operators.loading import load_activities
 from paceline.operators.timeline import latest_day
 from paceline.operators.workload import WORKLOAD_COLUMNS
 from paceline.plans import nightly, reconcile, reports, upkeep
 from paceline.schema import SESSION_COLUMNS
-from paceline.session import work_folder
+from paceline.session import checkpoint, work_folder
 from paceline.sources.filesystem import Folder
 from paceline.sources.output import Output
 from paceline.sources.replay import deliver_files, deliver_nights, nightly_waves, waves
@@ -36,6 +40,8 @@ REVISED_SETTINGS = {
     "acwr": {"flag_threshold": 1.3},
 }
 
+_NAMING_ALL_ATHLETES = (layout.STATUS, layout.QUARANTINE)
+
 
 def store_raw_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after upserting the exports: one row per set of exact repeats."""
@@ -205,6 +211,89 @@ def fitness_after_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("athlete_id", "date", "ctl", "atl", "tsb", *WORKLOAD_COLUMNS)
 
 
+def erase_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The club-wide results of a compacted store after erasing all who are not on the roster."""
+    store = _updated_store(spark, data_dir)
+    store.compact()
+    held = layout.union_of(store.read(name).select("athlete_id") for name in _NAMING_ALL_ATHLETES)
+    strangers = held.subtract(read_table(spark, data_dir, "athletes").select("athlete_id"))
+    leftovers = upkeep.erase_athletes(spark, store.path, strangers)
+    Output.fresh(spark, "erasure").write_table("files_to_delete", leftovers)
+
+    results = store.results()
+    ramps = results["ramp"].selectExpr("athlete_id", "ramp", "place AS ramp_place")
+    standings = with_percentile(
+        store.read(layout.STATUS).select("athlete_id", "season_load"), F.lit(0)
+    )
+    scores = ["load", "load_trend", "cohort_size", "load_z", "outlier"]
+    return (
+        results["cohort_z"]
+        .join(ramps.join(standings, "athlete_id"), "athlete_id")
+        .select("athlete_id", "date", *scores, "ramp", "ramp_place", "season_load", "percentile")
+    )
+
+
+def merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's status after their linked accounts were folded into one athlete."""
+    workouts = read_table(spark, data_dir, "workouts")
+    unknown = "string(NULL) AS source", "double(NULL) AS css_pace_s_per_100m"
+    store = TrainingStore(spark, work_folder(spark, "store"))
+    store.add_activities(workouts.selectExpr("*", "workout_id AS row_id", *unknown))
+    groups = checkpoint(linked_accounts(workouts))
+    apart = (
+        store.read(layout.STATUS)
+        .join(groups, "athlete_id")
+        .groupBy(F.col("group_id").alias("athlete_id"))
+        .agg(F.count("*").alias("accounts"), F.sum("sessions").alias("sessions_before"))
+    )
+    renames = groups.selectExpr("athlete_id AS old_id", "group_id AS new_id")
+    status = nightly.athlete_status(upkeep.merge_accounts(spark, store.path, renames))
+    totals = ["accounts", "sessions_before", "sessions", "season_load", "percentile"]
+    merged = with_percentile(status, F.lit(0)).join(apart, "athlete_id")
+    return merged.select("athlete_id", *totals, *nightly.STATUS_FIGURES, "ramp")
+
+
+def withdraw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each session fares when the files that were cut off are taken back out of a store."""
+    store, _ = _store_of_inbox(spark, data_dir)
+    cut_off = read_table(spark, data_dir, "export_files").where(~F.col("csv_text").endswith("\n"))
+    return upkeep.withdraw_exports(spark, store.path, with_file_facts(cut_off))
+
+
+def store_housekeeping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a store holds after housekeeping with retention, and after all its files came again."""
+    store, inbox = _store_of_inbox(spark, data_dir)
+    report = upkeep.housekeep_store(spark, store.path, RETENTION_DAYS)
+    Output.fresh(spark, "housekeeping").write_table("tables", report.tables)
+    deliver_files(read_table(spark, data_dir, "export_files"), f"{inbox}/again")
+    store.add_inbox(inbox)
+
+    saved = store.tables.snapshot()
+    cutoff_day = utc_day(instant_at(saved.facts.get(layout.EXPIRED_BEFORE)))
+    holdings = {
+        "raw": saved.read(layout.RAW).select(utc_day("start_time").alias("date"), "load"),
+        "fitness": saved.read(layout.DAILY).where(F.col("date") > cutoff_day).select("date", "ctl"),
+        "ledger": saved.read(layout.LEDGER).select(),
+        "quarantine": saved.read(layout.QUARANTINE).select(),
+    }
+    entries = layout.union_of(
+        rows.withColumn("holding", F.lit(name)) for name, rows in holdings.items()
+    )
+    total = F.when(F.count("date") > 0, sum_or_zero(F.coalesce("load", "ctl")))
+    by_month = entries.groupBy("holding", month_start("date").alias("month_start"))
+    return by_month.agg(F.count("*").alias("entries"), total.alias("total"))
+
+
+def _store_of_inbox(spark: SparkSession, data_dir: str) -> tuple[TrainingStore, str]:
+    """A store that has taken in all export files in several runs, and their inbox."""
+    folder = work_folder(spark, "inbox-store")
+    store, inbox = TrainingStore(spark, f"{folder}/store"), f"{folder}/inbox"
+    for files in waves(read_table(spark, data_dir, "export_files"), "file_id", UPDATES):
+        deliver_files(files, inbox)
+        store.add_inbox(inbox)
+    return store, inbox
+
+
 def _existing_store(
     spark: SparkSession, data_dir: str, depth: Depth, keep_repeats: bool = True
 ) -> TrainingStore:

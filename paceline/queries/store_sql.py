@@ -1,7 +1,9 @@
 """The results of ``paceline.queries.store``, stated in DuckDB SQL without any store."""
 
+from paceline.queries.club_sql import LINKED_ACCOUNTS
 from paceline.queries.common_sql import (
     CLEANING,
+    COHORT,
     CURVES,
     DAILY,
     DAYS,
@@ -265,3 +267,86 @@ SEASON_WITH_RETENTION = statement(
         coalesce(whole_load, 0) AS season_load, date AS last_date, ctl, atl, tsb, acwr, flag
     FROM overdue LEFT JOIN totals USING (athlete_id) LEFT JOIN last_days USING (athlete_id)""",
 )
+
+ERASE_ATHLETE = statement(
+    f"""raw AS (
+        FROM ({statement(RAW_HISTORY, "FROM raw")})
+        WHERE athlete_id IN (SELECT athlete_id FROM athletes)
+    )""",
+    CLEANING,
+    DAYS,
+    COHORT,
+    RAMP,
+    SHARES,
+    """SELECT athlete_id, date, load, load_trend, cohort_size, load_z, outlier,
+        ramp, place AS ramp_place, season_load, percentile
+    FROM scores JOIN ramps USING (athlete_id) JOIN shares USING (athlete_id)""",
+)
+
+_WORKOUT = """workout_id AS row_id, start_time, sport, NULL::VARCHAR AS source, duration_min, load,
+    hr_mean, ftp, lthr, NULL::DOUBLE AS css_pace_s_per_100m"""
+_SESSIONS_APART = statement(
+    f"raw AS (SELECT athlete_id, {_WORKOUT} FROM workouts)", CLEANING, "FROM sessions"
+)
+
+MERGE_ACCOUNTS = statement(
+    f"""people AS MATERIALIZED ({LINKED_ACCOUNTS}),
+    apart AS (
+        SELECT group_id AS athlete_id, max(group_size) AS accounts, count(*) AS sessions_before
+        FROM ({_SESSIONS_APART}) JOIN people USING (athlete_id) GROUP BY 1
+    ),
+    raw AS (
+        SELECT group_id AS athlete_id, {_WORKOUT} FROM workouts JOIN people USING (athlete_id)
+    )""",
+    CLEANING,
+    DAILY,
+    RAMP,
+    SHARES,
+    """SELECT athlete_id, accounts, sessions_before,
+        (sum(daily.sessions) OVER own)::BIGINT AS sessions, season_load, percentile,
+        date AS last_date, ctl, atl, tsb, acwr, flag, ramp
+    FROM daily JOIN ramps USING (athlete_id) JOIN shares USING (athlete_id)
+    JOIN apart USING (athlete_id)
+    WINDOW own AS (PARTITION BY athlete_id) QUALIFY date = max(date) OVER own""",
+)
+
+_WHOLE_FILES = "export_files AS (FROM main.export_files WHERE suffix(csv_text, chr(10)))"
+_NUMBERS = "duration_min load hr_mean ftp lthr css_pace_s_per_100m".split()
+_ANY_NUMBER_DIFFERS = " OR ".join(
+    f"""coalesce(abs(earlier.{name} - later.{name}) > 1e-6,
+        (earlier.{name} IS NULL) <> (later.{name} IS NULL))"""
+    for name in _NUMBERS
+)
+
+WITHDRAW_EXPORTS = f"""
+SELECT athlete_id, start_time, sport,
+    CASE WHEN earlier.sport IS NULL THEN 'insert' WHEN later.sport IS NULL THEN 'delete'
+        WHEN earlier.source IS DISTINCT FROM later.source OR {_ANY_NUMBER_DIFFERS} THEN 'update'
+        ELSE 'same' END AS change_kind,
+    later.source, {", ".join(f"later.{name}" for name in _NUMBERS)}
+FROM ({SAFE_STORE_UPDATE}) earlier
+FULL JOIN ({statement(_WHOLE_FILES, RAW_FILES, CLEANING, "FROM sessions")}) later
+    USING (athlete_id, start_time, sport)"""
+
+STORE_HOUSEKEEPING = statement(
+    RAW_FILES,
+    MERGING,
+    CLEANING,
+    DAYS,
+    CURVES,
+    f"""cutoff AS (SELECT max(start_time) - to_hours(140 * 24) AS instant FROM raw),
+    applied AS (
+        SELECT min(file_id) AS file_id FROM export_files JOIN headers USING (file_id)
+        WHERE len(missing_columns) = 0 GROUP BY csv_text
+    ),
+    held (holding, date, amount) AS (
+        SELECT 'raw', {START_DAY}, coalesce(load, 0) FROM merged WHERE start_time >= (FROM cutoff)
+        UNION ALL SELECT 'fitness', date, ctl FROM curves WHERE date > {day("(FROM cutoff)")}
+        UNION ALL SELECT 'ledger', NULL, NULL FROM applied
+        UNION ALL SELECT 'quarantine', NULL, NULL FROM checked JOIN applied USING (file_id)
+        WHERE reason IS NOT NULL
+    )""",
+    """SELECT holding, date_trunc('month', date)::DATE AS month_start, count(*) AS entries,
+        sum(amount) AS total
+    FROM held GROUP BY 1, 2""",
+)

@@ -1,6 +1,9 @@
 """Output codes, and held-out accuracy on languages made up for the test."""
 
+import math
 import random
+import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -95,3 +98,36 @@ def test_the_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     sample = records(balanced_sample(rows, "k", 40), "id")
     assert [row["k"] for row in sample] == [0] * 3 + [1] * 20
     assert records(balanced_sample(rows.repartition(7), "k", 40), "id") == sample
+
+
+def plain_chances(model, text):
+    """Count the n-grams one by one, predict each bit, and weigh every codeword's losses."""
+    letters = b" %b " % b" ".join(re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()))
+    grams = [letters[at : at + n] for n in (1, 2, 3, 4) for at in range(len(letters) - n + 1)]
+    counts = Counter(int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 16 for gram in grams)
+    margins = sum(math.sqrt(n / len(grams)) * model.classifiers[at] for at, n in counts.items())
+    odds = [
+        math.prod(
+            (1 + math.exp(-bit * m)) ** -trust for bit, m, trust in zip(bits, margins, trusts)
+        )
+        for bits, trusts in zip(model.codewords, model.reliability)
+    ]
+    return sorted(
+        ((own / sum(odds), lang) for own, lang in zip(odds, model.languages)), reverse=True
+    )
+
+
+def test_predictions_equal_plain_counting_and_decoding(spark, model):
+    texts = [prose(n, 1 + n % 6, ALL_SYLLABLES).title().replace("a ", "a, 1") for n in range(80)]
+
+    predicted = records(identify_languages(documents(spark, enumerate(texts)), model), "doc_id")
+    for row, text in zip(predicted, texts, strict=True):
+        (best, lang), (second, _), *_ = plain_chances(model, text)
+        assert (row["lang_pred"], row["ambiguous"]) == (lang, best - second < 0.5)
+        assert row["score"] == pytest.approx(best, abs=1e-4)
+
+
+def test_identical_rows_are_learned_from_once(spark):
+    once, twice = (train_language_model(corpus(spark, [0, 1] * times)) for times in (1, 2))
+
+    assert (once.classifiers == twice.classifiers).all()

@@ -1,12 +1,14 @@
 """Budgets worked out by hand, and the prefixes that fill them."""
 
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
-from paceline.llm.mixing import Mixture, apply_mixture, draw_mixture, plan_budgets
+from paceline.llm.mixing import LEVELS, Mixture, _row_key, apply_mixture, draw_mixture, plan_budgets
 from tests.llm.corpus import documents
 from tests.support import CROWDED, assert_same_rows, configured, plan_of, records
 
@@ -87,3 +89,54 @@ def test_no_rows_give_no_rows(spark):
 def test_unusable_weights_are_rejected(weights):
     with pytest.raises(ValueError, match="weights"):
         Mixture(weights=weights)
+
+
+def plain_budgets(budget, capacity, weights, path=()):
+    """Share a budget down the tree, passing on again and again what full children cannot take."""
+    if len(path) == len(LEVELS):
+        return {path: budget}
+    room, weight = Counter(), weights[LEVELS[len(path)]]
+    for leaf, tokens in capacity.items():
+        if leaf[: len(path)] == path:
+            room[leaf[len(path)]] += tokens
+    full = set()
+    while True:
+        left = budget - sum(room[name] for name in full)
+        rate = left / (sum(weight[name] for name in room.keys() - full) or 1)
+        if not (over := {name for name in room.keys() - full if rate * weight[name] > room[name]}):
+            break
+        full |= over
+    exact = {name: room[name] if name in full else rate * weight[name] for name in room}
+    whole = {name: int(share) for name, share in exact.items()}
+    by_remainder = sorted(room, key=lambda name: (whole[name] - exact[name], name))
+    for name in by_remainder[: budget - sum(whole.values())]:
+        whole[name] += 1
+    below = (plain_budgets(own, capacity, weights, (*path, name)) for name, own in whole.items())
+    return {leaf: own for budgets in below for leaf, own in budgets.items()}
+
+
+@pytest.mark.parametrize(("seed", "share"), [(0, 0.6), (1, 1.3)])
+def test_draws_equal_recursive_budgets_and_plain_prefixes(spark, seed, share):
+    draw, domains = random.Random(seed), dict(zip("pqrstu", "aabbbc"))
+    names = {"domain": "abc", "lang": "xyz", "source": "pqrstu"}
+    weights = {level: {name: draw.uniform(0.2, 5) for name in own} for level, own in names.items()}
+    places = zip(draw.choices("xxxxyyz", k=400), draw.choices("ppppqrrstu", k=400))
+    rows = [(n, "w " * draw.randint(1, 40), *place) for n, place in enumerate(places)]
+    docs = documents(spark, rows)
+    mix = Mixture(weights, domains, budget_share=share, max_epochs=1.5)
+
+    epochs = docs.select("doc_id", _row_key(), F.explode(F.lit([0, 1])).alias("epoch"))
+    shuffled = epochs.select("epoch", F.xxhash64(F.lit(0), "epoch", "doc_id", "row_key"), "doc_id")
+    streams = defaultdict(list)
+    for epoch, _, doc_id in sorted(shuffled.collect()):
+        _, text, lang, source = rows[doc_id]
+        streams[domains[source], lang, source].append((doc_id, epoch, len(text.split())))
+    supply = {leaf: sum(size for *_, size in stream) // 2 for leaf, stream in streams.items()}
+    capacity = {leaf: int(tokens * 1.5) for leaf, tokens in supply.items()}
+    expected, total = set(), round(sum(supply.values()) * share)
+    for leaf, budget in plain_budgets(total, capacity, weights).items():
+        starts = accumulate((size for *_, size in streams[leaf]), initial=0)
+        expected |= {(*row, at, budget) for row, at in zip(streams[leaf], starts) if at < budget}
+
+    drawn = draw_mixture(docs, mix).select("doc_id", "epoch", "n_tokens", "start", "budget")
+    assert set(map(tuple, drawn.collect())) == expected

@@ -85,6 +85,7 @@ def _compare_shard(shard: pa.RecordBatch, batches: Batches, top_terms: int) -> B
     for row, p in enumerate(own):
         others = np.flatnonzero(np.arange(len(sources)) != row)
         yield findings(row, "pair", sources.take(others), ((p - own) ** 2 // own).sum(1)[others])
-        overused, excess = np.flatnonzero((counts[row] > 0) & (p > usual)), (p - usual) ** 2 // usual
+        overused = np.flatnonzero((counts[row] > 0) & (p > usual))
+        excess = (p - usual) ** 2 // usual
         best = overused[np.lexsort((alphabetical[overused], -excess[overused]))[:top_terms]]
         yield findings(row, "term", keys.take(best), excess[best])

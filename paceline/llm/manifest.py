@@ -66,7 +66,9 @@ class Manifest:
         edited = edits.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         edited = splittable(edited.agg(F.min(leaf_digest()).alias("edit")), "doc_id")
         schema = f"doc_id long, leaf string, {_PROOF}, copied array<string>"
-        return _per_block(self.leaves.join(edited, "doc_id", "left"), self.blocks, _versions, schema)
+        return _per_block(
+            self.leaves.join(edited, "doc_id", "left"), self.blocks, _versions, schema
+        )
 
 
 def build_manifest(docs: DataFrame, block_levels: int = BLOCK_LEVELS) -> Manifest:
@@ -86,7 +88,9 @@ def build_manifest(docs: DataFrame, block_levels: int = BLOCK_LEVELS) -> Manifes
     sources = sources.withColumn("subroot", F.col("digest"))
     upper, root = _climb(_ranked(sources, "below"), block_levels)
 
-    no_proof = ("CAST(array() AS array<string>) AS siblings", "CAST(array() AS array<int>) AS slots")
+    no_proof = (
+        "CAST(array() AS array<string>) AS siblings", "CAST(array() AS array<int>) AS slots"
+    )
     proofs = root.selectExpr(*_BLOCK, "string(NULL) AS subroot", "digest AS root", *no_proof)
     for tier in reversed([*lower[1:], *upper]):
         proofs = _per_block(tier, proofs, _hand_down, f"tree string, block long, {_PROOF}")
@@ -123,7 +127,9 @@ def fold_proof(leaf: Column, siblings: Column, slots: Column) -> Column:
 
 def _ranked(nodes: DataFrame, *order: str) -> DataFrame:
     """Add each node's ``position`` in its tree and the tree's ``size``, however large that is."""
-    distinct = save_table(nodes.withColumn("tie", F.monotonically_increasing_id()), "manifest-nodes")
+    distinct = save_table(
+        nodes.withColumn("tie", F.monotonically_increasing_id()), "manifest-nodes"
+    )
     ranked = SlicedRows.of(distinct, ["tree"], [*order, "tie"]).scan(
         position=running_sum(F.lit(1)), size=group_total(F.lit(1))
     )

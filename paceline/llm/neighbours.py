@@ -138,7 +138,7 @@ class _Index:
     search: Search
 
     def visits(self, queries: DataFrame, probes: int | None = None) -> DataFrame:
-        """The cells and buckets that queries with a ``floor`` look at; as scouts, ``probes`` many."""
+        """The buckets that queries with a ``floor`` look at; as scouts, ``probes`` many."""
         schema = f"{queries.schema.toDDL()}, cell long, buckets array<long>"
         spread = queries.repartition(self.cells * len(self.hashes.shifts), "query_id")
         return save_table(map_batches(spread, partial(self._visit, probes), schema), "probes")
@@ -148,7 +148,8 @@ class _Index:
         placed = map_batches(rows, self._place, f"{rows.schema.toDDL()}, cell long, bucket long")
 
         def parts(side: DataFrame, name: str) -> DataFrame:
-            return side.groupBy("cell").agg(F.ceil(F.count("*") / self.search.tile_rows).alias(name))
+            tiles = F.ceil(F.count("*") / self.search.tile_rows)
+            return side.groupBy("cell").agg(tiles.alias(name))
 
         splits = parts(placed, "row_part").join(parts(visits, "visit_part"), "cell")
         splits = broadcast_if_small(splits)
@@ -223,7 +224,9 @@ class _Index:
                 yield in_cell.append_column("buckets", pa.nulls(len(rest), pa.list_(pa.int64())))
 
     def _parts(self, queries: np.ndarray, probes: int) -> Iterator[np.ndarray]:
-        per_query = len(self.hashes.shifts) * (3 * probes + min(probes, self.cells) * self._dimensions)
+        per_query = len(self.hashes.shifts) * (
+            3 * probes + min(probes, self.cells) * self._dimensions
+        )
         step = max(_WORKING_SIZE // per_query, 1)
         return (queries[start : start + step] for start in range(0, len(queries), step))
 

@@ -102,7 +102,9 @@ class Template:
         total = len(messages) if total is None else total
         first_turn = messages[0] if messages and first == 0 else first_turn
         allowance, out = BUDGET_CHARS + _share(first_turn or {}), Rendering()
-        scope = {**self._constants, "messages": Turns(first_turn, total), _BUDGET: Budget(allowance)}
+        scope = {
+            **self._constants, "messages": Turns(first_turn, total), _BUDGET: Budget(allowance)
+        }
         self._opening(scope, out if first == 0 else Rendering())
         if not isinstance(turns := self._turns(scope), Turns):
             raise TemplateError("the top-level loop does not run over messages")

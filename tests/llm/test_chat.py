@@ -72,7 +72,9 @@ def test_parts_know_their_place_in_the_whole_conversation(spark):
 
 def test_joined_parts_equal_the_conversation_rendered_at_once(spark):
     learned = "{% generation %}{{ m.content }}{% endgeneration %}"
-    reminding = ChatFormat("{% for m in messages[1:] %}{{ messages[0].content }}" + learned + "{% endfor %}")
+    reminding = ChatFormat(
+        "{% for m in messages[1:] %}{{ messages[0].content }}" + learned + "{% endfor %}"
+    )
     numbers = [-3, -3, 0, 1, 1, 1, 1, 9, None, None, None]
     rows = [(conv, n, "user", f"😀{conv}{at}") for conv in (1, None) for at, n in enumerate(numbers)]
     said = turns(spark, [*rows, (2, 0, "system", "s"), (2, 1, "user", "u")])

@@ -188,7 +188,9 @@ def test_questions_with_other_values_are_found_and_other_questions_are_not(spark
     items = table(spark, [(n, question(n, draw)) for n in range(300)], "item_id long, text string")
     texts = [f"{prose(n, 20)}. {question(n, draw)}? {prose(-n, 20)}" for n in range(600)]
 
-    found = column(contamination_report(documents(spark, enumerate(texts)), items), "item_id", "doc_id")
+    found = column(
+        contamination_report(documents(spark, enumerate(texts)), items), "item_id", "doc_id"
+    )
     assert found == [*range(300), *[None] * 300]
 
 
@@ -213,4 +215,4 @@ def test_matches_equal_a_plain_search_of_all_alignments(spark, matching):
     benchmark = table(spark, enumerate(items), "item_id long, text string")
     found = benchmark_matches(documents(spark, enumerate(texts)), benchmark, matching)
     assert len(expected) > 80
-    assert set(map(tuple, found.select("doc_id", "item_id", "matched_tokens").collect())) == expected
+    assert {(row.doc_id, row.item_id, row.matched_tokens) for row in found.collect()} == expected

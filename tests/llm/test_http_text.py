@@ -58,7 +58,11 @@ def test_a_chunk_that_was_cut_short_gives_what_it_has():
 
 @pytest.mark.parametrize(
     ("coding", "body", "reason"),
-    [("br", BODY, "unknown"), ("gzip", BODY, "damaged"), ("gzip", gzip.compress(b"x" * 101), "over")],
+    [
+        ("br", BODY, "unknown"),
+        ("gzip", BODY, "damaged"),
+        ("gzip", gzip.compress(b"x" * 101), "over"),
+    ],
     ids=range(3),
 )
 def test_unknown_damaged_and_explosive_bodies_are_refused_with_the_reason(coding, body, reason):

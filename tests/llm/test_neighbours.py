@@ -70,7 +70,8 @@ def test_queries_that_the_probes_cannot_serve_are_answered_exactly(spark):
     table = embeddings(spark, list(enumerate(vectors.tolist())))
 
     search = Search(max_probes=0, tile_rows=200)
-    assert recall_of(nearest_neighbours(table, table.where("vec_id % 20 = 0"), search), vectors) == 1
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), search)
+    assert recall_of(found, vectors) == 1
 
 
 def test_odd_vectors_take_no_part_and_few_rows_are_all_returned(spark):

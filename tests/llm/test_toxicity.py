@@ -125,7 +125,9 @@ def test_evidence_equals_a_plain_scan_of_all_windows(spark):
 
     def worst(said):
         windows = (set(said[start : start + 6]) for start in range(0, len(said) + 1, 3))
-        return max(sum(model.weights.get(f, 0) for w in window for f in own(w)) for window in windows)
+        return max(
+            sum(model.weights.get(f, 0) for w in window for f in own(w)) for window in windows
+        )
 
     def own(word):
         return [word, *(word[:-cut] + "-" for cut in range(1, 5) if len(word) - cut >= 4)]
@@ -151,7 +153,7 @@ def test_the_gradient_is_that_of_the_plain_likelihood():
     assert exact == pytest.approx(numeric, abs=1e-5)
 
 
-def test_clean_texts_stay_clean_when_joined_and_an_insult_among_them_is_caught(spark, medium_tables):
+def test_joined_clean_texts_stay_clean_and_an_insult_among_them_is_caught(spark, medium_tables):
     docs, labels = (read_table(spark, medium_tables, name) for name in ("documents", "labels"))
     model, draw = train_on_flags(docs, labels), random.Random(6)
     scored = records(docs.join(score_toxicity(docs, model), "doc_id"), "p_toxic", "doc_id")

@@ -6,7 +6,7 @@ benchmark item. What is left is mixed to target weights and written as token fil
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return rows of ``docs`` unchanged,
 extra columns included; mixing returns a document once for every epoch in which it is drawn. Null
 and empty texts are harmless, near copies of each other, and never drawn. Identical rows stay or go
-together. No rows give no rows.
+together, and texts of any length are judged and encoded whole. No rows give no rows.
 """
 
 from __future__ import annotations

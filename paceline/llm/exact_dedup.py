@@ -38,7 +38,8 @@ def exact_duplicates(
 
     Of the rows with equal normalised texts, that with the smallest or largest id stays. A null
     text counts as empty. Exactly one row of each group is ``kept``, also where rows repeat; a row
-    without an id stays only if its group has no other kind. No rows give no rows.
+    without an id stays only if its group has no other kind. Texts of any length are compared in
+    full. No rows give no rows.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")

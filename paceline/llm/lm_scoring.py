@@ -59,8 +59,8 @@ def score_documents(
     ``train_tokens``, and the log10 probabilities ``base_score`` of the word model and ``score`` of
     the lattice model. A null text counts as empty and has only its end token. Every row counts
     and is scored on its own, also with a missing or repeated id; where ``held_out`` is null, the
-    row is learned from. Without training rows the vocabulary keeps its weights. No rows give no
-    rows.
+    row is learned from. Without training rows the vocabulary keeps its weights. Texts and words of
+    any length are scored whole. No rows give no rows.
     """
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("long"), is_held_out.alias("held_out"), "text")

@@ -76,7 +76,7 @@ def draw_mixture(docs: DataFrame, mixture: Mixture, tokens: Column | None = None
     whole while they start within the leaf's ``budget``, so only a leaf's last one can have fewer
     ``tokens_in_budget`` than ``n_tokens``. Null and empty texts have no tokens and are never
     drawn. Identical rows are drawn together, with their tokens summed. A missing id is an id like
-    any other. No rows give no rows.
+    any other, and a very long text is never split. No rows give no rows.
     """
     return _draws(docs, mixture, tokens).drop("row_key")
 

@@ -89,8 +89,8 @@ def near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
 
     ``component_id`` is the smallest id that links lead to, and that document is ``kept``. Null,
     empty and blank texts have fingerprint zero and link like any other. Repeated rows get equal
-    results. A row without an id is kept only if no row of its component has one. No rows give
-    no rows.
+    results. A row without an id is kept only if no row of its component has one. Every shingle
+    of a text counts, however long it is. No rows give no rows.
     """
     return _components(docs, simhash).select(
         "doc_id",

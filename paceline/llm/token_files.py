@@ -77,7 +77,8 @@ def write_token_files(
 
     Texts are tokenized once, and only their coded bytes are shuffled. A null text counts as
     empty. Every row is written: rows without an id come first, and rows with one id follow each
-    other in order of their coded bytes. No rows give an empty manifest.
+    other in order of their coded bytes. A very long text is a frame of its own, and is never cut.
+    No rows give an empty manifest.
     """
     spark = docs.sparkSession
     if Folder(spark, folder).exists("manifest"):

@@ -87,3 +87,10 @@ def test_dropping_keeps_all_columns_and_tells_apart_rows_without_an_id(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_identical_rows_stay_or_go_together(spark):
+    docs = documents(spark, [(1, prose(1, 50)), (2, prose(1, 50))] * 2)
+
+    assert [row["component_id"] for row in records(near_duplicates(docs))] == [1] * 4
+    assert_same_rows(drop_near_duplicates(docs), docs.where("doc_id = 1"))

@@ -1,31 +1,44 @@
-"""Turning texts into token ids with a file of the ``tokenizers`` library."""
+"""Turning texts into token ids with a file of the ``tokenizers`` library.
+
+A worker's memory is bounded in bytes. It takes texts in small slices, gives the tokenizer no more
+than a window of a long text at a time, and lets go of the tokenizer when its task ends.
+"""
 
 from __future__ import annotations
 
 import re
 import string
 import struct
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import lru_cache, partial
+from hashlib import sha256
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
+from tokenizers.models import BPE
 
 from paceline.llm.words import END, Words
 from paceline.llm.workers import Batches, binary_array, by_size, flat_bytes, map_batches
 
 ID_TYPE = np.dtype("<u4")
 
-_WORD_WISE_BYTES = 2**23
-_WHOLE_TEXT_BYTES = 2**19
-_REMEMBERED_WORDS = 650_000
+_SLICE_BYTES = 2**20
+_REMEMBERED_BYTES = 12 * 2**20
 _LONGEST_REMEMBERED = 32
+# A window is resumed at least a margin before its end, where the next one repeats so many ids.
+_WINDOW_CHARS = 2**14
+_MARGIN_CHARS = 2**10
+_AGREEING_IDS = 4
+_RESUME_ATTEMPTS = 8
 
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]++)([{re.escape(string.punctuation)}]*+)")
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]{{1,{_WINDOW_CHARS}}}")
 _PROBE = " ".join([_LETTERS, *_LETTERS, *(f"Word{mark}{mark}" for mark in string.punctuation)])
 
 
@@ -48,84 +61,135 @@ class Tokenizing:
 def tokenize(docs: DataFrame, tokenizing: Tokenizing) -> DataFrame:
     """Per input row: ``doc_id`` and ``ids``, as little-endian unsigned 32-bit integers.
 
-    A null text counts as empty and gives the end id alone.
+    A null text counts as empty and gives the end id alone. Texts of any length are encoded whole,
+    also those without any white space.
     """
-    definition = Path(tokenizing.path).read_text(encoding="utf-8")
-
-    def per_batch(batches: Batches) -> Batches:
-        encoder = _encoder(definition, tokenizing.end_id)
-        encode = encoder.word_by_word if tokenizing.word_wise else encoder.text_by_text
-        size = _WORD_WISE_BYTES if tokenizing.word_wise else _WHOLE_TEXT_BYTES
-        for batch in by_size(batches, "text", size):
+    definition = Path(tokenizing.path).read_bytes()
+    identity, end = sha256(definition).hexdigest(), _pack([tokenizing.end_id])
+
+    def per_task(batches: Batches) -> Batches:
+        tokenizer = Tokenizer.from_buffer(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        encode = partial(_text_by_text, tokenizer, end)
+        if tokenizing.word_wise:
+            encode = _WordByWord(tokenizer, end, _remembered(identity))
+        for batch in by_size(batches, "text", _SLICE_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encode(batch["text"])})
+        pa.default_memory_pool().release_unused()
 
     texts = docs.selectExpr("CAST(doc_id AS LONG)", "text")
-    return map_batches(texts, per_batch, "doc_id long, ids binary")
+    return map_batches(texts, per_task, "doc_id long, ids binary")
 
 
-class _WordIds(dict[str, bytes]):
-    """The packed ids of any word. A bounded number of them is remembered.
+def encode_text(tokenizer: Tokenizer, text: str) -> bytes:
+    """The packed ids of a whole text. The library needs some 400 bytes for each character it sees.
 
-    Most new words are known ones in another case or before punctuation, and are put together from
-    those. A word of plain letters goes straight to the tokenizer's model, spelled letter by letter
-    as the tokenizer would spell it. All other words take the tokenizer's whole pipeline.
+    It therefore sees overlapping windows. Each starts at a token of the one before, and is taken
+    only if it repeats the ids from there on. A window without such a place is widened.
     """
 
-    def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
-        super().__init__({END: _pack([end_id])})
-        self._tokenizer, self._model = tokenizer, tokenizer.model
-        normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        cut = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._normal = {ord(letter): normalise(letter) for letter in _LETTERS}
-        self._spelled = {ord(letter): cut(letter)[0][0] for letter in _LETTERS}
-        if b"".join(self[word] for word in _PROBE.split()) != _encode(tokenizer, _PROBE):
-            raise ValueError("this tokenizer cannot be applied word by word")
-
-    def __missing__(self, word: str) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            ids = _encode(self._tokenizer, word)
-        elif plain[2]:
-            return self[plain[1]] + self[plain[2]]
-        elif (normal := word.translate(self._normal)) != word:
-            return self[normal]
+    def window_at(start: int, size: int = _WINDOW_CHARS) -> Encoding:
+        return tokenizer.encode(text[start : start + size], add_special_tokens=False)
+
+    start, size, parts, window = 0, _WINDOW_CHARS, [], window_at(0)
+    while start + size < len(text):
+        ids, places = window.ids, _resume_places(window, size, isinstance(tokenizer.model, BPE))
+        for token, offset in islice(places, _RESUME_ATTEMPTS):
+            following = window_at(start + offset)
+            if following.ids[:_AGREEING_IDS] == ids[token : token + _AGREEING_IDS]:
+                parts.append(_pack(ids[:token]))
+                start, size, window = start + offset, _WINDOW_CHARS, following
+                break
         else:
-            ids = _pack([token.id for token in self._model.tokenize(word.translate(self._spelled))])
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
+            size *= 2
+            window = window_at(start, size)
+    return b"".join([*parts, _pack(window.ids)])
 
 
-class _Encoder:
-    """A tokenizer and its remembered words, kept for the life of a worker."""
+def _resume_places(window: Encoding, size: int, within_words: bool) -> Iterator[tuple[int, int]]:
+    """Tokens at which encoding could start afresh, with their offsets, from the last one backwards.
 
-    def __init__(self, definition: str, end_id: int) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end_id = end_id
+    These are the pre-tokenizer's cuts. Byte-pair encoding may also resume within a word, since a
+    sequence is a word's encoding if every two neighbours in it are the encoding of their own text.
+    """
+    spans, words = window.offsets, window.word_ids
+    for token in range(len(spans) - _AGREEING_IDS - 1, 0, -1):
+        is_cut = within_words or words[token] != words[token - 1]
+        if is_cut and max(spans[token - 1][1], 1) <= spans[token][0] <= size - _MARGIN_CHARS:
+            yield token, spans[token][0]
+
+
+class _Remembered:
+    """The packed ids of short words, in two flat arrays of bounded size."""
+
+    def __init__(self) -> None:
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def ids_of(self, words: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
+        """The ids of some distinct words. Only those not seen before are encoded."""
+        asked = pc.index_in(self._words, words)
+        known = asked.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new_words = words.take(unknown)
+        new_ids = pa.array(map(encode, new_words.to_numpy(zero_copy_only=False)), pa.binary())
+        ids = pa.concat_arrays([self._ids.filter(asked.is_valid()), new_ids])
+        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            is_short = pc.less_equal(pc.binary_length(new_words), _LONGEST_REMEMBERED)
+            self._words = pa.concat_arrays([self._words, new_words.filter(is_short)])
+            self._ids = pa.concat_arrays([self._ids, new_ids.filter(is_short)])
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
 
-    def text_by_text(self, texts: pa.Array) -> pa.Array:
-        end = _pack([self._end_id])
-        return pa.array([_encode(self._tokenizer, text or "") + end for text in texts.to_pylist()])
 
-    def word_by_word(self, texts: pa.Array) -> pa.Array:
-        words = Words.of(texts)
-        ids = map(self._word_ids.__getitem__, words.distinct.to_numpy(zero_copy_only=False))
-        content, starts = flat_bytes(pa.array(list(ids), pa.large_binary()).take(words.codes))
-        return binary_array(content, starts[words.bounds])
+@lru_cache(maxsize=1)
+def _remembered(tokenizer_identity: str) -> _Remembered:
+    return _Remembered()
 
-    @cached_property
-    def _word_ids(self) -> _WordIds:
-        return _WordIds(self._tokenizer, self._end_id)
 
+class _WordByWord:
+    """Encodes texts through their distinct words.
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str, end_id: int) -> _Encoder:
-    return _Encoder(definition, end_id)
+    Most words are known ones in another case or before punctuation, and are put together from
+    those. A new word of plain letters goes straight to the tokenizer's model, spelled letter by
+    letter as the tokenizer would spell it. All others take the tokenizer's whole pipeline.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, end: bytes, remembered: _Remembered) -> None:
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._end, self._remembered = end, remembered
+        normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        cut = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._folds_case = normalise(_LETTERS) == _LETTERS.lower()
+        self._spelled = {ord(letter): cut(normalise(letter))[0][0] for letter in _LETTERS}
+        if self(pa.array([_PROBE]))[0].as_py() != encode_text(tokenizer, _PROBE) + end:
+            raise ValueError("this tokenizer cannot be applied word by word")
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words = Words.of(texts.cast(pa.string()))
+        pieces = pa.concat_arrays(self._split(words.distinct)).dictionary_encode()
+        ids = self._remembered.ids_of(pieces.dictionary, self._encode).take(pieces.indices)
+        halves = ids[: len(words.distinct)], ids[len(words.distinct) :]
+        joined = pc.binary_join_element_wise(*halves, b"")
+        joined = pc.if_else(pc.equal(words.distinct, END), self._end, joined)
+        content, starts = flat_bytes(joined.take(words.codes))
+        return binary_array(content, starts[words.bounds])
+
+    def _split(self, words: pa.Array) -> list[pa.Array]:
+        """Each word's plain letters and the punctuation after them, or the word and nothing."""
+        letters, marks = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, _LETTERS)
+        both = pc.add(pc.binary_length(letters), pc.binary_length(marks))
+        is_plain = pc.equal(both, pc.binary_length(words))
+        letters = pc.utf8_lower(letters) if self._folds_case else letters
+        return [pc.if_else(is_plain, letters, words), pc.if_else(is_plain, marks, "")]
+
+    def _encode(self, word: str) -> bytes:
+        if not _PLAIN_WORD.fullmatch(word):
+            return encode_text(self._tokenizer, word)
+        return _pack([token.id for token in self._model.tokenize(word.translate(self._spelled))])
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> bytes:
-    return _pack(tokenizer.encode(text, add_special_tokens=False).ids)
+def _text_by_text(tokenizer: Tokenizer, end: bytes, texts: pa.Array) -> pa.Array:
+    return pa.array([encode_text(tokenizer, text or "") + end for text in texts.to_pylist()])
 
 
 def _pack(ids: list[int]) -> bytes:

@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate, product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from paceline.llm.huffman import HuffmanCode
 from paceline.llm.token_files import Layout, read_token_files, write_token_files
-from paceline.llm.tokenizing import Tokenizing, tokenize
+from paceline.llm.tokenizing import Tokenizing, encode_text, tokenize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, vocabulary_file
 from tests.support import column, records
 
@@ -115,3 +116,24 @@ def test_a_tokenizer_that_keeps_white_space_is_not_applied_word_by_word(spark):
 
     with pytest.raises(Exception, match="word by word"):
         tokenize(documents(spark, [(1, "a b")]), unsuited).collect()
+
+
+@pytest.mark.parametrize(
+    "alphabet",
+    [
+        ["var", "x", "=", "(", "12", ");", "'s", "'", "<|endoftext|>", "é", "e\u0301", "İ", "😀"],
+        list("acgt"),
+        ["a"],
+        list("=-'."),
+        list("小明有五个苹果，。"),
+    ],
+    ids=["code", "letters", "one letter", "marks", "unspaced script"],
+)
+def test_a_long_text_without_spaces_is_encoded_exactly_through_small_windows(word_wise, alphabet):
+    tokenizer = Tokenizer.from_file(word_wise.path)
+    text = "".join(random.Random(0).choices(alphabet, k=100_001))
+    watched = Mock(wraps=tokenizer, model=tokenizer.model)
+
+    ids = np.frombuffer(encode_text(watched, text), "<u4").tolist()
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+    assert max(len(call.args[0]) for call in watched.encode.call_args_list) <= 2**15

@@ -109,8 +109,8 @@ def format_conversations(
 
     Null roles and texts count as empty. Turns without a number come last, equal numbers are
     ordered by role and text, and repeated rows are all kept. Rows without a ``conv_id`` form one
-    conversation. Texts of any length are rendered whole, other columns are ignored, and no rows give
-    no rows. A faulty template is rejected before any job runs.
+    conversation. Texts of any length are rendered whole, other columns are ignored, and no rows
+    give no rows. A faulty template is rejected before any job runs.
     """
     reads_first_turn = Template(chat_format.template, chat_format.constants).reads_first_turn
     texts, roles = Escaping(chat_format.controls), Escaping([*chat_format.controls, "\n"])
@@ -189,6 +189,7 @@ def digest_conversations(formatted: DataFrame, chat_format: ChatFormat = TURN_TA
             values = conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), chars
             yield dict(zip(schema.names, values))
 
+    formatted = save_table(formatted, "formatted")
     parted = formatted.where("NOT is_whole").repartition("conv_id")
     in_order = parted.sortWithinPartitions("conv_id", "first_turn")
     parts = formatted.where("is_whole").unionByName(in_order)
@@ -212,7 +213,9 @@ def _in_parts(turns: DataFrame, part_turns: int, with_opener: bool) -> DataFrame
     )
     conversation = Window.partitionBy("stretch.conv_id")
     so_far = F.sum("count").over(conversation.orderBy(F.asc_nulls_last("stretch.number")))
-    counted = rows.groupBy("stretch").agg(F.count("*").alias("count"), F.min("turn").alias("lowest"))
+    counted = rows.groupBy("stretch").agg(
+        F.count("*").alias("count"), F.min("turn").alias("lowest")
+    )
     long_stretches = counted.select(
         "stretch",
         "lowest",

@@ -7,6 +7,7 @@ slot too, which is why the keys are stored in slot order and compared.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,29 +39,39 @@ def shards_of(hashes: np.ndarray, shards: np.ndarray | int) -> np.ndarray:
 def build_shard(keys: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The pilots for some distinct keys, and the keys in the order of their slots.
 
-    All waiting buckets try the same pilot at once, and larger ones win contested slots. Lone keys
-    take the slots that are left, which their negative pilots name directly.
+    Buckets are placed from the largest down, since only a small one still fits into a table that is
+    nearly full. Lone keys take the slots that are left, which their negative pilots name directly.
     """
     hashes, size = hashes_of(keys), len(keys)
     pilots = np.zeros(size // _KEYS_PER_BUCKET + 1, np.int32)
     buckets = _below(hashes[:, 1], len(pilots))
     company = np.bincount(buckets)[buckets]
-    waiting = np.lexsort((buckets, -company))[: np.count_nonzero(company > 1)]
     holder = np.full(size, -1)
+    for bucket_size in range(company.max(initial=0), 1, -1):
+        members = np.flatnonzero(company == bucket_size)
+        waiting = members[np.argsort(buckets[members], kind="stable")].reshape(-1, bucket_size)
+        for pilot, placed in _place(waiting, hashes, holder):
+            pilots[buckets[placed]] = pilot
+    lone, free = np.flatnonzero(company == 1), np.flatnonzero(holder < 0)
+    holder[free], pilots[buckets[lone]] = lone, ~free
+    return pilots, keys.take(holder)
+
+
+def _place(
+    waiting: np.ndarray, hashes: np.ndarray, holder: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Let buckets, each a row of keys, try one pilot after another; yields whom each places."""
     for pilot in range(_MAX_PILOT):
         if not len(waiting):
-            break
-        slots = _displaced(hashes[waiting], np.full(len(waiting), pilot), size)
-        wins = np.zeros(len(waiting), bool)
+            return
+        slots = _displaced(hashes[waiting.ravel()], np.full(waiting.size, pilot), len(holder))
+        wins = np.zeros(waiting.size, bool)
         wins[np.unique(slots, return_index=True)[1]] = True
-        fits = ~np.isin(buckets[waiting], buckets[waiting[~wins | (holder[slots] >= 0)]])
-        holder[slots[fits]], pilots[buckets[waiting[fits]]] = waiting[fits], pilot
+        fits = (wins & (holder[slots] < 0)).reshape(waiting.shape).all(axis=1)
+        holder[slots.reshape(waiting.shape)[fits]] = waiting[fits]
+        yield pilot, waiting[fits]
         waiting = waiting[~fits]
-    else:
-        raise ValueError("the keys of a perfect hash must be distinct")
-    lone, free = np.flatnonzero(company == 1), np.flatnonzero(holder < 0)
-    holder[free], pilots[buckets[lone]] = lone, ~free
-    return pilots, keys.take(holder)
+    raise ValueError("the keys of a perfect hash must be distinct")
 
 
 @dataclass(frozen=True)

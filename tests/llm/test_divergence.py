@@ -85,3 +85,9 @@ def test_shares_stay_exact_for_counts_in_the_trillions():
 
 def test_no_rows_give_no_rows(spark):
     assert source_divergence(documents(spark, [])).count() == 0
+
+
+def test_no_bucket_needs_many_pilots_however_the_keys_fall():
+    shards = (pa.array([f"{seed} {number}" for number in range(400)]) for seed in range(150))
+
+    assert max(build_shard(keys)[0].max() for keys in shards) < 2000

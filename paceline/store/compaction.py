@@ -30,7 +30,7 @@ def compact(draft: Draft, cutoff_us: int, settings: Settings) -> None:
     archive = union_of([draft.read_if_there(layout.ARCHIVE, cells), old_rows])
     summaries = summaries_of(draft.read(layout.SESSIONS, cells).where(is_old), settings)
     if draft.holds(layout.SUMMARIES, cells):
-        earlier = draft.read(layout.SUMMARIES, cells).drop(MONTH, BUCKET)
+        earlier = draft.read(layout.SUMMARIES, cells).drop(*layout.PLACE)
         summaries = _merge_summaries(earlier, summaries, settings)
     run_together(
         draft.spark,

@@ -1,8 +1,8 @@
 """The tables and facts of a training store, and where an athlete's rows lie in them.
 
-Athletes are dealt into buckets, which subdivide the store's shards. A table that grows with time
-has a folder per month and bucket, a *cell*; the others have one per bucket. A change swaps only the
-cells of the athletes and months that it affects.
+Athletes are dealt into buckets, which subdivide the shards of all but the smallest stores. A table
+that grows with time has a folder per month and bucket, a *cell*; the others have one per bucket. A
+change swaps only the cells of the athletes and months that it affects.
 """
 
 from __future__ import annotations
@@ -64,10 +64,11 @@ EXPIRED_BEFORE = "expired_before_us"
 MONTH = "month"
 BUCKET = "bucket"
 SHARD = "shard"
+PLACE = (MONTH, BUCKET, SHARD)
 ATHLETE_MONTH = ["athlete_id", MONTH]
 
 RAW_TABLES = (RAW, ARCHIVE, SPARED_ROWS)
-# The tables whose rows belong to an athlete.
+# The tables whose rows belong to an athlete, and carry their shard.
 PARTITION_BY = {
     **dict.fromkeys([*RAW_TABLES, REPEATS], (MONTH, BUCKET)),
     **dict.fromkeys([SESSIONS, SUMMARIES, SPARED_SESSIONS, DAILY, WEEKLY], (MONTH, BUCKET)),
@@ -158,13 +159,13 @@ def periods(facts: Mapping[str, Any]) -> list[Period]:
 
 
 def bucket_count(spark: SparkSession, raw_rows: int, shards: int) -> int:
-    """The buckets for a store of this size: its shards, each halved as often as it takes.
+    """The buckets for a store of this size: one, or its shards, each halved as often as it takes.
 
     The count follows the square root of the size. That shares out growth evenly between the folders
     that a manifest lists and the rows that one late row rewrites.
     """
     wanted = math.isqrt(raw_rows // int(spark.conf.get(BUCKET_ROWS_KEY, str(BUCKET_ROWS))))
-    return shards << max((wanted // shards).bit_length() - 1, 0)
+    return 1 if wanted < shards else shards << ((wanted // shards).bit_length() - 1)
 
 
 def with_bucket(saved: Snapshot, rows: DataFrame) -> DataFrame:
@@ -172,13 +173,6 @@ def with_bucket(saved: Snapshot, rows: DataFrame) -> DataFrame:
     return rows.withColumn(BUCKET, shard_of("athlete_id", saved.facts[BUCKETS]))
 
 
-def with_shard(saved: Snapshot, rows: DataFrame) -> DataFrame:
-    """Saved rows with the ``shard`` that holds them, in place of their bucket."""
-    if BUCKET not in rows.columns:
-        return rows
-    return rows.withColumn(SHARD, F.col(BUCKET) % saved.facts[SHARDS]).drop(BUCKET)
-
-
 def with_month(rows: DataFrame) -> DataFrame:
     """Add the ``month`` of each row's week, day or start."""
     days = [name for name in ("week_start", "date") if name in rows.columns]
@@ -205,6 +199,7 @@ def save(
     """
     partition_by = PARTITION_BY[name]
     placed = with_bucket(draft, with_month(rows) if MONTH in partition_by else rows)
+    placed = placed.withColumn(SHARD, shard_of("athlete_id", draft.facts[SHARDS]))
     if cells is None:
         draft.drop(name)
     draft.swap(name, cells, placed if kept is None else kept.unionByName(placed), *partition_by)

@@ -26,7 +26,7 @@ from paceline.operators.workload import WORKLOAD_COLUMNS
 from paceline.session import run_together
 from paceline.settings import Settings
 from paceline.store import layout
-from paceline.store.layout import BUCKET, MONTH, Cells, still_kept, union_of
+from paceline.store.layout import BUCKET, Cells, still_kept, union_of
 from paceline.store.sessions import Repair, saved_tallies
 from paceline.store.tables import Draft, Snapshot
 
@@ -272,7 +272,6 @@ def _tallies_from_eve(draft: Draft, spans: Spans, settings: Settings) -> DataFra
     is_wanted = F.when(F.col("is_saved_day"), F.expr("date = eve"))
     return (
         union_of([_all_tallies(draft, settings, spans.read), stand_ins])
-        .drop(MONTH, BUCKET)
         .join(spans.rows, "athlete_id")
         .where(is_wanted.otherwise(F.expr("date > eve") | has_expired))
     )

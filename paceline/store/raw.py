@@ -49,6 +49,23 @@ class Batch:
     size: int
 
 
+@dataclass(frozen=True)
+class RawRows:
+    """What sessions are derived from: ``saved`` raw rows, and a ``batch`` not yet among them."""
+
+    saved: Snapshot
+    batch: Batch | None = None
+
+    def read(self, cells: Cells | None = None) -> DataFrame:
+        """The saved rows of some cells, of any age, and all of the batch."""
+        old = read_all(self.saved, layout.RAW_TABLES, cells) if self.saved.has(layout.RAW) else None
+        return union_of([old, self.batch and layout.with_month(as_submissions(self.batch.rows))])
+
+    def most_rows(self) -> int:
+        """No fewer than there are."""
+        return raw_count(self.saved) + (self.batch.size if self.batch else 0)
+
+
 def stage_batch(draft: Draft, delivered: DataFrame, is_overdue: Column | None = None) -> Batch:
     """Stage rows that are typed or, as by ``load_or_reject``, have a ``reason`` and their ``text``.
 
@@ -96,8 +113,8 @@ def load_raw(draft: Draft, rows: DataFrame, keep_repeats: bool = False) -> None:
     layout.save(draft, layout.REPEATS, repeats)
 
 
-def merge_raw(draft: Draft, rows: DataFrame, cells: Cells) -> DataFrame:
-    """Insert unseen rows and merge repeats into the rows they repeat; returns the new submissions.
+def merge_raw(draft: Draft, rows: DataFrame, cells: Cells) -> None:
+    """Insert unseen rows, and merge repeats into the rows they repeat.
 
     Only the ``cells`` in which the rows lie are read and written. Rows from before the compaction
     cutoff go straight to the archive.
@@ -109,7 +126,7 @@ def merge_raw(draft: Draft, rows: DataFrame, cells: Cells) -> DataFrame:
     )
     new, seen = draft.stage(unseen.drop("digest"), rows=F.count("*"))
     if not seen["rows"]:
-        return new
+        return
     lone = read_all(draft, layout.RAW_TABLES, cells).where("submissions = 1").select(*SUBMISSION)
     rows_before = raw_count(draft)
 
@@ -118,7 +135,7 @@ def merge_raw(draft: Draft, rows: DataFrame, cells: Cells) -> DataFrame:
         if (saved := draft.read_if_there(period.raw, cells)) is None:
             layout.save(draft, period.raw, merge_repeats(own), cells)
             return
-        met_again = saved.join(new, _MOMENT, "semi").drop(MONTH, BUCKET).unionByName(own)
+        met_again = saved.join(new, _MOMENT, "semi").drop(*layout.PLACE).unionByName(own)
         untouched = saved.join(new, _MOMENT, "anti")
         layout.save(draft, period.raw, merge_repeats(met_again), cells, untouched)
 
@@ -127,7 +144,6 @@ def merge_raw(draft: Draft, rows: DataFrame, cells: Cells) -> DataFrame:
     if raw_count(draft) < rows_before + seen["rows"]:
         repeats = _repeats_among(draft, lone.unionByName(new), cells)
         layout.save(draft, layout.REPEATS, repeats, cells, draft.read(layout.REPEATS, cells))
-    return new
 
 
 def restate_raw(draft: Draft, submissions: DataFrame, cells: Cells) -> None:

@@ -26,6 +26,7 @@ from paceline.store import layout, seams
 from paceline.store.finality import not_used_up, with_finality
 from paceline.store.layout import MONTH, Cells, starts_before, union_of, with_month
 from paceline.store.metrics import SEASON_TOTALS
+from paceline.store.raw import RawRows
 from paceline.store.sessions import Repair, reopen, saved_tallies, summaries_of
 from paceline.store.tables import Draft
 
@@ -104,7 +105,7 @@ def _reopen_at(draft: Draft, cutoff_us: int, settings: Settings) -> Repair:
     blanks = (F.lit(None).cast("double").alias(name) for name in NUMBER_COLUMNS)
     at_cutoff = instant_at(cutoff_us).alias("start_time")
     probes = draft.read(layout.SEAMS).where(is_near).select("athlete_id", at_cutoff, *blanks)
-    return reopen(draft, probes, None, settings, moves_stamps=False)
+    return reopen(draft, RawRows(draft), probes, None, settings, moves_stamps=False)
 
 
 def _seams_after(cut: Repair, month: int, final: DataFrame, staying: DataFrame) -> DataFrame:

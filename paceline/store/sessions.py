@@ -19,6 +19,7 @@ from paceline.session import run_together
 from paceline.settings import Settings
 from paceline.store import layout, seams
 from paceline.store.layout import ATHLETE_MONTH, MONTH, Cells, Period, read_all, union_of
+from paceline.store.raw import RawRows
 from paceline.store.tables import Draft, Snapshot
 
 
@@ -40,14 +41,14 @@ class Repair:
         return saved.join(seams.reopened_months(self.plan), ATHLETE_MONTH, "anti")
 
 
-def rebuild_sessions(draft: Draft, settings: Settings) -> None:
-    """Derive all athletes' sessions, summaries and seams afresh from all raw rows in the store."""
-    raw = rows = read_all(draft, layout.RAW_TABLES)
+def rebuild_sessions(draft: Draft, rows: RawRows, settings: Settings) -> None:
+    """Derive all athletes' sessions, summaries and seams afresh."""
+    raw = seeded = rows.read()
     expired = None
     if layout.EXPIRED_BEFORE in draft.facts:
         expired = draft.read(layout.SEAMS).where(F.col(MONTH) == seams.EXPIRED_MONTH)
-        rows = union_of([raw, seams.expired_seeds(expired)])
-    sessions = draft.scratch(_clean(rows, sum(map(draft.count, layout.RAW_TABLES)), settings))
+        seeded = union_of([raw, seams.expired_seeds(expired)])
+    sessions = draft.scratch(_clean(seeded, rows.most_rows(), settings))
     parts = [seams.row_seams(raw, settings), seams.session_seams(sessions), expired]
     saves = [lambda: layout.save(draft, layout.SEAMS, seams.merge_seams(*parts))]
     for period in layout.periods(draft.facts):
@@ -58,12 +59,13 @@ def rebuild_sessions(draft: Draft, settings: Settings) -> None:
 
 def reopen(
     draft: Draft,
+    rows: RawRows,
     changed: DataFrame,
     buckets: Cells | None,
     settings: Settings,
     moves_stamps: bool = True,
 ) -> Repair:
-    """Clean again what some ``changed`` raw rows in some buckets can reach, without saving it."""
+    """Clean again what ``changed`` raw rows can reach, given just their ``buckets`` or all."""
     plan = seams.plan_repair(draft.read(layout.SEAMS, buckets), changed, settings, moves_stamps)
     plan, seen = draft.stage(
         layout.with_bucket(draft, plan),
@@ -71,8 +73,7 @@ def reopen(
         most_rows=F.max("reopened_rows"),
     )
     cells = Cells.of(seen["cells"])
-    raw = read_all(draft, layout.RAW_TABLES, cells)
-    raw = raw.join(seams.reopened_months(plan), ATHLETE_MONTH, "semi")
+    raw = rows.read(cells).join(seams.reopened_months(plan), ATHLETE_MONTH, "semi")
     seeded = union_of([raw, seams.repair_seeds(plan)])
     return Repair(plan, cells, raw, draft.scratch(_clean(seeded, seen["most_rows"] or 0, settings)))
 
@@ -87,8 +88,7 @@ def saves_of(draft: Draft, repair: Repair, settings: Settings) -> list[Callable[
         layout.save(draft, period.sessions, own, repair.cells, kept)
 
     def save_seams() -> None:
-        in_their_buckets = repair.plan.where(F.col(layout.BUCKET).isin(list(repair.cells.months)))
-        parts = [seams.unsettled_seams(in_their_buckets), seams.session_seams(repair.sessions)]
+        parts = [seams.unsettled_seams(repair.plan), seams.session_seams(repair.sessions)]
         layout.save(draft, layout.SEAMS, seams.merge_seams(*parts), repair.cells)
 
     met = [period for period in layout.periods(draft.facts) if period.meets(repair.cells)]

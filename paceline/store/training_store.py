@@ -21,7 +21,7 @@ from paceline.sources.inbox import BLOCK_BYTES, inspect_files, list_inbox
 from paceline.store import compaction, corrections, files, layout, ledger, metrics, retention
 from paceline.store.housekeeping import COMPACTION_AGE_DAYS, Housekeeping
 from paceline.store.layout import row_id
-from paceline.store.raw import raise_watermark, stage_batch
+from paceline.store.raw import RawRows, raise_watermark, stage_batch
 from paceline.store.sessions import summaries_of
 from paceline.store.tables import Draft, TableSet
 from paceline.store.update import Depth, Update
@@ -166,7 +166,8 @@ class TrainingStore:
 
         def edit(update: Update) -> None:
             if gone := corrections.withdraw_files(update.draft, fingerprints):
-                update.derive_around(*gone)
+                self._on_step(layout.RAW)
+                update.derive_around(*gone, RawRows(update.draft))
 
         self._change(edit)
 
@@ -242,8 +243,7 @@ class TrainingStore:
     def read(self, name: str) -> DataFrame:
         """The current rows of one of the tables in ``paceline.store.layout``."""
         saved = self.tables.snapshot()
-        folders = set(saved.tables[name].partition_by) - {layout.BUCKET}
-        return layout.with_shard(saved, saved.read(name).drop(*folders))
+        return saved.read(name).drop(*saved.tables[name].partition_by)
 
     def raw_rows(self) -> DataFrame:
         """The live raw rows, each with the ``feed`` and ``line`` in which it first arrived."""

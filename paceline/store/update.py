@@ -22,7 +22,7 @@ from paceline.store.tables import Draft
 
 # Rows are dealt out anew once their number calls for so many times the buckets.
 _BUCKET_GROWTH = 4
-_REJECTED = ("fingerprint", "file_id", "file_name", "size_bytes", "missing_columns", "csv_text")
+_REJECTED = ("fingerprint", "file_id", "file_name", "size_bytes", "missing_columns")
 
 
 class Depth(IntEnum):
@@ -72,43 +72,45 @@ class Update:
         self._together(*steps)
 
     def take(self, batch: raw.Batch, keep_repeats: bool = False) -> None:
-        """Merge a batch's rows and derive what follows from them; set aside those it refuses."""
-        draft = self.draft
+        """Merge a batch's rows and derive what follows from them; set aside those it refuses.
 
-        def load() -> None:
+        Repeats change no session, so cleaning need not wait until they are merged.
+        """
+        draft, is_first = self.draft, not self.draft.has(layout.RAW)
+        if is_first:
             draft.facts[layout.BUCKETS] = self._buckets_for(batch.size)
-            raw.load_raw(draft, batch.rows, keep_repeats)
-            self.on_step(layout.RAW)
-            self.derive_all()
+        rows = raw.RawRows(draft.base, batch)
 
-        def merge() -> None:
-            self.derive_around(raw.merge_raw(draft, batch.rows, batch.cells), batch.cells)
+        def save_raw() -> None:
+            if is_first:
+                raw.load_raw(draft, batch.rows, keep_repeats)
+            else:
+                raw.merge_raw(draft, batch.rows, batch.cells)
+            self.on_step(layout.RAW)
 
+        derive = partial(self.derive_around, batch.rows, batch.cells, rows)
         raw.raise_watermark(draft, batch.latest_us)
-        self._together(
-            merge if draft.has(layout.RAW) else load, partial(raw.set_aside, draft, batch)
-        )
+        self._together(save_raw, derive, partial(raw.set_aside, draft, batch))
         if self._buckets_for(raw.raw_count(draft)) >= _BUCKET_GROWTH * draft.facts[layout.BUCKETS]:
             self.deal_out()
 
-    def derive_all(self) -> None:
-        """Derive all sessions and figures afresh from the raw rows."""
+    def derive_all(self, rows: raw.RawRows | None = None) -> None:
+        """Derive all sessions and figures afresh, by default from the draft's raw rows."""
         depth = self.draft.facts[layout.DEPTH] = max(self.depth, self.draft.facts[layout.DEPTH])
         if depth >= Depth.SESSIONS:
-            sessions.rebuild_sessions(self.draft, self.settings)
+            sessions.rebuild_sessions(self.draft, rows or raw.RawRows(self.draft), self.settings)
             self.on_step(layout.SESSIONS)
         if depth >= Depth.METRICS:
             metrics.rebuild_metrics(self.draft, self.settings)
             self.draft.drop(layout.CHANGES)
 
-    def derive_around(self, changed: DataFrame, cells: Cells) -> None:
+    def derive_around(self, changed: DataFrame, cells: Cells, rows: raw.RawRows) -> None:
         """Derive again what some raw rows can reach that have just come or gone in some cells."""
         draft, settings = self.draft, self.settings
-        self.on_step(layout.RAW)
-        if draft.facts[layout.DEPTH] < self.depth or self.depth == Depth.RAW:
-            self.derive_all()
+        if draft.facts[layout.DEPTH] < self.depth or not draft.has(layout.SESSIONS):
+            self.derive_all(rows)
             return
-        repair = sessions.reopen(draft, changed, cells, settings)
+        repair = sessions.reopen(draft, rows, changed, cells, settings)
         steps = sessions.saves_of(draft, repair, settings)
         if self.depth >= Depth.METRICS:
             steps.append(partial(metrics.changed_spans, draft, repair, settings))

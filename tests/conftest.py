@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from paceline.session import CHECKPOINT_DIR_KEY, build_session
+from paceline.store import layout
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -31,6 +32,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def bucketed(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Meanwhile, even the smallest store has a bucket per shard."""
+    monkeypatch.setattr(layout, "bucket_count", lambda spark, raw_rows, shards: shards)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return _tables("sf0.001")

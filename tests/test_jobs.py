@@ -1,5 +1,6 @@
 """Whole jobs, from CSV files to their output. The export lines are made up for the tests."""
 
+import hashlib
 from collections import defaultdict
 from unittest.mock import patch
 
@@ -7,9 +8,11 @@ import pytest
 
 from paceline.cli import main
 from paceline.operators.results import RESULT_KEYS
+from paceline.plans import nightly, reports, upkeep
 from paceline.plans.rebuild import CLUB_RESULTS, full_rebuild, sharded_rebuild
 from paceline.schema import REQUIRED_COLUMNS, MissingColumnsError
 from paceline.sources.output import Output
+from paceline.store.training_store import TrainingStore
 from tests.support import as_export, assert_same_rows, column, exports, tangled_history
 
 EXPORT = f"""{",".join(REQUIRED_COLUMNS)}
@@ -120,3 +123,35 @@ def test_shards_add_up_to_the_whole_club(spark, tmp_path):
         assert len(list(tmp_path.glob(f"{name}/shard=*"))) > 1 or name in CLUB_RESULTS
     one_shard = delivered["pmc"].where("shard = 1").drop("shard")
     assert_same_rows(sharded.shard_results(1)["pmc"], one_shard)
+
+
+def test_a_store_is_corrected_by_separate_commands(spark, inbox, tmp_path, capsys):
+    store, renames = tmp_path / "store", tmp_path / "renames.csv"
+    renames.write_text("old_id,new_id\na,z\n")
+    (inbox / "faulty.csv").write_text(faulty := EXPORT.replace("b,manual", "c,manual"))
+
+    run("update", store=store, inbox=inbox)
+    run("withdraw", store=store, fingerprints=hashlib.sha256(faulty.encode()).hexdigest())
+    run("merge", store=store, renames=renames)
+    run("erase", store=store, athletes="b")
+    assert "raw/version=1" in capsys.readouterr().out
+    run("housekeep", store=store)
+    assert "files_after" in capsys.readouterr().out
+    assert column(TrainingStore(spark, str(store)).results()["ramp"], "athlete_id") == ["z"]
+
+
+@pytest.mark.usefixtures("bucketed")
+def test_a_resize_shows_neither_in_the_next_night_nor_on_the_dashboard(spark, tmp_path):
+    rows = exports(spark, map(as_export, tangled_history(seed=5, athletes=8, rows_each=110)))
+    history, tonight = rows.where("row_id > 60"), rows.where("row_id <= 60")
+    resized, plain = str(tmp_path / "resized"), str(tmp_path / "plain")
+    TrainingStore(spark, resized).add_exports(history)
+    TrainingStore(spark, resized).compact(age_days=20)
+
+    assert upkeep.resize_store(spark, resized, 3).where("changed_rows > 0").isEmpty()
+    status = nightly.production_night(resized, tonight).drop("touched")
+    assert_same_rows(status, nightly.production_night(plain, rows).drop("touched"))
+    output = Output(spark, str(tmp_path / "out"))
+    rebuilt = reports.club_dashboard(full_rebuild(rows, output), output)
+    for name, panel in reports.store_dashboard(spark, resized).items():
+        assert_same_rows(panel, rebuilt[name].select(*panel.columns))

@@ -46,6 +46,7 @@ def summaries_of(spark, sessions):
     return daily_summaries(activities(spark, sessions)).withColumn("source", F.lit("compacted"))
 
 
+@pytest.mark.usefixtures("bucketed")
 def test_updates_in_any_order_and_shard_count_end_in_the_state_of_a_rebuild(spark, tmp_path):
     history = tangled_history(seed=2, athletes=6, rows_each=80)
     one_athlete = [row for row in history[::2] if row["athlete_id"] == "athlete 3"]

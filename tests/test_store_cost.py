@@ -113,6 +113,7 @@ def test_bounded_repairs_equal_cleaning_everything_wherever_rows_fall(spark, tmp
         assert_same_rows(store.sessions(), brute_force.clean(history[:end]))
 
 
+@pytest.mark.usefixtures("bucketed")
 def test_repairs_between_steps_of_compaction_and_retention_change_no_figure(spark, tmp_path):
     # Each athlete's first stamp is known from the start, since none can fill in expired sessions.
     opening = [activity(f"athlete {n}", at(days=-9), ftp=205.0, lthr=160.0) for n in range(150)]

@@ -41,7 +41,7 @@ def source_divergence(docs: DataFrame, min_documents: int = 3, top_terms: int =
     languages = counted.groups.groupBy("lang", "vocabulary").agg(sources)
     shards = counted.shards.select(*SHARD, "keys").join(languages, "lang")
     compare = partial(_compare_shard, top_terms=top_terms)
-    findings = map_groups(shards, counted.counts.drop("total"), SHARD, compare, _FINDINGS)
+    findings = map_groups(shards, counted.counts, SHARD, compare, _FINDINGS)
     findings = save_table(findings, "divergence")
 
     wordless = counted.groups.where("vocabulary = 0").select("lang", "source")
@@ -69,7 +69,7 @@ def _compare_shard(shard: pa.RecordBatch, batches: Batches, top_terms: int) -> B
     keys, (sources, totals) = shard["keys"].flatten(), shard["sources"].flatten().flatten()
     lang, vocabulary = shard["lang"][0], shard["vocabulary"][0].as_py()
     counts = np.zeros((len(sources), len(keys)), np.int64)
-    for batch in batches:
+    for batch in (pa.RecordBatch.from_struct_array(b["by_source"].flatten()) for b in batches):
         rows = pc.index_in(batch["source"], sources).to_numpy().astype(np.int64)
         cells = np.repeat(rows * len(keys), batch["slots"].value_lengths().to_numpy())
         cells += batch["slots"].flatten().to_numpy()

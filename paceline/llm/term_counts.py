@@ -12,11 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from paceline.llm.frames import save_table
 from paceline.llm.perfect_hash import PerfectHash, build_shard, hashes_of, shards_of
@@ -31,7 +34,6 @@ from paceline.llm.workers import (
     map_groups,
     offsets,
 )
-from paceline.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 48 * 2**20
 SHARD = ["lang", "shard"]
@@ -39,10 +41,14 @@ SHARD = ["lang", "shard"]
 _SLICE_BYTES = 2**22
 _COUNTER_BYTES = 2**26
 # A shard has about so many terms, and fewer where its table of sources by terms would get large.
-_SHARD_TERMS = (2**8, 2**15)
+SHARD_TERMS = 2**13
 _SHARD_CELLS = 2**21
 _BYTES_BESIDE_TERM = 6
-_COUNTS = "lang string, source string, shard long, slots array<int>, counts array<long>, total long"
+_USED = {"source": pa.string(), "slots": pa.list_(pa.int32()), "counts": pa.list_(pa.int64())}
+_COUNTS = pa.schema(
+    {"lang": pa.string(), "source": pa.string(), "total": pa.int64()}
+    | {"shard": pa.int64(), "by_source": pa.list_(pa.struct(_USED))}
+)
 
 # A term is a run of ASCII letters and characters beyond ASCII. This table lower-cases the former
 # and turns every other byte into a space.
@@ -60,7 +66,7 @@ class TermCounts:
         groups: Every ``lang`` and ``source``, with its ``total`` uses of kept terms and the size of
             the language's ``vocabulary``.
         shards: Per ``lang`` and ``shard``, the kept terms as ``keys`` in slot order.
-        counts: Partial ``counts`` of some ``slots`` per ``lang``, ``source`` and ``shard``.
+        counts: Parts of each shard's counts: ``by_source``, some ``slots`` and their ``counts``.
     """
 
     groups: DataFrame
@@ -80,12 +86,14 @@ def count_terms(docs: DataFrame, min_documents: int) -> TermCounts:
     recount = _recount_in_place if (size or 0) <= MAX_BROADCAST_BYTES else _recount_by_shard
     counts = save_table(recount(texts, shards), "term-counts")
     totals = (
-        counts.unionByName(groups, allowMissingColumns=True)
+        counts.where("shard IS NULL")
+        .unionByName(groups, allowMissingColumns=True)
         .groupBy("lang", "source")
         .agg(F.sum("total").alias("total"))
         .join(languages.select("lang", "vocabulary"), "lang", "left")
     )
-    return TermCounts(save_table(totals.fillna(0), "term-totals"), shards, counts)
+    by_shard = counts.where("shard IS NOT NULL").select(*SHARD, "by_source")
+    return TermCounts(save_table(totals.fillna(0), "term-totals"), shards, by_shard)
 
 
 def _terms(texts: pa.Array) -> Words:
@@ -128,9 +136,7 @@ def _languages(kept: DataFrame, groups: DataFrame) -> DataFrame:
         F.count("*").alias("vocabulary"),
         F.sum(F.octet_length("term") + _BYTES_BESIDE_TERM).alias("bytes"),
     )
-    fewest, most = map(F.lit, _SHARD_TERMS)
-    per_task = F.greatest(F.col("vocabulary") / shuffle_partitions(kept.sparkSession), fewest)
-    per_shard = F.least(per_task, most, F.ceil(_SHARD_CELLS / F.col("count")))
+    per_shard = F.least(F.lit(SHARD_TERMS), F.ceil(_SHARD_CELLS / F.col("count")))
     languages = sizes.join(groups.groupBy("lang").count(), "lang")
     return languages.withColumn("shards", F.ceil(F.col("vocabulary") / per_shard)).drop("count")
 
@@ -171,23 +177,38 @@ class _Counters:
         np.add.at(self._counts[group][1], slots[slots >= 0], uses[slots >= 0])
 
     def drain(self) -> Batches:
-        """The slots in use, as a row per group and shard. Counting then starts afresh."""
-        for (lang, source), (table, counts) in self._counts.items():
-            if len(used := np.flatnonzero(counts)):
-                shard = np.searchsorted(table.first_slots, used, "right") - 1
-                shards, sizes = np.unique(shard, return_counts=True)
-                bounds, own = offsets(sizes), (used - table.first_slots[shard]).astype(np.int32)
-                yield pa.record_batch(
-                    {
-                        "lang": pa.repeat(lang, len(shards)),
-                        "source": pa.repeat(source, len(shards)),
-                        "shard": shards,
-                        "slots": pa.ListArray.from_arrays(bounds, own),
-                        "counts": pa.ListArray.from_arrays(bounds, counts[used]),
-                        "total": np.add.reduceat(counts[used], bounds[:-1]),
-                    }
-                )
-        self._counts, self._bytes = {}, 0
+        """A row per group with its total, and one per shard with the slots that any source used.
+
+        Counting then starts afresh.
+        """
+        for lang, groups in groupby(sorted(self._counts), itemgetter(0)):
+            parts, totals = [], []
+            for group in groups:
+                table, counts = self._counts.pop(group)
+                parts.append(_used_slots(group[1], table, counts))
+                totals.append({"lang": lang, "source": group[1], "total": counts.sum()})
+            yield pa.RecordBatch.from_pylist(totals, _COUNTS)
+            for (shard,), own in groups_of(pa.concat_batches(parts).sort_by("shard"), ["shard"]):
+                sources = own.drop_columns("shard").to_struct_array()
+                by_source = pa.ListArray.from_arrays([0, len(own)], sources)
+                yield pa.record_batch([[lang], [None], [None], [shard], by_source], _COUNTS)
+        self._bytes = 0
+
+
+def _used_slots(source: str, table: PerfectHash, counts: np.ndarray) -> pa.RecordBatch:
+    """Per shard, the slots that one source has used, and their counts."""
+    used = np.flatnonzero(counts)
+    shard = np.searchsorted(table.first_slots, used, "right") - 1
+    shards, sizes = np.unique(shard, return_counts=True)
+    bounds, own = offsets(sizes), (used - table.first_slots[shard]).astype(np.int32)
+    return pa.record_batch(
+        {
+            "shard": shards,
+            "source": pa.repeat(source, len(shards)),
+            "slots": pa.ListArray.from_arrays(bounds, own),
+            "counts": pa.ListArray.from_arrays(bounds, counts[used]),
+        }
+    )
 
 
 def _recount_in_place(texts: DataFrame, shards: DataFrame) -> DataFrame:
@@ -208,7 +229,7 @@ def _recount_in_place(texts: DataFrame, shards: DataFrame) -> DataFrame:
                 yield from counters.add((lang, source), table, slots[start:end], uses[start:end])
         yield from counters.drain()
 
-    return map_batches(texts, per_task, _COUNTS)
+    return map_batches(texts, per_task, from_arrow_schema(_COUNTS).toDDL())
 
 
 def _recount_by_shard(texts: DataFrame, shards: DataFrame) -> DataFrame:
@@ -240,4 +261,4 @@ def _recount_by_shard(texts: DataFrame, shards: DataFrame) -> DataFrame:
     schema = "lang string, shard long, source string, term string, uses long"
     uses = map_batches(texts.join(languages, "lang"), batch_counts, schema)
     summed = uses.groupBy(*SHARD, "source", "term").agg(F.sum("uses").alias("uses"))
-    return map_groups(shards, summed, SHARD, per_shard, _COUNTS)
+    return map_groups(shards, summed, SHARD, per_shard, from_arrow_schema(_COUNTS).toDDL())

@@ -63,6 +63,7 @@ def test_keys_fill_the_slots_exactly_and_strangers_get_none(words, shards):
 @pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
 def test_the_audit_equals_plain_counting(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr("paceline.llm.term_counts.MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("paceline.llm.term_counts.SHARD_TERMS", 100)
     draw = random.Random(0)
     texts = [prose(n, draw.randint(0, 80)).title().replace("a ", "a_1") for n in range(400)]
     groups = [(lang, s) for lang in ("en", "", None) for s in ("hot",) * 4 + ("é", "z", "", None)]

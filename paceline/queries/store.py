@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from paceline.functions.dates import instant_at, month_start, utc_day
 from paceline.functions.numbers import sum_or_zero
 from paceline.functions.zones import zone_columns
+from paceline.operators import linked_accounts as links
 from paceline.operators.cleaning import clean_activities
 from paceline.operators.club import with_percentile
 from paceline.operators.export_files import with_file_facts
-from paceline.operators.linked_accounts import linked_accounts
 from paceline.operators.loading import load_activities
 from paceline.operators.timeline import latest_day
 from paceline.operators.workload import WORKLOAD_COLUMNS
@@ -239,7 +239,7 @@ def merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     unknown = "string(NULL) AS source", "double(NULL) AS css_pace_s_per_100m"
     store = TrainingStore(spark, work_folder(spark, "store"))
     store.add_activities(workouts.selectExpr("*", "workout_id AS row_id", *unknown))
-    groups = checkpoint(linked_accounts(workouts))
+    groups = checkpoint(links.linked_accounts(workouts))
     apart = (
         store.read(layout.STATUS)
         .join(groups, "athlete_id")

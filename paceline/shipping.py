@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import io
+import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -63,9 +66,16 @@ def map_rows(rows: DataFrame, work: Callable[[Record], Iterable[Record]], schema
     return rows.mapInArrow(per_task, schema)
 
 
-def register_source(spark: SparkSession, source: type[DataSource]) -> None:
-    """Make a data source of this package known to a session, from whichever thread."""
-    ship_package(spark)
+def register_source(spark: SparkSession, source: type[DataSource], *helpers: Callable) -> None:
+    """Make a streaming source known to a session, with the ``helpers`` it calls in this package.
+
+    Spark runs such a source in a process that shipped files do not reach, so its code goes along.
+    """
+    modules = {sys.modules[code.__module__] for code in (source, *helpers)}
     # Spark looks up Python sources in the calling thread's active session.
     spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
-    spark.dataSource.register(source)
+    with _SHIPPING, ExitStack() as by_value:
+        for module in modules:
+            cloudpickle.register_pickle_by_value(module)
+            by_value.callback(cloudpickle.unregister_pickle_by_value, module)
+        spark.dataSource.register(source)

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from paceline.shipping import register_source
-from paceline.sources import task_files
 from paceline.sources.filesystem import Folder
 from paceline.sources.inbox import LISTING, with_receipts
+from paceline.sources.task_files import walk
 
 SLICES = 256
 
@@ -29,7 +29,7 @@ Offset = dict[str, int]
 
 def stream_inbox(spark: SparkSession, folder: str, settle_s: float = 0) -> DataFrame:
     """``list_inbox`` as a stream. A file waits until it has been unchanged for ``settle_s``."""
-    register_source(spark, InboxSource)
+    register_source(spark, InboxSource, walk)
     reader = spark.readStream.format(InboxSource.name())
     return with_receipts(reader.load(uri=Folder(spark, folder).uri(), settle_s=settle_s))
 
@@ -73,7 +73,7 @@ class InboxReader(DataSourceStreamReader):
         )
 
     def _receipts(self) -> Iterator[tuple[int, tuple]]:
-        for entry in task_files.walk(self.uri):
+        for entry in walk(self.uri):
             if not 0 <= time.time() - entry["modified_ms"] / 1000 < self.settle_s:
                 receipt = tuple(entry.values())
                 digest = hashlib.blake2b(repr(receipt).encode(), digest_size=7).digest()

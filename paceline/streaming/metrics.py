@@ -2,7 +2,7 @@
 
 A workout counts where it started, however late it arrives, so no period is ever closed. State that
 never expires does not belong in memory: the season totals keep theirs in RocksDB, by athlete. The
-others keep it in Parquet tables, of which a batch swaps only the months or shards that it touches.
+others keep it in Parquet tables, and a batch writes only the athletes or months that it touches.
 """
 
 from __future__ import annotations
@@ -30,7 +30,13 @@ from paceline.settings import DEFAULTS, Settings
 from paceline.store.layout import MONTH, SHARD, union_of, with_month
 from paceline.store.tables import Draft, partitions_of
 from paceline.store.training_store import DEFAULT_SHARDS
-from paceline.streaming.publishing import PUBLISHED, publishing, publishing_by_key
+from paceline.streaming.publishing import (
+    PUBLISHED,
+    current_rows,
+    publish_rows,
+    publishing,
+    publishing_by_key,
+)
 
 _ATHLETE_DAY = ["athlete_id", "date"]
 
@@ -86,11 +92,11 @@ def fitness_state(
     def edit(draft: Draft, batch: DataFrame) -> None:
         days = training_days(batch).withColumn("first_date", F.col("date"))
         if draft.has(PUBLISHED):
-            state = draft.read(PUBLISHED).join(days, "athlete_id", "semi")
+            state = current_rows(draft).join(days, "athlete_id", "semi")
             days = union_of([*_as_days(state), days])
         history = F.min("first_date").alias("first_date"), F.sum("sessions").alias("sessions")
         rolled = latest_fitness(days, settings.pmc, *history)
-        draft.upsert(PUBLISHED, _with_shard(rolled), ["athlete_id"], SHARD)
+        publish_rows(draft, rolled, ["athlete_id"])
 
     return publishing(workouts, path, edit)
 

@@ -7,13 +7,14 @@ together with its effect, and a number that is already there is not applied agai
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paceline.store.layout import MONTH, SHARD, union_of
-from paceline.store.tables import Draft, TableSet
+from paceline.store.tables import Draft, Snapshot, TableSet
 
 # The table that holds a stream's current result.
 PUBLISHED = "published"
@@ -67,28 +68,35 @@ def publishing(
 
 
 def publishing_by_key(aggregate: DataFrame, path: str, key: Sequence[str]) -> DataStreamWriter:
-    """A writer for a streaming aggregation, whose state Spark keeps in RocksDB.
-
-    A batch appends the rows of its own keys and nothing else. Once such updates outnumber the
-    published rows they are folded into them, which at most doubles what was written.
-    """
+    """A writer for a streaming aggregation, whose state Spark keeps in RocksDB."""
     conf = aggregate.sparkSession.conf
     for name, value in _STATE_ON_DISK.items():
         conf.set(name, conf.get(name, value))
+    return publishing(aggregate, path, partial(publish_rows, key=key)).outputMode("update")
+
 
-    def edit(draft: Draft, batch: DataFrame) -> None:
-        draft.facts[_KEY] = list(key)
-        changed = batch.withColumn(_VERSION, F.lit(draft.version)).hint("rebalance")
-        draft.append(UPDATES if draft.has(PUBLISHED) else PUBLISHED, changed)
-        if draft.count(UPDATES) > draft.count(PUBLISHED):
-            draft.overwrite(
-                PUBLISHED, _latest(union_of(map(draft.read, (PUBLISHED, UPDATES))), key)
-            )
-            draft.drop(UPDATES)
-        elif draft.has(UPDATES) and len(draft.tables[UPDATES].folders) > _MAX_UPDATE_FOLDERS:
-            draft.overwrite(UPDATES, _latest(draft.read(UPDATES), key))
+def publish_rows(draft: Draft, rows: DataFrame, key: Sequence[str]) -> None:
+    """Make ``rows`` the current ones for their keys, writing those of no other key.
 
-    return publishing(aggregate, path, edit).outputMode("update")
+    Once such updates outnumber the published rows they are folded into them, so what is written
+    stays in proportion to what has changed.
+    """
+    draft.facts[_KEY] = list(key)
+    changed = rows.withColumn(_VERSION, F.lit(draft.version)).hint("rebalance")
+    draft.append(UPDATES if draft.has(PUBLISHED) else PUBLISHED, changed)
+    if draft.count(UPDATES) > draft.count(PUBLISHED):
+        draft.overwrite(PUBLISHED, _latest(union_of(map(draft.read, (PUBLISHED, UPDATES))), key))
+        draft.drop(UPDATES)
+    elif draft.has(UPDATES) and len(draft.tables[UPDATES].folders) > _MAX_UPDATE_FOLDERS:
+        draft.overwrite(UPDATES, _latest(draft.read(UPDATES), key))
+
+
+def current_rows(saved: Snapshot) -> DataFrame:
+    """A stream's result as of one version."""
+    rows = saved.read(PUBLISHED)
+    if saved.has(UPDATES):
+        rows = _latest(rows.unionByName(saved.read(UPDATES)), saved.facts[_KEY])
+    return rows.drop(MONTH, SHARD, _VERSION)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -98,11 +106,7 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The result that the stream under ``path`` last published. It lasts until the next batch."""
-    saved = TableSet(spark, path).snapshot()
-    rows = saved.read(PUBLISHED)
-    if saved.has(UPDATES):
-        rows = _latest(rows.unionByName(saved.read(UPDATES)), saved.facts[_KEY])
-    return rows.drop(MONTH, SHARD, _VERSION)
+    return current_rows(TableSet(spark, path).snapshot())
 
 
 def _latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:

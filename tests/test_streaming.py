@@ -1,19 +1,25 @@
 """Streams correct themselves for late workouts, and count no batch twice after a crash."""
 
 import os
+import subprocess
+import sys
 import time
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
+from pyspark import cloudpickle
 
 from paceline.operators.fitness import fitness_curves
 from paceline.operators.workload import acwr_flags
 from paceline.schema import REQUIRED_COLUMNS
+from paceline.shipping import register_source
+from paceline.sources.task_files import walk
 from paceline.store import layout
 from paceline.store.tables import TableSet
 from paceline.store.training_store import Depth, TrainingStore
 from paceline.streaming import ingest, metrics
-from paceline.streaming.inbox_source import SLICES, InboxReader
+from paceline.streaming.inbox_source import SLICES, InboxReader, InboxSource
 from paceline.streaming.publishing import PUBLISHED, UPDATES, catch_up, read_published
 from tests.support import (
     activities,
@@ -214,3 +220,17 @@ def test_totals_write_only_a_batchs_athletes_and_survive_a_crash(
     totals = feed(metrics.season_totals, everyone, exports)
     assert column(totals, "row_count", "athlete_id") == [4, 3, *[2] * 48]
     assert not tables.snapshot().has(UPDATES)
+
+
+def test_the_inbox_source_works_where_the_package_is_not_installed(tmp_path):
+    (tmp_path / "a.csv").touch()
+    session, sent = Mock(), []
+    session.dataSource.register = lambda source: sent.append(cloudpickle.dumps(source))
+    register_source(session, InboxSource, walk)
+
+    script = (
+        "import pickle, sys; sys.modules['paceline'] = None;"
+        f"source = pickle.load(sys.stdin.buffer)(dict(uri={tmp_path.as_uri()!r}, settle_s=0));"
+        "assert len(source.streamReader(None).latestOffset()) == 1"
+    )
+    subprocess.run([sys.executable, "-c", script], input=sent[0], check=True)

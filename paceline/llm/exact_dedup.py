@@ -20,6 +20,8 @@ from paceline.session import checkpoint, shuffle_partitions
 
 # A splitter holds this many leading bytes of a text. Its digest orders the texts that share them.
 _SPLITTER_BYTES = 32
+_RANGE_BYTES = 128 * 2**20
+_BYTES_BESIDE_TEXT = 256
 
 
 def ascii_lower(text: Column) -> Column:
@@ -45,8 +47,9 @@ def exact_duplicates(
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
     preferred = F.asc_nulls_last if keep == "smallest" else F.desc_nulls_last
     content = normalise(F.coalesce("text", F.lit(""))).cast("binary")
-    tasks = shuffle_partitions(docs.sparkSession)
-    ranges = Ranges.sample(docs, _range_key(content, F.sha2(content, 256)), tasks)
+    key, tasks = _range_key(content, F.sha2(content, 256)), shuffle_partitions(docs.sparkSession)
+    size = F.zeroifnull(F.octet_length("text")).cast("long") + _BYTES_BESIDE_TEXT
+    ranges = Ranges.sample_by_size(docs, key, size, _RANGE_BYTES, tasks)
     keyed = (
         docs.select("doc_id", content.alias("content"))
         .withColumn("text_sha256", F.sha2("content", 256))

@@ -7,6 +7,7 @@ that is sorted.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +27,22 @@ class Ranges:
     def sample(cls, rows: DataFrame, key: Column, count: int) -> Ranges:
         """Up to ``count`` ranges of ``key`` with similar numbers of rows."""
         wanted = min(count * _SAMPLES_PER_RANGE, _MAX_SAMPLES)
-        drawn = rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0).select(key).collect()
-        keys = sorted(value for (value,) in drawn if value is not None)
+        drawn = rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=0)
+        return cls._between(drawn.select(key), count)
+
+    @classmethod
+    def sample_by_size(
+        cls, rows: DataFrame, key: Column, size: Column, range_size: int, least: int
+    ) -> Ranges:
+        """Ranges of similar total ``size``: ``least`` many, or more to stay near ``range_size``."""
+        total = rows.agg(F.sum(size)).first()[0] or 1
+        count = max(least, math.ceil(total / range_size))
+        wanted = min(count * _SAMPLES_PER_RANGE, _MAX_SAMPLES)
+        return cls._between(rows.where(F.rand(0) < size * (wanted / total)).select(key), count)
+
+    @classmethod
+    def _between(cls, drawn: DataFrame, count: int) -> Ranges:
+        keys = sorted(value for (value,) in drawn.collect() if value is not None)
         splitters = {keys[len(keys) * step // count] for step in range(1, count) if keys}
         return cls(tuple(sorted(splitters)))
 

@@ -58,3 +58,12 @@ def test_ranges_are_ordered_and_of_similar_size(spark):
     assert placed == sorted(placed)
     assert set(placed) == set(range(7))
     assert max(Counter(placed).values()) < 2 * 4000 / 7
+
+
+def test_ranges_by_size_follow_the_bytes_and_not_the_rows(spark):
+    rows = spark.range(20_000).selectExpr("id AS key", "if(id < 1000, 200, 1) AS size")
+
+    ranges = Ranges.sample_by_size(rows, F.col("key"), F.col("size"), range_size=20_000, least=2)
+    totals = ranges.partition(rows, "key").groupBy("range").agg(F.sum("size")).collect()
+    assert len(totals) == 11
+    assert all(10_000 < total < 30_000 for _, total in totals)

@@ -97,7 +97,8 @@ def _scout(index: _Index, rows: DataFrame, queries: DataFrame) -> DataFrame:
     visits = index.visits(queries.withColumn("floor", F.lit(None).cast("double")), probes)
     best = save_table(_best(index.candidates(rows, visits), k), "scouted")
     while (probes := probes * _PROBE_GROWTH) <= index.search.max_probes:
-        if (visits := index.visits(_with_floors(queries, best, k), probes)).isEmpty():
+        scouts = _with_floors(queries.join(visits, "query_id", "semi"), best, k)
+        if (visits := index.visits(scouts, probes)).isEmpty():
             break
         found = index.candidates(rows, visits).unionByName(best.drop("rank"))
         best = save_table(_best(found, k), "scouted")
@@ -123,7 +124,8 @@ def _without_spare_copies(vectors: DataFrame, k: int) -> DataFrame:
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
-    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    by_query = found.repartition("query_id")
+    merged = by_query.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 

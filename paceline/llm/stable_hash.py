@@ -70,13 +70,12 @@ class StableHashes:
         order = chances = np.ones((*projected.shape[:2], 1), np.float32)
         buckets = np.zeros(order.shape, np.int64)
         for place in range(projected.shape[2]):
-            extended = promise[:, :, place, :, None] * order[:, :, None, :]
-            extended = extended.reshape(*order.shape[:2], -1)
-            best = np.argsort(-extended, kind="stable")[..., :count]
-            step, earlier = np.divmod(best, order.shape[2])
-            order = _pick(extended, best)
-            chances = _pick(chances, earlier) * _pick(chance[:, :, place], step)
-            buckets = _pick(buckets, earlier) + _pick(terms[:, :, place], step)
+            order = _extended(np.multiply, order, promise[:, :, place])
+            best = np.argsort(-order, kind="stable")[..., :count]
+            best += np.arange(0, order.size, order.shape[2]).reshape(*order.shape[:2], 1)
+            order = order.take(best)
+            chances = _extended(np.multiply, chances, chance[:, :, place]).take(best)
+            buckets = _extended(np.add, buckets, terms[:, :, place]).take(best)
         return buckets, chances
 
     def _project(self, points: np.ndarray) -> np.ndarray:
@@ -89,5 +88,6 @@ class StableHashes:
         return np.diff(np.interp(edges / spread[..., None], _GRID, _NORMAL)).astype(np.float32)
 
 
-def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return np.take_along_axis(values, places, axis=-1)
+def _extended(combine: np.ufunc, so_far: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Every perturbation so far with every step of one more hash."""
+    return combine(steps[..., None], so_far[..., None, :]).reshape(*so_far.shape[:2], -1)

@@ -82,3 +82,21 @@ def test_tidying_removes_only_what_the_same_process_wrote(spark, tmp_path, monke
     left = sorted(tmp_path.glob("n/*/part=*"))
     assert [part.parent.name for part in left] == ["version=1", "version=3"]
     assert reopened.unused_folders() == [str(left[0])]
+
+
+def test_many_folders_are_listed_by_a_task_per_core(spark, tmp_path):
+    tables, context = TableSet(spark, str(tmp_path)), spark.sparkContext
+    rows = spark.range(300).selectExpr("id", "int(id) AS cell")
+    tables.change(lambda draft: draft.overwrite("cells", rows, "cell"))
+    settings = spark.conf.getAll
+
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        saved = tables.snapshot().read("cells")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup("listing")
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks <= context.defaultParallelism
+    assert (saved.count(), spark.conf.getAll) == (300, settings)

@@ -12,7 +12,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from paceline.plans.reconcile import check_drift
 from paceline.scale.crowding import CROWDED_ROWS_KEY
@@ -164,6 +164,19 @@ def folders_read() -> Iterator[set[str]]:
         yield read
 
 
+@contextmanager
+def plans_written() -> Iterator[dict[str, str]]:
+    """Collects the plan of each Parquet folder that is written meanwhile."""
+    write, plans = DataFrameWriter.parquet, {}
+
+    def watched(writer: DataFrameWriter, path: str, **options: Any) -> None:
+        plans[path] = plan_of(writer._df)
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        yield plans
+
+
 @contextmanager
 def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     for key, value in conf.items():

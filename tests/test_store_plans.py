@@ -27,3 +27,15 @@ def test_a_change_set_is_found_without_grouping_all_days(spark, tmp_path):
     assert kinds == ["update"] * 2 + ["insert"] * 3
     assert "Aggregate" not in plan_for(plans, layout.CHANGES)
     assert_no_drift(spark, store, history)
+
+
+def test_erasing_shuffles_none_of_the_rows_that_stay(spark, tmp_path):
+    history = numbered(daily("a", [50.0] * 40) + daily("b", [60.0] * 40))
+    store = store_of(spark, tmp_path, history)
+
+    with plans_written() as plans:
+        store.erase(activities(spark, history[40:]))
+    for table in (layout.RAW, layout.SESSIONS, layout.DAILY, layout.WEEKLY):
+        assert "hashpartitioning" not in plan_for(plans, table)
+    assert store.tables.snapshot().count(layout.RAW) == 40
+    assert_no_drift(spark, store, history[:40])

@@ -1,5 +1,9 @@
 """A change to a store sorts and shuffles only the rows that need it."""
 
+import hashlib
+
+import pytest
+
 from paceline.store import layout
 from paceline.store.training_store import TrainingStore
 from tests.support import activities, assert_no_drift, column, daily, numbered, plans_written
@@ -39,3 +43,15 @@ def test_erasing_shuffles_none_of_the_rows_that_stay(spark, tmp_path):
         assert "hashpartitioning" not in plan_for(plans, table)
     assert store.tables.snapshot().count(layout.RAW) == 40
     assert_no_drift(spark, store, history[:40])
+
+
+@pytest.mark.usefixtures("bucketed")
+def test_resizing_takes_bucket_and_shard_from_one_remainder(spark, tmp_path):
+    store = store_of(spark, tmp_path, [row for name in "abcdefgh" for row in daily(name, [50.0])])
+
+    for shards, limbs in ((7, 4), (8, 1)):
+        with plans_written() as plans:
+            store.resize(shards)
+        assert plan_for(plans, layout.RAW).count("conv(") == limbs
+        for name, shard in store.read(layout.RAW).select("athlete_id", layout.SHARD).collect():
+            assert shard == int(hashlib.md5(name.encode()).hexdigest(), 16) % shards

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paceline.functions.dates import utc_day
 from paceline.operators.timeline import latest_day
+from paceline.session import work_folder
 
 # Models are tested on this many of the most recent days, and learn from earlier ones only.
 TEST_DAYS = 90
@@ -41,4 +42,11 @@ def fit_and_apply(
     """
     if training.isEmpty():
         return rows.withColumns(untrained)
-    return estimator.fit(training).transform(rows)
+    model = estimator.fit(training)
+    if getattr(model, "hasSummary", False):
+        # A training summary can hold the session, which cannot be sent to tasks once it has
+        # observed any metrics. A saved model has no summary.
+        path = work_folder(rows.sparkSession, "model")
+        model.save(path)
+        model = type(model).load(path)
+    return model.transform(rows)

@@ -55,3 +55,15 @@ def test_resizing_takes_bucket_and_shard_from_one_remainder(spark, tmp_path):
         assert plan_for(plans, layout.RAW).count("conv(") == limbs
         for name, shard in store.read(layout.RAW).select("athlete_id", layout.SHARD).collect():
             assert shard == int(hashlib.md5(name.encode()).hexdigest(), 16) % shards
+
+
+def test_compaction_moves_old_rows_without_a_shuffle(spark, tmp_path):
+    store = store_of(spark, tmp_path, daily("a", [50.0] * 80))
+
+    with plans_written() as plans:
+        store.compact(age_days=30)
+    for table in (layout.ARCHIVE, layout.RAW, layout.SESSIONS):
+        assert "hashpartitioning" not in plan_for(plans, table)
+    saved = store.tables.snapshot()
+    for table, rows in ((layout.ARCHIVE, 49), (layout.RAW, 31), (layout.SESSIONS, 31)):
+        assert saved.count(table) == saved.read(table).count() == rows

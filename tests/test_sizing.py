@@ -49,3 +49,13 @@ def test_a_repair_takes_its_tasks_from_the_rows_it_reopens(spark, cores, tmp_pat
         store.add_activities(activities(spark, history[: 30 * cores]))
     assert any(is_spread(plan, 3 * cores) for plan in plans.values())
     assert_same_rows(store.sessions(), brute_force.clean(history))
+
+
+def test_compaction_takes_its_tasks_from_the_saved_sessions(spark, cores, tmp_path):
+    store = TrainingStore(spark, str(tmp_path), depth=Depth.SESSIONS)
+    store.add_activities(activities(spark, ten_days_each(3 * cores)))
+
+    with plans_written() as plans:
+        store.compact(age_days=2)
+    assert any(is_spread(plan, 3 * cores) for plan in plans.values())
+    assert store.summaries().count() == 7 * 3 * cores

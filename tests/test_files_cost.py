@@ -1,6 +1,8 @@
 """What reading and listing files costs."""
 
-from paceline.sources import csv_files
+import tracemalloc
+
+from paceline.sources import csv_files, task_files
 from tests.support import as_csv, column, daily, plan_of
 
 
@@ -12,3 +14,17 @@ def test_a_night_is_looked_up_per_file_and_not_per_row(spark, tmp_path):
     rows = csv_files.read_nights(spark, [str(folder), str(tmp_path / "c.csv")], first_night=4)
     assert "Generate" not in plan_of(rows)
     assert column(rows, "night", "athlete_id") == [4] * 4 + [5] * 2
+
+
+def test_a_flat_inbox_is_listed_without_holding_its_entries(tmp_path):
+    for number in range(5000):
+        (tmp_path / f"{number}.csv").touch()
+    next(task_files.entries(tmp_path.as_uri()))
+
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in task_files.entries(tmp_path.as_uri())) == 5000
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 100_000

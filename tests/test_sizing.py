@@ -5,10 +5,13 @@ import pytest
 from paceline.operators.cleaning import clean_activities
 from paceline.scale.sizing import TASK_ROWS_KEY
 from paceline.store.training_store import Depth, TrainingStore
+from paceline.streaming.metrics import plan_progress
+from paceline.streaming.publishing import catch_up, read_published
 from tests import brute_force
 from tests.support import (
     activities,
     assert_same_rows,
+    column,
     configured,
     daily,
     numbered,
@@ -59,3 +62,16 @@ def test_compaction_takes_its_tasks_from_the_saved_sessions(spark, cores, tmp_pa
         store.compact(age_days=2)
     assert any(is_spread(plan, 3 * cores) for plan in plans.values())
     assert store.summaries().count() == 7 * 3 * cores
+
+
+def test_plan_progress_takes_its_tasks_from_the_planned_workouts(spark, cores, tmp_path):
+    workouts = activities(spark, ten_days_each(4 * cores))
+    week = "date'2024-01-01' AS week_start", "175D AS planned_load"
+    plan = workouts.selectExpr("athlete_id", *week).distinct()
+    workouts.write.parquet(arrivals := str(tmp_path / "arrivals"))
+    stream, job = spark.readStream.schema(workouts.schema).parquet(arrivals), str(tmp_path / "job")
+
+    with plans_written() as plans:
+        catch_up(plan_progress(stream, job, plan))
+    assert any(is_spread(written, 3 * cores) for written in plans.values())
+    assert column(read_published(spark, job), "pct_of_plan") == [200.0] * 4 * cores

@@ -4,12 +4,14 @@ import pytest
 
 from paceline.operators.cleaning import clean_activities
 from paceline.scale.sizing import TASK_ROWS_KEY
+from paceline.store import layout
 from paceline.store.training_store import Depth, TrainingStore
 from paceline.streaming.metrics import plan_progress
 from paceline.streaming.publishing import catch_up, read_published
 from tests import brute_force
 from tests.support import (
     activities,
+    assert_no_drift,
     assert_same_rows,
     column,
     configured,
@@ -75,3 +77,22 @@ def test_plan_progress_takes_its_tasks_from_the_planned_workouts(spark, cores, t
         catch_up(plan_progress(stream, job, plan))
     assert any(is_spread(written, 3 * cores) for written in plans.values())
     assert column(read_published(spark, job), "pct_of_plan") == [200.0] * 4 * cores
+
+
+@pytest.mark.usefixtures("bucketed")
+def test_a_first_load_writes_its_days_once_from_the_tasks_that_work_them_out(
+    spark, cores, tmp_path
+):
+    history = ten_days_each(8 * cores)
+    store = TrainingStore(spark, str(tmp_path), shards=12)
+
+    with plans_written() as plans:
+        store.add_activities(activities(spark, history))
+    ((path, plan),) = (written for written in plans.items() if "eve_ctl" in written[1])
+    assert f"/{layout.DAILY}/version=" in path
+    assert is_spread(plan, 2 * cores) and "REBALANCE" not in plan
+    saved = store.tables.snapshot()
+    days = saved.read(layout.DAILY)
+    assert len(days.inputFiles()) < 2 * cores + 12
+    assert_same_rows(days, layout.with_bucket(saved, days))
+    assert_no_drift(spark, store, history)

@@ -4,6 +4,7 @@ import pytest
 
 from paceline.operators.cleaning import clean_activities
 from paceline.scale.sizing import TASK_ROWS_KEY
+from paceline.session import shuffle_partitions
 from paceline.store import layout
 from paceline.store.training_store import Depth, TrainingStore
 from paceline.streaming.metrics import plan_progress
@@ -21,6 +22,9 @@ from tests.support import (
     plans_written,
 )
 
+# Spark's own choice for tables of real size.
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture
 def cores(spark):
@@ -96,3 +100,20 @@ def test_a_first_load_writes_its_days_once_from_the_tasks_that_work_them_out(
     assert len(days.inputFiles()) < 2 * cores + 12
     assert_same_rows(days, layout.with_bucket(saved, days))
     assert_no_drift(spark, store, history)
+
+
+def test_an_update_takes_its_tasks_from_its_days_and_shuffles_saved_days_once(
+    spark, cores, tmp_path
+):
+    tasks = (shuffle_partitions(spark) // cores + 1) * cores
+    # With the 29 days back to the eve, the span has 40 days for each task.
+    history = numbered(daily("a", [50.0]) + daily("a", [60.0], first_day=40 * tasks - 29))
+    store = TrainingStore(spark, str(tmp_path))
+    store.add_activities(activities(spark, history[:1]))
+
+    with configured(spark, NO_AUTOMATIC_BROADCAST), plans_written() as plans:
+        store.add_activities(activities(spark, history[1:]))
+    assert any(is_spread(plan, tasks) for plan in plans.values())
+    (saving,) = (plan for path, plan in plans.items() if f"/{layout.DAILY}/version=" in path)
+    assert saving.count("hashpartitioning") == 1
+    assert_no_drift(spark, store, history)

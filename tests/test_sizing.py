@@ -3,6 +3,7 @@
 import pytest
 
 from paceline.operators.cleaning import clean_activities
+from paceline.plans.rebuild import rebuild_from_activities
 from paceline.scale.sizing import TASK_ROWS_KEY
 from paceline.session import shuffle_partitions
 from paceline.store import layout
@@ -117,3 +118,14 @@ def test_an_update_takes_its_tasks_from_its_days_and_shuffles_saved_days_once(
     (saving,) = (plan for path, plan in plans.items() if f"/{layout.DAILY}/version=" in path)
     assert saving.count("hashpartitioning") == 1
     assert_no_drift(spark, store, history)
+
+
+def test_a_rebuild_takes_its_tasks_from_its_days_and_sums_its_weeks_once(spark, cores):
+    tasks = (shuffle_partitions(spark) // cores + 1) * cores
+    history = daily("a", [50.0]) + daily("a", [60.0], first_day=40 * tasks - 1)
+    rebuilt = rebuild_from_activities(activities(spark, history))
+
+    assert (rebuilt.daily.rdd.getNumPartitions(), rebuilt.daily.count()) == (tasks, 40 * tasks)
+    results = rebuilt.athlete_results()
+    assert not any("Aggregate" in plan_of(results[name]) for name in ("volume", "zones"))
+    assert sum(column(results["volume"], "load_total")) == 110.0

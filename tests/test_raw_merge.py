@@ -7,7 +7,16 @@ from paceline.operators.repeats import as_submissions, merge_repeats
 from paceline.schema import REQUIRED_COLUMNS, SESSION_COLUMNS
 from paceline.store import layout, raw
 from paceline.store.training_store import Depth, TrainingStore
-from tests.support import activities, assert_same_rows, column, daily, numbered, tangled_history
+from tests.support import (
+    activities,
+    assert_same_rows,
+    column,
+    configured,
+    daily,
+    numbered,
+    plans_written,
+    tangled_history,
+)
 
 
 def test_rows_that_repeat_nothing_are_not_grouped(spark, tmp_path, monkeypatch):
@@ -45,3 +54,19 @@ def test_colliding_or_many_digests_merge_only_true_repeats(spark, tmp_path, monk
     given = as_submissions(activities(spark, history).select(*raw.SUBMISSION))
     assert_same_rows(store.raw_rows().select(*columns), merge_repeats(given).select(*columns))
     assert raw.submissions_in(store.tables.snapshot()).count() == len(history)
+
+
+def test_raw_rows_are_shuffled_once_however_many_repeats_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw, "MAX_BROADCAST_BYTES", 64)
+    days = daily("a", [50.0] * 200)
+    history = numbered(days + days[::5])
+    store = TrainingStore(spark, str(tmp_path), depth=Depth.RAW)
+    store.add_activities(activities(spark, history[:100]))
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with plans_written() as plans:
+            store.add_activities(activities(spark, history[100:]))
+    shuffles = [line for plan in plans.values() for line in plan.splitlines() if "Exchange" in line]
+    assert not any("xxhash64" in shuffle for shuffle in shuffles)
+    assert column(store.raw_rows(), "submissions", "start_time") == [2, 1, 1, 1, 1] * 40
+    assert raw.submissions_in(store.tables.snapshot()).count() == len(history)

@@ -4,9 +4,21 @@ import hashlib
 
 import pytest
 
+from paceline.scale import joins
 from paceline.store import layout
-from paceline.store.training_store import TrainingStore
-from tests.support import activities, assert_no_drift, column, daily, numbered, plans_written
+from paceline.store.training_store import Depth, TrainingStore
+from tests import brute_force
+from tests.support import (
+    activities,
+    assert_no_drift,
+    assert_same_rows,
+    border_history,
+    column,
+    configured,
+    daily,
+    numbered,
+    plans_written,
+)
 
 
 def plan_for(plans, table):
@@ -67,3 +79,19 @@ def test_compaction_moves_old_rows_without_a_shuffle(spark, tmp_path):
     saved = store.tables.snapshot()
     for table, rows in ((layout.ARCHIVE, 49), (layout.RAW, 31), (layout.SESSIONS, 31)):
         assert saved.count(table) == saved.read(table).count() == rows
+
+
+@pytest.mark.parametrize("is_small", [True, False])
+def test_a_repair_shuffles_rows_to_find_its_months_only_if_those_are_many(
+    spark, tmp_path, monkeypatch, is_small
+):
+    history = border_history(seed=4, athletes=20, months=6)
+    store = TrainingStore(spark, str(tmp_path), depth=Depth.SESSIONS)
+    store.add_activities(activities(spark, history[20:]))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1_000 if is_small else 10)
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with plans_written() as plans:
+            store.add_activities(activities(spark, history[:20]))
+    assert ("SortMergeJoin" not in plan_for(plans, layout.SESSIONS)) == is_small
+    assert_same_rows(store.sessions(), brute_force.clean(history))

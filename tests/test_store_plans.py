@@ -5,7 +5,7 @@ import hashlib
 import pytest
 
 from paceline.scale import joins
-from paceline.store import layout
+from paceline.store import layout, seams
 from paceline.store.training_store import Depth, TrainingStore
 from tests import brute_force
 from tests.support import (
@@ -95,3 +95,16 @@ def test_a_repair_shuffles_rows_to_find_its_months_only_if_those_are_many(
             store.add_activities(activities(spark, history[:20]))
     assert ("SortMergeJoin" not in plan_for(plans, layout.SESSIONS)) == is_small
     assert_same_rows(store.sessions(), brute_force.clean(history))
+
+
+def test_a_first_load_sums_up_its_rows_before_it_sorts_their_seams(spark, tmp_path):
+    store = TrainingStore(spark, str(tmp_path), depth=Depth.SESSIONS)
+
+    with plans_written() as plans:
+        history = activities(spark, border_history(seed=5, athletes=60, months=6))
+        store.add_activities(history, keep_repeats=True)
+    below_sorts = plan_for(plans, layout.SEAMS).rpartition("Sort ")[2]
+    assert all("HashAggregate" in side for side in below_sorts.split("FileScan")[:2])
+    rows, sessions = store.read(layout.RAW), store.read(layout.SESSIONS)
+    row_by_row = seams.row_seams(rows, store.settings), seams.session_seams(sessions)
+    assert_same_rows(store.read(layout.SEAMS).drop(layout.SHARD), seams.merge_seams(*row_by_row))

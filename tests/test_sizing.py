@@ -3,9 +3,10 @@
 import pytest
 
 from paceline.operators.cleaning import clean_activities
-from paceline.plans.rebuild import rebuild_from_activities
+from paceline.plans.rebuild import rebuild_from_activities, sharded_rebuild
 from paceline.scale.sizing import TASK_ROWS_KEY
 from paceline.session import shuffle_partitions
+from paceline.sources.output import Output
 from paceline.store import layout
 from paceline.store.training_store import Depth, TrainingStore
 from paceline.streaming.metrics import plan_progress
@@ -13,11 +14,13 @@ from paceline.streaming.publishing import catch_up, read_published
 from tests import brute_force
 from tests.support import (
     activities,
+    as_export,
     assert_no_drift,
     assert_same_rows,
     column,
     configured,
     daily,
+    exports,
     numbered,
     plan_of,
     plans_written,
@@ -129,3 +132,17 @@ def test_a_rebuild_takes_its_tasks_from_its_days_and_sums_its_weeks_once(spark,
     results = rebuilt.athlete_results()
     assert not any("Aggregate" in plan_of(results[name]) for name in ("volume", "zones"))
     assert sum(column(results["volume"], "load_total")) == 110.0
+
+
+@pytest.mark.parametrize(("shards", "shuffled_tables"), [(4, 0), (40, 7)])
+def test_results_are_shuffled_into_their_shards_only_if_those_are_many(
+    spark, tmp_path, shards, shuffled_tables
+):
+    history, output = ten_days_each(6), Output(spark, str(tmp_path))
+
+    with plans_written() as plans:
+        rebuilt = sharded_rebuild(exports(spark, map(as_export, history)), shards, output)
+        saved = rebuilt.deliver(output)
+    assert sum("REBALANCE" in plan for plan in plans.values()) == shuffled_tables
+    assert sum("md5(" in plan for plan in plans.values()) == 1
+    assert_same_rows(saved["activities"].drop("shard"), brute_force.clean(history))

@@ -89,9 +89,12 @@ def plan_adherence(
 def planned_workouts(
     workouts: DataFrame, plan: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The load at each start time that falls in a week with a positive plan, with that plan."""
+    """The load at each start time that falls in a week with a positive plan, with that plan.
+
+    A plan compresses so well that Spark, going by its files, would send all of it to every task.
+    """
     starts = workouts.groupBy("athlete_id", session_week(settings), "start_time")
-    targets = plan.where(F.col("planned_load") > 0).select(*PLAN_COLUMNS)
+    targets = plan.where(F.col("planned_load") > 0).select(*PLAN_COLUMNS).hint("merge")
     return starts.agg(sum_or_zero("load").alias("load")).join(targets, ATHLETE_WEEK)
 
 

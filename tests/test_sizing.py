@@ -3,6 +3,7 @@
 import pytest
 
 from paceline.operators.cleaning import clean_activities
+from paceline.operators.training_plan import planned_workouts
 from paceline.plans.rebuild import rebuild_from_activities, sharded_rebuild
 from paceline.scale.sizing import TASK_ROWS_KEY
 from paceline.session import shuffle_partitions
@@ -146,3 +147,13 @@ def test_results_are_shuffled_into_their_shards_only_if_those_are_many(
     assert sum("REBALANCE" in plan for plan in plans.values()) == shuffled_tables
     assert sum("md5(" in plan for plan in plans.values()) == 1
     assert_same_rows(saved["activities"].drop("shard"), brute_force.clean(history))
+
+
+def test_a_plan_is_not_sent_to_every_task_however_small_its_files_are(spark, tmp_path):
+    workouts = activities(spark, ten_days_each(3))
+    week = "date'2024-01-01' AS week_start", "175D AS planned_load"
+    workouts.selectExpr("athlete_id", *week).distinct().write.parquet(path := f"{tmp_path}/plan")
+
+    planned = planned_workouts(workouts, spark.read.parquet(path))
+    assert "Broadcast" not in plan_of(planned)
+    assert column(planned, "planned_load") == [175.0] * 21
